@@ -1,0 +1,55 @@
+"""Connected components of a graph whose links are mostly between near neighbours."""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airwarden.operators.sequences import SLICE, Sequences
+from airwarden.sources.files import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` of the links ``a``-``b`` with its ``component``, the least node that it is connected to.
+
+    Links never leave their ``region``, and those at a similar ``position`` tend to share nodes. A region is cut into
+    slices by position, and each slice is contracted in its own task. Nodes that occur in several slices link the
+    contracted pieces into a much smaller graph, which is solved the same way.
+    """
+    sequences = Sequences.of(materialize(links), ["region"], ["position", "a", "b"])
+    pieces = sequences.rows.groupBy(sequences.bundle()).applyInPandas(
+        _contract, "region bigint, position bigint, node bigint, component bigint"
+    )
+    if not sequences.is_cut:
+        return pieces.select("node", "component")
+
+    pieces = materialize(pieces)
+    least = pieces.groupBy("node").agg(F.min("component").alias("a"))
+    bridges = (
+        pieces.join(least, "node")
+        .where(F.col("component") != F.col("a"))
+        .groupBy("region", "a", F.col("component").alias("b"))
+        .agg(F.min("position").alias("position"))
+    )
+    merged = connected_components(bridges).withColumnRenamed("node", "a")
+    return least.join(merged, "a", "left").select("node", F.coalesce("component", "a").alias("component"))
+
+
+def _contract(links: pd.DataFrame) -> pd.DataFrame:
+    """Hook every tree onto its least neighbour and flatten it, until no link joins two trees."""
+    nodes, first_seen, ends = np.unique(links[["a", "b"]].to_numpy(), return_index=True, return_inverse=True)
+    a, b = ends.reshape(-1, 2).T
+    root = np.arange(len(nodes))
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    origin = links.iloc[first_seen // 2]
+    return pd.DataFrame(
+        {
+            "region": origin["region"].to_numpy(),
+            "position": origin[SLICE].to_numpy(),
+            "node": nodes,
+            "component": nodes[root],
+        }
+    )
