@@ -96,13 +96,13 @@ def chatty_sensors(messages: DataFrame, share: float = 0.0035, error: float = 0.
     shards = senders.groupBy((F.spark_partition_id() % _SKETCH_SHARDS).alias("shard")).agg(
         F.expr(f"approx_top_k_accumulate(sensor_id, {tracked})").alias("sketch"), F.count("*").alias("messages")
     )
-    merged = shards.agg(
+    # Grouped by a constant, because a global aggregate would have tasks without rows emit a sketch, which fails.
+    merged = shards.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("messages").alias("total_messages")
     )
     busiest = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))})")
     return (
-        merged.where(F.col("total_messages") > 0)
-        .select(F.inline(busiest), "total_messages")
+        merged.select(F.inline(busiest), "total_messages")
         .where(F.col("count") >= share * F.col("total_messages"))
         .select(F.col("item").alias("sensor_id"), F.col("count").alias("estimated_messages"), "total_messages")
     )

@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     # Split a skewed join partition even when the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
+    # Recording the call site of every column expression triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airwarden.session import build_session, overridden
+from tests.awkward import awkward_tables
+from tests.support import write_archive
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,8 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_archive(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_archive(tmp_path_factory.mktemp("awkward"), awkward_tables())
