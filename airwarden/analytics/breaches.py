@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import breach_kind, breaches, breaches_any, breaching_measures, per_metric
+from airwarden.functions.measures import breach_kind, breaches, breaches_any, breaching_measures, known, per_metric
 from airwarden.operators.components import connected_components
 from airwarden.operators.readings import TIME_ORDER, in_buildings, timed_readings
 from airwarden.operators.recurrences import STATE, Recurrence, with_state
@@ -20,9 +20,9 @@ def sustained_breaches(readings: DataFrame, least_readings: int = 3, limits: Lim
     """Spells of consecutive ``hot``, ``dry`` or ``wet`` readings of one sensor, with their peak and recovery."""
     kinds = [breach_kind(metric, limits) for metric in METRICS]
     values = per_metric(timed_readings(readings, *METRICS), value=METRICS, kind=kinds).drop(*METRICS)
-    series = Sequences.of(values.dropna(subset=["value"]), ["sensor_id", "metric"], TIME_ORDER, distinct=True)
-    spells = runs(series, ["kind"], lowest=(F.min, "value"), highest=(F.max, "value"))
-    return spells.where(F.col("kind").isNotNull() & (F.col("length") >= least_readings)).select(
+    series = Sequences.of(values.where(known("value")), ["sensor_id", "metric"], TIME_ORDER, distinct=True)
+    is_breach = F.col("kind").isNotNull()
+    return runs(series, ["kind"], least_readings, is_breach, lowest=(F.min, "value"), highest=(F.max, "value")).select(
         "kind",
         F.col("first.reading_id").alias("first_reading_id"),
         "sensor_id",

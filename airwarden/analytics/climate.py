@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import SUM_COLUMNS, added_up, breaches_any, means_of_sums, measure_sums, per_metric
+from airwarden.functions.measures import (
+    SUM_COLUMNS,
+    added_up,
+    breaches_any,
+    known,
+    means_of_sums,
+    measure_sums,
+    per_metric,
+)
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import in_buildings, timed_readings, unique_readings
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
@@ -15,7 +23,7 @@ def daily_rollup(readings: DataFrame, sensors: DataFrame, limits: Limits = STAND
 
     A sensor is on one floor only, so its days add up to exact sensor counts on every level without a distinct count.
     """
-    dated = readings.dropna(subset=["event_ts"]).withColumn("event_date", clock.utc_date("event_ts"))
+    dated = readings.where(known("event_ts")).withColumn("event_date", clock.utc_date("event_ts"))
     sensor_days = (
         unique_readings(dated, "sensor_id", "event_date", *METRICS)
         .groupBy("sensor_id", "event_date")

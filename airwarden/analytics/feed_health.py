@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
+from airwarden.functions.measures import known
 from airwarden.operators.sequences import Sequences, before
 from airwarden.settings import METRICS
 
@@ -67,7 +68,7 @@ def register_audit(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Every sensor that is listed or reports, as ``active``, ``silent`` or ``unlisted``."""
     is_complete = F.col("event_ts").isNotNull() & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()
     reports = (
-        readings.dropna(subset=["sensor_id"])
+        readings.where(known("sensor_id"))
         .select("reading_id", "sensor_id", "received_ts", is_complete.alias("is_complete"))
         .distinct()
         .groupBy("sensor_id")
@@ -92,7 +93,7 @@ def chatty_sensors(messages: DataFrame, share: float = 0.0035, error: float = 0.
     Frequent-items sketches are built per task and merged in two steps, so nothing is shuffled per sensor.
     """
     tracked = math.ceil(3.5 / error)
-    senders = wire.decode_readings(messages, "sensor_id").select("sensor_id").dropna()
+    senders = wire.decode_readings(messages, "sensor_id").where(known("sensor_id"))
     shards = senders.groupBy((F.spark_partition_id() % _SKETCH_SHARDS).alias("shard")).agg(
         F.expr(f"approx_top_k_accumulate(sensor_id, {tracked})").alias("sketch"), F.count("*").alias("messages")
     )

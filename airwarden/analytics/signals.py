@@ -1,26 +1,21 @@
-"""Each sensor's readings as a signal: resampled, smoothed, and searched for jumps, outliers and flat lines."""
-
-from functools import reduce
+"""Each sensor's readings as a signal: resampled, smoothed, and searched for jumps and flat lines."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import per_metric
-from airwarden.functions.moments import Moments, exact
-from airwarden.operators.readings import TIME_ORDER, timed_readings, unique_readings
+from airwarden.operators.readings import TIME_ORDER, measured_readings
 from airwarden.operators.recurrences import STATE, Recurrence, walk_slices, with_state
 from airwarden.operators.runs import runs
 from airwarden.operators.sequences import Sequences, after, before
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
-from airwarden.sources.files import materialize
 
 
 def stuck_spells(readings: DataFrame, least_readings: int = 6, least_seconds: int = 6 * 3600) -> DataFrame:
     """Long runs of complete readings in which a sensor repeats the same temperature and humidity."""
-    series = Sequences.of(timed_readings(readings, *METRICS).dropna(), ["sensor_id"], TIME_ORDER, distinct=True)
+    series = Sequences.of(measured_readings(readings, *METRICS), ["sensor_id"], TIME_ORDER, distinct=True)
     is_long = clock.micros_between("first.event_ts", "last.event_ts") >= least_seconds * clock.SECOND
-    spells = runs(series, METRICS).where((F.col("length") >= least_readings) & is_long)
+    spells = runs(series, METRICS, least_readings).where(is_long)
     return spells.select(
         F.col("first.reading_id").alias("first_reading_id"),
         "sensor_id",
@@ -41,8 +36,7 @@ def resampled_temperatures(readings: DataFrame, step_seconds: int = 1800, longes
     step = step_seconds * clock.SECOND
     at = F.unix_micros("event_ts").alias("at")
     ends = (
-        timed_readings(readings, "temperature")
-        .dropna()
+        measured_readings(readings, "temperature")
         .groupBy("sensor_id", clock.period_no("event_ts", step).alias("period"))
         .agg(
             F.min(F.struct(at, F.bitwise_not("reading_id"), "temperature")).alias("right"),
@@ -84,8 +78,7 @@ def rapid_rises(readings: DataFrame, least_rise: int = 5, look_back_seconds: int
     is_echo = F.col("is_echo")
     at = F.unix_micros("event_ts") + F.when(is_echo, span).otherwise(0)
     events = (
-        timed_readings(readings, "temperature")
-        .dropna()
+        measured_readings(readings, "temperature")
         .withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumns({"at": at, "block": clock.floor_divide(at, span), "coolness": -temperature})
     )
@@ -106,46 +99,6 @@ def rapid_rises(readings: DataFrame, least_rise: int = 5, look_back_seconds: int
     return rises.where(F.col("rise") >= least_rise)
 
 
-def rolling_anomalies(
-    readings: DataFrame, look_back_seconds: int = 24 * 3600, least_values: int = 12, deviations: int = 3
-) -> DataFrame:
-    """Values far from their sensor's mean over the look-back before them.
-
-    Each reading is judged at its own instant, enters the baseline just after it and leaves it a look-back later. The
-    baseline is then a running sum over those events, whose cost does not grow with the readings in a look-back.
-    """
-    sign = F.col("sign")
-    at = F.unix_micros("event_ts") + F.when(sign < 0, look_back_seconds * clock.SECOND).otherwise(0)
-    events = (
-        timed_readings(readings, *METRICS)
-        .withColumn("sign", F.explode(F.lit([0, 1, -1])))
-        .withColumns({"at": at, "is_update": sign != 0})
-        .drop("event_ts")
-    )
-    sums = {}
-    for metric in METRICS:
-        value = F.col(metric).cast("bigint")
-        sums[f"{metric}_count"] = before(F.sum, F.when(value.isNotNull(), sign))
-        sums[f"{metric}_total"] = before(F.sum, sign * value)
-        sums[f"{metric}_squares"] = before(F.sum, exact(sign * value * value))
-    timeline = Sequences.of(events, ["sensor_id"], ["at", "is_update", "reading_id"], distinct=True).scan(**sums)
-    parts = {part: [f"{metric}_{part}" for metric in METRICS] for part in ("count", "total", "squares")}
-    judged = per_metric(timeline.rows.where(sign == 0), measure=METRICS, **parts)
-    baseline, measure = Moments(*map(F.col, parts)), F.col("measure")
-    is_anomaly = (baseline.count >= least_values) & baseline.is_outlier(measure, deviations) & baseline.varies
-    return judged.where(is_anomaly).select(
-        "reading_id",
-        "metric",
-        "sensor_id",
-        F.timestamp_micros("at").alias("event_ts"),
-        measure,
-        baseline.count.alias("baseline_count"),
-        baseline.mean.alias("baseline_mean"),
-        baseline.deviation.alias("baseline_sd"),
-        baseline.z_score(measure).alias("z_score"),
-    )
-
-
 def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Each sensor's exponentially weighted mean temperature, and where it crosses the limit upwards.
 
@@ -176,56 +129,9 @@ def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Lim
     def is_above(level: Column) -> Column:
         return F.when(level > limits.hot, F.round(level, 6) > limits.hot).otherwise(False)
 
-    series = Sequences.of(timed_readings(readings, "temperature").dropna(), ["sensor_id"], TIME_ORDER, distinct=True)
+    series = Sequences.of(measured_readings(readings, "temperature"), ["sensor_id"], TIME_ORDER, distinct=True)
     walked = with_state(series, recurrence, summarise, Recurrence(pass_slice, ["first", "last", "length"], "double"))
     crossed = is_above(smoothed) & ~is_above(previous)
     return walked.select(
         "reading_id", "sensor_id", "event_ts", "temperature", smoothed.alias("smoothed"), crossed.alias("crossed")
     )
-
-
-def clipped_baselines(readings: DataFrame, deviations: int = 3) -> DataFrame:
-    """Each sensor's mean and spread per metric, after removing outliers again and again until none is left.
-
-    The passes work on a histogram of the values, and each one takes only the sensors that the last one changed.
-    """
-    key = ["sensor_id", "metric"]
-    values = per_metric(unique_readings(readings.dropna(subset=["sensor_id"]), "sensor_id", *METRICS), value=METRICS)
-    value, times = F.col("value"), F.col("times")
-    statistics = [
-        F.sum(times).alias("count"),
-        F.sum(exact(times) * exact(value)).alias("total"),
-        F.sum(exact(times) * exact(value.cast("bigint") * value)).alias("squares"),
-        F.min(value).alias("kept_min"),
-        F.max(value).alias("kept_max"),
-    ]
-    moments = Moments(F.col("count"), F.col("total"), F.col("squares"))
-    has_outlier = moments.is_outlier(F.col("kept_min"), deviations) | moments.is_outlier(F.col("kept_max"), deviations)
-
-    passes = []
-    remaining = materialize(values.dropna(subset=["value"]).groupBy(*key, "value").agg(F.count("*").alias("times")))
-    while not passes or not remaining.isEmpty():
-        passes.append(remaining.withColumn("rounds", F.lit(len(passes))))
-        unsettled = remaining.groupBy(*key).agg(*statistics).where(has_outlier)
-        kept = remaining.join(unsettled, key).where(~moments.is_outlier(value, deviations))
-        remaining = materialize(kept.select(*key, "value", "times"))
-
-    outcome = F.struct("rounds", "count", "total", "squares", "kept_min", "kept_max")
-    final = (
-        reduce(lambda a, b: a.unionByName(b), passes)
-        .groupBy(*key, "rounds")
-        .agg(*statistics)
-        .groupBy(*key)
-        .agg(F.max(outcome).alias("last"), F.max("count").alias("all_values"))
-        .select(*key, "last.*", "all_values")
-    )
-    return final.select(
-        *key,
-        moments.mean.alias("baseline_mean"),
-        moments.deviation.alias("baseline_sd"),
-        "kept_min",
-        "kept_max",
-        moments.count.alias("kept_count"),
-        (F.col("all_values") - moments.count).alias("removed_count"),
-        "rounds",
-    )

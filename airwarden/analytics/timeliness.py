@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
+from airwarden.functions.measures import known
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import timed_readings, unique_readings
 from airwarden.operators.sequences import Sequences, at_quantile, before
@@ -17,7 +18,7 @@ CANDIDATE_DELAY_SECONDS = (0, 10, 30, 60, 300, 3600, 86400)
 
 
 def _with_arrival_minute(readings: DataFrame) -> DataFrame:
-    return readings.dropna(subset=["event_ts"]).withColumn("minute", clock.period_no("received_ts", clock.MINUTE))
+    return readings.where(known("event_ts")).withColumn("minute", clock.period_no("received_ts", clock.MINUTE))
 
 
 def _high_water_marks(arrivals: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from airwarden.analytics.rules import RULE_KEY
 from airwarden.functions import clock
-from airwarden.functions.measures import SUM_COLUMNS, added_up, means_of_sums, measure_sums
+from airwarden.functions.measures import SUM_COLUMNS, added_up, known, means_of_sums
 from airwarden.operators.bands import match_bands, match_windows, metric_means, rule_bands, within
-from airwarden.operators.readings import building_readings, unique_readings
+from airwarden.operators.readings import unique_readings
 from airwarden.operators.sequences import at_quantile
-from airwarden.operators.windows import building_window_means
+from airwarden.operators.windows import building_panes, building_window_means
 from airwarden.settings import BOUNDS, METRICS, STANDARD_WINDOWING, Windowing
 
 CANDIDATE_LIMITS = {"hot": range(35, 46), "dry": range(15, 26), "wet": range(75, 86)}
@@ -25,7 +25,7 @@ def backtest_rules(
 ) -> DataFrame:
     """How often, where and when each rule would have fired on the buildings' windows."""
     # Rule ids are neither unique nor always present, but rules with the same bounds fire alike.
-    identified = rules.withColumn("bounds", F.to_csv(F.struct(*BOUNDS)))
+    identified = rules.withColumn("bounds", F.to_json(F.array(*BOUNDS)))
     bands = rule_bands(identified, "bounds").distinct()
     counts = [f"{metric}_windows" for metric in METRICS]
     fired = (
@@ -110,15 +110,10 @@ def sweep_window_sizes(
 
     Readings are summed once into the panes that all sizes share, and the windows are added up from those.
     """
-    pane = math.gcd(*(size * clock.SECOND // 2 for size in sizes))
-    panes = (
-        building_readings(readings, sensors, *METRICS)
-        .groupBy("building_id", clock.period_start("event_ts", pane).alias("pane_start"))
-        .agg(*measure_sums())
-    )
+    panes = building_panes(readings, sensors, math.gcd(*(size * clock.SECOND // 2 for size in sizes)))
     each_size = F.explode(F.lit(list(sizes))).alias("window_seconds")
     slide = F.col("window_seconds").cast("bigint") * (clock.SECOND // 2)
-    latest = clock.floor_divide(F.unix_micros("pane_start"), slide)
+    latest = clock.floor_divide(F.unix_micros("event_ts"), slide)
     window_key = ["window_seconds", "building_id", "window_no"]
     windows = (
         panes.select("*", each_size)
@@ -128,23 +123,21 @@ def sweep_window_sizes(
         .withColumns(means_of_sums())
     )
 
-    coded = rules.dropna(subset=["code"])
+    coded = rules.where(known("code"))
     # The third row matches no band, so every window is also counted once without a code, in the same pass.
     means = F.expr("stack(3, 'temperature', t_avg, 'humidity', h_avg, 'none', 0D) AS (metric, mean_value)")
     counts = (
         match_bands(windows.select(*window_key, means), rule_bands(coded, "code"), "mean_value", "left")
-        .select(*window_key, "code")
-        .distinct()
-        .groupBy("window_seconds", "code")
-        .agg(F.count("*").alias("alert_windows"), F.count_distinct("building_id").alias("building_count"))
+        .groupBy("window_seconds", "code", "building_id")
+        .agg(F.count_distinct("window_no").alias("alert_windows"))
     )
     totals = (
-        counts.union(coded.select(each_size, "code", F.lit(0), F.lit(0)))
+        counts.union(coded.select(each_size, "code", F.lit(None), F.lit(0)))
         .groupBy("window_seconds", "code")
-        .agg(*added_up("alert_windows", "building_count"))
+        .agg(*added_up("alert_windows"), F.count("building_id").alias("building_count"))
     )
     window_count = F.max("alert_windows").over(Window.partitionBy("window_seconds")).alias("window_count")
-    return totals.select("window_seconds", "code", window_count, "alert_windows", "building_count").dropna()
+    return totals.select("window_seconds", "code", window_count, "alert_windows", "building_count").where(known("code"))
 
 
 def suggest_bounds(
@@ -158,7 +151,7 @@ def suggest_bounds(
 
     A building has at most one window per slide, so the sort is bounded by the calendar and not by its volume.
     """
-    means = metric_means(building_window_means(readings, sensors, windowing)).dropna(subset=["mean_value"])
+    means = metric_means(building_window_means(readings, sensors, windowing)).where(known("mean_value"))
     group = Window.partitionBy("building_id", "metric")
     value = F.col("mean_value")
     ranked = means.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airwarden.analytics.rules import rule_history
 from airwarden.functions import clock
-from airwarden.functions.measures import SUM_COLUMNS, added_up, breaching_measures, means_of_sums, per_metric
+from airwarden.functions.measures import SUM_COLUMNS, added_up, breaching_measures, known, means_of_sums, per_metric
 from airwarden.operators.bands import (
     match_bands,
     match_windows,
@@ -93,7 +93,7 @@ def alert_episodes(
     windowing: Windowing = STANDARD_WINDOWING,
 ) -> DataFrame:
     """A building's alerting windows for one code, folded into episodes wherever they start at most the gap apart."""
-    bands = rule_bands(rules.dropna(subset=["code"]), "code")
+    bands = rule_bands(rules.where(known("code")), "code")
     alerts = match_windows(building_window_means(readings, sensors, windowing), bands)
     timeline = Window.partitionBy("building_id", "code").orderBy("window_start")
     step = clock.micros_between(F.lag("window_start").over(timeline), "window_start")
@@ -178,7 +178,7 @@ def provisional_alerts(readings: DataFrame, rules: DataFrame, windowing: Windowi
         F.count("*").over(same_window).alias("all_revisions"),
         F.lead("minute").over(in_order).isNull().alias("is_last"),
     )
-    raised = match_windows(revisions.withColumns(means_of_sums()), rule_bands(rules.dropna(subset=["code"]), "code"))
+    raised = match_windows(revisions.withColumns(means_of_sums()), rule_bands(rules.where(known("code")), "code"))
     return raised.groupBy("window_start", "code").agg(
         F.min("minute").alias("first_raised"),
         F.count_distinct("minute").alias("raising_revisions"),

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from airwarden import alerts
 from airwarden.analytics.rules import preview, probe
-from airwarden.plans.catalog import all_queries
+from airwarden.plans.catalog import all_queries, is_resumable
 from airwarden.session import build_session
 from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.archive import SCHEMAS, stream_parquet
@@ -65,7 +65,10 @@ def _rules(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = all_queries()[options.name](spark, options.data)
+    query = all_queries()[options.name]
+    if options.work and not is_resumable(query):
+        raise SystemExit(f"{options.name} stores nothing, so it takes no --work folder")
+    result = query(spark, options.data, options.work) if options.work else query(spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -110,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a named query on an archive")
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the archive's folder")
+    query.add_argument("--work", help="a folder for the job's tables and progress, from which a rerun continues")
     query.add_argument("--output", help="a new folder for the result as Parquet; otherwise the first rows are shown")
     query.set_defaults(command=_query)
 
@@ -131,9 +135,9 @@ def _system_options() -> argparse.ArgumentParser:
     options.add_argument("--sasl-mechanism", default="PLAIN")
     options.add_argument("--username", help=f"the password is read from {PASSWORD_VARIABLE}")
 
-    options.add_argument("--hot", type=float, default=STANDARD_LIMITS.hot, help="a reading alerts above this temperature")
-    options.add_argument("--dry", type=float, default=STANDARD_LIMITS.dry, help="a reading alerts below this humidity")
-    options.add_argument("--wet", type=float, default=STANDARD_LIMITS.wet, help="a reading alerts above this humidity")
+    options.add_argument("--hot", type=float, default=STANDARD_LIMITS.hot, help="alert above this temperature")
+    options.add_argument("--dry", type=float, default=STANDARD_LIMITS.dry, help="alert below this humidity")
+    options.add_argument("--wet", type=float, default=STANDARD_LIMITS.wet, help="alert above this humidity")
     options.add_argument("--window", type=int, default=STANDARD_WINDOWING.size, help="window length in seconds")
     options.add_argument("--slide", type=int, default=STANDARD_WINDOWING.slide, help="seconds between window starts")
     options.add_argument("--delay", type=int, default=STANDARD_WINDOWING.delay, help="watermark delay in seconds")

@@ -8,18 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import text
+from airwarden.functions.computed import with_computed
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "__end_of_payload__"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like ``withColumns``, but later filters read the results instead of evaluating the expressions again."""
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
-
-
 def with_payload(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``payload``: ``msg_value`` parsed by the schema, or null unless it is exactly one UTF-8 JSON object.
 
@@ -39,17 +34,23 @@ def with_payload(messages: DataFrame, schema: str) -> DataFrame:
 
 def json_integer(field: Column, data_type: str = "int") -> Column:
     """A JSON number without fraction or exponent that fits the type, otherwise null."""
-    return F.when(F.schema_of_variant(field) == "BIGINT", field.try_cast(data_type))
+    return F.when(F.schema_of_variant(field) == "BIGINT", _number_as(field, data_type))
 
 
 def json_number(field: Column, data_type: str = "double") -> Column:
-    """Any JSON number, otherwise null."""
-    return F.when(~F.schema_of_variant(field).isin("STRING", "BOOLEAN"), field.try_cast(data_type))
+    """Any finite JSON number, otherwise null."""
+    kind = F.substring_index(F.schema_of_variant(field), "(", 1)
+    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), _number_as(field, data_type))
 
 
 def json_number_or_numeric_text(field: Column) -> Column:
     """A JSON number, or a JSON string that holds one, otherwise null."""
-    return text.scientific_decimal(field.try_cast("string"))
+    return F.coalesce(json_number(field), text.scientific_decimal(json_string(field)))
+
+
+def _number_as(field: Column, data_type: str) -> Column:
+    """By way of text, which is about twice as fast as casting the variant itself."""
+    return F.to_json(field).try_cast(data_type)
 
 
 def json_string(field: Column) -> Column:

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 
 
+def known(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan as a filter."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
+
+
 def breach_kind(metric: str, limits: Limits = STANDARD_LIMITS) -> Column:
     """``hot``, ``dry`` or ``wet`` where the metric's column is beyond its limits, otherwise null."""
     value = F.col(metric)

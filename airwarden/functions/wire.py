@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
+from airwarden.functions.computed import with_computed
 from airwarden.functions.json_fields import (
     json_integer,
     json_number,
@@ -15,7 +16,6 @@ from airwarden.functions.json_fields import (
     json_string,
     quoted,
     unquoted,
-    with_computed,
     with_payload,
 )
 from airwarden.functions.text import iso_instant, utf8_text
@@ -103,7 +103,7 @@ def encode_readings(readings: DataFrame, topic: str) -> DataFrame:
 def encode_compact(readings: DataFrame, topic: str) -> DataFrame:
     """Only the measures, under the original key. Readings without any measure are left out."""
     value = F.to_json(F.struct("temperature", "humidity"), _OMIT_NULLS)
-    measured = readings.dropna(how="all", subset=["temperature", "humidity"])
+    measured = readings.where(F.coalesce("temperature", "humidity").isNotNull())
     return measured.select(*_message(F.lit(topic), F.col("msg_key"), value))
 
 
@@ -114,7 +114,7 @@ def encode_threshold_alerts(breaches: DataFrame, detected_at: Column) -> DataFra
         _without_ending(F.col("topic"), READINGS_ENDING),
         F.when(is_temperature, TEMPERATURE_ALERT_ENDING).otherwise(HUMIDITY_ALERT_ENDING),
     )
-    # JSON has no way to write an infinite number.
+    # Numeric text can be too large for a double, and JSON has no way to write an infinite number.
     incident = F.when(F.abs("epoch_seconds") < float("inf"), F.col("epoch_seconds"))
 
     def value(metric: str) -> Column:

@@ -9,9 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
+from airwarden.functions.measures import known
 from airwarden.models.features import clamped, event_hour, feature_vector, plausible
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import timed_readings
 from airwarden.settings import METRICS
+from airwarden.sources.files import materialize
 
 SYMPTOMS = (
     "temperature_missing",
@@ -49,8 +52,10 @@ def symptoms(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     timeline = Window.partitionBy("sensor_id").orderBy("hour")
     steps = {f"{metric}_step": F.col(metric) - F.lag(metric).over(timeline) for metric in METRICS}
-    placed = hourly.withColumns(steps).join(sensors.select("sensor_id", "building_id"), "sensor_id")
-    buildings = placed.groupBy("building_id", "hour").agg(*(F.avg(metric).alias(f"{metric}_around") for metric in METRICS))
+    listed = sensors.select("sensor_id", "building_id")
+    placed = materialize(join_lookup(hourly.withColumns(steps), listed, "sensor_id"))
+    around = [F.avg(metric).alias(f"{metric}_around") for metric in METRICS]
+    buildings = placed.groupBy("building_id", "hour").agg(*around)
 
     def gap(metric: str) -> Column:
         return F.col(metric) - F.col(f"{metric}_around")
@@ -76,7 +81,7 @@ def symptoms(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 def with_verdicts(sensors: DataFrame, inspections: DataFrame) -> DataFrame:
     """Add the latest verdict as ``label``, and whether the sensor is ``held_out`` of training."""
     latest = F.max_by("faulty", F.struct("inspected_ts", "inspection_id")).alias("label")
-    verdicts = inspections.dropna(subset=["faulty"]).groupBy("sensor_id").agg(latest)
+    verdicts = inspections.where(known("faulty")).groupBy("sensor_id").agg(latest)
     return sensors.join(verdicts, "sensor_id", "left").withColumn("held_out", F.col("sensor_id") % _HOLD_OUT_EVERY == 0)
 
 

@@ -18,7 +18,7 @@ from airwarden.models.features import (
     hour_of_day_flags,
     hour_start,
 )
-from airwarden.operators.readings import in_buildings, timed_readings
+from airwarden.operators.readings import in_buildings, measured_readings, timed_readings
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.files import materialize
 
@@ -40,7 +40,7 @@ def forecast_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     test_from = first_hour_of_last_day(readings)
     hourly = (
-        in_buildings(timed_readings(readings, "temperature").dropna().distinct(), sensors)
+        in_buildings(measured_readings(readings, "temperature").distinct(), sensors)
         .groupBy("building_id", event_hour())
         .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY temperature)").cast("int").alias("value"))
     )
@@ -99,8 +99,12 @@ def breach_risks(readings: DataFrame, limits: Limits = STANDARD_LIMITS) -> DataF
     def breach_share(first: int, last: int) -> Column:
         return F.avg(F.col("breached").cast("int")).over(timeline.rangeBetween(first, last))
 
-    history = {"last_day": breach_share(-24, -1), "last_hour": breach_share(-1, -1), "yesterday": breach_share(-24, -22)}
-    calm = hourly.withColumns({**history, "breached_next": _in_next_hour("breached", timeline)}).where(~F.col("breached"))
+    history = {
+        "last_day": breach_share(-24, -1),
+        "last_hour": breach_share(-1, -1),
+        "this_time_yesterday": breach_share(-24, -22),
+    }
+    calm = hourly.withColumns({**history, "breached_next": _in_next_hour("breached", timeline)}).where("NOT breached")
 
     angle = F.pmod("hour", F.lit(24)) * (2 * math.pi / 24)
     time_of_day = [F.lit(1.0), F.sin(angle), F.cos(angle), F.sin(2 * angle), F.cos(2 * angle)]

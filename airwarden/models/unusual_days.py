@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import breaches_any
+from airwarden.functions.measures import breaches_any, known
 from airwarden.models.features import event_hour, hour_start, plausible
 from airwarden.operators.readings import in_buildings, timed_readings
 from airwarden.operators.sequences import Sequences
@@ -44,7 +44,7 @@ def unusual_days(
     same_time_of_day = Window.partitionBy("building_id", "signal", F.pmod("hour", F.lit(24)))
     departures = materialize(
         hours.unpivot(["building_id", "hour", "is_caught"], list(_SIGNALS), "signal", "value")
-        .dropna()
+        .where(known("value"))
         .withColumns({"usual": F.median("value").over(same_time_of_day), "days": F.count("*").over(same_time_of_day)})
         .where(F.col("days") >= least_days)
         .withColumn("departure", F.col("value") - F.col("usual"))

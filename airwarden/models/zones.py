@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
+from airwarden.functions.measures import known
 from airwarden.operators.readings import unique_readings
 from airwarden.operators.sequences import Sequences
 from airwarden.settings import METRICS
@@ -23,7 +24,8 @@ def climate_zones(readings: DataFrame, zones: int = 4) -> DataFrame:
         F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {metric})").cast("int").alias(f"{metric[0]}_median")
         for metric in METRICS
     ]
-    points = materialize(unique_readings(readings, "sensor_id", *METRICS).dropna().groupBy("sensor_id").agg(*medians))
+    complete = unique_readings(readings.where(known("sensor_id", *METRICS)), "sensor_id", *METRICS)
+    points = materialize(complete.groupBy("sensor_id").agg(*medians))
     ranked = Sequences.of(points, [], ["h_median", "sensor_id"]).ranked().rows
     equal_group = clock.floor_divide((F.col("rank") - 1) * zones, F.col("length"))
     start = _centres(ranked.withColumn("sensors", F.lit(1)), equal_group)
@@ -54,7 +56,7 @@ def _settle(points: DataFrame, centres: list[Centre], zones: int) -> list[Centre
 
 
 def _centres(points: DataFrame, zone: Column) -> list[Centre]:
-    means = [F.sum(F.col(name).cast("bigint") * F.col("sensors")) / F.sum("sensors") for name in ("t_median", "h_median")]
+    means = [F.expr(f"sum(bigint({name}) * sensors) / sum(sensors)") for name in ("t_median", "h_median")]
     return _in_zone_order([(t, h) for _, t, h in points.groupBy(zone).agg(*means).collect()])
 
 

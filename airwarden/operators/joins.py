@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airwarden.functions.measures import known
 from airwarden.session import tunable
 
 _BROADCAST_ROWS = 2_000_000
@@ -15,7 +16,7 @@ def _can_broadcast(lookup: DataFrame) -> bool:
 
 def busy_keys(rows: DataFrame, key: str) -> list[int]:
     """The values of an integer key that hold more than a ten-thousandth of the rows, so at most 10,000 of them."""
-    keys = rows.select(key).dropna()
+    keys = rows.select(key).where(known(key))
     counts = keys.groupBy(key).count().where(F.col("count") > keys.count() * _BUSY_SHARE)
     return [row[key] for row in counts.collect()]
 

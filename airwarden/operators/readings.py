@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
+from airwarden.functions.measures import known
 from airwarden.operators.joins import join_lookup
 
 # The order of one sensor's readings.
@@ -17,12 +18,17 @@ def unique_readings(readings: DataFrame, *columns: str) -> DataFrame:
 
 def timed_readings(readings: DataFrame, *columns: str) -> DataFrame:
     """The named columns of the readings that belong on a sensor's timeline, copies included."""
-    return readings.dropna(subset=["sensor_id", "event_ts"]).select("reading_id", "sensor_id", "event_ts", *columns)
+    return readings.where(known("sensor_id", "event_ts")).select("reading_id", "sensor_id", "event_ts", *columns)
+
+
+def measured_readings(readings: DataFrame, *columns: str) -> DataFrame:
+    """Like ``timed_readings``, but only those in which all the named columns have a value."""
+    return timed_readings(readings, *columns).where(known(*columns))
 
 
 def in_buildings(rows: DataFrame, sensors: DataFrame, *details: str, history: DataFrame | None = None) -> DataFrame:
     """Add ``building_id`` and any further register columns. Rows of sensors without them are left out."""
-    register = sensors.select("sensor_id", "building_id", *details).dropna()
+    register = sensors.select("sensor_id", "building_id", *details).where(known("building_id", *details))
     return join_lookup(rows, register, "sensor_id", history=history)
 
 
@@ -33,6 +39,6 @@ def building_readings(readings: DataFrame, sensors: DataFrame, *columns: str) ->
 
 def hourly_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each sensor's ``mean`` temperature per ``hour`` since the epoch, with its building."""
-    measured = timed_readings(readings, "temperature").dropna().distinct()
+    measured = measured_readings(readings, "temperature").distinct()
     hourly = measured.groupBy("sensor_id", clock.period_no("event_ts", clock.HOUR).alias("hour"))
     return in_buildings(hourly.agg(F.avg("temperature").alias("mean")), sensors)

@@ -1,56 +1,75 @@
 """Maximal runs of equal values in a sequence."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import Sequences
+from airwarden.sources.files import materialize
 
 Extreme = tuple[Callable[[str], Column], str]
 
 
-def runs(sequences: Sequences, same: Sequence[str], **extremes: Extreme) -> DataFrame:
+def runs(
+    sequences: Sequences, same: Sequence[str], least_length: int = 1, only: Column | None = None, **extremes: Extreme
+) -> DataFrame:
     """One row per run of consecutive rows that agree on ``same``, null agreeing with null.
 
     A run has its keys, the ``same`` columns and its ``length``. ``first``, ``last`` and ``next`` are structs of the
-    order columns for its first row, its last row and the row after it. Each keyword adds a column, given as
-    ``(F.min, name)`` or ``(F.max, name)``.
+    order columns for its first row, its last row and the row after it. Each further keyword adds a column, given as
+    ``(F.min, name)`` or ``(F.max, name)``. ``only`` is a condition on the ``same`` columns.
 
     Runs are found per slice. Only those at the edge of a slice, two per slice at most, are then brought together.
     """
-    value = F.struct(*same)
-    numbered = _numbered(sequences.rows, value == F.lag(value).over(sequences.window), sequences.window)
-    pieces = numbered.groupBy(*sequences.partition, "_run", *same).agg(
-        F.min(sequences.place).alias("first"),
-        F.max(sequences.place).alias("last"),
-        F.count("*").alias("length"),
-        *(aggregate(column).alias(name) for name, (aggregate, column) in extremes.items()),
+    only = F.lit(True) if only is None else only
+    value, window = F.struct(*same), sequences.window
+    previous, following = F.col("_previous"), F.col("_following")
+    neighbours = sequences.rows.withColumns(
+        {
+            "_previous": F.lag(value).over(window),
+            "_following": F.lead(value).over(window),
+            "next": F.lead(sequences.place).over(window),
+        }
+    )
+    # Most rows belong to no wanted run, and go before the aggregation. A slice's first and last row always stay.
+    may_be_long = (previous == value) | (following == value) | F.lit(least_length < 2)
+    needed = neighbours.where((only & may_be_long) | previous.isNull() | following.isNull())
+    pieces = (
+        _numbered(needed, previous == value, window)
+        .groupBy(*sequences.partition, "_run", *same)
+        .agg(*_summary(sequences.place, sequences.place, F.lit(1), extremes))
     )
-    pieces = pieces.withColumn("next", F.lead("first").over(Window.partitionBy(*sequences.partition).orderBy("_run")))
     columns = [*sequences.keys, *same, "first", "last", "next", "length", *extremes]
+    is_wanted = only & (F.col("length") >= least_length)
     if not sequences.is_cut:
-        return pieces.select(*columns)
+        return pieces.where(is_wanted).select(*columns)
 
+    pieces = materialize(pieces)
     opens_slice = F.col("_run") == 1
     at_edge = sequences.has_cut_key() & (opens_slice | F.col("next").isNull())
     across = Window.partitionBy(*sequences.keys).orderBy("first")
     edges = pieces.where(at_edge).withColumn("next", F.coalesce("next", F.lead("first").over(across)))
+    merged_extremes = {name: (aggregate, name) for name, (aggregate, _) in extremes.items()}
     stitched = (
         _numbered(edges, opens_slice & (value == F.lag(value).over(across)), across)
         .groupBy(*sequences.keys, "_run", *same)
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.max_by("next", "last").alias("next"),
-            F.sum("length").alias("length"),
-            *(aggregate(name).alias(name) for name, (aggregate, _) in extremes.items()),
-        )
+        .agg(*_summary(F.col("first"), F.col("last"), F.col("length"), merged_extremes))
     )
-    return pieces.where(~at_edge).select(*columns).unionByName(stitched.select(*columns))
+    return pieces.where(~at_edge).select(*columns).unionByName(stitched.select(*columns)).where(is_wanted)
 
 
 def _numbered(rows: DataFrame, continues: Column, window: WindowSpec) -> DataFrame:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = rows.withColumn("_opens_run", F.when(continues, 0).otherwise(1))
     return flagged.withColumn("_run", F.sum("_opens_run").over(so_far))
+
+
+def _summary(first: Column, last: Column, length: Column, extremes: Mapping[str, Extreme]) -> list[Column]:
+    return [
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
+        F.max_by("next", last).alias("next"),
+        F.sum(length).alias("length"),
+        *(aggregate(column).alias(name) for name, (aggregate, column) in extremes.items()),
+    ]

@@ -13,9 +13,11 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from airwarden.functions.computed import with_computed
 from airwarden.session import parallelism, tunable
+from airwarden.sources.files import materialize
 
 SLICE = "_slice"
 
@@ -86,7 +88,7 @@ class Sequences:
             # Two cuts at one place mean a slice's worth of copies of one row. Collapse them before any shuffle.
             rows, distinct = rows.distinct(), False
         sequences = cls(
-            rows.withColumn(SLICE, _slice_number(rows, [*keys, *order], places)),
+            _with_slice_number(rows, [*keys, *order], places),
             tuple(keys),
             tuple(order),
             slice_count=max(1, math.ceil(row_count / slice_rows)),
@@ -114,7 +116,7 @@ class Sequences:
         return F.struct(*self.order)
 
     def has_cut_key(self) -> Column:
-        """True for the rows of keys that span several slices. Spark pushes this filter down to the scan."""
+        """True for the rows of keys that span several slices. Spark applies this filter before any shuffle."""
         if not self.is_cut:
             return F.lit(False)
         return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.cut_key_hashes))})")
@@ -129,6 +131,10 @@ class Sequences:
     def where(self, condition: Column) -> "Sequences":
         return self.with_rows(self.rows.where(condition))
 
+    def settled(self) -> "Sequences":
+        """Write cut rows down, where further scans would otherwise each repeat the work so far."""
+        return self.with_rows(materialize(self.rows)) if self.is_cut else self
+
     def with_slice_values(self, values: DataFrame) -> "Sequences":
         """Attach a frame of one row per slice of the cut keys. The number of cuts is capped, so it is small."""
         return self.with_rows(self.rows.join(F.broadcast(values), list(self.partition), "left"))
@@ -189,16 +195,18 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
     return list(zip(key_hashes, places, strict=True))
 
 
-def _slice_number(rows: DataFrame, columns: Sequence[str], places: Sequence[str]) -> Column:
-    """How many cuts lie at or before a row, found by bisection."""
+def _with_slice_number(rows: DataFrame, columns: Sequence[str], places: Sequence[str]) -> DataFrame:
+    """Number each row by how many cuts lie at or before it. Bisection finds one bit of that number per step."""
     if not places:
-        return F.lit(0)
-    place = F.struct(*columns)
-    place_type = rows.select(place).schema[0].dataType
-    cuts = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(place_type), _EXACT_TIMES)
-    steps = F.lit([1 << power for power in reversed(range(len(places).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.aggregate(steps, F.lit(0), advance)
+        return rows.withColumn(SLICE, F.lit(0))
+    cuts_type = ArrayType(StructType([rows.schema[name] for name in columns]))
+    has_passed = "true"
+    for name in reversed(columns):
+        has_passed = f"(`{name}` > _cut.`{name}` OR `{name}` = _cut.`{name}` AND {has_passed})"
+    rows = rows.withColumn("_bits", F.lit(0))
+    for bit in reversed(range(len(places).bit_length())):
+        midpoints = F.from_json(F.lit(f"[{','.join(places[2**bit - 1 :: 2 * 2**bit])}]"), cuts_type, _EXACT_TIMES)
+        rows = rows.withColumn("_cut", F.get(midpoints, "_bits"))
+        rows = rows.withColumn("_bits", F.expr(f"2 * _bits + if({has_passed}, 1, 0)"))
+    # The optimizer traces a join key back through plain projections, which takes time exponential in the steps.
+    return with_computed(rows, **{SLICE: F.col("_bits")}).drop("_cut", "_bits")

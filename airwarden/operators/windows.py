@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import means_of_sums, measure_sums
+from airwarden.functions.measures import SUM_COLUMNS, added_up, means_of_sums, measure_sums
 from airwarden.operators.readings import building_readings
-from airwarden.settings import STANDARD_WINDOWING, Windowing
+from airwarden.settings import METRICS, STANDARD_WINDOWING, Windowing
 
 
 def sliding_window(windowing: Windowing = STANDARD_WINDOWING) -> Column:
@@ -32,15 +32,32 @@ def window_means(
     All sensors are pooled unless ``by`` says otherwise; ``also`` adds aggregates. Each task sums its own readings
     first, so a crowded window costs the shuffle one row per task.
     """
-    sums = readings.groupBy(*by, sliding_window(windowing)).agg(
-        F.count("*").alias("reading_count"), *measure_sums(), *also
+    windows = readings.groupBy(*by, sliding_window(windowing))
+    return _with_means(windows.agg(F.count("*").alias("reading_count"), *measure_sums(), *also))
+
+
+def building_panes(readings: DataFrame, sensors: DataFrame, length: int) -> DataFrame:
+    """Sums per building and back-to-back period, counting copies once. ``event_ts`` is the period's start.
+
+    However busy a building is, it has one row per period at most. Its panes can therefore share a task, and whatever
+    is then computed per building needs no further shuffle.
+    """
+    return (
+        building_readings(readings, sensors, *METRICS)
+        .groupBy("building_id", clock.period_start("event_ts", length).alias("event_ts"))
+        .agg(*measure_sums())
+        .repartition("building_id")
     )
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return sums.withColumns({**bounds, **means_of_sums()}).drop("window")
 
 
 def building_window_means(
     readings: DataFrame, sensors: DataFrame, windowing: Windowing = STANDARD_WINDOWING
 ) -> DataFrame:
-    """Window means per building, counting copies once. A building has one row per slide at most, however busy."""
-    return window_means(building_readings(readings, sensors, "temperature", "humidity"), windowing, ["building_id"])
+    """Window means per building, counting copies once."""
+    panes = building_panes(readings, sensors, windowing.pane * clock.SECOND)
+    return _with_means(panes.groupBy("building_id", sliding_window(windowing)).agg(*added_up(*SUM_COLUMNS)))
+
+
+def _with_means(sums: DataFrame) -> DataFrame:
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return sums.withColumns({**bounds, **means_of_sums()}).drop("window")

@@ -1,7 +1,10 @@
 """Named queries: each takes a session and the archive's folder, runs one job with its standard settings and returns
 the result.
 
-They are the shortest way to run a job, and show how to wire it up with your own paths and settings. Outputs and
-progress go to a new folder under ``spark.checkpoint.dir``. Where SQL can state a result, a ``.sql`` file of the same
-name beside the query does so for DuckDB, and the tests hold the query to it.
+They are the shortest way to run a job, and show how to wire it up with your own paths and settings. A job that stores
+something takes a ``work`` folder for its outputs and progress, and continues from there when it is run again. Without
+one it starts afresh in a new folder under ``spark.checkpoint.dir``.
+
+Where SQL can state a result, a ``.sql`` file of the same name beside the query does so for DuckDB, and the tests hold
+the query to it.
 """

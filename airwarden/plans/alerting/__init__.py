@@ -24,18 +24,18 @@ def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.window_alerts(archive.messages("sensor_messages"), archive.read("alert_rules")).drop("run_time")
 
 
-def window_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The main job: alert wherever a sliding one-minute mean of the raw stream falls inside a rule's band."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "window-alerts")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "window-alerts")
     raised = alerts.window_alerts(archive.messages("sensor_messages", streaming=True), archive.read("alert_rules"))
     table = Table(spark, f"{work}/alerts", raised.schema)
     to_table(raised, table, f"{work}/progress", "update").drain(flush=False)
     return table.read()
 
 
-def window_alerts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_alerts_publish(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Publish each closed window's alerts once, as keyed JSON messages."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "window-alert-messages")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "window-alert-messages")
     output = FolderChannel(spark, f"{work}/topics")
     messages, rules = archive.messages("sensor_messages", streaming=True), archive.read("alert_rules")
     system.window_alert_job(messages, rules, output, _TOPICS.window_alerts, f"{work}/progress").drain()
@@ -43,9 +43,9 @@ def window_alerts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return published.select("msg_key", "msg_value", "window_start", "t_avg", "h_avg", "code", "message")
 
 
-def threshold_alerts_route(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts_route(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Route each reading beyond the limits to its metric's alert topic, under the reading's key."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "threshold-alerts")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "threshold-alerts")
     output = FolderChannel(spark, f"{work}/topics")
     raised = alerts.threshold_alerts(archive.messages("sensor_messages", streaming=True))
     to_channel(raised, output, f"{work}/progress").drain()
@@ -68,18 +68,18 @@ def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return timed.select("topic", "msg_key", "msg_value", "sensor_id", "event_ts", *METRICS)
 
 
-def compact_messages_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_messages_publish(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Republish the readings stream with only temperature and humidity, under the original keys."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "compact-messages")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "compact-messages")
     output = FolderChannel(spark, f"{work}/topics")
     messages = archive.messages("sensor_messages", streaming=True)
     system.compact_job(messages, output, f"{_PREFIX}_compact", f"{work}/progress").drain()
     return wire.as_text(output.read()).select("msg_key", "msg_value")
 
 
-def publish_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_and_alert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Publish the archive's readings, run both alert jobs on that topic, and total each day."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "system")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "system")
     alerting = system.AlertSystem.in_folder(spark, f"{work}/topics", _PREFIX, f"{work}/progress")
     alerting.publish(archive.stream("readings"))
     alerting.alert_on_backlog(archive.read("alert_rules"))
@@ -87,14 +87,14 @@ def publish_and_alert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_broker_alerting(
-    spark: SparkSession, data_dir: str, broker: Broker | None = None, prefix: str = _PREFIX
+    spark: SparkSession, data_dir: str, work: str | None = None, broker: Broker | None = None, prefix: str = _PREFIX
 ) -> DataFrame:
     """Run both alert jobs on a timer until they have caught up, and return the messages that they published.
 
     Given a broker, the jobs read and write the prefix's topics there. Without one, the captured messages stand in for
     the readings topic and folders for the alert topics.
     """
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "live")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "live")
     if broker:
         alerting = system.AlertSystem.on_broker(spark, broker, prefix, f"{work}/progress")
     else:

@@ -2,11 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airwarden.analytics import breaches, signals
+from airwarden.analytics import baselines, breaches, signals
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import scratch_folder
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import to_sink
 from airwarden.tables.alarms import OverheatingAlarms
 
 
@@ -20,12 +19,12 @@ def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return breaches.throttled_notifications(Archive(spark, data_dir).read("readings"))
 
 
-def alarm_hysteresis_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def alarm_hysteresis_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """A live overheating alarm per sensor, raised above 40 and cleared only at 38."""
-    work = scratch_folder(spark, "alarms")
-    loads = replay.in_arrival_order(Archive(spark, data_dir).read("readings").drop("humidity"))
+    work = work or scratch_folder(spark, "alarms")
+    loads = replay.in_arrival_order(f"{work}/replay", Archive(spark, data_dir).read("readings").drop("humidity"))
     alarms = OverheatingAlarms(spark, work)
-    loads.run(to_sink(loads.stream(), alarms.apply, f"{work}/progress"))
+    loads.feed(alarms.apply)
     return alarms.read()
 
 
@@ -51,7 +50,7 @@ def rapid_temperature_rise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values more than three deviations from the same sensor's last 24 hours."""
-    return signals.rolling_anomalies(Archive(spark, data_dir).read("readings"))
+    return baselines.rolling_anomalies(Archive(spark, data_dir).read("readings"))
 
 
 def smoothed_temperature(spark: SparkSession, data_dir: str) -> DataFrame:

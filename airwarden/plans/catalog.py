@@ -22,6 +22,10 @@ def all_queries() -> dict[str, Query]:
     }
 
 
+def is_resumable(query: Query) -> bool:
+    return "work" in inspect.signature(query).parameters
+
+
 def sql_definition(query: Query) -> str | None:
     """DuckDB SQL over views named after the archive's tables, or ``None`` if the query has none.
 

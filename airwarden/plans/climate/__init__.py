@@ -9,16 +9,16 @@ from airwarden.tables.loading import load_daily
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
 
 
-def readings_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_corrections_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge daily loads into one reading per sensor and instant, letting resent readings correct earlier ones."""
-    corrected = CorrectedReadings(spark, scratch_folder(spark, "corrected-readings"))
+    corrected = CorrectedReadings(spark, work or scratch_folder(spark, "corrected-readings"))
     load_daily(Archive(spark, data_dir).read("readings"), corrected.apply)
     return corrected.read()
 
 
-def hourly_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_rollup_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge daily loads into an hourly summary per sensor, so that late readings correct old hours."""
-    summaries = HourlySummaries(spark, scratch_folder(spark, "hourly-summaries"))
+    summaries = HourlySummaries(spark, work or scratch_folder(spark, "hourly-summaries"))
     load_daily(Archive(spark, data_dir).read("readings"), summaries.apply)
     return summaries.read()
 

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from airwarden.analytics import feed_health, timeliness
 from airwarden.functions import wire
 from airwarden.sources.archive import Archive
-from airwarden.sources.channels import FolderChannel
-from airwarden.sources.files import materialize, read_folder, scratch_folder
+from airwarden.sources.files import read_folder, scratch_folder
 from airwarden.sources.table import Table
 from airwarden.streaming import replay
 from airwarden.streaming.escalation import joint_alerts
@@ -23,15 +22,15 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return wire.decode_envelopes(Archive(spark, data_dir).messages("sensor_messages"))
 
 
-def topic_replay_capped(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
+def topic_replay_capped(
+    spark: SparkSession, data_dir: str, work: str | None = None, cap: int | None = None
+) -> DataFrame:
     """Replay the topics from their earliest offsets in batches of bounded size, by default an eighth of the log."""
-    work = scratch_folder(spark, "capped-replay")
-    log = materialize(replay.number_log(Archive(spark, data_dir).read("sensor_messages")))
-    topics = FolderChannel(spark, f"{work}/log")
-    segments_per_batch = replay.write_segments(log, topics, cap or max(5, math.ceil(log.count() / 8)))
-    delivered = topics.stream(segments_per_batch).select(
-        *wire.POSITION, "broker_ts", F.length("msg_value").alias("value_bytes")
-    )
+    work = work or scratch_folder(spark, "capped-replay")
+    messages = Archive(spark, data_dir).read("sensor_messages")
+    cap = cap or max(5, math.ceil(messages.select(*wire.POSITION).distinct().count() / 8))
+    value_bytes = F.length("msg_value").alias("value_bytes")
+    delivered = replay.capped_stream(f"{work}/log", messages, cap).select(*wire.POSITION, "broker_ts", value_bytes)
     table = Table(spark, f"{work}/delivered", delivered.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
 
     def record(batch: DataFrame, batch_no: int) -> None:
@@ -41,21 +40,21 @@ def topic_replay_capped(spark: SparkSession, data_dir: str, cap: int | None = No
     return table.read()
 
 
-def readings_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def readings_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Decode the raw stream into a typed table, with a quarantine for unusable messages."""
-    work = scratch_folder(spark, "ingest")
+    work = work or scratch_folder(spark, "ingest")
     ingested = IngestedReadings(spark, work)
     messages = Archive(spark, data_dir).messages("sensor_messages", streaming=True)
     to_sink(messages, ingested.apply, f"{work}/progress").drain()
     return ingested.read()
 
 
-def message_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def message_dedup_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The readings stream without retries and re-reads, which would bias means and alert twice."""
-    work = scratch_folder(spark, "dedup")
-    loads = replay.in_offset_order(Archive(spark, data_dir).read("sensor_messages"))
+    work = work or scratch_folder(spark, "dedup")
+    loads = replay.in_offset_order(f"{work}/replay", Archive(spark, data_dir).read("sensor_messages"))
     distinct = DistinctMessages(spark, f"{work}/messages")
-    loads.run(to_sink(loads.stream(), distinct.apply, f"{work}/progress"))
+    loads.feed(distinct.apply)
     return distinct.read()
 
 
@@ -75,18 +74,18 @@ def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.chatty_sensors(Archive(spark, data_dir).messages("sensor_messages"))
 
 
-def threshold_alerts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def threshold_alerts_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Consume the temperature and humidity alert topics into one table, folding alerts that were raised again."""
-    work = scratch_folder(spark, "threshold-alert-log")
+    work = work or scratch_folder(spark, "threshold-alert-log")
     alerts = ThresholdAlertLog(spark, work)
     messages = Archive(spark, data_dir).messages("alert_messages", streaming=True)
     to_sink(messages, alerts.apply, f"{work}/progress").drain()
     return alerts.read()
 
 
-def window_alerts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_alerts_latest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Consume the window-alert topics, keeping only the latest revision of each alert."""
-    work = scratch_folder(spark, "latest-window-alerts")
+    work = work or scratch_folder(spark, "latest-window-alerts")
     alerts = LatestWindowAlerts(spark, work)
     messages = Archive(spark, data_dir).messages("alert_messages", streaming=True)
     to_sink(messages, alerts.apply, f"{work}/progress").drain()
@@ -98,9 +97,9 @@ def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.alert_latency(Archive(spark, data_dir).messages("alert_messages"))
 
 
-def joint_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Match the temperature and humidity alert streams by key, to escalate readings that broke both limits."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "joint-alerts")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "joint-alerts")
     pairs = joint_alerts(archive.stream("alert_messages"), archive.stream("alert_messages"))
     to_folder(pairs, f"{work}/pairs", f"{work}/progress").drain()
     return read_folder(spark, f"{work}/pairs", pairs.schema)

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.analytics import rules
-from airwarden.settings import METRICS
 from airwarden.sources import rule_files
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import read_folder, scratch_folder
 from airwarden.sources.table import Table
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import to_folder, to_sink
+from airwarden.streaming.jobs import to_folder
 from airwarden.tables.rules import BuildingRules, LoadedRules, RuleMatches
 
 
@@ -18,9 +17,9 @@ def _with_archived_names(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_name", rule_files.archived_name("file_name"))
 
 
-def rules_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rules_csv_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Load rule files into a typed table that SQL can query as ``loaded_rules``, setting bad lines aside."""
-    work = scratch_folder(spark, "rule-load")
+    work = work or scratch_folder(spark, "rule-load")
     rule_files.restore_drop_folder(Archive(spark, data_dir).read("rule_files"), f"{work}/drop")
     loaded = LoadedRules(spark, work)
     loaded.apply(_with_archived_names(rule_files.read_rule_lines(spark, f"{work}/drop")), load=0)
@@ -28,9 +27,9 @@ def rules_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table("loaded_rules")
 
 
-def rule_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_files_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Watch a drop folder and stream its rule files, one per batch and oldest first, into typed rows."""
-    work = scratch_folder(spark, "rule-stream")
+    work = work or scratch_folder(spark, "rule-stream")
     rule_files.restore_drop_folder(Archive(spark, data_dir).read("rule_files"), f"{work}/drop")
     typed = rule_files.integer_rules(_with_archived_names(rule_files.stream_rule_lines(spark, f"{work}/drop")))
     to_folder(typed, f"{work}/rules", f"{work}/progress").drain()
@@ -47,19 +46,19 @@ def rules_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.preview(Archive(spark, data_dir).read("alert_rules"))
 
 
-def building_rules_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_rules_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge the log of edits and deletions, batch by batch, into each building's current rules."""
-    work = scratch_folder(spark, "building-rules")
-    loads = replay.in_order_of(Archive(spark, data_dir).read("rule_changes"), F.col("change_id"))
+    work = work or scratch_folder(spark, "building-rules")
+    loads = replay.in_order_of(f"{work}/replay", Archive(spark, data_dir).read("rule_changes"), F.col("change_id"))
     current = BuildingRules(spark, f"{work}/rules")
-    loads.run(to_sink(loads.stream(), current.apply, f"{work}/progress"))
+    loads.feed(current.apply)
     return current.read()
 
 
-def building_rules_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_rules_history(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Every version of every building rule with the period in which it applied, for audits of past alerts."""
     history = rules.rule_history(Archive(spark, data_dir).read("rule_changes"))
-    table = Table(spark, scratch_folder(spark, "rule-history"), history.schema)
+    table = Table(spark, work or scratch_folder(spark, "rule-history"), history.schema)
     table.replace(history)
     return table.read()
 
@@ -69,10 +68,10 @@ def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.overlapping_rules(Archive(spark, data_dir).read("rule_changes"))
 
 
-def rule_reload_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_reload_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Test single readings against their building's rules in a stream that picks up edits between batches."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "rule-matches")
-    days = replay.by_arrival_day(archive.read("readings"), "reading_id", "sensor_id", "received_ts", *METRICS)
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "rule-matches")
+    days = replay.by_arrival_day(f"{work}/replay", archive.read("readings").drop("event_ts"))
     matches = RuleMatches(f"{work}/matches", archive.read("sensors"), lambda: archive.read("rule_changes"))
-    days.run(to_sink(days.stream(), matches.apply, f"{work}/progress"))
+    days.feed(matches.apply)
     return matches.read()

@@ -2,38 +2,39 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airwarden.analytics import calibration, feed_health, peers, signals, timeliness
+from airwarden.analytics import baselines, calibration, feed_health, peers, signals, timeliness
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import read_folder, scratch_folder
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import to_folder, to_sink
+from airwarden.streaming.jobs import to_folder
 from airwarden.streaming.windows import bursts
 from airwarden.tables.activity import SensorActivity
 from airwarden.tables.alarms import Silences
 from airwarden.tables.readings import SensorStates
 
 
-def sensor_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_state_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """A live table of each sensor's latest values, and whether it is beyond the limits now."""
-    work = scratch_folder(spark, "sensor-states")
-    loads = replay.in_arrival_order(Archive(spark, data_dir).read("readings"))
+    work = work or scratch_folder(spark, "sensor-states")
+    loads = replay.in_arrival_order(f"{work}/replay", Archive(spark, data_dir).read("readings"))
     states = SensorStates(spark, f"{work}/states")
-    loads.run(to_sink(loads.stream(), states.apply, f"{work}/progress"))
+    loads.feed(states.apply)
     return states.read()
 
 
-def sensor_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_silence_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Sensors that sent nothing for three hours, which no rule can notice since their windows are empty."""
-    work = scratch_folder(spark, "silences")
-    loads = replay.in_arrival_order(Archive(spark, data_dir).read("readings"), "sensor_id", "received_ts")
+    work = work or scratch_folder(spark, "silences")
+    readings = Archive(spark, data_dir).read("readings")
+    loads = replay.in_arrival_order(f"{work}/replay", readings, "sensor_id", "received_ts")
     silences = Silences(spark, f"{work}/silences")
-    loads.run(to_sink(loads.stream(), silences.apply, f"{work}/progress"))
+    loads.feed(silences.apply)
     return silences.read()
 
 
-def sensor_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_bursts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each sensor's transmission bursts, with their means and breaches."""
-    work = scratch_folder(spark, "bursts")
+    work = work or scratch_folder(spark, "bursts")
     closed = bursts(Archive(spark, data_dir).stream("readings"))
     to_folder(closed, f"{work}/bursts", f"{work}/progress").drain()
     return read_folder(spark, f"{work}/bursts", closed.schema)
@@ -56,7 +57,7 @@ def stuck_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's normal level and spread, free of error values and spikes."""
-    return signals.clipped_baselines(Archive(spark, data_dir).read("readings"))
+    return baselines.clipped_baselines(Archive(spark, data_dir).read("readings"))
 
 
 def peer_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,8 @@ def sensor_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.sensor_offsets(*Archive(spark, data_dir).tables("readings", "sensors"))
 
 
-def approx_active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_sensors(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """About how many sensors reported and breached per hour and day, from stored hourly sketches."""
-    activity = SensorActivity(spark, scratch_folder(spark, "activity"))
+    activity = SensorActivity(spark, work or scratch_folder(spark, "activity"))
     activity.apply(Archive(spark, data_dir).read("readings"), load=0)
     return activity.read()

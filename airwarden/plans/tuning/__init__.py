@@ -47,13 +47,14 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.sweep_delays(Archive(spark, data_dir).read("readings"))
 
 
-def approx_lag_quantiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_lag_quantiles_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Approximate percentiles of arrival lag, hour by hour on the stream, to see when the watermark is too tight."""
-    work = scratch_folder(spark, "lag-quantiles")
-    loads = replay.in_arrival_order(Archive(spark, data_dir).read("readings"), "event_ts", "received_ts")
+    work = work or scratch_folder(spark, "lag-quantiles")
+    readings = Archive(spark, data_dir).read("readings")
+    loads = replay.in_arrival_order(f"{work}/replay", readings, "event_ts", "received_ts")
     hours = hourly_lag_quantiles(loads.stream())
     revisions = Table(spark, f"{work}/revisions", hours.schema)
-    loads.run(to_table(hours, revisions, f"{work}/progress", "update"))
+    loads.run(to_table(hours, revisions, loads.progress, "update"))
     # An hour's count grows with every revision, so the greatest marks the latest.
     latest = F.max_by(F.struct(*hours.columns), "reading_count").alias("latest")
     return revisions.read().groupBy("hour_start").agg(latest).select("latest.*")

@@ -1,12 +1,14 @@
 """Window means and window alerts over typed readings: in batch, revised by a stream, and explained."""
 
 import logging
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.analytics import window_reports
 from airwarden.functions import clock
+from airwarden.operators.order_statistics import exact_quantiles
 from airwarden.operators.windows import window_means
 from airwarden.settings import METRICS, Windowing
 from airwarden.sources.archive import Archive
@@ -34,54 +36,56 @@ def window_rule_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_reports.rule_matrix(readings, rules, Windowing(size=60, slide=60))
 
 
-def window_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_alerts_backfill(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Recompute the archive's alerts for ten-minute windows, into a table whose days can be rewritten."""
-    history = AlertHistory(spark, scratch_folder(spark, "alert-history"), Windowing(size=600, slide=300))
+    history = AlertHistory(spark, work or scratch_folder(spark, "alert-history"), Windowing(size=600, slide=300))
     history.rebuild(*Archive(spark, data_dir).tables("readings", "alert_rules"))
     return history.read()
 
 
-def window_alerts_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_alerts_resume(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run the window stream four times, on a quarter of the arrivals each, carrying over watermark and open windows."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "resume")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "resume")
     readings, arrival = archive.read("readings"), F.unix_micros("received_ts")
-    run_no = replay.count_passed(arrival, replay.exact_cuts(readings, arrival, parts=4)) + 1
-    runs = replay.Replay(readings.withColumn("run_no", run_no), F.col("run_no"), "run_no", "event_ts", *METRICS)
+    quartiles = exact_quantiles(readings, arrival, [Fraction(quarter, 4) for quarter in (1, 2, 3)])
+    numbered = readings.select((replay.count_passed(arrival, quartiles) + 1).alias("run_no"), "event_ts", *METRICS)
+    runs = replay.Replay(f"{work}/replay", numbered, F.col("run_no"))
     means = running_means(runs.stream(), "run_no")
     revisions = Table(spark, f"{work}/revisions", means.schema)
-    runs.run(to_table(means, revisions, f"{work}/progress", "update"), flush_each=True)
+    runs.run(to_table(means, revisions, runs.progress, "update"), flush_each=True)
     counted = with_alert_count(revisions.read(), archive.read("alert_rules"), ["run_no", "window_start"])
     return counted.select("run_no", *_MEANS, "alert_count")
 
 
-def window_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_revisions_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each window's running means after every day of arrivals. Readings that come too late are dropped."""
-    work = scratch_folder(spark, "revisions")
-    days = replay.by_arrival_day(Archive(spark, data_dir).read("readings"), "received_ts", "event_ts", *METRICS)
+    work = work or scratch_folder(spark, "revisions")
+    readings = Archive(spark, data_dir).read("readings")
+    days = replay.by_arrival_day(f"{work}/replay", readings, "received_ts", "event_ts", *METRICS)
     dated = days.stream().withColumn("batch_date", clock.utc_date("received_ts"))
     means = running_means(dated, "batch_date").select("batch_date", *_MEANS)
     revisions = Table(spark, f"{work}/revisions", means.schema)
-    queries = days.run(to_table(means, revisions, f"{work}/progress", "update"))
+    queries = days.run(to_table(means, revisions, days.progress, "update"))
     log.warning("window updates dropped as late, per batch: %s", [dropped_as_late(query) for query in queries])
     return revisions.read()
 
 
-def building_windows_final_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_windows_final_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each building's window means, written once after the watermark has closed the window."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "final-means")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "final-means")
     readings = archive.read("readings")
-    days = replay.by_arrival_day(readings, "sensor_id", "event_ts", *METRICS)
+    days = replay.by_arrival_day(f"{work}/replay", readings, "sensor_id", "event_ts", *METRICS)
     means = final_building_means(days.stream(), archive.read("sensors"), history=readings)
-    days.run(to_folder(means, f"{work}/means", f"{work}/progress"))
+    days.run(to_folder(means, f"{work}/means", days.progress))
     return read_folder(spark, f"{work}/means", means.schema)
 
 
-def current_alerts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_alerts_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The window alerts that hold now, revised or withdrawn as late readings arrive."""
-    archive, work = Archive(spark, data_dir), scratch_folder(spark, "current-alerts")
-    loads = replay.in_arrival_order(archive.read("readings"), "event_ts", *METRICS)
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "current-alerts")
+    loads = replay.in_arrival_order(f"{work}/replay", archive.read("readings"), "event_ts", *METRICS)
     current = CurrentAlerts(spark, f"{work}/alerts", archive.read("alert_rules"))
-    loads.run(current.job(loads.stream(), f"{work}/progress"))
+    loads.run(current.job(loads.stream(), loads.progress))
     return current.read()
 
 

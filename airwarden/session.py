@@ -24,8 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    """Whether everything runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def parallelism(spark: SparkSession) -> int:

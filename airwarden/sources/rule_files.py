@@ -1,6 +1,6 @@
 """Alert rules in hand-edited CSV files."""
 
-from urllib.parse import quote
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,18 +62,25 @@ def integer_rules(lines: DataFrame) -> DataFrame:
 
 
 def restore_drop_folder(rule_files: DataFrame, folder: str) -> None:
-    """Write archived rule files back to a folder, one at a time, with their modification times.
+    """Write archived rule files back to a folder with their modification times, unless they are there already.
 
     Names are escaped, since Spark passes over files that start with ``_`` or ``.`` and a name may hold any
     character. ``archived_name`` undoes that.
     """
-    target = Location(rule_files.sparkSession, folder)
+    spark = rule_files.sparkSession
+    escaped = F.translate(F.replace(F.url_encode("file_name"), F.lit("*"), F.lit("%2A")), "%", "~")
+    modified = F.greatest(F.unix_millis("modified_ts"), F.lit(0))
+    target = Location(spark, folder)
+    staged = target / f"_staged-{uuid.uuid4().hex}"
+    files = rule_files.select(modified.alias("modified"), escaped.alias("name"), "body")
+    files.withColumn("name", F.concat(F.lit("rules-"), "name")).write.partitionBy("modified", "name").text(staged.path)
     target.make_folder()
-    files = rule_files.select("file_name", "body", F.unix_millis("modified_ts").alias("modified"))
-    for name, body, modified in files.toLocalIterator():
-        file = target / f"rules-{quote(name, safe='').replace('~', '%7E').replace('%', '~')}.csv"
-        file.write_text(body)
-        file.set_modified(max(modified, 0))
+    for path in staged.find("modified=*/name=*/*.txt"):
+        epoch_millis, name, _ = (part.partition("=")[2] for part in path.split("/"))
+        written, restored = staged / path, target / f"{name}.csv"
+        if not restored.exists():
+            written.set_modified(int(epoch_millis))
+            written.move_to(restored)
 
 
 def archived_name(restored_name: str) -> Column:

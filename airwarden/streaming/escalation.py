@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
+from airwarden.functions.measures import known
 from airwarden.settings import HUMIDITY_ALERT_ENDING, TEMPERATURE_ALERT_ENDING
 
 
@@ -57,7 +58,7 @@ def _alerts(messages: DataFrame, ending: str, side: str, delay_seconds: int) ->
         # A watermark starts at the epoch and would drop messages that the broker left without a time.
         "clock": F.greatest("broker_ts", F.timestamp_seconds(F.lit(1))),
     }
-    usable = decoded.dropna(subset=["msg_key", "measure"])
+    usable = decoded.where(known("msg_key", "measure"))
     alerts = usable.select(*(column.alias(f"{side}_{name}") for name, column in columns.items()))
     return (
         alerts.mapInArrow(_without_nearby_copies, alerts.schema)

@@ -1,6 +1,7 @@
 """Feeding archived rows to a streaming job in the batches in which they would have arrived."""
 
 import math
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -9,103 +10,109 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
-from airwarden.operators.sequences import Sequences, before, overall
+from airwarden.operators.sequences import Sequences, before
+from airwarden.session import parallelism
 from airwarden.sources.channels import FolderChannel
-from airwarden.sources.files import Location, materialize, scratch_folder
-from airwarden.streaming.jobs import Job
+from airwarden.sources.files import Location, materialize
+from airwarden.streaming.jobs import BatchSink, Job, to_sink
 
-_LOAD = "_load"
-_PREFERRED_SEGMENT_ROWS = 1_000_000
+_LOAD = "load_no"
+_LEAST_SEGMENT_ROWS = 20_000
+_PREFERRED_SEGMENT_ROWS = 2_000_000
 _MOST_SEGMENTS_PER_BATCH = 20_000
 
 
 class Replay:
-    """Splits rows into numbered loads, and delivers one load per batch to a folder that a stream watches."""
+    """Splits rows into numbered loads, and delivers one load per batch to a folder that a stream watches.
 
-    def __init__(self, rows: DataFrame, load: Column, *only: str) -> None:
+    A replay that is opened again in the same folder continues with the loads that are still waiting.
+    """
+
+    def __init__(self, folder: str, rows: DataFrame, load: Column, *only: str) -> None:
         """The stream has the columns named in ``only``, or else all."""
         self._spark = rows.sparkSession
-        staged = rows.select(*(only or rows.columns), load.alias(_LOAD))
-        self._schema = staged.drop(_LOAD).schema
-        root = Location(self._spark, scratch_folder(self._spark, "replay"))
+        numbered = rows.select(*(only or rows.columns), load.alias(_LOAD))
+        self._schema = numbered.drop(_LOAD).schema
+        root = Location(self._spark, folder)
         self._waiting, self._inbox = root / "waiting", root / "inbox"
-        staged.write.partitionBy(_LOAD).parquet(self._waiting.path)
+        self.progress = (root / "progress").path
+        if not self._waiting.exists():
+            draft = root / f"draft-{uuid.uuid4().hex}"
+            numbered.write.partitionBy(_LOAD).parquet(draft.path)
+            draft.move_to(self._waiting)
         self._inbox.make_folder()
-        self._loads = sorted(self._waiting.find(f"{_LOAD}=*"), key=lambda name: int(name.partition("=")[2]))
 
     def stream(self) -> DataFrame:
         reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._inbox.path)
 
     def deliveries(self) -> Iterator[bool]:
-        """Deliver the next load at each step, and tell whether it was the last."""
-        while self._loads:
-            name = self._loads.pop(0)
+        """Deliver the next load at each step, and tell whether it was the last.
+
+        After a restart the first step delivers nothing, since the job may not have finished the load before.
+        """
+        names = sorted(self._waiting.find(f"{_LOAD}=*"), key=lambda name: int(name.partition("=")[2]))
+        if self._inbox.find(f"{_LOAD}=*"):
+            yield not names
+        for name in names:
             (self._waiting / name).move_to(self._inbox / name)
-            yield not self._loads
+            yield name == names[-1]
 
     def run(self, job: Job, *, flush_each: bool = False) -> list[StreamingQuery]:
         """Restart the job for each load. Unless ``flush_each``, its batches are those of one uninterrupted run."""
         return [job.drain(flush=flush_each or is_last) for is_last in self.deliveries()]
 
+    def feed(self, sink: BatchSink) -> None:
+        self.run(to_sink(self.stream(), sink, self.progress))
+
 
-def by_arrival_day(readings: DataFrame, *only: str) -> Replay:
-    return Replay(readings, clock.period_no("received_ts", clock.DAY), *only)
+def by_arrival_day(folder: str, readings: DataFrame, *only: str) -> Replay:
+    return Replay(folder, readings, clock.period_no("received_ts", clock.DAY), *only)
 
 
-def in_order_of(rows: DataFrame, position: Column, *only: str, loads: int = 3) -> Replay:
+def in_order_of(folder: str, rows: DataFrame, position: Column, *only: str, loads: int = 3) -> Replay:
     """Loads of about equal size, ascending in a whole number. Rows that share a number arrive together."""
     shares = [index / loads for index in range(1, loads + 1)]
     (cuts,) = rows.agg(F.percentile_approx(position, shares, 100)).first()
-    return Replay(rows, count_passed(position, (cuts or [])[:-1]), *only)
+    return Replay(folder, rows, count_passed(position, (cuts or [])[:-1]), *only)
 
 
-def in_arrival_order(readings: DataFrame, *only: str, loads: int = 3) -> Replay:
-    return in_order_of(readings, F.unix_micros("received_ts"), *only, loads=loads)
+def in_arrival_order(folder: str, readings: DataFrame, *only: str, loads: int = 3) -> Replay:
+    return in_order_of(folder, readings, F.unix_micros("received_ts"), *only, loads=loads)
 
 
-def in_offset_order(messages: DataFrame, loads: int = 3) -> Replay:
+def in_offset_order(folder: str, messages: DataFrame, loads: int = 3) -> Replay:
     """Every load continues each partition where the one before ended."""
     offset = F.col("msg_offset").cast("double")
     ranges = messages.groupBy("topic", "partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
     share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
     ranged = messages.join(materialize(ranges), ["topic", "partition_id"])
-    return Replay(ranged, F.floor(share * loads), *messages.columns)
+    return Replay(folder, ranged, F.floor(share * loads), *messages.columns)
 
 
 def count_passed(position: Column, cuts: list[int]) -> Column:
     return sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
 
 
-def exact_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
-    """The whole numbers at ranks ``ceil(k * n / parts)`` of all ``n`` rows, for ``k`` from 1 to ``parts``."""
-    counts = materialize(rows.groupBy(position.alias("position")).count())
-    counted = Sequences.of(counts, [], ["position"]).scan(below=before(F.sum, "count"), total=overall(F.sum, "count"))
-    reached = F.coalesce("below", F.lit(0)) + F.col("count")
-
-    def cut(part: int) -> Column:
-        return F.min(F.when(reached * parts >= F.col("total") * part, F.col("position")))
-
-    return [value for value in counted.rows.agg(*map(cut, range(1, parts + 1))).first() if value is not None]
-
-
-def number_log(messages: DataFrame) -> DataFrame:
-    """Each distinct message with ``log_no``, counting from 0 through every partition in offset order."""
-    log = Sequences.of(messages, [], POSITION, distinct=True).scan(log_no=before(F.sum, F.lit(1)))
-    return log.rows.select(*messages.columns, F.coalesce("log_no", F.lit(0)).alias("log_no"))
-
-
-def write_segments(log: DataFrame, channel: FolderChannel, cap: int) -> int:
-    """Write a numbered log as files of equal length, oldest offsets first, like a broker's segments.
+def capped_stream(folder: str, messages: DataFrame, cap: int) -> DataFrame:
+    """Each distinct message once, in batches of at most ``cap`` that keep every partition in offset order.
 
-    Returns how many files a batch may take and still hold at most ``cap`` messages.
+    The log is laid out as files of equal length, like a broker's segments, so that a limit on the files per batch is
+    a limit on messages. A layout that is already in the folder is used again.
     """
-    per_batch = min(math.ceil(cap / _PREFERRED_SEGMENT_ROWS), _MOST_SEGMENTS_PER_BATCH)
-    segmented = log.withColumn("segment", clock.floor_divide(F.col("log_no"), cap // per_batch)).drop("log_no")
-    segmented.repartition("segment").write.partitionBy("segment").parquet(channel.path)
-    folder = Location(log.sparkSession, channel.path)
-    for name in folder.find("segment=*/*.parquet"):
-        # A file stream takes the oldest files first.
-        segment_no = int(name.split("/")[0].partition("=")[2])
-        (folder / name).set_modified(1_000 * (segment_no + 1))
-    return per_batch
+    spark = messages.sparkSession
+    shared_out = min(cap // _LEAST_SEGMENT_ROWS, parallelism(spark))
+    per_batch = min(max(1, shared_out, math.ceil(cap / _PREFERRED_SEGMENT_ROWS)), _MOST_SEGMENTS_PER_BATCH)
+    root = Location(spark, folder)
+    segments = root / "segments"
+    if not segments.exists():
+        log = Sequences.of(messages, [], POSITION, distinct=True).scan(earlier=before(F.sum, F.lit(1)))
+        segment_no = clock.floor_divide(F.coalesce("earlier", F.lit(0)), cap // per_batch)
+        numbered = log.rows.select(*messages.columns, segment_no.alias("segment"))
+        draft = root / f"draft-{uuid.uuid4().hex}"
+        numbered.repartition("segment").write.partitionBy("segment").parquet(draft.path)
+        for name in draft.find("segment=*/*.parquet"):
+            # A file stream takes the oldest files first.
+            (draft / name).set_modified(1_000 * (int(name.split("/")[0].partition("=")[2]) + 1))
+        draft.move_to(segments)
+    return FolderChannel(spark, segments.path).stream(per_batch)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import breaches_any
+from airwarden.functions.measures import breaches_any, known
 from airwarden.settings import STANDARD_LIMITS, Limits
 from airwarden.sources.table import Load, Table
 
@@ -23,7 +23,7 @@ class SensorActivity:
         self.limits = limits
 
     def apply(self, readings: DataFrame, load: Load) -> None:
-        timed = readings.dropna(subset=["sensor_id", "event_ts"])
+        timed = readings.where(known("sensor_id", "event_ts"))
         hours = timed.groupBy(clock.period_start("event_ts", clock.HOUR).alias("hour_start")).agg(
             F.count("*").alias("row_count"),
             F.theta_sketch_agg("sensor_id", _SKETCH_BITS).alias("active"),

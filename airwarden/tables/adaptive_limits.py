@@ -2,19 +2,20 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
-from airwarden.functions.measures import per_metric
+from airwarden.functions.measures import known, per_metric
 from airwarden.models.features import clamped, plausible
 from airwarden.operators.joins import join_lookup
 from airwarden.settings import METRICS
 from airwarden.sources.table import Load, Table
 from airwarden.tables.loading import POSITION_SCHEMA, cached
 
-# The weighted sums behind the fit of value (y) = level + a * cosine (c) + b * sine (s) of the time of day.
+# The weighted sums behind the fit y = level + a * c + b * s, with c and s the cosine and sine of the time of day.
 _SUMS = ("w", "c", "s", "y", "cc", "cs", "ss", "cy", "sy", "yy")
+_ANGLE = f"pmod(unix_micros(event_ts), {clock.DAY}) * {2 * math.pi / clock.DAY!r}D"
 # Keeps the daily cycle modest until a sensor has been seen at all times of day.
 _CYCLE_PENALTY = 0.01
 # Limits are never nearer to the expected value than this, however steady a sensor has been.
@@ -49,68 +50,82 @@ class AdaptiveLimits:
         self.half_life_hours = half_life_hours
         self.warm_up_hours = warm_up_hours
 
-    def apply(self, messages: DataFrame, load: Load) -> None:
-        if self._learned.holds(load):
-            return
+    @staticmethod
+    def readings_of(messages: DataFrame) -> DataFrame:
+        """What ``apply`` takes, from a table or stream of raw messages."""
         decoded = wire.decode_readings(messages, "sensor_id", "event_ts", *METRICS, fractional=True)
         readings = decoded.select(*wire.POSITION, "broker_ts", "sensor_id", "event_ts", *METRICS)
-        with cached(readings.dropna(subset=["sensor_id", "event_ts"]).distinct()) as unique:
-            judged = self._with_limits(unique)
-            measure = F.col("measure")
-            self.table.append(judged.where((measure < F.col("low_limit")) | (measure > F.col("high_limit"))), load)
-            self._learn(judged, load)
+        return readings.where(known("sensor_id", "event_ts"))
+
+    def apply(self, readings: DataFrame, load: Load) -> None:
+        if self._learned.holds(load):
+            return
+        with cached(self._with_limits(readings.distinct())) as judged:
+            self.table.append(judged.where("measure < low_limit OR measure > high_limit"), load)
+            self._learned.merge(self._hourly_sums(judged), self._faded, load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _with_limits(self, readings: DataFrame) -> DataFrame:
-        """One row per measure. Its limits are null while the sensor is still warming up."""
-        mean = {name: F.col(name) / F.col("w") for name in _SUMS}
-        cc, cs, ss, cy, sy, yy = (mean[name] - mean[name[0]] * mean[name[1]] for name in _SUMS[4:])
-        cc, ss = cc + _CYCLE_PENALTY, ss + _CYCLE_PENALTY
-        a, b = F.col("a"), F.col("b")
-        deviation = F.sqrt(F.greatest(yy - a * cy - b * sy, F.lit(0.0)))
-        fit = F.struct((mean["y"] - a * mean["c"] - b * mean["s"]).alias("level"), a, b, deviation.alias("deviation"))
-        fits = (
+    def fits(self) -> DataFrame:
+        """Each warmed-up sensor's ``level``, wave ``a`` and ``b`` and the ``deviation`` from them, per metric."""
+        covariances = [f"({name} - {name[0]} * {name[1]} / w) / w AS {name}" for name in _SUMS if len(name) == 2]
+        cc, ss = f"(cc + {_CYCLE_PENALTY})", f"(ss + {_CYCLE_PENALTY})"
+        return (
             self._learned.read()
             .where(F.col("w") >= self.warm_up_hours)
-            .withColumns({"a": (cy * ss - sy * cs) / (cc * ss - cs * cs), "b": (sy * cc - cy * cs) / (cc * ss - cs * cs)})
-            .groupBy("sensor_id")
-            .agg(*(F.max(F.when(F.col("metric") == metric, fit)).alias(f"{metric}_fit") for metric in METRICS))
+            .selectExpr("sensor_id", "metric", "c / w AS c", "s / w AS s", "y / w AS y", *covariances)
+            .selectExpr(
+                "*",
+                f"(cy * {ss} - sy * cs) / ({cc} * {ss} - cs * cs) AS a",
+                f"(sy * {cc} - cy * cs) / ({cc} * {ss} - cs * cs) AS b",
+            )
+            .selectExpr(
+                "sensor_id",
+                "metric",
+                "y - a * c - b * s AS level",
+                "a",
+                "b",
+                "sqrt(greatest(yy - a * cy - b * sy, 0)) AS deviation",
+            )
         )
+
+    def _with_limits(self, readings: DataFrame) -> DataFrame:
+        """One row per measure. Its limits are null while the sensor is still warming up."""
+        fit = F.struct("level", "a", "b", "deviation")
+        fits = self.fits().groupBy("sensor_id").pivot("metric", list(METRICS)).agg(F.max(fit))
         measures = per_metric(
-            join_lookup(readings, fits, "sensor_id", "left"),
+            join_lookup(readings, fits.toDF("sensor_id", "t_fit", "h_fit"), "sensor_id", "left"),
             measure=METRICS,
-            is_plausible=[plausible(metric).isNotNull() for metric in METRICS],
-            fit=[f"{metric}_fit" for metric in METRICS],
+            plausible=[plausible(metric) for metric in METRICS],
+            fit=["t_fit", "h_fit"],
             least_margin=[F.lit(_LEAST_MARGIN[metric]) for metric in METRICS],
         )
-        cosine, sine = _time_of_day()
-        expected = F.col("fit.level") + F.col("fit.a") * cosine + F.col("fit.b") * sine
-        margin = F.greatest(self.deviations * F.col("fit.deviation"), "least_margin")
-        return measures.withColumns({"expected": expected, "low_limit": expected - margin, "high_limit": expected + margin})
+        waved = measures.selectExpr("*", f"cos({_ANGLE}) AS c", f"sin({_ANGLE}) AS s")
+        expected = "fit.level + fit.a * c + fit.b * s"
+        margin = f"greatest({self.deviations} * fit.deviation, least_margin)"
+        return waved.drop(*METRICS, "t_fit", "h_fit").selectExpr(
+            "* EXCEPT (fit, least_margin)",
+            f"{expected} AS expected",
+            f"{expected} - {margin} AS low_limit",
+            f"{expected} + {margin} AS high_limit",
+        )
 
-    def _learn(self, judged: DataFrame, load: Load) -> None:
+    @staticmethod
+    def _hourly_sums(judged: DataFrame) -> DataFrame:
         """Every hour of arrival weighs the same, so a burst counts no more than one reading does."""
-        cosine, sine = _time_of_day()
-        factors = {"w": F.lit(1.0), "c": cosine, "s": sine}
-        factors["y"] = clamped(F.col("measure"), F.col("low_limit"), F.col("high_limit"))
-        hours = (
-            judged.where("is_plausible")
+        learned = clamped(F.col("plausible"), F.col("low_limit"), F.col("high_limit"))
+        return (
+            judged.where(known("plausible"))
+            .withColumns({"w": F.lit(1.0), "y": learned})
             .groupBy("sensor_id", "metric", clock.period_no("broker_ts", clock.HOUR).alias("hour"))
-            .agg(*(F.avg(math.prod(factors[letter] for letter in name)).alias(name) for name in _SUMS))
+            .agg(*(F.expr(f"avg({' * '.join(name)}) AS {name}") for name in _SUMS))
         )
 
-        def faded(sums: DataFrame) -> DataFrame:
-            latest = F.max("hour").over(Window.partitionBy("sensor_id", "metric"))
-            weighted = sums.withColumn("weight", F.pow(0.5, (latest - F.col("hour")) / self.half_life_hours))
-            return weighted.groupBy("sensor_id", "metric").agg(
-                F.max("hour").alias("hour"), *(F.sum(F.col(name) * F.col("weight")).alias(name) for name in _SUMS)
-            )
-
-        self._learned.merge(hours, faded, load)
-
-
-def _time_of_day() -> tuple[Column, Column]:
-    angle = F.pmod(F.unix_micros("event_ts"), F.lit(clock.DAY)) * (2 * math.pi / clock.DAY)
-    return F.cos(angle), F.sin(angle)
+    def _faded(self, sums: DataFrame) -> DataFrame:
+        age = F.max("hour").over(Window.partitionBy("sensor_id", "metric")) - F.col("hour")
+        return (
+            sums.withColumn("weight", F.pow(0.5, age / self.half_life_hours))
+            .groupBy("sensor_id", "metric")
+            .agg(F.max("hour").alias("hour"), *(F.expr(f"sum({name} * weight) AS {name}") for name in _SUMS))
+        )

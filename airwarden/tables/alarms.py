@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.operators.readings import timed_readings
+from airwarden.functions.measures import known
+from airwarden.operators.readings import measured_readings
 from airwarden.operators.sequences import Sequences, before
 from airwarden.settings import STANDARD_LIMITS
 from airwarden.sources.table import Load, Table
@@ -36,7 +37,7 @@ class OverheatingAlarms:
     def apply(self, readings: DataFrame, load: Load) -> None:
         if self._state.holds(load):
             return
-        usable = timed_readings(readings, "received_ts", "temperature").dropna()
+        usable = measured_readings(readings, "received_ts", "temperature")
         state = self._state.read()
         with cached(self._transitions(usable, state)) as transitions:
             self.table.append(transitions, load)
@@ -63,13 +64,19 @@ class OverheatingAlarms:
         )
         is_state = F.col("transitions").isNotNull()
         is_fresh = F.coalesce(F.col("event_ts") > F.col("newest"), F.lit(True))
-        flips = F.col("is_on") != F.coalesce("previous.is_on", F.lit(False))
-        numbered = (
+        decisive = (
             Sequences.of(arrivals, ["sensor_id"], ["received_ts", "reading_id"], distinct=True)
             .scan(newest=before(F.max, "event_ts"))
             .where(is_fresh & F.col("is_on").isNotNull())
+        )
+        # A reading that demands the same as the one before it in its slice cannot be a transition.
+        repeats = F.col("is_on").eqNullSafe(F.lag("is_on").over(decisive.window))
+        numbered = (
+            decisive.with_rows(decisive.rows.withColumn("repeats", repeats))
+            .where(~F.col("repeats"))
+            .settled()
             .scan(previous=before(F.max, F.struct("event_ts", "is_on")))
-            .where(is_state | flips)
+            .where(is_state | (F.col("is_on") != F.coalesce("previous.is_on", F.lit(False))))
             .scan(earlier=before(F.sum, F.coalesce("transitions", F.lit(1))))
             .where(~is_state)
         )
@@ -99,7 +106,7 @@ class Silences:
     def apply(self, readings: DataFrame, load: Load) -> None:
         """Add the silences that have ended, and replace the one ``waiting`` row that each sensor has."""
         waiting = self.table.read(["waiting"]).select("sensor_id", F.col("last_seen").alias("received_ts"))
-        arrivals = readings.select("sensor_id", "received_ts").dropna().unionByName(waiting)
+        arrivals = readings.select("sensor_id", "received_ts").where(known("sensor_id")).unionByName(waiting)
         # No silence fits inside a period as long as the patience, so its first and last arrival are all that matter.
         periods = arrivals.groupBy("sensor_id", clock.period_no("received_ts", self.patience)).agg(
             F.min("received_ts").alias("first_seen"), F.max("received_ts").alias("last_seen")

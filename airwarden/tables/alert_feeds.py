@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
+from airwarden.functions.measures import known
 from airwarden.settings import WINDOW_ALERT_ENDING
 from airwarden.sources.table import Load, Table
 from airwarden.tables.loading import DeliveryLedger
@@ -80,7 +81,7 @@ class LatestWindowAlerts:
         if self._ledger.holds(load):
             return
         decoded = wire.decode_window_alerts(messages.where(F.col("topic").endswith(WINDOW_ALERT_ENDING)))
-        usable = decoded.dropna(subset=list(self._KEY)).drop("msg_key", "msg_value", "ts_type", "run_time")
+        usable = decoded.where(known(*self._KEY)).drop("msg_key", "msg_value", "ts_type", "run_time")
         revision = {
             "first_sent": F.col("broker_ts"),
             "last_sent": F.col("broker_ts"),

@@ -60,15 +60,17 @@ class DistinctMessages:
         self.table = Table(spark, path, self.SCHEMA)
 
     def apply(self, messages: DataFrame, load: Load) -> None:
-        keyless_offset = F.when(F.col("msg_key").isNull(), F.col("msg_offset")).alias("keyless_offset")
-        earliest = messages.groupBy("topic", "partition_id", "msg_key", "msg_value", keyless_offset).agg(
-            F.min("msg_offset").alias("msg_offset"), F.min_by("broker_ts", "msg_offset").alias("broker_ts")
-        )
+        keyless_offset = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
         # The lengths keep the parts apart, and a missing part from an empty one.
-        header = F.struct("topic", "partition_id", "keyless_offset", F.length("msg_key"), F.length("msg_value"))
-        parts = [F.to_json(header).cast("binary"), *(F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value"))]
-        fingerprinted = earliest.withColumn("fingerprint", F.unhex(F.sha2(F.concat(*parts), 256)))
-        self.table.append(fingerprinted.join(self.table.read(), "fingerprint", "left_anti"), load)
+        lengths = F.length("msg_key"), F.length("msg_value")
+        header = F.to_json(F.struct("topic", "partition_id", keyless_offset, *lengths))
+        parts = [header.cast("binary"), *(F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value"))]
+        content = F.struct("msg_offset", "topic", "partition_id", "broker_ts", "msg_key", "msg_value")
+        earliest = messages.groupBy(F.unhex(F.sha2(F.concat(*parts), 256)).alias("fingerprint")).agg(
+            F.min(content).alias("earliest")
+        )
+        fresh = earliest.join(self.table.read(), "fingerprint", "left_anti")
+        self.table.append(fresh.select("earliest.*", "fingerprint"), load)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("fingerprint")

@@ -25,7 +25,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "rule_files": _rule_files(),
         "sensor_messages": _sensor_messages(chance),
         "alert_messages": _alert_messages(chance),
-        "inspections": [(number, number % 9, at(4 * DAY + number), [True, False, None][number % 3]) for number in range(14)],
+        "inspections": [(n, n % 9, at(4 * DAY + n), [True, False, None][n % 3]) for n in range(14)],
     }
 
 

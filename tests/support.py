@@ -95,7 +95,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected, strict=False):
-        assert got == wanted or all(map(same, got, wanted)), f"{got} != {wanted} ({len(actual)} and {len(expected)} rows)"
+        assert got == wanted or all(map(same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
 

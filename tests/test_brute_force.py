@@ -5,11 +5,12 @@ import math
 import random
 from collections import defaultdict
 from fractions import Fraction
+from statistics import fmean
 
 import numpy as np
 import pytest
 
-from airwarden.analytics import breaches, signals
+from airwarden.analytics import baselines, breaches, signals
 from airwarden.operators.components import connected_components
 from airwarden.plans import breaches as breach_queries
 from airwarden.plans import sensors as sensor_queries
@@ -35,7 +36,8 @@ def groups_of(nodes, links):
 
 def test_incidents(spark, archive):
     statement = """
-        SELECT DISTINCT reading_id, building_id, event_ts, floor_no, sensor_id FROM readings JOIN sensors USING (sensor_id)
+        SELECT DISTINCT reading_id, building_id, event_ts, floor_no, sensor_id
+        FROM readings JOIN sensors USING (sensor_id)
         WHERE (temperature > 40 OR humidity < 20 OR humidity > 80)
             AND event_ts IS NOT NULL AND building_id IS NOT NULL AND floor_no IS NOT NULL"""
     found = rows_of(run_sql(archive, statement))
@@ -47,7 +49,8 @@ def test_incidents(spark, archive):
     expected = []
     for members in groups_of(found, links):
         ids, buildings, times, floors, sensors = zip(*members, strict=True)
-        expected.append((min(ids), buildings[0], min(times), max(times), min(floors), max(floors), len(ids), len(set(sensors))))
+        extent = min(times), max(times), min(floors), max(floors)
+        expected.append((min(ids), buildings[0], *extent, len(ids), len(set(sensors))))
     assert_same_rows(rows_of(breach_queries.incident_clusters(spark, archive)), expected)
 
 
@@ -81,13 +84,14 @@ def test_clipped_baselines(spark, archive):
     assert_same_rows(rows_of(sensor_queries.clipped_baselines(spark, archive)), expected)
 
 
-def test_clipping_keeps_a_value_at_exactly_three_deviations_and_has_no_last_pass(spark):
+def test_clipping_keeps_a_value_at_exactly_three_deviations_and_has_no_last_pass(spark, as_if_huge):
     series = {1: [0] * 9 + [10], 2: [0] * 10 + [10], 3: [0] * 30 + [5**power for power in range(13)]}
+    series[4] = [*range(60), 900, -90_000, 2**31 - 1]
     pairs = [(sensor, value) for sensor, values in series.items() for value in values]
     readings = frame(spark, "readings", [reading(n, sensor, 0, value, None) for n, (sensor, value) in enumerate(pairs)])
     expected = [(sensor, "temperature", *clipped(values)) for sensor, values in series.items()]
-    assert [row[-1] for row in expected] == [0, 1, 13]
-    assert_same_rows(rows_of(signals.clipped_baselines(readings)), expected)
+    assert [row[-1] for row in expected] == [0, 1, 13, 3]
+    assert_same_rows(rows_of(baselines.clipped_baselines(readings)), expected)
 
 
 def test_sensor_offsets(spark, archive):
@@ -104,8 +108,8 @@ def test_sensor_offsets(spark, archive):
         penalty = np.eye(len(ids), fit.shape[1])
         solution, *_ = np.linalg.lstsq(np.vstack([fit, penalty]), np.append(means, np.zeros(len(ids))), rcond=None)
         for index, offset in enumerate(solution[: len(ids)].tolist()):
-            own = np.array(means)[sensor == index]
-            expected.append((int(ids[index]), building, len(own), float(own.mean()), offset, float(own.mean()) - offset))
+            own = np.array(means)[sensor == index].tolist()
+            expected.append((int(ids[index]), building, len(own), fmean(own), offset, fmean(own) - offset))
     assert_same_rows(rows_of(sensor_queries.sensor_offset_calibration(spark, archive)), expected, tolerance=1e-6)
 
 
@@ -127,4 +131,5 @@ def test_smoothing_that_remembers_across_many_slices(spark, as_if_huge):
     temperatures = random.Random(2).choices(range(20, 60), k=400)
     readings = frame(spark, "readings", [reading(n, 1, n, value) for n, value in enumerate(temperatures)])
     levels = itertools.accumulate(map(float, temperatures), lambda level, value: level + 0.01 * (value - level))
-    assert_same_rows(rows_of(signals.smoothed_temperatures(readings, 0.01), "reading_id", "smoothed"), enumerate(levels))
+    smoothed = signals.smoothed_temperatures(readings, weight=0.01)
+    assert_same_rows(rows_of(smoothed, "reading_id", "smoothed"), enumerate(levels))

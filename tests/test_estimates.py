@@ -83,4 +83,5 @@ def test_chatty_sensors_among_many_quiet_ones(spark):
     found = rows_of(chatty_sensors(spark.createDataFrame(zip(senders), "sensor long").repartition(7).select(payload)))
     counts = Counter(senders)
     assert [sensor for sensor, _, _ in found] == [1, 2]
-    assert all(abs(estimate - counts[sensor]) <= total / 1000 and total == len(senders) for sensor, estimate, total in found)
+    for sensor, estimate, total in found:
+        assert total == len(senders) and abs(estimate - counts[sensor]) <= total / 1000

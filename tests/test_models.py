@@ -79,7 +79,8 @@ def test_forecasts_beat_the_last_value_and_never_see_their_own_hour(sample):
 
 def test_without_earlier_days_the_forecast_is_the_last_value(spark):
     rows = [reading(1, 1, 0, 30), reading(2, 1, 5, 34), reading(3, 1, HOUR, 36), reading(4, 1, 23 * HOUR, 31)]
-    found = forecasts.forecast_temperatures(frame(spark, "readings", rows), frame(spark, "sensors", [(1, 7, 0, None, None)]))
+    sensors = frame(spark, "sensors", [(1, 7, 0, None, None)])
+    found = forecasts.forecast_temperatures(frame(spark, "readings", rows), sensors)
     assert rows_of(found) == [(7, at(HOUR), 30, 36, 30), (7, at(2 * HOUR), 36, None, 36)]
 
 
@@ -101,11 +102,12 @@ def test_imputation_beats_the_sensors_mean_and_never_sees_hidden_values(sample):
         abs(baseline - true) for true, baseline, _ in hidden
     )
     other = readings.withColumn("humidity", F.when(F.col("reading_id") % 20 != 0, F.col("humidity")).otherwise(5))
-    assert rows_of(imputation.impute_humidity(other, hide_every=20), "reading_id", "estimate") == [row[::4] for row in results]
+    estimates = rows_of(imputation.impute_humidity(other, hide_every=20), "reading_id", "estimate")
+    assert estimates == [(row[0], row[4]) for row in results]
 
 
 def test_imputation_skips_error_values_and_falls_back_on_the_estate(spark, as_if_huge):
-    rows = [reading(1, 1, 0, 35, 40), reading(2, 1, 10, 35, None), reading(3, 1, 20, 35, 255), reading(4, 1, 40, 35, 65)]
+    rows = [reading(n, 1, time, 35, value) for n, time, value in [(1, 0, 40), (2, 10, None), (3, 20, 255), (4, 40, 65)]]
     rows += [reading(5, 2, 0, 35, None), *(reading(number, 1, 50, 35, None) for number in range(6, 60)), rows[0]]
     found = rows_of(imputation.impute_humidity(frame(spark, "readings", rows)), "reading_id", "baseline", "estimate")
     assert found == [(2, 120, 46.25), (5, 120, 100), *((number, 120, 65) for number in range(6, 60))]
@@ -130,7 +132,9 @@ def test_zones_of_the_sample(sample):
     assert_settled_zones(rows_of(zones.climate_zones(sample.read("readings"))))
 
 
-@pytest.mark.parametrize("points", [[(30, 50)] * 5, [(30, 50), (31, 50)], [(30, 50)] * 40 + [(31, 50), (30, 52), (-999, 255)]])
+@pytest.mark.parametrize(
+    "points", [[(30, 50)] * 5, [(30, 50), (31, 50)], [(30, 50)] * 40 + [(31, 50), (30, 52), (-999, 255)]]
+)
 def test_zones_of_few_distinct_points(spark, as_if_huge, points):
     readings = frame(spark, "readings", [reading(n, n, None, *point) for n, point in enumerate(points)])
     assert_settled_zones(rows_of(zones.climate_zones(readings)))
@@ -162,7 +166,7 @@ def test_learned_limits_follow_cycle_and_drift_but_catch_a_spike(spark, tmp_path
             temperature = daily_cycle(hour, chance) + hour / 60 + 7 * (hour == spike_hour)
             payload = {"id": 1, "timestamp": START_SECONDS + hour * HOUR, "temperature": temperature, "humidity": 50}
             rows.append(message(hour, json.dumps(payload), sent=hour * HOUR))
-        limits.apply(frame(spark, "sensor_messages", rows * 2), day)
+        limits.apply(limits.readings_of(frame(spark, "sensor_messages", rows * 2)), day)
     ((time, metric, measure),) = rows_of(limits.read(), "event_ts", "metric", "measure")
     assert (time, metric) == (at(spike_hour * HOUR), "temperature")
     assert measure < 40

@@ -2,7 +2,7 @@
 
 import pytest
 
-from airwarden.plans.catalog import all_queries, sql_definition
+from airwarden.plans.catalog import all_queries, is_resumable, sql_definition
 from tests.support import assert_matches_sql, run_sql
 
 DEFINED = [pytest.param(query, id=name) for name, query in all_queries().items() if sql_definition(query)]
@@ -15,6 +15,7 @@ def test_on_awkward_rows_as_if_they_were_huge(spark, awkward_archive, as_if_huge
 
 
 @pytest.mark.parametrize("query", DEFINED)
-def test_on_the_sample_archive(spark, test_data, query):
+def test_on_the_sample_archive_and_again_from_saved_progress(spark, test_data, tmp_path, query):
     data_dir = str(test_data / "sf0.001")
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_definition(query))
+    for work in [{"work": str(tmp_path)}] * 2 if is_resumable(query) else [{}]:
+        assert_matches_sql(query(spark, data_dir, **work), data_dir, sql_definition(query))

@@ -1,9 +1,13 @@
 """What keeps the jobs working on large, skewed data."""
 
+import math
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from airwarden.operators.joins import join_lookup
+from airwarden.operators.order_statistics import exact_quantiles
 from airwarden.operators.sequences import SLICE, Sequences, after, before, overall
 from airwarden.plans import alerting, breaches, sensors, tuning, windows
 from airwarden.session import overridden
@@ -17,13 +21,21 @@ def plan_of(rows):
 
 @pytest.mark.parametrize("time", ["id", "0", "if(id % 100 = 0, -id, id % 2)"])
 def test_a_busy_key_is_cut_into_short_slices_wherever_its_rows_lie_in_time(spark, time):
-    rows = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", f"timestamp_micros({time}) AS time", "id")
+    key = "if(id % 3 = 0, 0, id % 5000) AS key"
+    rows = spark.range(90_000).selectExpr(key, f"timestamp_micros({time}) AS time", "id")
     with overridden(spark, {"spark.airwarden.sliceRows": "1000"}):
         sequences = Sequences.of(rows, ["key"], ["time", "id"])
     assert len(sequences.cut_key_hashes) == 1
     assert sequences.rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 2000
 
 
+def test_tens_of_thousands_of_cuts_still_give_a_small_plan_and_exact_ranks(spark):
+    rows = spark.range(200_000).selectExpr("id % 2 AS key", "timestamp_micros(id div 8) AS time", "id")
+    with overridden(spark, {"spark.airwarden.sliceRows": "4"}):
+        ranked = Sequences.of(rows, ["key"], ["time", "id"], distinct=True).ranked().rows
+    assert ranked.agg(F.max(SLICE), F.count_if(F.expr("rank = id div 2 + 1"))).first() == (49_998, 200_000)
+
+
 def test_a_flood_of_copies_collapses_before_it_is_shuffled(spark, as_if_huge):
     rows = spark.range(900).selectExpr("id % 3 AS key", "if(id % 3 = 0, 0, id) AS place")
     sequences = Sequences.of(rows, ["key"], ["place"], distinct=True)
@@ -43,6 +55,13 @@ def test_folds_cross_slices_and_skip_nulls(spark, as_if_huge):
     ]
 
 
+def test_exact_quantiles_of_numbers_across_the_whole_range(spark):
+    numbers = sorted([-(2**63), 2**63 - 1, *[7] * 300, *range(-250, 250), *(3**power for power in range(39))])
+    shares = [Fraction(step, 21) for step in range(1, 22)] + [Fraction(1, len(numbers))]
+    found = exact_quantiles(spark.createDataFrame(zip(numbers), "number long"), F.col("number"), shares)
+    assert found == [numbers[math.ceil(share * len(numbers)) - 1] for share in shares]
+
+
 def test_short_sequences_take_one_shuffle_including_the_removal_of_copies(spark, awkward_archive):
     assert plan_of(sensors.stuck_sensors(spark, awkward_archive)).count("Exchange") == 1
 

@@ -24,9 +24,9 @@ from tests.support import FOUR_RULES, START_SECONDS, at, frame, message, reading
 BATCHES = [(5, 45), (200, 42), (10, 25), (15, 45), (170, 44)]
 
 
-def batches_of(spark, readings):
+def batches_of(spark, folder, readings):
     rows = [reading(number, 1, seconds, temperature) for number, (seconds, temperature) in enumerate(readings)]
-    return Replay(frame(spark, "readings", rows), F.col("reading_id"))
+    return Replay(str(folder / "replay"), frame(spark, "readings", rows), F.col("reading_id"))
 
 
 def send(spark, channel, *readings):
@@ -45,7 +45,7 @@ def rules(spark):
 
 
 def test_late_readings_revise_open_windows_and_miss_closed_ones(spark, tmp_path):
-    batches = batches_of(spark, [*BATCHES, (205, 46)])
+    batches = batches_of(spark, tmp_path, [*BATCHES, (205, 46)])
     means = running_means(batches.stream(), "reading_id")
     revisions = Table(spark, str(tmp_path / "out"), means.schema)
     queries = batches.run(to_table(means, revisions, str(tmp_path / "progress"), "update"))
@@ -66,7 +66,7 @@ def test_late_readings_revise_open_windows_and_miss_closed_ones(spark, tmp_path)
 
 
 def test_a_batch_that_fails_after_its_write_is_not_written_twice(spark, tmp_path):
-    batches = batches_of(spark, BATCHES[:1] * 2)
+    batches = batches_of(spark, tmp_path, BATCHES[:1] * 2)
     means = running_means(batches.stream(), "reading_id")
     table, progress = Table(spark, str(tmp_path / "out"), means.schema), str(tmp_path / "progress")
 
@@ -74,12 +74,9 @@ def test_a_batch_that_fails_after_its_write_is_not_written_twice(spark, tmp_path
         table.append(batch, batch_no)
         raise OSError("lost before the batch was recorded")
 
-    deliveries = batches.deliveries()
-    next(deliveries)
     with pytest.raises(StreamingQueryException):
-        to_sink(means, write_then_fail, progress, "update").drain()
-    next(deliveries)
-    to_table(means, table, progress, "update").drain()
+        batches.run(to_sink(means, write_then_fail, progress, "update"))
+    batches_of(spark, tmp_path, BATCHES[:1] * 2).run(to_table(means, table, progress, "update"))
     assert rows_of(table.read(), "reading_count") == [(1,), (1,), (2,), (2,)]
 
 
@@ -134,7 +131,8 @@ def test_rule_files_are_taken_one_per_batch_oldest_first_and_once(spark, tmp_pat
 
 
 def test_a_capped_replay_keeps_the_cap_and_each_partitions_order(spark, awkward_archive, as_if_huge):
-    delivered = rows_of(feeds.topic_replay_capped(spark, awkward_archive, cap=70), "topic", "partition_id", "msg_offset", "batch_no")
+    replayed = feeds.topic_replay_capped(spark, awkward_archive, cap=70)
+    delivered = rows_of(replayed, "topic", "partition_id", "msg_offset", "batch_no")
     batches = [batch for *_, batch in delivered]
     assert set(batches) == set(range(-(-len(delivered) // 70)))
     assert max(map(batches.count, set(batches))) <= 70
@@ -145,18 +143,20 @@ def test_alerts_pair_across_batches_and_old_ones_leave_the_state(spark, tmp_path
     def alert(offset, metric, sent):
         return message(offset, json.dumps({metric: 90}), topic=f"site_{metric}_alert", sent=sent)
 
-    rows = [alert(0, "temperature", 0), alert(1, "humidity", 60), alert(1, "humidity", 60), alert(2, "humidity", 60.001)]
-    rows += [alert(3, "temperature", 9000), alert(3, "humidity", 9100)]
-    batches = Replay(frame(spark, "alert_messages", rows), F.col("msg_offset"))
+    rows = [alert(0, "temperature", 0), alert(1, "humidity", 60), alert(1, "humidity", 60)]
+    rows += [alert(2, "humidity", 60.001), alert(3, "temperature", 9000), alert(3, "humidity", 9100)]
+    batches = Replay(str(tmp_path / "replay"), frame(spark, "alert_messages", rows), F.col("msg_offset"))
     pairs = joint_alerts(batches.stream(), batches.stream())
     queries = batches.run(to_folder(pairs, str(tmp_path / "pairs"), str(tmp_path / "progress")))
-    assert rows_of(spark.read.parquet(str(tmp_path / "pairs")), "t_offset", "h_offset", "matched_at") == [(0, 1, at(60))]
+    written = spark.read.parquet(str(tmp_path / "pairs"))
+    assert rows_of(written, "t_offset", "h_offset", "matched_at") == [(0, 1, at(60))]
     assert [state.numRowsTotal for state in queries[-1].lastProgress.stateOperators] == [3, 1, 1]
 
 
 def test_a_silence_is_reported_before_the_sensor_resumes(spark, tmp_path):
     day = 86400
-    days = by_arrival_day(frame(spark, "readings", [reading(0, 1, 0), reading(1, 2, day), reading(2, 1, 2 * day)]))
+    readings = frame(spark, "readings", [reading(0, 1, 0), reading(1, 2, day), reading(2, 1, 2 * day)])
+    days = by_arrival_day(str(tmp_path / "replay"), readings)
     silences, reported = Silences(spark, str(tmp_path / "silences")), []
     for _ in days.deliveries():
         to_sink(days.stream(), silences.apply, str(tmp_path / "progress")).drain()
@@ -166,5 +166,6 @@ def test_a_silence_is_reported_before_the_sensor_resumes(spark, tmp_path):
 
 def test_starting_a_stream_leaves_the_sessions_settings_alone(spark, tmp_path, awkward_archive):
     before = spark.conf.getAll
-    to_folder(Archive(spark, awkward_archive).stream("sensors"), str(tmp_path / "out"), str(tmp_path / "progress")).drain()
+    sensors = Archive(spark, awkward_archive).stream("sensors")
+    to_folder(sensors, str(tmp_path / "out"), str(tmp_path / "progress")).drain()
     assert spark.conf.getAll == before

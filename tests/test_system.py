@@ -12,6 +12,9 @@ from airwarden.sources.channels import Broker, KafkaChannel
 from airwarden.streaming.system import AlertSystem
 from tests.support import at, reading, write_archive
 
+KAFKA_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+)
 BROKER = Broker(["one:9092", "two:9092"], "SASL_SSL", "PLAIN", "someone", 'pass"wo\\rd')
 
 
@@ -21,14 +24,16 @@ def test_the_login_is_escaped_and_never_printed(spark):
         "kafka.security.protocol": "SASL_SSL",
         "kafka.sasl.mechanism": "PLAIN",
         "kafka.sasl.jaas.config": (
-            'org.apache.kafka.common.security.plain.PlainLoginModule required username="someone" password="pass\\"wo\\\\rd";'
+            'org.apache.kafka.common.security.plain.PlainLoginModule required '
+            'username="someone" password="pass\\"wo\\\\rd";'
         ),
     }
     assert "pass" not in repr(AlertSystem.on_broker(spark, BROKER, "site", "progress"))
 
 
 def test_other_logins():
-    assert "ScramLoginModule" in Broker(["a"], "SASL_SSL", "SCRAM-SHA-512", "u", "p").options()["kafka.sasl.jaas.config"]
+    scram = Broker(["a"], "SASL_SSL", "SCRAM-SHA-512", "u", "p")
+    assert "ScramLoginModule" in scram.options()["kafka.sasl.jaas.config"]
     assert "kafka.sasl.jaas.config" not in Broker(["a"]).options()
     for incomplete in (Broker(["a"], "SASL_SSL"), Broker(["a"], "SASL_SSL", "GSSAPI", "u", "p")):
         with pytest.raises(ValueError):
@@ -59,7 +64,7 @@ def test_the_kafka_channel_speaks_the_connectors_columns(spark, tmp_path):
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+            return KAFKA_SCHEMA
 
         def reader(self, schema):
             return Reader()

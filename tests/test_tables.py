@@ -75,7 +75,8 @@ def test_every_distinct_message_is_stored_or_quarantined(spark, tmp_path, awkwar
     ingested = IngestedReadings(spark, str(tmp_path))
     ingested.apply(messages, 0)
     position, rejected = ("topic", "partition_id", "msg_offset"), ingested.quarantine.read()
-    assert sorted(rows_of(ingested.read(), *position) + rows_of(rejected, *position)) == rows_of(messages.distinct(), *position)
+    kept = rows_of(ingested.read(), *position) + rows_of(rejected, *position)
+    assert sorted(kept) == rows_of(messages.distinct(), *position)
     assert set(rows_of(rejected, *position, "msg_value")) <= set(rows_of(messages, *position, "msg_value"))
     assert set(rows_of(rejected, "reason")) == {("not a JSON object",), ("no event time",), ("no measure",)}
 

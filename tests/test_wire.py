@@ -12,6 +12,7 @@ from airwarden.settings import Limits
 from tests.support import FOUR_RULES, START_SECONDS, at, frame, message, rows_of
 
 NOW = START_SECONDS + 5
+NOTHING_USABLE = (True, None, None, None, None)
 NOT_AN_OBJECT = (False, None, None, None, None)
 
 # Each payload with its is_object, sensor_id, event_ts, temperature and humidity.
@@ -20,20 +21,20 @@ PAYLOADS = [
     (f'{{"sensor_id": 7, "timestamp": "{NOW}", "humidity": 50, "x": 1}}', (True, 7, at(5), None, 50)),
     ('{"id": "S-7", "sensor_id": 8, "timestamp": "1.704067205e9"}', (True, 8, at(5), None, None)),
     ('{"id": 9223372036854775807, "sensor_id": 8}', (True, 2**63 - 1, None, None, None)),
-    ('{"id": 9223372036854775808, "temperature": 2147483648, "humidity": -2147483648}', (True, None, None, None, -(2**31))),
-    ('{"temperature": 40.5, "humidity": 41.0}', (True, None, None, None, None)),
-    ('{"temperature": "41", "humidity": 4e1}', (True, None, None, None, None)),
+    (f'{{"id": {2**63}, "temperature": {2**31}, "humidity": -{2**31}}}', (True, None, None, None, -(2**31))),
+    ('{"temperature": 40.5, "humidity": 41.0}', NOTHING_USABLE),
+    ('{"temperature": "41", "humidity": 4e1}', NOTHING_USABLE),
     ('{"temperature": {"humidity": 1}, "humidity": 50}', (True, None, None, None, 50)),
-    ('{"temperature": true, "Humidity": 50, "diag": {"humidity": 1, "humidity": 2}}', (True, None, None, None, None)),
+    ('{"temperature": true, "Humidity": 50, "diag": {"humidity": 1, "humidity": 2}}', NOTHING_USABLE),
     ('{"temperature": 41, "temperature": "x", "humidity": "x", "humidity": 50}', (True, None, None, None, 50)),
     ('{"temper\\u0061ture": 41}', (True, None, None, 41, None)),
     (f'{{"timestamp": {NOW}000, "temperature": 41}}', (True, None, None, 41, None)),
     ('{"timestamp": 0}', (True, None, datetime(1970, 1, 1, tzinfo=UTC), None, None)),
     ('{"timestamp": 253402300799.5}', (True, None, datetime(9999, 12, 31, 23, 59, 59, tzinfo=UTC), None, None)),
-    *((f'{{"timestamp": {bad}}}', (True, None, None, None, None)) for bad in ("-0.5", "1e999", "true", "[5]")),
-    *((f'{{"timestamp": "{bad}"}}', (True, None, None, None, None)) for bad in ("soon", " 5", "5\\n", "5d", "5.", "NaN")),
+    *((f'{{"timestamp": {bad}}}', NOTHING_USABLE) for bad in ("-0.5", "1e999", "true", "[5]")),
+    *((f'{{"timestamp": "{bad}"}}', NOTHING_USABLE) for bad in ("soon", " 5", "5\\n", "5d", "5.", "NaN")),
     (f' \n{{"note": "{"x" * 200_000}", "temperature": 41}}\r\n', (True, None, None, 41, None)),
-    *((bad, NOT_AN_OBJECT) for bad in (None, "", "null", "7", "not json", '[{"temperature": 41}]', '{"temperature": 41')),
+    *((bad, NOT_AN_OBJECT) for bad in (None, "", "null", "7", "not json", '[{"humidity": 9}]', '{"humidity": 9')),
     *((f'{{"temperature": 41}}{rest}', NOT_AN_OBJECT) for rest in (" x", "]", "{}", ",{}", ",{}]")),
     *((bad, NOT_AN_OBJECT) for bad in ("{'temperature': 41}", '{"temperature": NaN}', '{"temperature": 41,}')),
     (b'{"temperature": 41, "note": "\xc3"}', NOT_AN_OBJECT),
@@ -90,9 +91,10 @@ def test_threshold_alerts_take_limits_and_clock(spark):
     payloads = ['{"timestamp": 1e15, "temperature": 31, "humidity": 50}', '{"temperature": 30, "humidity": 44}']
     messages = frame(spark, "sensor_messages", [message(n, payload) for n, payload in enumerate(payloads)])
     raised = alerts.threshold_alerts(messages, Limits(hot=30, dry=45, wet=55), clock=F.lit(at(0.5)))
+    detected = {"timestamp": START_SECONDS + 0.5}
     assert [(topic, key, json.loads(value)) for topic, key, value in rows_of(raised)] == [
-        ("site_humidity_alert", b'"key"', {"timestamp": START_SECONDS + 0.5, "incident_timestamp": None, "humidity": 44}),
-        ("site_temperature_alert", b'"key"', {"timestamp": START_SECONDS + 0.5, "incident_timestamp": 1e15, "temperature": 31}),
+        ("site_humidity_alert", b'"key"', {**detected, "incident_timestamp": None, "humidity": 44}),
+        ("site_temperature_alert", b'"key"', {**detected, "incident_timestamp": 1e15, "temperature": 31}),
     ]
 
 
