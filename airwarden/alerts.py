@@ -1,5 +1,6 @@
 """The two alert paths. Each function takes a table or a stream, and returns the same kind."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -20,18 +21,20 @@ def window_alerts(
     rules: DataFrame,
     windowing: Windowing = STANDARD_WINDOWING,
     run_time: datetime | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """An alert for each window, rule and metric whose mean over all sensors lies inside the rule's band.
 
-    Every alert carries the time at which the run started. A stream keeps the rules as they were at that time.
+    ``by`` names columns of the messages, such as the topic, whose values get means and alerts of their own. Every
+    alert carries the time at which the run started. A stream keeps the rules as they were at that time.
     """
     readings = wire.decode_readings(messages, "event_ts", *METRICS)
     bands = rule_bands(rules, "code", "message")
     if messages.isStreaming:
         readings, bands = watermarked(readings, windowing), materialize(bands)
     started = (run_time or datetime.now(UTC)).strftime("%Y-%m-%d %H:%M:%S.%f")
-    alerts = match_windows(window_means(readings, windowing), bands)
-    return alerts.withColumn("run_time", F.lit(started)).select(*WINDOW_ALERT_COLUMNS)
+    alerts = match_windows(window_means(readings, windowing, by), bands)
+    return alerts.withColumn("run_time", F.lit(started)).select(*by, *WINDOW_ALERT_COLUMNS)
 
 
 def threshold_breaches(messages: DataFrame, limits: Limits = STANDARD_LIMITS, *, fractional: bool = False) -> DataFrame:

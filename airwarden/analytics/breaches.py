@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airwarden.functions import clock
 from airwarden.functions.measures import breach_kind, breaches, breaches_any, breaching_measures, known, per_metric
 from airwarden.operators.components import connected_components
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import TIME_ORDER, in_buildings, timed_readings
 from airwarden.operators.recurrences import STATE, Recurrence, with_state
 from airwarden.operators.runs import runs
@@ -164,7 +165,7 @@ def incidents(
     components = connected_components(_links_between(cells, reach))
     incident_of_cell = cells.join(components, "node").select(*cell_key, F.col("component").alias("incident_id"))
     return (
-        visits.join(incident_of_cell, cell_key)
+        join_lookup(visits, materialize(incident_of_cell), cell_key)
         .groupBy("incident_id", "building_id")
         .agg(
             *extent,

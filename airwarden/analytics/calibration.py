@@ -10,8 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import hourly_temperatures
-from airwarden.operators.sequences import Sequences
+from airwarden.operators.sequences import Sequences, overall
 from airwarden.sources.files import materialize
 
 _TOLERANCE = 1e-7
@@ -26,9 +27,9 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     Buildings that fit a task are solved there, many at once. A larger one is cut between sensors: each slice reduces
     to equations in the hourly levels alone, whose size depends on the calendar only, and their sum is solved.
     """
-    hourly = materialize(hourly_temperatures(readings, sensors))
-    shared = hourly.groupBy("building_id", "hour").count().where(F.col("count") >= 2)
-    used = materialize(hourly.join(shared, ["building_id", "hour"], "left_semi"))
+    hours = Sequences.of(materialize(hourly_temperatures(readings, sensors)), ["building_id", "hour"], ["sensor_id"])
+    shared = hours.scan(sensors=overall(F.sum, F.lit(1))).where(F.col("sensors") >= 2)
+    used = materialize(shared.rows.select("building_id", "hour", "sensor_id", "mean"))
     buildings = Sequences.of(used, ["building_id"], ["sensor_id"])
     is_large = buildings.has_cut_key()
 
@@ -44,7 +45,7 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         levels = levels.unionByName(equations.groupBy("building_id").applyInPandas(_solve_levels, _LEVELS))
 
     fitted = (
-        used.join(levels, ["building_id", "hour"])
+        join_lookup(used, materialize(levels), ["building_id", "hour"])
         .groupBy("sensor_id", "building_id")
         .agg(
             F.count("*").alias("hour_count"),

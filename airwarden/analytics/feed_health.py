@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
-from airwarden.functions.measures import known
+from airwarden.functions.measures import added_up, known
 from airwarden.operators.sequences import Sequences, before
 from airwarden.settings import METRICS
 
@@ -64,6 +64,32 @@ def offset_gaps(logs: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def topic_load(messages: DataFrame) -> DataFrame:
+    """Per topic and UTC day: its volume, its busiest minute and how evenly its partitions share the messages.
+
+    The busiest minute is the least cap per batch with which a job on a one-minute trigger never falls behind.
+    """
+    sizes = messages.select(*wire.POSITION, "broker_ts", F.length("msg_value").alias("bytes")).distinct()
+    minute = clock.period_start("broker_ts", clock.MINUTE).alias("minute")
+    minutes = sizes.groupBy("topic", clock.utc_date("broker_ts").alias("sent_date"), minute, "partition_id").agg(
+        F.count("*").alias("messages"), F.sum(F.coalesce("bytes", F.lit(0))).alias("bytes")
+    )
+    day = ["topic", "sent_date"]
+    totals = minutes.groupingSets([[*day, "minute"], [*day, "partition_id"]], *day, "minute", "partition_id").agg(
+        *added_up("messages", "bytes")
+    )
+    in_partition = F.when(known("partition_id"), F.col("messages"))
+    peak = F.min(F.when(known("minute"), F.struct(-F.col("messages"), "minute", "messages")))
+    return totals.groupBy(*day).agg(
+        F.sum(in_partition).alias("message_count"),
+        F.sum(F.when(known("partition_id"), F.col("bytes"))).alias("payload_bytes"),
+        peak["minute"].alias("peak_minute"),
+        peak["messages"].alias("peak_messages"),
+        F.count("partition_id").alias("partition_count"),
+        (F.max(in_partition) / F.sum(in_partition)).alias("busiest_partition_share"),
+    )
+
+
 def register_audit(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     """Every sensor that is listed or reports, as ``active``, ``silent`` or ``unlisted``."""
     is_complete = F.col("event_ts").isNotNull() & F.col("temperature").isNotNull() & F.col("humidity").isNotNull()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import hourly_temperatures
 from airwarden.operators.sequences import Sequences, at_quantile, overall
 from airwarden.session import tunable
@@ -53,7 +54,7 @@ def correlations(readings: DataFrame, sensors: DataFrame, least_hours: int = 24)
     sizes = series.groupBy("building_id").agg(F.count("*").alias("sensors")).where(F.col("sensors") > 1)
     blocks = F.ceil(F.col("sensors") / block_size)
     tiles = (
-        series.join(sizes, "building_id")
+        join_lookup(series, sizes, "building_id")
         .withColumn("block", F.pmod(F.xxhash64("sensor_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("building_id", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))

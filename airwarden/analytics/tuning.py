@@ -11,6 +11,7 @@ from airwarden.analytics.rules import RULE_KEY
 from airwarden.functions import clock
 from airwarden.functions.measures import SUM_COLUMNS, added_up, known, means_of_sums
 from airwarden.operators.bands import match_bands, match_windows, metric_means, rule_bands, within
+from airwarden.operators.joins import join_rules
 from airwarden.operators.readings import unique_readings
 from airwarden.operators.sequences import at_quantile
 from airwarden.operators.windows import building_panes, building_window_means
@@ -68,8 +69,7 @@ def edit_impact(
     old, new = fires("old"), fires("new")
     outcomes = {"kept_windows": old & new, "lost_windows": old & ~new, "gained_windows": new & ~old}
     counts = (
-        building_window_means(readings, sensors, windowing)
-        .join(rules, "building_id")
+        join_rules(building_window_means(readings, sensors, windowing), rules, "building_id")
         .groupBy(*RULE_KEY)
         .agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
     )

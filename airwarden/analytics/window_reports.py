@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.analytics.rules import rule_history
-from airwarden.functions import clock
+from airwarden.functions import clock, wire
 from airwarden.functions.measures import SUM_COLUMNS, added_up, breaching_measures, known, means_of_sums, per_metric
 from airwarden.operators.bands import (
     match_bands,
@@ -16,21 +16,19 @@ from airwarden.operators.bands import (
     with_numeric_bounds,
     within_band,
 )
-from airwarden.operators.joins import join_lookup
+from airwarden.operators.joins import join_lookup, rules_per_page
 from airwarden.operators.readings import in_buildings, timed_readings
 from airwarden.operators.windows import building_window_means, window_means
 from airwarden.settings import BOUNDS, METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
 
-_RULES_PER_PAGE = 1_000
-
 
 def rule_matrix(readings: DataFrame, rules: DataFrame, windowing: Windowing) -> DataFrame:
     """Every pooled window beside every rule, with the outcome of both band tests.
 
-    The result itself has windows times rules rows. A long rule table is split into pages, one join key each.
+    The result itself has windows times rules rows, but the calendar bounds the windows whatever the volume.
     """
-    pages = max(1, math.ceil(rules.count() / _RULES_PER_PAGE))
+    pages = max(1, math.ceil(rules.count() / rules_per_page(rules)))
     paged = with_numeric_bounds(rules).withColumn("page", F.pmod(F.xxhash64("rule_id", "code", *BOUNDS), F.lit(pages)))
     windows = window_means(readings, windowing).withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
     return windows.join(paged, "page").select(
@@ -166,6 +164,32 @@ def alert_sources(readings: DataFrame, rules: DataFrame, windowing: Windowing =
     )
 
 
+def alerts_changed_by_retries(
+    messages: DataFrame, rules: DataFrame, windowing: Windowing = STANDARD_WINDOWING
+) -> DataFrame:
+    """Each tenant's window alerts that repeated messages have ``caused`` or ``hidden``.
+
+    Messages repeat each other if they agree on partition, key and reading; without a key, on the offset too.
+    """
+    readings = wire.decode_readings(messages, "event_ts", *METRICS).where(known("event_ts"))
+    keyless_offset = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
+    unique = readings.groupBy("topic", "partition_id", "msg_key", keyless_offset, "epoch_seconds", "event_ts", *METRICS)
+    times = F.col("count")
+    as_sent = [
+        (F.sum(times * F.col(metric)) / F.sum(F.when(known(metric), times))).alias(f"{metric}_as_sent")
+        for metric in METRICS
+    ]
+    windows = window_means(unique.count(), windowing, ["topic"], also=as_sent)
+    means = per_metric(windows, clean_mean=["t_avg", "h_avg"], sent_mean=[f"{metric}_as_sent" for metric in METRICS])
+    moved = means.where(F.col("sent_mean") != F.col("clean_mean")).select(
+        "*", F.expr("stack(2, 'caused', sent_mean, 'hidden', clean_mean) AS (effect, value)")
+    )
+    raised = match_bands(moved, rule_bands(rules.where(known("code")), "code"), "value")
+    alert = ["topic", "window_start", "metric", "code", "sent_mean", "clean_mean"]
+    effects = raised.groupBy(*alert).agg(F.min("effect").alias("effect"), F.max("effect").alias("other"))
+    return effects.where(F.col("effect") == F.col("other")).drop("other")
+
+
 def provisional_alerts(readings: DataFrame, rules: DataFrame, windowing: Windowing = STANDARD_WINDOWING) -> DataFrame:
     """Replay each pooled window minute by minute of arrival: which codes did it raise, and did they hold at the end?"""
     arrivals = window_means(readings, windowing, [clock.period_start("received_ts", clock.MINUTE).alias("minute")])

@@ -12,7 +12,7 @@ from airwarden import alerts
 from airwarden.analytics.rules import preview, probe
 from airwarden.plans.catalog import all_queries, is_resumable
 from airwarden.session import build_session
-from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
+from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, TopicNames, Windowing
 from airwarden.sources.archive import SCHEMAS, stream_parquet
 from airwarden.sources.channels import Broker
 from airwarden.sources.rule_files import read_rules
@@ -76,12 +76,14 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _system(spark: SparkSession, options: argparse.Namespace) -> AlertSystem:
+    topics = TopicNames.with_prefix(options.prefix)
+    topics = replace(topics, window_alerts=options.window_topic or topics.window_alerts)
     if options.servers:
         login = options.security_protocol, options.sasl_mechanism, options.username, os.environ.get(PASSWORD_VARIABLE)
         broker = Broker(options.servers.split(","), *login)
-        system = AlertSystem.on_broker(spark, broker, options.prefix, options.progress)
+        system = AlertSystem.on_broker(spark, broker, topics, options.progress)
     else:
-        system = AlertSystem.in_folder(spark, options.output, options.prefix, options.progress)
+        system = AlertSystem.in_folder(spark, options.output, topics, options.progress)
     return replace(
         system,
         limits=Limits(options.hot, options.dry, options.wet),
@@ -125,6 +127,7 @@ def _system_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--rules", required=True, help="rules as CSV or Parquet")
     options.add_argument("--prefix", required=True, help="the start of all four topic names")
+    options.add_argument("--window-topic", help="another name for the topic of window alerts")
     options.add_argument("--progress", required=True, help="a shared folder in which the jobs save their progress")
     options.add_argument("--max-per-batch", type=int, help="at most this many offsets, or files, in one batch")
 

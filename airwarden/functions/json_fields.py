@@ -38,9 +38,10 @@ def json_integer(field: Column, data_type: str = "int") -> Column:
 
 
 def json_number(field: Column, data_type: str = "double") -> Column:
-    """Any finite JSON number, otherwise null."""
+    """Any JSON number, otherwise null. One with an exponent may be too large for a double, and is then infinite."""
     kind = F.substring_index(F.schema_of_variant(field), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), _number_as(field, data_type))
+    without_exponent = F.when(kind.isin("BIGINT", "DECIMAL"), _number_as(field, data_type))
+    return without_exponent.when(kind == "DOUBLE", field.try_cast(data_type))
 
 
 def json_number_or_numeric_text(field: Column) -> Column:

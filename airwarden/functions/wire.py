@@ -47,6 +47,11 @@ def _without_ending(topic: Column, *endings: str) -> Column:
     return F.regexp_replace(topic, rf"(?:{'|'.join(endings)})\z", "")
 
 
+def tenants_topic(ending: Column | str) -> Column:
+    """For a message from a readings topic, the same tenant's topic with another ending."""
+    return F.concat(_without_ending(F.col("topic"), READINGS_ENDING), F.lit(ending))
+
+
 def decode_envelopes(messages: DataFrame) -> DataFrame:
     """Key and value as readable text beside the broker's metadata, with JSON keys unquoted."""
     keyed = with_computed(messages, key_text=unquoted(utf8_text("msg_key")))
@@ -110,11 +115,8 @@ def encode_compact(readings: DataFrame, topic: str) -> DataFrame:
 def encode_threshold_alerts(breaches: DataFrame, detected_at: Column) -> DataFrame:
     """Each breach as a message for its tenant's temperature or humidity topic, under the reading's key."""
     is_temperature = F.col("metric") == "temperature"
-    topic = F.concat(
-        _without_ending(F.col("topic"), READINGS_ENDING),
-        F.when(is_temperature, TEMPERATURE_ALERT_ENDING).otherwise(HUMIDITY_ALERT_ENDING),
-    )
-    # Numeric text can be too large for a double, and JSON has no way to write an infinite number.
+    topic = tenants_topic(F.when(is_temperature, TEMPERATURE_ALERT_ENDING).otherwise(HUMIDITY_ALERT_ENDING))
+    # JSON has no way to write an infinite number.
     incident = F.when(F.abs("epoch_seconds") < float("inf"), F.col("epoch_seconds"))
 
     def value(metric: str) -> Column:
@@ -146,7 +148,7 @@ def decode_threshold_alerts(messages: DataFrame) -> DataFrame:
     ).drop("payload")
 
 
-def encode_window_alerts(alerts: DataFrame, topic: str) -> DataFrame:
+def encode_window_alerts(alerts: DataFrame, topic: Column | str) -> DataFrame:
     """Window alerts as JSON under fresh bare UUIDs. Consumers recognise an alert by window and code, not by key."""
     window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
     record = F.struct(window.alias("window"), "t_avg", "h_avg", "code", "message", F.col("run_time").alias("timestamp"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airwarden.functions import clock
 from airwarden.functions.measures import breaches_any, known
 from airwarden.models.features import event_hour, hour_start, plausible
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import in_buildings, timed_readings
 from airwarden.operators.sequences import Sequences
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
@@ -58,7 +59,7 @@ def unusual_days(
     scale = F.greatest(F.median(F.abs(error)).over(Window.partitionBy("building_id", "signal")), F.lit(_LEAST_SCALE))
     surprise = F.col("surprise")
     days = (
-        departures.join(weather, ["hour", "signal"], "left")
+        join_lookup(departures, materialize(weather), ["hour", "signal"], "left")
         .withColumn("surprise", F.abs(error) / scale)
         .groupBy("building_id", clock.utc_date(hour_start()).alias("event_date"))
         .agg(

@@ -1,4 +1,6 @@
-"""Joining a large, skewed frame to a lookup table that grows with the estate."""
+"""Joins in which one key may hold a large share of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,32 +10,53 @@ from airwarden.session import tunable
 
 _BROADCAST_ROWS = 2_000_000
 _BUSY_SHARE = 0.0001
+_RULES_PER_PAGE = 200
 
 
 def _can_broadcast(lookup: DataFrame) -> bool:
     return lookup.count() <= tunable(lookup.sparkSession, "broadcastRows", _BROADCAST_ROWS)
 
 
-def busy_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of an integer key that hold more than a ten-thousandth of the rows, so at most 10,000 of them."""
+def busy_keys(rows: DataFrame, key: str) -> list:
+    """The values of a key that hold more than a ten-thousandth of the rows, so at most 10,000 of them."""
     keys = rows.select(key).where(known(key))
     counts = keys.groupBy(key).count().where(F.col("count") > keys.count() * _BUSY_SHARE)
     return [row[key] for row in counts.collect()]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", *, history: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, history: DataFrame | None = None
 ) -> DataFrame:
-    """An inner or left join on one integer key, with a lookup table of narrow rows.
+    """An inner, left or semi join of many rows to a lookup table of narrow rows that grows with the estate.
 
     A lookup that is counted and found small is broadcast. Beyond that size the join shuffles, except for the busy
-    keys: their few lookup rows are broadcast, so that their many rows stay spread out. A stream cannot be counted,
-    so its busy keys are taken from ``history`` if there is one.
+    values of the first key: their lookup rows are broadcast, if these are few, so that their many rows stay spread
+    out. A stream cannot be counted, so its busy values are taken from ``history`` if there is one.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if _can_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), keys, how)
     typical = history if rows.isStreaming else rows
-    is_busy = F.col(key).isNull() | F.col(key).isin([] if typical is None else busy_keys(typical, key))
-    busy_lookup = lookup.where(is_busy)
-    busy = rows.where(is_busy).join(F.broadcast(busy_lookup) if _can_broadcast(busy_lookup) else busy_lookup, key, how)
-    return busy.unionByName(rows.where(~is_busy).join(lookup.where(~is_busy), key, how))
+    is_busy = F.col(keys[0]).isNull() | F.col(keys[0]).isin([] if typical is None else busy_keys(typical, keys[0]))
+    for_busy = lookup.where(is_busy)
+    busy = rows.where(is_busy).join(F.broadcast(for_busy) if _can_broadcast(for_busy) else for_busy, keys, how)
+    return busy.unionByName(rows.where(~is_busy).join(lookup.where(~is_busy), keys, how))
+
+
+def rules_per_page(rules: DataFrame) -> int:
+    return tunable(rules.sparkSession, "rulesPerPage", _RULES_PER_PAGE)
+
+
+def join_rules(windows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+    """Each window with every rule of the same key, for reports that must test them all.
+
+    A key's rules are dealt into pages, and each page is a join key of its own, so that many rules mean many tasks.
+    """
+    page_count = F.ceil(F.count("*") / rules_per_page(rules))
+    long_lists = rules.groupBy(key).agg(page_count.alias("_pages")).where("_pages > 1")
+    if long_lists.isEmpty():
+        return windows.join(rules, key)
+    pages = F.coalesce("_pages", F.lit(1))
+    paged = join_lookup(rules, long_lists, key, "left").withColumn("_page", F.pmod(F.xxhash64(*rules.columns), pages))
+    repeated = windows.join(long_lists, key, "left").withColumn("_page", F.explode(F.sequence(F.lit(0), pages - 1)))
+    return repeated.drop("_pages").join(paged.drop("_pages"), [key, "_page"]).drop("_page")

@@ -43,6 +43,15 @@ def window_alerts_publish(spark: SparkSession, data_dir: str, work: str | None =
     return published.select("msg_key", "msg_value", "window_start", "t_avg", "h_avg", "code", "message")
 
 
+def tenant_window_alerts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Serve all tenants from one stream, each with its own window means and its own alert topic."""
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "tenant-alerts")
+    output = FolderChannel(spark, f"{work}/topics")
+    messages, rules = archive.messages("sensor_messages", streaming=True), archive.read("alert_rules")
+    system.tenant_alert_job(messages, rules, output, f"{work}/progress").drain()
+    return wire.decode_window_alerts(output.read()).select("topic", "window_start", "t_avg", "h_avg", "code", "message")
+
+
 def threshold_alerts_route(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Route each reading beyond the limits to its metric's alert topic, under the reading's key."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "threshold-alerts")
@@ -80,25 +89,29 @@ def compact_messages_publish(spark: SparkSession, data_dir: str, work: str | Non
 def publish_and_alert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Publish the archive's readings, run both alert jobs on that topic, and total each day."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "system")
-    alerting = system.AlertSystem.in_folder(spark, f"{work}/topics", _PREFIX, f"{work}/progress")
+    alerting = system.AlertSystem.in_folder(spark, f"{work}/topics", _TOPICS, f"{work}/progress")
     alerting.publish(archive.stream("readings"))
     alerting.alert_on_backlog(archive.read("alert_rules"))
     return alerting.daily_totals()
 
 
 def live_broker_alerting(
-    spark: SparkSession, data_dir: str, work: str | None = None, broker: Broker | None = None, prefix: str = _PREFIX
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    broker: Broker | None = None,
+    topics: TopicNames = _TOPICS,
 ) -> DataFrame:
     """Run both alert jobs on a timer until they have caught up, and return the messages that they published.
 
-    Given a broker, the jobs read and write the prefix's topics there. Without one, the captured messages stand in for
+    Given a broker, the jobs read and write the named topics there. Without one, the captured messages stand in for
     the readings topic and folders for the alert topics.
     """
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "live")
     if broker:
-        alerting = system.AlertSystem.on_broker(spark, broker, prefix, f"{work}/progress")
+        alerting = system.AlertSystem.on_broker(spark, broker, topics, f"{work}/progress")
     else:
-        in_folder = system.AlertSystem.in_folder(spark, f"{work}/topics", prefix, f"{work}/progress")
+        in_folder = system.AlertSystem.in_folder(spark, f"{work}/topics", topics, f"{work}/progress")
         alerting = replace(in_folder, readings=FolderChannel(spark, archive.path("sensor_messages")))
     queries = alerting.start_alerting(archive.read("alert_rules"), every="200 milliseconds")
     try:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwarden.analytics import feed_health, timeliness
+from airwarden.analytics import feed_health, timeliness, window_reports
 from airwarden.functions import wire
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import read_folder, scratch_folder
@@ -69,6 +69,17 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_health.offset_gaps({name: archive.read(name) for name in ("sensor_messages", "alert_messages")})
 
 
+def topic_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each readings topic's daily volume, peak minute and partition balance, for sizing batches and partitions."""
+    return feed_health.topic_load(Archive(spark, data_dir).read("sensor_messages"))
+
+
+def retry_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The window alerts that retries and re-reads cause or hide, which shows whether removing them is worth it."""
+    archive = Archive(spark, data_dir)
+    return window_reports.alerts_changed_by_retries(archive.messages("sensor_messages"), archive.read("alert_rules"))
+
+
 def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few sensors that flood the raw topics and so dominate the pooled means."""
     return feed_health.chatty_sensors(Archive(spark, data_dir).messages("sensor_messages"))

@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.sequences import Sequences, before
 from airwarden.session import parallelism
 from airwarden.sources.channels import FolderChannel
-from airwarden.sources.files import Location, materialize
+from airwarden.sources.files import Location
 from airwarden.streaming.jobs import BatchSink, Job, to_sink
 
 _LOAD = "load_no"
@@ -86,7 +87,7 @@ def in_offset_order(folder: str, messages: DataFrame, loads: int = 3) -> Replay:
     offset = F.col("msg_offset").cast("double")
     ranges = messages.groupBy("topic", "partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
     share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    ranged = messages.join(materialize(ranges), ["topic", "partition_id"])
+    ranged = join_lookup(messages, ranges, ["topic", "partition_id"])
     return Replay(folder, ranged, F.floor(share * loads), *messages.columns)
 
 

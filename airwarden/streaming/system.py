@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import alerts
 from airwarden.functions import clock, wire
-from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, TopicNames, Windowing
+from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, WINDOW_ALERT_ENDING, Limits, TopicNames, Windowing
 from airwarden.sources.channels import Broker, Channel, FolderChannel, KafkaChannel
 from airwarden.streaming.jobs import Job, to_channel
 
@@ -49,6 +49,17 @@ def window_alert_job(
     return to_channel(raised, channel, progress, "update" if provisional else "append")
 
 
+def tenant_alert_job(
+    messages: DataFrame, rules: DataFrame, channel: Channel, progress: str, windowing: Windowing = STANDARD_WINDOWING
+) -> Job:
+    """One stream for many tenants: each readings topic is averaged by itself and alerts on its tenant's own topic.
+
+    The tenants share one watermark, so a tenant whose clocks run far ahead closes the others' windows early.
+    """
+    raised = alerts.window_alerts(messages, rules, windowing, by=["topic"])
+    return to_channel(wire.encode_window_alerts(raised, wire.tenants_topic(WINDOW_ALERT_ENDING)), channel, progress)
+
+
 @dataclass(frozen=True)
 class AlertSystem:
     """Each job keeps its progress in its own subfolder of ``progress``, so that either can be restarted alone."""
@@ -62,8 +73,7 @@ class AlertSystem:
     windowing: Windowing = STANDARD_WINDOWING
 
     @classmethod
-    def on_broker(cls, spark: SparkSession, broker: Broker, prefix: str, progress: str) -> "AlertSystem":
-        topics = TopicNames.with_prefix(prefix)
+    def on_broker(cls, spark: SparkSession, broker: Broker, topics: TopicNames, progress: str) -> "AlertSystem":
         return cls(
             topics,
             KafkaChannel(spark, broker, [topics.readings]),
@@ -73,10 +83,10 @@ class AlertSystem:
         )
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, prefix: str, progress: str) -> "AlertSystem":
+    def in_folder(cls, spark: SparkSession, folder: str, topics: TopicNames, progress: str) -> "AlertSystem":
         names = ("readings", "threshold_alerts", "window_alerts")
         channels = [FolderChannel(spark, posixpath.join(folder, name)) for name in names]
-        return cls(TopicNames.with_prefix(prefix), *channels, progress)
+        return cls(topics, *channels, progress)
 
     def publish(self, readings: DataFrame) -> None:
         publish_readings(readings, self.readings, self.topics.readings, self._progress_of("publish"))

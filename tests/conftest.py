@@ -34,10 +34,11 @@ def test_data() -> Path:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Take the paths that large data takes: cut sequences, tiled buildings and no broadcast of a lookup table."""
+    """Take the paths that large data takes: cut sequences, tiles, pages of rules and shuffled lookups."""
     settings = {
         "spark.airwarden.sliceRows": "16",
         "spark.airwarden.sensorsPerBlock": "2",
+        "spark.airwarden.rulesPerPage": "2",
         "spark.airwarden.broadcastRows": "3",
     }
     with overridden(spark, settings):

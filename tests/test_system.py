@@ -28,7 +28,7 @@ def test_the_login_is_escaped_and_never_printed(spark):
             'username="someone" password="pass\\"wo\\\\rd";'
         ),
     }
-    assert "pass" not in repr(AlertSystem.on_broker(spark, BROKER, "site", "progress"))
+    assert "pass" not in repr(AlertSystem.on_broker(spark, BROKER, TopicNames.with_prefix("site"), "progress"))
 
 
 def test_other_logins():
@@ -41,7 +41,7 @@ def test_other_logins():
 
 
 def test_the_system_subscribes_to_its_prefixs_topics_from_the_earliest_offset(spark):
-    system = AlertSystem.on_broker(spark, BROKER, "site", "progress")
+    system = AlertSystem.on_broker(spark, BROKER, TopicNames.with_prefix("site"), "progress")
     assert system.topics == TopicNames(
         "site_building_sensors", "site_temperature_alert", "site_humidity_alert", "site_window_alert"
     )
