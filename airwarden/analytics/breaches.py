@@ -1,18 +1,15 @@
-"""Breaches of the per-reading limits: how long they last, whom to notify, where to send a technician."""
+"""Breaches of the per-reading limits: how long they last, how far they spread, where to send a technician."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
-from airwarden.functions.measures import breach_kind, breaches, breaches_any, breaching_measures, known, per_metric
-from airwarden.operators.components import connected_components
+from airwarden.functions.measures import breach_kind, breaches, breaches_any, known, per_metric
+from airwarden.operators.graphs import connected_components
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import TIME_ORDER, in_buildings, timed_readings
-from airwarden.operators.recurrences import STATE, Recurrence, with_state
 from airwarden.operators.runs import runs
-from airwarden.operators.sequences import SLICE, Sequences, after
+from airwarden.operators.sequences import Sequences, after
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.files import materialize
 
@@ -35,57 +32,6 @@ def sustained_breaches(readings: DataFrame, least_readings: int = 3, limits: Lim
     )
 
 
-def throttled_notifications(
-    readings: DataFrame, cooldown_seconds: int = 600, limits: Limits = STANDARD_LIMITS
-) -> DataFrame:
-    """At most one notification per sensor and metric in each cooldown, with the breaches that it suppressed.
-
-    Whether a breach notifies depends on the last one that did. A busy sensor's slices are still walked in parallel:
-    however a slice is entered, its first notification falls within one cooldown of its start or right after, so the
-    slice is summarised by the last notification that each of those few entries leads to.
-    """
-    cooldown = cooldown_seconds * clock.SECOND
-
-    def notify(last: int | None, at: int, leads_to: int | None = None) -> int:
-        if last is not None and at < last + cooldown:
-            return last
-        return at if leads_to is None else leads_to
-
-    def outcomes(piece: pd.DataFrame) -> pd.DataFrame:
-        times = np.unique(piece["at"].to_numpy())
-        following = np.searchsorted(times, times + cooldown)
-        last = np.where(following < len(times), following, np.arange(len(times)))
-        while (last[last] != last).any():
-            last = last[last]
-        entries = np.arange(min(following[0] + 1, len(times)))
-        # Of neighbouring entries with the same outcome, the latest stands for them all.
-        entries = entries[np.append(np.diff(last[entries]) != 0, True)]
-        key = {name: piece[name].iloc[0] for name in ("sensor_id", "metric", SLICE)}
-        return pd.DataFrame({"at": times[entries], "leads_to": times[last[entries]], **key})
-
-    def summarise(cut: Sequences) -> DataFrame:
-        schema = f"at bigint, leads_to bigint, sensor_id bigint, metric string, {SLICE} int"
-        return cut.rows.select(*cut.partition, "at").groupBy(*cut.partition).applyInPandas(outcomes, schema)
-
-    offences = breaching_measures(timed_readings(readings, *METRICS), limits).select(
-        "sensor_id", "metric", F.unix_micros("event_ts").alias("at"), "reading_id", "measure"
-    )
-    walked = with_state(
-        Sequences.of(offences, ["sensor_id", "metric"], ["at", "reading_id"], distinct=True),
-        Recurrence(notify, ["at"], "bigint"),
-        summarise,
-        Recurrence(notify, ["at", "leads_to"], "bigint"),
-    )
-    is_suppressed = F.coalesce(F.col("at") < F.col(STATE) + cooldown, F.lit(False))
-    notified_at = F.when(is_suppressed, F.col(STATE)).otherwise(F.col("at")).alias("notified_at")
-    notifications = walked.groupBy("sensor_id", "metric", notified_at).agg(
-        *(F.max(F.when(~is_suppressed, F.col(name))).alias(name) for name in ("reading_id", "measure")),
-        F.count_if(is_suppressed).alias("suppressed_count"),
-    )
-    event_ts = F.timestamp_micros("notified_at").alias("event_ts")
-    return notifications.select("reading_id", "metric", "sensor_id", event_ts, "measure", "suppressed_count")
-
-
 def worst_sensors(
     readings: DataFrame, sensors: DataFrame, places: int = 3, limits: Limits = STANDARD_LIMITS
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.operators.readings import TIME_ORDER, measured_readings
-from airwarden.operators.recurrences import STATE, Recurrence, walk_slices, with_state
+from airwarden.operators.recurrences import STATE, Recurrence, walk, with_state
 from airwarden.operators.runs import runs
-from airwarden.operators.sequences import Sequences, after, before
+from airwarden.operators.sequences import SLICE, Sequences, after, before
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 
 
@@ -115,9 +115,9 @@ def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Lim
     smoothed = F.coalesce(previous + weight * (temperature - previous), temperature)
     recurrence = Recurrence(smooth, ["temperature"], "double")
 
-    def summarise(cut: Sequences) -> DataFrame:
-        return (
-            walk_slices(cut, recurrence)
+    def entry_levels(cut: Sequences) -> DataFrame:
+        summaries = (
+            walk(cut.rows, cut.partition, cut.order, recurrence)
             .groupBy(*cut.partition)
             .agg(
                 F.min_by("temperature", cut.place).alias("first"),
@@ -125,13 +125,14 @@ def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Lim
                 F.count("*").alias("length"),
             )
         )
+        across_slices = Recurrence(pass_slice, ["first", "last", "length"], "double")
+        return walk(summaries, cut.keys, [SLICE], across_slices).select(*cut.partition, STATE)
 
     def is_above(level: Column) -> Column:
         return F.when(level > limits.hot, F.round(level, 6) > limits.hot).otherwise(False)
 
     series = Sequences.of(measured_readings(readings, "temperature"), ["sensor_id"], TIME_ORDER, distinct=True)
-    walked = with_state(series, recurrence, summarise, Recurrence(pass_slice, ["first", "last", "length"], "double"))
     crossed = is_above(smoothed) & ~is_above(previous)
-    return walked.select(
+    return with_state(series, recurrence, entry_levels).select(
         "reading_id", "sensor_id", "event_ts", "temperature", smoothed.alias("smoothed"), crossed.alias("crossed")
     )

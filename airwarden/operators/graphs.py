@@ -1,4 +1,4 @@
-"""Connected components of a graph whose links are mostly between near neighbours."""
+"""Following links between rows, however long their chains are."""
 
 import numpy as np
 import pandas as pd
@@ -9,6 +9,21 @@ from airwarden.operators.sequences import SLICE, Sequences
 from airwarden.sources.files import materialize
 
 
+def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` on the way from one of the starts, where each link leads from a ``node`` to its only ``next``.
+
+    The links must form no cycle. Each step joins them to themselves and so doubles their stride.
+    """
+    reached = starts
+    while True:
+        links = materialize(links)
+        further = materialize(links.join(reached, "node", "left_semi").select(F.col("next").alias("node")))
+        if further.isEmpty():
+            return reached
+        reached = reached.union(further)
+        links = links.toDF("node", "halfway").join(links.toDF("halfway", "next"), "halfway").select("node", "next")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the links ``a``-``b`` with its ``component``, the least node that it is connected to.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from airwarden.operators.sequences import SLICE, Sequences
+from airwarden.operators.sequences import Sequences
 
 STATE = "state"
 
@@ -24,41 +24,30 @@ class Recurrence:
 
 
 def with_state(
-    sequences: Sequences,
-    recurrence: Recurrence,
-    summarise: Callable[[Sequences], DataFrame],
-    across_slices: Recurrence,
+    sequences: Sequences, recurrence: Recurrence, entry_states: Callable[[Sequences], DataFrame]
 ) -> DataFrame:
     """Add ``state``: the recurrence's state just before each row.
 
-    All slices are walked in parallel, each from the state in which the one before it ends. To learn those states
-    first, ``summarise`` describes each slice of the cut keys in a few rows, and ``across_slices`` walks the
-    descriptions in the order of their input columns.
+    All slices are walked in parallel. Given the rows of the cut keys, ``entry_states`` must work out the ``state`` in
+    which each of their slices is entered, from summaries of the slices.
     """
     if not sequences.is_cut:
-        return walk_slices(sequences, recurrence)
-    summaries = summarise(sequences.where(sequences.has_cut_key()))
-    order = [SLICE, *across_slices.inputs]
-    walked = _walk(_unseeded(summaries, across_slices), sequences.keys, order, across_slices)
-    seeds = walked.groupBy(*sequences.partition).agg(F.min_by(STATE, F.struct(*order)).alias(STATE))
-    return _walk(sequences.with_slice_values(seeds).rows, sequences.partition, sequences.order, recurrence)
+        return walk(sequences.rows, sequences.partition, sequences.order, recurrence)
+    seeded = sequences.with_slice_values(entry_states(sequences.where(sequences.has_cut_key())))
+    return _walk_seeded(seeded.rows, sequences.partition, sequences.order, recurrence)
 
 
-def walk_slices(sequences: Sequences, recurrence: Recurrence) -> DataFrame:
-    """Add ``state`` as if every slice were a sequence of its own."""
-    return _walk(_unseeded(sequences.rows, recurrence), sequences.partition, sequences.order, recurrence)
+def walk(rows: DataFrame, partition: Sequence[str], order: Sequence[str], recurrence: Recurrence) -> DataFrame:
+    """Add ``state``, starting afresh in each partition."""
+    return _walk_seeded(rows.withColumn(STATE, F.lit(None).cast(recurrence.state_type)), partition, order, recurrence)
 
 
-def _unseeded(rows: DataFrame, recurrence: Recurrence) -> DataFrame:
-    return rows.withColumn(STATE, F.lit(None).cast(recurrence.state_type))
-
-
-def _walk(rows: DataFrame, partition: Sequence[str], order: Sequence[str], recurrence: Recurrence) -> DataFrame:
+def _walk_seeded(rows: DataFrame, partition: Sequence[str], order: Sequence[str], recurrence: Recurrence) -> DataFrame:
     """Replace the seeds in ``state`` by the running state. Rows stream through in batches; no group is held whole."""
     step, inputs = recurrence.step, list(recurrence.inputs)
     state_type = to_arrow_type(rows.schema[STATE].dataType)
 
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
             states = batch[STATE].to_pylist()
@@ -73,4 +62,4 @@ def _walk(rows: DataFrame, partition: Sequence[str], order: Sequence[str], recur
             yield result.drop_columns("_opens")
 
     opens = F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
-    return rows.withColumn("_opens", opens).sortWithinPartitions(*partition, *order).mapInArrow(walk, rows.schema)
+    return rows.withColumn("_opens", opens).sortWithinPartitions(*partition, *order).mapInArrow(advance, rows.schema)

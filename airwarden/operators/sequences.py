@@ -170,6 +170,11 @@ def at_quantile(value: str, share: Fraction) -> Column:
     return F.when((scaled_rank >= scaled_target) & (scaled_rank - share.denominator < scaled_target), F.col(value))
 
 
+def fits_one_slice(rows: DataFrame) -> bool:
+    row_count = rows.count()
+    return row_count <= _slice_rows(rows, row_count)
+
+
 def _slice_rows(rows: DataFrame, row_count: int) -> int:
     """Short enough to keep every core busy and to fit a task, long enough to keep the cuts few."""
     spark = rows.sparkSession

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airwarden.analytics import baselines, breaches, signals
+from airwarden.analytics import baselines, breaches, notifications, signals
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import scratch_folder
 from airwarden.streaming import replay
@@ -16,7 +16,7 @@ def sustained_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-reading alerts thinned out to one per sensor and metric in ten minutes."""
-    return breaches.throttled_notifications(Archive(spark, data_dir).read("readings"))
+    return notifications.throttled_notifications(Archive(spark, data_dir).read("readings"))
 
 
 def alarm_hysteresis_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from airwarden.analytics import baselines, breaches, signals
-from airwarden.operators.components import connected_components
+from airwarden.analytics import baselines, notifications, signals
+from airwarden.operators.graphs import connected_components
 from airwarden.plans import breaches as breach_queries
 from airwarden.plans import sensors as sensor_queries
+from airwarden.session import overridden
 from tests.support import assert_same_rows, frame, reading, rows_of, run_sql
 
 
@@ -113,8 +114,8 @@ def test_sensor_offsets(spark, archive):
     assert_same_rows(rows_of(sensor_queries.sensor_offset_calibration(spark, archive)), expected, tolerance=1e-6)
 
 
-@pytest.mark.parametrize("spacing", [1, 45, 700])
-def test_cooldown_however_many_slices_one_cooldown_spans(spark, as_if_huge, spacing):
+@pytest.mark.parametrize(("spacing", "slice_rows"), [(1, 16), (45, 16), (700, 16), (20, 200)])
+def test_cooldown_however_many_slices_one_cooldown_spans(spark, spacing, slice_rows):
     chance = random.Random(spacing)
     times = list(itertools.accumulate(chance.randint(0, 2 * spacing) for _ in range(1500)))
     expected = []
@@ -124,7 +125,9 @@ def test_cooldown_however_many_slices_one_cooldown_spans(spark, as_if_huge, spac
         else:
             expected.append([number, 0])
     readings = frame(spark, "readings", [reading(number, 1, time, 45) for number, time in enumerate(times)])
-    assert_same_rows(rows_of(breaches.throttled_notifications(readings), "reading_id", "suppressed_count"), expected)
+    with overridden(spark, {"spark.airwarden.sliceRows": str(slice_rows)}):
+        notified = notifications.throttled_notifications(readings)
+    assert_same_rows(rows_of(notified, "reading_id", "suppressed_count"), expected)
 
 
 def test_smoothing_that_remembers_across_many_slices(spark, as_if_huge):
