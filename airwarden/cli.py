@@ -44,6 +44,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     rules = read_rules(spark, options.rules)
+    spark.streams.resetTerminated()
     queries = _system(spark, options).start_alerting(rules, options.every, options.max_per_batch)
     try:
         spark.streams.awaitAnyTermination()

@@ -16,13 +16,14 @@ _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
 def with_payload(messages: DataFrame, schema: str) -> DataFrame:
-    """Add ``payload``: ``msg_value`` parsed by the schema, or null unless it is exactly one UTF-8 JSON object.
-
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first element of an array, with a
-    mark as the second, makes trailing text an error.
-    """
+    """Add ``payload``: ``msg_value`` parsed by the schema, or null unless it is exactly one UTF-8 JSON object."""
+    # Spark's parsers ignore whatever follows the first value. With a mark after it in an array, that is an error.
     enclosed = F.concat(F.lit("["), text.utf8_text("msg_value"), F.lit(f',{{"{_END_MARK}":true}}]'))
-    parsed = F.from_json(enclosed, f"array<struct<{schema}, {_END_MARK} boolean>>", _STRICT)
+    declared = f"array<struct<{schema}, {_END_MARK} boolean>>"
+    # A variant refuses repeated fields. ``from_json`` takes them, but forgives bad syntax in the fields that it reads.
+    has_valid_syntax = F.from_json(enclosed, f"array<struct<{_END_MARK} boolean>>", _STRICT).isNotNull()
+    with_repeats = F.when(has_valid_syntax, F.from_json(enclosed, declared, _STRICT))
+    parsed = F.coalesce(F.try_parse_json(enclosed).try_cast(declared), with_repeats)
     elements = F.col("_elements")
     is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
     return (

@@ -87,13 +87,9 @@ class Sequences:
         if distinct and len(places) < len(cuts):
             # Two cuts at one place mean a slice's worth of copies of one row. Collapse them before any shuffle.
             rows, distinct = rows.distinct(), False
-        sequences = cls(
-            _with_slice_number(rows, [*keys, *order], places),
-            tuple(keys),
-            tuple(order),
-            slice_count=max(1, math.ceil(row_count / slice_rows)),
-            cut_key_hashes=tuple(sorted({key_hash for key_hash, _ in cuts})),
-        )
+        key_hashes = tuple(sorted({key_hash for key_hash, _ in cuts}))
+        sequences = cls(rows, tuple(keys), tuple(order), max(1, math.ceil(row_count / slice_rows)), key_hashes)
+        sequences = sequences.with_rows(_with_slice_number(sequences, places))
         if distinct:
             return sequences.with_rows(sequences.rows.repartition(*sequences.partition).distinct())
         return sequences
@@ -200,8 +196,9 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice
     return list(zip(key_hashes, places, strict=True))
 
 
-def _with_slice_number(rows: DataFrame, columns: Sequence[str], places: Sequence[str]) -> DataFrame:
-    """Number each row by how many cuts lie at or before it. Bisection finds one bit of that number per step."""
+def _with_slice_number(sequences: Sequences, places: Sequence[str]) -> DataFrame:
+    """Number a cut key's rows by how many cuts lie at or before them. Bisection finds one bit of that per step."""
+    rows, columns = sequences.rows, [*sequences.keys, *sequences.order]
     if not places:
         return rows.withColumn(SLICE, F.lit(0))
     cuts_type = ArrayType(StructType([rows.schema[name] for name in columns]))
@@ -214,4 +211,5 @@ def _with_slice_number(rows: DataFrame, columns: Sequence[str], places: Sequence
         rows = rows.withColumn("_cut", F.get(midpoints, "_bits"))
         rows = rows.withColumn("_bits", F.expr(f"2 * _bits + if({has_passed}, 1, 0)"))
     # The optimizer traces a join key back through plain projections, which takes time exponential in the steps.
-    return with_computed(rows, **{SLICE: F.col("_bits")}).drop("_cut", "_bits")
+    number = F.when(sequences.has_cut_key(), F.col("_bits")).otherwise(0)
+    return with_computed(rows, **{SLICE: number}).drop("_cut", "_bits")

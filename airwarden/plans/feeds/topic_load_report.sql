@@ -1,4 +1,4 @@
-WITH sent AS (SELECT DISTINCT *, broker_ts::DATE AS sent_date FROM sensor_messages),
+WITH sent AS (SELECT DISTINCT *, broker_ts::DATE AS sent_date FROM utc_sensor_messages),
 peaks AS (
     SELECT topic, sent_date, date_trunc('minute', broker_ts) AS peak_minute, count(*) AS peak_messages
     FROM sent GROUP BY 1, 2, 3

@@ -1,7 +1,7 @@
 WITH sent AS (
     SELECT topic, partition_id, msg_offset, broker_ts,
-        try_cast(payload ->> '$.window.start' AS TIMESTAMPTZ) AS window_start,
-        try_cast(payload ->> '$.window.end' AS TIMESTAMPTZ) AS window_end,
+        make_timestamp(epoch_us(try_cast(payload ->> '$.window.start' AS TIMESTAMPTZ))) AS window_start,
+        make_timestamp(epoch_us(try_cast(payload ->> '$.window.end' AS TIMESTAMPTZ))) AS window_end,
         payload ->> '$.code' AS code,
         CASE WHEN json_type(payload, '$.t_avg') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
             THEN try_cast(payload ->> '$.t_avg' AS DOUBLE) END AS t_avg,

@@ -1,5 +1,5 @@
 WITH used AS (
-    SELECT * FROM (SELECT DISTINCT received_ts::DATE AS batch_date FROM readings), changes
+    SELECT * FROM (SELECT DISTINCT received_ts::DATE AS batch_date FROM utc_readings), changes
     WHERE changed_ts <= batch_date
     QUALIFY row_number() OVER (PARTITION BY batch_date, building_id, rule_no ORDER BY changed_ts DESC, change_id DESC) = 1
 )

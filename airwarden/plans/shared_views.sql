@@ -1,7 +1,16 @@
 -- Common table expressions that every SQL definition may use. Times ending in _us are epoch microseconds.
 metrics(metric) AS (VALUES ('temperature'), ('humidity')),
 
-sensor_texts AS (SELECT *, try(decode(msg_value)) AS body FROM sensor_messages),
+-- The tables with their instants as plain UTC timestamps, so that nothing depends on the connection's time zone.
+utc_readings AS (
+    SELECT * REPLACE (make_timestamp(epoch_us(event_ts)) AS event_ts, make_timestamp(epoch_us(received_ts)) AS received_ts)
+    FROM readings
+),
+utc_sensor_messages AS (SELECT * REPLACE (make_timestamp(epoch_us(broker_ts)) AS broker_ts) FROM sensor_messages),
+utc_alert_messages AS (SELECT * REPLACE (make_timestamp(epoch_us(broker_ts)) AS broker_ts) FROM alert_messages),
+changes AS (SELECT DISTINCT * REPLACE (make_timestamp(epoch_us(changed_ts)) AS changed_ts) FROM rule_changes),
+
+sensor_texts AS (SELECT *, try(decode(msg_value)) AS body FROM utc_sensor_messages),
 sensor_payloads AS (
     SELECT *, CASE WHEN try(json_type(body)) = 'OBJECT' THEN body END AS payload FROM sensor_texts
 ),
@@ -36,7 +45,7 @@ message_windows AS (
     GROUP BY ALL
 ),
 
-alert_texts AS (SELECT DISTINCT *, try(decode(msg_value)) AS body FROM alert_messages),
+alert_texts AS (SELECT DISTINCT *, try(decode(msg_value)) AS body FROM utc_alert_messages),
 alert_payloads AS (SELECT *, CASE WHEN try(json_type(body)) = 'OBJECT' THEN body END AS payload FROM alert_texts),
 threshold_messages AS (
     SELECT topic, partition_id, msg_offset, broker_ts, msg_key, metric,
@@ -70,7 +79,6 @@ rule_lines AS (
     FROM (SELECT file_name, unnest(regexp_split_to_array(body, '\r?\n')[2:]) AS line FROM rule_files)
     WHERE line <> ''
 ),
-changes AS (SELECT DISTINCT * FROM rule_changes),
 last_changes AS (
     SELECT * FROM changes
     QUALIFY row_number() OVER (PARTITION BY building_id, rule_no ORDER BY changed_ts DESC, change_id DESC) = 1
@@ -82,7 +90,7 @@ all_readings AS (
         date_trunc('hour', event_ts) AS hour_start,
         event_ts::DATE AS event_date,
         coalesce(temperature > 40 OR humidity < 20 OR humidity > 80, false) AS is_breach
-    FROM readings
+    FROM utc_readings
 ),
 unique_readings AS (SELECT DISTINCT * FROM all_readings),
 timed_readings AS (SELECT * FROM unique_readings WHERE sensor_id IS NOT NULL AND event_ts IS NOT NULL),

@@ -4,7 +4,7 @@ WITH used AS (
 ), cutoffs AS (
     SELECT batch_date,
         max(max(event_us)) OVER (ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - 10000000 AS cutoff
-    FROM (SELECT DISTINCT received_ts::DATE AS batch_date FROM readings) LEFT JOIN used USING (batch_date)
+    FROM (SELECT DISTINCT received_ts::DATE AS batch_date FROM utc_readings) LEFT JOIN used USING (batch_date)
     GROUP BY batch_date
 )
 SELECT building_id, window_start, count(*) AS reading_count, avg(temperature) AS t_avg, avg(humidity) AS h_avg

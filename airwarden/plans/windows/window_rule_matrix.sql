@@ -1,6 +1,6 @@
 WITH minute_means AS (
     SELECT date_trunc('minute', event_ts) AS window_start, avg(temperature) AS t_avg, avg(humidity) AS h_avg
-    FROM readings WHERE event_ts IS NOT NULL GROUP BY ALL
+    FROM utc_readings WHERE event_ts IS NOT NULL GROUP BY ALL
 ), rules AS (
     SELECT r.rule_id, r.code, t.low AS t_low, t.high AS t_high, h.low AS h_low, h.high AS h_high
     FROM numbered_rules r

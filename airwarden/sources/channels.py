@@ -137,14 +137,21 @@ class FolderChannel:
         return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, recursiveFileLookup="true", **cap)
 
     def write(self, messages: DataFrame) -> None:
+        if self._has("_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to an appending stream, whose readers would not see these messages")
         self._stored(messages).write.mode("append").partitionBy("sent_to").parquet(self.path)
 
     def writer(self, messages: DataFrame, mode: str = "append") -> DataStreamWriter:
         """Appended messages arrive exactly once. Revisions arrive at least once, as they do on a broker."""
         if mode != "append":
             return messages.writeStream.outputMode(mode).foreachBatch(lambda batch, _: self.write(batch))
+        if self._has("sent_to=*") and not self._has("_spark_metadata"):
+            raise ValueError(f"{self.path} holds another producer's messages, which an appending stream would hide")
         return self._stored(messages).writeStream.format("parquet").partitionBy("sent_to").option("path", self.path)
 
+    def _has(self, pattern: str) -> bool:
+        return bool(Location(self.spark, self.path).find(pattern))
+
     def _prepare(self) -> None:
         location = Location(self.spark, self.path)
         if not location.exists():

@@ -101,7 +101,7 @@ class AlertSystem:
                 rules,
                 self.window_alerts,
                 self.topics.window_alerts,
-                self._progress_of("window_alerts"),
+                self._progress_of("provisional_window_alerts" if provisional else "final_window_alerts"),
                 self.windowing,
                 provisional=provisional,
             ),

@@ -115,6 +115,16 @@ def test_a_window_is_published_once_and_only_after_it_has_closed(spark, tmp_path
     assert output.read().count() == 1
 
 
+def test_a_folder_refuses_a_second_kind_of_producer(spark, tmp_path, topic):
+    send(spark, topic, (5, 45))
+    output = FolderChannel(spark, str(tmp_path / "out"))
+    system.compact_job(topic.stream(), output, "compact", str(tmp_path / "progress")).drain()
+    with pytest.raises(ValueError, match="would not see"):
+        output.write(topic.read())
+    with pytest.raises(ValueError, match="would hide"):
+        topic.writer(output.stream())
+
+
 def test_rule_files_are_taken_one_per_batch_oldest_first_and_once(spark, tmp_path):
     drop, seen = str(tmp_path / "drop"), []
     files = [(f"{name}.csv", at(day * 86400), f"header\n{day},1,2,3,4,5,text") for day, name in enumerate("cab")]

@@ -1,6 +1,7 @@
 """The wire formats. All payloads here are made up for the tests, the corrupted ones included."""
 
 import json
+import random
 import uuid
 from datetime import UTC, datetime
 
@@ -48,10 +49,45 @@ def test_a_bad_field_spoils_only_itself(spark):
     assert decoded == [(number, *expected) for number, (_, expected) in enumerate(PAYLOADS)]
 
 
+def read_with_python(payload):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def integer(value):
+        return value if type(value) is int and -(2**31) <= value < 2**31 else None
+
+    try:
+        fields = json.loads(payload.decode(), parse_constant=refuse)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return False, None, None
+    return True, integer(fields.get("temperature")), integer(fields.get("humidity"))
+
+
+def test_damaged_payloads_are_judged_as_pythons_strict_parser_judges_them(spark):
+    chance, payloads = random.Random(5), []
+    whole = [
+        b'{"id": 7, "timestamp": "1.5e9", "temperature": 41, "humidity": -50}',
+        b'{"temperature":{"a":[1,"b"]},"id":"a\\"\\u00e9,","humidity":20,"x":[{"y":"}"}],"temperature":3}',
+    ]
+    for _ in range(40_000):
+        damaged = bytearray(chance.choice(whole))
+        for _ in range(chance.choice([1, 1, 2, 3])):
+            place = chance.randrange(len(damaged))
+            noise = chance.choices(b'"\\{}[],:.e-01 \t\0\xc3', k=chance.randrange(3))
+            damaged[place : place + chance.randrange(3)] = noise
+        payloads.append(bytes(damaged))
+    messages = frame(spark, "sensor_messages", [message(n, payload) for n, payload in enumerate(payloads)])
+    decoded = wire.decode_readings(messages, "temperature", "humidity")
+    rows = rows_of(decoded, "msg_offset", "is_object", "temperature", "humidity")
+    assert [(payloads[row[0]], row) for row in rows if row[1:] != read_with_python(payloads[row[0]])] == []
+
+
 def test_filters_do_not_parse_a_payload_again(spark):
     messages = frame(spark, "sensor_messages", [message(0, "{}")]).repartition(1)
     plan = alerts.threshold_alerts(messages)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+    assert plan.count("parseJson") == 1
 
 
 def test_only_a_whole_json_string_is_unquoted(spark):
