@@ -66,7 +66,10 @@ def overall(aggregate: Callable[[Column | str], Column], value: Column | str) ->
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order per key. Keys are never null, and the order columns tell a key's rows apart."""
+    """Rows in order per key, or all in one order if there are no keys.
+
+    Keys are never null, and the order columns tell a key's rows apart.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
@@ -82,6 +85,8 @@ class Sequences:
         """
         row_count = rows.count()
         slice_rows = _slice_rows(rows, row_count)
+        if not keys:
+            rows, keys = with_computed(rows, _whole=F.lit(0)), ["_whole"]
         cuts = _find_cuts(rows, keys, order, slice_rows) if row_count > slice_rows else []
         places = list(dict.fromkeys(place for _, place in cuts))
         if distinct and len(places) < len(cuts):
@@ -101,7 +106,7 @@ class Sequences:
     @property
     def partition(self) -> tuple[str, ...]:
         """The columns that identify one slice of one key."""
-        return (*self.keys, SLICE) if self.is_cut or not self.keys else self.keys
+        return (*self.keys, SLICE) if self.is_cut else self.keys
 
     @property
     def window(self) -> WindowSpec:
@@ -180,7 +185,7 @@ def _slice_rows(rows: DataFrame, row_count: int) -> int:
 
 
 def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> list[tuple[int, str]]:

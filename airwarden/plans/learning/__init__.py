@@ -56,7 +56,7 @@ def unusual_pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_tuning_limits_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Alerts against limits that each sensor learns from the stream, following its daily cycle and slow drift."""
     work = work or scratch_folder(spark, "adaptive-limits")
-    messages = Archive(spark, data_dir).read("sensor_messages").drop("msg_key")
+    messages = Archive(spark, data_dir).spread("sensor_messages").drop("msg_key")
     loads = replay.in_order_of(f"{work}/replay", messages, F.unix_micros("broker_ts"), loads=4)
     limits = AdaptiveLimits(spark, work)
     loads.run(to_sink(limits.readings_of(loads.stream()), limits.apply, loads.progress))

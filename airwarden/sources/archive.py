@@ -63,12 +63,12 @@ class Archive:
         """The table as a stream whose whole backlog is there from the start."""
         return stream_parquet(self.spark, self.path(table), SCHEMAS[table])
 
-    def messages(self, table: str, *, streaming: bool = False) -> DataFrame:
-        """A table of raw messages for parsing, which costs far more per byte than reading does.
+    def spread(self, table: str, *, streaming: bool = False) -> DataFrame:
+        """The table for parsing or writing JSON, which costs far more per byte than reading does.
 
         A table too small to give every core a split is therefore spread over the cores first.
         """
-        messages = self.stream(table) if streaming else self.read(table)
+        rows = self.stream(table) if streaming else self.read(table)
         cores = parallelism(self.spark)
         size = Location(self.spark, self.path(table)).size()
-        return messages.repartition(cores) if _BYTES_WORTH_SPREADING < size < cores * _LEAST_SPLIT_BYTES else messages
+        return rows.repartition(cores) if _BYTES_WORTH_SPREADING < size < cores * _LEAST_SPLIT_BYTES else rows

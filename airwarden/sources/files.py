@@ -30,6 +30,9 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def is_on_local_disk(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def size(self) -> int:
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 

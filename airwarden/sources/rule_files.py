@@ -11,14 +11,14 @@ from airwarden.sources.archive import RULE_SCHEMA
 from airwarden.sources.files import Location
 
 # Every field is read as text, so that one bad number cannot take the rest of its line with it.
-_LINE_SCHEMA = f"{RULE_SCHEMA}, misshapen_line string"
+_LINE_SCHEMA = ", ".join(f"{name} string" for name in ("id", *RULE_COLUMNS[1:], "misshapen_line"))
 _CSV = {"header": "true", "escape": '"', "columnNameOfCorruptRecord": "misshapen_line"}
 
 
 def _with_file_name(lines: DataFrame) -> DataFrame:
     """Spark reports the name as it appears in a URI."""
     in_uri = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(in_uri).alias("file_name"), "*")
+    return lines.select(F.url_decode(in_uri).alias("file_name"), "*").withColumnRenamed("id", "rule_id")
 
 
 def read_rule_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:

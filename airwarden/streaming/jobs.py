@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airwarden.session import is_local, overridden, parallelism
 from airwarden.sources.channels import Channel
+from airwarden.sources.files import Location
 from airwarden.sources.table import Table
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -18,9 +19,14 @@ _STREAM_SETTINGS = {
     # Merge a sensor's rows into sessions inside each task, so that a busy sensor shuffles sessions and not rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-# The default manager starts a shell process for every rename on a local disk, which dominates a small batch.
-_LOCAL_DISK_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+_LOCAL_DISK_SETTINGS = {
+    # The default manager starts a shell process for every rename on a local disk, which dominates a small batch.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Hadoop's local file system keeps checksums of its own.
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -64,8 +70,8 @@ class Job:
             return {}
         partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), parallelism(self.spark))
         settings = {"spark.sql.shuffle.partitions": str(partitions)}
-        if self.progress.startswith(("/", "file:")) and self.spark.conf.get(_CHECKPOINT_MANAGER, None) is None:
-            settings[_CHECKPOINT_MANAGER] = _LOCAL_DISK_MANAGER
+        if Location(self.spark, self.progress).is_on_local_disk():
+            settings |= {name: self.spark.conf.get(name, value) for name, value in _LOCAL_DISK_SETTINGS.items()}
         return settings
 
 
