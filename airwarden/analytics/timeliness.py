@@ -11,6 +11,7 @@ from airwarden.functions.measures import known
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import timed_readings, unique_readings
 from airwarden.operators.sequences import Sequences, at_quantile, before
+from airwarden.operators.windows import last_window_ended_by, window_numbers
 from airwarden.settings import STANDARD_WINDOWING, Windowing
 from airwarden.sources.files import materialize
 
@@ -28,19 +29,15 @@ def _high_water_marks(arrivals: DataFrame) -> DataFrame:
     return marks.rows.select("minute", "high_water")
 
 
-def _window_numbers(windowing: Windowing, delay: Column) -> tuple[Column, Column, Column]:
-    """A reading's first and last window, and the last window that has closed. Window n starts at n slides."""
-    size, slide = windowing.size * clock.SECOND, windowing.slide * clock.SECOND
-    first = clock.period_no(clock.shifted("event_ts", -size), slide) + 1
-    last = clock.period_no("event_ts", slide)
-    closed = clock.period_no(clock.shifted("high_water", -size - delay.cast("bigint") * clock.SECOND), slide)
-    return first, last, closed
+def _last_closed_window(windowing: Windowing, delay_seconds: Column) -> Column:
+    return last_window_ended_by(clock.shifted("high_water", -delay_seconds.cast("bigint") * clock.SECOND), windowing)
 
 
 def late_readings(readings: DataFrame, windowing: Windowing = STANDARD_WINDOWING) -> DataFrame:
     """The readings that a stream with one batch per minute would drop from at least one of their windows."""
     arrivals = _with_arrival_minute(readings)
-    first, last, closed = _window_numbers(windowing, F.lit(windowing.delay))
+    first, last = window_numbers(windowing)
+    closed = _last_closed_window(windowing, F.lit(windowing.delay))
     late = join_lookup(arrivals, _high_water_marks(arrivals), "minute").where(closed >= first)
     return unique_readings(late, "sensor_id", "event_ts", "high_water").withColumns(
         {
@@ -61,7 +58,8 @@ def sweep_delays(
         .agg(F.count("*").alias("readings"))
     )
     each_delay = F.explode(F.lit(list(delays))).alias("delay_seconds")
-    first, last, closed = _window_numbers(windowing, F.col("delay_seconds"))
+    first, last = window_numbers(windowing)
+    closed = _last_closed_window(windowing, F.col("delay_seconds"))
     window_no = F.col("window_no")
 
     def readings_where(condition: Column) -> Column:

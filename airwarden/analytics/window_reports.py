@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.analytics.rules import rule_history
@@ -18,7 +18,7 @@ from airwarden.operators.bands import (
 )
 from airwarden.operators.joins import join_lookup, rules_per_page
 from airwarden.operators.readings import in_buildings, timed_readings
-from airwarden.operators.windows import building_window_means, window_means
+from airwarden.operators.windows import building_window_means, last_window_ended_by, window_means
 from airwarden.settings import BOUNDS, METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
 
@@ -57,18 +57,16 @@ def building_alerts(
     Versions are listed under each day on which they applied and the building has windows, and windows join their own
     day. A window therefore never meets the rest of a rule's history.
     """
-    size, slide = windowing.size * clock.SECOND, windowing.slide * clock.SECOND
+    size = windowing.size * clock.SECOND
     end_days = F.sequence(*(clock.period_no(clock.shifted("event_ts", step), clock.DAY) for step in (0, size)))
     sensor_days = timed_readings(readings).select("sensor_id", F.explode(end_days).alias("day")).distinct()
     days = in_buildings(sensor_days, sensors).select("building_id", "day").distinct()
 
-    def windows_ended_by(time: str) -> Column:
-        return clock.period_no(clock.shifted(time, -size), slide)
-
     is_open = F.col("valid_to").isNull()
+    sees_a_window = last_window_ended_by("valid_from", windowing) < last_window_ended_by("valid_to", windowing)
     versions = (
         rule_history(changes)
-        .where(is_open | (windows_ended_by("valid_from") < windows_ended_by("valid_to")))
+        .where(is_open | sees_a_window)
         .join(days, "building_id")
         .where(clock.period_no("valid_from", clock.DAY) <= F.col("day"))
         .where(is_open | (F.col("day") <= clock.period_no("valid_to", clock.DAY)))

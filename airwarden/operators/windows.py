@@ -32,8 +32,21 @@ def window_means(
     All sensors are pooled unless ``by`` says otherwise; ``also`` adds aggregates. Each task sums its own readings
     first, so a crowded window costs the shuffle one row per task.
     """
-    windows = readings.groupBy(*by, sliding_window(windowing))
-    return _with_means(windows.agg(F.count("*").alias("reading_count"), *measure_sums(), *also))
+    sums = readings.groupBy(*by, sliding_window(windowing)).agg(
+        F.count("*").alias("reading_count"), *measure_sums(), *also
+    )
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return sums.withColumns({**bounds, **means_of_sums()}).drop("window")
+
+
+def last_window_ended_by(time: Column | str, windowing: Windowing) -> Column:
+    """Windows are numbered by their start, in slides since the epoch."""
+    return clock.period_no(clock.shifted(time, -windowing.size * clock.SECOND), windowing.slide * clock.SECOND)
+
+
+def window_numbers(windowing: Windowing) -> tuple[Column, Column]:
+    """The first and the last window that hold ``event_ts``."""
+    return last_window_ended_by("event_ts", windowing) + 1, clock.period_no("event_ts", windowing.slide * clock.SECOND)
 
 
 def building_panes(readings: DataFrame, sensors: DataFrame, length: int) -> DataFrame:
@@ -54,10 +67,13 @@ def building_window_means(
     readings: DataFrame, sensors: DataFrame, windowing: Windowing = STANDARD_WINDOWING
 ) -> DataFrame:
     """Window means per building, counting copies once."""
-    panes = building_panes(readings, sensors, windowing.pane * clock.SECOND)
-    return _with_means(panes.groupBy("building_id", sliding_window(windowing)).agg(*added_up(*SUM_COLUMNS)))
-
-
-def _with_means(sums: DataFrame) -> DataFrame:
-    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    return sums.withColumns({**bounds, **means_of_sums()}).drop("window")
+    start = F.timestamp_micros(F.col("window_no") * (windowing.slide * clock.SECOND))
+    bounds = {"window_start": start, "window_end": clock.shifted(start, windowing.size * clock.SECOND)}
+    return (
+        building_panes(readings, sensors, windowing.pane * clock.SECOND)
+        # Unlike ``F.window``, an explode lets Spark remember that each building's rows are in one task.
+        .withColumn("window_no", F.explode(F.sequence(*window_numbers(windowing))))
+        .groupBy("building_id", "window_no")
+        .agg(*added_up(*SUM_COLUMNS))
+        .withColumns({**bounds, **means_of_sums()})
+    )

@@ -66,6 +66,12 @@ def test_short_sequences_take_one_shuffle_including_the_removal_of_copies(spark,
     assert plan_of(sensors.stuck_sensors(spark, awkward_archive)).count("Exchange") == 1
 
 
+@pytest.mark.parametrize("query", [windows.alert_episodes, tuning.suggest_rule_bounds])
+def test_nothing_is_shuffled_once_a_buildings_panes_are_together(spark, awkward_archive, query):
+    """The three shuffles remove copies, sum the panes and bring them together."""
+    assert plan_of(query(spark, awkward_archive)).count("Exchange hashpartitioning") == 3
+
+
 def test_a_large_lookup_is_broadcast_only_for_the_busy_keys(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key")
     lookup = spark.range(30_000).selectExpr("id AS key", "-id AS value")
