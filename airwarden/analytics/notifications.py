@@ -75,7 +75,7 @@ def _chain_by_doubling(outcomes: DataFrame, cooldown: int) -> DataFrame:
     node = F.struct(*_SERIES, SLICE, "leads_to")
     entries = outcomes.select(*_SERIES, "at", F.lit(True).alias("is_entry"), node.alias("node"))
     waits = outcomes.select(*_SERIES, F.col("leads_to") + cooldown, F.lit(False), node)
-    timeline = Sequences.of(entries.union(waits), _SERIES, ["at", "is_entry"], distinct=True)
+    timeline = Sequences.of(entries.union(waits), _SERIES, ["at", "is_entry"])
     entry = F.when(F.col("is_entry"), F.struct("at", "node"))
     links = timeline.scan(first_due=after(F.min, entry)).rows.where(~F.col("is_entry") & known("first_due"))
     starts = entries.groupBy(*_SERIES).agg(F.min(entry)["node"].alias("node")).select("node")

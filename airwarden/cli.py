@@ -16,8 +16,8 @@ from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Topi
 from airwarden.sources.archive import SCHEMAS, stream_parquet
 from airwarden.sources.channels import Broker
 from airwarden.sources.rule_files import read_rules
-from airwarden.streaming.jobs import DEFAULT_INTERVAL, to_console
-from airwarden.streaming.system import AlertSystem, stop_all
+from airwarden.streaming.jobs import DEFAULT_INTERVAL, stopping, to_console
+from airwarden.streaming.system import AlertSystem
 
 # Taken from the environment, so that it shows neither in the process list nor in a shell's history.
 PASSWORD_VARIABLE = "AIRWARDEN_PASSWORD"
@@ -46,10 +46,8 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
     rules = read_rules(spark, options.rules)
     spark.streams.resetTerminated()
     queries = _system(spark, options).start_alerting(rules, options.every, options.max_per_batch)
-    try:
+    with stopping(*queries):
         spark.streams.awaitAnyTermination()
-    finally:
-        stop_all(queries)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:

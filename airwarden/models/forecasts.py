@@ -37,6 +37,7 @@ def forecast_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each building's median temperature in the next hour, from its last one.
 
     A linear model learns the usual change at each hour of the day, and how fast a building returns to its own level.
+    Without different changes to learn from, the forecast is the last value.
     """
     test_from = first_hour_of_last_day(readings)
     hourly = (
@@ -67,7 +68,8 @@ def forecast_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     )
     training = examples.where((F.col("hour") < test_from) & F.col("change").isNotNull())
     test = examples.where(F.col("hour").between(test_from, test_from + 23))
-    if training.where(F.col("change") != 0).isEmpty():
+    least_change, greatest_change = training.agg(F.min("change"), F.max("change")).first()
+    if least_change == greatest_change:
         forecasts = test.withColumn("forecast", previous)
     else:
         model = LinearRegression(labelCol="change", solver="normal", regParam=1e-3, fitIntercept=False).fit(training)

@@ -81,7 +81,7 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> "Sequences":
         """Count and sample the rows to find the cuts, so pass a scan or a materialized frame.
 
-        With ``distinct``, copies are dropped within the shuffle that the windows need anyway.
+        With ``distinct``, rows at the same place are copies, and are dropped in the shuffle that the windows need.
         """
         row_count = rows.count()
         slice_rows = _slice_rows(rows, row_count)
@@ -91,12 +91,13 @@ class Sequences:
         places = list(dict.fromkeys(place for _, place in cuts))
         if distinct and len(places) < len(cuts):
             # Two cuts at one place mean a slice's worth of copies of one row. Collapse them before any shuffle.
-            rows, distinct = rows.distinct(), False
+            rows, distinct = rows.dropDuplicates([*keys, *order]), False
         key_hashes = tuple(sorted({key_hash for key_hash, _ in cuts}))
         sequences = cls(rows, tuple(keys), tuple(order), max(1, math.ceil(row_count / slice_rows)), key_hashes)
         sequences = sequences.with_rows(_with_slice_number(sequences, places))
         if distinct:
-            return sequences.with_rows(sequences.rows.repartition(*sequences.partition).distinct())
+            together = sequences.rows.repartition(*sequences.partition)
+            return sequences.with_rows(together.dropDuplicates([*sequences.partition, *order]))
         return sequences
 
     @property

@@ -12,10 +12,12 @@ from airwarden.sources.channels import Broker, FolderChannel
 from airwarden.sources.files import scratch_folder
 from airwarden.sources.table import Table
 from airwarden.streaming import system
-from airwarden.streaming.jobs import to_channel, to_table
+from airwarden.streaming.jobs import catch_up, to_channel, to_table
 
 _PREFIX = "archive"
 _TOPICS = TopicNames.with_prefix(_PREFIX)
+# A timed job fires once a minute by default. An archive has nothing more to wait for, so here it fires at once.
+_BACKLOG_INTERVAL = "100 milliseconds"
 
 
 def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def window_alerts_publish(spark: SparkSession, data_dir: str, work: str | None =
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "window-alert-messages")
     output = FolderChannel(spark, f"{work}/topics")
     messages, rules = archive.spread("sensor_messages", streaming=True), archive.read("alert_rules")
-    system.window_alert_job(messages, rules, output, _TOPICS.window_alerts, f"{work}/progress").drain()
+    job = system.window_alert_job(messages, rules, output, _TOPICS.window_alerts, f"{work}/progress")
+    catch_up(job.start(_BACKLOG_INTERVAL))
     published = wire.as_text(wire.decode_window_alerts(output.read()))
     return published.select("msg_key", "msg_value", "window_start", "t_avg", "h_avg", "code", "message")
 
@@ -113,11 +116,6 @@ def live_broker_alerting(
     else:
         in_folder = system.AlertSystem.in_folder(spark, f"{work}/topics", topics, f"{work}/progress")
         alerting = replace(in_folder, readings=FolderChannel(spark, archive.path("sensor_messages")))
-    queries = alerting.start_alerting(archive.read("alert_rules"), every="200 milliseconds")
-    try:
-        for query in queries:
-            query.processAllAvailable()
-    finally:
-        system.stop_all(queries)
+    catch_up(*alerting.start_alerting(archive.read("alert_rules"), _BACKLOG_INTERVAL))
     published = alerting.threshold_alerts.read().unionByName(alerting.window_alerts.read())
     return wire.as_text(published).select("topic", "msg_key", "msg_value")

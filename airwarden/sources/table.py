@@ -24,7 +24,8 @@ Load = int | str
 class Table:
     """``load`` names a write, such as a batch number or a date. A load that the table already holds is skipped.
 
-    ``partitions`` are values of the partition column, as Spark casts them to text.
+    Batch numbers start again with a new progress folder, so a stream's table and progress belong together.
+    ``partitions`` are values of the partition column as text. It must hold dates, numbers or plain words.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str | None = None):
@@ -64,7 +65,8 @@ class Table:
             return
         write_id = uuid.uuid4().hex
         levels = [self.partition_by, _WRITE_ID] if self.partition_by else [_WRITE_ID]
-        tagged = rows.select(*self.schema.names, F.lit(write_id).alias(_WRITE_ID))
+        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
+        tagged = rows.selectExpr(*typed, f"'{write_id}' AS {_WRITE_ID}")
         tagged.write.mode("append").partitionBy(*levels).parquet(self._root.path)
         added = self._root.find("*/" * (len(levels) - 1) + f"{_WRITE_ID}={write_id}")
         commit = {"load": load, "added": added, "retired": self._folders(partitions)}

@@ -1,6 +1,7 @@
 """Running a stream: where its rows go, where its progress is kept and when its batches fire."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,23 @@ def to_table(rows: DataFrame, table: Table, progress: str, mode: str = "append")
     return to_sink(rows, append, progress, mode)
 
 
+@contextmanager
+def stopping(*queries: StreamingQuery) -> Iterator[None]:
+    """Stop the queries when the block ends, whether or not one of them has failed."""
+    try:
+        yield
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def catch_up(*queries: StreamingQuery) -> None:
+    """Let running queries process all that has arrived, then stop them."""
+    with stopping(*queries):
+        for query in queries:
+            query.processAllAvailable()
+
+
 def compute_only(batch: DataFrame) -> None:
     """A repeated batch must still run in full, because that is what saves the stream's state."""
     batch.write.format("noop").mode("append").save()

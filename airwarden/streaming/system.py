@@ -1,7 +1,6 @@
 """The whole system for one tenant: the readings topic, both alert jobs and their topics."""
 
 import posixpath
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +11,7 @@ from airwarden import alerts
 from airwarden.functions import clock, wire
 from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, WINDOW_ALERT_ENDING, Limits, TopicNames, Windowing
 from airwarden.sources.channels import Broker, Channel, FolderChannel, KafkaChannel
-from airwarden.streaming.jobs import Job, to_channel
+from airwarden.streaming.jobs import Job, stopping, to_channel
 
 _TOTALS = ("published", "temperature_alerts", "humidity_alerts", "window_alerts")
 
@@ -110,11 +109,9 @@ class AlertSystem:
     def alert_on_backlog(self, rules: DataFrame, max_per_batch: int | None = None) -> None:
         """Run both jobs side by side over what the topic holds now. Windows that are still open alert too."""
         queries = [job.start_backlog() for job in self.alert_jobs(rules, provisional=True, max_per_batch=max_per_batch)]
-        try:
+        with stopping(*queries):
             for query in queries:
                 query.awaitTermination()
-        finally:
-            stop_all(queries)
 
     def start_alerting(self, rules: DataFrame, every: str, max_per_batch: int | None = None) -> list[StreamingQuery]:
         """Run both jobs until they are stopped. A window alerts once, after it has closed."""
@@ -140,8 +137,3 @@ class AlertSystem:
 
     def _progress_of(self, job: str) -> str:
         return posixpath.join(self.progress, job)
-
-
-def stop_all(queries: Sequence[StreamingQuery]) -> None:
-    for query in queries:
-        query.stop()

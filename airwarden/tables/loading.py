@@ -24,7 +24,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def load_daily(readings: DataFrame, apply: Callable[[DataFrame, Load], None]) -> None:
-    """Apply readings one UTC day of arrival at a time, oldest first. A load is named by its date."""
+    """Apply readings one UTC day of arrival at a time, oldest first.
+
+    A load is named by its date and applies once, so pass only days that are complete.
+    """
     days = readings.select(clock.period_no("received_ts", clock.DAY).alias("day")).distinct()
     dated = days.select("day", F.date_from_unix_date(F.col("day").cast("int")).cast("string"))
     for day, date in sorted(dated.collect()):

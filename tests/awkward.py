@@ -138,6 +138,7 @@ def _logged(chance: random.Random, entries: list[tuple]) -> list[tuple]:
 def _sensor_messages(chance: random.Random) -> list[tuple]:
     broken = [None, b"", b"\xff\xfe", b"null", b"[1]", b"{}", b'{"id": 1,', b"ERR", b'{"note": "\xc3"}']
     keys = [None, b'"a"', b"a", b'"b\\u00e9\\n"', b'"open', b"", *(f'"k{number}"'.encode() for number in range(40))]
+    topics = ["north_building_sensors", "north_building_sensors", "North_building_sensors", "_s\xfcd/\u6e29 a=%*"]
     entries = []
     for step in range(260):
         time = START_SECONDS + step * 7.5
@@ -148,7 +149,7 @@ def _sensor_messages(chance: random.Random) -> list[tuple]:
             "humidity": chance.choice([10, 19, 20, 50, 80, 81, 80.5, None, [90], True]),
         }
         value = chance.choice(broken) if chance.random() < 0.1 else json.dumps(fields, indent=chance.choice([None, 1]))
-        topic = chance.choice(["north_building_sensors", "north_building_sensors", "North_building_sensors", "plain"])
+        topic = chance.choice(topics)
         entries.append((topic, chance.choice(keys), value, step * 20))
     return _logged(chance, entries + entries[:20])
 

@@ -16,7 +16,8 @@ from airwarden.plans import learning
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import materialize
 from airwarden.tables.adaptive_limits import AdaptiveLimits
-from tests.support import START_SECONDS, assert_same_rows, at, frame, message, reading, rows_of
+from tests.awkward import awkward_tables
+from tests.support import START_SECONDS, assert_same_rows, at, frame, message, reading, rows_of, write_archive
 
 HOUR = 3600
 
@@ -77,6 +78,34 @@ def test_forecasts_beat_the_last_value_and_never_see_their_own_hour(sample):
     assert [row[4] for row in other if row[1] <= noon] == [row[4] for row in results if row[1] <= noon]
 
 
+@pytest.mark.parametrize(
+    ("query", "column", "low", "high"),
+    [
+        (learning.faulty_sensor_classifier, "fault_score", 0, 1),
+        (learning.temperature_forecast, "forecast", -(2**32), 2**32),
+        (learning.breach_early_warning, "risk", 0, 1),
+        (learning.humidity_imputation, "estimate", 0, 100),
+        (learning.climate_zones, "zone_no", 1, 4),
+    ],
+)
+def test_models_answer_every_row_of_awkward_data(spark, as_if_huge, tmp_path, query, column, low, high):
+    """Only two days of arrival are kept, so that the last one has readings to predict."""
+    tables = awkward_tables()
+    tables["readings"] = [row for row in tables["readings"] if row[-1] < at(48 * HOUR)]
+    values = rows_of(query(spark, write_archive(tmp_path, tables)), column)
+    assert values and all(low <= value <= high for (value,) in values)
+
+
+@pytest.mark.parametrize("temperatures", [(30, 31), (30, 31, 45), (30, 30, 45, 45, 20, 20)])
+def test_a_handful_of_training_hours_is_no_error(spark, temperatures):
+    rows = [reading(hour, 1, hour * HOUR, value, None) for hour, value in enumerate(temperatures)]
+    readings = frame(spark, "readings", [*rows, reading(99, 1, 30 * HOUR, 35, None)])
+    sensors = frame(spark, "sensors", [(1, 7, 0, None, None)])
+    ((forecast,),) = rows_of(forecasts.forecast_temperatures(readings, sensors), "forecast")
+    ((risk,),) = rows_of(forecasts.breach_risks(readings), "risk")
+    assert 15 <= forecast <= 55 and 0 <= risk <= 1
+
+
 def test_without_earlier_days_the_forecast_is_the_last_value(spark):
     rows = [reading(1, 1, 0, 30), reading(2, 1, 5, 34), reading(3, 1, HOUR, 36), reading(4, 1, 23 * HOUR, 31)]
     sensors = frame(spark, "sensors", [(1, 7, 0, None, None)])

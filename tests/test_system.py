@@ -4,13 +4,17 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from airwarden import alerts, cli
+from airwarden.functions import wire
+from airwarden.plans import alerting
+from airwarden.plans.catalog import sql_definition
 from airwarden.settings import TopicNames
 from airwarden.sources.channels import Broker, KafkaChannel
 from airwarden.streaming.system import AlertSystem
-from tests.support import at, reading, write_archive
+from tests.support import assert_matches_sql, at, reading, write_archive
 
 KAFKA_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -92,6 +96,15 @@ def test_running_the_system_again_adds_nothing(spark, tmp_path, capsys):
     )
 
 
+def test_the_live_jobs_publish_what_the_single_jobs_do(spark, awkward_archive):
+    live = alerting.live_broker_alerting(spark, awkward_archive)
+    is_window_alert = F.col("topic") == "archive_window_alert"
+    windows = wire.decode_window_alerts(live.where(is_window_alert))
+    assert_matches_sql(windows, awkward_archive, sql_definition(alerting.window_alerts_publish))
+    breaches = wire.decode_threshold_alerts(live).withColumnRenamed("topic", "alert_topic")
+    assert_matches_sql(breaches, awkward_archive, sql_definition(alerting.threshold_alerts_route))
+
+
 def test_looking_at_rules_and_queries(spark, awkward_archive, tmp_path, capsys):
     cli.main(["rules", "--rules", f"{awkward_archive}/alert_rules.parquet", "--probe", "50", "20"])
     assert "It's too cold" in capsys.readouterr().out
