@@ -111,7 +111,7 @@ def incidents(
     components = connected_components(_links_between(cells, reach))
     incident_of_cell = cells.join(components, "node").select(*cell_key, F.col("component").alias("incident_id"))
     return (
-        join_lookup(visits, materialize(incident_of_cell), cell_key)
+        join_lookup(visits, materialize(incident_of_cell), cell_key, skew_of=visits)
         .groupBy("incident_id", "building_id")
         .agg(
             *extent,

@@ -45,7 +45,7 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         levels = levels.unionByName(equations.groupBy("building_id").applyInPandas(_solve_levels, _LEVELS))
 
     fitted = (
-        join_lookup(used, materialize(levels), ["building_id", "hour"])
+        join_lookup(used, materialize(levels), ["building_id", "hour"], skew_of=used)
         .groupBy("sensor_id", "building_id")
         .agg(
             F.count("*").alias("hour_count"),

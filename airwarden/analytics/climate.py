@@ -52,7 +52,7 @@ def daily_quantiles(readings: DataFrame, sensors: DataFrame, rank_error: float =
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     accuracy = round(1 / rank_error)
     days = (
-        in_buildings(timed_readings(readings, *METRICS), sensors)
+        in_buildings(timed_readings(readings, *METRICS), sensors, skew_of=readings)
         .groupBy("building_id", clock.utc_date("event_ts").alias("event_date"))
         .agg(
             *(F.count(metric).alias(f"{metric}_count") for metric in METRICS),

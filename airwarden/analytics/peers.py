@@ -54,7 +54,7 @@ def correlations(readings: DataFrame, sensors: DataFrame, least_hours: int = 24)
     sizes = series.groupBy("building_id").agg(F.count("*").alias("sensors")).where(F.col("sensors") > 1)
     blocks = F.ceil(F.col("sensors") / block_size)
     tiles = (
-        join_lookup(series, sizes, "building_id")
+        join_lookup(series, sizes, "building_id", skew_of=series)
         .withColumn("block", F.pmod(F.xxhash64("sensor_id"), blocks))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .groupBy("building_id", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))

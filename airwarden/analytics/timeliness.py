@@ -38,7 +38,7 @@ def late_readings(readings: DataFrame, windowing: Windowing = STANDARD_WINDOWING
     arrivals = _with_arrival_minute(readings)
     first, last = window_numbers(windowing)
     closed = _last_closed_window(windowing, F.lit(windowing.delay))
-    late = join_lookup(arrivals, _high_water_marks(arrivals), "minute").where(closed >= first)
+    late = join_lookup(arrivals, _high_water_marks(arrivals), "minute", skew_of=arrivals).where(closed >= first)
     return unique_readings(late, "sensor_id", "event_ts", "high_water").withColumns(
         {
             "windows_missed": (F.least(closed, last) - first + 1).cast("int"),

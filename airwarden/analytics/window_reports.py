@@ -117,7 +117,8 @@ def masked_breaches(
     reported = alerting.select(F.explode(panes).alias("pane"), "metric").groupBy("pane")
     reported = materialize(reported.agg(F.collect_set("metric").alias("reported")))
     breaches = breaching_measures(timed_readings(readings, *METRICS), limits)
-    judged = join_lookup(breaches.withColumn("pane", clock.period_no("event_ts", pane)), reported, "pane", "left")
+    breaches = breaches.withColumn("pane", clock.period_no("event_ts", pane))
+    judged = join_lookup(breaches, reported, "pane", "left", skew_of=breaches)
     is_masked = ~F.array_contains("reported", F.col("metric")).eqNullSafe(True)
     return judged.groupBy("sensor_id", "metric").agg(
         F.count("*").alias("breach_count"),

@@ -61,7 +61,7 @@ def symptoms(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         return F.col(metric) - F.col(f"{metric}_around")
 
     observed = (
-        join_lookup(placed, buildings, ["building_id", "hour"], "left")
+        join_lookup(placed, buildings, ["building_id", "hour"], "left", skew_of=placed)
         .groupBy("sensor_id")
         .agg(
             *(F.avg(name).alias(name) for name in ("temperature_missing", "humidity_missing", "error_share")),

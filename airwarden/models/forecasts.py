@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airwarden.functions.measures import breaches_any
+from airwarden.functions.measures import breaches_any, known
 from airwarden.models.features import (
     clamped,
     event_hour,
@@ -18,7 +18,7 @@ from airwarden.models.features import (
     hour_of_day_flags,
     hour_start,
 )
-from airwarden.operators.readings import in_buildings, measured_readings, timed_readings
+from airwarden.operators.readings import building_readings, timed_readings
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.files import materialize
 
@@ -41,7 +41,7 @@ def forecast_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     test_from = first_hour_of_last_day(readings)
     hourly = (
-        in_buildings(measured_readings(readings, "temperature").distinct(), sensors)
+        building_readings(readings.where(known("temperature")), sensors, "temperature")
         .groupBy("building_id", event_hour())
         .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY temperature)").cast("int").alias("value"))
     )

@@ -59,7 +59,7 @@ def unusual_days(
     scale = F.greatest(F.median(F.abs(error)).over(Window.partitionBy("building_id", "signal")), F.lit(_LEAST_SCALE))
     surprise = F.col("surprise")
     days = (
-        join_lookup(departures, materialize(weather), ["hour", "signal"], "left")
+        join_lookup(departures, materialize(weather), ["hour", "signal"], "left", skew_of=departures)
         .withColumn("surprise", F.abs(error) / scale)
         .groupBy("building_id", clock.utc_date(hour_start()).alias("event_date"))
         .agg(

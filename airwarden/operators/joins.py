@@ -10,6 +10,7 @@ from airwarden.session import tunable
 
 _BROADCAST_ROWS = 2_000_000
 _BUSY_SHARE = 0.0001
+_BUSY_SAMPLE_ROWS = 1_000_000
 _RULES_PER_PAGE = 200
 
 
@@ -18,26 +19,29 @@ def _can_broadcast(lookup: DataFrame) -> bool:
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
-    """The values of a key that hold more than a ten-thousandth of the rows, so at most 10,000 of them."""
+    """The values of a key that hold more than a ten-thousandth of a sample of the rows, so about 10,000 at most."""
     keys = rows.select(key).where(known(key))
-    counts = keys.groupBy(key).count().where(F.col("count") > keys.count() * _BUSY_SHARE)
-    return [row[key] for row in counts.collect()]
+    row_count = max(keys.count(), 1)
+    sample_size = min(row_count, _BUSY_SAMPLE_ROWS)
+    counts = keys.sample(sample_size / row_count, seed=0).groupBy(key).count()
+    return [row[key] for row in counts.where(F.col("count") > sample_size * _BUSY_SHARE).collect()]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, history: DataFrame | None = None
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, skew_of: DataFrame | None = None
 ) -> DataFrame:
-    """An inner, left or semi join of many rows to a lookup table of narrow rows that grows with the estate.
+    """An inner or left join of many rows to a lookup table of narrow rows that grows with the estate.
 
-    A lookup that is counted and found small is broadcast. Beyond that size the join shuffles, except for the busy
-    values of the first key: their lookup rows are broadcast, if these are few, so that their many rows stay spread
-    out. A stream cannot be counted, so its busy values are taken from ``history`` if there is one.
+    A lookup that is counted and found small is broadcast. Beyond that size the join shuffles. If the first key may be
+    skewed, pass as ``skew_of`` a table that is cheap to scan and has the same busy values. Their lookup rows are then
+    broadcast, if these are few, so that their many rows stay spread out.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    typical = history if rows.isStreaming else rows
-    is_busy = F.col(keys[0]).isNull() | F.col(keys[0]).isin([] if typical is None else busy_keys(typical, keys[0]))
+    if skew_of is None:
+        return rows.join(lookup, keys, how)
+    is_busy = F.col(keys[0]).isNull() | F.col(keys[0]).isin(busy_keys(skew_of, keys[0]))
     for_busy = lookup.where(is_busy)
     busy = rows.where(is_busy).join(F.broadcast(for_busy) if _can_broadcast(for_busy) else for_busy, keys, how)
     return busy.unionByName(rows.where(~is_busy).join(lookup.where(~is_busy), keys, how))
@@ -57,6 +61,7 @@ def join_rules(windows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     if long_lists.isEmpty():
         return windows.join(rules, key)
     pages = F.coalesce("_pages", F.lit(1))
-    paged = join_lookup(rules, long_lists, key, "left").withColumn("_page", F.pmod(F.xxhash64(*rules.columns), pages))
+    page = F.pmod(F.xxhash64(*rules.columns), pages)
+    paged = join_lookup(rules, long_lists, key, "left", skew_of=rules).withColumn("_page", page)
     repeated = windows.join(long_lists, key, "left").withColumn("_page", F.explode(F.sequence(F.lit(0), pages - 1)))
     return repeated.drop("_pages").join(paged.drop("_pages"), [key, "_page"]).drop("_page")

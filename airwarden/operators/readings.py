@@ -26,15 +26,18 @@ def measured_readings(readings: DataFrame, *columns: str) -> DataFrame:
     return timed_readings(readings, *columns).where(known(*columns))
 
 
-def in_buildings(rows: DataFrame, sensors: DataFrame, *details: str, history: DataFrame | None = None) -> DataFrame:
-    """Add ``building_id`` and any further register columns. Rows of sensors without them are left out."""
+def in_buildings(rows: DataFrame, sensors: DataFrame, *details: str, skew_of: DataFrame | None = None) -> DataFrame:
+    """Add ``building_id`` and any further register columns. Rows of sensors without them are left out.
+
+    Unless the rows are already aggregated per sensor, ``skew_of`` should be the readings that they come from.
+    """
     register = sensors.select("sensor_id", "building_id", *details).where(known("building_id", *details))
-    return join_lookup(rows, register, "sensor_id", history=history)
+    return join_lookup(rows, register, "sensor_id", skew_of=skew_of)
 
 
 def building_readings(readings: DataFrame, sensors: DataFrame, *columns: str) -> DataFrame:
     """The named columns of each timed reading, once, with its ``building_id``."""
-    return in_buildings(timed_readings(readings, *columns).distinct(), sensors)
+    return in_buildings(timed_readings(readings, *columns).distinct(), sensors, skew_of=readings)
 
 
 def hourly_temperatures(readings: DataFrame, sensors: DataFrame) -> DataFrame:

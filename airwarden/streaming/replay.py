@@ -87,7 +87,7 @@ def in_offset_order(folder: str, messages: DataFrame, loads: int = 3) -> Replay:
     offset = F.col("msg_offset").cast("double")
     ranges = messages.groupBy("topic", "partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
     share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    ranged = join_lookup(messages, ranges, ["topic", "partition_id"])
+    ranged = join_lookup(messages, ranges, ["topic", "partition_id"], skew_of=messages)
     return Replay(folder, ranged, F.floor(share * loads), *messages.columns)
 
 

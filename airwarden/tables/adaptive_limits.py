@@ -60,7 +60,7 @@ class AdaptiveLimits:
     def apply(self, readings: DataFrame, load: Load) -> None:
         if self._learned.holds(load):
             return
-        with cached(self._with_limits(readings.distinct())) as judged:
+        with cached(self._with_limits(readings)) as judged:
             self.table.append(judged.where("measure < low_limit OR measure > high_limit"), load)
             self._learned.merge(self._hourly_sums(judged), self._faded, load)
 
@@ -91,11 +91,12 @@ class AdaptiveLimits:
         )
 
     def _with_limits(self, readings: DataFrame) -> DataFrame:
-        """One row per measure. Its limits are null while the sensor is still warming up."""
+        """One row per measure, copies left out. Its limits are null while the sensor is still warming up."""
         fit = F.struct("level", "a", "b", "deviation")
-        fits = self.fits().groupBy("sensor_id").pivot("metric", list(METRICS)).agg(F.max(fit))
+        pivoted = self.fits().groupBy("sensor_id").pivot("metric", list(METRICS)).agg(F.max(fit))
+        fits = pivoted.toDF("sensor_id", "t_fit", "h_fit")
         measures = per_metric(
-            join_lookup(readings, fits.toDF("sensor_id", "t_fit", "h_fit"), "sensor_id", "left"),
+            join_lookup(readings.distinct(), fits, "sensor_id", "left", skew_of=readings),
             measure=METRICS,
             plausible=[plausible(metric) for metric in METRICS],
             fit=["t_fit", "h_fit"],

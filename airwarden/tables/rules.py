@@ -84,6 +84,7 @@ class RuleMatches:
     def _matches(self, readings: DataFrame, changes: DataFrame, day: date) -> DataFrame:
         midnight = F.timestamp_micros(F.unix_date(F.lit(day)).cast("bigint") * clock.DAY)
         rules = current_rules(changes.drop("message").where(F.col("changed_ts") <= midnight))
-        placed = in_buildings(unique_readings(readings, "sensor_id", "batch_date", *METRICS), self._sensors)
-        paired = join_lookup(placed, rules, "building_id")
+        unique = unique_readings(readings, "sensor_id", "batch_date", *METRICS)
+        placed = in_buildings(unique, self._sensors, skew_of=readings)
+        paired = join_lookup(placed, rules, "building_id", skew_of=placed)
         return matching_metrics(paired, *METRICS, "measure").select(*self.table.schema.names)

@@ -76,7 +76,7 @@ def test_a_large_lookup_is_broadcast_only_for_the_busy_keys(spark):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, 7, nullif(id, 1)) AS key")
     lookup = spark.range(30_000).selectExpr("id AS key", "-id AS value")
     with overridden(spark, {"spark.airwarden.broadcastRows": "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        joined = join_lookup(rows, lookup, "key", "left")
+        joined = join_lookup(rows, lookup, "key", "left", skew_of=rows)
         assert plan_of(joined).count("BroadcastHashJoin") == plan_of(joined).count("SortMergeJoin") == 1
         assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
 
