@@ -1,24 +1,22 @@
 """Broker settings, the Kafka channel and the command line. Every login here is made up for the tests."""
 
 import json
-from pathlib import Path
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from airwarden import alerts, cli
 from airwarden.functions import wire
 from airwarden.plans import alerting
 from airwarden.plans.catalog import sql_definition
 from airwarden.settings import TopicNames
-from airwarden.sources.channels import Broker, KafkaChannel
+from airwarden.sources.channels import Broker
+from airwarden.streaming.jobs import catch_up
 from airwarden.streaming.system import AlertSystem
-from tests.support import assert_matches_sql, at, reading, write_archive
+from tests.stand_in_broker import sent_messages, stand_in_connector
+from tests.support import FOUR_RULES, START_SECONDS, assert_matches_sql, frame, reading, write_archive
 
-KAFKA_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
-)
 BROKER = Broker(["one:9092", "two:9092"], "SASL_SSL", "PLAIN", "someone", 'pass"wo\\rd')
 
 
@@ -53,34 +51,31 @@ def test_the_system_subscribes_to_its_prefixs_topics_from_the_earliest_offset(sp
     assert system.readings.read_options(max_per_batch=5) == {**BROKER.options(), **wanted}
 
 
-def test_the_kafka_channel_speaks_the_connectors_columns(spark, tmp_path):
-    """A data source with the connector's schema takes its place, since the tests have no broker."""
-    sent, sent_at = str(tmp_path / "sent.json"), at(0)
+@pytest.fixture
+def on_stand_in(spark, tmp_path):
+    """The system on a stand-in broker whose readings topic holds a hot reading and, later, a calm one."""
+    spark.dataSource.register(stand_in_connector())
+    payloads = [{"timestamp": START_SECONDS + time, "temperature": value} for time, value in [(5, 45), (45, 35)]]
+    (tmp_path / "site_building_sensors.log").write_text("\n".join(map(json.dumps, payloads)))
+    broker = Broker([str(tmp_path)])
+    system = AlertSystem.on_broker(spark, broker, TopicNames.with_prefix("site"), str(tmp_path / "progress"))
+    channels = ("readings", "threshold_alerts", "window_alerts")
+    return replace(system, **{name: replace(getattr(system, name), connector="StandIn") for name in channels})
 
-    class Reader(DataSourceReader):
-        def read(self, partition):
-            yield b'"key"', b'{"temperature": 41}', "site_building_sensors", 1, 2, sent_at, 0
 
-    class Writer(DataSourceWriter):
-        def write(self, rows):
-            Path(sent).write_text(json.dumps([(row.topic, row.key.decode(), json.loads(row.value)) for row in rows]))
-            return WriterCommitMessage()
+def test_a_table_goes_through_the_connectors_columns(on_stand_in, tmp_path):
+    on_stand_in.threshold_alerts.write(alerts.threshold_alerts(on_stand_in.readings.read()))
+    ((topic, key, value),) = sent_messages(tmp_path)
+    assert (topic, key, value["temperature"]) == ("site_temperature_alert", '"key"', 45)
 
-    class StandIn(DataSource):
-        def schema(self):
-            return KAFKA_SCHEMA
 
-        def reader(self, schema):
-            return Reader()
-
-        def writer(self, schema, overwrite):
-            return Writer()
-
-    spark.dataSource.register(StandIn)
-    channel = KafkaChannel(spark, BROKER, ["site_building_sensors"], connector="StandIn")
-    channel.write(alerts.threshold_alerts(channel.read()))
-    ((topic, key, value),) = json.loads(Path(sent).read_text())
-    assert (topic, key, value["temperature"]) == ("site_temperature_alert", '"key"', 41)
+def test_both_live_jobs_go_through_the_connector_in_capped_batches(spark, on_stand_in, tmp_path):
+    queries = on_stand_in.start_alerting(frame(spark, "alert_rules", FOUR_RULES), "100 milliseconds", max_per_batch=1)
+    catch_up(*queries)
+    (breach_topic, _, breach), (window_topic, _, window) = sent_messages(tmp_path)
+    assert (breach_topic, breach["incident_timestamp"]) == ("site_temperature_alert", START_SECONDS + 5)
+    assert (window_topic, window["window"]["end"]) == ("site_window_alert", "2024-01-01T00:00:30.000Z")
+    assert max(batch.numInputRows for query in queries for batch in query.recentProgress) == 1
 
 
 def test_running_the_system_again_adds_nothing(spark, tmp_path, capsys):
