@@ -36,9 +36,9 @@ def rule_files_stream(spark: SparkSession, data_dir: str, work: str | None = Non
     return read_folder(spark, f"{work}/rules", typed.schema)
 
 
-def rule_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules that would fire at a humidity of 50 and a temperature of 20."""
-    return rules.probe(Archive(spark, data_dir).read("alert_rules"), humidity=50, temperature=20)
+def rule_probe(spark: SparkSession, data_dir: str, humidity: float = 50, temperature: float = 20) -> DataFrame:
+    """The rules that would fire at one humidity and temperature."""
+    return rules.probe(Archive(spark, data_dir).read("alert_rules"), humidity, temperature)
 
 
 def rules_preview(spark: SparkSession, data_dir: str) -> DataFrame:

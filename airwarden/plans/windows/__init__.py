@@ -1,6 +1,7 @@
 """Window means and window alerts over typed readings: in batch, revised by a stream, and explained."""
 
 import logging
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from airwarden.streaming.windows import final_building_means, running_means, wit
 from airwarden.tables.window_alerts import AlertHistory, CurrentAlerts
 
 _MEANS = ("window_start", "reading_count", "t_avg", "h_avg")
+_TEN_MINUTES = Windowing(size=600, slide=300)
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +38,20 @@ def window_rule_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_reports.rule_matrix(readings, rules, Windowing(size=60, slide=60))
 
 
-def window_alerts_backfill(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Recompute the archive's alerts for ten-minute windows, into a table whose days can be rewritten."""
-    history = AlertHistory(spark, work or scratch_folder(spark, "alert-history"), Windowing(size=600, slide=300))
-    history.rebuild(*Archive(spark, data_dir).tables("readings", "alert_rules"))
+def window_alerts_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    windowing: Windowing = _TEN_MINUTES,
+    day: date | None = None,
+) -> DataFrame:
+    """Recompute window alerts over the archive into a table: all of it, or only one day's."""
+    readings, rules = Archive(spark, data_dir).tables("readings", "alert_rules")
+    history = AlertHistory(spark, work or scratch_folder(spark, "alert-history"), windowing)
+    if day is None:
+        history.rebuild(readings, rules)
+    else:
+        history.rebuild_day(readings, rules, day)
     return history.read()
 
 

@@ -20,6 +20,13 @@ _STREAM_SETTINGS = {
     # Merge a sensor's rows into sessions inside each task, so that a busy sensor shuffles sessions and not rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_CLUSTER_SETTINGS = {
+    # State per sensor or building outgrows the executors' heaps, where the default store keeps it.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _LOCAL_DISK_SETTINGS = {
     # The default manager starts a shell process for every rename on a local disk, which dominates a small batch.
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -59,21 +66,22 @@ class Job:
     def _launch(self, trigger: Mapping[str, str | bool], flush: bool) -> StreamingQuery:
         settings = {
             **_STREAM_SETTINGS,
-            **self._local_settings(),
+            **self._state_settings(),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
         }
         with overridden(self.spark, settings):
             return self.writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def _local_settings(self) -> dict[str, str]:
-        """On one machine, state partitions beyond the number of cores only add commits to every batch."""
+    def _state_settings(self) -> dict[str, str]:
         if not is_local(self.spark):
-            return {}
+            return self._unless_set(_CLUSTER_SETTINGS)
+        # On one machine, state partitions beyond the number of cores only add commits to every batch.
         partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), parallelism(self.spark))
-        settings = {"spark.sql.shuffle.partitions": str(partitions)}
-        if Location(self.spark, self.progress).is_on_local_disk():
-            settings |= {name: self.spark.conf.get(name, value) for name, value in _LOCAL_DISK_SETTINGS.items()}
-        return settings
+        on_disk = _LOCAL_DISK_SETTINGS if Location(self.spark, self.progress).is_on_local_disk() else {}
+        return {"spark.sql.shuffle.partitions": str(partitions), **self._unless_set(on_disk)}
+
+    def _unless_set(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
 
 
 def to_console(rows: DataFrame, progress: str, mode: str = "append") -> Job:

@@ -2,6 +2,7 @@
 
 import math
 from fractions import Fraction
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from airwarden.operators.joins import join_lookup
 from airwarden.operators.order_statistics import exact_quantiles
 from airwarden.operators.sequences import SLICE, Sequences, after, before, overall
 from airwarden.plans import alerting, breaches, sensors, tuning, windows
+from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources import files
-from tests.support import rows_of
+from airwarden.streaming import jobs
+from tests.support import assert_matches_sql, rows_of
 
 
 def plan_of(rows):
@@ -105,6 +108,19 @@ def test_a_scan_reads_only_the_columns_in_use(spark, awkward_archive):
     assert "PushedFilters: [IsNotNull(event_ts)]" in plan
 
 
+@pytest.mark.parametrize("query", [sensors.sensor_bursts_stream, windows.building_windows_final_stream])
+def test_on_a_cluster_stream_state_is_kept_off_the_heap(spark, awkward_archive, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(jobs, "is_local", lambda _: False)
+    assert_matches_sql(query(spark, awkward_archive, str(tmp_path)), awkward_archive, sql_definition(query))
+    assert list(tmp_path.rglob("*.changelog"))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        files.scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
 def test_scratch_space_is_the_shared_checkpoint_folder(spark):
     (file, *_) = files.materialize(spark.range(1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
