@@ -7,7 +7,7 @@ Nothing is ever deleted, so readers keep a consistent view. A table has one writ
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Load = int | str
+Combine = Callable[[DataFrame], DataFrame]
 
 
 class Table:
@@ -73,13 +74,22 @@ class Table:
         self._next_commit().write_text(json.dumps(commit))
         self._apply(commit)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load) -> None:
+    def merge(self, rows: DataFrame, combine: Combine, load: Load) -> None:
         """Store ``combine`` of the rows and what the table holds. Partitions without new rows stay as they are."""
         if self.holds(load):
             return
         touched = self.partitions_of(rows) if self.partition_by else None
         self.replace(combine(self.read(touched).unionByName(rows)), load, touched)
 
+    def upsert(self, rows: DataFrame, key: Sequence[str], combine: Combine, load: Load) -> None:
+        """Like ``merge``, for rows whose keys are mostly new: only partitions that hold one of them are rewritten."""
+        if self.holds(load):
+            return
+        candidates = self.partitions_of(rows) if self.partition_by in key and not self.is_empty() else None
+        updated = self.read(candidates).join(rows.select(*key).distinct(), list(key), "left_semi")
+        touched = self.partitions_of(updated) if self._folders(candidates) else []
+        self.replace(combine(self.read(touched).unionByName(rows)), load, touched)
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
         return [value for (value,) in values.collect()]

@@ -17,6 +17,7 @@ class ThresholdAlertLog:
     Messages of one topic under the same key are the same alert. A message without a key is an alert of its own.
     """
 
+    _KEY = ("tenant", "metric", "msg_key")
     SCHEMA = (
         "tenant string, metric string, partition_id int, msg_offset bigint, detected_at double, "
         "incident_timestamp double, measure int, deliveries bigint, msg_key binary, sent_date date"
@@ -38,29 +39,21 @@ class ThresholdAlertLog:
         judged = with_reason(wire.decode_threshold_alerts(messages), reason, "msg_value")
         with self._ledger.first_deliveries(judged, load) as fresh:
             valid = fresh.where(F.col("reason").isNull()).withColumn("deliveries", F.lit(1))
-            self._upsert(valid.select(*self.table.schema.names), load)
+            self.table.upsert(valid.select(*self.table.schema.names), self._KEY, self._first_detections, load)
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("msg_key", "sent_date")
 
-    def _upsert(self, alerts: DataFrame, load: Load) -> None:
-        """Only days that hold an earlier delivery of one of these alerts are rewritten."""
-        key = ["tenant", "metric", "msg_key"]
-        repeated = self.table.read().join(alerts.select(*key).distinct(), key, "left_semi")
-        days = [] if self.table.is_empty() else self.table.partitions_of(repeated)
-
+    def _first_detections(self, deliveries: DataFrame) -> DataFrame:
         def if_keyless(name: str) -> Column:
             return F.when(F.col("msg_key").isNull(), F.col(name)).alias(f"keyless_{name}")
 
         detection = F.struct("detected_at", "partition_id", "msg_offset", "incident_timestamp", "measure", "sent_date")
-        folded = (
-            self.table.read(days)
-            .unionByName(alerts)
-            .groupBy(*key, if_keyless("partition_id"), if_keyless("msg_offset"))
-            .agg(F.min(detection).alias("first"), F.sum("deliveries").alias("deliveries"))
+        folded = deliveries.groupBy(*self._KEY, if_keyless("partition_id"), if_keyless("msg_offset")).agg(
+            F.min(detection).alias("first"), F.sum("deliveries").alias("deliveries")
         )
-        self.table.replace(folded.select("*", "first.*"), load, days)
+        return folded.select("*", "first.*")
 
 
 class LatestWindowAlerts:

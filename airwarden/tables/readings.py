@@ -14,6 +14,7 @@ from airwarden.sources.table import Load, Table
 class CorrectedReadings:
     """One reading per sensor and instant. The one received last wins whole, its nulls included."""
 
+    _KEY = ("event_date", "sensor_id", "event_ts")
     SCHEMA = (
         "sensor_id bigint, event_ts timestamp, reading_id bigint, received_ts timestamp, temperature int, "
         "humidity int, version_count bigint, corrected boolean, event_date date"
@@ -35,18 +36,17 @@ class CorrectedReadings:
         versions = unique.where(reason.isNull()).withColumns(
             {"version_count": F.lit(1), "corrected": F.lit(False), "event_date": clock.utc_date("event_ts")}
         )
-        self.table.merge(versions, self._latest_versions, load)
+        self.table.upsert(versions, self._KEY, self._latest_versions, load)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("event_date")
 
-    @staticmethod
-    def _latest_versions(versions: DataFrame) -> DataFrame:
+    def _latest_versions(self, versions: DataFrame) -> DataFrame:
         def varies(metric: str) -> Column:
             return (F.min(metric) < F.max(metric)) | F.count(metric).between(1, F.count("*") - 1)
 
         is_corrected = F.max("corrected") | varies("temperature") | varies("humidity")
-        merged = versions.groupBy("event_date", "sensor_id", "event_ts").agg(
+        merged = versions.groupBy(*self._KEY).agg(
             F.max(F.struct("received_ts", "reading_id", *METRICS)).alias("winner"),
             F.sum("version_count").alias("version_count"),
             F.coalesce(is_corrected, F.lit(False)).alias("corrected"),

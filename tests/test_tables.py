@@ -111,6 +111,13 @@ def test_a_later_load_corrects_a_reading_and_a_rerun_continues(spark, tmp_path):
     assert rows_of(corrected.quarantine.read(), "reading_id", "reason") == [(2, "no sensor")]
 
 
+def test_a_late_reading_that_corrects_nothing_is_only_added(spark, tmp_path):
+    corrected = CorrectedReadings(spark, str(tmp_path))
+    load_daily(frame(spark, "readings", [reading(1, 1, 0), reading(2, 1, 5, received=DAY)]), corrected.apply)
+    assert corrected.table.retired_folders() == []
+    assert rows_of(corrected.read(), "reading_id", "version_count") == [(1, 1), (2, 1)]
+
+
 def test_a_load_leaves_the_days_that_it_does_not_touch(spark, tmp_path):
     summaries = HourlySummaries(spark, str(tmp_path))
     summaries.apply(frame(spark, "readings", [reading(1, 1, 0), reading(2, 1, DAY, 30)]), "first")
