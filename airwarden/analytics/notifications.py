@@ -77,9 +77,11 @@ def _chain_by_doubling(outcomes: DataFrame, cooldown: int) -> DataFrame:
     waits = outcomes.select(*_SERIES, F.col("leads_to") + cooldown, F.lit(False), node)
     timeline = Sequences.of(entries.union(waits), _SERIES, ["at", "is_entry"])
     entry = F.when(F.col("is_entry"), F.struct("at", "node"))
-    links = timeline.scan(first_due=after(F.min, entry)).rows.where(~F.col("is_entry") & known("first_due"))
+    answered = timeline.scan(first_due=after(F.min, entry)).rows.where(~F.col("is_entry") & known("first_due"))
+    # Several entries of a slice can lead to the same node, which must still have only one link.
+    links = answered.select("node", F.col("first_due.node").alias("next")).distinct()
     starts = entries.groupBy(*_SERIES).agg(F.min(entry)["node"].alias("node")).select("node")
-    notified = reachable(starts, links.select("node", F.col("first_due.node").alias("next"))).select("node.*")
+    notified = reachable(starts, links).select("node.*")
 
     earlier = Window.partitionBy(*_SERIES).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     every_slice = outcomes.select(*_SERIES, SLICE).distinct().join(notified, [*_SERIES, SLICE], "left")
