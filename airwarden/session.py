@@ -24,8 +24,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether everything runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:

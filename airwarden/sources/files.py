@@ -1,10 +1,12 @@
 """File operations on any Hadoop file system, and scratch space that survives the loss of an executor."""
 
 import atexit
+import functools
 import posixpath
 import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -30,6 +32,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, for libraries that do not know Hadoop's default."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
+
     def is_on_local_disk(self) -> bool:
         return self._file_system.getUri().getScheme() == "file"
 
@@ -81,20 +87,56 @@ def _scratch_root(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="airwarden-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    spark.sparkContext.setCheckpointDir(own_folder)
-    return spark.sparkContext.getCheckpointDir()
+    return _own_scratch_root()
+
+
+@functools.cache
+def _own_scratch_root() -> str:
+    folder = tempfile.mkdtemp(prefix="airwarden-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return Path(folder).as_uri()
 
 
-def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that a job has written, which may be none."""
     Location(spark, path).make_folder()
     return spark.read.schema(schema).parquet(path)
 
 
+class Scratch:
+    """Written copies of intermediate results, which a ``with`` block frees at its end.
+
+    Whatever outlives the block must not read them.
+    """
+
+    def __init__(self) -> None:
+        self._copies: list[Location] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._free(keep=0)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        copy = Location(spark, scratch_folder(spark, "step"))
+        self._copies.append(copy)
+        rows.write.parquet(copy.path)
+        return spark.read.schema(rows.schema).parquet(copy.path)
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state of an iteration, and free all earlier ones."""
+        state = self.materialize(rows)
+        self._free(keep=1)
+        return state
+
+    def _free(self, keep: int) -> None:
+        while len(self._copies) > keep:
+            copy = self._copies.pop(0)
+            copy._file_system.delete(copy._hadoop_path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and continue from a written copy, for results that are read several times."""
-    path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch().materialize(rows)
