@@ -101,8 +101,8 @@ def format_conversations(
     ``turns_per_part`` turns is one row, marked ``whole``. A longer one is split by turn number over many tasks, into
     rows that add up to it in the order of ``part``.
 
-    Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and a repeated row is
-    a repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
+    Null roles and texts are empty. Null turn numbers come last, ties are ordered by role and text, and a repeated row
+    is a repeated turn. Rows without a ``conv_id`` are one conversation. Other columns are ignored.
     """
     cleaned = (F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text"))
     rows = turns.select("conv_id", F.struct("conv_id").alias("conversation"), "turn", *cleaned)
@@ -122,7 +122,9 @@ def format_conversations(
     def assemble(conversations: pa.Array) -> pa.Array:
         return _assemble(conversations, template, trained_roles)
 
-    formatted = parts.select("conv_id", F.struct("page", "piece").alias("part"), "whole", assemble("turns").alias("result"))
+    formatted = parts.select(
+        "conv_id", F.struct("page", "piece").alias("part"), "whole", assemble("turns").alias("result")
+    )
     return formatted.select("conv_id", "part", "whole", "result.*")
 
 
@@ -161,7 +163,8 @@ def _assemble(conversations: pa.ListArray, template: Template, trained_roles: Se
     characters = running_total(np.column_stack([pc.utf8_length(segment) for segment in segments]).ravel())
     trained = np.flatnonzero(pc.is_in(turns.field("role"), pa.array(trained_roles, turns.field("role").type)))
     owners = owners_of(turn_bounds)[trained]
-    edges = [characters[trained * per_turn + text_segment + end] - characters[turn_bounds[owners] * per_turn] for end in (0, 1)]
+    origins = characters[turn_bounds[owners] * per_turn]
+    edges = [characters[trained * per_turn + text_segment + end] - origins for end in (0, 1)]
     spans = grouped(owners, pa.StructArray.from_arrays(edges, ["start", "end"]), len(conversations))
     return pa.StructArray.from_arrays([formatted.cast(texts.type), spans], ["text", "loss_spans"])
 

@@ -60,7 +60,9 @@ def find_contamination(
     if shard_count > 1:
         passes = (docs.select(key.alias("document"), findings(shard).alias("found")) for shard in range(1, shard_count))
         hits = functools.reduce(DataFrame.union, (materialize(_distinct_hits(found)) for found in passes))
-        more = hits.groupBy("document").agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items")))
+        more = hits.groupBy("document").agg(
+            *(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
+        )
         rows = rows.join(more, "document", "left")
         spans = _merged(F.concat(spans, F.coalesce("spans", F.array())))
         names = F.array_union(names, F.coalesce("items", F.array()))
@@ -75,7 +77,9 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
     rows = packed(docs, doc_id=F.col(id_col), text=F.col(text_col))
     return unpacked(find_contamination(rows, benchmark).where(~F.col("contaminated")))

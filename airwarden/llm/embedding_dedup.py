@@ -39,14 +39,15 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
 ) -> DataFrame:
-    """For each row its id, ``n_links``, ``component_id`` (the smallest id that links lead to) and whether it is ``kept``.
+    """For each row its id, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     Vectors link if their cosine, in double precision, is at least ``min_cosine``. The index is fitted on a sample of at
     most ``sample_values`` coordinates and holds every vector. It probes enough lists to find the share ``recall`` of
     pairs right at the threshold, and closer pairs more surely. Crowded lists are cut into tiles of ``tile_size``.
 
     Vectors that are null, empty, zero or hold a null or non-finite value link with nothing, and neither do vectors of
-    different lengths. Every row counts as a vector, so repeated rows link with each other and are kept or dropped alike.
+    different lengths. Every row counts as a vector, so repeated rows link with each other and are kept or dropped
+    alike.
     """
     vector = F.col(vector_col)
     rows = vectors.select(
@@ -57,7 +58,9 @@ def near_duplicate_vectors(
     rows = materialize(rows)
     with Scratch() as scratch:
         classes = rows.dropna(subset="digest").groupBy("digest")
-        classes = classes.agg(F.first("vector").alias("vector"), F.min("id").alias("least_id"), F.count("*").alias(GROUP_ROWS))
+        classes = classes.agg(
+            F.first("vector").alias("vector"), F.min("id").alias("least_id"), F.count("*").alias(GROUP_ROWS)
+        )
         classes = scratch.materialize(classes.withColumn("node", F.monotonically_increasing_id()))
 
         findings = vectors.sparkSession.createDataFrame([], _FINDINGS).limit(0)
@@ -68,7 +71,9 @@ def near_duplicate_vectors(
             findings = findings.union(_search(alike, quantizer, min_cosine, tile_size, scratch))
         findings = scratch.materialize(findings)
 
-        counted = classes.drop("vector").join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        counted = classes.drop("vector").join(
+            findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"
+        )
         links = findings.where("root < node").select(F.col("node").alias("high"), F.col("root").alias("low")).distinct()
         components = with_components(counted, links)
 
@@ -108,7 +113,9 @@ def _search(classes: DataFrame, quantizer: Quantizer, min_cosine: float, tile_si
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = rows.join(tiling, "list").withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
-        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))).drop(f"{own}s", f"{other}s")
+        return dealt.withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        ).drop(f"{own}s", f"{other}s")
 
     def compare(members: pa.Table, probing: pa.Table) -> pa.Table:
         return _compare(members, probing, shared, min_cosine)
@@ -136,7 +143,9 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 def _encode(quantizer: Quantizer, vectors: pa.Array) -> pa.Array:
     lists, codes, errors = quantizer.encode(_units(_matrix(vectors)))
-    return pa.StructArray.from_arrays([as_lists(lists), as_lists(codes.view(np.int8)), errors], ["lists", "codes", "error"])
+    return pa.StructArray.from_arrays(
+        [as_lists(lists), as_lists(codes.view(np.int8)), errors], ["lists", "codes", "error"]
+    )
 
 
 def _compare(members: pa.Table, queries: pa.Table, quantizer: Broadcast, min_cosine: float) -> pa.Table:
@@ -165,7 +174,9 @@ def _links(
     member_vectors, query_vectors = _scaled(_matrix(members["vector"])), _scaled(_matrix(queries["vector"]))
     member_lengths, query_lengths = np.linalg.norm(member_vectors, axis=1), np.linalg.norm(query_vectors, axis=1)
     member_nodes, query_nodes = members["node"].to_numpy(), queries["node"].to_numpy()
-    codes, probed, own_lists = _matrix(members["codes"]).view(np.uint8), _matrix(members["lists"]), queries["own_list"].to_numpy()
+    codes, probed, own_lists = _matrix(members["codes"]).view(np.uint8), _matrix(
+        members["lists"]
+    ), queries["own_list"].to_numpy()
     reach = (math.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _ROUNDING_MARGIN)[:, None] ** 2
 
     for start in range(0, len(query_nodes), _QUERIES_AT_ONCE):

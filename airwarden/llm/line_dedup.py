@@ -64,7 +64,9 @@ def remove_repeats(
     precedence = F.struct(*(part for column in ranks for part in (column.isNull(), column)))
     digests = per_text(lambda texts: _Units.of(texts, unit).digest_lists(), "array<bigint>")(text)
     with Scratch() as scratch:
-        hashed = scratch.materialize(docs.select(precedence.alias("rank"), key.alias("document"), digests.alias("units")))
+        hashed = scratch.materialize(
+            docs.select(precedence.alias("rank"), key.alias("document"), digests.alias("units"))
+        )
         repeats = materialize(_repeats(hashed, scratch))
 
     @F.arrow_udf(_CUT)
@@ -117,7 +119,9 @@ class _Units:
         in_word = characters != SPACE
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
 
-        newlines = np.bincount(np.searchsorted(starts, np.flatnonzero(original == ord("\n"))), minlength=len(starts) + 1)
+        newlines = np.bincount(
+            np.searchsorted(starts, np.flatnonzero(original == ord("\n"))), minlength=len(starts) + 1
+        )
         is_cut = newlines >= _NEWLINES_BETWEEN[unit]
         is_cut[np.searchsorted(starts, text_starts)] = True
         if unit == "sentence":
@@ -127,7 +131,9 @@ class _Units:
             is_cut[np.repeat(cuts[1:], pieces) - _LONGEST_SENTENCE_WORDS * expand(np.ones_like(pieces), pieces)] = True
         cuts = np.flatnonzero(is_cut)
         starts, ends = starts[cuts[:-1]], ends[cuts[1:] - 1]
-        return cls(characters, text_starts, starts, ends, np.diff(cuts), np.searchsorted(text_starts, starts, "right") - 1)
+        return cls(
+            characters, text_starts, starts, ends, np.diff(cuts), np.searchsorted(text_starts, starts, "right") - 1
+        )
 
     def digest_lists(self) -> pa.Array:
         is_space = self.characters == SPACE

@@ -25,7 +25,6 @@ _RANGES_PER_PARTITION = 16
 _MOST_RANGES = 500_000
 
 
-
 def word_count(text: Column) -> Column:
     """The number of runs of anything but ASCII whitespace; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
@@ -52,7 +51,7 @@ class Mix:
     cuts: DataFrame
 
     def allocation(self) -> DataFrame:
-        """For each row its id, ``source``, ``size``, ``source_size``, the source's ``target`` and the words ``taken``."""
+        """For each row its id, ``source``, ``size``, ``source_size``, ``target`` and the words ``taken``."""
         rows = self._with_cuts(self.sized)
         taken = F.col("epochs") * F.col("size") + _last_epoch_words()
         return rows.select("row.*", "source", "size", "source_size", "target", taken.alias("taken"))
@@ -62,11 +61,15 @@ class Mix:
 
         The document at which a source's budget ends has its text cut there. Documents without words do not occur.
         """
-        rows = packed(self.docs, source=F.col(self.source_col).cast("string"), key=self.key, size=word_count(F.col(self.text_col)))
+        rows = packed(
+            self.docs, source=F.col(self.source_col).cast("string"), key=self.key, size=word_count(F.col(self.text_col))
+        )
         rows = self._with_cuts(rows).withColumn("last", _last_epoch_words())
         uses = F.when(F.col("size") > 0, F.col("epochs") + (F.col("last") > 0).cast("long")).otherwise(0)
         rows = rows.withColumn("epoch", F.explode(F.when(uses > 0, F.sequence(F.lit(0), uses - 1))))
-        text, taken = F.col("row")[self.text_col], F.when(F.col("epoch") < F.col("epochs"), F.col("size")).otherwise(F.col("last"))
+        text, taken = F.col("row")[self.text_col], F.when(
+            F.col("epoch") < F.col("epochs"), F.col("size")
+        ).otherwise(F.col("last"))
         opening = F.array_join(F.slice(F.split(text, r"(?<=\S)(?=\s)"), 1, taken.cast("int")), "")
         kept = F.when(taken < F.col("size"), opening).otherwise(text)
         return unpacked(rows, **{self.text_col: kept}, epoch=F.col("epoch"), taken=taken)
@@ -96,7 +99,9 @@ def plan_mix(
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col, text_col), 1)
     source, size = F.col(source_col).cast("string"), word_count(F.col(text_col))
-    sized = materialize(docs.select(F.struct(id_col).alias("row"), source.alias("source"), key.alias("key"), size.alias("size")))
+    sized = materialize(
+        docs.select(F.struct(id_col).alias("row"), source.alias("source"), key.alias("key"), size.alias("size"))
+    )
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).take(max_sources + 1)
     if len(totals) > max_sources:
         raise ValueError(f"{source_col} holds more than {max_sources} sources")
@@ -138,7 +143,9 @@ def _cut_points(sized: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataF
     """
     rows = sized.join(F.broadcast(budgets), F.col("source").eqNullSafe(F.col("name"))).where("size > 0")
     key_range = F.floor(F.col("key") / 2.0**63 * F.col("ranges")).alias("range")
-    places = rows.groupBy("number", "rest", key_range, "key").agg(F.sum("size").alias("words"), F.count("*").alias("copies"))
+    places = rows.groupBy("number", "rest", key_range, "key").agg(
+        F.sum("size").alias("words"), F.count("*").alias("copies")
+    )
     places = scratch.materialize(places)
 
     def words_before(order: str, *partition: str) -> Column:

@@ -22,7 +22,7 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, population: int, min_cosine: float, recall: float, seed: int) -> "Quantizer":
-        """Learn from a sample in random order, with as many probes as find ``recall`` of pairs right at the threshold."""
+        """Learn from a sample in random order, with as many probes as find ``recall`` of pairs at the threshold."""
         random, points = np.random.default_rng(seed), sample.astype(np.float32)
         list_count = max(1, min(round(math.sqrt(population) / 2), len(points) // _SAMPLE_ROWS_PER_LIST))
         centroids = _k_means(points, list_count, random)
@@ -65,7 +65,9 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     starts = range(0, len(points), _ROWS_AT_ONCE)
-    return np.concatenate([_distances(points[start : start + _ROWS_AT_ONCE], centres).argmin(axis=1) for start in starts])
+    return np.concatenate(
+        [_distances(points[start : start + _ROWS_AT_ONCE], centres).argmin(axis=1) for start in starts]
+    )
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator, rounds: int = 8) -> np.ndarray:

@@ -74,7 +74,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options: int
+) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``: one with its smallest id, with all its columns."""
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
     leaders = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
@@ -115,7 +117,9 @@ def _tile_pairs(nodes: DataFrame, radius: int, tile_size: int, scratch: Scratch)
     A lane's fingerprints of one population count are dealt into as many tiles as they need, and every pair is joined on
     its right tile, so a crowded lane is spread over many tasks.
     """
-    placed = nodes.select("node", F.explode(_lanes(nodes.count(), radius)).alias("lane"), F.bit_count("node").alias("ones"))
+    placed = nodes.select(
+        "node", F.explode(_lanes(nodes.count(), radius)).alias("lane"), F.bit_count("node").alias("ones")
+    )
     sizes = scratch.materialize(placed.groupBy("lane", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
     dealt = join_lookup(placed, sizes, ["lane", "ones"]).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
     tiles = scratch.materialize(dealt.groupBy("lane", "ones", "tile").agg(F.collect_list("node").alias("right")))

@@ -110,7 +110,9 @@ def _log_count_ratios(counts: DataFrame, max_features: int, smoothing: float) ->
 
     # Each class is smoothed in proportion to its size, so that a lack of evidence means a ratio of zero.
     ratio = F.log((toxic / share + smoothing) / (clean / (1 - share) + smoothing))
-    tested = counts.select("gram", ratio.alias("ratio"), (surprise(toxic, share) + surprise(clean, 1 - share)).alias("g"))
+    tested = counts.select(
+        "gram", ratio.alias("ratio"), (surprise(toxic, share) + surprise(clean, 1 - share)).alias("g")
+    )
     chosen = tested.where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "gram").limit(max_features)
     table = chosen.toArrow().sort_by("gram")
     return table["gram"].to_numpy(), table["ratio"].to_numpy()
@@ -140,7 +142,9 @@ def _logistic_regression(
         margins = parameters[-1] + np.bincount(rows, (parameters[:-1] * scales)[features], len(labels))
         errors, offset = _sigmoid(margins) - labels, parameters - prior
         loss = (np.logaddexp(0, margins) - labels * margins).sum() + penalties @ offset**2 / 2
-        return loss, np.append(np.bincount(features, errors[rows], len(scales)) * scales, errors.sum()) + penalties * offset
+        return loss, np.append(
+            np.bincount(features, errors[rows], len(scales)) * scales, errors.sum()
+        ) + penalties * offset
 
     parameters = _minimize(loss_and_gradient, prior) if len(scales) else prior
     return parameters[:-1], float(parameters[-1])

@@ -44,6 +44,7 @@ _RECORDS = (
     "url string, record_id string, path string, offset bigint, payload binary"
 )
 _BATCH_BYTES = 8 << 20
+_HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URL_MARKS = "%/:?#[]@!$&'()*+,;="
 
 
@@ -83,9 +84,10 @@ def find_revisits(manifest: DataFrame, min_bytes: int = 1_000) -> DataFrame:
 def normalise(files: DataFrame, folder: str, revisits: DataFrame | None = None) -> DataFrame:
     """Rewrite each gzipped WARC named in ``path`` into the folder, one member per record, with a sidecar index.
 
-    Records keep their bytes, but for those listed in ``revisits``. Null and repeated paths are ignored. Returns a row per
-    file with its ``output``, its number of ``records``, and an ``error`` if it was damaged; the records before the
-    damage are kept. A file is one task, since a gzip stream cannot be split, and only one record is in memory at a time.
+    Records keep their bytes, but for those listed in ``revisits``. Null and repeated paths are ignored. Returns a row
+    per file with its ``output``, its number of ``records``, and an ``error`` if it was damaged; the records before the
+    damage are kept. A file is one task, since a gzip stream cannot be split, and only one record is in memory at a
+    time.
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
@@ -150,8 +152,7 @@ def _write_files(folder: str, date: str, file_bytes: int, pages: Iterator[dict])
                     "WARC-Payload-Digest": digest_field(sha1),
                     "Content-Type": "application/http; msgtype=response",
                 }
-                http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-                stream.write(bytes(Record.of(fields, http.encode() + payload)))
+                stream.write(bytes(Record.of(fields, _HTTP_HEADERS % len(payload) + payload)))
                 yield {
                     "path": path,
                     "number": number,
@@ -173,7 +174,9 @@ def _normalise_files(folder: str, jobs: Iterable[dict]) -> Iterator[dict]:
         output = posixpath.join(folder, f"{stem}-{hashlib.sha1(job['path'].encode()).hexdigest()[:8]}.warc.gz")
         originals = {revisit["number"]: revisit["original"] for revisit in job.get("revisits") or []}
         count, error = 0, None
-        with open_file(job["path"]) as source, create_file(output + INDEX_SUFFIX) as index, create_file(output) as archive:
+        with open_file(job["path"]) as source, create_file(
+            output + INDEX_SUFFIX
+        ) as index, create_file(output) as archive:
             try:
                 for record in parse_records(gzip.GzipFile(fileobj=source, mode="rb")):
                     _append(record.as_revisit(originals[count]) if count in originals else record, archive, index)
@@ -215,7 +218,9 @@ def _described(record: Record, payloads: bool) -> dict:
     return {
         "page_id": number("WARC-Page-ID"),
         "payload_bytes": number("WARC-Payload-Length") if is_revisit else len(payload),
-        "payload_digest": digest_as_hex(record.get("WARC-Payload-Digest")) if is_revisit else hashlib.sha1(payload).hexdigest(),
+        "payload_digest": digest_as_hex(
+            record.get("WARC-Payload-Digest")
+        ) if is_revisit else hashlib.sha1(payload).hexdigest(),
         "record_type": record.get("WARC-Type"),
         "refers_to": number("WARC-Refers-To-Page-ID"),
         "url": record.get("WARC-Target-URI"),

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vor", "pel", "din", "us", "ob", "eg")
 ODD_TEXTS = (None, "", " \t\r\n", "x", "İß 𝒜😀 \x00   end", "long " * 60_000, "z" * 300_000)
 # Names that the operators use for their own working columns and results.
-CLASHING_NAMES = ("row", "document", "score", "salt", "key", "size", "node", "repeats", "cut", "found", "guess", "a.b c")
+CLASHING_NAMES = (
+    "row", "document", "score", "salt", "key", "size", "node", "repeats", "cut", "found", "guess", "a.b c"
+)
 
 
 def words(seed: object, count: int, syllables: Sequence[str] = SYLLABLES) -> list[str]:

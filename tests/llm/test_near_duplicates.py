@@ -57,7 +57,17 @@ def test_simhash_groups_equal_brute_force(spark, max_distance, tile_size):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (" ".join(words(seed, 50)) for seed in range(3))
-    rows = [(4, first), (4, first), (4, first.upper()), (9, first), (None, first), (None, second), (4, third), (7, None), (8, "")]
+    rows = [
+        (4, first),
+        (4, first),
+        (4, first.upper()),
+        (9, first),
+        (None, first),
+        (None, second),
+        (4, third),
+        (7, None),
+        (8, ""),
+    ]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows)))
     assert keeps_clashes(kept)
     result = sorted(((row.doc_id, (row.text or "").lower()) for row in kept.collect()), key=str)
@@ -121,7 +131,9 @@ def test_recall_near_the_threshold_with_an_index_from_a_small_sample(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
-    usable = [(20, [1e300, 0.0]), (21, [1e-300, 1e-302]), (21, [1e-300, 1e-302]), (None, [5.0, 0.1]), (23, [1.0, 0.0, 0.0])]
+    usable = [
+        (20, [1e300, 0.0]), (21, [1e-300, 1e-302]), (21, [1e-300, 1e-302]), (None, [5.0, 0.1]), (23, [1.0, 0.0, 0.0])
+    ]
     vectors = with_clashes(table(spark, [*enumerate(unusable), *usable], VECTORS))
     expected = [(n, 0, n, True) for n in range(len(unusable))]
     expected += [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False), (23, 0, 23, True)]

@@ -101,7 +101,9 @@ def test_contamination_equals_brute_force(spark, shard_bytes):
     long = words("item", 30)
     items = [(10, " ".join(long)), (9, " ".join(long[15:] + ["x"])), (9, "Short É item"), (2, "x"), (None, "no id")]
     items += [(3, None), (4, "?!"), (2, "x"), (5, "long long")]
-    texts = [*ODD_TEXTS, " ".join(long[:9]), long[9], "_".join(long[3:27]).upper(), "short É item, short é item", "no ID"]
+    texts = [
+        *ODD_TEXTS, " ".join(long[:9]), long[9], "_".join(long[3:27]).upper(), "short É item, short é item", "no ID"
+    ]
     texts += [f"{prose(1, 400)} {' '.join(long)}", "pre" + " ".join(long[:10]), "short", "É item"]
     docs = with_clashes(documents(spark, [*enumerate(texts), (None, texts[9]), (9, texts[9])]))
     result = find_contamination(docs, table(spark, items, ITEMS), shard_bytes=shard_bytes)

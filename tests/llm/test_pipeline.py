@@ -38,12 +38,16 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus_dir):
     expected = CLEAN | {201: PLANTED[201], 202: f"{prose(202, 150)} "}
     assert len(first_epoch) == len({row.doc_id for row in first_epoch}) > len(expected) * 3 / 4
     assert all(expected[row.doc_id].startswith(row.text) and row.n_chars == len(row.text) for row in mix)
-    assert sum(row.taken for row in mix) == pytest.approx(1.5 * sum(len(text.split()) for text in expected.values()), abs=2)
+    assert sum(row.taken for row in mix) == pytest.approx(
+        1.5 * sum(len(text.split()) for text in expected.values()), abs=2
+    )
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
-    rows = [(n, text, None, None, None) for n, text in [*enumerate(ODD_TEXTS), *[(None, CLEAN[9])] * 2, (50, CLEAN[50])]]
+    rows = [
+        (n, text, None, None, None) for n, text in [*enumerate(ODD_TEXTS), *[(None, CLEAN[9])] * 2, (50, CLEAN[50])]
+    ]
     docs = with_clashes(table(spark, rows, DOCUMENTS))
     result = materialize(stage(spark, docs, corpus_dir))
     assert result.columns == docs.columns + (["epoch", "taken"] if name == "mixing" else [])
