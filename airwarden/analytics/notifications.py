@@ -5,6 +5,8 @@ a slice is entered, its first notification falls within one cooldown of its star
 summarised by the last notification that each such entry leads to, and these are chained from the sensor's first breach.
 """
 
+import functools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -14,7 +16,7 @@ from airwarden.functions import clock
 from airwarden.functions.measures import breaching_measures, known
 from airwarden.operators.graphs import reachable
 from airwarden.operators.readings import timed_readings
-from airwarden.operators.recurrences import STATE, Recurrence, walk, with_state
+from airwarden.operators.recurrences import STATE, Recurrence, throttled, walk, with_state
 from airwarden.operators.sequences import SLICE, Sequences, after, fits_one_slice
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.files import materialize
@@ -30,16 +32,12 @@ def throttled_notifications(
     if cooldown_seconds < 1:
         raise ValueError("the cooldown must be at least a second")
     cooldown = cooldown_seconds * clock.SECOND
-
-    def last_notified(last: int | None, at: int) -> int:
-        return at if last is None or at >= last + cooldown else last
-
     offences = breaching_measures(timed_readings(readings, *METRICS), limits).select(
         *_SERIES, F.unix_micros("event_ts").alias("at"), "reading_id", "measure"
     )
     walked = with_state(
         Sequences.of(offences, _SERIES, ["at", "reading_id"], distinct=True),
-        Recurrence(last_notified, ["at"], "bigint"),
+        Recurrence(functools.partial(throttled, cooldown), ["at", "at"], "bigint"),
         lambda cut: _last_notified_before_slices(cut, cooldown),
     )
     is_suppressed = F.coalesce(F.col("at") < F.col(STATE) + cooldown, F.lit(False))
@@ -56,14 +54,12 @@ def _last_notified_before_slices(cut: Sequences, cooldown: int) -> DataFrame:
     def summarise(piece: pd.DataFrame) -> pd.DataFrame:
         return _outcomes(piece, cooldown)
 
-    def last_notified(last: int | None, at: int, leads_to: int) -> int:
-        return leads_to if last is None or at >= last + cooldown else last
-
     slices = cut.rows.select(*cut.partition, "at").groupBy(*cut.partition)
     outcomes = materialize(slices.applyInPandas(summarise, _OUTCOMES))
     if not fits_one_slice(outcomes):
         return _chain_by_doubling(outcomes, cooldown)
-    walked = walk(outcomes, _SERIES, [SLICE, "at"], Recurrence(last_notified, ["at", "leads_to"], "bigint"))
+    last_notified = Recurrence(functools.partial(throttled, cooldown), ["at", "leads_to"], "bigint")
+    walked = walk(outcomes, _SERIES, [SLICE, "at"], last_notified)
     return walked.groupBy(*cut.partition).agg(F.min_by(STATE, "at").alias(STATE))
 
 

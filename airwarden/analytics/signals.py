@@ -1,11 +1,12 @@
 """Each sensor's readings as a signal: resampled, smoothed, and searched for jumps and flat lines."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.operators.readings import TIME_ORDER, measured_readings
-from airwarden.operators.recurrences import STATE, Recurrence, walk, with_state
+from airwarden.operators.recurrences import STATE, Recurrence, linear, walk, with_state
 from airwarden.operators.runs import runs
 from airwarden.operators.sequences import SLICE, Sequences, after, before
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
@@ -105,11 +106,13 @@ def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Lim
     The recurrence is linear, so three numbers tell how a slice ends for any level that it starts from.
     """
 
-    def smooth(level: float | None, temperature: int) -> float:
-        return float(temperature) if level is None else level + weight * (temperature - level)
+    def smooth(opens: np.ndarray, levels: np.ndarray, temperatures: np.ndarray) -> np.ndarray:
+        return linear(opens, levels, 1 - weight, weight * temperatures, temperatures)
 
-    def pass_slice(level: float | None, first: int, last: float, length: int) -> float:
-        return last if level is None else last + (1 - weight) ** length * (level - first)
+    def pass_slice(opens: np.ndarray, levels: np.ndarray, *summary: np.ndarray) -> np.ndarray:
+        first, last, length = summary
+        remembered = (1 - weight) ** length
+        return linear(opens, levels, remembered, last - remembered * first, last)
 
     previous, temperature = F.col(STATE), F.col("temperature").cast("double")
     smoothed = F.coalesce(previous + weight * (temperature - previous), temperature)

@@ -2,12 +2,11 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from airwarden.operators.sequences import Sequences
 
@@ -16,13 +15,55 @@ STATE = "state"
 
 @dataclass(frozen=True)
 class Recurrence:
-    """``step(state, *inputs)`` gives the next state. The state is ``None`` before a sequence's first row."""
+    """``kernel(opens, seeds, *inputs)`` gives the state after each row of a batch of consecutive sequences.
 
-    step: Callable[..., Any]
+    ``opens`` marks the first row of each sequence, where the masked array ``seeds`` has the state before it, if any.
+    """
+
+    kernel: Callable[..., np.ndarray]
     inputs: Sequence[str]
     state_type: str
 
 
+def linear(
+    opens: np.ndarray, seeds: np.ma.MaskedArray, factors: np.ndarray | float, offsets: np.ndarray, unseeded: np.ndarray
+) -> np.ndarray:
+    """The states of ``state * factor + offset``, or ``unseeded`` without a state. Each pass doubles the stride."""
+    entered = np.where(np.ma.getmaskarray(seeds), unseeded, seeds.filled(0) * factors + offsets)
+    factors, states, stride = np.where(opens, 0.0, factors), np.where(opens, entered, offsets), 1
+    while factors[stride:].any():
+        states[stride:] += factors[stride:] * states[:-stride]
+        factors[stride:] = factors[stride:] * factors[:-stride]
+        stride *= 2
+    return states
+
+
+def throttled(
+    wait: int, opens: np.ndarray, seeds: np.ma.MaskedArray, times: np.ndarray, outcomes: np.ndarray
+) -> np.ndarray:
+    """The states where a row passes, and its outcome becomes the state, if its time is the state plus ``wait`` or more.
+
+    Times ascend in each sequence. Every row points to the next that would pass after it; the pointers are followed from
+    each sequence's start by doubling.
+    """
+    count, starts, sequence = len(times), np.flatnonzero(opens), np.cumsum(opens) - 1
+    instants = np.unique(times)
+    places = sequence * (len(instants) + 1) + np.searchsorted(instants, times)
+
+    def first_from(sequences: np.ndarray, due: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(places, sequences * (len(instants) + 1) + np.searchsorted(instants, due))
+        return np.where(np.append(sequence, -1)[rows] == sequences, rows, count)
+
+    passes = np.zeros(count + 1, bool)
+    passes[first_from(sequence[starts], (seeds[starts] + wait).filled(np.iinfo(np.int64).min))] = True
+    following = np.append(first_from(sequence, outcomes + wait), count)
+    while (following < count).any():
+        passes[following[passes]] = True
+        following = following[following]
+    decisive = np.maximum.accumulate(np.where(passes[:count] | opens, np.arange(count), 0))
+    return np.where(passes[decisive], outcomes[decisive], seeds.filled(0)[decisive])
+
+
 def with_state(
     sequences: Sequences, recurrence: Recurrence, entry_states: Callable[[Sequences], DataFrame]
 ) -> DataFrame:
@@ -44,22 +85,19 @@ def walk(rows: DataFrame, partition: Sequence[str], order: Sequence[str], recurr
 
 def _walk_seeded(rows: DataFrame, partition: Sequence[str], order: Sequence[str], recurrence: Recurrence) -> DataFrame:
     """Replace the seeds in ``state`` by the running state. Rows stream through in batches; no group is held whole."""
-    step, inputs = recurrence.step, list(recurrence.inputs)
-    state_type = to_arrow_type(rows.schema[STATE].dataType)
+    kernel, inputs = recurrence.kernel, list(recurrence.inputs)
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = None
+        carried = None
         for batch in batches:
-            states = batch[STATE].to_pylist()
-            values = zip(*(batch[name].to_numpy().tolist() for name in inputs), strict=True)
-            opening = batch["_opens"].to_numpy(zero_copy_only=False).tolist()
-            for index, (opens, value) in enumerate(zip(opening, values, strict=True)):
-                if opens:
-                    state = states[index]
-                states[index] = state
-                state = step(state, *value)
-            result = batch.set_column(batch.schema.get_field_index(STATE), STATE, pa.array(states, state_type))
-            yield result.drop_columns("_opens")
+            opens, given = batch["_opens"].to_numpy(zero_copy_only=False).copy(), batch[STATE]
+            seeds = np.ma.array(given.fill_null(0).to_numpy(), mask=np.array(given.is_null()), copy=True)
+            if not opens[0]:
+                opens[0], seeds[0] = True, carried
+            after = kernel(opens, seeds, *(batch[name].to_numpy() for name in inputs))
+            before, carried = np.ma.where(opens, seeds, np.roll(after, 1)), after[-1]
+            states = pa.array(before.data, given.type, mask=np.ma.getmaskarray(before))
+            yield batch.set_column(batch.schema.get_field_index(STATE), STATE, states).drop_columns("_opens")
 
     opens = F.row_number().over(Window.partitionBy(*partition).orderBy(*order)) == 1
     return rows.withColumn("_opens", opens).sortWithinPartitions(*partition, *order).mapInArrow(advance, rows.schema)
