@@ -1,7 +1,7 @@
 """Matching values to the open intervals of alert rules, without pairing every value with every rule.
 
 The number line is cut into cells. A band is listed under each cell that it touches and a value lies in exactly one,
-so the range test becomes an equi-join, for which Spark broadcasts the bands while they are small and shuffles beyond.
+so the range test becomes an equi-join, which broadcasts the bands if they are measured as small and shuffles beyond.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airwarden.functions import text
 from airwarden.functions.measures import per_metric
+from airwarden.operators.joins import broadcast_if_small
 from airwarden.settings import BOUNDS, METRICS
 
 # Cells cover the usual range of both measures. Values beyond it share the outermost cell on their side.
@@ -60,7 +61,7 @@ def match_bands(values: DataFrame, bands: DataFrame, value: str, how: str = "inn
         F.col(value) > F.col("low"),
         F.col(value) < F.col("high"),
     ]
-    return values.join(listed, condition, how).drop("_metric", "_cell", "low", "high")
+    return values.join(broadcast_if_small(listed), condition, how).drop("_metric", "_cell", "low", "high")
 
 
 def metric_means(windows: DataFrame) -> DataFrame:

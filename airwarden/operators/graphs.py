@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import SLICE, Sequences
-from airwarden.sources.files import materialize
+from airwarden.sources.files import Scratch, materialize
 
 
 def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -15,13 +15,14 @@ def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
     The links must form no cycle. Each step joins them to themselves and so doubles their stride.
     """
     reached = starts
-    while True:
-        links = materialize(links)
-        further = materialize(links.join(reached, "node", "left_semi").select(F.col("next").alias("node")))
-        if further.isEmpty():
-            return reached
-        reached = reached.union(further)
-        links = links.toDF("node", "halfway").join(links.toDF("halfway", "next"), "halfway").select("node", "next")
+    with Scratch() as strides:
+        while True:
+            links = strides.advance(links)
+            further = materialize(links.join(reached, "node", "left_semi").select(F.col("next").alias("node")))
+            if further.isEmpty():
+                return reached
+            reached = reached.union(further)
+            links = links.toDF("node", "halfway").join(links.toDF("halfway", "next"), "halfway").select("node", "next")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,13 +9,27 @@ from airwarden.functions.measures import known
 from airwarden.session import tunable
 
 _BROADCAST_ROWS = 2_000_000
+_BROADCAST_BYTES = 64 << 20
+_FIELD_BYTES = 8
 _BUSY_SHARE = 0.0001
 _BUSY_SAMPLE_ROWS = 1_000_000
 _RULES_PER_PAGE = 200
 
 
 def _can_broadcast(lookup: DataFrame) -> bool:
-    return lookup.count() <= tunable(lookup.sparkSession, "broadcastRows", _BROADCAST_ROWS)
+    """Whether the lookup is measured and found small, in rows and in bytes."""
+    lengths = [
+        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind in ("string", "binary")
+    ]
+    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (1 + sum(kind.count(",") + 1 for _, kind in lookup.dtypes))))
+    count, size = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
+    spark = lookup.sparkSession
+    has_few_rows = count <= tunable(spark, "broadcastRows", _BROADCAST_ROWS)
+    return has_few_rows and (size or 0) <= tunable(spark, "broadcastBytes", _BROADCAST_BYTES)
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    return F.broadcast(lookup) if _can_broadcast(lookup) else lookup
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
@@ -32,7 +46,7 @@ def join_lookup(
 ) -> DataFrame:
     """An inner or left join of many rows to a lookup table of narrow rows that grows with the estate.
 
-    A lookup that is counted and found small is broadcast. Beyond that size the join shuffles. If the first key may be
+    A lookup that is measured and found small is broadcast. Beyond that size the join shuffles. If the first key may be
     skewed, pass as ``skew_of`` a table that is cheap to scan and has the same busy values. Their lookup rows are then
     broadcast, if these are few, so that their many rows stay spread out.
     """
@@ -43,7 +57,7 @@ def join_lookup(
         return rows.join(lookup, keys, how)
     is_busy = F.col(keys[0]).isNull() | F.col(keys[0]).isin(busy_keys(skew_of, keys[0]))
     for_busy = lookup.where(is_busy)
-    busy = rows.where(is_busy).join(F.broadcast(for_busy) if _can_broadcast(for_busy) else for_busy, keys, how)
+    busy = rows.where(is_busy).join(broadcast_if_small(for_busy), keys, how)
     return busy.unionByName(rows.where(~is_busy).join(lookup.where(~is_busy), keys, how))
 
 

@@ -17,6 +17,7 @@ from airwarden.sources.files import Location
 
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_SNAPSHOT_EVERY = 100
 
 Load = int | str
 Combine = Callable[[DataFrame], DataFrame]
@@ -70,9 +71,11 @@ class Table:
         tagged = rows.selectExpr(*typed, f"'{write_id}' AS {_WRITE_ID}")
         tagged.write.mode("append").partitionBy(*levels).parquet(self._root.path)
         added = self._root.find("*/" * (len(levels) - 1) + f"{_WRITE_ID}={write_id}")
-        commit = {"load": load, "added": added, "retired": self._folders(partitions)}
-        self._next_commit().write_text(json.dumps(commit))
-        self._apply(commit)
+        self._commit({"load": load, "added": added, "retired": self._folders(partitions)})
+
+    def clear(self) -> None:
+        """Retire all rows. The loads that brought them stay applied."""
+        self._commit({"load": None, "added": [], "retired": self._folders(None)})
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load) -> None:
         """Store ``combine`` of the rows and what the table holds. Partitions without new rows stay as they are."""
@@ -109,7 +112,18 @@ class Table:
     def _next_commit(self) -> Location:
         return self._root / f"_commits/{self._commit_count:010d}.json"
 
+    def _commit(self, commit: dict) -> None:
+        self._next_commit().write_text(json.dumps(commit))
+        self._apply(commit)
+        if self._commit_count % _SNAPSHOT_EVERY == 0:
+            state = [self._commit_count, list(self._loads), sorted(self._live), sorted(self._retired)]
+            (self._root / f"_snapshots/{self._commit_count:010d}.json").write_text(json.dumps(state))
+
     def _catch_up(self) -> None:
+        """A table is opened from its last snapshot, so only the commits since then are read."""
+        if not self._commit_count and (snapshots := self._root.find("_snapshots/*.json")):
+            self._commit_count, *sets = json.loads((self._root / snapshots[-1]).read_text())
+            self._loads, self._live, self._retired = map(set, sets)
         while (commit := self._next_commit()).exists():
             self._apply(json.loads(commit.read_text()))
 
