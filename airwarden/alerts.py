@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import wire
+from airwarden.functions.clock import SECOND, period_start
 from airwarden.functions.measures import breaching_measures
 from airwarden.operators.bands import match_windows, rule_bands
 from airwarden.operators.windows import watermarked, window_means
@@ -22,19 +23,42 @@ def window_alerts(
     windowing: Windowing = STANDARD_WINDOWING,
     run_time: datetime | None = None,
     by: Sequence[str] = (),
+    *,
+    future_clocks: bool = True,
 ) -> DataFrame:
     """An alert for each window, rule and metric whose mean over all sensors lies inside the rule's band.
 
     ``by`` names columns of the messages, such as the topic, whose values get means and alerts of their own. Every
-    alert carries the time at which the run started. A stream keeps the rules as they were at that time.
+    alert carries the time at which the run started. A stream keeps the rules as they were at that time. Without
+    ``future_clocks``, a reading that claims to be later than its arrival counts at its arrival.
     """
-    readings = wire.decode_readings(messages, "event_ts", *METRICS)
     bands = rule_bands(rules, "code", "message")
-    if messages.isStreaming:
-        readings, bands = watermarked(readings, windowing), materialize(bands)
+    means = message_means(messages, windowing, by, future_clocks=future_clocks)
+    return alerts_of_means(means, materialize(bands) if messages.isStreaming else bands, run_time, by)
+
+
+def message_means(
+    messages: DataFrame,
+    windowing: Windowing = STANDARD_WINDOWING,
+    by: Sequence[str] = (),
+    *,
+    future_clocks: bool = True,
+) -> DataFrame:
+    """The window means of raw messages; on a stream, under the watermark."""
+    readings = wire.decode_readings(messages, "event_ts", *METRICS)
+    if not future_clocks:
+        arrival = period_start("broker_ts", SECOND)
+        readings = readings.withColumn(
+            "event_ts", F.when(F.col("event_ts") > arrival, arrival).otherwise(F.col("event_ts"))
+        )
+    return window_means(watermarked(readings, windowing) if messages.isStreaming else readings, windowing, by)
+
+
+def alerts_of_means(
+    means: DataFrame, bands: DataFrame, run_time: datetime | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     started = (run_time or datetime.now(UTC)).strftime("%Y-%m-%d %H:%M:%S.%f")
-    alerts = match_windows(window_means(readings, windowing, by), bands)
-    return alerts.withColumn("run_time", F.lit(started)).select(*by, *WINDOW_ALERT_COLUMNS)
+    return match_windows(means, bands).withColumn("run_time", F.lit(started)).select(*by, *WINDOW_ALERT_COLUMNS)
 
 
 def threshold_breaches(messages: DataFrame, limits: Limits = STANDARD_LIMITS, *, fractional: bool = False) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airwarden import alerts
 from airwarden.analytics.rules import preview, probe
@@ -16,14 +16,13 @@ from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Topi
 from airwarden.sources.archive import SCHEMAS, stream_parquet
 from airwarden.sources.channels import Broker
 from airwarden.sources.rule_files import read_rules
-from airwarden.streaming.jobs import DEFAULT_INTERVAL, stopping, to_console
+from airwarden.streaming.jobs import DEFAULT_INTERVAL, print_rows, stopping, to_console
 from airwarden.streaming.system import AlertSystem
+from airwarden.tables.loading import cached
 
 # Taken from the environment, so that it shows neither in the process list nor in a shell's history.
 PASSWORD_VARIABLE = "AIRWARDEN_PASSWORD"
 
-_SHOWN_ROWS = 100
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -39,7 +38,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.input:
         system.publish(stream_parquet(spark, options.input, SCHEMAS["readings"]))
     system.alert_on_backlog(read_rules(spark, options.rules), options.max_per_batch)
-    system.daily_totals().orderBy("event_date").show(_SHOWN_ROWS, truncate=False)
+    _show(system.daily_totals().orderBy("event_date"))
 
 
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,8 +58,13 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> None:
     rules = read_rules(spark, options.rules)
-    shown = probe(rules, *options.probe) if options.probe else preview(rules)
-    shown.show(_SHOWN_ROWS, truncate=False)
+    _show(probe(rules, *options.probe) if options.probe else preview(rules))
+
+
+def _show(report: DataFrame) -> None:
+    """All rows of a report that has one per day or rule."""
+    with cached(report):
+        report.show(max(report.count(), 1), truncate=False)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -71,7 +75,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(truncate=False)
+        print_rows(result)
 
 
 def _system(spark: SparkSession, options: argparse.Namespace) -> AlertSystem:
@@ -80,13 +84,16 @@ def _system(spark: SparkSession, options: argparse.Namespace) -> AlertSystem:
     if options.servers:
         login = options.security_protocol, options.sasl_mechanism, options.username, os.environ.get(PASSWORD_VARIABLE)
         broker = Broker(options.servers.split(","), *login)
-        system = AlertSystem.on_broker(spark, broker, topics, options.progress)
+        given = {"startingOffsets": options.starting_offsets, "minPartitions": options.min_partitions}
+        source_options = {name: str(value) for name, value in given.items() if value is not None}
+        system = AlertSystem.on_broker(spark, broker, topics, options.progress, source_options)
     else:
         system = AlertSystem.in_folder(spark, options.output, topics, options.progress)
     return replace(
         system,
         limits=Limits(options.hot, options.dry, options.wet),
         windowing=Windowing(options.window, options.slide, options.delay),
+        fractional=options.fractional,
     )
 
 
@@ -115,7 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the archive's folder")
     query.add_argument("--work", help="a folder for the job's tables and progress, from which a rerun continues")
-    query.add_argument("--output", help="a new folder for the result as Parquet; otherwise the first rows are shown")
+    query.add_argument("--output", help="a new folder for the result as Parquet; otherwise all its rows are printed")
     query.set_defaults(command=_query)
 
     commands.add_parser("list", help="list the named queries").set_defaults(command=None)
@@ -136,7 +143,10 @@ def _system_options() -> argparse.ArgumentParser:
     options.add_argument("--security-protocol", default="PLAINTEXT")
     options.add_argument("--sasl-mechanism", default="PLAIN")
     options.add_argument("--username", help=f"the password is read from {PASSWORD_VARIABLE}")
+    options.add_argument("--starting-offsets", help="where a first run starts: earliest, latest, or offsets as JSON")
+    options.add_argument("--min-partitions", type=int, help="read the broker's partitions in at least this many tasks")
 
+    options.add_argument("--fractional", action="store_true", help="let measures such as 40.5 raise threshold alerts")
     options.add_argument("--hot", type=float, default=STANDARD_LIMITS.hot, help="alert above this temperature")
     options.add_argument("--dry", type=float, default=STANDARD_LIMITS.dry, help="alert below this humidity")
     options.add_argument("--wet", type=float, default=STANDARD_LIMITS.wet, help="alert above this humidity")

@@ -4,6 +4,8 @@ Payload schemas declare their leaves as VARIANT, which keeps each value's JSON k
 one kind each, so ``41``, ``41.0`` and ``"41"`` stay apart, and of a repeated field the last one counts.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from airwarden.functions import text
 from airwarden.functions.computed import with_computed
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "__end_of_payload__"
+# Random, so that no sender can write it.
+_END_MARK = f"end_{uuid.uuid4().hex}"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 

@@ -128,15 +128,18 @@ def encode_threshold_alerts(breaches: DataFrame, detected_at: Column) -> DataFra
     )
 
 
-def decode_threshold_alerts(messages: DataFrame) -> DataFrame:
+def decode_threshold_alerts(messages: DataFrame, *, fractional: bool = False) -> DataFrame:
     """The messages of temperature and humidity alert topics, with their fields.
 
     Adds ``tenant`` and ``metric`` from the topic's name, and ``is_object``, ``detected_at``, ``incident_timestamp``
-    and ``measure`` from the payload.
+    and ``measure`` from the payload. The measure must be an integer unless ``fractional``.
     """
     topic = F.col("topic")
     is_temperature = topic.endswith(TEMPERATURE_ALERT_ENDING)
     alerts = messages.where(is_temperature | topic.endswith(HUMIDITY_ALERT_ENDING))
+    measure = F.when(is_temperature, _field("temperature")).otherwise(_field("humidity"))
+    # JSON has no infinite number, so one is written as text.
+    any_number = F.coalesce(json_number(measure), json_string(measure).try_cast("double"))
     return with_computed(
         with_payload(alerts, THRESHOLD_ALERT_PAYLOAD),
         tenant=_without_ending(topic, TEMPERATURE_ALERT_ENDING, HUMIDITY_ALERT_ENDING),
@@ -144,7 +147,7 @@ def decode_threshold_alerts(messages: DataFrame) -> DataFrame:
         is_object=F.col("payload").isNotNull(),
         detected_at=json_number(_field("timestamp")),
         incident_timestamp=json_number(_field("incident_timestamp")),
-        measure=json_integer(F.when(is_temperature, _field("temperature")).otherwise(_field("humidity"))),
+        measure=any_number if fractional else json_integer(measure),
     ).drop("payload")
 
 

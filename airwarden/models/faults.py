@@ -1,6 +1,7 @@
 """Learning from technicians' verdicts which sensors are faulty."""
 
 import math
+import uuid
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -14,12 +15,13 @@ from airwarden.models.features import clamped, event_hour, feature_vector, plaus
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import timed_readings
 from airwarden.settings import METRICS
-from airwarden.sources.files import materialize
+from airwarden.sources.files import Location, materialize
 
 SYMPTOMS = (
     "temperature_missing",
     "humidity_missing",
     "error_share",
+    "bad_clock_share",
     "stuck_share",
     "temperature_jitter",
     "humidity_jitter",
@@ -32,22 +34,26 @@ SYMPTOMS = (
 
 _HOLD_OUT_EVERY = 4
 _EXAMPLES_PER_TASK = 200_000
-# A restarted clock puts readings in 1970, which would flatten every trend.
+# A restarted clock puts readings in 1970, which would flatten every trend. They count at their arrival instead.
 _CLOCK_TRUSTED_FOR = 30 * clock.DAY
 
 
 def symptoms(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """One row per listed sensor, with the signs of each known fault: lost values, sticking, jitter and drift."""
-    is_timely = F.abs(clock.micros_between("event_ts", "received_ts")) < _CLOCK_TRUSTED_FOR
+    is_off = F.abs(clock.micros_between("event_ts", "received_ts")) >= _CLOCK_TRUSTED_FOR
+    timed = {
+        "event_ts": F.when(is_off, F.col("received_ts")).otherwise(F.col("event_ts")), "bad_clock": is_off.cast("int")
+    }
     is_error = [F.col(metric).isNotNull() & plausible(metric).isNull() for metric in METRICS]
     hourly = (
-        timed_readings(readings.where(is_timely), *METRICS)
+        timed_readings(readings.withColumns(timed), *METRICS, "bad_clock")
         .distinct()
         .groupBy("sensor_id", event_hour())
         .agg(
             *(F.avg(plausible(metric)).alias(metric) for metric in METRICS),
             *(F.avg(F.col(metric).isNull().cast("int")).alias(f"{metric}_missing") for metric in METRICS),
             F.avg((is_error[0] | is_error[1]).cast("int")).alias("error_share"),
+            F.avg("bad_clock").alias("bad_clock_share"),
         )
     )
     timeline = Window.partitionBy("sensor_id").orderBy("hour")
@@ -65,6 +71,7 @@ def symptoms(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         .groupBy("sensor_id")
         .agg(
             *(F.avg(name).alias(name) for name in ("temperature_missing", "humidity_missing", "error_share")),
+            F.avg("bad_clock_share").alias("bad_clock_share"),
             F.avg(((F.col("temperature_step") == 0) & (F.col("humidity_step") == 0)).cast("int")).alias("stuck_share"),
             *(F.avg(clamped(F.abs(f"{metric}_step"), 0, 20)).alias(f"{metric}_jitter") for metric in METRICS),
             *(F.abs(F.regr_slope(gap(metric), F.col("hour") / 24)).alias(f"{metric}_drift") for metric in METRICS),
@@ -97,6 +104,19 @@ def train(examples: DataFrame) -> RandomForestClassificationModel | None:
     return forest.fit(_with_features(arranged).select("features", F.col("label").cast("double")))
 
 
+def saved_or_trained(path: str, examples: DataFrame) -> RandomForestClassificationModel | None:
+    """The model saved at the path, or else a new one, which is then saved there in one step."""
+    saved = Location(examples.sparkSession, path)
+    if saved.exists():
+        return RandomForestClassificationModel.load(path)
+    model = train(examples)
+    if model is not None:
+        draft = Location(examples.sparkSession, f"{path}-draft-{uuid.uuid4().hex}")
+        model.save(draft.path)
+        draft.move_to(saved)
+    return model
+
+
 def score(model: RandomForestClassificationModel | None, sensors: DataFrame) -> DataFrame:
     """Add ``fault_score`` to rows of symptoms. Without a model all sensors score the same."""
     if model is None:

@@ -31,20 +31,30 @@ def unusual_days(
     temperatures disagree. Its normal day is each signal's median at each hour of the day. What all buildings share in
     an hour is weather and is taken out. The rest, in units of the building's own usual error, is the surprise, and a
     day's ``score`` is its root mean square. The ``peak`` columns show where the day strayed most.
+
+    A day on which any reading broke a limit is left out, since the threshold job reports it. A day with fewer than
+    ``least_hours`` hours that have a normal value from ``least_days`` days is listed without rank and score.
     """
-    hours = (
+    hours = materialize(
         timed_readings(readings, *METRICS)
         .distinct()
         .groupBy("sensor_id", event_hour())
-        .agg(*(F.avg(plausible(metric)).alias(metric) for metric in METRICS))
+        .agg(
+            *(F.avg(plausible(metric)).alias(metric) for metric in METRICS), F.max(breaches_any(limits)).alias("caught")
+        )
         .transform(in_buildings, sensors)
         .groupBy("building_id", "hour")
-        .agg(*(F.avg(metric).alias(metric) for metric in METRICS), F.stddev("temperature").alias("disagreement"))
-        .withColumn("is_caught", breaches_any(limits))
+        .agg(
+            *(F.avg(metric).alias(metric) for metric in METRICS),
+            F.stddev("temperature").alias("disagreement"),
+            F.max("caught").alias("caught"),
+        )
     )
+    day = ["building_id", clock.utc_date(hour_start()).alias("event_date")]
+    quiet_days = hours.groupBy(*day).agg(F.max("caught").alias("caught")).where("NOT caught").drop("caught")
     same_time_of_day = Window.partitionBy("building_id", "signal", F.pmod("hour", F.lit(24)))
     departures = materialize(
-        hours.unpivot(["building_id", "hour", "is_caught"], list(_SIGNALS), "signal", "value")
+        hours.unpivot(["building_id", "hour"], list(_SIGNALS), "signal", "value")
         .where(known("value"))
         .withColumns({"usual": F.median("value").over(same_time_of_day), "days": F.count("*").over(same_time_of_day)})
         .where(F.col("days") >= least_days)
@@ -61,16 +71,17 @@ def unusual_days(
     days = (
         join_lookup(departures, materialize(weather), ["hour", "signal"], "left", skew_of=departures)
         .withColumn("surprise", F.abs(error) / scale)
-        .groupBy("building_id", clock.utc_date(hour_start()).alias("event_date"))
+        .groupBy(*day)
         .agg(
             F.count_distinct("hour").alias("hour_count"),
             F.round(F.sqrt(F.avg(surprise * surprise)), 6).alias("score"),
             F.max(F.struct(surprise, hour_start(), "signal", "value", "usual")).alias("peak"),
-            F.max("is_caught").alias("is_caught"),
         )
-        .where(~F.col("is_caught") & (F.col("hour_count") >= least_hours))
+        .where(F.col("hour_count") >= least_hours)
+        .join(quiet_days, ["building_id", "event_date"])
         .withColumn("ordinariness", -F.col("score"))
     )
     ranked = Sequences.of(materialize(days), [], ["ordinariness", "building_id", "event_date"]).ranked()
     peak = (F.col(f"peak.{name}").alias(f"peak_{name}") for name in ("hour_start", "signal", "value", "usual"))
-    return ranked.rows.select("rank", "building_id", "event_date", "hour_count", "score", *peak)
+    scored = quiet_days.join(ranked.rows, ["building_id", "event_date"], "left")
+    return scored.select("rank", "building_id", "event_date", "hour_count", "score", *peak)

@@ -23,13 +23,13 @@ _BACKLOG_INTERVAL = "100 milliseconds"
 def window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window alerts from a captured topic in one batch, with the same code that the stream runs."""
     archive = Archive(spark, data_dir)
-    return alerts.window_alerts(archive.spread("sensor_messages"), archive.read("alert_rules")).drop("run_time")
+    return alerts.window_alerts(archive.read("sensor_messages"), archive.read("alert_rules")).drop("run_time")
 
 
 def window_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """The main job: alert wherever a sliding one-minute mean of the raw stream falls inside a rule's band."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "window-alerts")
-    raised = alerts.window_alerts(archive.spread("sensor_messages", streaming=True), archive.read("alert_rules"))
+    raised = alerts.window_alerts(archive.stream("sensor_messages", work), archive.read("alert_rules"))
     table = Table(spark, f"{work}/alerts", raised.schema)
     to_table(raised, table, f"{work}/progress", "update").drain(flush=False)
     return table.read()
@@ -39,7 +39,7 @@ def window_alerts_publish(spark: SparkSession, data_dir: str, work: str | None =
     """Publish each closed window's alerts once, as keyed JSON messages."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "window-alert-messages")
     output = FolderChannel(spark, f"{work}/topics")
-    messages, rules = archive.spread("sensor_messages", streaming=True), archive.read("alert_rules")
+    messages, rules = archive.stream("sensor_messages", work), archive.read("alert_rules")
     job = system.window_alert_job(messages, rules, output, _TOPICS.window_alerts, f"{work}/progress")
     catch_up(job.start(_BACKLOG_INTERVAL))
     published = wire.as_text(wire.decode_window_alerts(output.read()))
@@ -50,7 +50,7 @@ def tenant_window_alerts(spark: SparkSession, data_dir: str, work: str | None =
     """Serve all tenants from one stream, each with its own window means and its own alert topic."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "tenant-alerts")
     output = FolderChannel(spark, f"{work}/topics")
-    messages, rules = archive.spread("sensor_messages", streaming=True), archive.read("alert_rules")
+    messages, rules = archive.stream("sensor_messages", work), archive.read("alert_rules")
     system.tenant_alert_job(messages, rules, output, f"{work}/progress").drain()
     return wire.decode_window_alerts(output.read()).select("topic", "window_start", "t_avg", "h_avg", "code", "message")
 
@@ -59,7 +59,7 @@ def threshold_alerts_route(spark: SparkSession, data_dir: str, work: str | None
     """Route each reading beyond the limits to its metric's alert topic, under the reading's key."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "threshold-alerts")
     output = FolderChannel(spark, f"{work}/topics")
-    raised = alerts.threshold_alerts(archive.spread("sensor_messages", streaming=True))
+    raised = alerts.threshold_alerts(archive.stream("sensor_messages", work))
     to_channel(raised, output, f"{work}/progress").drain()
     routed = wire.as_text(wire.decode_threshold_alerts(output.read())).withColumnRenamed("topic", "alert_topic")
     return routed.select("alert_topic", "msg_key", "msg_value", "incident_timestamp", "measure")
@@ -67,14 +67,14 @@ def threshold_alerts_route(spark: SparkSession, data_dir: str, work: str | None
 
 def fractional_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaches in feeds that send fractional measures, which the integer schema would miss."""
-    found = alerts.threshold_breaches(Archive(spark, data_dir).spread("sensor_messages"), fractional=True)
+    found = alerts.threshold_breaches(Archive(spark, data_dir).read("sensor_messages"), fractional=True)
     return found.select(*wire.POSITION, "sensor_id", "metric", "measure")
 
 
 def readings_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a table of readings in the sensors' wire format, and decode what was published."""
     output = FolderChannel(spark, scratch_folder(spark, "published-readings"))
-    system.publish_readings(Archive(spark, data_dir).spread("readings"), output, _TOPICS.readings)
+    system.publish_readings(Archive(spark, data_dir).read("readings"), output, _TOPICS.readings)
     published = wire.as_text(wire.decode_readings(output.read(), "sensor_id", "exact_ts", *METRICS))
     timed = published.withColumnRenamed("exact_ts", "event_ts")
     return timed.select("topic", "msg_key", "msg_value", "sensor_id", "event_ts", *METRICS)
@@ -84,7 +84,7 @@ def compact_messages_publish(spark: SparkSession, data_dir: str, work: str | Non
     """Republish the readings stream with only temperature and humidity, under the original keys."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "compact-messages")
     output = FolderChannel(spark, f"{work}/topics")
-    messages = archive.spread("sensor_messages", streaming=True)
+    messages = archive.stream("sensor_messages", work)
     system.compact_job(messages, output, f"{_PREFIX}_compact", f"{work}/progress").drain()
     return wire.as_text(output.read()).select("msg_key", "msg_value")
 
@@ -93,11 +93,25 @@ def publish_and_alert(spark: SparkSession, data_dir: str, work: str | None = Non
     """Publish the archive's readings, run both alert jobs on that topic, and total each day."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "system")
     alerting = system.AlertSystem.in_folder(spark, f"{work}/topics", _TOPICS, f"{work}/progress")
-    alerting.publish(archive.spread("readings", streaming=True))
+    alerting.publish(archive.stream("readings", work))
     alerting.alert_on_backlog(archive.read("alert_rules"))
     return alerting.daily_totals()
 
 
+def fractional_alert_system(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Run both alert jobs on the raw topics with fractional measures switched on, and report each day's alerts."""
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "fractional-system")
+    alerting = replace(_on_captured_messages(archive, _TOPICS, work), fractional=True)
+    alerting.alert_on_backlog(archive.read("alert_rules"))
+    return alerting.daily_alerts()
+
+
+def _on_captured_messages(archive: Archive, topics: TopicNames, work: str) -> system.AlertSystem:
+    archive.require_same_file("sensor_messages", work)
+    in_folder = system.AlertSystem.in_folder(archive.spark, f"{work}/topics", topics, f"{work}/progress")
+    return replace(in_folder, readings=FolderChannel(archive.spark, archive.path("sensor_messages")))
+
+
 def live_broker_alerting(
     spark: SparkSession,
     data_dir: str,
@@ -114,8 +128,7 @@ def live_broker_alerting(
     if broker:
         alerting = system.AlertSystem.on_broker(spark, broker, topics, f"{work}/progress")
     else:
-        in_folder = system.AlertSystem.in_folder(spark, f"{work}/topics", topics, f"{work}/progress")
-        alerting = replace(in_folder, readings=FolderChannel(spark, archive.path("sensor_messages")))
+        alerting = _on_captured_messages(archive, topics, work)
     catch_up(*alerting.start_alerting(archive.read("alert_rules"), _BACKLOG_INTERVAL))
     published = alerting.threshold_alerts.read().unionByName(alerting.window_alerts.read())
     return wire.as_text(published).select("topic", "msg_key", "msg_value")

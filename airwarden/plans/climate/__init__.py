@@ -5,21 +5,27 @@ from pyspark.sql import DataFrame, SparkSession
 from airwarden.analytics import climate, signals
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import scratch_folder
-from airwarden.tables.loading import load_daily
+from airwarden.streaming import replay
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
 
 
 def readings_corrections_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge daily loads into one reading per sensor and instant, letting resent readings correct earlier ones."""
-    corrected = CorrectedReadings(spark, work or scratch_folder(spark, "corrected-readings"))
-    load_daily(Archive(spark, data_dir).read("readings"), corrected.apply)
+    work = work or scratch_folder(spark, "corrected-readings")
+    corrected = CorrectedReadings(spark, work)
+    replay.by_arrival_day(
+        f"{work}/replay", Archive(spark, data_dir).read("readings"), distinct=True
+    ).feed(corrected.apply)
     return corrected.read()
 
 
 def hourly_rollup_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge daily loads into an hourly summary per sensor, so that late readings correct old hours."""
-    summaries = HourlySummaries(spark, work or scratch_folder(spark, "hourly-summaries"))
-    load_daily(Archive(spark, data_dir).read("readings"), summaries.apply)
+    work = work or scratch_folder(spark, "hourly-summaries")
+    summaries = HourlySummaries(spark, f"{work}/summaries")
+    replay.by_arrival_day(
+        f"{work}/replay", Archive(spark, data_dir).read("readings"), distinct=True
+    ).feed(summaries.apply)
     return summaries.read()
 
 

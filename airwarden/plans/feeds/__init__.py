@@ -19,7 +19,7 @@ from airwarden.tables.messages import DistinctMessages, IngestedReadings
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages as readable text with the broker's metadata, for inspection and export."""
-    return wire.decode_envelopes(Archive(spark, data_dir).spread("sensor_messages"))
+    return wire.decode_envelopes(Archive(spark, data_dir).read("sensor_messages"))
 
 
 def topic_replay_capped(
@@ -29,14 +29,14 @@ def topic_replay_capped(
     work = work or scratch_folder(spark, "capped-replay")
     messages = Archive(spark, data_dir).read("sensor_messages")
     cap = cap or max(5, math.ceil(messages.select(*wire.POSITION).distinct().count() / 8))
-    value_bytes = F.length("msg_value").alias("value_bytes")
-    delivered = replay.capped_stream(f"{work}/log", messages, cap).select(*wire.POSITION, "broker_ts", value_bytes)
+    loads = replay.capped(f"{work}/replay", messages, cap)
+    delivered = loads.stream().select(*wire.POSITION, "broker_ts", F.length("msg_value").alias("value_bytes"))
     table = Table(spark, f"{work}/delivered", delivered.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
 
     def record(batch: DataFrame, batch_no: int) -> None:
         table.append(batch.withColumn("batch_no", F.lit(batch_no)), batch_no)
 
-    to_sink(delivered, record, f"{work}/progress").drain()
+    loads.run(to_sink(delivered, record, loads.progress))
     return table.read()
 
 
@@ -44,7 +44,7 @@ def readings_ingest(spark: SparkSession, data_dir: str, work: str | None = None)
     """Decode the raw stream into a typed table, with a quarantine for unusable messages."""
     work = work or scratch_folder(spark, "ingest")
     ingested = IngestedReadings(spark, work)
-    messages = Archive(spark, data_dir).spread("sensor_messages", streaming=True)
+    messages = Archive(spark, data_dir).stream("sensor_messages", work)
     to_sink(messages, ingested.apply, f"{work}/progress").drain()
     return ingested.read()
 
@@ -60,7 +60,7 @@ def message_dedup_stream(spark: SparkSession, data_dir: str, work: str | None =
 
 def payload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour, the messages and fields that decoding would silently turn into nulls."""
-    return feed_health.payload_quality(Archive(spark, data_dir).spread("sensor_messages"))
+    return feed_health.payload_quality(Archive(spark, data_dir).read("sensor_messages"))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,19 +77,19 @@ def topic_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def retry_alert_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window alerts that retries and re-reads cause or hide, which shows whether removing them is worth it."""
     archive = Archive(spark, data_dir)
-    return window_reports.alerts_changed_by_retries(archive.spread("sensor_messages"), archive.read("alert_rules"))
+    return window_reports.alerts_changed_by_retries(archive.read("sensor_messages"), archive.read("alert_rules"))
 
 
 def approx_chatty_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The few sensors that flood the raw topics and so dominate the pooled means."""
-    return feed_health.chatty_sensors(Archive(spark, data_dir).spread("sensor_messages"))
+    return feed_health.chatty_sensors(Archive(spark, data_dir).read("sensor_messages"))
 
 
 def threshold_alerts_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Consume the temperature and humidity alert topics into one table, folding alerts that were raised again."""
     work = work or scratch_folder(spark, "threshold-alert-log")
     alerts = ThresholdAlertLog(spark, work)
-    messages = Archive(spark, data_dir).spread("alert_messages", streaming=True)
+    messages = Archive(spark, data_dir).stream("alert_messages", work)
     to_sink(messages, alerts.apply, f"{work}/progress").drain()
     return alerts.read()
 
@@ -98,19 +98,19 @@ def window_alerts_latest(spark: SparkSession, data_dir: str, work: str | None =
     """Consume the window-alert topics, keeping only the latest revision of each alert."""
     work = work or scratch_folder(spark, "latest-window-alerts")
     alerts = LatestWindowAlerts(spark, work)
-    messages = Archive(spark, data_dir).spread("alert_messages", streaming=True)
+    messages = Archive(spark, data_dir).stream("alert_messages", work)
     to_sink(messages, alerts.apply, f"{work}/progress").drain()
     return alerts.read()
 
 
 def alert_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alert topic and day, how long after the incident each per-reading alert was detected."""
-    return timeliness.alert_latency(Archive(spark, data_dir).spread("alert_messages"))
+    return timeliness.alert_latency(Archive(spark, data_dir).read("alert_messages"))
 
 
 def joint_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Match the temperature and humidity alert streams by key, to escalate readings that broke both limits."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "joint-alerts")
-    pairs = joint_alerts(archive.stream("alert_messages"), archive.stream("alert_messages"))
+    pairs = joint_alerts(archive.stream("alert_messages", work), archive.stream("alert_messages", work))
     to_folder(pairs, f"{work}/pairs", f"{work}/progress").drain()
     return read_folder(spark, f"{work}/pairs", pairs.schema)

@@ -3,28 +3,26 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airwarden.models import faults, forecasts, imputation, unusual_days, zones
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import materialize, scratch_folder
-from airwarden.streaming import replay
 from airwarden.streaming.jobs import to_sink
 from airwarden.tables.adaptive_limits import AdaptiveLimits
 
 log = logging.getLogger(__name__)
 
 
-def faulty_sensor_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Learn from technicians' verdicts which sensors are faulty, save the model and score the whole register."""
+def faulty_sensor_classifier(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Learn from technicians' verdicts which sensors are faulty, save the model and score the whole register.
+
+    A model that is already saved in the work folder scores the current readings without any training.
+    """
     readings, sensors, inspections = Archive(spark, data_dir).tables("readings", "sensors", "inspections")
     examples = materialize(faults.with_verdicts(faults.symptoms(readings, sensors), inspections))
-    model = faults.train(examples)
-    scored = faults.score(model, examples)
-    if model is not None:
-        model_path = model_path or scratch_folder(spark, "fault-model")
-        model.save(model_path)
-        log.warning("saved the fault model to %s; held-out ROC area: %s", model_path, faults.held_out_quality(scored))
+    model_path = f"{work or scratch_folder(spark, 'faults')}/model"
+    scored = faults.score(faults.saved_or_trained(model_path, examples), examples)
+    log.warning("fault model in %s; held-out ROC area: %s", model_path, faults.held_out_quality(scored))
     return scored.select("sensor_id", "label", "held_out", "fault_score")
 
 
@@ -56,8 +54,7 @@ def unusual_pattern_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def self_tuning_limits_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Alerts against limits that each sensor learns from the stream, following its daily cycle and slow drift."""
     work = work or scratch_folder(spark, "adaptive-limits")
-    messages = Archive(spark, data_dir).spread("sensor_messages").drop("msg_key")
-    loads = replay.in_order_of(f"{work}/replay", messages, F.unix_micros("broker_ts"), loads=4)
     limits = AdaptiveLimits(spark, work)
-    loads.run(to_sink(limits.readings_of(loads.stream()), limits.apply, loads.progress))
+    readings = limits.readings_of(Archive(spark, data_dir).stream("sensor_messages", work))
+    to_sink(readings, limits.apply, f"{work}/progress").drain()
     return limits.read()

@@ -9,7 +9,7 @@ from airwarden.sources.archive import Archive
 from airwarden.sources.files import read_folder, scratch_folder
 from airwarden.sources.table import Table
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import to_folder
+from airwarden.streaming.jobs import to_folder, to_sink
 from airwarden.tables.rules import BuildingRules, LoadedRules, RuleMatches
 
 
@@ -22,7 +22,8 @@ def rules_csv_load(spark: SparkSession, data_dir: str, work: str | None = None)
     work = work or scratch_folder(spark, "rule-load")
     rule_files.restore_drop_folder(Archive(spark, data_dir).read("rule_files"), f"{work}/drop")
     loaded = LoadedRules(spark, work)
-    loaded.apply(_with_archived_names(rule_files.read_rule_lines(spark, f"{work}/drop")), load=0)
+    lines = rule_files.stream_rule_lines(spark, f"{work}/drop", files_per_batch=None)
+    to_sink(_with_archived_names(lines), loaded.apply, f"{work}/progress").drain()
     loaded.read().createOrReplaceTempView("loaded_rules")
     return spark.table("loaded_rules")
 

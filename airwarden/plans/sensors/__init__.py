@@ -6,7 +6,7 @@ from airwarden.analytics import baselines, calibration, feed_health, peers, sign
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import read_folder, scratch_folder
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import to_folder
+from airwarden.streaming.jobs import to_folder, to_sink
 from airwarden.streaming.windows import bursts
 from airwarden.tables.activity import SensorActivity
 from airwarden.tables.alarms import Silences
@@ -35,7 +35,7 @@ def sensor_silence_stream(spark: SparkSession, data_dir: str, work: str | None =
 def sensor_bursts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each sensor's transmission bursts, with their means and breaches."""
     work = work or scratch_folder(spark, "bursts")
-    closed = bursts(Archive(spark, data_dir).stream("readings"))
+    closed = bursts(Archive(spark, data_dir).stream("readings", work))
     to_folder(closed, f"{work}/bursts", f"{work}/progress").drain()
     return read_folder(spark, f"{work}/bursts", closed.schema)
 
@@ -77,6 +77,7 @@ def sensor_offset_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_sensors(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """About how many sensors reported and breached per hour and day, from stored hourly sketches."""
-    activity = SensorActivity(spark, work or scratch_folder(spark, "activity"))
-    activity.apply(Archive(spark, data_dir).read("readings"), load=0)
+    work = work or scratch_folder(spark, "activity")
+    activity = SensorActivity(spark, f"{work}/sketches")
+    to_sink(Archive(spark, data_dir).stream("readings", work), activity.apply, f"{work}/progress").drain()
     return activity.read()

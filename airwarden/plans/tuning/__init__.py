@@ -1,15 +1,13 @@
 """Evidence for choosing rules, limits, window sizes and the watermark's delay."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airwarden.analytics import timeliness, tuning
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import scratch_folder
 from airwarden.sources.table import Table
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import to_table
-from airwarden.streaming.windows import hourly_lag_quantiles
+from airwarden.streaming.windows import hourly_lag_sketches, lag_quantiles
 
 
 def rules_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +50,6 @@ def approx_lag_quantiles_stream(spark: SparkSession, data_dir: str, work: str |
     work = work or scratch_folder(spark, "lag-quantiles")
     readings = Archive(spark, data_dir).read("readings")
     loads = replay.in_arrival_order(f"{work}/replay", readings, "event_ts", "received_ts")
-    hours = hourly_lag_quantiles(loads.stream())
-    revisions = Table(spark, f"{work}/revisions", hours.schema)
-    loads.run(to_table(hours, revisions, loads.progress, "update"))
-    # An hour's count grows with every revision, so the greatest marks the latest.
-    latest = F.max_by(F.struct(*hours.columns), "reading_count").alias("latest")
-    return revisions.read().groupBy("hour_start").agg(latest).select("latest.*")
+    sketches = Table(spark, f"{work}/sketches", hourly_lag_sketches(readings).schema)
+    loads.feed(lambda batch, batch_no: sketches.append(hourly_lag_sketches(batch), batch_no))
+    return lag_quantiles(sketches.read())

@@ -1,30 +1,30 @@
 """Window means and window alerts over typed readings: in batch, revised by a stream, and explained."""
 
-import logging
-from datetime import date
+from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airwarden import alerts
 from airwarden.analytics import window_reports
 from airwarden.functions import clock
 from airwarden.operators.order_statistics import exact_quantiles
 from airwarden.operators.windows import window_means
 from airwarden.settings import METRICS, Windowing
 from airwarden.sources.archive import Archive
+from airwarden.sources.channels import FolderChannel
 from airwarden.sources.files import read_folder, scratch_folder
 from airwarden.sources.table import Table
 from airwarden.streaming import replay
-from airwarden.streaming.jobs import dropped_as_late, to_folder, to_table
-from airwarden.streaming.windows import final_building_means, running_means, with_alert_count
+from airwarden.streaming.jobs import to_console, to_folder, to_table
+from airwarden.streaming.windows import final_building_means, late_readings, running_means, with_alert_count
+from airwarden.tables.handover import HandedOverWindows
 from airwarden.tables.window_alerts import AlertHistory, CurrentAlerts
 
 _MEANS = ("window_start", "reading_count", "t_avg", "h_avg")
 _TEN_MINUTES = Windowing(size=600, slide=300)
 
-log = logging.getLogger(__name__)
-
 
 def window_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean temperature and humidity over all sensors in sliding one-minute windows."""
@@ -58,11 +58,16 @@ def window_alerts_backfill(
 def window_alerts_resume(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run the window stream four times, on a quarter of the arrivals each, carrying over watermark and open windows."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "resume")
-    readings, arrival = archive.read("readings"), F.unix_micros("received_ts")
-    quartiles = exact_quantiles(readings, arrival, [Fraction(quarter, 4) for quarter in (1, 2, 3)])
-    numbered = readings.select((replay.count_passed(arrival, quartiles) + 1).alias("run_no"), "event_ts", *METRICS)
-    runs = replay.Replay(f"{work}/replay", numbered, F.col("run_no"))
-    means = running_means(runs.stream(), "run_no")
+    arrival = F.unix_micros("received_ts")
+
+    def in_quarters(readings: DataFrame) -> DataFrame:
+        quartiles = exact_quantiles(readings, arrival, [Fraction(quarter, 4) for quarter in (1, 2, 3)])
+        return readings.withColumn(replay.LOAD, replay.count_passed(arrival, quartiles))
+
+    columns = replay.INTAKE, replay.LOAD, "event_ts", *METRICS
+    runs = replay.Replay(f"{work}/replay", archive.read("readings"), in_quarters, *columns)
+    run_no = (4 * F.col(replay.INTAKE) + F.col(replay.LOAD) + 1).cast("int")
+    means = running_means(runs.stream().withColumn("run_no", run_no), "run_no")
     revisions = Table(spark, f"{work}/revisions", means.schema)
     runs.run(to_table(means, revisions, runs.progress, "update"), flush_each=True)
     counted = with_alert_count(revisions.read(), archive.read("alert_rules"), ["run_no", "window_start"])
@@ -70,15 +75,19 @@ def window_alerts_resume(spark: SparkSession, data_dir: str, work: str | None =
 
 
 def window_revisions_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Each window's running means after every day of arrivals. Readings that come too late are dropped."""
+    """Each window's running means after every day of arrivals. Readings that come too late are dropped.
+
+    How many they were in each batch is stored in the table ``late`` of the work folder.
+    """
     work = work or scratch_folder(spark, "revisions")
     readings = Archive(spark, data_dir).read("readings")
     days = replay.by_arrival_day(f"{work}/replay", readings, "received_ts", "event_ts", *METRICS)
     dated = days.stream().withColumn("batch_date", clock.utc_date("received_ts"))
     means = running_means(dated, "batch_date").select("batch_date", *_MEANS)
     revisions = Table(spark, f"{work}/revisions", means.schema)
-    queries = days.run(to_table(means, revisions, days.progress, "update"))
-    log.warning("window updates dropped as late, per batch: %s", [dropped_as_late(query) for query in queries])
+    days.run(to_table(means, revisions, days.progress, "update"))
+    late = late_readings(days.held(), replay.INTAKE, replay.LOAD)
+    Table(spark, f"{work}/late", late.schema).replace(late)
     return revisions.read()
 
 
@@ -101,6 +110,30 @@ def current_alerts_upsert(spark: SparkSession, data_dir: str, work: str | None =
     return current.read()
 
 
+def window_alerts_console(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Print every revised window alert while the backlog is worked off, a quarter of a day per batch."""
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "console")
+    quarter_day = clock.period_no("broker_ts", clock.DAY // 4)
+    loads = replay.Replay(f"{work}/replay", archive.read("sensor_messages"), quarter_day)
+    raised = alerts.window_alerts(loads.stream(), archive.read("alert_rules"))
+    printed = Table(spark, f"{work}/printed", raised.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
+    job = to_console(raised, loads.progress, "update", printed)
+    for _ in loads.deliveries():
+        job.drain(flush=False)
+    return printed.read().select("batch_no", "window_start", "t_avg", "h_avg", "code", "message")
+
+
+def window_alerts_handover(
+    spark: SparkSession, data_dir: str, work: str | None = None, at: datetime | None = None
+) -> DataFrame:
+    """Go live on topics with a history: backfill up to a time, by default the last midnight, and stream from there."""
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "handover")
+    archive.require_same_file("sensor_messages", work)
+    windows = HandedOverWindows(spark, work, archive.read("alert_rules"))
+    windows.hand_over(FolderChannel(spark, archive.path("sensor_messages")), at).drain()
+    return windows.read()
+
+
 def sensor_window_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window rules applied to each sensor by itself, so that one bad room is not averaged away."""
     return window_reports.sensor_alerts(*Archive(spark, data_dir).tables("readings", "alert_rules"))

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airwarden.session import parallelism
 from airwarden.sources.files import Location
 
 MESSAGE_SCHEMA = (
@@ -32,9 +31,8 @@ SCHEMAS = {
     "inspections": "inspection_id bigint, sensor_id bigint, inspected_ts timestamp, faulty boolean",
 }
 
-# Spark does not cut files into splits smaller than this.
-_LEAST_SPLIT_BYTES = 4 << 20
-_BYTES_WORTH_SPREADING = 1 << 20
+# By default a stream overlooks files that are a week older than the newest, as copied files can be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
@@ -42,7 +40,7 @@ def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str |
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so the file is named by a pattern that matches only itself.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE, **options).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -59,16 +57,23 @@ class Archive:
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]
 
-    def stream(self, table: str) -> DataFrame:
-        """The table as a stream whose whole backlog is there from the start."""
+    def stream(self, table: str, work: str | None = None) -> DataFrame:
+        """The table as a stream whose whole backlog is there from the start. It grows by new files in its folder."""
+        if work:
+            self.require_same_file(table, work)
         return stream_parquet(self.spark, self.path(table), SCHEMAS[table])
 
-    def spread(self, table: str, *, streaming: bool = False) -> DataFrame:
-        """The table for parsing or writing JSON, which costs far more per byte than reading does.
+    def require_same_file(self, table: str, work: str) -> None:
+        """Raise if the table is a single file that was rewritten since a job first streamed it into ``work``.
 
-        A table too small to give every core a split is therefore spread over the cores first.
+        A stream reads each file once, so it would overlook the new rows.
         """
-        rows = self.stream(table) if streaming else self.read(table)
-        cores = parallelism(self.spark)
-        size = Location(self.spark, self.path(table)).size()
-        return rows.repartition(cores) if _BYTES_WORTH_SPREADING < size < cores * _LEAST_SPLIT_BYTES else rows
+        source, note = Location(self.spark, self.path(table)), Location(self.spark, work) / f"_{table}.version"
+        if not source.is_file():
+            return
+        if not note.exists():
+            note.write_text(source.version())
+        elif note.read_text() != source.version():
+            raise ValueError(
+                f"{source.path} was rewritten: add rows as new files in a folder, or use a new work folder"
+            )

@@ -4,8 +4,9 @@ Both kinds read messages in the archive's columns and write frames of ``topic``,
 job does not know which one it has.
 """
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,9 @@ class Channel(Protocol):
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
         """Messages from the earliest on. The cap counts offsets on a broker and files in a folder."""
 
+    def starting_at(self, offsets: DataFrame) -> "Channel":
+        """A channel that may skip what lies before each ``topic`` and ``partition_id``'s ``start_offset``."""
+
     def write(self, messages: DataFrame) -> None:
         """Send a table of messages."""
 
@@ -109,6 +113,14 @@ class KafkaChannel:
         reader = self.spark.readStream.format(self.connector).options(**self.read_options(max_per_batch))
         return from_kafka_columns(reader.load())
 
+    def starting_at(self, offsets: DataFrame) -> "KafkaChannel":
+        """The connector wants an offset for every partition that the topics have when a stream first starts."""
+        starts: dict[str, dict[int, int]] = {}
+        for topic, partition, offset in offsets.select("topic", "partition_id", "start_offset").collect():
+            starts.setdefault(topic, {})[partition] = offset
+        chosen = {"startingOffsets": json.dumps(starts)} if starts else {}
+        return replace(self, source_options={**self.source_options, **chosen})
+
     def write(self, messages: DataFrame) -> None:
         to_kafka_columns(messages).write.format(self.connector).options(**self.broker.options()).mode("append").save()
 
@@ -136,6 +148,10 @@ class FolderChannel:
         cap = {} if max_per_batch is None else {"maxFilesPerTrigger": max_per_batch}
         return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, recursiveFileLookup="true", **cap)
 
+    def starting_at(self, offsets: DataFrame) -> "FolderChannel":
+        """Files are not ordered by offset, so nothing is skipped."""
+        return self
+
     def write(self, messages: DataFrame) -> None:
         if self._has("_spark_metadata"):
             raise ValueError(f"{self.path} belongs to an appending stream, whose readers would not see these messages")

@@ -36,11 +36,10 @@ class Location:
         """The path with its file system spelled out, for libraries that do not know Hadoop's default."""
         return self._file_system.makeQualified(self._hadoop_path).toUri().toString()
 
-    def is_on_local_disk(self) -> bool:
-        return self._file_system.getUri().getScheme() == "file"
-
-    def size(self) -> int:
-        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+    def version(self) -> str:
+        """Changes when the file is written anew."""
+        status = self._file_system.getFileStatus(self._hadoop_path)
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to it and sorted."""

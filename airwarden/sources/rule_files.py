@@ -6,31 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import text
+from airwarden.functions.computed import with_computed
 from airwarden.settings import BOUNDS, RULE_COLUMNS
-from airwarden.sources.archive import RULE_SCHEMA
+from airwarden.sources.archive import FILES_OF_ANY_AGE, RULE_SCHEMA
 from airwarden.sources.files import Location
 
 # Every field is read as text, so that one bad number cannot take the rest of its line with it.
 _LINE_SCHEMA = ", ".join(f"{name} string" for name in ("id", *RULE_COLUMNS[1:], "misshapen_line"))
-_CSV = {"header": "true", "escape": '"', "columnNameOfCorruptRecord": "misshapen_line"}
+_CSV = {"escape": '"', "columnNameOfCorruptRecord": "misshapen_line"}
 
 
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    """Spark reports the name as it appears in a URI."""
+def _data_lines(files: DataFrame, separator: str) -> DataFrame:
+    """The non-empty lines after each file's header. Spark's CSV reader would also pass over lines of spaces."""
+    # Spark reports the name as it appears in a URI.
     in_uri = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(F.url_decode(in_uri).alias("file_name"), "*").withColumnRenamed("id", "rule_id")
+    lines = F.posexplode(F.array_remove(F.split("value", r"[\r\n]+"), "")).alias("line_no", "line")
+    data = files.select(F.url_decode(in_uri).alias("file_name"), lines).where("line_no > 0")
+    fields = F.from_csv("line", _LINE_SCHEMA, {**_CSV, "sep": separator})
+    parsed = with_computed(data, fields=fields).select("file_name", "line", "fields.*")
+    misshapen = F.when(F.trim("line") == "", F.col("line")).otherwise(F.col("misshapen_line"))
+    return parsed.withColumn("misshapen_line", misshapen).drop("line").withColumnRenamed("id", "rule_id")
 
 
 def read_rule_lines(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """Every data line of a file or folder, as text. ``misshapen_line`` holds those without exactly seven fields."""
-    return _with_file_name(spark.read.schema(_LINE_SCHEMA).options(**_CSV, sep=separator).csv(path))
+    return _data_lines(spark.read.text(path, wholetext=True), separator)
 
 
-def stream_rule_lines(spark: SparkSession, folder: str, separator: str = ",", files_per_batch: int = 1) -> DataFrame:
+def stream_rule_lines(
+    spark: SparkSession, folder: str, separator: str = ",", files_per_batch: int | None = 1
+) -> DataFrame:
     """The lines of files dropped into a folder, oldest file first."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_CSV, sep=separator, maxFilesPerTrigger=files_per_batch)
-    # By default a stream overlooks files that are a week older than the newest, as copied files can be.
-    return _with_file_name(reader.option("maxFileAge", "36500d").csv(folder))
+    cap = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return _data_lines(spark.readStream.options(**FILES_OF_ANY_AGE, **cap).text(folder, wholetext=True), separator)
 
 
 def read_rules(spark: SparkSession, path: str) -> DataFrame:

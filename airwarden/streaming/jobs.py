@@ -1,15 +1,17 @@
 """Running a stream: where its rows go, where its progress is kept and when its batches fire."""
 
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airwarden.session import is_local, overridden, parallelism
+from airwarden.session import is_local, overridden
 from airwarden.sources.channels import Channel
-from airwarden.sources.files import Location
+from airwarden.sources.files import Scratch
 from airwarden.sources.table import Table
 
 BatchSink = Callable[[DataFrame, int], None]
@@ -27,14 +29,6 @@ _CLUSTER_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_LOCAL_DISK_SETTINGS = {
-    # The default manager starts a shell process for every rename on a local disk, which dominates a small batch.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    # Hadoop's local file system keeps checksums of its own.
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
 
 
 @dataclass(frozen=True)
@@ -73,21 +67,33 @@ class Job:
             return self.writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def _state_settings(self) -> dict[str, str]:
-        if not is_local(self.spark):
-            return self._unless_set(_CLUSTER_SETTINGS)
-        # On one machine, state partitions beyond the number of cores only add commits to every batch.
-        partitions = min(int(self.spark.conf.get("spark.sql.shuffle.partitions")), parallelism(self.spark))
-        on_disk = _LOCAL_DISK_SETTINGS if Location(self.spark, self.progress).is_on_local_disk() else {}
-        return {"spark.sql.shuffle.partitions": str(partitions), **self._unless_set(on_disk)}
-
-    def _unless_set(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        defaults = {} if is_local(self.spark) else _CLUSTER_SETTINGS
         return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
 
 
-def to_console(rows: DataFrame, progress: str, mode: str = "append") -> Job:
-    """Print the first rows of each batch."""
-    writer = rows.writeStream.outputMode(mode).format("console").option("truncate", False)
-    return Job(rows.sparkSession, writer, progress)
+def print_rows(rows: DataFrame) -> None:
+    """Print every row in full as a line of JSON, fetching one partition at a time."""
+    as_json = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    for (line,) in rows.select(as_json).toLocalIterator():
+        print(line)
+    sys.stdout.flush()
+
+
+def to_console(rows: DataFrame, progress: str, mode: str = "append", record: Table | None = None) -> Job:
+    """Print every row of each batch under its number, and only then save progress.
+
+    A ``record`` keeps what was printed, with its ``batch_no``.
+    """
+
+    def show(batch: DataFrame, batch_no: int) -> None:
+        with Scratch() as scratch:
+            written = scratch.materialize(batch)
+            print(f"Batch {batch_no}")
+            print_rows(written)
+            if record:
+                record.append(written.withColumn("batch_no", F.lit(batch_no)), batch_no)
+
+    return to_sink(rows, show, progress, mode)
 
 
 def to_folder(rows: DataFrame, path: str, progress: str) -> Job:
@@ -136,8 +142,3 @@ def catch_up(*queries: StreamingQuery) -> None:
 def compute_only(batch: DataFrame) -> None:
     """A repeated batch must still run in full, because that is what saves the stream's state."""
     batch.write.format("noop").mode("append").save()
-
-
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many window updates the query's recent batches lost to the watermark."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

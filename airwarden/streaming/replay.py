@@ -1,8 +1,10 @@
-"""Feeding archived rows to a streaming job in the batches in which they would have arrived."""
+"""An optional feed for streaming jobs: archived rows in the batches in which they would have arrived.
+
+Every job that takes a replay's stream takes a live one just as well, such as ``Archive.stream`` or a channel's.
+"""
 
-import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,51 +14,59 @@ from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.sequences import Sequences, before
-from airwarden.session import parallelism
-from airwarden.sources.channels import FolderChannel
+from airwarden.sources.archive import FILES_OF_ANY_AGE
 from airwarden.sources.files import Location
 from airwarden.streaming.jobs import BatchSink, Job, to_sink
 
-_LOAD = "load_no"
-_LEAST_SEGMENT_ROWS = 20_000
-_PREFERRED_SEGMENT_ROWS = 2_000_000
-_MOST_SEGMENTS_PER_BATCH = 20_000
+LOAD = "load_no"
+INTAKE = "intake_no"
+
+Split = Callable[[DataFrame], DataFrame]
 
 
 class Replay:
     """Splits rows into numbered loads, and delivers one load per batch to a folder that a stream watches.
 
-    A replay that is opened again in the same folder continues with the loads that are still waiting.
+    Opened again in the same folder, a replay continues with the loads that are still waiting. It also takes in the rows
+    that it does not hold yet, whatever their age, and delivers them afterwards. ``INTAKE`` counts these openings from
+    0.
     """
 
-    def __init__(self, folder: str, rows: DataFrame, load: Column, *only: str) -> None:
-        """The stream has the columns named in ``only``, or else all."""
+    def __init__(self, folder: str, rows: DataFrame, load: Column | Split, *only: str, distinct: bool = False) -> None:
+        """``load`` is each row's load number, or a function that adds it as ``LOAD`` to the rows of one intake.
+
+        The stream has the columns named in ``only``, which may include ``LOAD`` and ``INTAKE``, or else those of the
+        rows. With ``distinct``, a copy of a row from an earlier intake is not new.
+        """
         self._spark = rows.sparkSession
-        numbered = rows.select(*(only or rows.columns), load.alias(_LOAD))
-        self._schema = numbered.drop(_LOAD).schema
-        root = Location(self._spark, folder)
-        self._waiting, self._inbox = root / "waiting", root / "inbox"
-        self.progress = (root / "progress").path
-        if not self._waiting.exists():
-            draft = root / f"draft-{uuid.uuid4().hex}"
-            numbered.write.partitionBy(_LOAD).parquet(draft.path)
-            draft.move_to(self._waiting)
+        self._only = only or rows.columns
+        self._schema = rows.withColumns({name: F.lit(0).cast("bigint") for name in (LOAD, INTAKE)}).schema
+        self._root = Location(self._spark, folder)
+        self._waiting, self._inbox = self._root / "waiting", self._root / "inbox"
+        self.progress = (self._root / "progress").path
+        self._waiting.make_folder()
         self._inbox.make_folder()
+        self._take_in(rows, (lambda new: new.withColumn(LOAD, load)) if isinstance(load, Column) else load, distinct)
 
     def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._inbox.path)
+        reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup="true", **FILES_OF_ANY_AGE)
+        return reader.parquet(self._inbox.path).select(*self._only)
+
+    def held(self) -> DataFrame:
+        """All rows taken in so far, with their ``LOAD`` and ``INTAKE``."""
+        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
+        return reader.parquet(self._waiting.path, self._inbox.path)
 
     def deliveries(self) -> Iterator[bool]:
         """Deliver the next load at each step, and tell whether it was the last.
 
         After a restart the first step delivers nothing, since the job may not have finished the load before.
         """
-        names = sorted(self._waiting.find(f"{_LOAD}=*"), key=lambda name: int(name.partition("=")[2]))
-        if self._inbox.find(f"{_LOAD}=*"):
+        names = sorted(self._waiting.find("*/part=*"), key=lambda name: tuple(map(int, name.split("/part="))))
+        if self._inbox.find("*"):
             yield not names
         for name in names:
-            (self._waiting / name).move_to(self._inbox / name)
+            (self._waiting / name).move_to(self._inbox / name.replace("/part=", "-load-"))
             yield name == names[-1]
 
     def run(self, job: Job, *, flush_each: bool = False) -> list[StreamingQuery]:
@@ -66,16 +76,36 @@ class Replay:
     def feed(self, sink: BatchSink) -> None:
         self.run(to_sink(self.stream(), sink, self.progress))
 
+    def _take_in(self, rows: DataFrame, split: Split, distinct: bool) -> None:
+        intake, new = len(self._waiting.find("*")), rows
+        if intake:
+            known = self.held().select(*rows.columns)
+            new = rows.subtract(known) if distinct else rows.exceptAll(known)
+            if new.isEmpty():
+                return
+        load = F.col(LOAD).cast("bigint")
+        numbered = split(new).select(
+            *rows.columns, load, F.lit(intake).cast("bigint").alias(INTAKE), load.alias("part")
+        )
+        draft = self._root / f"draft-{uuid.uuid4().hex}"
+        numbered.write.partitionBy("part").parquet(draft.path)
+        draft.move_to(self._waiting / str(intake))
+
 
-def by_arrival_day(folder: str, readings: DataFrame, *only: str) -> Replay:
-    return Replay(folder, readings, clock.period_no("received_ts", clock.DAY), *only)
+def by_arrival_day(folder: str, readings: DataFrame, *only: str, distinct: bool = False) -> Replay:
+    """One load per UTC day. What is added to a day after its load comes in a further one."""
+    return Replay(folder, readings, clock.period_no("received_ts", clock.DAY), *only, distinct=distinct)
 
 
 def in_order_of(folder: str, rows: DataFrame, position: Column, *only: str, loads: int = 3) -> Replay:
     """Loads of about equal size, ascending in a whole number. Rows that share a number arrive together."""
-    shares = [index / loads for index in range(1, loads + 1)]
-    (cuts,) = rows.agg(F.percentile_approx(position, shares, 100)).first()
-    return Replay(folder, rows, count_passed(position, (cuts or [])[:-1]), *only)
+
+    def split(new: DataFrame) -> DataFrame:
+        shares = [index / loads for index in range(1, loads + 1)]
+        (cuts,) = new.agg(F.percentile_approx(position, shares, 100)).first()
+        return new.withColumn(LOAD, count_passed(position, (cuts or [])[:-1]))
+
+    return Replay(folder, rows, split, *only)
 
 
 def in_arrival_order(folder: str, readings: DataFrame, *only: str, loads: int = 3) -> Replay:
@@ -84,36 +114,25 @@ def in_arrival_order(folder: str, readings: DataFrame, *only: str, loads: int =
 
 def in_offset_order(folder: str, messages: DataFrame, loads: int = 3) -> Replay:
     """Every load continues each partition where the one before ended."""
-    offset = F.col("msg_offset").cast("double")
-    ranges = messages.groupBy("topic", "partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
-    share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-    ranged = join_lookup(messages, ranges, ["topic", "partition_id"], skew_of=messages)
-    return Replay(folder, ranged, F.floor(share * loads), *messages.columns)
 
+    def split(new: DataFrame) -> DataFrame:
+        offset = F.col("msg_offset").cast("double")
+        ranges = new.groupBy("topic", "partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
+        share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
+        return join_lookup(new, ranges, ["topic", "partition_id"], skew_of=new).withColumn(LOAD, F.floor(share * loads))
 
-def count_passed(position: Column, cuts: list[int]) -> Column:
-    return sum(((position > cut).cast("int") for cut in cuts), F.lit(0))
+    return Replay(folder, messages, split)
 
 
-def capped_stream(folder: str, messages: DataFrame, cap: int) -> DataFrame:
-    """Each distinct message once, in batches of at most ``cap`` that keep every partition in offset order.
+def capped(folder: str, messages: DataFrame, cap: int) -> Replay:
+    """Each distinct message once, in loads of at most ``cap`` that keep every partition in offset order."""
 
-    The log is laid out as files of equal length, like a broker's segments, so that a limit on the files per batch is
-    a limit on messages. A layout that is already in the folder is used again.
-    """
-    spark = messages.sparkSession
-    shared_out = min(cap // _LEAST_SEGMENT_ROWS, parallelism(spark))
-    per_batch = min(max(1, shared_out, math.ceil(cap / _PREFERRED_SEGMENT_ROWS)), _MOST_SEGMENTS_PER_BATCH)
-    root = Location(spark, folder)
-    segments = root / "segments"
-    if not segments.exists():
-        log = Sequences.of(messages, [], POSITION, distinct=True).scan(earlier=before(F.sum, F.lit(1)))
-        segment_no = clock.floor_divide(F.coalesce("earlier", F.lit(0)), cap // per_batch)
-        numbered = log.rows.select(*messages.columns, segment_no.alias("segment"))
-        draft = root / f"draft-{uuid.uuid4().hex}"
-        numbered.repartition("segment").write.partitionBy("segment").parquet(draft.path)
-        for name in draft.find("segment=*/*.parquet"):
-            # A file stream takes the oldest files first.
-            (draft / name).set_modified(1_000 * (int(name.split("/")[0].partition("=")[2]) + 1))
-        draft.move_to(segments)
-    return FolderChannel(spark, segments.path).stream(per_batch)
+    def split(new: DataFrame) -> DataFrame:
+        log = Sequences.of(new, [], POSITION, distinct=True).scan(earlier=before(F.sum, F.lit(1)))
+        return log.rows.withColumn(LOAD, clock.floor_divide(F.coalesce("earlier", F.lit(0)), cap))
+
+    return Replay(folder, messages, split, distinct=True)
+
+
+def count_passed(position: Column, cuts: list[int]) -> Column:
+    return sum(((position > cut).cast("int") for cut in cuts), F.lit(0))

@@ -1,17 +1,20 @@
 """The whole system for one tenant: the readings topic, both alert jobs and their topics."""
 
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import alerts
 from airwarden.functions import clock, wire
+from airwarden.operators.bands import rule_bands
 from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, WINDOW_ALERT_ENDING, Limits, TopicNames, Windowing
 from airwarden.sources.channels import Broker, Channel, FolderChannel, KafkaChannel
-from airwarden.streaming.jobs import Job, stopping, to_channel
+from airwarden.sources.table import Table
+from airwarden.streaming.jobs import Job, stopping, to_channel, to_table
 
 _TOTALS = ("published", "temperature_alerts", "humidity_alerts", "window_alerts")
 
@@ -53,9 +56,10 @@ def tenant_alert_job(
 ) -> Job:
     """One stream for many tenants: each readings topic is averaged by itself and alerts on its tenant's own topic.
 
-    The tenants share one watermark, so a tenant whose clocks run far ahead closes the others' windows early.
+    The tenants share one watermark. So that no tenant's clock can close the others' windows early, a reading that
+    claims to be later than its arrival counts at its arrival.
     """
-    raised = alerts.window_alerts(messages, rules, windowing, by=["topic"])
+    raised = alerts.window_alerts(messages, rules, windowing, by=["topic"], future_clocks=False)
     return to_channel(wire.encode_window_alerts(raised, wire.tenants_topic(WINDOW_ALERT_ENDING)), channel, progress)
 
 
@@ -70,12 +74,22 @@ class AlertSystem:
     progress: str
     limits: Limits = STANDARD_LIMITS
     windowing: Windowing = STANDARD_WINDOWING
+    fractional: bool = False
+    """Whether single readings alert on any JSON number, and not only on integers."""
 
     @classmethod
-    def on_broker(cls, spark: SparkSession, broker: Broker, topics: TopicNames, progress: str) -> "AlertSystem":
+    def on_broker(
+        cls,
+        spark: SparkSession,
+        broker: Broker,
+        topics: TopicNames,
+        progress: str,
+        source_options: Mapping[str, str] | None = None,
+    ) -> "AlertSystem":
+        """``source_options``, such as ``startingOffsets`` and ``minPartitions``, apply to the readings topic."""
         return cls(
             topics,
-            KafkaChannel(spark, broker, [topics.readings]),
+            KafkaChannel(spark, broker, [topics.readings], source_options or {}),
             KafkaChannel(spark, broker, [topics.temperature_alerts, topics.humidity_alerts]),
             KafkaChannel(spark, broker, [topics.window_alerts]),
             progress,
@@ -90,50 +104,66 @@ class AlertSystem:
     def publish(self, readings: DataFrame) -> None:
         publish_readings(readings, self.readings, self.topics.readings, self._progress_of("publish"))
 
-    def alert_jobs(self, rules: DataFrame, *, provisional: bool, max_per_batch: int | None = None) -> list[Job]:
-        """Two independent streams on the readings topic."""
-        per_reading = alerts.threshold_alerts(self.readings.stream(max_per_batch), self.limits)
-        return [
-            to_channel(per_reading, self.threshold_alerts, self._progress_of("threshold_alerts")),
-            window_alert_job(
-                self.readings.stream(max_per_batch),
-                rules,
-                self.window_alerts,
-                self.topics.window_alerts,
-                self._progress_of("provisional_window_alerts" if provisional else "final_window_alerts"),
-                self.windowing,
-                provisional=provisional,
-            ),
-        ]
-
     def alert_on_backlog(self, rules: DataFrame, max_per_batch: int | None = None) -> None:
-        """Run both jobs side by side over what the topic holds now. Windows that are still open alert too."""
-        queries = [job.start_backlog() for job in self.alert_jobs(rules, provisional=True, max_per_batch=max_per_batch)]
+        """Run both jobs side by side over what the topic holds now. Windows that are still open alert too.
+
+        However many batches revise a window, only its last revision of this run alerts.
+        """
+        means = alerts.message_means(self.readings.stream(max_per_batch), self.windowing)
+        revised = Table(rules.sparkSession, self._progress_of("revised_windows"), means.schema)
+        window_job = to_table(means, revised, self._progress_of("window_means"), "update")
+        queries = [job.start_backlog(flush=False) for job in (self._threshold_job(max_per_batch), window_job)]
         with stopping(*queries):
             for query in queries:
                 query.awaitTermination()
+        if not revised.is_empty():
+            last = F.max_by(F.struct(*means.columns), "reading_count").alias("last")
+            final = revised.read().groupBy("window_start").agg(last).select("last.*")
+            raised = alerts.alerts_of_means(final, rule_bands(rules, "code", "message"))
+            self.window_alerts.write(wire.encode_window_alerts(raised, self.topics.window_alerts))
+            revised.clear()
 
     def start_alerting(self, rules: DataFrame, every: str, max_per_batch: int | None = None) -> list[StreamingQuery]:
-        """Run both jobs until they are stopped. A window alerts once, after it has closed."""
-        return [job.start(every) for job in self.alert_jobs(rules, provisional=False, max_per_batch=max_per_batch)]
+        """Run both jobs as independent streams until they are stopped. A window alerts once, after it has closed."""
+        messages, progress = self.readings.stream(max_per_batch), self._progress_of("final_window_alerts")
+        windows = window_alert_job(
+            messages, rules, self.window_alerts, self.topics.window_alerts, progress, self.windowing
+        )
+        return [job.start(every) for job in (self._threshold_job(max_per_batch), windows)]
+
+    def daily_alerts(self) -> DataFrame:
+        """Alerts per ``kind`` and UTC date of their event time with their measures' range, from the alert topics."""
+        breaches = wire.decode_threshold_alerts(self.threshold_alerts.read(), fractional=self.fractional)
+        incident_date = clock.utc_date(clock.event_time(F.col("incident_timestamp")))
+        measure = F.col("measure").cast("double")
+        per_reading = breaches.groupBy(F.col("metric").alias("kind"), incident_date.alias("event_date")).agg(
+            F.count("*").alias("alert_count"),
+            F.count_if(measure != F.rint(measure)).alias("fractional_count"),
+            F.min(measure).alias("min_measure"),
+            F.max(measure).alias("max_measure"),
+        )
+        per_window = self._window_alert_counts().groupBy(F.lit("window").alias("kind"), "event_date")
+        return per_reading.unionByName(per_window.agg(F.sum("count").alias("alert_count")), allowMissingColumns=True)
 
     def daily_totals(self) -> DataFrame:
         """Messages and alerts per UTC date of their event time, counted from what the topics hold."""
-
-        def counted(messages: DataFrame, time: Column, total: Column) -> DataFrame:
-            return messages.select(clock.utc_date(time).alias("event_date"), total.alias("total"))
-
         sent = wire.decode_readings(self.readings.read(), "event_ts")
-        breaches = wire.decode_threshold_alerts(self.threshold_alerts.read())
-        windows = wire.decode_window_alerts(self.window_alerts.read())
-        incident_time = clock.event_time(F.col("incident_timestamp"))
-        return (
-            counted(sent, F.col("event_ts"), F.lit("published"))
-            .union(counted(breaches, incident_time, F.concat("metric", F.lit("_alerts"))))
-            .union(counted(windows, F.col("window_start"), F.lit("window_alerts")))
-            .groupBy("event_date")
-            .agg(*(F.count_if(F.col("total") == name).alias(name) for name in _TOTALS))
+        published = sent.groupBy(F.lit("published"), clock.utc_date("event_ts")).count()
+        raised = self.daily_alerts().select(F.concat("kind", F.lit("_alerts")), "event_date", "alert_count")
+        counts = published.union(raised).toDF("total", "event_date", "count")
+        return counts.groupBy("event_date").agg(
+            *(F.sum(F.when(F.col("total") == name, F.col("count")).otherwise(0)).alias(name) for name in _TOTALS)
         )
 
+    def _window_alert_counts(self) -> DataFrame:
+        """Each window's alerts from the last run that raised any for it."""
+        runs = wire.decode_window_alerts(self.window_alerts.read()).groupBy("window_start", "run_time").count()
+        last = runs.groupBy("window_start").agg(F.max_by("count", "run_time").alias("count"))
+        return last.select(clock.utc_date("window_start").alias("event_date"), "count")
+
+    def _threshold_job(self, max_per_batch: int | None) -> Job:
+        raised = alerts.threshold_alerts(self.readings.stream(max_per_batch), self.limits, fractional=self.fractional)
+        return to_channel(raised, self.threshold_alerts, self._progress_of("threshold_alerts"))
+
     def _progress_of(self, job: str) -> str:
         return posixpath.join(self.progress, job)

@@ -2,17 +2,19 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
-from airwarden.functions.measures import known, per_metric
-from airwarden.models.features import clamped, plausible
+from airwarden.functions.measures import added_up, known, per_metric
+from airwarden.models.features import plausible
 from airwarden.operators.joins import join_lookup
 from airwarden.settings import METRICS
+from airwarden.sources.files import Scratch
 from airwarden.sources.table import Load, Table
-from airwarden.tables.loading import POSITION_SCHEMA, cached
+from airwarden.tables.loading import POSITION_SCHEMA
 
+_SERIES = ("sensor_id", "metric")
 # The weighted sums behind the fit y = level + a * c + b * s, with c and s the cosine and sine of the time of day.
 _SUMS = ("w", "c", "s", "y", "cc", "cs", "ss", "cy", "sy", "yy")
 _ANGLE = f"pmod(unix_micros(event_ts), {clock.DAY}) * {2 * math.pi / clock.DAY!r}D"
@@ -23,11 +25,11 @@ _LEAST_MARGIN = {"temperature": 3.0, "humidity": 8.0}
 
 
 class AdaptiveLimits:
-    """Judges each load by the limits learned from earlier loads, and then learns from it.
+    """Judges each hour of arrivals by the limits learned from the hours before it, inside a load as well as across.
 
     A sensor's expected value is a level plus a daily wave, fitted by least squares in which old hours fade with the
-    half-life. That follows slow drift, while values beyond the limits are pulled back to them before they are learned,
-    so that a spike does not. The fit needs only ten sums per sensor and metric, and these add up across tasks.
+    half-life. That follows slow drift. Error values are judged but not learned. The fit needs only ten sums per sensor
+    and metric, and these add up across tasks, hours and loads.
     """
 
     SCHEMA = (
@@ -45,7 +47,8 @@ class AdaptiveLimits:
     ) -> None:
         self.table = Table(spark, f"{folder}/alerts", self.SCHEMA)
         sums = ", ".join(f"{name} double" for name in _SUMS)
-        self._learned = Table(spark, f"{folder}/sums", f"sensor_id bigint, metric string, hour bigint, {sums}")
+        keys = "sensor_id bigint, metric string, hour bigint, is_open boolean"
+        self._learned = Table(spark, f"{folder}/sums", f"{keys}, n bigint, {sums}")
         self.deviations = deviations
         self.half_life_hours = half_life_hours
         self.warm_up_hours = warm_up_hours
@@ -58,31 +61,67 @@ class AdaptiveLimits:
         return readings.where(known("sensor_id", "event_ts"))
 
     def apply(self, readings: DataFrame, load: Load) -> None:
+        """Loads must come in order of arrival; where they are cut then changes no alert."""
         if self._learned.holds(load):
             return
-        with cached(self._with_limits(readings)) as judged:
+        with Scratch() as scratch:
+            measures = scratch.materialize(self._measures(readings))
+            sums = self._learned.read().unionByName(self._hourly_sums(measures)).groupBy(*_SERIES, "hour", "is_open")
+            hours = scratch.materialize(sums.agg(*added_up("n", *_SUMS)))
+            fits = scratch.materialize(self._fits(hours))
+            judged = self._with_limits(join_lookup(measures, fits, [*_SERIES, "hour"], skew_of=measures))
             self.table.append(judged.where("measure < low_limit OR measure > high_limit"), load)
-            self._learned.merge(self._hourly_sums(judged), self._faded, load)
+            self._learned.replace(self._compacted(hours), load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def fits(self) -> DataFrame:
-        """Each warmed-up sensor's ``level``, wave ``a`` and ``b`` and the ``deviation`` from them, per metric."""
+    @staticmethod
+    def _measures(readings: DataFrame) -> DataFrame:
+        """One row per measure, copies left out."""
+        measures = per_metric(
+            readings.distinct(),
+            measure=METRICS,
+            y=[plausible(metric).cast("double") for metric in METRICS],
+            least_margin=[F.lit(_LEAST_MARGIN[metric]) for metric in METRICS],
+        )
+        waved = measures.where(known("measure")).selectExpr("*", f"cos({_ANGLE}) AS c", f"sin({_ANGLE}) AS s")
+        return waved.drop(*METRICS).withColumn("hour", clock.period_no("broker_ts", clock.HOUR))
+
+    @staticmethod
+    def _hourly_sums(measures: DataFrame) -> DataFrame:
+        """Plain sums over the ``n`` plausible values of each hour of arrival, to which a later load may add."""
+        sums = (F.expr(f"sum(if(y IS NULL, 0D, {' * '.join(name)})) AS {name}") for name in _SUMS)
+        hours = measures.withColumns({"w": F.lit(1.0), "is_open": F.lit(True)}).groupBy(*_SERIES, "hour", "is_open")
+        return hours.agg(F.count("y").alias("n"), *sums)
+
+    def _weight(self, hour: Column) -> Column:
+        """What a row's sums count for in the given hour. Every hour weighs the same, however many readings it has."""
+        return F.pow(0.5, (hour - F.col("hour")) / self.half_life_hours) / F.greatest("n", F.lit(1))
+
+    def _fits(self, hours: DataFrame) -> DataFrame:
+        """For each hour, the ``level``, wave ``a`` and ``b`` and ``deviation`` of the hours before, once warm."""
+        series = Window.partitionBy(*_SERIES)
+        earlier = series.orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+        dated = hours.withColumn("newest", F.max("hour").over(series))
+        faded_since = F.pow(0.5, (F.col("newest") - F.col("hour")) / self.half_life_hours)
+        so_far = {
+            name: F.sum(F.col(name) * self._weight(F.col("newest"))).over(earlier) / faded_since for name in _SUMS
+        }
         covariances = [f"({name} - {name[0]} * {name[1]} / w) / w AS {name}" for name in _SUMS if len(name) == 2]
         cc, ss = f"(cc + {_CYCLE_PENALTY})", f"(ss + {_CYCLE_PENALTY})"
         return (
-            self._learned.read()
-            .where(F.col("w") >= self.warm_up_hours)
-            .selectExpr("sensor_id", "metric", "c / w AS c", "s / w AS s", "y / w AS y", *covariances)
+            dated.withColumns(so_far)
+            .where(F.col("is_open") & (F.col("w") >= self.warm_up_hours))
+            .selectExpr(*_SERIES, "hour", "c / w AS c", "s / w AS s", "y / w AS y", *covariances)
             .selectExpr(
                 "*",
                 f"(cy * {ss} - sy * cs) / ({cc} * {ss} - cs * cs) AS a",
                 f"(sy * {cc} - cy * cs) / ({cc} * {ss} - cs * cs) AS b",
             )
             .selectExpr(
-                "sensor_id",
-                "metric",
+                *_SERIES,
+                "hour",
                 "y - a * c - b * s AS level",
                 "a",
                 "b",
@@ -90,43 +129,21 @@ class AdaptiveLimits:
             )
         )
 
-    def _with_limits(self, readings: DataFrame) -> DataFrame:
-        """One row per measure, copies left out. Its limits are null while the sensor is still warming up."""
-        fit = F.struct("level", "a", "b", "deviation")
-        pivoted = self.fits().groupBy("sensor_id").pivot("metric", list(METRICS)).agg(F.max(fit))
-        fits = pivoted.toDF("sensor_id", "t_fit", "h_fit")
-        measures = per_metric(
-            join_lookup(readings.distinct(), fits, "sensor_id", "left", skew_of=readings),
-            measure=METRICS,
-            plausible=[plausible(metric) for metric in METRICS],
-            fit=["t_fit", "h_fit"],
-            least_margin=[F.lit(_LEAST_MARGIN[metric]) for metric in METRICS],
-        )
-        waved = measures.selectExpr("*", f"cos({_ANGLE}) AS c", f"sin({_ANGLE}) AS s")
-        expected = "fit.level + fit.a * c + fit.b * s"
-        margin = f"greatest({self.deviations} * fit.deviation, least_margin)"
-        return waved.drop(*METRICS, "t_fit", "h_fit").selectExpr(
-            "* EXCEPT (fit, least_margin)",
+    def _with_limits(self, fitted: DataFrame) -> DataFrame:
+        expected, margin = "level + a * c + b * s", f"greatest({self.deviations} * deviation, least_margin)"
+        return fitted.selectExpr(
+            "*",
             f"{expected} AS expected",
             f"{expected} - {margin} AS low_limit",
             f"{expected} + {margin} AS high_limit",
         )
 
-    @staticmethod
-    def _hourly_sums(judged: DataFrame) -> DataFrame:
-        """Every hour of arrival weighs the same, so a burst counts no more than one reading does."""
-        learned = clamped(F.col("plausible"), F.col("low_limit"), F.col("high_limit"))
-        return (
-            judged.where(known("plausible"))
-            .withColumns({"w": F.lit(1.0), "y": learned})
-            .groupBy("sensor_id", "metric", clock.period_no("broker_ts", clock.HOUR).alias("hour"))
-            .agg(*(F.expr(f"avg({' * '.join(name)}) AS {name}") for name in _SUMS))
-        )
-
-    def _faded(self, sums: DataFrame) -> DataFrame:
-        age = F.max("hour").over(Window.partitionBy("sensor_id", "metric")) - F.col("hour")
-        return (
-            sums.withColumn("weight", F.pow(0.5, age / self.half_life_hours))
-            .groupBy("sensor_id", "metric")
-            .agg(F.max("hour").alias("hour"), *(F.expr(f"sum({name} * weight) AS {name}") for name in _SUMS))
+    def _compacted(self, hours: DataFrame) -> DataFrame:
+        """Two rows per sensor and metric: the last hour as it is, and all earlier ones as one faded sum."""
+        dated = hours.withColumn("newest", F.max("hour").over(Window.partitionBy(*_SERIES)))
+        is_last, before = F.col("hour") == F.col("newest"), F.col("newest") - 1
+        faded = (F.sum(F.col(name) * self._weight(before)).alias(name) for name in _SUMS)
+        closed = dated.where(~is_last).groupBy(*_SERIES, before.alias("hour")).agg(*faded)
+        return dated.where(is_last).drop("newest").unionByName(
+            closed.withColumns({"is_open": F.lit(False), "n": F.lit(1)})
         )

@@ -37,7 +37,7 @@ class ThresholdAlertLog:
             .when(F.col("measure").isNull(), "no measure")
         )
         judged = with_reason(wire.decode_threshold_alerts(messages), reason, "msg_value")
-        with self._ledger.first_deliveries(judged, load) as fresh:
+        with self._ledger.first_deliveries(messages, judged, load) as fresh:
             valid = fresh.where(F.col("reason").isNull()).withColumn("deliveries", F.lit(1))
             self.table.upsert(valid.select(*self.table.schema.names), self._KEY, self._first_detections, load)
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)
@@ -81,7 +81,7 @@ class LatestWindowAlerts:
             "revisions": F.lit(1),
             "window_date": clock.utc_date("window_start"),
         }
-        with self._ledger.first_deliveries(usable, load) as fresh:
+        with self._ledger.first_deliveries(messages, usable, load) as fresh:
             self.table.merge(fresh.withColumns(revision).select(*self.table.schema.names), self._latest, load)
 
     def read(self) -> DataFrame:

@@ -1,10 +1,9 @@
-"""What the maintained tables share: daily loads, and not counting a message that is delivered twice."""
+"""What the maintained tables share: keeping a load at hand, and not counting a message that is delivered twice."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
@@ -23,18 +22,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def load_daily(readings: DataFrame, apply: Callable[[DataFrame, Load], None]) -> None:
-    """Apply readings one UTC day of arrival at a time, oldest first.
-
-    A load is named by its date and applies once, so pass only days that are complete.
-    """
-    days = readings.select(clock.period_no("received_ts", clock.DAY).alias("day")).distinct()
-    dated = days.select("day", F.date_from_unix_date(F.col("day").cast("int")).cast("string"))
-    for day, date in sorted(dated.collect()):
-        start, end = (F.timestamp_micros(F.lit(number * clock.DAY)) for number in (day, day + 1))
-        apply(readings.where((F.col("received_ts") >= start) & (F.col("received_ts") < end)), date)
-
-
 class DeliveryLedger:
     """The log positions of all messages seen so far.
 
@@ -48,10 +35,13 @@ class DeliveryLedger:
         return self._table.holds(load)
 
     @contextmanager
-    def first_deliveries(self, messages: DataFrame, load: Load) -> Iterator[DataFrame]:
-        """The messages not seen before, each once. They are recorded last, so a failed load can be repeated."""
-        dated = messages.withColumn("sent_date", clock.utc_date("broker_ts"))
-        fresh = dated.distinct()
+    def first_deliveries(self, raw: DataFrame, decoded: DataFrame, load: Load) -> Iterator[DataFrame]:
+        """The decoded messages not seen before, each once. They are recorded last, so a failed load can be repeated.
+
+        The batch's days are read from the ``raw`` messages, which spares parsing them a second time.
+        """
+        sent_date = clock.utc_date("broker_ts")
+        dated, fresh = raw.select(sent_date.alias("sent_date")), decoded.withColumn("sent_date", sent_date).distinct()
         if not self._table.is_empty():
             fresh = fresh.join(self._table.read(self._table.partitions_of(dated)), list(POSITION), "left_anti")
         with cached(fresh):

@@ -37,7 +37,7 @@ class IngestedReadings:
         )
         decoded = wire.decode_readings(messages, "sensor_id", "event_ts", *METRICS)
         judged = with_reason(decoded, reason, "msg_key", "msg_value").drop("is_object", "epoch_seconds", "ts_type")
-        with self._ledger.first_deliveries(judged, load) as fresh:
+        with self._ledger.first_deliveries(messages, judged, load) as fresh:
             usable = fresh.where(F.col("reason").isNull())
             self.table.append(usable.withColumn("event_date", clock.utc_date("event_ts")), load)
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airwarden.analytics.feed_health import chatty_sensors
 from airwarden.plans import climate, sensors, tuning
-from airwarden.streaming.windows import hourly_lag_quantiles
+from airwarden.streaming.windows import hourly_lag_sketches, lag_quantiles
 from airwarden.tables.activity import SensorActivity
 from tests.support import at, rows_of, run_sql
 
@@ -48,7 +48,7 @@ def test_lag_quantiles(spark, archive):
 def test_lag_quantiles_of_more_values_than_the_sketch_holds(spark):
     sent = F.timestamp_micros(F.unix_micros(F.lit(at(0))) - F.col("id"))
     readings = spark.range(500_000).select(sent.alias("event_ts"), F.lit(at(0)).alias("received_ts"))
-    ((_, count, _, *estimates),) = rows_of(hourly_lag_quantiles(readings))
+    ((_, count, _, *estimates),) = rows_of(lag_quantiles(hourly_lag_sketches(readings)))
     assert_quantiles(range(count), estimates, (0.5, 0.95, 0.99), error=0.002)
 
 

@@ -40,7 +40,7 @@ def with_other_future(readings, start):
 
 def test_faults_are_recognised_without_the_held_out_verdicts(spark, test_data, tmp_path):
     archive = Archive(spark, str(test_data / "sf0.1"))
-    scored = learning.faulty_sensor_classifier(spark, archive.folder, str(tmp_path / "model"))
+    scored = learning.faulty_sensor_classifier(spark, archive.folder, str(tmp_path))
     assert roc_area(rows_of(scored.where("held_out"), "label", "fault_score")) >= 0.75
     assert faults.held_out_quality(scored) >= 0.75
 

@@ -14,7 +14,7 @@ from airwarden.sources.channels import FolderChannel
 from airwarden.sources.table import Table
 from airwarden.streaming import system
 from airwarden.streaming.escalation import joint_alerts
-from airwarden.streaming.jobs import dropped_as_late, to_console, to_folder, to_sink, to_table
+from airwarden.streaming.jobs import to_console, to_folder, to_sink, to_table
 from airwarden.streaming.replay import Replay, by_arrival_day
 from airwarden.streaming.windows import running_means
 from airwarden.tables.alarms import Silences
@@ -61,7 +61,8 @@ def test_late_readings_revise_open_windows_and_miss_closed_ones(spark, tmp_path)
         (5, 150, 44),
         (5, 180, 44),
     ]
-    assert [dropped_as_late(query) for query in queries] == [0, 0, 0, 2, 1, 0]
+    states = ([state for batch in query.recentProgress for state in batch.stateOperators] for query in queries)
+    assert [sum(state.numRowsDroppedByWatermark for state in own) for own in states] == [0, 0, 0, 2, 1, 0]
     assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
 
 
@@ -93,11 +94,15 @@ def test_window_alerts_keep_one_state_and_the_rules_they_started_with(spark, tmp
     assert rows_of(table.read(), "code") == [("104",), ("104",)]
 
 
-def test_the_console_shows_each_batch(spark, tmp_path, topic, rules):
-    send(spark, topic, (5, 45))
-    query = to_console(alerts.window_alerts(topic.stream(), rules), str(tmp_path / "progress"), "update").drain()
-    assert "Console" in query.recentProgress[0].sink.description
-    assert query.recentProgress[0].sink.numOutputRows == 2
+def test_the_console_shows_every_alert_of_a_batch_once(spark, tmp_path, topic, rules, capsys):
+    send(spark, topic, *((60 * minute, 45) for minute in range(14)))
+    job = to_console(alerts.window_alerts(topic.stream(), rules), str(tmp_path / "progress"), "update")
+    job.drain(flush=False)
+    heading, *lines = capsys.readouterr().out.splitlines()
+    assert heading == "Batch 0" and len(lines) == 28
+    assert {(alert["t_avg"], alert["message"]) for alert in map(json.loads, lines)} == {(45, "It's too hot")}
+    job.drain(flush=False)
+    assert capsys.readouterr().out == ""
 
 
 def test_a_window_is_published_once_and_only_after_it_has_closed(spark, tmp_path, topic, rules):

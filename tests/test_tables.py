@@ -13,7 +13,7 @@ from airwarden.sources import rule_files
 from airwarden.sources.archive import Archive
 from airwarden.sources.table import Table
 from airwarden.tables.alert_feeds import LatestWindowAlerts, ThresholdAlertLog
-from airwarden.tables.loading import load_daily
+from airwarden.streaming.replay import by_arrival_day
 from airwarden.tables.messages import DistinctMessages, IngestedReadings
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
 from airwarden.tables.rules import LoadedRules
@@ -104,16 +104,22 @@ def test_every_rule_line_is_loaded_or_quarantined(spark, tmp_path):
 
 def test_a_later_load_corrects_a_reading_and_a_rerun_continues(spark, tmp_path):
     rows = [reading(1, 1, 0, 35, 50), reading(2, None, 0), reading(3, 1, 0, 35, None, received=DAY)]
-    load_daily(frame(spark, "readings", rows[:2]), CorrectedReadings(spark, str(tmp_path)).apply)
+    by_arrival_day(str(tmp_path / "replay"), frame(spark, "readings", rows[:2]), distinct=True).feed(
+        CorrectedReadings(spark, str(tmp_path)).apply
+    )
     corrected = CorrectedReadings(spark, str(tmp_path))
-    load_daily(frame(spark, "readings", rows), corrected.apply)
+    by_arrival_day(str(tmp_path / "replay"), frame(spark, "readings", rows), distinct=True).feed(corrected.apply)
     assert rows_of(corrected.read()) == [(1, at(0), 3, at(DAY), 35, None, 2, True)]
     assert rows_of(corrected.quarantine.read(), "reading_id", "reason") == [(2, "no sensor")]
 
 
 def test_a_late_reading_that_corrects_nothing_is_only_added(spark, tmp_path):
     corrected = CorrectedReadings(spark, str(tmp_path))
-    load_daily(frame(spark, "readings", [reading(1, 1, 0), reading(2, 1, 5, received=DAY)]), corrected.apply)
+    by_arrival_day(
+        str(tmp_path / "replay"),
+        frame(spark, "readings", [reading(1, 1, 0), reading(2, 1, 5, received=DAY)]),
+        distinct=True,
+    ).feed(corrected.apply)
     assert corrected.table.retired_folders() == []
     assert rows_of(corrected.read(), "reading_id", "version_count") == [(1, 1), (2, 1)]
 
