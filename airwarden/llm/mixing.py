@@ -22,6 +22,7 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 _ROWS_PER_RANGE = 100_000
 _RANGES_PER_PARTITION = 16
+_RANGES_PER_BLOCK = 16
 _MOST_RANGES = 500_000
 
 
@@ -139,7 +140,7 @@ def _cut_points(sized: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataF
     """For each source with a rest, the key at which it runs out and how many words are left for each row there.
 
     Keys are uniform, so equal ranges of them hold equally many rows, however large the source. Prefix sums are made
-    inside each range, and shifted by the sum of the ranges before it.
+    inside each range, and shifted by the sum of the ranges before it, which is itself made block by block.
     """
     rows = sized.join(F.broadcast(budgets), F.col("source").eqNullSafe(F.col("name"))).where("size > 0")
     key_range = F.floor(F.col("key") / 2.0**63 * F.col("ranges")).alias("range")
@@ -151,8 +152,13 @@ def _cut_points(sized: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataF
     def words_before(order: str, *partition: str) -> Column:
         return F.sum("words").over(Window.partitionBy(*partition).orderBy(order)) - F.col("words")
 
-    range_sums = places.groupBy("number", "range").agg(F.sum("words").alias("words"))
-    offsets = range_sums.select("number", "range", words_before("range", "number").alias("offset"))
+    block = F.floor(F.col("range") / _RANGES_PER_BLOCK).alias("block")
+    ranges = places.groupBy("number", block, "range").agg(F.sum("words").alias("words"))
+    blocks = ranges.groupBy("number", "block").agg(F.sum("words").alias("words"))
+    block_offsets = blocks.select("number", "block", words_before("block", "number").alias("offset"))
+    offsets = ranges.join(F.broadcast(block_offsets), ["number", "block"]).select(
+        "number", "range", (F.col("offset") + words_before("range", "number", "block")).alias("offset")
+    )
     left = F.col("rest") - F.col("offset") - words_before("key", "number", "range")
     summed = places.join(F.broadcast(offsets), ["number", "range"]).withColumn("left", left)
     return summed.where(F.col("left").between(1, F.col("words"))).select(
