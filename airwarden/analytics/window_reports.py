@@ -9,15 +9,17 @@ from airwarden.analytics.rules import rule_history
 from airwarden.functions import clock, wire
 from airwarden.functions.measures import SUM_COLUMNS, added_up, breaching_measures, known, means_of_sums, per_metric
 from airwarden.operators.bands import (
+    is_inside,
+    listed_by_cell,
     match_bands,
     match_windows,
-    matching_metrics,
+    placed_in_cells,
     rule_bands,
     with_numeric_bounds,
     within_band,
 )
 from airwarden.operators.joins import join_lookup, rules_per_page
-from airwarden.operators.readings import in_buildings, timed_readings
+from airwarden.operators.readings import timed_readings
 from airwarden.operators.windows import building_window_means, last_window_ended_by, window_means
 from airwarden.settings import BOUNDS, METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
@@ -54,30 +56,27 @@ def building_alerts(
 ) -> DataFrame:
     """Window alerts per building, under the versions of its own rules that applied just before each window ended.
 
-    Versions are listed under each day on which they applied and the building has windows, and windows join their own
-    day. A window therefore never meets the rest of a rule's history.
+    A version's bands are listed under the days and cells in which it applied and its building has means. A window
+    therefore meets only rules that were in force that day and lie close to its mean, and a key holds one day's windows
+    at most, however large the building.
     """
-    size = windowing.size * clock.SECOND
-    end_days = F.sequence(*(clock.period_no(clock.shifted("event_ts", step), clock.DAY) for step in (0, size)))
-    sensor_days = timed_readings(readings).select("sensor_id", F.explode(end_days).alias("day")).distinct()
-    days = in_buildings(sensor_days, sensors).select("building_id", "day").distinct()
+    means = building_window_means(readings, sensors, windowing)
+    windows = materialize(means.select("building_id", "window_start", "t_avg", "h_avg"))
+    end = clock.shifted("window_start", windowing.size * clock.SECOND)
+    values = placed_in_cells(windows.withColumn("day", clock.period_no(end, clock.DAY)), "mean_value", "t_avg", "h_avg")
+    place = ["building_id", "metric", "cell"]
 
     is_open = F.col("valid_to").isNull()
     sees_a_window = last_window_ended_by("valid_from", windowing) < last_window_ended_by("valid_to", windowing)
-    versions = (
-        rule_history(changes)
-        .where(is_open | sees_a_window)
-        .join(days, "building_id")
+    versions = rule_history(changes).where(is_open | sees_a_window)
+    bands = (
+        listed_by_cell(rule_bands(versions, "building_id", "rule_no", "change_id", "code", "valid_from", "valid_to"))
+        .join(values.select(*place, "day").distinct(), place)
         .where(clock.period_no("valid_from", clock.DAY) <= F.col("day"))
         .where(is_open | (F.col("day") <= clock.period_no("valid_to", clock.DAY)))
     )
-
-    end = F.col("window_end")
-    windows = building_window_means(readings, sensors, windowing).withColumn("day", clock.period_no(end, clock.DAY))
-    in_force = windows.join(versions, ["building_id", "day"]).where(
-        (F.col("valid_from") < end) & (is_open | (end <= F.col("valid_to")))
-    )
-    alerts = matching_metrics(in_force, "t_avg", "h_avg", "mean_value")
+    in_force = (F.col("valid_from") < end) & (is_open | (end <= F.col("valid_to")))
+    alerts = values.join(bands, [*place, "day"]).where(in_force & is_inside("mean_value"))
     return alerts.select("building_id", "window_start", "rule_no", "metric", "mean_value", "change_id", "code")
 
 

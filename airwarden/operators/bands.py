@@ -55,15 +55,26 @@ def cells_between(low: Column | str, high: Column | str) -> Column:
 def match_bands(values: DataFrame, bands: DataFrame, value: str, how: str = "inner") -> DataFrame:
     """Join each row to the bands of its ``metric`` that strictly contain its value."""
     listed = bands.withColumn("_cell", cells_between("low", "high")).withColumnRenamed("metric", "_metric")
-    condition = [
-        F.col("metric") == F.col("_metric"),
-        cell_of(value) == F.col("_cell"),
-        F.col(value) > F.col("low"),
-        F.col(value) < F.col("high"),
-    ]
+    condition = [F.col("metric") == F.col("_metric"), cell_of(value) == F.col("_cell"), is_inside(value)]
     return values.join(broadcast_if_small(listed), condition, how).drop("_metric", "_cell", "low", "high")
 
 
+def listed_by_cell(bands: DataFrame) -> DataFrame:
+    """Each band once for every ``cell`` that it touches, for joins that have further keys, such as a building."""
+    return bands.withColumn("cell", cells_between("low", "high"))
+
+
+def placed_in_cells(rows: DataFrame, value: str, temperature: str, humidity: str) -> DataFrame:
+    """One row per ``metric`` that is not null, with its number in the column ``value`` and that number's ``cell``."""
+    values = per_metric(rows, **{value: [temperature, humidity]}).where(F.col(value).isNotNull())
+    return values.withColumn("cell", cell_of(value))
+
+
+def is_inside(value: str) -> Column:
+    """Whether a value that was joined to a band by its cell lies strictly inside that band."""
+    return (F.col(value) > F.col("low")) & (F.col(value) < F.col("high"))
+
+
 def metric_means(windows: DataFrame) -> DataFrame:
     """Two rows per window, each with one metric's ``mean_value`` and ``value_count``."""
     return per_metric(windows, mean_value=["t_avg", "h_avg"], value_count=["t_count", "h_count"])
@@ -76,10 +87,3 @@ def match_windows(windows: DataFrame, bands: DataFrame, how: str = "inner") -> D
     but on a stream it keeps the window state twice and only one copy follows the watermark.
     """
     return match_bands(metric_means(windows), bands, "mean_value", how)
-
-
-def matching_metrics(paired: DataFrame, temperature: str, humidity: str, name: str) -> DataFrame:
-    """For rows that already carry their rule's bounds: one row per metric inside its band, the value as ``name``."""
-    values = [F.col(temperature), F.col(humidity)]
-    inside = [F.when(within_band(value, metric), value) for metric, value in zip(METRICS, values, strict=True)]
-    return per_metric(paired, **{name: inside}).where(F.col(name).isNotNull())

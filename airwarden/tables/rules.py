@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from airwarden.analytics.rules import current_rules, latest_changes
 from airwarden.functions import clock
-from airwarden.operators.bands import matching_metrics
+from airwarden.operators.bands import is_inside, listed_by_cell, placed_in_cells, rule_bands
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import in_buildings, unique_readings
 from airwarden.settings import BOUNDS, METRICS
 from airwarden.sources.archive import SCHEMAS
+from airwarden.sources.files import Scratch
 from airwarden.sources.rule_files import check_rule_lines
 from airwarden.sources.table import Load, Table
 from airwarden.tables.loading import cached
@@ -71,20 +72,30 @@ class RuleMatches:
 
     def apply(self, readings: DataFrame, load: Load) -> None:
         """Copies of a reading must come in the same load, as they do when loads are cut by arrival time."""
+        if self.table.holds(load):
+            return
         dated = readings.withColumn("batch_date", clock.utc_date("received_ts"))
         changes = self._read_changes()
         matches = self.table.read(partitions=[])
-        for (day,) in dated.select("batch_date").distinct().collect():
-            matches = matches.unionByName(self._matches(dated.where(F.col("batch_date") == day), changes, day))
-        self.table.append(matches, load)
+        with Scratch() as scratch:
+            for (day,) in dated.select("batch_date").distinct().collect():
+                bands = scratch.materialize(_bands_at_midnight(changes, day))
+                matches = matches.unionByName(self._matches(dated.where(F.col("batch_date") == day), bands))
+            self.table.append(matches, load)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _matches(self, readings: DataFrame, changes: DataFrame, day: date) -> DataFrame:
-        midnight = F.timestamp_micros(F.unix_date(F.lit(day)).cast("bigint") * clock.DAY)
-        rules = current_rules(changes.drop("message").where(F.col("changed_ts") <= midnight))
+    def _matches(self, readings: DataFrame, bands: DataFrame) -> DataFrame:
+        """A measure meets only those of its building's bands that touch its cell."""
         unique = unique_readings(readings, "sensor_id", "batch_date", *METRICS)
         placed = in_buildings(unique, self._sensors, skew_of=readings)
-        paired = join_lookup(placed, rules, "building_id", skew_of=placed)
-        return matching_metrics(paired, *METRICS, "measure").select(*self.table.schema.names)
+        measures = placed_in_cells(placed, "measure", *METRICS)
+        paired = join_lookup(measures, listed_by_cell(bands), ["building_id", "metric", "cell"], skew_of=placed)
+        return paired.where(is_inside("measure")).select(*self.table.schema.names)
+
+
+def _bands_at_midnight(changes: DataFrame, day: date) -> DataFrame:
+    midnight = F.timestamp_micros(F.unix_date(F.lit(day)).cast("bigint") * clock.DAY)
+    rules = current_rules(changes.drop("message").where(F.col("changed_ts") <= midnight))
+    return rule_bands(rules, "building_id", "rule_no", "change_id", "code")
