@@ -7,25 +7,24 @@ makes the fit unique.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import hourly_temperatures
 from airwarden.operators.sequences import Sequences, overall
-from airwarden.sources.files import materialize
+from airwarden.sources.files import Scratch, materialize
 
 _TOLERANCE = 1e-7
-_SENSORS_PER_PRODUCT = 1_024
 _LEVELS = "building_id bigint, hour bigint, level double"
-_EQUATIONS = "building_id bigint, hour bigint, other bigint, weight double, load double"
+_BUILDING_HOUR = ["building_id", "hour"]
 
 
 def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Offsets and calibrated means, over the hours in which a building has at least two sensors.
 
-    Buildings that fit a task are solved there, many at once. A larger one is cut between sensors: each slice reduces
-    to equations in the hourly levels alone, whose size depends on the calendar only, and their sum is solved.
+    The fit is by conjugate gradients, which need only the rows themselves and no matrix. Buildings that fit a task
+    iterate there, many at once. For larger ones each step is a pass over the cluster.
     """
     hours = Sequences.of(materialize(hourly_temperatures(readings, sensors)), ["building_id", "hour"], ["sensor_id"])
     shared = hours.scan(sensors=overall(F.sum, F.lit(1))).where(F.col("sensors") >= 2)
@@ -35,14 +34,8 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
     levels = buildings.rows.where(~is_large).groupBy(buildings.bundle()).applyInPandas(_levels_of_whole, _LEVELS)
     if buildings.is_cut:
-        equations = (
-            buildings.rows.where(is_large)
-            .groupBy(*buildings.partition)
-            .applyInPandas(_level_equations, _EQUATIONS)
-            .groupBy("building_id", "hour", "other")
-            .agg(F.sum("weight").alias("weight"), F.sum("load").alias("load"))
-        )
-        levels = levels.unionByName(equations.groupBy("building_id").applyInPandas(_solve_levels, _LEVELS))
+        large = buildings.rows.where(is_large).select(*used.columns)
+        levels = levels.unionByName(_levels_of_large(large))
 
     fitted = (
         join_lookup(used, materialize(levels), ["building_id", "hour"], skew_of=used)
@@ -81,27 +74,46 @@ def _levels_of_whole(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["building_id", "hour"]].assign(level=levels[hour]).drop_duplicates(["building_id", "hour"])
 
 
-def _level_equations(rows: pd.DataFrame) -> pd.DataFrame:
-    """One slice's share of the normal equations, with its sensors' offsets eliminated."""
-    sensor = rows.groupby("sensor_id").ngroup().to_numpy()
-    hours, hour = np.unique(rows["hour"].to_numpy(), return_inverse=True)
-    mean, damping = rows["mean"].to_numpy(), 1 / (np.bincount(sensor) + 1)
-    weights = np.diag(np.bincount(hour).astype(float))
-    for start in range(0, len(damping), _SENSORS_PER_PRODUCT):
-        part = damping[start : start + _SENSORS_PER_PRODUCT]
-        chosen = (sensor >= start) & (sensor < start + len(part))
-        reports = np.zeros((len(part), len(hours)))
-        reports[sensor[chosen] - start, hour[chosen]] = 1
-        weights -= reports.T @ (reports * part[:, None])
-    loads = np.bincount(hour, mean - (np.bincount(sensor, mean) * damping)[sensor])
-    i, j = np.nonzero(weights)
-    entries = {"hour": hours[i], "other": hours[j], "weight": weights[i, j], "load": np.where(i == j, loads[i], 0)}
-    return pd.DataFrame({"building_id": rows["building_id"].iloc[0], **entries})
-
-
-def _solve_levels(entries: pd.DataFrame) -> pd.DataFrame:
-    hours, i = np.unique(entries["hour"].to_numpy(), return_inverse=True)
-    weights = np.zeros((len(hours), len(hours)))
-    weights[i, np.searchsorted(hours, entries["other"].to_numpy())] = entries["weight"].to_numpy()
-    levels = np.linalg.solve(weights, np.bincount(i, entries["load"].to_numpy()))
-    return pd.DataFrame({"building_id": entries["building_id"].iloc[0], "hour": hours, "level": levels})
+def _levels_of_large(rows: DataFrame) -> DataFrame:
+    """Conjugate gradients on the hourly levels, with the offsets eliminated. The state is one row per building hour.
+
+    The system's matrix is no smaller than the diagonal one of the ``floor`` values, so ``residual^2 / floor`` sums to
+    a bound on the squared error of the offsets.
+    """
+    residual, direction, diagonal = F.col("residual"), F.col("direction"), F.col("diagonal")
+    damping = 1 / (F.count("*").over(Window.partitionBy("sensor_id")) + 1)
+
+    def unexplained(value: str) -> Column:
+        return F.col(value) - F.sum(value).over(Window.partitionBy("sensor_id")) * damping
+
+    def total(value: Column) -> Column:
+        return F.sum(value).over(Window.partitionBy("building_id"))
+
+    with Scratch() as inputs, Scratch() as states:
+        rows = inputs.materialize(rows)
+        sums = rows.withColumns({"load": unexplained("mean"), "damping": damping}).groupBy(*_BUILDING_HOUR)
+        state = sums.agg(
+            F.sum("load").alias("residual"),
+            F.sum("damping").alias("floor"),
+            F.sum(1 - F.col("damping")).alias("diagonal"),
+        ).withColumns({"level": F.lit(0.0), "direction": residual / diagonal})
+        while True:
+            state = states.advance(state.withColumn("is_open", total(residual**2 / F.col("floor")) > _TOLERANCE**2))
+            unsolved = state.where("is_open")
+            if unsolved.isEmpty():
+                return materialize(state.select(*_BUILDING_HOUR, "level"))
+            effects = (
+                join_lookup(rows, unsolved.select(*_BUILDING_HOUR, "direction"), _BUILDING_HOUR)
+                .withColumn("effect", unexplained("direction"))
+                .groupBy(*_BUILDING_HOUR)
+                .agg(F.sum("effect").alias("effect"))
+            )
+            energy, step, effect = F.col("energy"), F.col("step"), F.col("effect")
+            stepped = (
+                unsolved.join(effects, _BUILDING_HOUR)
+                .withColumn("energy", total(residual**2 / diagonal))
+                .withColumn("step", energy / total(direction * effect))
+                .withColumns({"level": F.col("level") + step * direction, "residual": residual - step * effect})
+                .withColumn("direction", residual / diagonal + total(residual**2 / diagonal) / energy * direction)
+            )
+            state = stepped.select(*state.columns).union(state.where(~F.col("is_open")))
