@@ -39,6 +39,10 @@ def _field(name: str) -> Column:
     return F.col(f"payload.{name}")
 
 
+def _sensor_id() -> Column:
+    return F.coalesce(*(json_integer(_field(name), "bigint") for name in ("id", "sensor_id")))
+
+
 def _message(topic: Column, key: Column, value: Column) -> list[Column]:
     return [topic.alias("topic"), key.cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")]
 
@@ -78,7 +82,7 @@ def decode_readings(messages: DataFrame, *fields: str, fractional: bool = False)
     """
     measure = json_number if fractional else json_integer
     decoders = {
-        "sensor_id": lambda: F.coalesce(*(json_integer(_field(name), "bigint") for name in ("id", "sensor_id"))),
+        "sensor_id": _sensor_id,
         "temperature": lambda: measure(_field("temperature")),
         "humidity": lambda: measure(_field("humidity")),
         "epoch_seconds": lambda: json_number_or_numeric_text(_field("timestamp")),
@@ -97,6 +101,36 @@ def decode_readings(messages: DataFrame, *fields: str, fractional: bool = False)
     return decoded
 
 
+def salvage_readings(messages: DataFrame) -> DataFrame:
+    """Add ``sensor_id``, both measures, ``event_ts`` and its ``time_source``, read as leniently as is still safe.
+
+    A measure is any finite number, also in quotes. The time, in whole seconds, comes from the first of these that
+    works: the sensor's clock as ``seconds``, as ``milliseconds`` or as ``iso`` text, and the arrival at the ``broker``.
+    """
+
+    def finite(name: str) -> Column:
+        number = json_number_or_numeric_text(_field(name))
+        return F.when(F.abs(number) < float("inf"), number)
+
+    decoded = with_computed(
+        with_payload(messages, READING_PAYLOAD),
+        sensor_id=_sensor_id(),
+        temperature=finite("temperature"),
+        humidity=finite("humidity"),
+        clock_number=json_number_or_numeric_text(_field("timestamp")),
+        clock_instant=iso_instant(json_string(_field("timestamp"))),
+    )
+    times = {
+        "seconds": clock.event_time(F.col("clock_number")),
+        "milliseconds": clock.event_time(F.col("clock_number") / 1000),
+        "iso": clock.period_start("clock_instant", clock.SECOND),
+        "broker": clock.period_start("broker_ts", clock.SECOND),
+    }
+    source = F.coalesce(*(F.when(time.isNotNull(), name) for name, time in times.items()))
+    timed = decoded.withColumns({"event_ts": F.coalesce(*times.values()), "time_source": source})
+    return timed.drop("payload", "clock_number", "clock_instant")
+
+
 def encode_readings(readings: DataFrame, topic: str) -> DataFrame:
     """Readings as sensors send them: a fresh quoted UUID for a key, and fractional epoch seconds for a time."""
     epoch_seconds = (F.unix_micros("event_ts").cast("decimal(19,0)") / clock.SECOND).cast("decimal(19,6)")

@@ -7,15 +7,14 @@ from airwarden.sources.archive import Archive
 from airwarden.sources.files import scratch_folder
 from airwarden.streaming import replay
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
+from airwarden.tables.retention import RetainedReadings
 
 
 def readings_corrections_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Merge daily loads into one reading per sensor and instant, letting resent readings correct earlier ones."""
     work = work or scratch_folder(spark, "corrected-readings")
     corrected = CorrectedReadings(spark, work)
-    replay.by_arrival_day(
-        f"{work}/replay", Archive(spark, data_dir).read("readings"), distinct=True
-    ).feed(corrected.apply)
+    _daily_loads(spark, data_dir, work).feed(corrected.apply)
     return corrected.read()
 
 
@@ -23,12 +22,22 @@ def hourly_rollup_merge(spark: SparkSession, data_dir: str, work: str | None = N
     """Merge daily loads into an hourly summary per sensor, so that late readings correct old hours."""
     work = work or scratch_folder(spark, "hourly-summaries")
     summaries = HourlySummaries(spark, f"{work}/summaries")
-    replay.by_arrival_day(
-        f"{work}/replay", Archive(spark, data_dir).read("readings"), distinct=True
-    ).feed(summaries.apply)
+    _daily_loads(spark, data_dir, work).feed(summaries.apply)
     return summaries.read()
 
 
+def archive_retention(spark: SparkSession, data_dir: str, work: str | None = None, days: int = 2) -> DataFrame:
+    """Archive daily loads, replacing old readings by daily summaries and keeping those beyond a limit as evidence."""
+    work = work or scratch_folder(spark, "retained-readings")
+    retained = RetainedReadings(spark, work, days)
+    _daily_loads(spark, data_dir, work).feed(retained.apply)
+    return retained.read()
+
+
+def _daily_loads(spark: SparkSession, data_dir: str, work: str) -> replay.Replay:
+    return replay.by_arrival_day(f"{work}/replay", Archive(spark, data_dir).read("readings"), distinct=True)
+
+
 def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily temperature, humidity and breach figures per floor, per building and for the estate."""
     return climate.daily_rollup(*Archive(spark, data_dir).tables("readings", "sensors"))

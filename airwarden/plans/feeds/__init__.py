@@ -42,11 +42,21 @@ def topic_replay_capped(
 
 def readings_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Decode the raw stream into a typed table, with a quarantine for unusable messages."""
-    work = work or scratch_folder(spark, "ingest")
+    return _ingested(spark, data_dir, work or scratch_folder(spark, "ingest")).read()
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    """Read the ingest quarantine again leniently, and move what still holds a measure into the readings table."""
+    ingested = _ingested(spark, data_dir, work or scratch_folder(spark, "redrive"))
+    ingested.redrive()
+    return ingested.rejected()
+
+
+def _ingested(spark: SparkSession, data_dir: str, work: str) -> IngestedReadings:
     ingested = IngestedReadings(spark, work)
     messages = Archive(spark, data_dir).stream("sensor_messages", work)
     to_sink(messages, ingested.apply, f"{work}/progress").drain()
-    return ingested.read()
+    return ingested
 
 
 def message_dedup_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

@@ -54,6 +54,10 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Only for a folder that the caller made in this run, under a random name of its own."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def set_modified(self, epoch_millis: int) -> None:
         self._file_system.setTimes(self._hadoop_path, epoch_millis, -1)
 
@@ -132,8 +136,7 @@ class Scratch:
 
     def _free(self, keep: int) -> None:
         while len(self._copies) > keep:
-            copy = self._copies.pop(0)
-            copy._file_system.delete(copy._hadoop_path, True)
+            self._copies.pop(0).remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

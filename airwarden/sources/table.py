@@ -2,7 +2,7 @@
 
 Overwriting partitions in place is neither: a stop in mid-write leaves half a table, and a retry counts a load twice.
 Here every write goes to new folders, and one small commit file then says which folders it adds and which it retires.
-Nothing is ever deleted, so readers keep a consistent view. A table has one writer at a time.
+Writes delete nothing, so readers keep a consistent view. A table has one writer at a time.
 """
 
 import json
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airwarden.operators.joins import broadcast_if_small
 from airwarden.sources.files import Location
 
 _WRITE_ID = "write_id"
@@ -39,6 +40,7 @@ class Table:
         self._loads: set[Load] = set()
         self._live: set[str] = set()
         self._retired: set[str] = set()
+        self._written: set[str] = set()
 
     def holds(self, load: Load | None) -> bool:
         self._catch_up()
@@ -72,6 +74,7 @@ class Table:
         tagged.write.mode("append").partitionBy(*levels).parquet(self._root.path)
         added = self._root.find("*/" * (len(levels) - 1) + f"{_WRITE_ID}={write_id}")
         self._commit({"load": load, "added": added, "retired": self._folders(partitions)})
+        self._written.update(added)
 
     def clear(self) -> None:
         """Retire all rows. The loads that brought them stay applied."""
@@ -84,15 +87,32 @@ class Table:
         touched = self.partitions_of(rows) if self.partition_by else None
         self.replace(combine(self.read(touched).unionByName(rows)), load, touched)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], combine: Combine, load: Load) -> None:
-        """Like ``merge``, for rows whose keys are mostly new: only partitions that hold one of them are rewritten."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Combine,
+        load: Load | None = None,
+        within: Collection[str | None] | None = None,
+    ) -> None:
+        """Like ``merge``, for rows whose keys are mostly new: only partitions that hold one of them are rewritten.
+
+        The keys are looked for ``within`` the given partitions, or else in all that could hold them.
+        """
         if self.holds(load):
             return
-        candidates = self.partitions_of(rows) if self.partition_by in key and not self.is_empty() else None
-        updated = self.read(candidates).join(rows.select(*key).distinct(), list(key), "left_semi")
-        touched = self.partitions_of(updated) if self._folders(candidates) else []
+        if within is None and self.partition_by in key and not self.is_empty():
+            within = self.partitions_of(rows)
+        touched = []
+        if self._folders(within):
+            keys = broadcast_if_small(rows.select(*key).distinct())
+            touched = self.partitions_of(self.read(within).join(keys, list(key), "left_semi"))
         self.replace(combine(self.read(touched).unionByName(rows)), load, touched)
 
+    def partitions(self) -> set[str | None]:
+        values = {folder.split("/")[0].partition("=")[2] for folder in self._folders(None)}
+        return {None if value == _NULL_PARTITION else value for value in values}
+
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
         return [value for (value,) in values.collect()]
@@ -102,6 +122,12 @@ class Table:
         self._catch_up()
         return sorted(f"{self._root.path}/{folder}" for folder in self._retired)
 
+    def purge(self) -> None:
+        """Remove the retired folders that this very object wrote. Those of earlier runs are left to housekeeping."""
+        for folder in self._written & self._retired:
+            (self._root / folder).remove()
+        self._written -= self._retired
+
     def _folders(self, partitions: Collection[str | None] | None) -> list[str]:
         self._catch_up()
         if partitions is None:

@@ -7,7 +7,7 @@ from airwarden.functions import clock, wire
 from airwarden.functions.measures import known
 from airwarden.settings import WINDOW_ALERT_ENDING
 from airwarden.sources.table import Load, Table
-from airwarden.tables.loading import DeliveryLedger
+from airwarden.tables.loading import DeliveryLedger, shard_of
 from airwarden.tables.messages import QUARANTINE_SCHEMA, with_reason
 
 
@@ -15,16 +15,18 @@ class ThresholdAlertLog:
     """One row per temperature or humidity alert, as it was first detected, with how often it was delivered.
 
     Messages of one topic under the same key are the same alert. A message without a key is an alert of its own.
+    Alerts are stored by their tenant's shard and the day they were sent. A batch looks for its keys only in its own
+    tenants' shards, and rewrites only the days there in which an alert was raised again.
     """
 
     _KEY = ("tenant", "metric", "msg_key")
     SCHEMA = (
         "tenant string, metric string, partition_id int, msg_offset bigint, detected_at double, "
-        "incident_timestamp double, measure int, deliveries bigint, msg_key binary, sent_date date"
+        "incident_timestamp double, measure int, deliveries bigint, msg_key binary, shard_day string"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/alerts", self.SCHEMA, partition_by="sent_date")
+        self.table = Table(spark, f"{folder}/alerts", self.SCHEMA, partition_by="shard_day")
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self._ledger = DeliveryLedger(spark, f"{folder}/ledger")
 
@@ -38,22 +40,29 @@ class ThresholdAlertLog:
         )
         judged = with_reason(wire.decode_threshold_alerts(messages), reason, "msg_value")
         with self._ledger.first_deliveries(messages, judged, load) as fresh:
-            valid = fresh.where(F.col("reason").isNull()).withColumn("deliveries", F.lit(1))
-            self.table.upsert(valid.select(*self.table.schema.names), self._KEY, self._first_detections, load)
+            shard_day = F.concat_ws("_", shard_of("tenant"), "sent_date")
+            valid = fresh.where(F.col("reason").isNull()).withColumns({"deliveries": F.lit(1), "shard_day": shard_day})
+            valid = valid.select(*self.table.schema.names)
+            self.table.upsert(valid, self._KEY, self._first_detections, load, within=self._same_shards(valid))
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("msg_key", "sent_date")
+        return self.table.read().drop("msg_key", "shard_day")
+
+    def _same_shards(self, alerts: DataFrame) -> list[str]:
+        stored = self.table.partitions()
+        shards = {name.split("_")[0] for name in self.table.partitions_of(alerts)} if stored else set()
+        return [name for name in stored if name.split("_")[0] in shards]
 
     def _first_detections(self, deliveries: DataFrame) -> DataFrame:
         def if_keyless(name: str) -> Column:
             return F.when(F.col("msg_key").isNull(), F.col(name)).alias(f"keyless_{name}")
 
-        detection = F.struct("detected_at", "partition_id", "msg_offset", "incident_timestamp", "measure", "sent_date")
+        detection = F.struct("detected_at", "partition_id", "msg_offset", "incident_timestamp", "measure", "shard_day")
         folded = deliveries.groupBy(*self._KEY, if_keyless("partition_id"), if_keyless("msg_offset")).agg(
             F.min(detection).alias("first"), F.sum("deliveries").alias("deliveries")
         )
-        return folded.select("*", "first.*")
+        return folded.select("*", "first.*").hint("rebalance", "shard_day")
 
 
 class LatestWindowAlerts:

@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
@@ -11,6 +12,13 @@ from airwarden.sources.table import Load, Table
 
 POSITION_SCHEMA = "topic string, partition_id int, msg_offset bigint"
 
+_SHARDS = 16
+
+
+def shard_of(*columns: str) -> Column:
+    """A number under which rows that agree on the columns are stored together, and apart from most others."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SHARDS)).cast("int")
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
+from airwarden.operators.joins import broadcast_if_small
 from airwarden.settings import METRICS
 from airwarden.sources.table import Load, Table
-from airwarden.tables.loading import POSITION_SCHEMA, DeliveryLedger
+from airwarden.tables.loading import POSITION_SCHEMA, DeliveryLedger, cached, shard_of
 
 QUARANTINE_SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, msg_key binary, msg_value binary, reason string"
 
@@ -18,9 +19,15 @@ def with_reason(messages: DataFrame, reason: Column, *raw: str) -> DataFrame:
 
 
 class IngestedReadings:
-    """Typed readings by event date, and a quarantine. Every distinct message ends in exactly one of the two."""
+    """Typed readings by event date, and a quarantine. Every distinct message ends in exactly one of the two.
 
-    SCHEMA = f"{POSITION_SCHEMA}, sensor_id bigint, event_ts timestamp, temperature int, humidity int, event_date date"
+    Ingestion is strict. ``redrive`` gives the quarantine a second, lenient reading.
+    """
+
+    SCHEMA = (
+        f"{POSITION_SCHEMA}, recovered boolean, sensor_id bigint, event_ts timestamp, time_source string, "
+        "temperature double, humidity double, event_date date"
+    )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, f"{folder}/readings", self.SCHEMA, partition_by="event_date")
@@ -38,28 +45,73 @@ class IngestedReadings:
         decoded = wire.decode_readings(messages, "sensor_id", "event_ts", *METRICS)
         judged = with_reason(decoded, reason, "msg_key", "msg_value").drop("is_object", "epoch_seconds", "ts_type")
         with self._ledger.first_deliveries(messages, judged, load) as fresh:
-            usable = fresh.where(F.col("reason").isNull())
-            self.table.append(usable.withColumn("event_date", clock.utc_date("event_ts")), load)
+            usable = fresh.where(F.col("reason").isNull()).withColumn("time_source", F.lit("seconds"))
+            self.table.append(self._as_stored(usable, recovered=False), load)
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)
 
+    def redrive(self) -> None:
+        """Move quarantined messages that still hold a measure into the table; the others keep their reason.
+
+        Readings are merged by position before the quarantine lets go of them, so a stop in between doubles nothing.
+        """
+        has_measure = F.coalesce(*METRICS).isNotNull()
+        with cached(wire.salvage_readings(self.quarantine.read())) as reread:
+            recovered = self._as_stored(reread.where(has_measure), recovered=True)
+            if not recovered.isEmpty():
+                self.table.upsert(recovered, ["event_date", *wire.POSITION], lambda rows: rows.distinct())
+                self.quarantine.replace(reread.where(~has_measure))
+
     def read(self) -> DataFrame:
-        return self.table.read().drop("event_date")
+        """The readings that passed the strict checks, whose measures are integers."""
+        strict = self.table.read().where(~F.col("recovered"))
+        return strict.select(*wire.POSITION, "sensor_id", "event_ts", *(F.col(name).cast("int") for name in METRICS))
+
+    def rejected(self) -> DataFrame:
+        """Every message that ingestion turned away: as a reading if it was ``recovered``, else only its position."""
+        recovered = self.table.read().where("recovered").drop("event_date")
+        remaining = self.quarantine.read().select(*wire.POSITION, F.lit(False).alias("recovered"))
+        return recovered.unionByName(remaining, allowMissingColumns=True)
+
+    def _as_stored(self, readings: DataFrame, recovered: bool) -> DataFrame:
+        marked = readings.withColumns({"recovered": F.lit(recovered), "event_date": clock.utc_date("event_ts")})
+        return marked.select(*self.table.schema.names)
 
 
 class DistinctMessages:
     """Messages without producer retries and re-reads. Each partition must arrive in offset order.
 
     Copies have the same topic, partition, key and value, and the one with the least offset is kept. Without a key,
-    only the same offset makes a copy. Copies may be any time apart, so each batch is compared with the SHA-256
-    fingerprints of all kept messages; earlier payloads are never read again.
+    only the same offset makes a copy. Copies may be any time apart, so the SHA-256 fingerprints of all kept messages
+    are stored, sharded by topic and partition. A batch scans only its own shards, and sends its fingerprints to them
+    if they are measured as few, so that the history is not shuffled. Earlier payloads are never read again.
     """
 
-    SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, msg_key binary, msg_value binary, fingerprint binary"
+    SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, msg_key binary, msg_value binary"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, self.SCHEMA)
+        self.table = Table(spark, f"{path}/kept", self.SCHEMA)
+        self.seen = Table(spark, f"{path}/seen", "fingerprint binary, shard int", partition_by="shard")
 
     def apply(self, messages: DataFrame, load: Load) -> None:
+        """Fingerprints are recorded last, so a failed load can be repeated."""
+        if self.seen.holds(load):
+            return
+        with cached(self._earliest_copies(messages)) as earliest, cached(self._unseen(earliest)) as fresh:
+            self.table.append(fresh, load)
+            self.seen.append(fresh.select("fingerprint", "shard").hint("rebalance", "shard"), load)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _unseen(self, messages: DataFrame) -> DataFrame:
+        if self.seen.is_empty():
+            return messages
+        history = self.seen.read(self.seen.partitions_of(messages))
+        repeated = history.join(broadcast_if_small(messages.select("fingerprint")), "fingerprint", "left_semi")
+        return messages.join(repeated, "fingerprint", "left_anti")
+
+    @staticmethod
+    def _earliest_copies(messages: DataFrame) -> DataFrame:
         keyless_offset = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
         # The lengths keep the parts apart, and a missing part from an empty one.
         lengths = F.length("msg_key"), F.length("msg_value")
@@ -69,8 +121,4 @@ class DistinctMessages:
         earliest = messages.groupBy(F.unhex(F.sha2(F.concat(*parts), 256)).alias("fingerprint")).agg(
             F.min(content).alias("earliest")
         )
-        fresh = earliest.join(self.table.read(), "fingerprint", "left_anti")
-        self.table.append(fresh.select("earliest.*", "fingerprint"), load)
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("fingerprint")
+        return earliest.select("earliest.*", "fingerprint").withColumn("shard", shard_of("topic", "partition_id"))
