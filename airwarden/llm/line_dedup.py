@@ -33,7 +33,8 @@ Unit = Literal["sentence", "line", "paragraph"]
 
 _NEWLINES_BETWEEN = {"sentence": 1, "line": 1, "paragraph": 2}
 _SENTENCE_ENDS = [ord(mark) for mark in ".!?"]
-_LONGEST_SENTENCE_WORDS = 24
+_LONGEST_PIECE_WORDS = 15
+_GOLDEN_RATIO = np.uint32(0x9E37_79B1)
 _CUT = "text string, spans array<struct<start: bigint, end: bigint>>"
 
 
@@ -53,8 +54,8 @@ def remove_repeats(
     hold ``min_words`` together, so stock phrases stay; with 1, every repeat goes. A span gives the characters cut from
     the original text, counted from 0 and without its end, including the whitespace after the last unit.
 
-    A sentence of over 24 words is cut into pieces of that length from its end. Any repeated passage of over 50 words
-    that ends where a line or sentence ends is thus found, and loses all but its first piece at least.
+    A sentence of over 15 words is cut into pieces at places that its own words decide. Any repeated passage of over 50
+    words is thus found wherever it starts and ends, and loses all but 15 words at either end at least.
 
     Null, empty and untouched texts stay as they are and have no spans. Rows with the same id and text are one document
     and get the same result. Different texts under one id are ranked by their hashes.
@@ -100,6 +101,21 @@ def _normal_forms() -> np.ndarray:
     return np.where(np.strings.isspace(all_characters()), SPACE, lower_cased())
 
 
+def _anchors(characters: np.ndarray, starts: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
+    """Of every 15 words in a row that open no unit, the one with the least hash (winnowing; Schleimer et al., 2003).
+
+    The choice depends on those words alone, so copies of a passage are cut alike whatever text surrounds them.
+    """
+    window_count = len(starts) - _LONGEST_PIECE_WORDS + 1
+    if window_count <= 0:
+        return np.empty(0, np.int64)
+    letters = (characters ^ SPACE).astype(np.uint32)
+    hashes = np.add.reduceat(letters * letters * letters, starts, dtype=np.uint32) * _GOLDEN_RATIO
+    keys = np.where(is_cut, -1, (hashes >> 1).astype(np.int64) << 32 | np.arange(len(starts)))
+    least = functools.reduce(np.minimum, (keys[shift : shift + window_count] for shift in range(_LONGEST_PIECE_WORDS)))
+    return least[least >= 0] & 0xFFFF_FFFF
+
+
 @dataclass(frozen=True)
 class _Units:
     """The units of a chunk of texts. Positions refer to the texts joined with a space before each."""
@@ -126,9 +142,7 @@ class _Units:
         is_cut[np.searchsorted(starts, text_starts)] = True
         if unit == "sentence":
             is_cut[1:] |= np.isin(characters[ends - 1], _SENTENCE_ENDS)
-            cuts = np.flatnonzero(is_cut)
-            pieces = (np.diff(cuts) - 1) // _LONGEST_SENTENCE_WORDS
-            is_cut[np.repeat(cuts[1:], pieces) - _LONGEST_SENTENCE_WORDS * expand(np.ones_like(pieces), pieces)] = True
+            is_cut[_anchors(characters, starts, is_cut[:-1])] = True
         cuts = np.flatnonzero(is_cut)
         starts, ends = starts[cuts[:-1]], ends[cuts[1:] - 1]
         return cls(

@@ -45,7 +45,17 @@ def test_a_passage_inside_a_line_goes_and_stock_phrases_stay(spark):
     result = cleaned(spark, enumerate(texts))
     assert [result[n].text == text for n, text in enumerate(texts)] == [True, False, False, True, False, True]
     assert result[1].text == f"{phrase}{prose(1, 25)[:-1]} {prose('shared', 10)} {prose(-2, 20)}"
-    assert result[4].text == f"{prose(4, 15)[:-1]} {' '.join(words('run-on', 3))} Own end 4."
+    assert result[4].text == f"{prose(4, 15)[:-1]} {' '.join(words('run-on', 1))} Own end 4."
+
+
+def test_a_passage_without_any_punctuation_goes_from_the_middle_of_a_sentence(spark):
+    passages = [words(f"passage {n}", 51) for n in range(40)]
+    hosts = [(words(f"head {n}", n % 37), passages[n % 40], words(f"tail {n}", n % 23)) for n in range(200)]
+    result = cleaned(spark, ((n, " ".join([*head, *passage, *tail])) for n, (head, passage, tail) in enumerate(hosts)))
+    assert not any(result[n].removed_spans for n in range(40))
+    for n, (head, passage, tail) in list(enumerate(hosts))[40:]:
+        remains = [[*head, *passage[:start], *passage[end:], *tail] for start in range(16) for end in range(36, 52)]
+        assert result[n].text.split() in remains
 
 
 def test_paragraphs_and_a_rank_of_the_callers(spark):
@@ -61,7 +71,7 @@ def test_repeats_among_odd_rows(spark):
     result = remove_repeats(with_clashes(documents(spark, rows)))
     assert keeps_clashes(result)
     found = sorted(result.select("doc_id", "text").collect(), key=lambda row: (row.doc_id is None, row.doc_id))
-    assert [row.text for row in found] == [*ODD_TEXTS[:5], "long " * 24, ODD_TEXTS[6], shared, shared, "", ""]
+    assert [row.text for row in found] == [*ODD_TEXTS[:5], "long " * 16, ODD_TEXTS[6], shared, shared, "", ""]
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
