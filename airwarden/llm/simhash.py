@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.llm.components import LINK_SCHEMA, Forest, with_components
@@ -81,9 +81,9 @@ def drop_near_duplicates(
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
     leaders = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
     survivors = leaders.groupBy("root").agg(F.min("document").alias("document"))
-    kept = packed(docs, document=document_key(id_col, text_col)).join(survivors, "document", "left_semi")
-    copy_number = F.row_number().over(Window.partitionBy("document").orderBy("document"))
-    return unpacked(kept.withColumn("copy", copy_number).where(F.col("copy") == 1))
+    # Repeated rows collapse before the shuffle, whose partitioning the join then reuses: texts travel once.
+    unique = packed(docs, document=document_key(id_col, text_col)).dropDuplicates(["document"])
+    return unpacked(unique.join(survivors, "document"))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
