@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,13 +13,14 @@ from airwarden.settings import Windowing
 from airwarden.sources import rule_files
 from airwarden.sources.archive import Archive
 from airwarden.sources.table import Table
-from airwarden.tables.alert_feeds import LatestWindowAlerts, ThresholdAlertLog
 from airwarden.streaming.replay import by_arrival_day
+from airwarden.tables.alert_feeds import LatestWindowAlerts, ThresholdAlertLog
 from airwarden.tables.messages import DistinctMessages, IngestedReadings
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
+from airwarden.tables.retention import RetainedReadings
 from airwarden.tables.rules import LoadedRules
 from airwarden.tables.window_alerts import AlertHistory, CurrentAlerts
-from tests.support import FOUR_RULES, assert_matches_sql, at, frame, reading, rows_of
+from tests.support import FOUR_RULES, START_SECONDS, assert_matches_sql, at, frame, message, reading, rows_of
 
 DAY = 86400
 SCHEMA = "number int, day date"
@@ -88,6 +90,59 @@ def test_deduplicating_twice_removes_nothing_more(spark, tmp_path, awkward_archi
     assert rows_of(twice.read()) == rows_of(once.read())
 
 
+def test_a_batch_is_compared_only_with_the_fingerprints_of_its_own_partitions(spark, tmp_path, monkeypatch):
+    distinct = DistinctMessages(spark, str(tmp_path))
+    distinct.apply(frame(spark, "sensor_messages", [message(0, "{}", partition=number) for number in range(8)]), 0)
+    asked, read = [], distinct.seen.read
+    monkeypatch.setattr(distinct.seen, "read", lambda shards: asked.extend(shards) or read(shards))
+    distinct.apply(frame(spark, "sensor_messages", [message(1, "{}"), message(2, "[]")]), 1)
+    assert len(asked) == 1 < len(distinct.seen.partitions())
+    assert rows_of(distinct.read().where("partition_id = 0"), "msg_offset") == [(0,), (2,)]
+
+
+def stop(*arguments):
+    raise InterruptedError
+
+
+def test_a_redrive_that_stops_halfway_loses_and_doubles_nothing(spark, tmp_path, monkeypatch):
+    # Made-up payloads, each spoiled in a way that strict ingestion turns away.
+    payloads = [f'{{"id": 1, "timestamp": {START_SECONDS + 7}000, "temperature": 30}}', '{"humidity": "50.5"}', "{"]
+    ingested = IngestedReadings(spark, str(tmp_path))
+    ingested.apply(frame(spark, "sensor_messages", [message(n, text, sent=9) for n, text in enumerate(payloads)]), 0)
+    monkeypatch.setattr(ingested.quarantine, "replace", stop)
+    with pytest.raises(InterruptedError):
+        ingested.redrive()
+    resumed = IngestedReadings(spark, str(tmp_path))
+    resumed.redrive()
+    assert rows_of(resumed.table.read(), "msg_offset", "event_ts", "time_source", "temperature", "humidity") == [
+        (0, at(7), "milliseconds", 30, None),
+        (1, at(9), "broker", None, 50.5),
+    ]
+    assert rows_of(resumed.quarantine.read(), "msg_offset", "reason") == [(2, "not a JSON object")]
+
+
+def test_expired_readings_leave_the_files_and_late_ones_join_their_summary_once(spark, tmp_path, monkeypatch):
+    retained = RetainedReadings(spark, str(tmp_path))
+    retained.apply(frame(spark, "readings", [reading(1, 1, 0, 30), reading(2, 1, 5, 45)]), 0)
+    retained.apply(frame(spark, "readings", [reading(3, 1, 2 * DAY)]), 1)
+    stored = {n for path in tmp_path.glob("readings/*/*/*.parquet") for n in pq.read_table(path)[0].to_pylist()}
+    assert stored == {2, 3, None}
+
+    late, untouched = frame(spark, "readings", [reading(4, 1, 9, 34, received=3 * DAY)]), ["2024-01-03"]
+    files = retained.table.read(untouched).inputFiles()
+    monkeypatch.setattr(retained._horizon, "replace", stop)
+    with pytest.raises(InterruptedError):
+        retained.apply(late, 2)
+    resumed = RetainedReadings(spark, str(tmp_path))
+    resumed.apply(late, 2)
+    assert resumed.table.read(untouched).inputFiles() == files
+    assert rows_of(resumed.read(), "tier", "reading_id", "reading_count", "t_avg") == [
+        ("raw", 2, 1, 45),
+        ("raw", 3, 1, 35),
+        ("summary", None, 2, 32),
+    ]
+
+
 def test_every_rule_line_is_loaded_or_quarantined(spark, tmp_path):
     lines = ["1,0,40,,,101,fine", "2,0,40", "x,0,40,,,101,bad id", "4,0,40,,,,no code", "5,0,n/a,,,101,bad bound"]
     (tmp_path / "my rules.csv").write_text("\n".join(["header", *lines]))
