@@ -80,10 +80,11 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``: one with its smallest id, with all its columns."""
     groups = near_duplicate_groups(docs, id_col=id_col, text_col=text_col, **options)
     leaders = groups.where(F.col(id_col).eqNullSafe(F.col("component_id")))
-    survivors = leaders.groupBy("root").agg(F.min("document").alias("document"))
-    # Repeated rows collapse before the shuffle, whose partitioning the join then reuses: texts travel once.
-    unique = packed(docs, document=document_key(id_col, text_col)).dropDuplicates(["document"])
-    return unpacked(unique.join(survivors, "document"))
+    survivors = leaders.groupBy("root").agg(F.min("document").alias("document")).select("document.*")
+    # Repeated rows collapse before the shuffle, and the join reuses its partitioning, so texts travel once. That takes
+    # flat keys: a struct would be cast to its stored twin, whose fields are nullable, and be shuffled again.
+    key = {name: document_key(id_col, text_col)[name] for name in survivors.columns}
+    return unpacked(packed(docs, **key).dropDuplicates(list(key)).join(survivors, list(key)))
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

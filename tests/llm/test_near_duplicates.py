@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -55,6 +56,14 @@ def test_simhash_groups_equal_brute_force(spark, max_distance, tile_size):
     assert sorted(groups.select("doc_id", "component_id").collect()) == sorted(zip(ids, expected, strict=True))
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(documents(spark, [(1, "one text"), (2, "one text"), (3, "another")]))
+        plan = kept._sc._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert sum(bool(re.search(r"\b(row|first)#", columns)) for columns in shuffled) == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (" ".join(words(seed, 50)) for seed in range(3))
     rows = [
