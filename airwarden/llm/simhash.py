@@ -4,12 +4,13 @@ Equal fingerprints collapse first. The distinct ones are cut into tiles of one p
 compared, by exclusive-or and bit counts, only if their population counts differ by no more than the radius.
 
 That alone would compare half of all pairs, so tiles are formed within lanes. Two fingerprints within radius ``r`` agree
-wholly on one of ``r + 1`` blocks of bits; a lane holds those that agree on some bits of one block. No link is lost, and
-lanes get narrower as the corpus grows.
+wholly on ``k`` of ``r + k`` blocks of bits (Manku et al., 2007); a lane holds those that agree on some bits of ``k``
+blocks. No link is lost, and lanes take more bits and more blocks as the corpus grows, so that their size stays level.
 """
 
 import functools
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ _SEED = 42
 # Bits are counted four at a time in the 16-bit quarters of a word, which this many shingles cannot overflow.
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _QUARTER_ONES = np.uint64(0x0001_0001_0001_0001)
-_LANE_FINGERPRINTS = 16_384
 _LEAST_LANE_BITS = 3
+_MOST_LANE_BLOCKS = 4
 _STRIP_CELLS = 1 << 16
 
 
@@ -49,6 +50,7 @@ def near_duplicate_groups(
     shingle_words: int = 4,
     max_distance: int = 4,
     tile_size: int = 4_096,
+    lane_size: int = 16_384,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -57,6 +59,7 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most ``max_distance`` bits; texts without words link like any others. Rows
     are judged by their text alone, so repeated rows repeat in the result. Null ids never name a component that has
     another id. ``document`` is the row's ``document_key``, and ``root`` names the component without relying on ids.
+    ``tile_size`` and ``lane_size``, the fingerprints to aim for in each, divide the work and never change the result.
     """
     prints = docs.select(
         F.col(id_col).alias("id"),
@@ -67,7 +70,8 @@ def near_duplicate_groups(
     with Scratch() as scratch:
         classes = prints.groupBy("node").agg(F.min("id").alias("least_id"), F.count("*").alias(GROUP_ROWS))
         classes = scratch.materialize(classes)
-        pairs = _tile_pairs(classes.select("node"), max_distance, tile_size, scratch)
+        masks = lane_masks(classes.count(), max_distance, lane_size)
+        pairs = _tile_pairs(classes.select("node"), masks, max_distance, tile_size, scratch)
         components = with_components(classes, pairs.mapInArrow(functools.partial(_compare, max_distance), LINK_SCHEMA))
     return join_groups(prints, components, "node", F.col("document")).select(
         F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id", "root", "document"
@@ -104,23 +108,34 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     return pa.array(np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel())
 
 
-def _lanes(count: int, radius: int) -> Column:
-    """The lanes of the fingerprint ``node``, one for each block, for a corpus of ``count`` distinct fingerprints."""
-    block_bits = 64 // (radius + 1)
-    bits = min(block_bits, max(_LEAST_LANE_BITS, (count // _LANE_FINGERPRINTS).bit_length()))
-    keys = (F.shiftrightunsigned("node", block * block_bits).bitwiseAND((1 << bits) - 1) for block in range(radius + 1))
-    return F.array(*(key + (block << bits) for block, key in enumerate(keys)))
+def lane_masks(count: int, radius: int, lane_size: int) -> list[int]:
+    """Bit masks, of which any two fingerprints within the radius agree on one, for ``count`` distinct fingerprints.
 
+    More blocks to a lane mean fewer comparisons but more copies of each fingerprint. The cheaper balance is taken.
+    """
+    wanted_bits = max(_LEAST_LANE_BITS, (count // lane_size).bit_length())
+
+    def masks_of(blocks: int) -> list[int]:
+        width = 64 // (radius + blocks)
+        part = (1 << min(width, math.ceil(wanted_bits / blocks))) - 1
+        choices = itertools.combinations(range(radius + blocks), blocks)
+        return [sum(part << block * width for block in chosen) for chosen in choices]
+
+    def work(masks: list[int]) -> int:
+        return len(masks) * (lane_size + (count >> masks[0].bit_count()))
 
-def _tile_pairs(nodes: DataFrame, radius: int, tile_size: int, scratch: Scratch) -> DataFrame:
+    return min(map(masks_of, range(1, _MOST_LANE_BLOCKS + 1)), key=work)
+
+
+def _tile_pairs(nodes: DataFrame, masks: list[int], radius: int, tile_size: int, scratch: Scratch) -> DataFrame:
     """The fingerprints ``left`` and ``right`` of each pair of tiles that may hold a link.
 
     A lane's fingerprints of one population count are dealt into as many tiles as they need, and every pair is joined on
     its right tile, so a crowded lane is spread over many tasks.
     """
-    placed = nodes.select(
-        "node", F.explode(_lanes(nodes.count(), radius)).alias("lane"), F.bit_count("node").alias("ones")
-    )
+    signed = np.array(masks, np.uint64).view(np.int64).tolist()
+    lanes = F.transform(F.lit(signed), lambda mask: F.xxhash64(mask, F.col("node").bitwiseAND(mask)))
+    placed = nodes.select("node", F.explode(lanes).alias("lane"), F.bit_count("node").alias("ones"))
     sizes = scratch.materialize(placed.groupBy("lane", "ones").agg(F.ceil(F.count("*") / tile_size).alias("tiles")))
     dealt = join_lookup(placed, sizes, ["lane", "ones"]).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
     tiles = scratch.materialize(dealt.groupBy("lane", "ones", "tile").agg(F.collect_list("node").alias("right")))

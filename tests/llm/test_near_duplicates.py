@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airwarden.llm.components import LINK_SCHEMA, with_components
 from airwarden.llm.embedding_dedup import near_duplicate_vectors
 from airwarden.llm.rows import GROUP_ROWS, join_groups
-from airwarden.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_groups
+from airwarden.llm.simhash import drop_near_duplicates, fingerprint, lane_masks, near_duplicate_groups
 from airwarden.session import overridden
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, least_reachable, table, with_clashes, words
 
@@ -44,18 +44,26 @@ def test_fingerprints_equal_the_definition(spark):
     assert [value % 2**64 for _, value in rows] == [plain_fingerprint(text) for text in texts]
 
 
-@pytest.mark.parametrize("max_distance, tile_size", [(4, 3), (9, 4_096)])
-def test_simhash_groups_equal_brute_force(spark, max_distance, tile_size):
+@pytest.mark.parametrize("max_distance, tile_size, lane_size", [(4, 3, 16_384), (9, 4_096, 16_384), (20, 64, 1)])
+def test_simhash_groups_equal_brute_force(spark, max_distance, tile_size, lane_size):
     texts = [*edited_copies(), None, "", " "]
     ids = random.Random(5).sample(range(-500, 500), len(texts))
     prints = [plain_fingerprint(text) for text in texts]
     pairs = itertools.combinations(range(len(texts)), 2)
     expected = least_reachable(ids, ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance))
     docs = documents(spark, zip(ids, texts, strict=True))
-    groups = near_duplicate_groups(docs, max_distance=max_distance, tile_size=tile_size)
+    groups = near_duplicate_groups(docs, max_distance=max_distance, tile_size=tile_size, lane_size=lane_size)
     assert sorted(groups.select("doc_id", "component_id").collect()) == sorted(zip(ids, expected, strict=True))
 
 
+@pytest.mark.parametrize("count", [0, 10**6, 10**8, 10**10, 10**12])
+def test_lanes_stay_small_and_part_no_two_fingerprints_within_the_radius(count):
+    masks = lane_masks(count, 4, 16_384)
+    differences = np.array([sum(bits) for bits in itertools.combinations([1 << n for n in range(64)], 4)], np.uint64)
+    assert np.logical_or.reduce([differences & np.uint64(mask) == 0 for mask in masks]).all()
+    assert len(masks) <= 35 and all(count >> mask.bit_count() <= 2 * 16_384 for mask in masks)
+
+
 def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         kept = drop_near_duplicates(documents(spark, [(1, "one text"), (2, "one text"), (3, "another")]))
