@@ -17,8 +17,8 @@ from airwarden.llm.rows import labelled_texts
 from airwarden.llm.texts import GramSet, character_grams, chunks, count_grams, distinct, grouped, owners_of, per_text
 from airwarden.sources.files import Scratch
 
-# The chi-squared value, with one degree of freedom, that chance exceeds once in a hundred times.
-_SIGNIFICANT = 6.63
+# The chi-squared value, with one degree of freedom, that chance exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ def fit_toxicity(
     labels: DataFrame,
     label_col: str = "toxic",
     *,
-    orders: Sequence[int] = (3, 4, 5, 6),
+    orders: Sequence[int] = (4, 5, 6, 7, 8),
     max_documents: int = 20_000,
     max_features: int = 8_192,
     smoothing: float = 8.0,
