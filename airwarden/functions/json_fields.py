@@ -18,8 +18,11 @@ _END_MARK = f"end_{uuid.uuid4().hex}"
 _JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 
-def with_payload(messages: DataFrame, schema: str) -> DataFrame:
-    """Add ``payload``: ``msg_value`` parsed by the schema, or null unless it is exactly one UTF-8 JSON object."""
+def with_payload(messages: DataFrame, schema: str, only: Column | None = None) -> DataFrame:
+    """Add ``payload``: ``msg_value`` parsed by the schema, or null unless it is exactly one UTF-8 JSON object.
+
+    With ``only``, the rows that fail this condition are not parsed, and get null too.
+    """
     # Spark's parsers ignore whatever follows the first value. With a mark after it in an array, that is an error.
     enclosed = F.concat(F.lit("["), text.utf8_text("msg_value"), F.lit(f',{{"{_END_MARK}":true}}]'))
     declared = f"array<struct<{schema}, {_END_MARK} boolean>>"
@@ -30,7 +33,7 @@ def with_payload(messages: DataFrame, schema: str) -> DataFrame:
     elements = F.col("_elements")
     is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
     return (
-        with_computed(messages, _elements=parsed)
+        with_computed(messages, _elements=parsed if only is None else F.when(only, parsed))
         .withColumn("payload", F.when(is_whole, F.get(elements, 0)))
         .drop("_elements")
     )

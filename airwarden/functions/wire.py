@@ -18,7 +18,7 @@ from airwarden.functions.json_fields import (
     unquoted,
     with_payload,
 )
-from airwarden.functions.text import iso_instant, utf8_text
+from airwarden.functions.text import is_wholly, iso_instant, utf8_text
 from airwarden.settings import HUMIDITY_ALERT_ENDING, READINGS_ENDING, TEMPERATURE_ALERT_ENDING
 
 # The columns that locate a message in the broker's log. Rows that agree on them are copies.
@@ -31,6 +31,16 @@ WINDOW_ALERT_PAYLOAD = (
     "code variant, message variant, timestamp variant"
 )
 
+# The fields that a healthy sensor writes, in its order, with numbers so plain that a cast reads them as JSON would.
+_SHORT_INTEGER = "(?:0|-?[1-9][0-9]{0,8})"
+_USUAL_FIELDS = {
+    "id": "(?:0|[1-9][0-9]{0,17})",
+    "timestamp": r"[1-9][0-9]{0,11}(?:\.[0-9]{1,9})?",
+    "temperature": _SHORT_INTEGER,
+    "humidity": _SHORT_INTEGER,
+}
+_USUAL_READING = r"\{" + ", ?".join(f'"{name}": ?{number}' for name, number in _USUAL_FIELDS.items()) + r"\}"
+
 _OMIT_NULLS = {"ignoreNullFields": "true", "timeZone": "UTC"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -43,6 +53,13 @@ def _sensor_id() -> Column:
     return F.coalesce(*(json_integer(_field(name), "bigint") for name in ("id", "sensor_id")))
 
 
+def _usual_or(name: str, data_type: str, parsed: Column) -> Column:
+    """A field that is cut out of a usual reading by its position, and parsed in any other."""
+    opening = F.substring_index("_usual", ",", list(_USUAL_FIELDS).index(name) + 1)
+    number = F.rtrim(F.substring_index(opening, ":", -1), F.lit("}"))
+    return F.when(F.col("_usual").isNotNull(), number.cast(data_type)).otherwise(parsed)
+
+
 def _message(topic: Column, key: Column, value: Column) -> list[Column]:
     return [topic.alias("topic"), key.cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")]
 
@@ -79,23 +96,28 @@ def decode_readings(messages: DataFrame, *fields: str, fractional: bool = False)
     The fields are ``sensor_id``, ``temperature``, ``humidity``, ``epoch_seconds`` (the sensor's clock as sent),
     ``event_ts`` (that clock in whole seconds, if plausible) and ``exact_ts`` (to the microsecond, whatever the year).
     Measures must be 32-bit JSON integers, or with ``fractional`` any JSON number.
+
+    Nearly all payloads have one layout, which a pattern recognises. Only the others go through the JSON parser.
     """
-    measure = json_number if fractional else json_integer
+    measure, measure_type = (json_number, "double") if fractional else (json_integer, "int")
+    timestamp, micros = _field("timestamp"), "decimal(19,6)"
     decoders = {
-        "sensor_id": _sensor_id,
-        "temperature": lambda: measure(_field("temperature")),
-        "humidity": lambda: measure(_field("humidity")),
-        "epoch_seconds": lambda: json_number_or_numeric_text(_field("timestamp")),
+        "sensor_id": lambda: _usual_or("id", "bigint", _sensor_id()),
+        "temperature": lambda: _usual_or("temperature", measure_type, measure(_field("temperature"))),
+        "humidity": lambda: _usual_or("humidity", measure_type, measure(_field("humidity"))),
+        "epoch_seconds": lambda: _usual_or("timestamp", "double", json_number_or_numeric_text(timestamp)),
         "exact_ts": lambda: F.timestamp_micros(
-            (json_number(_field("timestamp"), "decimal(19,6)") * clock.SECOND).try_cast("bigint")
+            (_usual_or("timestamp", micros, json_number(timestamp, micros)) * clock.SECOND).try_cast("bigint")
         ),
     }
     needed = dict.fromkeys("epoch_seconds" if name == "event_ts" else name for name in fields)
+    text = F.col("msg_value").cast("string")
+    recognised = with_computed(messages, _usual=F.when(is_wholly(text, _USUAL_READING), text))
     decoded = with_computed(
-        with_payload(messages, READING_PAYLOAD),
-        is_object=F.col("payload").isNotNull(),
+        with_payload(recognised, READING_PAYLOAD, only=F.col("_usual").isNull()),
+        is_object=F.col("_usual").isNotNull() | F.col("payload").isNotNull(),
         **{name: decoders[name]() for name in needed},
-    ).drop("payload")
+    ).drop("_usual", "payload")
     if "event_ts" in fields:
         decoded = decoded.withColumn("event_ts", clock.event_time(F.col("epoch_seconds")))
     return decoded

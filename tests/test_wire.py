@@ -1,10 +1,12 @@
 """The wire formats. All payloads here are made up for the tests, the corrupted ones included."""
 
+import itertools
 import json
 import random
 import uuid
 from datetime import UTC, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from airwarden import alerts
@@ -84,6 +86,26 @@ def test_damaged_payloads_are_judged_as_pythons_strict_parser_judges_them(spark)
     assert [(payloads[row[0]], row) for row in rows if row[1:] != read_with_python(payloads[row[0]])] == []
 
 
+@pytest.mark.parametrize("fractional", [False, True])
+def test_the_usual_layout_is_read_exactly_as_the_parser_reads_it(spark, fractional):
+    ids = ["0", "7", "07", "-7", "9" * 18, "9" * 19]
+    times = ["0", "5", "5.", f"{NOW}.250", f"{NOW}.0000005", f"{NOW}.999999999", "9" * 12 + ".9999999", f"{NOW}000"]
+    measures = ["0", "-0", "41", "-999", "041", "40.5", "9" * 9, "9" * 10]
+    payloads = [
+        f'{{"id":{gap}{sensor},{gap}"timestamp":{gap}{time},{gap}"temperature":{gap}{value},{gap}"humidity":{gap}-1}}'
+        for gap, sensor, time, value in itertools.product(["", " "], ids, times, measures)
+    ]
+
+    def decoded(prefix):
+        messages = frame(spark, "sensor_messages", [message(n, prefix + text) for n, text in enumerate(payloads)])
+        fields = ("sensor_id", "epoch_seconds", "exact_ts", "temperature", "humidity")
+        readings = wire.decode_readings(messages, *fields, fractional=fractional)
+        return rows_of(readings.withColumn("exact_ts", F.unix_micros("exact_ts")), "msg_offset", "is_object", *fields)
+
+    # A leading space means the same in JSON, but is not the usual layout.
+    assert decoded("") == decoded(" ")
+
+
 def test_filters_do_not_parse_a_payload_again(spark):
     messages = frame(spark, "sensor_messages", [message(0, "{}")]).repartition(1)
     plan = alerts.threshold_alerts(messages)._jdf.queryExecution().optimizedPlan().toString()
