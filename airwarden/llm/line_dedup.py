@@ -1,7 +1,8 @@
 """Removing repeated passages by hashing lines: of equal units, only the earliest ranked occurrence stays.
 
 Passages are often pasted into the middle of a line, where whole-line hashes cannot see them. By default lines are
-therefore cut further, into sentences. Only digests are grouped; the texts meet their verdicts in one join at the end.
+therefore cut further, into sentences. Only digests are grouped, and only the earliest of each leaves its group, so
+a line that every document holds costs one row per task. The texts meet their verdicts in one join at the end.
 """
 
 import functools
@@ -15,13 +16,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airwarden.llm.rows import GROUP_ROWS, document_key, join_groups, packed, unpacked
+from airwarden.llm.rows import document_key, packed, unpacked
 from airwarden.llm.texts import (
     SPACE,
     all_characters,
     chunks,
     code_points,
-    expand,
     grouped,
     lower_cased,
     per_text,
@@ -61,14 +61,12 @@ def remove_repeats(
     and get the same result. Different texts under one id are ranked by their hashes.
     """
     text, key = F.make_valid_utf8(text_col), document_key(id_col, text_col)
-    ranks = [*([] if rank is None else [rank]), F.col(id_col)]
-    precedence = F.struct(*(part for column in ranks for part in (column.isNull(), column)))
+    ranks = ({} if rank is None else {"rank": rank}) | {"id": F.col(id_col)}
+    precedence = [part for name, by in ranks.items() for part in (by.isNull().alias(f"no_{name}"), by.alias(name))]
     digests = per_text(lambda texts: _Units.of(texts, unit).digest_lists(), "array<bigint>")(text)
     with Scratch() as scratch:
-        hashed = scratch.materialize(
-            docs.select(precedence.alias("rank"), key.alias("document"), digests.alias("units"))
-        )
-        repeats = materialize(_repeats(hashed, scratch))
+        hashed = scratch.materialize(docs.select(*precedence, key["text"].alias("text"), digests.alias("units")))
+        repeats = materialize(_repeats(hashed))
 
     @F.arrow_udf(_CUT)
     def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
@@ -86,14 +84,22 @@ def remove_repeats(
     )
 
 
-def _repeats(hashed: DataFrame, scratch: Scratch) -> DataFrame:
-    """For each document, the numbers of its units that have an earlier occurrence."""
-    units = hashed.select("rank", "document", F.posexplode("units").alias("number", "digest"))
-    earliest = F.min(F.struct("rank", "document", "number")).dropFields("rank").alias("first")
-    groups = units.groupBy("digest").agg(earliest, F.count("*").alias(GROUP_ROWS)).where(F.col(GROUP_ROWS) > 1)
-    place = F.struct("document", "number")
-    shared = join_groups(units.drop("rank"), scratch.materialize(groups), "digest", place)
-    return shared.where(place != F.col("first")).groupBy("document").agg(F.collect_set("number").alias("repeats"))
+def _repeats(hashed: DataFrame) -> DataFrame:
+    """For each document, the numbers of its units that have an earlier occurrence.
+
+    ``hashed`` holds the columns that rank a document, ending in its ``id`` and the hash of its ``text``, then ``units``.
+    """
+    precedence = hashed.columns[:-1]
+    units = hashed.select(*precedence, F.posexplode("units").alias("number", "digest"))
+    earliest = units.groupBy("digest").agg(F.min(F.struct(*precedence, "number")).alias("first"))
+    places = earliest.select("first.id", "first.text", "first.number").unionByName(
+        hashed.select("id", "text", F.size("units").alias("size")), allowMissingColumns=True
+    )
+    documents = places.groupBy("id", "text").agg(F.collect_list("number").alias("firsts"), F.max("size").alias("size"))
+    return documents.where(F.size("firsts") < F.col("size")).select(
+        F.struct(F.xxhash64("id").alias("id"), "text").alias("document"),
+        F.array_except(F.sequence(F.lit(0), F.col("size") - 1), "firsts").alias("repeats"),
+    )
 
 
 @functools.cache
