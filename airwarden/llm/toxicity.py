@@ -82,15 +82,13 @@ def fit_toxicity(
 
 
 def _count(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts of each batch every n-gram occurs."""
+    """In how many toxic and clean texts of each chunk every n-gram occurs. Spark, which can spill, adds them up."""
     for batch in batches:
         labels = batch["label"].to_numpy().astype(np.int64)
-        parts = []
         for rows, texts in chunks(batch["text"]):
             owners, grams, _ = count_grams(texts, orders)
             toxic = labels[rows][owners]
-            parts.append(_summed(pa.table({"gram": grams, "toxic": toxic, "clean": 1 - toxic})))
-        yield from _summed(pa.concat_tables(parts)).to_batches()
+            yield from _summed(pa.table({"gram": grams, "toxic": toxic, "clean": 1 - toxic})).to_batches()
 
 
 def _summed(counts: pa.Table) -> pa.Table:
