@@ -8,6 +8,7 @@ import numpy as np
 _SUBSPACE_WIDTH = 4
 _CODEWORDS = 256
 _SAMPLE_ROWS_PER_LIST = 8
+_HELD_OUT_SHARE = 0.25
 _CODEBOOK_ROWS = 8_192
 _TRIAL_PAIRS = 4_096
 _ROWS_AT_ONCE = 1_024
@@ -22,14 +23,19 @@ class Quantizer:
 
     @classmethod
     def fit(cls, sample: np.ndarray, population: int, min_cosine: float, recall: float, seed: int) -> "Quantizer":
-        """Learn from a sample in random order, with as many probes as find ``recall`` of pairs at the threshold."""
+        """Learn from a sample in random order, with as many probes as find ``recall`` of pairs at the threshold.
+
+        The probes are counted on rows held out of the fit. A fitted row draws its centroid towards itself, so its
+        partners share its list far more often than those of the table's other rows do.
+        """
         random, points = np.random.default_rng(seed), sample.astype(np.float32)
         list_count = max(1, min(round(math.sqrt(population) / 2), len(points) // _SAMPLE_ROWS_PER_LIST))
-        centroids = _k_means(points, list_count, random)
+        held_out, fitted = np.split(points, [int(len(points) * _HELD_OUT_SHARE)])
+        centroids = _k_means(fitted, list_count, random)
         few = points[:_CODEBOOK_ROWS]
         residuals = _subspaces(few - centroids[_nearest(few, centroids)])
         codebooks = np.stack([_k_means(part, min(_CODEWORDS, len(few)), random) for part in residuals])
-        return cls(centroids, codebooks, _sufficient_probes(points, centroids, min_cosine, recall, random))
+        return cls(centroids, codebooks, _sufficient_probes(held_out, centroids, min_cosine, recall, random))
 
     def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each vector's nearest lists, its own first; its codes; and its distance from what they stand for."""
@@ -85,9 +91,12 @@ def _sufficient_probes(
 ) -> int:
     """Turn sample vectors towards others until their cosine is the threshold, and see how far apart their lists are.
 
-    A pair is found if either of the two probes the other's list.
+    A pair is found if either of the two probes the other's list. With too few vectors to tell, all lists are probed.
     """
-    own, others = points[random.integers(len(points), size=(2, _TRIAL_PAIRS))]
+    if math.perm(len(points), 2) < _TRIAL_PAIRS:
+        return len(centroids)
+    rows = random.integers(len(points), size=_TRIAL_PAIRS)
+    own, others = points[rows], points[(rows + random.integers(1, len(points), size=_TRIAL_PAIRS)) % len(points)]
     away = others - (others * own).sum(axis=1, keepdims=True) * own
     away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
     partners = min_cosine * own + math.sqrt(max(0.0, 1 - min_cosine**2)) * away

@@ -146,6 +146,18 @@ def test_recall_near_the_threshold_with_an_index_from_a_small_sample(spark):
     assert (found <= expected).all() and found.sum() >= 0.99 * expected.sum() > 1_000
 
 
+@pytest.mark.parametrize("sample_rows, share", [(8 * 39, 0.99), (8 * 10, 1.0)])
+def test_recall_of_wide_vectors_with_eight_sample_rows_a_list(spark, sample_rows, share):
+    chance = np.random.default_rng(4)
+    own = chance.standard_normal((3_000, 768))
+    points = np.vstack([own, own + 0.47 * chance.standard_normal(own.shape)]).astype(np.float32)
+    expected = brute_force_links(points.astype(float)).sum(axis=1)
+    vectors = table(spark, enumerate(points.tolist()), "vec_id bigint, embedding array<float>")
+    rows = near_duplicate_vectors(vectors, sample_values=768 * sample_rows).orderBy("vec_id").collect()
+    found = np.array([row.n_links for row in rows])
+    assert (found <= expected).all() and found.sum() >= share * expected.sum() > 3_000
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
     usable = [
