@@ -50,9 +50,10 @@ def remove_repeats(
     """Cut repeated units out of each text, and add ``removed_spans`` and ``removed_chars``.
 
     Units are equal if they are so in lower case with whitespace collapsed. An occurrence is a repeat if another comes
-    before it: by ``rank`` if given, then by id, nulls last, then by place in the text. Consecutive repeats go if they
-    hold ``min_words`` together, so stock phrases stay; with 1, every repeat goes. A span gives the characters cut from
-    the original text, counted from 0 and without its end, including the whitespace after the last unit.
+    before it: by ``rank`` if given, then by id, nulls last, then by place in the text. A repeated whole line or
+    paragraph goes however short it is. Consecutive repeats among the pieces of lines go if they hold ``min_words``
+    together, so stock phrases inside a line stay; with 1, every repeat goes. A span gives the characters cut from the
+    original text, counted from 0 and without its end, including the whitespace after the last unit.
 
     A sentence of over 15 words is cut into pieces at places that its own words decide. Any repeated passage of over 50
     words is thus found wherever it starts and ends, and loses all but 15 words at either end at least.
@@ -60,10 +61,11 @@ def remove_repeats(
     Null, empty and untouched texts stay as they are and have no spans. Rows with the same id and text are one document
     and get the same result. Different texts under one id are ranked by their hashes.
     """
+    min_words = min_words if unit == "sentence" else 1
     text, key = F.make_valid_utf8(text_col), document_key(id_col, text_col)
     ranks = ({} if rank is None else {"rank": rank}) | {"id": F.col(id_col)}
     precedence = [part for name, by in ranks.items() for part in (by.isNull().alias(f"no_{name}"), by.alias(name))]
-    digests = per_text(lambda texts: _Units.of(texts, unit).digest_lists(), "array<bigint>")(text)
+    digests = per_text(lambda texts: _Units.of(texts, unit).digest_lists(min_words), "array<bigint>")(text)
     with Scratch() as scratch:
         hashed = scratch.materialize(docs.select(*precedence, key["text"].alias("text"), digests.alias("units")))
         repeats = materialize(_repeats(hashed))
@@ -85,7 +87,7 @@ def remove_repeats(
 
 
 def _repeats(hashed: DataFrame) -> DataFrame:
-    """For each document, the numbers of its units that have an earlier occurrence.
+    """For each document, the numbers of its digests that have an earlier occurrence.
 
     ``hashed`` holds the columns that rank a document, ending in its ``id`` and the hash of its ``text``, then ``units``.
     """
@@ -131,6 +133,7 @@ class _Units:
     starts: np.ndarray
     ends: np.ndarray
     word_counts: np.ndarray
+    opens_line: np.ndarray
     owners: np.ndarray
 
     @classmethod
@@ -146,38 +149,60 @@ class _Units:
         )
         is_cut = newlines >= _NEWLINES_BETWEEN[unit]
         is_cut[np.searchsorted(starts, text_starts)] = True
+        opens_line = is_cut.copy()
         if unit == "sentence":
             is_cut[1:] |= np.isin(characters[ends - 1], _SENTENCE_ENDS)
             is_cut[_anchors(characters, starts, is_cut[:-1])] = True
         cuts = np.flatnonzero(is_cut)
         starts, ends = starts[cuts[:-1]], ends[cuts[1:] - 1]
-        return cls(
-            characters, text_starts, starts, ends, np.diff(cuts), np.searchsorted(text_starts, starts, "right") - 1
-        )
+        owners = np.searchsorted(text_starts, starts, "right") - 1
+        return cls(characters, text_starts, starts, ends, np.diff(cuts), opens_line[cuts[:-1]], owners)
 
-    def digest_lists(self) -> pa.Array:
+    def digest_lists(self, min_words: int) -> pa.Array:
+        """The digests of lines are inverted, so that a line repeats only a line and never a piece of one."""
+        first, last, is_line = self._hashed(min_words)
         is_space = self.characters == SPACE
         surplus = np.flatnonzero(is_space[1:] & is_space[:-1]) + 1
         collapsed = memoryview(np.delete(self.characters, surplus))
-        starts, ends = ((places - np.searchsorted(surplus, places)).tolist() for places in (self.starts, self.ends))
+        edges = self.starts[first], self.ends[last]
+        starts, ends = ((places - np.searchsorted(surplus, places)).tolist() for places in edges)
         digests = map(xxhash.xxh3_64_intdigest, map(collapsed.__getitem__, map(slice, starts, ends)))
-        values = pa.array(np.fromiter(digests, np.uint64, len(starts)).view(np.int64))
-        return grouped(self.owners, values, len(self.text_starts) - 1)
+        values = np.fromiter(digests, np.uint64, len(starts)).view(np.int64)
+        return grouped(self.owners[first], pa.array(np.where(is_line, ~values, values)), len(self.text_starts) - 1)
 
     def spans(self, repeats: pa.Array, min_words: int) -> pa.Array:
-        """For each text, the runs of its repeated units that are long enough to go."""
-        first_units = np.searchsorted(self.owners, np.arange(len(repeats)))
-        chosen = np.sort(first_units[pc.list_parent_indices(repeats).to_numpy()] + repeats.flatten().to_numpy())
-        is_gap = np.diff(chosen + self.owners[chosen], prepend=-2, append=-2) != 1
-        first, last = chosen[is_gap[:-1]], chosen[is_gap[1:]]
+        """For each text, its repeated lines and the runs of its repeated units that are long enough to go."""
+        first_units, last_units, is_line = self._hashed(min_words)
+        text_firsts = np.searchsorted(self.owners[first_units], np.arange(len(repeats)))
+        chosen = np.sort(text_firsts[pc.list_parent_indices(repeats).to_numpy()] + repeats.flatten().to_numpy())
+        lines = chosen[is_line[chosen]]
+        first, last = self._runs(first_units[chosen[~is_line[chosen]]])
         words = running_total(self.word_counts)
         is_long = words[last + 1] - words[first] >= min_words
-        first, last = first[is_long], last[is_long]
+        opened = np.bincount(np.append(first[is_long], first_units[lines]), minlength=len(words))
+        closed = np.bincount(np.append(last[is_long], last_units[lines]) + 1, minlength=len(words))
+        first, last = self._runs(np.flatnonzero(np.cumsum(opened - closed)))
         owners = self.owners[first]
         ends = np.minimum(np.append(self.starts, len(self.characters))[last + 1], self.text_starts[owners + 1] - 1)
         offsets = [self.starts[first] - self.text_starts[owners], ends - self.text_starts[owners]]
         return grouped(owners, pa.StructArray.from_arrays(offsets, ["start", "end"]), len(repeats))
 
+    def _hashed(self, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first and last unit of all that gets a digest, in order, and whether it is a line.
+
+        Beside the units, these are the lines of under ``min_words``. A longer repeated line goes as a run of its units.
+        """
+        units, bounds = np.arange(len(self.starts)), np.flatnonzero(np.append(self.opens_line, True))
+        is_short = np.diff(running_total(self.word_counts)[bounds]) < min_words
+        first, last = np.append(units, bounds[:-1][is_short]), np.append(units, bounds[1:][is_short] - 1)
+        order = np.argsort(first, kind="stable")
+        return first[order], last[order], order >= len(units)
+
+    def _runs(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last of each run of consecutive units within a text."""
+        is_gap = np.diff(units + self.owners[units], prepend=-2, append=-2) != 1
+        return units[is_gap[:-1]], units[is_gap[1:]]
+
 
 def _cut(texts: pa.Array, repeats: pa.Array, unit: Unit, min_words: int) -> pa.Array:
     """The spans to remove and what is left of each text, or null where nothing is removed."""

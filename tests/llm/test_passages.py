@@ -20,11 +20,12 @@ def cleaned(spark, rows, **options):
     return {row.doc_id: row for row in result}
 
 
-def test_line_removal_equals_brute_force(spark):
+@pytest.mark.parametrize("options", [{"unit": "line", "min_words": 1}, {"unit": "line"}, {}], ids=str)
+def test_line_removal_equals_brute_force(spark, options):
     chance = random.Random(0)
     lines = ["Één twee", "één  TWEE ", "", " ", "three\r", "three", "😀 four", *(prose(n, 12) for n in range(30))]
     texts = ["\n".join(chance.choices(lines, k=chance.randint(0, 9))) for _ in range(60)]
-    result, seen = cleaned(spark, reversed(list(enumerate(texts))), unit="line", min_words=1), set()
+    result, seen = cleaned(spark, reversed(list(enumerate(texts))), **options), set()
     for number, text in enumerate(texts):
         expected = []
         for line in filter(str.strip, text.split("\n")):
@@ -39,7 +40,7 @@ def test_line_removal_equals_brute_force(spark):
 
 
 def test_a_passage_inside_a_line_goes_and_stock_phrases_stay(spark):
-    passage, run_on, phrase = prose("shared", 60), " ".join(words("run-on", 51)) + ".", "Follow us for more news.\n"
+    passage, run_on, phrase = prose("shared", 60), " ".join(words("run-on", 51)) + ".", "Follow us for more news. "
     texts = [f"{phrase}{prose(n, 25)[:-1]} {passage} {prose(-n - 1, 20)}" for n in range(3)]
     texts += [f"{prose(n, 15)[:-1]} {run_on} Own end {n}." for n in (3, 4)] + [phrase + prose(5, 80)]
     result = cleaned(spark, enumerate(texts))
@@ -48,6 +49,19 @@ def test_a_passage_inside_a_line_goes_and_stock_phrases_stay(spark):
     assert result[4].text == f"{prose(4, 15)[:-1]} {' '.join(words('run-on', 1))} Own end 4."
 
 
+def test_a_short_repeated_line_goes_and_the_same_words_inside_a_line_stay(spark):
+    footer, passage = "All rights reserved. Do not copy.", prose("shared", 20)
+    texts_and_remains = [
+        (f"One. Thanks.\n{footer}\n{passage}", f"One. Thanks.\n{footer}\n{passage}"),
+        (f"Two. Thanks.\n{footer.upper()}\nEnd two.", "Two. Thanks.\nEnd two."),
+        (f"Three. {footer}\nThanks.", f"Three. {footer}\nThanks."),
+        (f"Thanks.\n{footer}\nFour.\n{footer}\n{passage}", "Four.\n"),
+    ]
+    result = cleaned(spark, enumerate(text for text, _ in texts_and_remains))
+    assert [result[n].text for n in range(4)] == [remains for _, remains in texts_and_remains]
+    assert [len(result[n].removed_spans or []) for n in range(4)] == [0, 1, 0, 2]
+
+
 def test_a_passage_without_any_punctuation_goes_from_the_middle_of_a_sentence(spark):
     passages = [words(f"passage {n}", 51) for n in range(40)]
     hosts = [(words(f"head {n}", n % 37), passages[n % 40], words(f"tail {n}", n % 23)) for n in range(200)]
