@@ -9,19 +9,23 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwarden.llm import warc
+from airwarden.llm import merkle, warc
 from airwarden.llm.decontamination import find_contamination
 from airwarden.llm.embedding_dedup import near_duplicate_vectors
 from airwarden.llm.language import fit_profiles
 from airwarden.llm.line_dedup import remove_repeats
 from airwarden.llm.mixing import Mix, plan_mix
+from airwarden.llm.packing import pack_best_fit
+from airwarden.llm.periodic_runs import find_runs, strongest_run
 from airwarden.llm.quality import QualityModel, fit_quality
 from airwarden.llm.simhash import near_duplicate_groups
+from airwarden.llm.token_pieces import token_pieces
 from airwarden.llm.toxicity import fit_toxicity
 from airwarden.sources.files import scratch_folder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
+CONTEXT_TOKENS = 4096
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -112,3 +116,38 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         raise OSError(f"{damaged.path} is damaged: {damaged.error}")
     records = warc.read_records(warc.read_index(spark, archive), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def manifest_audit(docs: DataFrame, found_col: str) -> DataFrame:
+    """Build the documents' manifest, and prove for each whether the text in ``found_col`` is the one committed to."""
+    found = merkle.leaf_digest(*(F.col(found_col if name == "text" else name) for name in merkle.DOCUMENT_FIELDS))
+    proofs = merkle.write_manifest(docs.withColumn("found_leaf", found), keep=["found_leaf"]).proofs()
+    return proofs.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(F.concat_ws("", merkle.siblings("proof")), 256).alias("proof_sha256"),
+        merkle.folded_root("found_leaf", "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the strongest of them, and digests of all and of the collapsed text."""
+    found = find_runs(docs.select("doc_id", "text")).withColumn("best", strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run.start, run.length, run.period))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies once all are packed into sequences of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = token_pieces(docs, "word_bpe_49k.json", max_tokens=CONTEXT_TOKENS, wordwise=True)
+    return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)

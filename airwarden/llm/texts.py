@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 SPACE = ord(" ")
 WHITESPACE = b" \t\n\x0b\x0c\r"
+# A byte translation under which words are parted by whitespace and stay as they were written.
+AS_WRITTEN = bytes.maketrans(WHITESPACE, b" " * len(WHITESPACE))
 
 _CHUNK_BYTES = 1 << 18
 _WINDOW_CHARACTERS = 1 << 18
@@ -127,11 +129,14 @@ class Words:
         owners, first = np.repeat(np.arange(len(runs)), runs), expand(self.bounds[:-1], runs)
         return owners, first, first + lengths[owners]
 
+    def coded(self) -> pa.DictionaryArray:
+        """The words as numbers into a list of the distinct ones, where each has a space before it."""
+        buffers = [None, pa.py_buffer(self.spaces), pa.py_buffer(self.data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self.spaces) - 1, buffers).dictionary_encode()
+
     def numbered(self) -> np.ndarray:
         """A number for each word, the same for equal words."""
-        buffers = [None, pa.py_buffer(self.spaces), pa.py_buffer(self.data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(self.spaces) - 1, buffers)
-        return words.dictionary_encode().indices.to_numpy()
+        return self.coded().indices.to_numpy()
 
 
 def all_characters() -> np.ndarray:

@@ -10,7 +10,8 @@ SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vor", "pel", "din", "us", "o
 ODD_TEXTS = (None, "", " \t\r\n", "x", "İß 𝒜😀 \x00   end", "long " * 60_000, "z" * 300_000)
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
-    "row", "document", "score", "salt", "key", "size", "node", "repeats", "cut", "found", "guess", "a.b c"
+    "row", "document", "score", "salt", "key", "size", "node", "repeats", "cut", "found", "guess", "a.b c",
+    "tree", "position", "digest", "leaf", "proof", "runs", "id", "rank", "offset",
 )
 
 
