@@ -26,9 +26,10 @@ _ROWS, _SOURCES = "rows", "sources"
 
 def leaf_digest(*fields: Column) -> Column:
     """SHA-256 of the fields in a row, each as ``-`` if null and else as its byte count, a colon and its text."""
-    texts = [field.cast("string") for field in fields]
-    parts = ((F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":")), F.lit("-")), text) for text in texts)
-    return F.sha2(F.concat_ws("", *(column for part in parts for column in part)), 256)
+    parts = []
+    for text in (field.cast("string") for field in fields):
+        parts += [F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":")), F.lit("-")), text]
+    return F.sha2(F.concat_ws("", *parts), 256)
 
 
 def folded_root(leaf: Column | str, proof: Column | str) -> Column:
@@ -88,8 +89,9 @@ class Shape:
     def _subtrees(self, nodes: DataFrame) -> DataFrame:
         """One row per aligned subtree, with its ``nodes`` and the digests of each of its levels."""
         node = F.struct("position", *nodes.drop("tree", "position", "width").columns)
-        subtrees = nodes.select("tree", "width", F.expr(f"position DIV {self.span}").alias("parent"), node.alias("node"))
-        gathered = subtrees.groupBy("tree", F.col("parent").alias("position")).agg(
+        parent = F.expr(f"position DIV {self.span}").alias("position")
+        subtrees = nodes.select("tree", "width", parent, node.alias("node"))
+        gathered = subtrees.groupBy("tree", "position").agg(
             F.max("width").alias("width"), F.sort_array(F.collect_list("node")).alias("nodes")
         )
         levels = gathered.withColumn("level_0", F.col("nodes.digest"))
@@ -107,8 +109,9 @@ class Shape:
         """The siblings of a node's ancestor at a height in its subtree, or null if that ancestor ends the tree."""
         level, ancestor = F.col(f"level_{height}"), (index / self.fanout**height).cast("int")
         elder = ancestor % self.fanout
-        before, after = F.slice(level, ancestor - elder + 1, elder), F.slice(level, ancestor + 2, self.fanout - 1 - elder)
-        return F.when(self._has_parents(height), F.struct(before.alias("before"), after.alias("after")))
+        before = F.slice(level, ancestor - elder + 1, elder).alias("before")
+        after = F.slice(level, ancestor + 2, self.fanout - 1 - elder).alias("after")
+        return F.when(self._has_parents(height), F.struct(before, after))
 
     def _has_parents(self, height: int) -> Column:
         return F.col("width") > self.fanout**height
@@ -210,7 +213,7 @@ def write_manifest(
 def _numbered(leaves: DataFrame, order: Sequence[str], payload: str) -> DataFrame:
     """The lowest level of each tree. A large tree is ranked in slices, so it never shares one task."""
     ranked = Sequences.of(leaves, ["tree"], order).ranked().rows
-    return ranked.select("tree", (F.col("rank") - 1).alias("position"), "digest", F.col("length").alias("width"), payload)
+    return ranked.selectExpr("tree", "rank - 1 AS position", "digest", "length AS width", payload)
 
 
 def _store_levels(leaves: DataFrame, folder: Location, shape: Shape) -> DataFrame:

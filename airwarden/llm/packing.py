@@ -128,7 +128,8 @@ def _with_depths(brackets: DataFrame) -> DataFrame:
     carried = pa.table({"range": totals["range"], "carried": running_total(totals["change"].to_numpy())[:-1]})
     sweep = Window.partitionBy("range").orderBy("rank", "id", "slot").rowsBetween(Window.unboundedPreceding, 0)
     depth = F.col("carried") + F.sum(change).over(sweep) + (~F.col("is_gap")).cast("int")
-    return brackets.join(F.broadcast(brackets.sparkSession.createDataFrame(carried)), "range").withColumn("depth", depth)
+    started = brackets.join(F.broadcast(brackets.sparkSession.createDataFrame(carried)), "range")
+    return started.withColumn("depth", depth)
 
 
 def _matched(brackets: DataFrame) -> DataFrame:
@@ -145,6 +146,5 @@ def _filled(matches: DataFrame, capacity: int) -> DataFrame:
     """Lay each sequence's new pieces end to end. They get their ``offset``, and its gap the ``size`` that is left."""
     together = Window.partitionBy(F.coalesce("sequence_id", -1 - F.col("id"))).orderBy("is_gap", F.desc("size"), "id")
     left = F.col("room") - (F.sum("size").over(together.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    return matches.withColumn("left", left).selectExpr(
-        "id", "if(is_gap, left, size) AS size", "is_gap", "sequence_id", f"if(is_gap, NULL, {capacity} - left) AS offset"
-    )
+    size, offset = "if(is_gap, left, size) AS size", f"if(is_gap, NULL, {capacity} - left) AS offset"
+    return matches.withColumn("left", left).selectExpr("id", size, "is_gap", "sequence_id", offset)

@@ -49,7 +49,8 @@ class Reading:
             symbols[later], copies[later] = self.children[opened], self.copies[opened]
 
             goes_on = symbols.min(axis=0) >= 0
-            pending, places, symbols, copies = pending[goes_on], places[:, goes_on], symbols[:, goes_on], copies[:, goes_on]
+            pending, places = pending[goes_on], places[:, goes_on]
+            symbols, copies = symbols[:, goes_on], copies[:, goes_on]
         return agreed
 
 

@@ -30,7 +30,8 @@ def nested_repeats(chance, depth):
 
 def test_extensions_on_the_grammar_are_exact_and_stop_at_a_sequences_ends():
     chance = random.Random(0)
-    texts = ["", "a" * 70, "a" * 9, "", fibonacci_word(90), "b", *("".join(nested_repeats(chance, 3))[:80] for _ in range(20))]
+    texts = ["", "a" * 70, "a" * 9, "", fibonacci_word(90), "b"]
+    texts += ["".join(nested_repeats(chance, 3))[:80] for _ in range(20)]
     bounds = np.cumsum([0, *map(len, texts)])
     grammar = Grammar(np.frombuffer("".join(texts).encode(), np.uint8), bounds)
     pairs = [(n, *pair) for n, text in enumerate(texts) for pair in itertools.permutations(range(len(text)), 2)]
