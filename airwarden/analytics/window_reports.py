@@ -1,7 +1,5 @@
 """Window alerts by sensor and by building, and reports that explain the pooled ones."""
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,10 +16,10 @@ from airwarden.operators.bands import (
     with_numeric_bounds,
     within_band,
 )
-from airwarden.operators.joins import join_lookup, rules_per_page
+from airwarden.operators.joins import join_lookup, with_every_rule
 from airwarden.operators.readings import timed_readings
 from airwarden.operators.windows import building_window_means, last_window_ended_by, window_means
-from airwarden.settings import BOUNDS, METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
+from airwarden.settings import METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
 
 
@@ -30,10 +28,7 @@ def rule_matrix(readings: DataFrame, rules: DataFrame, windowing: Windowing) ->
 
     The result itself has windows times rules rows, but the calendar bounds the windows whatever the volume.
     """
-    pages = max(1, math.ceil(rules.count() / rules_per_page(rules)))
-    paged = with_numeric_bounds(rules).withColumn("page", F.pmod(F.xxhash64("rule_id", "code", *BOUNDS), F.lit(pages)))
-    windows = window_means(readings, windowing).withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1))))
-    return windows.join(paged, "page").select(
+    return with_every_rule(window_means(readings, windowing), with_numeric_bounds(rules.drop("message"))).select(
         "window_start",
         "t_avg",
         "h_avg",

@@ -1,22 +1,32 @@
 """Matching values to the open intervals of alert rules, without pairing every value with every rule.
 
 The number line is cut into cells. A band is listed under each cell that it touches and a value lies in exactly one,
-so the range test becomes an equi-join, which broadcasts the bands if they are measured as small and shuffles beyond.
+so the range test becomes an equi-join. Rules for the whole estate are cut at their own bounds (``BandIndex``). Rules
+that a building already keys share fixed cells.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import text
+from airwarden.functions.computed import with_computed
 from airwarden.functions.measures import per_metric
-from airwarden.operators.joins import broadcast_if_small
+from airwarden.operators.joins import KEYS_PER_TASK, can_broadcast, fits_broadcast, row_bytes
+from airwarden.session import parallelism, tunable
 from airwarden.settings import BOUNDS, METRICS
+from airwarden.sources.files import materialize
 
-# Cells cover the usual range of both measures. Values beyond it share the outermost cell on their side.
+# The fixed cells cover the usual range of both measures. Values beyond it share the outermost cell on their side.
 _CELL_WIDTH = 4
 _LOWEST_CELL_VALUE = -40
 _HIGHEST_CELL_VALUE = 140
 
+_MOST_CUTS = 256
+_SALTS_ON_A_STREAM = 16
+_METRIC_NO = f"int(metric = '{METRICS[1]}')"
+
 
 def with_numeric_bounds(rules: DataFrame) -> DataFrame:
     """Read text bounds as trimmed plain decimals. An unreadable bound becomes null, and so matches nothing."""
@@ -52,11 +62,79 @@ def cells_between(low: Column | str, high: Column | str) -> Column:
     return F.explode(F.sequence(cell_of(low), cell_of(high)))
 
 
-def match_bands(values: DataFrame, bands: DataFrame, value: str, how: str = "inner") -> DataFrame:
-    """Join each row to the bands of its ``metric`` that strictly contain its value."""
-    listed = bands.withColumn("_cell", cells_between("low", "high")).withColumnRenamed("metric", "_metric")
-    condition = [F.col("metric") == F.col("_metric"), cell_of(value) == F.col("_cell"), is_inside(value)]
-    return values.join(broadcast_if_small(listed), condition, how).drop("_metric", "_cell", "low", "high")
+class BandIndex:
+    """Bands made ready for matching, in cells that are cut at their own bounds.
+
+    With up to about a hundred bands every bound is a cut, so a value meets little but its matches. With more, the cuts
+    are quantiles of the bounds, and lie close together wherever the rules do. Bands that are measured as small are
+    broadcast. Otherwise each cell is salted by its share of the work, since most means fall into a few cells.
+    """
+
+    def __init__(self, bands: DataFrame) -> None:
+        spark = bands.sparkSession
+        per_end = max(tunable(spark, "bandCuts", _MOST_CUTS) // 2, 2)
+        shares = _doubles([step / (per_end - 1) for step in range(per_end)])
+        quantiles = (F.expr(f"percentile_approx({end}, {shares})") for end in ("low", "high"))
+        count, size, lows, highs = bands.agg(F.count("*"), F.sum(row_bytes(bands)), *quantiles).first()
+        self._cuts = sorted(filter(math.isfinite, {*(lows or []), *(highs or [])})) or [0.0]
+        first, last = (f"size(filter({_doubles(self._cuts)}, cut -> cut {test}))" for test in ("<= low", "< high"))
+        cells = F.expr(f"explode(sequence(2 * {first} + {_METRIC_NO}, 2 * {last} + 1, 2))")
+        self._listed = bands.withColumn("_band_cell", cells).drop("metric")
+        widest = len(self._cuts) + 1
+        self.is_small = fits_broadcast(spark, count * widest, (size or 0) * widest) or can_broadcast(self._listed)
+
+    def match(self, values: DataFrame, value: str, how: str = "inner") -> DataFrame:
+        """Join each row to the bands of its ``metric`` that strictly contain its value.
+
+        Unless the bands are small, a table of values is read twice: first to weigh the cells.
+        """
+        placed, keys = self._placed(values, value), [F.col("_cell") == F.col("_band_cell")]
+        if self.is_small:
+            listed = F.broadcast(self._listed)
+        else:
+            salts, tasks = self._salts(placed), parallelism(values.sparkSession)
+            salt = F.pmod(F.xxhash64(*values.columns), salts[F.col("_cell")]).cast("int")
+            placed = placed.withColumn("_salt", salt).repartition(tasks, "_cell", "_salt")
+            each_salt = F.explode(F.sequence(F.lit(0), salts[F.col("_band_cell")] - 1))
+            listed = self._listed.withColumn("_band_salt", each_salt).repartition(tasks, "_band_cell", "_band_salt")
+            keys.append(F.col("_salt") == F.col("_band_salt"))
+        joined = placed.join(listed, [*keys, is_inside(value)], how)
+        return joined.drop("_cell", "_salt", "_band_cell", "_band_salt", "low", "high")
+
+    def _placed(self, values: DataFrame, value: str) -> DataFrame:
+        """A cell is twice the number of cuts at or below a value, plus its metric's number. Bisection counts them."""
+        steps, passed = [], "0"
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            midpoints = _doubles(self._cuts[2**bit - 1 :: 2 * 2**bit])
+            steps.append(f"2 * {passed} + if(`{value}` >= get({midpoints}, {passed}), 1, 0) AS _passed_{bit}")
+            passed = f"_passed_{bit}"
+        # The optimizer would trace a join key back through all steps, which takes time exponential in them.
+        placed = with_computed(values.selectExpr("*", *steps), _cell=F.expr(f"2 * {passed} + {_METRIC_NO}"))
+        return placed.select(*values.columns, "_cell")
+
+    def _salts(self, placed: DataFrame) -> Column:
+        """For each cell, into how many join keys it is split. A stream cannot be weighed, so its cells count alike."""
+        cells, tasks = range(2 * (len(self._cuts) + 1)), parallelism(placed.sparkSession)
+        if placed.isStreaming:
+            return F.array_repeat(F.lit(min(tasks, _SALTS_ON_A_STREAM)), len(cells))
+        values = dict(placed.groupBy("_cell").count().collect())
+        bands = dict(self._listed.groupBy("_band_cell").count().collect())
+        work = [values.get(cell, 0) * (bands.get(cell, 0) + 1) for cell in cells]
+        per_key = max(sum(work), 1) / (KEYS_PER_TASK * tasks)
+        salts = (max(1, min(math.ceil(work[cell] / per_key), values.get(cell, 0))) for cell in cells)
+        return F.expr(f"array({', '.join(map(str, salts))})")
+
+
+def _doubles(numbers: list[float]) -> str:
+    return f"array({', '.join(f'{number!r}D' for number in numbers)})"
+
+
+def match_bands(values: DataFrame, bands: DataFrame | BandIndex, value: str, how: str = "inner") -> DataFrame:
+    """``BandIndex.match``. Plain bands are indexed for this one use, and then the values are computed only once."""
+    if isinstance(bands, BandIndex):
+        return bands.match(values, value, how)
+    index = BandIndex(bands)
+    return index.match(values if index.is_small or values.isStreaming else materialize(values), value, how)
 
 
 def listed_by_cell(bands: DataFrame) -> DataFrame:
@@ -80,7 +158,7 @@ def metric_means(windows: DataFrame) -> DataFrame:
     return per_metric(windows, mean_value=["t_avg", "h_avg"], value_count=["t_count", "h_count"])
 
 
-def match_windows(windows: DataFrame, bands: DataFrame, how: str = "inner") -> DataFrame:
+def match_windows(windows: DataFrame, bands: DataFrame | BandIndex, how: str = "inner") -> DataFrame:
     """One row per window and band that contains its mean, so a rule that matches on both metrics gives two.
 
     The windows are read once. A union of a temperature and a humidity branch would give the same rows for a table,

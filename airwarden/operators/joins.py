@@ -1,12 +1,13 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions.measures import known
-from airwarden.session import tunable
+from airwarden.session import parallelism, tunable
 
 _BROADCAST_ROWS = 2_000_000
 _BROADCAST_BYTES = 64 << 20
@@ -14,22 +15,33 @@ _FIELD_BYTES = 8
 _BUSY_SHARE = 0.0001
 _BUSY_SAMPLE_ROWS = 1_000_000
 _RULES_PER_PAGE = 200
+# Keys are dealt to tasks by their hashes, which comes out even only with several for each.
+KEYS_PER_TASK = 16
 
 
-def _can_broadcast(lookup: DataFrame) -> bool:
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory a row takes in a broadcast."""
+    lengths = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    return sum(lengths, F.lit(_FIELD_BYTES * (1 + sum(kind.count(",") + 1 for _, kind in rows.dtypes))))
+
+
+def fits_broadcast(spark: SparkSession, rows: int, size: int) -> bool:
+    has_few_rows = rows <= tunable(spark, "broadcastRows", _BROADCAST_ROWS)
+    return has_few_rows and size <= tunable(spark, "broadcastBytes", _BROADCAST_BYTES)
+
+
+def can_broadcast(lookup: DataFrame) -> bool:
     """Whether the lookup is measured and found small, in rows and in bytes."""
-    lengths = [
-        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind in ("string", "binary")
-    ]
-    row_bytes = sum(lengths, F.lit(_FIELD_BYTES * (1 + sum(kind.count(",") + 1 for _, kind in lookup.dtypes))))
-    count, size = lookup.agg(F.count("*"), F.sum(row_bytes)).first()
-    spark = lookup.sparkSession
-    has_few_rows = count <= tunable(spark, "broadcastRows", _BROADCAST_ROWS)
-    return has_few_rows and (size or 0) <= tunable(spark, "broadcastBytes", _BROADCAST_BYTES)
+    return fits_broadcast(lookup.sparkSession, *_measured(lookup))
+
+
+def _measured(rows: DataFrame) -> tuple[int, int]:
+    count, size = rows.agg(F.count("*"), F.sum(row_bytes(rows))).first()
+    return count, size or 0
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    return F.broadcast(lookup) if _can_broadcast(lookup) else lookup
+    return F.broadcast(lookup) if can_broadcast(lookup) else lookup
 
 
 def busy_keys(rows: DataFrame, key: str) -> list:
@@ -51,7 +63,7 @@ def join_lookup(
     broadcast, if these are few, so that their many rows stay spread out.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if _can_broadcast(lookup):
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if skew_of is None:
         return rows.join(lookup, keys, how)
@@ -61,16 +73,36 @@ def join_lookup(
     return busy.unionByName(rows.where(~is_busy).join(lookup.where(~is_busy), keys, how))
 
 
-def rules_per_page(rules: DataFrame) -> int:
+def _rules_per_page(rules: DataFrame) -> int:
     return tunable(rules.sparkSession, "rulesPerPage", _RULES_PER_PAGE)
 
 
+def with_every_rule(windows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each window beside each rule, for reports whose result is that product. The windows must be distinct.
+
+    Rules that are measured as small are broadcast to a nested loop, and the more they are, the more tasks share the
+    windows. Beyond that size the product is cut into a grid of tiles, each a stripe of windows with a stripe of rules.
+    """
+    spark, (count, size) = rules.sparkSession, _measured(rules)
+    tasks = parallelism(spark)
+    if fits_broadcast(spark, count, size):
+        pages = math.ceil(count / _rules_per_page(rules))
+        return (windows.repartition(min(pages, tasks)) if pages > 1 else windows).crossJoin(F.broadcast(rules))
+    side, tile = math.ceil(math.sqrt(KEYS_PER_TASK * tasks)), ["_window_stripe", "_rule_stripe"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        striped = rows.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.lit(side)).cast("int"))
+        return striped.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(side - 1)))).repartition(tasks, *tile)
+
+    return tiled(windows, *tile).join(tiled(rules, *reversed(tile)), tile).drop(*tile)
+
+
 def join_rules(windows: DataFrame, rules: DataFrame, key: str) -> DataFrame:
     """Each window with every rule of the same key, for reports that must test them all.
 
     A key's rules are dealt into pages, and each page is a join key of its own, so that many rules mean many tasks.
     """
-    page_count = F.ceil(F.count("*") / rules_per_page(rules))
+    page_count = F.ceil(F.count("*") / _rules_per_page(rules))
     long_lists = rules.groupBy(key).agg(page_count.alias("_pages")).where("_pages > 1")
     if long_lists.isEmpty():
         return windows.join(rules, key)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.functions.measures import known
-from airwarden.operators.bands import match_windows, rule_bands
+from airwarden.operators.bands import BandIndex, match_windows, rule_bands
 from airwarden.operators.windows import window_means
 from airwarden.settings import STANDARD_WINDOWING, Windowing
 from airwarden.sources.files import materialize
@@ -57,7 +57,7 @@ class CurrentAlerts:
 
     def __init__(self, spark: SparkSession, path: str, rules: DataFrame) -> None:
         self.table = Table(spark, path, self.SCHEMA, partition_by="alert_date")
-        self._bands = materialize(rule_bands(rules.where(known("code")), "code"))
+        self._bands = BandIndex(materialize(rule_bands(rules.where(known("code")), "code")))
 
     def job(self, readings: DataFrame, progress: str, windowing: Windowing = STANDARD_WINDOWING) -> Job:
         """There is no watermark, so the state holds every window: one small row per slide, whatever the volume."""

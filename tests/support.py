@@ -1,9 +1,14 @@
 """Building small archives, and comparing results with what they should be."""
 
+import json
 import math
+import os
+import time
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +21,7 @@ from airwarden.sources.archive import SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
 START_SECONDS = int(START.timestamp())
+HOUR, DAY, YEAR = 3_600, 86_400, 31_557_600
 
 # A typical rule set: one open band each for dry, wet, cold and hot air.
 FOUR_RULES = [
@@ -42,6 +48,12 @@ def message(offset, value, key=b'"key"', topic="site_building_sensors", partitio
     return key, value.encode() if isinstance(value, str) else value, topic, partition, offset, at(sent), 0
 
 
+def sent(offset, seconds, temperature=45, topic="site_building_sensors", arrival=None) -> tuple:
+    """A message that holds a reading, and by default arrives at the time of that reading."""
+    payload = {"id": 1, "timestamp": START_SECONDS + seconds, "temperature": temperature, "humidity": 50}
+    return message(offset, json.dumps(payload), topic=topic, sent=seconds if arrival is None else arrival)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return pa.Table.from_pylist([dict(zip(arrow_schema.names, row, strict=True)) for row in rows], arrow_schema)
@@ -60,6 +72,41 @@ def write_archive(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str
     return str(folder)
 
 
+def add_files(folder: Path, name: str, tables: Mapping[str, Iterable[Sequence]], age_days: int = 0) -> str:
+    """Grow an archive of folders by one file per table."""
+    for table_name, schema in SCHEMAS.items():
+        path = folder / f"{table_name}.parquet" / f"{name}.parquet"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(tables.get(table_name, []), schema), path)
+        os.utime(path, (time.time() - age_days * DAY,) * 2)
+    return str(folder)
+
+
+def add_to_topic(folder: Path, *files: Iterable[Sequence]) -> None:
+    """Grow a folder of captured messages by files that a stream takes in the order given."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for number, messages in enumerate(files, len(list(folder.glob("*.parquet")))):
+        draft = folder / "_draft"
+        pq.write_table(arrow_table(messages, SCHEMAS["sensor_messages"]), draft)
+        os.utime(draft, (START_SECONDS + number,) * 2)
+        draft.rename(folder / f"{number}.parquet")
+
+
+def stop_after(owner: type, method: str) -> AbstractContextManager:
+    """Within the block, the method does its work and then fails, as if the process had been ended there."""
+    original = getattr(owner, method)
+
+    def interrupted(*arguments, **options):
+        original(*arguments, **options)
+        raise InterruptedError(f"stopped after {method}")
+
+    return mock.patch.object(owner, method, interrupted)
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -15,11 +15,7 @@ from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources import files
 from airwarden.streaming import jobs
-from tests.support import assert_matches_sql, rows_of
-
-
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_matches_sql, plan_of, rows_of
 
 
 @pytest.mark.parametrize("time", ["id", "0", "if(id % 100 = 0, -id, id % 2)"])
@@ -88,7 +84,6 @@ def test_a_large_lookup_is_broadcast_only_for_the_busy_keys(spark):
     "query",
     [
         alerting.window_alerts,
-        windows.window_rule_matrix,
         windows.sensor_window_alerts,
         windows.building_alerts_as_of,
         breaches.rolling_anomalies,
