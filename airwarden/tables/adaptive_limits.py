@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
@@ -22,6 +22,9 @@ _ANGLE = f"pmod(unix_micros(event_ts), {clock.DAY}) * {2 * math.pi / clock.DAY!r
 _CYCLE_PENALTY = 0.01
 # Limits are never nearer to the expected value than this, however steady a sensor has been.
 _LEAST_MARGIN = {"temperature": 3.0, "humidity": 8.0}
+# Weights are reckoned from the start of an era of this many half-lives, so that no gap in time can overflow them.
+# What is older than the era before has faded beyond the precision of a double.
+_ERA_HALF_LIVES = 64
 
 
 class AdaptiveLimits:
@@ -61,13 +64,17 @@ class AdaptiveLimits:
         return readings.where(known("sensor_id", "event_ts"))
 
     def apply(self, readings: DataFrame, load: Load) -> None:
-        """Loads must come in order of arrival; where they are cut then changes no alert."""
+        """Loads must come in order of arrival; where they are cut then changes no alert.
+
+        A stray arrival time, years back or ahead, makes an hour by itself and changes no other hour's limits.
+        """
         if self._learned.holds(load):
             return
         with Scratch() as scratch:
             measures = scratch.materialize(self._measures(readings))
-            sums = self._learned.read().unionByName(self._hourly_sums(measures)).groupBy(*_SERIES, "hour", "is_open")
-            hours = scratch.materialize(sums.agg(*added_up("n", *_SUMS)))
+            fed = self._hourly_sums(measures).withColumn("fed_hour", F.col("hour"))
+            sums = self._learned.read().unionByName(fed, allowMissingColumns=True).groupBy(*_SERIES, "hour", "is_open")
+            hours = scratch.materialize(sums.agg(*added_up("n", *_SUMS), F.max("fed_hour").alias("fed_hour")))
             fits = scratch.materialize(self._fits(hours))
             judged = self._with_limits(join_lookup(measures, fits, [*_SERIES, "hour"], skew_of=measures))
             self.table.append(judged.where("measure < low_limit OR measure > high_limit"), load)
@@ -101,13 +108,17 @@ class AdaptiveLimits:
 
     def _fits(self, hours: DataFrame) -> DataFrame:
         """For each hour, the ``level``, wave ``a`` and ``b`` and ``deviation`` of the hours before, once warm."""
-        series = Window.partitionBy(*_SERIES)
-        earlier = series.orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
-        dated = hours.withColumn("newest", F.max("hour").over(series))
-        faded_since = F.pow(0.5, (F.col("newest") - F.col("hour")) / self.half_life_hours)
-        so_far = {
-            name: F.sum(F.col(name) * self._weight(F.col("newest"))).over(earlier) / faded_since for name in _SUMS
-        }
+        era_hours = math.ceil(_ERA_HALF_LIVES * self.half_life_hours)
+        dated = hours.withColumn("era", F.col("hour") - F.pmod("hour", F.lit(era_hours)))
+        this_era = Window.partitionBy(*_SERIES, "era").orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+        last_era = Window.partitionBy(*_SERIES).orderBy("era").rangeBetween(-era_hours, -1)
+        fading = F.pow(0.5, (F.col("hour") - F.col("era")) / self.half_life_hours)
+
+        def total(name: str, rows: WindowSpec) -> Column:
+            return F.coalesce(F.sum(F.col(name) * self._weight(F.col("era"))).over(rows), F.lit(0.0))
+
+        carried = 0.5 ** (era_hours / self.half_life_hours)
+        so_far = {name: (total(name, last_era) * carried + total(name, this_era)) * fading for name in _SUMS}
         covariances = [f"({name} - {name[0]} * {name[1]} / w) / w AS {name}" for name in _SUMS if len(name) == 2]
         cc, ss = f"(cc + {_CYCLE_PENALTY})", f"(ss + {_CYCLE_PENALTY})"
         return (
@@ -139,11 +150,22 @@ class AdaptiveLimits:
         )
 
     def _compacted(self, hours: DataFrame) -> DataFrame:
-        """Two rows per sensor and metric: the last hour as it is, and all earlier ones as one faded sum."""
-        dated = hours.withColumn("newest", F.max("hour").over(Window.partitionBy(*_SERIES)))
-        is_last, before = F.col("hour") == F.col("newest"), F.col("newest") - 1
-        faded = (F.sum(F.col(name) * self._weight(before)).alias(name) for name in _SUMS)
-        closed = dated.where(~is_last).groupBy(*_SERIES, before.alias("hour")).agg(*faded)
-        return dated.where(is_last).drop("newest").unionByName(
-            closed.withColumns({"is_open": F.lit(False), "n": F.lit(1)})
+        """Per sensor and metric, one faded sum in place of all hours but the latest.
+
+        The last hour of this load may be a stray one, so the hour before it also stays open for more readings.
+        """
+        series, hour = Window.partitionBy(*_SERIES), F.col("hour")
+
+        def last_before(limit: str) -> Column:
+            return F.max(F.when(hour < F.col(limit), hour)).over(series)
+
+        dated = (
+            hours.withColumn("newest", F.max("fed_hour").over(series))
+            .withColumn("previous", last_before("newest"))
+            .withColumn("through", last_before("previous"))
         )
+        is_folded = F.coalesce(hour <= F.col("through"), F.lit(False))
+        faded = (F.sum(F.col(name) * self._weight(F.col("through"))).alias(name) for name in _SUMS)
+        closed = dated.where(is_folded).groupBy(*_SERIES, F.col("through").alias("hour")).agg(*faded)
+        closed = closed.withColumns({"is_open": F.lit(False), "n": F.lit(1)})
+        return dated.where(~is_folded).select(*closed.columns).unionByName(closed)
