@@ -39,7 +39,9 @@ _USUAL_FIELDS = {
     "temperature": _SHORT_INTEGER,
     "humidity": _SHORT_INTEGER,
 }
-_USUAL_READING = r"\{" + ", ?".join(f'"{name}": ?{number}' for name, number in _USUAL_FIELDS.items()) + r"\}"
+_USUAL_ID, *_USUAL_REST = (f'"{name}": ?{number}' for name, number in _USUAL_FIELDS.items())
+# Simple sensors send no id.
+_USUAL_READING = rf"\{{(?:{_USUAL_ID}, ?)?{', ?'.join(_USUAL_REST)}\}}"
 
 _OMIT_NULLS = {"ignoreNullFields": "true", "timeZone": "UTC"}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -54,10 +56,12 @@ def _sensor_id() -> Column:
 
 
 def _usual_or(name: str, data_type: str, parsed: Column) -> Column:
-    """A field that is cut out of a usual reading by its position, and parsed in any other."""
-    opening = F.substring_index("_usual", ",", list(_USUAL_FIELDS).index(name) + 1)
-    number = F.rtrim(F.substring_index(opening, ":", -1), F.lit("}"))
-    return F.when(F.col("_usual").isNotNull(), number.cast(data_type)).otherwise(parsed)
+    """A field that is cut out of a usual reading by its position from the end, and parsed in any other."""
+    ending = F.substring_index("_usual", ":", list(_USUAL_FIELDS).index(name) - len(_USUAL_FIELDS))
+    number = F.rtrim(F.substring_index(ending, ",", 1), F.lit("}")).cast(data_type)
+    if name == "id":
+        number = F.when(F.col("_usual").startswith('{"id"'), number)
+    return F.when(F.col("_usual").isNotNull(), number).otherwise(parsed)
 
 
 def _message(topic: Column, key: Column, value: Column) -> list[Column]:
@@ -207,22 +211,55 @@ def decode_threshold_alerts(messages: DataFrame, *, fractional: bool = False) ->
     ).drop("payload")
 
 
+def _window_alert_value(*further: Column | str) -> Column:
+    window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end")).alias("window")
+    fields = window, "t_avg", "h_avg", "code", "message", F.col("run_time").alias("timestamp")
+    return F.to_json(F.struct(*fields, *further), _OMIT_NULLS)
+
+
+def _window_alert_fields() -> dict[str, Column]:
+    return {
+        "window_start": iso_instant(_field("window.start").try_cast("string")),
+        "window_end": iso_instant(_field("window.end").try_cast("string")),
+        "t_avg": json_number(_field("t_avg")),
+        "h_avg": json_number(_field("h_avg")),
+        "code": json_string(_field("code")),
+        "message": json_string(_field("message")),
+        "run_time": json_string(_field("timestamp")),
+    }
+
+
 def encode_window_alerts(alerts: DataFrame, topic: Column | str) -> DataFrame:
     """Window alerts as JSON under fresh bare UUIDs. Consumers recognise an alert by window and code, not by key."""
-    window = F.struct(F.col("window_start").alias("start"), F.col("window_end").alias("end"))
-    record = F.struct(window.alias("window"), "t_avg", "h_avg", "code", "message", F.col("run_time").alias("timestamp"))
-    return alerts.select(*_message(F.lit(topic), F.uuid(), F.to_json(record, _OMIT_NULLS)))
+    return alerts.select(*_message(F.lit(topic), F.uuid(), _window_alert_value()))
 
 
 def decode_window_alerts(messages: DataFrame) -> DataFrame:
     """Add ``window_start``, ``window_end``, ``t_avg``, ``h_avg``, ``code``, ``message`` and ``run_time``."""
-    return with_computed(
-        with_payload(messages, WINDOW_ALERT_PAYLOAD),
-        window_start=iso_instant(_field("window.start").try_cast("string")),
-        window_end=iso_instant(_field("window.end").try_cast("string")),
-        t_avg=json_number(_field("t_avg")),
-        h_avg=json_number(_field("h_avg")),
-        code=json_string(_field("code")),
-        message=json_string(_field("message")),
-        run_time=json_string(_field("timestamp")),
-    ).drop("payload")
+    return with_computed(with_payload(messages, WINDOW_ALERT_PAYLOAD), **_window_alert_fields()).drop("payload")
+
+
+def encode_alert_changes(changes: DataFrame, topic: str) -> DataFrame:
+    """Window alerts with the ``metric`` that matched, the ``action`` and the ``batch`` in which it was taken.
+
+    The key has the form of a UUID, but is a digest of what identifies the alert. All its changes therefore stay in
+    order in one partition, and a compacted topic keeps the last.
+    """
+    times = (F.unix_micros(name).alias(name) for name in ("window_start", "window_end"))
+    digest = F.sha2(F.to_json(F.struct(*times, "metric", "code", "rule_no"), _OMIT_NULLS), 256)
+    key = F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
+    value = _window_alert_value("metric", "action", F.col("batch_no").alias("batch"))
+    return changes.select(*_message(F.lit(topic), key, value))
+
+
+def decode_alert_changes(messages: DataFrame) -> DataFrame:
+    """Like ``decode_window_alerts``, and add ``metric``, ``action``, ``batch_no`` and that metric's ``mean_value``."""
+    decoded = with_computed(
+        with_payload(messages, f"{WINDOW_ALERT_PAYLOAD}, metric variant, action variant, batch variant"),
+        **_window_alert_fields(),
+        metric=json_string(_field("metric")),
+        action=json_string(_field("action")),
+        batch_no=json_integer(_field("batch"), "bigint"),
+    )
+    mean = F.expr("CASE metric WHEN 'temperature' THEN t_avg WHEN 'humidity' THEN h_avg END")
+    return decoded.drop("payload").withColumn("mean_value", mean)

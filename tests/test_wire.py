@@ -95,6 +95,7 @@ def test_the_usual_layout_is_read_exactly_as_the_parser_reads_it(spark, fraction
         f'{{"id":{gap}{sensor},{gap}"timestamp":{gap}{time},{gap}"temperature":{gap}{value},{gap}"humidity":{gap}-1}}'
         for gap, sensor, time, value in itertools.product(["", " "], ids, times, measures)
     ]
+    payloads += sorted({"{" + payload.partition(",")[2].lstrip() for payload in payloads})
 
     def decoded(prefix):
         messages = frame(spark, "sensor_messages", [message(n, prefix + text) for n, text in enumerate(payloads)])
