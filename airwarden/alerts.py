@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from airwarden.functions import wire
 from airwarden.functions.clock import SECOND, period_start
 from airwarden.functions.measures import breaching_measures
-from airwarden.operators.bands import match_windows, rule_bands
+from airwarden.operators.bands import BandIndex, match_windows, rule_bands
 from airwarden.operators.windows import watermarked, window_means
 from airwarden.settings import METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
@@ -32,9 +32,13 @@ def window_alerts(
     alert carries the time at which the run started. A stream keeps the rules as they were at that time. Without
     ``future_clocks``, a reading that claims to be later than its arrival counts at its arrival.
     """
-    bands = rule_bands(rules, "code", "message")
-    means = message_means(messages, windowing, by, future_clocks=future_clocks)
-    return alerts_of_means(means, materialize(bands) if messages.isStreaming else bands, run_time, by)
+    bands = frozen_bands(rules) if messages.isStreaming else rule_bands(rules, "code", "message")
+    return alerts_of_means(message_means(messages, windowing, by, future_clocks=future_clocks), bands, run_time, by)
+
+
+def frozen_bands(rules: DataFrame) -> BandIndex:
+    """The rules as they are now, for all batches of a stream."""
+    return BandIndex(materialize(rule_bands(rules, "code", "message")))
 
 
 def message_means(
@@ -55,10 +59,14 @@ def message_means(
 
 
 def alerts_of_means(
-    means: DataFrame, bands: DataFrame, run_time: datetime | None = None, by: Sequence[str] = ()
+    means: DataFrame, bands: DataFrame | BandIndex, run_time: datetime | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    started = (run_time or datetime.now(UTC)).strftime("%Y-%m-%d %H:%M:%S.%f")
-    return match_windows(means, bands).withColumn("run_time", F.lit(started)).select(*by, *WINDOW_ALERT_COLUMNS)
+    started = run_time_text(run_time or datetime.now(UTC))
+    return match_windows(means, bands).withColumn("run_time", started).select(*by, *WINDOW_ALERT_COLUMNS)
+
+
+def run_time_text(started: datetime) -> Column:
+    return F.lit(started.strftime("%Y-%m-%d %H:%M:%S.%f"))
 
 
 def threshold_breaches(messages: DataFrame, limits: Limits = STANDARD_LIMITS, *, fractional: bool = False) -> DataFrame:

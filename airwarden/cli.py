@@ -5,24 +5,30 @@ import inspect
 import os
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airwarden import alerts
 from airwarden.analytics.rules import preview, probe
+from airwarden.functions import clock
+from airwarden.functions.measures import added_up
 from airwarden.plans.catalog import all_queries, is_resumable
 from airwarden.session import build_session
 from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, TopicNames, Windowing
 from airwarden.sources.archive import SCHEMAS, stream_parquet
-from airwarden.sources.channels import Broker
+from airwarden.sources.channels import Broker, Offsets, offsets_from_json
 from airwarden.sources.rule_files import read_rules
-from airwarden.streaming.jobs import DEFAULT_INTERVAL, print_rows, stopping, to_console
+from airwarden.streaming.jobs import DEFAULT_INTERVAL, print_rows, stopping
 from airwarden.streaming.system import AlertSystem
+from airwarden.tables.handover import HandedOverWindows
 from airwarden.tables.loading import cached
 
 # Taken from the environment, so that it shows neither in the process list nor in a shell's history.
 PASSWORD_VARIABLE = "AIRWARDEN_PASSWORD"
 
+_BROKER_ONLY = ("security_protocol", "sasl_mechanism", "username", "partitions", "min_partitions", "connector")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -34,33 +40,59 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.input and options.captured:
+        raise SystemExit("--input cannot be published to --captured messages")
     system = _system(spark, options)
     if options.input:
         system.publish(stream_parquet(spark, options.input, SCHEMAS["readings"]))
-    system.alert_on_backlog(read_rules(spark, options.rules), options.max_per_batch)
+    system.alert_on_backlog(_rule_table(spark, options), options.max_per_batch)
     _show(system.daily_totals().orderBy("event_date"))
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    windows = _system(spark, options).catch_up(_rule_table(spark, options), options.max_per_batch).read()
+    _show_days(windows.withColumn("closed", F.col("closed").cast("int")), "closed", "reading_count", "alert_count")
+
+
+def _handover(spark: SparkSession, options: argparse.Namespace) -> None:
+    start = options.starting_offsets
+    if isinstance(start, str) or (start is not None and options.at):
+        raise SystemExit("a handover takes either --at or --starting-offsets as JSON")
+    system = _system(spark, options)
+    windows = HandedOverWindows(spark, f"{options.progress}/handover", _rule_table(spark, options), system.windowing)
+    windows.hand_over(system.readings, options.at or start, options.max_per_batch).drain()
+    _show_days(windows.read(), "backfilled", "streamed", "alert_count")
+
+
 def _live(spark: SparkSession, options: argparse.Namespace) -> None:
-    rules = read_rules(spark, options.rules)
-    spark.streams.resetTerminated()
-    queries = _system(spark, options).start_alerting(rules, options.every, options.max_per_batch)
+    rules, cap = _rule_table(spark, options), options.max_per_batch
+    queries = _system(spark, options).start_alerting(rules, options.every, cap, backlog_first=cap is not None)
     with stopping(*queries):
-        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
+        if all(query.isActive for query in queries):
+            spark.streams.awaitAnyTermination()
+    for query in queries:
+        query.awaitTermination()
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    system = _system(spark, options)
-    messages = system.readings.stream(options.max_per_batch)
-    raised = alerts.window_alerts(messages, read_rules(spark, options.rules), system.windowing)
-    to_console(raised, f"{options.progress}/console", "update").drain()
+    _system(spark, options).watch(_rule_table(spark, options), options.max_per_batch)
 
 
 def _rules(spark: SparkSession, options: argparse.Namespace) -> None:
-    rules = read_rules(spark, options.rules)
+    rules = _rule_table(spark, options)
     _show(probe(rules, *options.probe) if options.probe else preview(rules))
 
 
+def _rule_table(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_rules(spark, options.rules, options.separator)
+
+
+def _show_days(windows: DataFrame, *counts: str) -> None:
+    days = windows.groupBy(clock.utc_date("window_start").alias("window_date"))
+    _show(days.agg(F.count("*").alias("windows"), *added_up(*counts)).orderBy("window_date"))
+
+
 def _show(report: DataFrame) -> None:
     """All rows of a report that has one per day or rule."""
     with cached(report):
@@ -81,40 +113,81 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _system(spark: SparkSession, options: argparse.Namespace) -> AlertSystem:
     topics = TopicNames.with_prefix(options.prefix)
     topics = replace(topics, window_alerts=options.window_topic or topics.window_alerts)
-    if options.servers:
-        login = options.security_protocol, options.sasl_mechanism, options.username, os.environ.get(PASSWORD_VARIABLE)
-        broker = Broker(options.servers.split(","), *login)
-        given = {"startingOffsets": options.starting_offsets, "minPartitions": options.min_partitions}
-        source_options = {name: str(value) for name, value in given.items() if value is not None}
-        system = AlertSystem.on_broker(spark, broker, topics, options.progress, source_options)
-    else:
-        system = AlertSystem.in_folder(spark, options.output, topics, options.progress)
     return replace(
-        system,
+        (_on_broker if options.servers else _in_folder)(spark, topics, options),
         limits=Limits(options.hot, options.dry, options.wet),
         windowing=Windowing(options.window, options.slide, options.delay),
         fractional=options.fractional,
+        max_ahead=vars(options).get("max_ahead"),
+    )
+
+
+def _on_broker(spark: SparkSession, topics: TopicNames, options: argparse.Namespace) -> AlertSystem:
+    if options.captured:
+        raise SystemExit("--captured messages take the place of a broker, so they need --output")
+    login = _given(options, "security_protocol", "sasl_mechanism", "username")
+    broker = Broker(options.servers.split(","), **login, password=os.environ.get(PASSWORD_VARIABLE))
+    return AlertSystem.on_broker(spark, broker, topics, options.progress, **_given(options, "connector")).reading(
+        start=options.starting_offsets or "earliest",
+        partitions=options.partitions,
+        source_options={"minPartitions": str(options.min_partitions)} if options.min_partitions else {},
     )
 
 
+def _in_folder(spark: SparkSession, topics: TopicNames, options: argparse.Namespace) -> AlertSystem:
+    start = {} if options.starting_offsets in (None, "earliest") else options.starting_offsets
+    refused = [f"--{name.replace('_', '-')}" for name in _given(options, *_BROKER_ONLY)]
+    if start == "latest" or (start and not options.captured):
+        refused.append("these --starting-offsets")
+    if refused:
+        raise SystemExit(f"a folder cannot honour {', '.join(refused)}")
+    system = AlertSystem.in_folder(spark, options.output, topics, options.progress)
+    return system.reading(path=options.captured, start=start) if options.captured else system
+
+
+def _given(options: argparse.Namespace, *names: str) -> dict[str, str | int]:
+    return {name: value for name in names if (value := getattr(options, name)) is not None}
+
+
+def _start(text: str) -> str | Offsets:
+    if text in ("earliest", "latest"):
+        return text
+    offsets = offsets_from_json(text)
+    if any(offset < 0 for own in offsets.values() for offset in own.values()):
+        raise argparse.ArgumentTypeError("offsets cannot be negative; leave a partition out to read all of it")
+    return offsets
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.replace(tzinfo=time.tzinfo or UTC)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airwarden", description="Alerting on building sensor telemetry.")
     commands = parser.add_subparsers(required=True)
     system = [_system_options()]
+    guarded = [*system, _guard_options()]
 
     run = commands.add_parser("run", parents=system, help="publish readings, alert on the backlog, print daily totals")
     run.add_argument("--input", help="Parquet readings to publish first; files already published are skipped")
     run.set_defaults(command=_run)
 
-    live = commands.add_parser("live", parents=system, help="run both alert jobs until stopped")
+    catch_up = commands.add_parser("catch-up", parents=guarded, help="read the backlog, then alert on closed windows")
+    catch_up.set_defaults(command=_catch_up)
+
+    handover = commands.add_parser("handover", parents=system, help="backfill windows up to a cut, and stream the rest")
+    handover.add_argument("--at", type=_instant, help="the time of the cut, in UTC unless it says otherwise")
+    handover.set_defaults(command=_handover)
+
+    live = commands.add_parser("live", parents=guarded, help="run both alert jobs until stopped")
     live.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
     live.set_defaults(command=_live)
 
-    watch = commands.add_parser("watch", parents=system, help="print the backlog's window alerts, batch by batch")
+    watch = commands.add_parser("watch", parents=guarded, help="print the backlog's window alerts, batch by batch")
     watch.set_defaults(command=_watch)
 
-    rules = commands.add_parser("rules", help="show the first rules, or those that a point would fire")
-    rules.add_argument("--rules", required=True, help="rules as CSV or Parquet")
+    rules = commands.add_parser("rules", parents=[_rule_options()], help="show the first rules, or what a point fires")
     rules.add_argument("--probe", nargs=2, type=float, metavar=("HUMIDITY", "TEMPERATURE"))
     rules.set_defaults(command=_rules)
 
@@ -129,9 +202,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _system_options() -> argparse.ArgumentParser:
+def _rule_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--rules", required=True, help="rules as CSV or Parquet")
+    options.add_argument("--separator", default=",", help="what parts the fields of a CSV file (default: a comma)")
+    return options
+
+
+def _guard_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--max-ahead", type=float, help="seconds by which a sensor's clock may lead the broker's")
+    return options
+
+
+def _system_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False, parents=[_rule_options()])
     options.add_argument("--prefix", required=True, help="the start of all four topic names")
     options.add_argument("--window-topic", help="another name for the topic of window alerts")
     options.add_argument("--progress", required=True, help="a shared folder in which the jobs save their progress")
@@ -140,10 +225,13 @@ def _system_options() -> argparse.ArgumentParser:
     topics = options.add_mutually_exclusive_group(required=True)
     topics.add_argument("--servers", help="Kafka servers, separated by commas")
     topics.add_argument("--output", help="a folder that stands in for the broker")
-    options.add_argument("--security-protocol", default="PLAINTEXT")
-    options.add_argument("--sasl-mechanism", default="PLAIN")
+    options.add_argument("--captured", help="with --output, messages captured from a broker to read as the topic")
+    options.add_argument("--security-protocol", help="default: PLAINTEXT")
+    options.add_argument("--sasl-mechanism", help="default: PLAIN")
     options.add_argument("--username", help=f"the password is read from {PASSWORD_VARIABLE}")
-    options.add_argument("--starting-offsets", help="where a first run starts: earliest, latest, or offsets as JSON")
+    options.add_argument("--connector", help="the name of Spark's data source for the broker (default: kafka)")
+    options.add_argument("--starting-offsets", type=_start, help="for a first run: earliest, latest or JSON offsets")
+    options.add_argument("--partitions", type=int, help="how many the readings topic has; needed to seek to offsets")
     options.add_argument("--min-partitions", type=int, help="read the broker's partitions in at least this many tasks")
 
     options.add_argument("--fractional", action="store_true", help="let measures such as 40.5 raise threshold alerts")

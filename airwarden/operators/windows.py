@@ -21,6 +21,13 @@ def watermarked(readings: DataFrame, windowing: Windowing = STANDARD_WINDOWING)
     return readings.where(clock.since_1970("event_ts")).withWatermark("event_ts", f"{windowing.delay} seconds")
 
 
+def is_ahead(max_ahead: float | None, arrival: str = "broker_ts") -> Column:
+    """Whether ``event_ts`` lies over that many seconds after the arrival. Never without a limit or an arrival."""
+    if max_ahead is None:
+        return F.lit(False)
+    return F.coalesce(clock.micros_between(arrival, "event_ts") > round(max_ahead * clock.SECOND), F.lit(False))
+
+
 def window_means(
     readings: DataFrame,
     windowing: Windowing = STANDARD_WINDOWING,
@@ -49,6 +56,13 @@ def window_numbers(windowing: Windowing) -> tuple[Column, Column]:
     return last_window_ended_by("event_ts", windowing) + 1, clock.period_no("event_ts", windowing.slide * clock.SECOND)
 
 
+def window_starts(windowing: Windowing) -> Column:
+    """The starts of the windows that hold ``event_ts``, in order."""
+    slide = windowing.slide * clock.SECOND
+    first, last = window_numbers(windowing)
+    return F.transform(F.sequence(first, last), lambda number: F.timestamp_micros(number * slide))
+
+
 def building_panes(readings: DataFrame, sensors: DataFrame, length: int) -> DataFrame:
     """Sums per building and back-to-back period, counting copies once. ``event_ts`` is the period's start.
 

@@ -5,6 +5,9 @@ They are the shortest way to run a job, and show how to wire it up with your own
 something takes a ``work`` folder for its outputs and progress, and continues from there when it is run again. Without
 one it starts afresh in a new folder under ``spark.checkpoint.dir``.
 
+A job whose result depends on its batches says how it cuts the archive's table. Given a ``live`` stream of that table's
+rows, or a ``channel`` of messages, it runs on that instead, in the batches that the source makes.
+
 Where SQL can state a result, a ``.sql`` file of the same name beside the query does so for DuckDB, and the tests hold
 the query to it.
 """

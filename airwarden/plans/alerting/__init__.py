@@ -3,16 +3,22 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airwarden import alerts
 from airwarden.functions import wire
 from airwarden.settings import METRICS, TopicNames
 from airwarden.sources.archive import Archive
-from airwarden.sources.channels import Broker, FolderChannel
+from airwarden.sources.batches import Batch, Journal
+from airwarden.sources.channels import Broker, Channel, FolderChannel
 from airwarden.sources.files import scratch_folder
-from airwarden.sources.table import Table
-from airwarden.streaming import system
+from airwarden.sources.rule_files import read_rules
+from airwarden.streaming import replay, system
+from airwarden.streaming.guard import GuardedWindows
 from airwarden.streaming.jobs import catch_up, to_channel, to_table
+from airwarden.streaming.windows import with_alert_count
+from airwarden.tables.alert_changes import AlertChanges
+from airwarden.tables.backlog import BacklogWindows
 
 _PREFIX = "archive"
 _TOPICS = TopicNames.with_prefix(_PREFIX)
@@ -30,9 +36,92 @@ def window_alerts_stream(spark: SparkSession, data_dir: str, work: str | None =
     """The main job: alert wherever a sliding one-minute mean of the raw stream falls inside a rule's band."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "window-alerts")
     raised = alerts.window_alerts(archive.stream("sensor_messages", work), archive.read("alert_rules"))
-    table = Table(spark, f"{work}/alerts", raised.schema)
-    to_table(raised, table, f"{work}/progress", "update").drain(flush=False)
-    return table.read()
+    journal = Journal(spark, f"{work}/alerts", raised.schema)
+    to_table(raised, journal, f"{work}/progress", "update").drain(flush=False)
+    return journal.read().drop("batch_no")
+
+
+def backlog_catchup_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    *,
+    cap: int | None = None,
+    channel: Channel | None = None,
+    output: Channel | None = None,
+    topic: str = _TOPICS.window_alerts,
+    rules: str | None = None,
+    separator: str = ",",
+) -> DataFrame:
+    """Catch the main job up on a backlog in capped batches, losing no reading to a lagging partition or an older file.
+
+    The cap is by default an eighth of the backlog. ``rules`` is the path of a CSV or Parquet file to use in place of
+    the archive's. Each closed window's alerts go to ``output`` once; the result lists all windows.
+    """
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "backlog")
+    rule_table = read_rules(spark, rules or archive.path("alert_rules"), separator)
+    output = output or FolderChannel(spark, f"{work}/topics")
+    windows = BacklogWindows(f"{work}/windows", rule_table, output, topic)
+    cap = cap or replay.eighth_of(channel.read() if channel else archive.read("sensor_messages"))
+    with replay.messages_of(channel, archive, work, replay.at_most(cap), cap) as messages:
+        windows.catch_up(messages, f"{work}/progress")
+    return windows.read()
+
+
+def alert_withdrawals_publish(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    *,
+    channel: Channel | None = None,
+    output: Channel | None = None,
+    topic: str = _TOPICS.window_alerts,
+) -> DataFrame:
+    """Publish window alerts as they are raised, revised and withdrawn, and read these changes back.
+
+    Without a ``channel``, the archive's messages come in one batch per quarter of a day.
+    """
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "alert-changes")
+    output = output or FolderChannel(spark, f"{work}/topics")
+    changes = AlertChanges(f"{work}/windows", archive.read("alert_rules"), output, topic)
+    with replay.messages_of(channel, archive, work, replay.by_quarter_day()) as messages:
+        changes.job(messages, f"{work}/progress").drain()
+    published = wire.decode_alert_changes(output.read())
+    return published.select("batch_no", "window_start", "metric", "code", "action", "mean_value").distinct()
+
+
+def untimely_readings_guard(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    *,
+    max_ahead: float = 5,
+    channel: Channel | None = None,
+    output: Channel | None = None,
+    topic: str = _TOPICS.window_alerts,
+) -> DataFrame:
+    """Keep alerting despite wrong clocks, and count each window's readings as ahead, late or accepted.
+
+    Every batch publishes the alerts of the windows that it revises. Without a ``channel``, the archive's messages come
+    in one batch per quarter of a day.
+    """
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "guard")
+    rules = archive.read("alert_rules")
+    publish = system.alert_publisher(rules, output or FolderChannel(spark, f"{work}/topics"), topic)
+    with replay.messages_of(channel, archive, work, replay.by_quarter_day()) as messages:
+        guard = GuardedWindows.of_messages(messages, work, max_ahead=max_ahead)
+        revisions = Journal(spark, f"{work}/revisions", guard.means_schema)
+
+        def store_and_publish(means: DataFrame, batch: Batch) -> None:
+            revisions.append(means, batch)
+            publish(means, batch)
+
+        guard.job(store_and_publish, f"{work}/progress").drain(flush=False)
+    last = F.max_by(F.struct(F.col("reading_count").alias("accepted_count"), "t_avg", "h_avg"), "batch_no")
+    accepted = revisions.read().groupBy("window_start").agg(last.alias("last")).select("window_start", "last.*")
+    judged = with_alert_count(accepted, rules, ["window_start"])
+    windows = guard.missed_per_window().join(judged, "window_start", "full")
+    return windows.fillna(0, ["ahead_count", "late_count", "accepted_count", "alert_count"])
 
 
 def window_alerts_publish(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -109,7 +198,7 @@ def fractional_alert_system(spark: SparkSession, data_dir: str, work: str | None
 def _on_captured_messages(archive: Archive, topics: TopicNames, work: str) -> system.AlertSystem:
     archive.require_same_file("sensor_messages", work)
     in_folder = system.AlertSystem.in_folder(archive.spark, f"{work}/topics", topics, f"{work}/progress")
-    return replace(in_folder, readings=FolderChannel(archive.spark, archive.path("sensor_messages")))
+    return in_folder.reading(path=archive.path("sensor_messages"))
 
 
 def live_broker_alerting(

@@ -19,12 +19,13 @@ def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
     return notifications.throttled_notifications(Archive(spark, data_dir).read("readings"))
 
 
-def alarm_hysteresis_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def alarm_hysteresis_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """A live overheating alarm per sensor, raised above 40 and cleared only at 38."""
-    work = work or scratch_folder(spark, "alarms")
-    loads = replay.in_arrival_order(f"{work}/replay", Archive(spark, data_dir).read("readings").drop("humidity"))
-    alarms = OverheatingAlarms(spark, work)
-    loads.feed(alarms.apply)
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "alarms")
+    alarms, columns = OverheatingAlarms(spark, work), archive.read("readings").drop("humidity").columns
+    replay.feed(alarms.apply, live, archive, "readings", work, replay.in_arrival_order(), *columns)
     return alarms.read()
 
 

@@ -6,36 +6,43 @@ from airwarden.analytics import climate, signals
 from airwarden.sources.archive import Archive
 from airwarden.sources.files import scratch_folder
 from airwarden.streaming import replay
+from airwarden.streaming.jobs import BatchSink
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
 from airwarden.tables.retention import RetainedReadings
 
 
-def readings_corrections_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def readings_corrections_merge(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Merge daily loads into one reading per sensor and instant, letting resent readings correct earlier ones."""
     work = work or scratch_folder(spark, "corrected-readings")
     corrected = CorrectedReadings(spark, work)
-    _daily_loads(spark, data_dir, work).feed(corrected.apply)
+    _feed_by_day(corrected.apply, live, Archive(spark, data_dir), work)
     return corrected.read()
 
 
-def hourly_rollup_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def hourly_rollup_merge(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Merge daily loads into an hourly summary per sensor, so that late readings correct old hours."""
     work = work or scratch_folder(spark, "hourly-summaries")
     summaries = HourlySummaries(spark, f"{work}/summaries")
-    _daily_loads(spark, data_dir, work).feed(summaries.apply)
+    _feed_by_day(summaries.apply, live, Archive(spark, data_dir), work)
     return summaries.read()
 
 
-def archive_retention(spark: SparkSession, data_dir: str, work: str | None = None, days: int = 2) -> DataFrame:
+def archive_retention(
+    spark: SparkSession, data_dir: str, work: str | None = None, days: int = 2, live: DataFrame | None = None
+) -> DataFrame:
     """Archive daily loads, replacing old readings by daily summaries and keeping those beyond a limit as evidence."""
     work = work or scratch_folder(spark, "retained-readings")
     retained = RetainedReadings(spark, work, days)
-    _daily_loads(spark, data_dir, work).feed(retained.apply)
+    _feed_by_day(retained.apply, live, Archive(spark, data_dir), work)
     return retained.read()
 
 
-def _daily_loads(spark: SparkSession, data_dir: str, work: str) -> replay.Replay:
-    return replay.by_arrival_day(f"{work}/replay", Archive(spark, data_dir).read("readings"), distinct=True)
+def _feed_by_day(sink: BatchSink, live: DataFrame | None, archive: Archive, work: str) -> None:
+    replay.feed(sink, live, archive, "readings", work, replay.by_arrival_day(distinct=True))
 
 
 def climate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,17 @@
 """Consuming and auditing the topics: raw readings, and the alerts that were published."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.analytics import feed_health, timeliness, window_reports
 from airwarden.functions import wire
 from airwarden.sources.archive import Archive
+from airwarden.sources.batches import Journal
+from airwarden.sources.channels import Channel
 from airwarden.sources.files import read_folder, scratch_folder
-from airwarden.sources.table import Table
 from airwarden.streaming import replay
 from airwarden.streaming.escalation import joint_alerts
-from airwarden.streaming.jobs import to_folder, to_sink
+from airwarden.streaming.jobs import to_folder, to_sink, to_table
 from airwarden.tables.alert_feeds import LatestWindowAlerts, ThresholdAlertLog
 from airwarden.tables.messages import DistinctMessages, IngestedReadings
 
@@ -23,21 +22,22 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_replay_capped(
-    spark: SparkSession, data_dir: str, work: str | None = None, cap: int | None = None
+    spark: SparkSession, data_dir: str, work: str | None = None, cap: int | None = None, channel: Channel | None = None
 ) -> DataFrame:
-    """Replay the topics from their earliest offsets in batches of bounded size, by default an eighth of the log."""
-    work = work or scratch_folder(spark, "capped-replay")
-    messages = Archive(spark, data_dir).read("sensor_messages")
-    cap = cap or max(5, math.ceil(messages.select(*wire.POSITION).distinct().count() / 8))
-    loads = replay.capped(f"{work}/replay", messages, cap)
-    delivered = loads.stream().select(*wire.POSITION, "broker_ts", F.length("msg_value").alias("value_bytes"))
-    table = Table(spark, f"{work}/delivered", delivered.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
-
-    def record(batch: DataFrame, batch_no: int) -> None:
-        table.append(batch.withColumn("batch_no", F.lit(batch_no)), batch_no)
-
-    loads.run(to_sink(delivered, record, loads.progress))
-    return table.read()
+    """Replay the topics from their earliest offsets in batches of bounded size, by default an eighth of the log.
+
+    The source's own limit cuts the batches of one running query. Without a ``channel``, the archive's messages are
+    first laid out as a log of segment files, so that a number of files bounds a number of messages.
+    """
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "capped-replay")
+    if cap is None:
+        log = channel.read() if channel else archive.read("sensor_messages")
+        cap = replay.eighth_of(log.select(*wire.POSITION).distinct())
+    with replay.messages_of(channel, archive, work, replay.log_of_at_most(cap), cap) as messages:
+        delivered = messages.select(*wire.POSITION, "broker_ts", F.length("msg_value").alias("value_bytes"))
+        journal = Journal(spark, f"{work}/delivered", delivered.schema)
+        to_table(delivered, journal, f"{work}/progress").drain()
+    return journal.read()
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -59,12 +59,14 @@ def _ingested(spark: SparkSession, data_dir: str, work: str) -> IngestedReadings
     return ingested
 
 
-def message_dedup_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def message_dedup_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, channel: Channel | None = None
+) -> DataFrame:
     """The readings stream without retries and re-reads, which would bias means and alert twice."""
     work = work or scratch_folder(spark, "dedup")
-    loads = replay.in_offset_order(f"{work}/replay", Archive(spark, data_dir).read("sensor_messages"))
     distinct = DistinctMessages(spark, f"{work}/messages")
-    loads.feed(distinct.apply)
+    with replay.messages_of(channel, Archive(spark, data_dir), work, replay.in_offset_order()) as messages:
+        to_sink(messages, distinct.apply, f"{work}/progress").drain()
     return distinct.read()
 
 

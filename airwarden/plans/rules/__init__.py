@@ -17,22 +17,23 @@ def _with_archived_names(lines: DataFrame) -> DataFrame:
     return lines.withColumn("file_name", rule_files.archived_name("file_name"))
 
 
-def rules_csv_load(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def rules_csv_load(spark: SparkSession, data_dir: str, work: str | None = None, separator: str = ",") -> DataFrame:
     """Load rule files into a typed table that SQL can query as ``loaded_rules``, setting bad lines aside."""
     work = work or scratch_folder(spark, "rule-load")
     rule_files.restore_drop_folder(Archive(spark, data_dir).read("rule_files"), f"{work}/drop")
     loaded = LoadedRules(spark, work)
-    lines = rule_files.stream_rule_lines(spark, f"{work}/drop", files_per_batch=None)
+    lines = rule_files.stream_rule_lines(spark, f"{work}/drop", separator, files_per_batch=None)
     to_sink(_with_archived_names(lines), loaded.apply, f"{work}/progress").drain()
     loaded.read().createOrReplaceTempView("loaded_rules")
     return spark.table("loaded_rules")
 
 
-def rule_files_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def rule_files_stream(spark: SparkSession, data_dir: str, work: str | None = None, separator: str = ",") -> DataFrame:
     """Watch a drop folder and stream its rule files, one per batch and oldest first, into typed rows."""
     work = work or scratch_folder(spark, "rule-stream")
     rule_files.restore_drop_folder(Archive(spark, data_dir).read("rule_files"), f"{work}/drop")
-    typed = rule_files.integer_rules(_with_archived_names(rule_files.stream_rule_lines(spark, f"{work}/drop")))
+    lines = rule_files.stream_rule_lines(spark, f"{work}/drop", separator)
+    typed = rule_files.integer_rules(_with_archived_names(lines))
     to_folder(typed, f"{work}/rules", f"{work}/progress").drain()
     return read_folder(spark, f"{work}/rules", typed.schema)
 
@@ -47,12 +48,13 @@ def rules_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.preview(Archive(spark, data_dir).read("alert_rules"))
 
 
-def building_rules_merge(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def building_rules_merge(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Merge the log of edits and deletions, batch by batch, into each building's current rules."""
-    work = work or scratch_folder(spark, "building-rules")
-    loads = replay.in_order_of(f"{work}/replay", Archive(spark, data_dir).read("rule_changes"), F.col("change_id"))
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "building-rules")
     current = BuildingRules(spark, f"{work}/rules")
-    loads.feed(current.apply)
+    replay.feed(current.apply, live, archive, "rule_changes", work, replay.in_order_of(F.col("change_id")))
     return current.read()
 
 
@@ -69,10 +71,12 @@ def rule_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.overlapping_rules(Archive(spark, data_dir).read("rule_changes"))
 
 
-def rule_reload_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def rule_reload_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Test single readings against their building's rules in a stream that picks up edits between batches."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "rule-matches")
-    days = replay.by_arrival_day(f"{work}/replay", archive.read("readings").drop("event_ts"))
     matches = RuleMatches(f"{work}/matches", archive.read("sensors"), lambda: archive.read("rule_changes"))
-    days.feed(matches.apply)
+    columns = archive.read("readings").drop("event_ts").columns
+    replay.feed(matches.apply, live, archive, "readings", work, replay.by_arrival_day(), *columns)
     return matches.read()

@@ -13,22 +13,23 @@ from airwarden.tables.alarms import Silences
 from airwarden.tables.readings import SensorStates
 
 
-def sensor_state_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def sensor_state_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """A live table of each sensor's latest values, and whether it is beyond the limits now."""
     work = work or scratch_folder(spark, "sensor-states")
-    loads = replay.in_arrival_order(f"{work}/replay", Archive(spark, data_dir).read("readings"))
     states = SensorStates(spark, f"{work}/states")
-    loads.feed(states.apply)
+    replay.feed(states.apply, live, Archive(spark, data_dir), "readings", work, replay.in_arrival_order())
     return states.read()
 
 
-def sensor_silence_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def sensor_silence_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Sensors that sent nothing for three hours, which no rule can notice since their windows are empty."""
-    work = work or scratch_folder(spark, "silences")
-    readings = Archive(spark, data_dir).read("readings")
-    loads = replay.in_arrival_order(f"{work}/replay", readings, "sensor_id", "received_ts")
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "silences")
     silences = Silences(spark, f"{work}/silences")
-    loads.feed(silences.apply)
+    replay.feed(silences.apply, live, archive, "readings", work, replay.in_arrival_order(), "sensor_id", "received_ts")
     return silences.read()
 
 

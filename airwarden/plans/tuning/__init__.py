@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airwarden.analytics import timeliness, tuning
 from airwarden.sources.archive import Archive
+from airwarden.sources.batches import Batch, Journal
 from airwarden.sources.files import scratch_folder
-from airwarden.sources.table import Table
 from airwarden.streaming import replay
 from airwarden.streaming.windows import hourly_lag_sketches, lag_quantiles
 
@@ -45,11 +45,15 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeliness.sweep_delays(Archive(spark, data_dir).read("readings"))
 
 
-def approx_lag_quantiles_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def approx_lag_quantiles_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Approximate percentiles of arrival lag, hour by hour on the stream, to see when the watermark is too tight."""
-    work = work or scratch_folder(spark, "lag-quantiles")
-    readings = Archive(spark, data_dir).read("readings")
-    loads = replay.in_arrival_order(f"{work}/replay", readings, "event_ts", "received_ts")
-    sketches = Table(spark, f"{work}/sketches", hourly_lag_sketches(readings).schema)
-    loads.feed(lambda batch, batch_no: sketches.append(hourly_lag_sketches(batch), batch_no))
-    return lag_quantiles(sketches.read())
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "lag-quantiles")
+    sketches = Journal(spark, f"{work}/sketches", hourly_lag_sketches(archive.read("readings")).schema)
+
+    def add(readings: DataFrame, batch: Batch) -> None:
+        sketches.append(hourly_lag_sketches(readings), batch)
+
+    replay.feed(add, live, archive, "readings", work, replay.in_arrival_order(), "event_ts", "received_ts")
+    return lag_quantiles(sketches.read().drop("batch_no"))

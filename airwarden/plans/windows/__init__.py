@@ -1,5 +1,6 @@
 """Window means and window alerts over typed readings: in batch, revised by a stream, and explained."""
 
+from collections.abc import Iterator
 from datetime import date, datetime
 from fractions import Fraction
 
@@ -13,16 +14,17 @@ from airwarden.operators.order_statistics import exact_quantiles
 from airwarden.operators.windows import window_means
 from airwarden.settings import METRICS, Windowing
 from airwarden.sources.archive import Archive
-from airwarden.sources.channels import FolderChannel
+from airwarden.sources.batches import Journal
+from airwarden.sources.channels import Channel, FolderChannel, Offsets
 from airwarden.sources.files import read_folder, scratch_folder
-from airwarden.sources.table import Table
 from airwarden.streaming import replay
+from airwarden.streaming.guard import GuardedWindows
 from airwarden.streaming.jobs import to_console, to_folder, to_table
-from airwarden.streaming.windows import final_building_means, late_readings, running_means, with_alert_count
+from airwarden.streaming.windows import final_building_means, running_means, with_alert_count
 from airwarden.tables.handover import HandedOverWindows
 from airwarden.tables.window_alerts import AlertHistory, CurrentAlerts
 
-_MEANS = ("window_start", "reading_count", "t_avg", "h_avg")
+_MEANS = "window_start timestamp, reading_count bigint, t_avg double, h_avg double"
 _TEN_MINUTES = Windowing(size=600, slide=300)
 
 
@@ -55,82 +57,111 @@ def window_alerts_backfill(
     return history.read()
 
 
-def window_alerts_resume(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Run the window stream four times, on a quarter of the arrivals each, carrying over watermark and open windows."""
+def window_alerts_resume(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
+    """Run the window stream four times, on a quarter of the arrivals each, carrying over watermark and open windows.
+
+    On a ``live`` stream of readings, each call is one run.
+    """
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "resume")
+    revisions = Journal(spark, f"{work}/revisions", f"run_no int, {_MEANS}")
+    if live is None:
+        runs = _quarters(archive, work)
+    else:
+        (last_run,) = revisions.read().agg(F.max("run_no")).first()
+        runs = [live.withColumn("run_no", F.lit((last_run or 0) + 1))]
+    for readings in runs:
+        to_table(running_means(readings, "run_no"), revisions, f"{work}/progress", "update").drain()
+    counted = with_alert_count(revisions.read(), archive.read("alert_rules"), ["batch_no", "window_start"])
+    return counted.select(*revisions.schema.names, "alert_count")
+
+
+def _quarters(archive: Archive, work: str) -> Iterator[DataFrame]:
+    """The stream of readings with their ``run_no``, once for each quarter of the new arrivals."""
     arrival = F.unix_micros("received_ts")
 
-    def in_quarters(readings: DataFrame) -> DataFrame:
+    def split(readings: DataFrame) -> DataFrame:
         quartiles = exact_quantiles(readings, arrival, [Fraction(quarter, 4) for quarter in (1, 2, 3)])
         return readings.withColumn(replay.LOAD, replay.count_passed(arrival, quartiles))
 
     columns = replay.INTAKE, replay.LOAD, "event_ts", *METRICS
-    runs = replay.Replay(f"{work}/replay", archive.read("readings"), in_quarters, *columns)
-    run_no = (4 * F.col(replay.INTAKE) + F.col(replay.LOAD) + 1).cast("int")
-    means = running_means(runs.stream().withColumn("run_no", run_no), "run_no")
-    revisions = Table(spark, f"{work}/revisions", means.schema)
-    runs.run(to_table(means, revisions, runs.progress, "update"), flush_each=True)
-    counted = with_alert_count(revisions.read(), archive.read("alert_rules"), ["run_no", "window_start"])
-    return counted.select("run_no", *_MEANS, "alert_count")
+    for readings in replay.Replay(archive, "readings", work, replay.Cuts(split), *columns).load_by_load():
+        yield readings.withColumn("run_no", (4 * F.col(replay.INTAKE) + F.col(replay.LOAD) + 1).cast("int"))
 
 
-def window_revisions_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def window_revisions_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Each window's running means after every day of arrivals. Readings that come too late are dropped.
 
-    How many they were in each batch is stored in the table ``late`` of the work folder.
+    They are stored under ``set_aside`` in the work folder, and each batch's numbers under ``counts``.
     """
-    work = work or scratch_folder(spark, "revisions")
-    readings = Archive(spark, data_dir).read("readings")
-    days = replay.by_arrival_day(f"{work}/replay", readings, "received_ts", "event_ts", *METRICS)
-    dated = days.stream().withColumn("batch_date", clock.utc_date("received_ts"))
-    means = running_means(dated, "batch_date").select("batch_date", *_MEANS)
-    revisions = Table(spark, f"{work}/revisions", means.schema)
-    days.run(to_table(means, revisions, days.progress, "update"))
-    late = late_readings(days.held(), replay.INTAKE, replay.LOAD)
-    Table(spark, f"{work}/late", late.schema).replace(late)
-    return revisions.read()
-
-
-def building_windows_final_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "revisions")
+    revisions = Journal(spark, f"{work}/revisions", f"batch_date date, {_MEANS}")
+    batch_date = F.max(clock.utc_date("received_ts")).alias("batch_date")
+    with replay.live_or_replayed(live, archive, "readings", work, replay.by_arrival_day()) as readings:
+        GuardedWindows(readings, work, also=[batch_date]).job(revisions.append, f"{work}/progress").drain(flush=False)
+    return revisions.read().drop("batch_no")
+
+
+def building_windows_final_stream(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """Each building's window means, written once after the watermark has closed the window."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "final-means")
-    readings = archive.read("readings")
-    days = replay.by_arrival_day(f"{work}/replay", readings, "sensor_id", "event_ts", *METRICS)
-    means = final_building_means(days.stream(), archive.read("sensors"), history=readings)
-    days.run(to_folder(means, f"{work}/means", days.progress))
+    columns = "sensor_id", "event_ts", *METRICS
+    with replay.live_or_replayed(live, archive, "readings", work, replay.by_arrival_day(), *columns) as readings:
+        means = final_building_means(readings, archive.read("sensors"), history=archive.read("readings"))
+        to_folder(means, f"{work}/means", f"{work}/progress").drain()
     return read_folder(spark, f"{work}/means", means.schema)
 
 
-def current_alerts_upsert(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def current_alerts_upsert(
+    spark: SparkSession, data_dir: str, work: str | None = None, live: DataFrame | None = None
+) -> DataFrame:
     """The window alerts that hold now, revised or withdrawn as late readings arrive."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "current-alerts")
-    loads = replay.in_arrival_order(f"{work}/replay", archive.read("readings"), "event_ts", *METRICS)
-    current = CurrentAlerts(spark, f"{work}/alerts", archive.read("alert_rules"))
-    loads.run(current.job(loads.stream(), loads.progress))
+    current, columns = CurrentAlerts(spark, f"{work}/alerts", archive.read("alert_rules")), ("event_ts", *METRICS)
+    with replay.live_or_replayed(live, archive, "readings", work, replay.in_arrival_order(), *columns) as readings:
+        current.job(readings, f"{work}/progress").drain()
     return current.read()
 
 
-def window_alerts_console(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
-    """Print every revised window alert while the backlog is worked off, a quarter of a day per batch."""
+def window_alerts_console(
+    spark: SparkSession, data_dir: str, work: str | None = None, channel: Channel | None = None, cap: int | None = None
+) -> DataFrame:
+    """Print every revised window alert while the backlog is worked off, a quarter of a day per batch.
+
+    A ``channel`` is read under its own ``cap`` instead.
+    """
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "console")
-    quarter_day = clock.period_no("broker_ts", clock.DAY // 4)
-    loads = replay.Replay(f"{work}/replay", archive.read("sensor_messages"), quarter_day)
-    raised = alerts.window_alerts(loads.stream(), archive.read("alert_rules"))
-    printed = Table(spark, f"{work}/printed", raised.withColumn("batch_no", F.lit(0).cast("bigint")).schema)
-    job = to_console(raised, loads.progress, "update", printed)
-    for _ in loads.deliveries():
-        job.drain(flush=False)
+    with replay.messages_of(channel, archive, work, replay.by_quarter_day(), cap) as messages:
+        raised = alerts.window_alerts(messages, archive.read("alert_rules"))
+        printed = Journal(spark, f"{work}/printed", raised.schema)
+        to_console(raised, f"{work}/progress", "update", printed).drain(flush=False)
     return printed.read().select("batch_no", "window_start", "t_avg", "h_avg", "code", "message")
 
 
 def window_alerts_handover(
-    spark: SparkSession, data_dir: str, work: str | None = None, at: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    at: datetime | Offsets | None = None,
+    channel: Channel | None = None,
+    cap: int | None = None,
 ) -> DataFrame:
-    """Go live on topics with a history: backfill up to a time, by default the last midnight, and stream from there."""
+    """Go live on topics with a history: backfill up to a cut, by default the last midnight, and stream from there.
+
+    The cut is a time or offsets. A ``channel``, which has the read parallelism among its settings, replaces the
+    archive's messages.
+    """
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "handover")
-    archive.require_same_file("sensor_messages", work)
+    if channel is None:
+        archive.require_same_file("sensor_messages", work)
+        channel = FolderChannel(spark, archive.path("sensor_messages"))
     windows = HandedOverWindows(spark, work, archive.read("alert_rules"))
-    windows.hand_over(FolderChannel(spark, archive.path("sensor_messages")), at).drain()
+    windows.hand_over(channel, at, cap).drain()
     return windows.read()
 
 

@@ -4,6 +4,7 @@ import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from airwarden.sources.files import Location
 
@@ -35,7 +36,7 @@ SCHEMAS = {
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str | int) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: StructType | str, **options: str | int) -> DataFrame:
     """Stream a Parquet folder as it grows, or a single Parquet file."""
     if Location(spark, path).is_file():
         # A file stream accepts a folder or a pattern, so the file is named by a pattern that matches only itself.

@@ -7,13 +7,15 @@ job does not know which one it has.
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import Protocol
+from typing import Literal, Protocol
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from airwarden.sources.archive import MESSAGE_SCHEMA, stream_parquet
+from airwarden.sources.batches import Batch, claim, draft_in
 from airwarden.sources.files import Location
 
 # The Kafka client's login class for each family of SASL mechanisms that takes a user name and password.
@@ -21,23 +23,39 @@ _LOGIN_MODULES = {
     "PLAIN": "org.apache.kafka.common.security.plain.PlainLoginModule",
     "SCRAM": "org.apache.kafka.common.security.scram.ScramLoginModule",
 }
+# What the connector takes in place of a partition's offset.
+_EARLIEST, _LATEST = -2, -1
+
+Offsets = Mapping[str, Mapping[int, int]]
+"""A cut through topics: for each partition the first offset after it. One that is not named lies wholly after it."""
+
+
+def offsets_from_json(text: str) -> Offsets:
+    """From the form that Spark's Kafka connector uses: ``{"topic": {"0": 120, "1": 87}}``."""
+    return {topic: {int(number): int(at) for number, at in own.items()} for topic, own in json.loads(text).items()}
 
 
 class Channel(Protocol):
-    def read(self) -> DataFrame:
-        """All messages sent so far."""
+    path: str | None
+    """The folder that holds the messages, unless a broker does."""
+
+    def read(self, before: Offsets | None = None) -> DataFrame:
+        """All messages sent so far, or those before a cut, wherever the channel's streams start."""
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
-        """Messages from the earliest on. The cap counts offsets on a broker and files in a folder."""
+        """Messages from the channel's start on. The cap counts offsets on a broker and files in a folder."""
 
-    def starting_at(self, offsets: DataFrame) -> "Channel":
-        """A channel that may skip what lies before each ``topic`` and ``partition_id``'s ``start_offset``."""
+    def starting_at(self, start: Offsets) -> "Channel":
+        """A channel whose new streams get exactly the messages that ``read(start)`` leaves out."""
 
     def write(self, messages: DataFrame) -> None:
         """Send a table of messages."""
 
-    def writer(self, messages: DataFrame, mode: str = "append") -> DataStreamWriter:
-        """A writer that sends a stream of messages."""
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
+        """Send one batch's messages. If the batch is repeated, a folder skips them and a broker gets them again."""
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer that sends a stream of messages in append mode."""
 
 
 @dataclass(frozen=True)
@@ -87,84 +105,137 @@ def to_kafka_columns(messages: DataFrame) -> DataFrame:
     return messages.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
+def _one_side(messages: DataFrame, cut: Offsets, *, before: bool) -> DataFrame:
+    """The messages before a cut, or the others. The cut has a row per partition, so it can be broadcast."""
+    rows = [
+        {"topic": topic, "partition_id": partition, "cut": offset}
+        for topic, offsets in cut.items()
+        for partition, offset in offsets.items()
+    ]
+    if not rows:
+        return messages.limit(0) if before else messages
+    cuts = F.broadcast(messages.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
+    offset = F.coalesce("msg_offset", F.raise_error("offsets were given, but these messages have none"))
+    is_before = F.coalesce(offset < F.col("cut"), F.lit(False))
+    return messages.join(cuts, ["topic", "partition_id"], "left").where(is_before == before).select(*messages.columns)
+
+
 @dataclass(frozen=True)
 class KafkaChannel:
     """Reads the given topics, and sends each message to the topic in its own row, at least once.
 
-    Needs Spark's Kafka connector. ``source_options``, such as ``minPartitions``, are passed on to it.
+    Needs Spark's Kafka connector. That seeks to offsets only if it is given one for every partition, even for those
+    that have never held a message, which no read reveals. Without the topics' number of ``partitions``, the channel
+    therefore reads the whole history and drops what lies on the other side of a cut.
     """
 
     spark: SparkSession
     broker: Broker
     topics: Sequence[str]
+    start: Literal["earliest", "latest"] | Offsets = "earliest"
+    """Where a stream begins if it has no progress yet."""
+    partitions: int | Mapping[str, int] | None = None
     source_options: Mapping[str, str] = field(default_factory=dict)
+    """Passed on to the connector for all reads, such as ``minPartitions``."""
     connector: str = "kafka"
+    path = None
+
+    def batch_options(self, before: Offsets | None = None) -> dict[str, str]:
+        return {**self._source("earliest"), "endingOffsets": self._seek(before, _LATEST) or "latest"}
 
-    def read_options(self, max_per_batch: int | None = None) -> dict[str, str]:
-        options = {**self.broker.options(), "subscribe": ",".join(self.topics), "startingOffsets": "earliest"}
-        if max_per_batch is not None:
-            options["maxOffsetsPerTrigger"] = str(max_per_batch)
-        return {**options, **self.source_options}
+    def stream_options(self, max_per_batch: int | None = None) -> dict[str, str]:
+        start = self.start if isinstance(self.start, str) else self._seek(self.start, _EARLIEST) or "earliest"
+        cap = {} if max_per_batch is None else {"maxOffsetsPerTrigger": str(max_per_batch)}
+        return {**self._source(start), **cap}
 
-    def read(self) -> DataFrame:
-        return from_kafka_columns(self.spark.read.format(self.connector).options(**self.read_options()).load())
+    def read(self, before: Offsets | None = None) -> DataFrame:
+        reader = self.spark.read.format(self.connector).options(**self.batch_options(before))
+        messages = from_kafka_columns(reader.load())
+        return messages if before is None else _one_side(messages, before, before=True)
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.format(self.connector).options(**self.read_options(max_per_batch))
-        return from_kafka_columns(reader.load())
+        reader = self.spark.readStream.format(self.connector).options(**self.stream_options(max_per_batch))
+        messages = from_kafka_columns(reader.load())
+        is_exact = isinstance(self.start, str) or self.partitions
+        return messages if is_exact else _one_side(messages, self.start, before=False)
 
-    def starting_at(self, offsets: DataFrame) -> "KafkaChannel":
-        """The connector wants an offset for every partition that the topics have when a stream first starts."""
-        starts: dict[str, dict[int, int]] = {}
-        for topic, partition, offset in offsets.select("topic", "partition_id", "start_offset").collect():
-            starts.setdefault(topic, {})[partition] = offset
-        chosen = {"startingOffsets": json.dumps(starts)} if starts else {}
-        return replace(self, source_options={**self.source_options, **chosen})
+    def starting_at(self, start: Offsets) -> "KafkaChannel":
+        return replace(self, start=start)
 
     def write(self, messages: DataFrame) -> None:
         to_kafka_columns(messages).write.format(self.connector).options(**self.broker.options()).mode("append").save()
 
-    def writer(self, messages: DataFrame, mode: str = "append") -> DataStreamWriter:
-        writer = to_kafka_columns(messages).writeStream.outputMode(mode)
-        return writer.format(self.connector).options(**self.broker.options())
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
+        self.write(messages)
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
+        return to_kafka_columns(messages).writeStream.format(self.connector).options(**self.broker.options())
+
+    def _source(self, start: str) -> dict[str, str]:
+        subscription = {"subscribe": ",".join(self.topics), "startingOffsets": start}
+        return {**self.broker.options(), **self.source_options, **subscription}
+
+    def _seek(self, cut: Offsets | None, otherwise: int) -> str | None:
+        """The cut as the connector wants it, or null if that cannot be told."""
+        if cut is None or not self.partitions:
+            return None
+        counts = dict.fromkeys(self.topics, self.partitions) if isinstance(self.partitions, int) else self.partitions
+        complete = {topic: dict.fromkeys(range(counts[topic]), otherwise) for topic in self.topics}
+        return json.dumps({topic: {**offsets, **cut.get(topic, {})} for topic, offsets in complete.items()})
 
 
 @dataclass(frozen=True)
 class FolderChannel:
     """Messages as Parquet files, one subfolder per topic. A folder has a single producer.
 
-    Only a broker assigns partitions and offsets, so they are null for messages that were written here.
+    Only a broker assigns partitions and offsets. Messages that were captured from one can be read from a cut; those
+    that were written here have none, and raise an error.
     """
 
     spark: SparkSession
     path: str
+    start: Offsets = field(default_factory=dict)
 
-    def read(self) -> DataFrame:
+    def read(self, before: Offsets | None = None) -> DataFrame:
         self._prepare()
-        return self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+        messages = self.spark.read.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path)
+        return messages if before is None else _one_side(messages, before, before=True)
 
     def stream(self, max_per_batch: int | None = None) -> DataFrame:
         self._prepare()
         cap = {} if max_per_batch is None else {"maxFilesPerTrigger": max_per_batch}
-        return stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, recursiveFileLookup="true", **cap)
+        messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, recursiveFileLookup="true", **cap)
+        return _one_side(messages, self.start, before=False)
 
-    def starting_at(self, offsets: DataFrame) -> "FolderChannel":
-        """Files are not ordered by offset, so nothing is skipped."""
-        return self
+    def starting_at(self, start: Offsets) -> "FolderChannel":
+        return replace(self, start=start)
 
     def write(self, messages: DataFrame) -> None:
-        if self._has("_spark_metadata"):
-            raise ValueError(f"{self.path} belongs to an appending stream, whose readers would not see these messages")
+        self._require_no_file_sink()
         self._stored(messages).write.mode("append").partitionBy("sent_to").parquet(self.path)
 
-    def writer(self, messages: DataFrame, mode: str = "append") -> DataStreamWriter:
-        """Appended messages arrive exactly once. Revisions arrive at least once, as they do on a broker."""
-        if mode != "append":
-            return messages.writeStream.outputMode(mode).foreachBatch(lambda batch, _: self.write(batch))
+    def publish(self, messages: DataFrame, batch: Batch) -> None:
+        """Each topic's share appears in one step. A repeated batch adds the shares that a stop has kept back."""
+        self._require_no_file_sink()
+        root = Location(self.spark, self.path)
+        claim(root, batch.stream)
+        with draft_in(root) as draft:
+            self._stored(messages).write.partitionBy("sent_to").parquet(draft.path)
+            for topic in draft.find("sent_to=*"):
+                share = root / f"{topic}/batch-{batch.number}"
+                if not share.exists():
+                    (root / topic).make_folder()
+                    (draft / topic).move_to(share)
+
+    def writer(self, messages: DataFrame) -> DataStreamWriter:
         if self._has("sent_to=*") and not self._has("_spark_metadata"):
             raise ValueError(f"{self.path} holds another producer's messages, which an appending stream would hide")
         return self._stored(messages).writeStream.format("parquet").partitionBy("sent_to").option("path", self.path)
 
+    def _require_no_file_sink(self) -> None:
+        if self._has("_spark_metadata"):
+            raise ValueError(f"{self.path} belongs to an appending stream, whose readers would not see these messages")
+
     def _has(self, pattern: str) -> bool:
         return bool(Location(self.spark, self.path).find(pattern))
 

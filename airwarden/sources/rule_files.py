@@ -41,11 +41,11 @@ def stream_rule_lines(
     return _data_lines(spark.readStream.options(**FILES_OF_ANY_AGE, **cap).text(folder, wholetext=True), separator)
 
 
-def read_rules(spark: SparkSession, path: str) -> DataFrame:
+def read_rules(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:
     """A rule table of text columns, from Parquet or else from CSV."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(RULE_SCHEMA).parquet(path)
-    return read_rule_lines(spark, path).select(*RULE_COLUMNS)
+    return read_rule_lines(spark, path, separator).select(*RULE_COLUMNS)
 
 
 def check_rule_lines(lines: DataFrame) -> DataFrame:

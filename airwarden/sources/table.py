@@ -3,31 +3,35 @@
 Overwriting partitions in place is neither: a stop in mid-write leaves half a table, and a retry counts a load twice.
 Here every write goes to new folders, and one small commit file then says which folders it adds and which it retires.
 Writes delete nothing, so readers keep a consistent view. A table has one writer at a time.
+
+Rows that are only ever appended need none of this, and go to Spark's file sink or a ``Journal``.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airwarden.operators.joins import broadcast_if_small
+from airwarden.sources.batches import Batch, ProgressMismatch
 from airwarden.sources.files import Location
 
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SNAPSHOT_EVERY = 100
 
-Load = int | str
+Load = Batch | int | str
 Combine = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """``load`` names a write, such as a batch number or a date. A load that the table already holds is skipped.
+    """``load`` names a write: a stream's batch, or a name such as a date. A load that the table holds is skipped.
 
-    Batch numbers start again with a new progress folder, so a stream's table and progress belong together.
+    Of its stream the table remembers only the last batch. It refuses another stream's batches, and earlier ones.
     ``partitions`` are values of the partition column as text. It must hold dates, numbers or plain words.
     """
 
@@ -37,14 +41,22 @@ class Table:
         self.partition_by = partition_by
         self._root = Location(spark, path)
         self._commit_count = 0
-        self._loads: set[Load] = set()
+        self._last_batch: Batch | None = None
+        self._named_loads: set[int | str] = set()
         self._live: set[str] = set()
-        self._retired: set[str] = set()
         self._written: set[str] = set()
 
     def holds(self, load: Load | None) -> bool:
+        last = self.last_batch()
+        if not isinstance(load, Batch):
+            return load in self._named_loads
+        if last and (load.stream != last.stream or load.number < last.number):
+            raise ProgressMismatch(self._root)
+        return load == last
+
+    def last_batch(self) -> Batch | None:
         self._catch_up()
-        return load in self._loads
+        return self._last_batch
 
     def is_empty(self) -> bool:
         return not self._folders(None)
@@ -72,13 +84,13 @@ class Table:
         typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
         tagged = rows.selectExpr(*typed, f"'{write_id}' AS {_WRITE_ID}")
         tagged.write.mode("append").partitionBy(*levels).parquet(self._root.path)
-        added = self._root.find("*/" * (len(levels) - 1) + f"{_WRITE_ID}={write_id}")
-        self._commit({"load": load, "added": added, "retired": self._folders(partitions)})
+        added = self._on_disk(write_id)
+        self._commit(load, added, self._folders(partitions))
         self._written.update(added)
 
-    def clear(self) -> None:
-        """Retire all rows. The loads that brought them stay applied."""
-        self._commit({"load": None, "added": [], "retired": self._folders(None)})
+    def clear(self, partitions: Collection[str | None] | None = None) -> None:
+        """Retire the given partitions, or else all rows. The loads that brought them stay applied."""
+        self._commit(None, [], self._folders(partitions))
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load) -> None:
         """Store ``combine`` of the rows and what the table holds. Partitions without new rows stay as they are."""
@@ -118,15 +130,17 @@ class Table:
         return [value for (value,) in values.collect()]
 
     def retired_folders(self) -> list[str]:
-        """Folders that the table no longer reads. Housekeeping may remove them once older readers have finished."""
-        self._catch_up()
-        return sorted(f"{self._root.path}/{folder}" for folder in self._retired)
+        """Folders that the table does not read. Housekeeping may remove them while no job is using the table."""
+        return sorted(f"{self._root.path}/{folder}" for folder in set(self._on_disk("*")) - set(self._folders(None)))
 
     def purge(self) -> None:
         """Remove the retired folders that this very object wrote. Those of earlier runs are left to housekeeping."""
-        for folder in self._written & self._retired:
+        for folder in self._written - self._live:
             (self._root / folder).remove()
-        self._written -= self._retired
+        self._written &= self._live
+
+    def _on_disk(self, write_id: str) -> list[str]:
+        return self._root.find(f"{'*/' if self.partition_by else ''}{_WRITE_ID}={write_id}")
 
     def _folders(self, partitions: Collection[str | None] | None) -> list[str]:
         self._catch_up()
@@ -138,24 +152,32 @@ class Table:
     def _next_commit(self) -> Location:
         return self._root / f"_commits/{self._commit_count:010d}.json"
 
-    def _commit(self, commit: dict) -> None:
-        self._next_commit().write_text(json.dumps(commit))
-        self._apply(commit)
+    def _commit(self, load: Load | None, added: list[str], retired: list[str]) -> None:
+        commit = json.dumps(_step([load], added, retired))
+        self._next_commit().write_text(commit)
+        self._apply(json.loads(commit))
         if self._commit_count % _SNAPSHOT_EVERY == 0:
-            state = [self._commit_count, list(self._loads), sorted(self._live), sorted(self._retired)]
-            (self._root / f"_snapshots/{self._commit_count:010d}.json").write_text(json.dumps(state))
+            so_far = _step([self._last_batch, *self._named_loads], sorted(self._live), [])
+            (self._root / f"_snapshots/{self._commit_count:010d}.json").write_text(json.dumps(so_far))
 
     def _catch_up(self) -> None:
         """A table is opened from its last snapshot, so only the commits since then are read."""
-        if not self._commit_count and (snapshots := self._root.find("_snapshots/*.json")):
-            self._commit_count, *sets = json.loads((self._root / snapshots[-1]).read_text())
-            self._loads, self._live, self._retired = map(set, sets)
+        if not self._commit_count and (snapshots := (self._root / "_snapshots").find("*.json")):
+            self._apply(json.loads((self._root / "_snapshots" / snapshots[-1]).read_text()))
+            self._commit_count = int(snapshots[-1].removesuffix(".json"))
         while (commit := self._next_commit()).exists():
             self._apply(json.loads(commit.read_text()))
 
-    def _apply(self, commit: dict) -> None:
+    def _apply(self, step: dict) -> None:
         self._commit_count += 1
-        self._live = self._live.difference(commit["retired"]).union(commit["added"])
-        self._retired.update(commit["retired"])
-        if commit["load"] is not None:
-            self._loads.add(commit["load"])
+        self._live = self._live.difference(step["retired"]).union(step["added"])
+        for load in step["loads"]:
+            if isinstance(load, list):
+                self._last_batch = Batch(*load)
+            else:
+                self._named_loads.add(load)
+
+
+def _step(loads: list[Load | None], added: list[str], retired: list[str]) -> dict:
+    plain = [astuple(load) if isinstance(load, Batch) else load for load in loads if load is not None]
+    return {"loads": plain, "added": added, "retired": retired}

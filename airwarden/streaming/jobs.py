@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from airwarden.session import is_local, overridden
+from airwarden.sources.batches import Batch, Journal, claim
 from airwarden.sources.channels import Channel
-from airwarden.sources.files import Scratch
+from airwarden.sources.files import Location, Scratch
 from airwarden.sources.table import Table
+from airwarden.streaming.progress import stream_id
 
-BatchSink = Callable[[DataFrame, int], None]
+BatchSink = Callable[[DataFrame, Batch], None]
 
 DEFAULT_INTERVAL = "1 minute"
 
 _STREAM_SETTINGS = {
     # Merge a sensor's rows into sessions inside each task, so that a busy sensor shuffles sessions and not rows.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Spark's default, under which rows are late by the previous batch's watermark. ``late_before_millis`` relies on it.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "true",
 }
 _CLUSTER_SETTINGS = {
     # State per sensor or building outgrows the executors' heaps, where the default store keeps it.
@@ -38,6 +42,8 @@ class Job:
     spark: SparkSession
     writer: DataStreamWriter
     progress: str
+    file_sink: str | None = None
+    """The folder of Spark's file sink, if that is used. Under new progress, it would skip batches by their numbers."""
 
     def start(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run a batch at a fixed interval until the query is stopped."""
@@ -63,8 +69,15 @@ class Job:
             **self._state_settings(),
             "spark.sql.streaming.noDataMicroBatches.enabled": str(flush).lower(),
         }
+        self._claim_file_sink()
         with overridden(self.spark, settings):
-            return self.writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+            query = self.writer.option("checkpointLocation", self.progress).trigger(**trigger).start()
+        self._claim_file_sink()
+        return query
+
+    def _claim_file_sink(self) -> None:
+        if self.file_sink:
+            claim(Location(self.spark, self.file_sink), stream_id(self.spark, self.progress))
 
     def _state_settings(self) -> dict[str, str]:
         defaults = {} if is_local(self.spark) else _CLUSTER_SETTINGS
@@ -79,45 +92,54 @@ def print_rows(rows: DataFrame) -> None:
     sys.stdout.flush()
 
 
-def to_console(rows: DataFrame, progress: str, mode: str = "append", record: Table | None = None) -> Job:
-    """Print every row of each batch under its number, and only then save progress.
+def print_batch(rows: DataFrame, batch: Batch) -> None:
+    print(f"Batch {batch.number}")
+    print_rows(rows)
 
-    A ``record`` keeps what was printed, with its ``batch_no``.
-    """
 
-    def show(batch: DataFrame, batch_no: int) -> None:
+def to_console(rows: DataFrame, progress: str, mode: str = "append", record: Journal | None = None) -> Job:
+    """Print every row of each batch under its number, and only then save progress. A ``record`` keeps the rows."""
+
+    def show(shown: DataFrame, batch: Batch) -> None:
         with Scratch() as scratch:
-            written = scratch.materialize(batch)
-            print(f"Batch {batch_no}")
-            print_rows(written)
+            written = scratch.materialize(shown)
+            print_batch(written, batch)
             if record:
-                record.append(written.withColumn("batch_no", F.lit(batch_no)), batch_no)
+                record.append(written, batch)
 
     return to_sink(rows, show, progress, mode)
 
 
 def to_folder(rows: DataFrame, path: str, progress: str) -> Job:
     """Append each row exactly once to a Parquet folder."""
-    return Job(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), progress)
+    return Job(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), progress, path)
 
 
 def to_channel(messages: DataFrame, channel: Channel, progress: str, mode: str = "append") -> Job:
-    return Job(messages.sparkSession, channel.writer(messages, mode), progress)
+    """Send each batch: exactly once to a folder, at least once to a broker."""
+    if mode != "append":
+        return to_sink(messages, channel.publish, progress, mode)
+    return Job(messages.sparkSession, channel.writer(messages), progress, channel.path)
 
 
 def to_sink(rows: DataFrame, sink: BatchSink, progress: str, mode: str = "append") -> Job:
-    """Hand each batch and its number to a function. After a stop, the last batch may be handed over again."""
-    return Job(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(sink), progress)
+    """Hand each batch's rows and its identity to a function. After a stop, the last batch may be handed over again."""
+    spark = rows.sparkSession
+
+    def hand_over(batch_rows: DataFrame, number: int) -> None:
+        sink(batch_rows, Batch(stream_id(spark, progress), number))
 
+    return Job(spark, rows.writeStream.outputMode(mode).foreachBatch(hand_over), progress)
 
-def to_table(rows: DataFrame, table: Table, progress: str, mode: str = "append") -> Job:
-    """Append each batch exactly once to a table. Unlike a folder, a table also takes revisions."""
 
-    def append(batch: DataFrame, batch_no: int) -> None:
-        if table.holds(batch_no):
-            compute_only(batch)
+def to_table(rows: DataFrame, table: Journal | Table, progress: str, mode: str = "append") -> Job:
+    """Append each batch exactly once to a journal or table. Unlike Spark's file sink, these also take revisions."""
+
+    def append(batch_rows: DataFrame, batch: Batch) -> None:
+        if table.holds(batch):
+            compute_only(batch_rows)
         else:
-            table.append(batch, batch_no)
+            table.append(batch_rows, batch)
 
     return to_sink(rows, append, progress, mode)
 
@@ -132,6 +154,17 @@ def stopping(*queries: StreamingQuery) -> Iterator[None]:
             query.stop()
 
 
+def drain_together(*jobs: Job) -> None:
+    """Work off several jobs' backlogs side by side. If one cannot start or fails, the others are stopped."""
+    with ExitStack() as running:
+        queries = []
+        for job in jobs:
+            queries.append(job.start_backlog())
+            running.callback(queries[-1].stop)
+        for query in queries:
+            query.awaitTermination()
+
+
 def catch_up(*queries: StreamingQuery) -> None:
     """Let running queries process all that has arrived, then stop them."""
     with stopping(*queries):

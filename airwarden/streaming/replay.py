@@ -1,137 +1,283 @@
-"""An optional feed for streaming jobs: archived rows in the batches in which they would have arrived.
+"""Feeding a job from an archived table, where no live stream is given.
 
-Every job that takes a replay's stream takes a live one just as well, such as ``Archive.stream`` or a channel's.
+A file stream can cut batches only between files, and an archive's files are cut anyhow. The rows of files that are new
+since the last run are therefore laid out once more, by load, and Spark's own file cap cuts them into the batches of one
+running query. The copy is removed once the job has worked it off.
 """
 
+import json
+import math
+import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, nullcontext
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.sequences import Sequences, before
-from airwarden.sources.archive import FILES_OF_ANY_AGE
-from airwarden.sources.files import Location
-from airwarden.streaming.jobs import BatchSink, Job, to_sink
+from airwarden.sources.archive import Archive, stream_parquet
+from airwarden.sources.batches import draft_in
+from airwarden.sources.channels import Channel
+from airwarden.sources.files import Location, materialize
+from airwarden.streaming.jobs import BatchSink, to_sink
 
 LOAD = "load_no"
 INTAKE = "intake_no"
 
-Split = Callable[[DataFrame], DataFrame]
+_SEGMENT_ROWS = 1_000_000
+
+
+@dataclass(frozen=True)
+class Cuts:
+    """Where an archived table is cut into batches."""
+
+    split: Callable[[DataFrame], DataFrame]
+    """Adds ``LOAD``, a whole number in whose order the rows arrive."""
+    loads_per_batch: int = 1
+    copies_by: Sequence[str] = ()
+    """If given, a row is not new if an earlier file has its values in these columns. The first holds whole numbers."""
+
+
+@dataclass(frozen=True)
+class _Intake:
+    """The note that is kept of the files that one run took in."""
+
+    number: int
+    token: str
+    files: list[str]
+    files_per_load: int
+    loads_per_batch: int
+    last_modified: int
 
 
 class Replay:
-    """Splits rows into numbered loads, and delivers one load per batch to a folder that a stream watches.
+    """A ``with`` block gets the stream, and must work it off.
 
-    Opened again in the same folder, a replay continues with the loads that are still waiting. It also takes in the rows
-    that it does not hold yet, whatever their age, and delivers them afterwards. ``INTAKE`` counts these openings from
-    0.
+    If the block fails, the next replay in the same ``work`` folder continues with its loads. That one did not write
+    them, so it leaves them to housekeeping: see ``leftovers``.
     """
 
-    def __init__(self, folder: str, rows: DataFrame, load: Column | Split, *only: str, distinct: bool = False) -> None:
-        """``load`` is each row's load number, or a function that adds it as ``LOAD`` to the rows of one intake.
-
-        The stream has the columns named in ``only``, which may include ``LOAD`` and ``INTAKE``, or else those of the
-        rows. With ``distinct``, a copy of a row from an earlier intake is not new.
-        """
-        self._spark = rows.sparkSession
-        self._only = only or rows.columns
-        self._schema = rows.withColumns({name: F.lit(0).cast("bigint") for name in (LOAD, INTAKE)}).schema
-        self._root = Location(self._spark, folder)
-        self._waiting, self._inbox = self._root / "waiting", self._root / "inbox"
-        self.progress = (self._root / "progress").path
-        self._waiting.make_folder()
+    def __init__(self, archive: Archive, table: str, work: str, cuts: Cuts, *columns: str) -> None:
+        """The stream has the named ``columns``, which may include ``LOAD`` and ``INTAKE``, or else the table's."""
+        archive.require_same_file(table, work)
+        rows, root = archive.read(table), Location(archive.spark, work) / "replay"
+        self._spark, self._waiting, self._inbox = archive.spark, root / "waiting", root / "inbox"
+        numbered = rows.withColumns({name: F.lit(0).cast("bigint") for name in (LOAD, INTAKE)})
+        self._schema = numbered.select(*(columns or rows.columns)).schema
+        notes = self._waiting.find("*/_note.json")
+        self._intakes = [_Intake(**json.loads((self._waiting / note).read_text())) for note in notes]
         self._inbox.make_folder()
-        self._take_in(rows, (lambda new: new.withColumn(LOAD, load)) if isinstance(load, Column) else load, distinct)
+        self._own = self._take_in(rows, cuts)
+        self._intakes += self._own
 
-    def stream(self) -> DataFrame:
-        reader = self._spark.readStream.schema(self._schema).options(recursiveFileLookup="true", **FILES_OF_ANY_AGE)
-        return reader.parquet(self._inbox.path).select(*self._only)
+    def __enter__(self) -> DataFrame:
+        for load, place in self._undelivered():
+            load.move_to(place)
+        return self.stream()
 
-    def held(self) -> DataFrame:
-        """All rows taken in so far, with their ``LOAD`` and ``INTAKE``."""
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", "true")
-        return reader.parquet(self._waiting.path, self._inbox.path)
+    def __exit__(self, failure: type[BaseException] | None, *details: object) -> None:
+        if failure is None:
+            self._finish()
 
-    def deliveries(self) -> Iterator[bool]:
-        """Deliver the next load at each step, and tell whether it was the last.
+    def stream(self) -> DataFrame:
+        cap = min((intake.files_per_load * intake.loads_per_batch for intake in self._pending()), default=1)
+        # A batch that empties Spark's cache of listed files would end early.
+        options = {"maxFilesPerTrigger": cap, "maxCachedFiles": 0, "recursiveFileLookup": "true"}
+        return stream_parquet(self._spark, self._inbox.path, self._schema, **options)
+
+    def load_by_load(self) -> Iterator[DataFrame]:
+        """For a job that stops between loads: the stream, with one more load in it at each step.
 
-        After a restart the first step delivers nothing, since the job may not have finished the load before.
+        The first step adds none if there is none, or if an earlier run may not have finished its last.
         """
-        names = sorted(self._waiting.find("*/part=*"), key=lambda name: tuple(map(int, name.split("/part="))))
-        if self._inbox.find("*"):
-            yield not names
-        for name in names:
-            (self._waiting / name).move_to(self._inbox / name.replace("/part=", "-load-"))
-            yield name == names[-1]
-
-    def run(self, job: Job, *, flush_each: bool = False) -> list[StreamingQuery]:
-        """Restart the job for each load. Unless ``flush_each``, its batches are those of one uninterrupted run."""
-        return [job.drain(flush=flush_each or is_last) for is_last in self.deliveries()]
-
-    def feed(self, sink: BatchSink) -> None:
-        self.run(to_sink(self.stream(), sink, self.progress))
-
-    def _take_in(self, rows: DataFrame, split: Split, distinct: bool) -> None:
-        intake, new = len(self._waiting.find("*")), rows
-        if intake:
-            known = self.held().select(*rows.columns)
-            new = rows.subtract(known) if distinct else rows.exceptAll(known)
-            if new.isEmpty():
-                return
+        undelivered = self._undelivered()
+        if not undelivered or self._pending() != self._own:
+            yield self.stream()
+        for load, place in undelivered:
+            load.move_to(place)
+            yield self.stream()
+        self._finish()
+
+    def leftovers(self) -> list[str]:
+        """Folders that interrupted runs wrote and later ones worked off. Housekeeping may remove them."""
+        needed = {intake.token for intake in self._pending()}
+        return [(self._inbox / token).path for token in self._inbox.find("*") if token not in needed]
+
+    def _folder(self, number: int) -> Location:
+        return self._waiting / f"{number:010d}"
+
+    def _pending(self) -> list[_Intake]:
+        return self._intakes[len(self._waiting.find("*/_done")) :]
+
+    def _undelivered(self) -> list[tuple[Location, Location]]:
+        """The waiting loads in order, each with the place where the stream will see it."""
+        moves = []
+        for intake in self._pending():
+            folder, target = self._folder(intake.number), self._inbox / intake.token
+            target.make_folder()
+            moves += [(folder / load, target / load) for load in sorted(folder.find("part=*"), key=_load_number)]
+        return moves
+
+    def _finish(self) -> None:
+        for intake in self._pending():
+            (self._folder(intake.number) / "_done").write_text("")
+        for intake in self._own:
+            (self._inbox / intake.token).remove()
+
+    def _take_in(self, rows: DataFrame, cuts: Cuts) -> list[_Intake]:
+        known, present = {file for intake in self._intakes for file in intake.files}, set(rows.inputFiles())
+        if present <= known:
+            return []
+        reader, files, number = self._spark.read.schema(rows.schema), sorted(present - known), len(self._intakes)
+        new = reader.parquet(*files)
+        if cuts.copies_by and present & known:
+            new = _without_copies(new, reader.parquet(*present & known), cuts.copies_by)
         load = F.col(LOAD).cast("bigint")
-        numbered = split(new).select(
-            *rows.columns, load, F.lit(intake).cast("bigint").alias(INTAKE), load.alias("part")
-        )
-        draft = self._root / f"draft-{uuid.uuid4().hex}"
-        numbered.write.partitionBy("part").parquet(draft.path)
-        draft.move_to(self._waiting / str(intake))
+        numbered = cuts.split(new).withColumns({LOAD: load, INTAKE: F.lit(number).cast("bigint"), "part": load})
+        # One cap must cut these loads and those that an interrupted run has left.
+        width = max((intake.files_per_load for intake in self._pending()), default=0)
+        with draft_in(self._inbox) as draft:
+            narrowed = (numbered.coalesce(width) if width else numbered).select(*self._schema.names, "part")
+            narrowed.write.option("maxRecordsPerFile", 0).partitionBy("part").parquet(draft.path)
+            start = max([round(time.time() * 1000), *(intake.last_modified for intake in self._intakes)])
+            width, end = _line_up(draft, width, start)
+            intake = _Intake(number, uuid.uuid4().hex, files, width, cuts.loads_per_batch, end)
+            (draft / "_note.json").write_text(json.dumps(asdict(intake)))
+            self._waiting.make_folder()
+            draft.move_to(self._folder(number))
+        return [intake]
+
+
+def _without_copies(new: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Only the keys of earlier files are read, and only within the range of the new ones."""
+    low, high = new.agg(F.min(key[0]), F.max(key[0])).first()
+    nearby = earlier.select(*key).where(F.col(key[0]).between(low, high)).distinct()
+    return new.distinct().join(nearby, list(key), "left_anti")
+
 
+def _load_number(folder_name: str) -> int:
+    return int(folder_name.partition("=")[2])
+
+
+def _line_up(loads: Location, least_width: int, modified: int) -> tuple[int, int]:
+    """Give every load equally many files, adding empty ones, and a later time than the load before.
+
+    A file stream goes by these two. Returns the number of files and the last time.
+    """
+    files: dict[str, list[str]] = {}
+    for path in loads.find("part=*/*.parquet"):
+        files.setdefault(path.split("/")[0], []).append(path)
+    width = max(1, least_width, *map(len, files.values()))
+    for load in sorted(files, key=_load_number):
+        fillers = [f"{load}/empty-{index}.parquet" for index in range(len(files[load]), width)]
+        for path in fillers:
+            (loads / path).write_text("")
+        modified += 1000
+        for path in files[load] + fillers:
+            (loads / path).set_modified(modified)
+    return width, modified
 
-def by_arrival_day(folder: str, readings: DataFrame, *only: str, distinct: bool = False) -> Replay:
-    """One load per UTC day. What is added to a day after its load comes in a further one."""
-    return Replay(folder, readings, clock.period_no("received_ts", clock.DAY), *only, distinct=distinct)
 
+def live_or_replayed(
+    live: DataFrame | None, archive: Archive, table: str, work: str, cuts: Cuts, *columns: str
+) -> AbstractContextManager[DataFrame]:
+    """For a ``with`` block: the live stream, in the batches of its own source, or without one the table's replay."""
+    if live is None:
+        return Replay(archive, table, work, cuts, *columns)
+    return nullcontext(live.select(*(columns or live.columns)))
 
-def in_order_of(folder: str, rows: DataFrame, position: Column, *only: str, loads: int = 3) -> Replay:
-    """Loads of about equal size, ascending in a whole number. Rows that share a number arrive together."""
+
+def messages_of(
+    channel: Channel | None, archive: Archive, work: str, cuts: Cuts, max_per_batch: int | None = None
+) -> AbstractContextManager[DataFrame]:
+    """``live_or_replayed`` for a readings topic: a channel under its own cap, or else the archive's messages."""
+    live = channel.stream(max_per_batch) if channel else None
+    return live_or_replayed(live, archive, "sensor_messages", work, cuts)
+
+
+def feed(
+    sink: BatchSink, live: DataFrame | None, archive: Archive, table: str, work: str, cuts: Cuts, *columns: str
+) -> None:
+    """Hand the backlog of ``live_or_replayed`` to a sink, batch by batch."""
+    with live_or_replayed(live, archive, table, work, cuts, *columns) as rows:
+        to_sink(rows, sink, f"{work}/progress").drain()
+
+
+def by_period(time_column: str, length: int, copies_by: Sequence[str] = ()) -> Cuts:
+    """One batch per period that has rows. What is added to a period after its batch comes in a further one."""
+    return Cuts(lambda new: new.withColumn(LOAD, clock.period_no(time_column, length)), copies_by=copies_by)
+
+
+def by_quarter_day() -> Cuts:
+    return by_period("broker_ts", clock.DAY // 4)
+
+
+def by_arrival_day(*, distinct: bool = False) -> Cuts:
+    """With ``distinct``, a copy of a reading that an earlier run has had is left out."""
+    return by_period("received_ts", clock.DAY, ["reading_id"] if distinct else [])
+
+
+def in_order_of(position: Column, loads: int = 3) -> Cuts:
+    """Batches of about equal size, ascending in a whole number. Rows that share a number arrive together."""
 
     def split(new: DataFrame) -> DataFrame:
         shares = [index / loads for index in range(1, loads + 1)]
         (cuts,) = new.agg(F.percentile_approx(position, shares, 100)).first()
         return new.withColumn(LOAD, count_passed(position, (cuts or [])[:-1]))
 
-    return Replay(folder, rows, split, *only)
+    return Cuts(split)
 
 
-def in_arrival_order(folder: str, readings: DataFrame, *only: str, loads: int = 3) -> Replay:
-    return in_order_of(folder, readings, F.unix_micros("received_ts"), *only, loads=loads)
+def in_arrival_order(loads: int = 3) -> Cuts:
+    return in_order_of(F.unix_micros("received_ts"), loads)
 
 
-def in_offset_order(folder: str, messages: DataFrame, loads: int = 3) -> Replay:
-    """Every load continues each partition where the one before ended."""
+def in_offset_order(loads: int = 3) -> Cuts:
+    """Every batch continues each partition where the one before ended."""
 
     def split(new: DataFrame) -> DataFrame:
         offset = F.col("msg_offset").cast("double")
         ranges = new.groupBy("topic", "partition_id").agg(F.min(offset).alias("low"), F.max(offset).alias("high"))
         share = (offset - F.col("low")) / (F.col("high") - F.col("low") + 1)
-        return join_lookup(new, ranges, ["topic", "partition_id"], skew_of=new).withColumn(LOAD, F.floor(share * loads))
+        placed = join_lookup(new, materialize(ranges), ["topic", "partition_id"], skew_of=new)
+        return placed.withColumn(LOAD, F.floor(share * loads))
+
+    return Cuts(split)
+
 
-    return Replay(folder, messages, split)
+def at_most(cap: int) -> Cuts:
+    """Segments of the rows as they lie, so small that the file cap keeps a batch within ``cap`` rows."""
+    segments, size = _segments(cap)
+    return Cuts(lambda new: new.withColumn(LOAD, F.expr(f"monotonically_increasing_id() DIV {size}")), segments)
 
 
-def capped(folder: str, messages: DataFrame, cap: int) -> Replay:
-    """Each distinct message once, in loads of at most ``cap`` that keep every partition in offset order."""
+def log_of_at_most(cap: int) -> Cuts:
+    """Like ``at_most``, with each distinct message once and every partition in offset order."""
+    segments, size = _segments(cap)
 
     def split(new: DataFrame) -> DataFrame:
         log = Sequences.of(new, [], POSITION, distinct=True).scan(earlier=before(F.sum, F.lit(1)))
-        return log.rows.withColumn(LOAD, clock.floor_divide(F.coalesce("earlier", F.lit(0)), cap))
+        return log.rows.withColumn(LOAD, F.expr(f"coalesce(earlier, 0) DIV {size}")).repartition(LOAD)
+
+    return Cuts(split, segments, copies_by=POSITION[::-1])
+
+
+def _segments(cap: int) -> tuple[int, int]:
+    """Into how many files a batch is divided, and the rows of each."""
+    if cap < 1:
+        raise ValueError("a batch must hold at least one row")
+    count = math.ceil(cap / _SEGMENT_ROWS)
+    return count, cap // count
+
 
-    return Replay(folder, messages, split, distinct=True)
+def eighth_of(rows: DataFrame) -> int:
+    """A cap under which a backlog takes about eight batches, of five rows at least."""
+    return max(5, math.ceil(rows.count() / 8))
 
 
 def count_passed(position: Column, cuts: list[int]) -> Column:

@@ -1,8 +1,8 @@
 """The whole system for one tenant: the readings topic, both alert jobs and their topics."""
 
 import posixpath
-from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airwarden import alerts
 from airwarden.functions import clock, wire
-from airwarden.operators.bands import rule_bands
 from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, WINDOW_ALERT_ENDING, Limits, TopicNames, Windowing
+from airwarden.sources.batches import Batch
 from airwarden.sources.channels import Broker, Channel, FolderChannel, KafkaChannel
-from airwarden.sources.table import Table
-from airwarden.streaming.jobs import Job, stopping, to_channel, to_table
+from airwarden.streaming.guard import GuardedWindows
+from airwarden.streaming.jobs import BatchSink, Job, drain_together, print_batch, to_channel
+from airwarden.tables.alert_changes import AlertChanges, standing_alerts
+from airwarden.tables.backlog import BacklogWindows
 
 _TOTALS = ("published", "temperature_alerts", "humidity_alerts", "window_alerts")
 
@@ -51,6 +53,16 @@ def window_alert_job(
     return to_channel(raised, channel, progress, "update" if provisional else "append")
 
 
+def alert_publisher(rules: DataFrame, channel: Channel, topic: str) -> BatchSink:
+    """A sink that takes window means and publishes their alerts, under the rules as they are now."""
+    bands, started = alerts.frozen_bands(rules), datetime.now(UTC)
+
+    def publish(means: DataFrame, batch: Batch) -> None:
+        channel.publish(wire.encode_window_alerts(alerts.alerts_of_means(means, bands, started), topic), batch)
+
+    return publish
+
+
 def tenant_alert_job(
     messages: DataFrame, rules: DataFrame, channel: Channel, progress: str, windowing: Windowing = STANDARD_WINDOWING
 ) -> Job:
@@ -76,24 +88,15 @@ class AlertSystem:
     windowing: Windowing = STANDARD_WINDOWING
     fractional: bool = False
     """Whether single readings alert on any JSON number, and not only on integers."""
+    max_ahead: float | None = None
+    """A reading that is dated over this many seconds after its arrival closes no window."""
 
     @classmethod
     def on_broker(
-        cls,
-        spark: SparkSession,
-        broker: Broker,
-        topics: TopicNames,
-        progress: str,
-        source_options: Mapping[str, str] | None = None,
+        cls, spark: SparkSession, broker: Broker, topics: TopicNames, progress: str, connector: str = "kafka"
     ) -> "AlertSystem":
-        """``source_options``, such as ``startingOffsets`` and ``minPartitions``, apply to the readings topic."""
-        return cls(
-            topics,
-            KafkaChannel(spark, broker, [topics.readings], source_options or {}),
-            KafkaChannel(spark, broker, [topics.temperature_alerts, topics.humidity_alerts]),
-            KafkaChannel(spark, broker, [topics.window_alerts]),
-            progress,
-        )
+        subscriptions = [topics.readings], [topics.temperature_alerts, topics.humidity_alerts], [topics.window_alerts]
+        return cls(topics, *(KafkaChannel(spark, broker, own, connector=connector) for own in subscriptions), progress)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str, topics: TopicNames, progress: str) -> "AlertSystem":
@@ -101,35 +104,64 @@ class AlertSystem:
         channels = [FolderChannel(spark, posixpath.join(folder, name)) for name in names]
         return cls(topics, *channels, progress)
 
+    def reading(self, **settings: object) -> "AlertSystem":
+        """The system with other settings for its readings channel, such as where to ``start``."""
+        return replace(self, readings=replace(self.readings, **settings))
+
     def publish(self, readings: DataFrame) -> None:
         publish_readings(readings, self.readings, self.topics.readings, self._progress_of("publish"))
 
     def alert_on_backlog(self, rules: DataFrame, max_per_batch: int | None = None) -> None:
         """Run both jobs side by side over what the topic holds now. Windows that are still open alert too.
 
-        However many batches revise a window, only its last revision of this run alerts.
+        No reading is late. Alerts are revised and withdrawn as readings come, so those that stand at the end are the
+        same under any cap, and however the readings were spread over runs.
         """
-        means = alerts.message_means(self.readings.stream(max_per_batch), self.windowing)
-        revised = Table(rules.sparkSession, self._progress_of("revised_windows"), means.schema)
-        window_job = to_table(means, revised, self._progress_of("window_means"), "update")
-        queries = [job.start_backlog(flush=False) for job in (self._threshold_job(max_per_batch), window_job)]
-        with stopping(*queries):
-            for query in queries:
-                query.awaitTermination()
-        if not revised.is_empty():
-            last = F.max_by(F.struct(*means.columns), "reading_count").alias("last")
-            final = revised.read().groupBy("window_start").agg(last).select("last.*")
-            raised = alerts.alerts_of_means(final, rule_bands(rules, "code", "message"))
-            self.window_alerts.write(wire.encode_window_alerts(raised, self.topics.window_alerts))
-            revised.clear()
-
-    def start_alerting(self, rules: DataFrame, every: str, max_per_batch: int | None = None) -> list[StreamingQuery]:
-        """Run both jobs as independent streams until they are stopped. A window alerts once, after it has closed."""
-        messages, progress = self.readings.stream(max_per_batch), self._progress_of("final_window_alerts")
-        windows = window_alert_job(
-            messages, rules, self.window_alerts, self.topics.window_alerts, progress, self.windowing
-        )
-        return [job.start(every) for job in (self._threshold_job(max_per_batch), windows)]
+        output = self.window_alerts, self.topics.window_alerts
+        changes = AlertChanges(self._progress_of("windows"), rules, *output, self.windowing, per_rule=True)
+        window_job = changes.job(self.readings.stream(max_per_batch), self._progress_of("window_changes"))
+        drain_together(self._threshold_job(max_per_batch), window_job)
+
+    def catch_up(self, rules: DataFrame, max_per_batch: int | None = None) -> BacklogWindows:
+        """Like ``alert_on_backlog``, but a window alerts only once: when a backlog ends with that window closed."""
+        output = self.window_alerts, self.topics.window_alerts
+        windows = BacklogWindows(self._progress_of("backlog_windows"), rules, *output, self.windowing, self.max_ahead)
+        window_job = windows.job(self.readings.stream(max_per_batch), self._progress_of("backlog"))
+        drain_together(self._threshold_job(max_per_batch), window_job)
+        windows.deliver()
+        return windows
+
+    def start_alerting(
+        self, rules: DataFrame, every: str, max_per_batch: int | None = None, *, backlog_first: bool = False
+    ) -> list[StreamingQuery]:
+        """Run both jobs as independent streams until they are stopped. A window alerts once, after it has closed.
+
+        Readings that are ahead or late are stored by ``guard("live")``. With ``backlog_first``, the window job starts
+        by reading what the topic holds now without closing any window, so that none of that is late.
+        """
+        guard, progress = self.guard("live", max_per_batch), self._progress_of("final_window_alerts")
+        publish = alert_publisher(rules, self.window_alerts, self.topics.window_alerts)
+        thresholds = self._threshold_job(max_per_batch).start(every)
+        try:
+            if backlog_first:
+                guard.job(publish, progress, "append", hold_windows=True).drain(flush=False)
+            return [thresholds, guard.job(publish, progress, "append").start(every)]
+        except BaseException:
+            thresholds.stop()
+            raise
+
+    def watch(self, rules: DataFrame, max_per_batch: int | None = None) -> None:
+        """Print the alerts that each batch of the backlog revises. ``guard("console")`` stores what they leave out."""
+        bands, started = alerts.frozen_bands(rules), datetime.now(UTC)
+
+        def show(means: DataFrame, batch: Batch) -> None:
+            print_batch(alerts.alerts_of_means(means, bands, started), batch)
+
+        self.guard("console", max_per_batch).job(show, self._progress_of("console")).drain()
+
+    def guard(self, job: str, max_per_batch: int | None = None) -> GuardedWindows:
+        messages, folder = self.readings.stream(max_per_batch), self._progress_of(f"{job}_guard")
+        return GuardedWindows.of_messages(messages, folder, self.windowing, self.max_ahead)
 
     def daily_alerts(self) -> DataFrame:
         """Alerts per ``kind`` and UTC date of their event time with their measures' range, from the alert topics."""
@@ -142,8 +174,10 @@ class AlertSystem:
             F.min(measure).alias("min_measure"),
             F.max(measure).alias("max_measure"),
         )
-        per_window = self._window_alert_counts().groupBy(F.lit("window").alias("kind"), "event_date")
-        return per_reading.unionByName(per_window.agg(F.sum("count").alias("alert_count")), allowMissingColumns=True)
+        per_window = standing_alerts(self.window_alerts.read()).groupBy(
+            F.lit("window").alias("kind"), clock.utc_date("window_start").alias("event_date")
+        )
+        return per_reading.unionByName(per_window.agg(F.count("*").alias("alert_count")), allowMissingColumns=True)
 
     def daily_totals(self) -> DataFrame:
         """Messages and alerts per UTC date of their event time, counted from what the topics hold."""
@@ -155,12 +189,6 @@ class AlertSystem:
             *(F.sum(F.when(F.col("total") == name, F.col("count")).otherwise(0)).alias(name) for name in _TOTALS)
         )
 
-    def _window_alert_counts(self) -> DataFrame:
-        """Each window's alerts from the last run that raised any for it."""
-        runs = wire.decode_window_alerts(self.window_alerts.read()).groupBy("window_start", "run_time").count()
-        last = runs.groupBy("window_start").agg(F.max_by("count", "run_time").alias("count"))
-        return last.select(clock.utc_date("window_start").alias("event_date"), "count")
-
     def _threshold_job(self, max_per_batch: int | None) -> Job:
         raised = alerts.threshold_alerts(self.readings.stream(max_per_batch), self.limits, fractional=self.fractional)
         return to_channel(raised, self.threshold_alerts, self._progress_of("threshold_alerts"))

@@ -1,22 +1,23 @@
 """Going live on topics with a long history: a backfill up to stored offsets, and a stream from exactly there."""
 
+import json
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airwarden.functions import clock, wire
-from airwarden.functions.measures import SUM_COLUMNS, added_up, means_of_sums
-from airwarden.operators.bands import match_windows, rule_bands
-from airwarden.operators.joins import join_lookup
-from airwarden.operators.windows import window_means
-from airwarden.settings import METRICS, STANDARD_WINDOWING, Windowing
-from airwarden.sources.channels import Channel
+from airwarden import alerts
+from airwarden.functions import clock
+from airwarden.functions.measures import SUM_COLUMNS, added_up, known, means_of_sums
+from airwarden.operators.bands import match_windows
+from airwarden.settings import STANDARD_WINDOWING, Windowing
+from airwarden.sources.channels import Channel, Offsets, offsets_from_json
+from airwarden.sources.files import Location
 from airwarden.sources.table import Load, Table
 from airwarden.streaming.jobs import Job, to_sink
 from airwarden.tables.loading import cached
 
-_PARTITION = ["topic", "partition_id"]
 _SIDES = ("backfilled", "streamed")
 
 
@@ -32,40 +33,37 @@ class HandedOverWindows:
         self, spark: SparkSession, folder: str, rules: DataFrame, windowing: Windowing = STANDARD_WINDOWING
     ) -> None:
         self.table = Table(spark, f"{folder}/windows", self.SCHEMA, partition_by="window_date")
-        self.start_offsets = Table(spark, f"{folder}/offsets", "topic string, partition_id int, start_offset bigint")
+        self._start_offsets = Location(spark, f"{folder}/start_offsets.json")
         self._progress = f"{folder}/progress"
-        self._bands = rule_bands(rules)
+        self._bands = alerts.frozen_bands(rules)
         self._windowing = windowing
 
-    def hand_over(self, channel: Channel, at: datetime | None = None, max_per_batch: int | None = None) -> Job:
+    def hand_over(
+        self, channel: Channel, at: datetime | Offsets | None = None, max_per_batch: int | None = None
+    ) -> Job:
         """Backfill, unless that is done, and return the stream that continues. It restarts from its own progress.
 
-        Each partition is streamed from its first message that arrived ``at`` the given time or later, by default the
-        last UTC midnight in the history. The offsets are resolved once; partitions that appear later are streamed
-        whole.
+        The stream starts ``at`` the given offsets, or at each partition's first message that arrived at the given time
+        or later, by default the last UTC midnight in the history. Partitions without an offset, such as those that are
+        still empty, are streamed whole. The offsets are stored by the first run, and later ones keep to them.
         """
+        if not self._start_offsets.exists():
+            offsets = at if isinstance(at, Mapping) else _first_offsets(channel.read(), at)
+            self._start_offsets.write_text(json.dumps(offsets))
         if not self.table.holds("backfill"):
-            history = channel.read()
-            self.start_offsets.append(_first_offsets(history, at), "resolved")
-            self._add(self._on_side(history, "backfilled"), "backfilled", "backfill")
-        live = channel.starting_at(self.start_offsets.read()).stream(max_per_batch)
+            self._add(channel.read(before=self.start_offsets()), "backfilled", "backfill")
+        live = channel.starting_at(self.start_offsets()).stream(max_per_batch)
+        return to_sink(live, lambda messages, batch: self._add(messages, "streamed", batch), self._progress)
 
-        def add(batch: DataFrame, batch_no: int) -> None:
-            self._add(self._on_side(batch, "streamed"), "streamed", batch_no)
-
-        return to_sink(live, add, self._progress)
+    def start_offsets(self) -> Offsets:
+        return offsets_from_json(self._start_offsets.read_text())
 
     def read(self) -> DataFrame:
         windows = self.table.read().withColumns(means_of_sums())
         return windows.select("window_start", *_SIDES, "t_avg", "h_avg", "alert_count")
 
-    def _on_side(self, messages: DataFrame, side: str) -> DataFrame:
-        is_history = F.coalesce(F.col("msg_offset") < F.col("start_offset"), F.lit(False))
-        placed = join_lookup(messages, self.start_offsets.read(), _PARTITION, "left")
-        return placed.where(is_history == (side == "backfilled"))
-
     def _add(self, messages: DataFrame, side: str, load: Load) -> None:
-        windows = window_means(wire.decode_readings(messages, "event_ts", *METRICS), self._windowing)
+        windows = alerts.message_means(messages, self._windowing)
         counts = {name: F.col("reading_count") if name == side else F.lit(0) for name in (*_SIDES, "alert_count")}
         dated = windows.withColumns({**counts, "window_date": clock.utc_date("window_start")})
         with cached(dated.select(*self.table.schema.names)) as sums:
@@ -78,9 +76,13 @@ class HandedOverWindows:
         return windows.join(alert_counts, "window_start", "left").fillna({"alert_count": 0})
 
 
-def _first_offsets(history: DataFrame, at: datetime | None) -> DataFrame:
+def _first_offsets(history: DataFrame, at: datetime | None) -> Offsets:
     if at is None:
         (midnight,) = history.agg(F.unix_micros(clock.period_start(F.max("broker_ts"), clock.DAY))).first()
     handover = F.timestamp_micros(F.lit(midnight).cast("bigint")) if at is None else F.lit(at)
     first_live = F.min(F.when(F.col("broker_ts") >= handover, F.col("msg_offset")))
-    return history.groupBy(*_PARTITION).agg(F.coalesce(first_live, F.max("msg_offset") + 1).alias("start_offset"))
+    partitions = history.where(known("msg_offset")).groupBy("topic", "partition_id")
+    offsets: dict[str, dict[int, int]] = {}
+    for topic, partition, offset in partitions.agg(F.coalesce(first_live, F.max("msg_offset") + 1)).collect():
+        offsets.setdefault(topic, {})[partition] = offset
+    return offsets

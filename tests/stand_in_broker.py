@@ -1,11 +1,14 @@
 """A data source with the Kafka connector's columns and options, since the tests have no broker.
 
-``kafka.bootstrap.servers`` is a folder. A topic is read from ``<topic>.log`` there, one payload per line, and what is
-sent goes to ``*.sent`` files. The data source runs in Spark's own Python workers, so it is made inside a function.
+It refuses what the connector's guide says that it refuses. ``kafka.bootstrap.servers`` is a folder, with a log file for
+each partition and ``*.sent`` files for what was sent. The data source runs in Spark's own Python workers, so it is made
+inside a function.
 """
 
 import json
+import time
 import uuid
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -13,33 +16,80 @@ from pyspark.sql import datasource
 
 
 def stand_in_connector() -> type[datasource.DataSource]:
-    def records(options, start=0):
-        assert options["startingOffsets"] == "earliest"
-        topic = options["subscribe"]
-        payloads = Path(options["kafka.bootstrap.servers"], f"{topic}.log").read_bytes().splitlines()
-        now = datetime.now(UTC)
-        return [(b'"key"', payload, topic, 0, offset, now, 0) for offset, payload in enumerate(payloads)][start:]
+    earliest, latest = -2, -1
+
+    class Log:
+        def __init__(self, options, is_stream):
+            self.options = options
+            own = {"auto.offset.reset", "enable.auto.commit", "key.deserializer", "value.deserializer"}
+            if any(f"kafka.{name}" in options for name in own):
+                raise ValueError("a consumer setting is not supported")
+            if sum(name in options for name in ("subscribe", "subscribePattern", "assign")) != 1:
+                raise ValueError("exactly one way to subscribe must be given")
+            if int(options.get("minPartitions", 1)) <= 0:
+                raise ValueError("minPartitions must be positive")
+            if is_stream and "endingOffsets" in options:
+                raise ValueError("ending offset not valid in streaming queries")
+            self.start = self._offsets("startingOffsets", "latest" if is_stream else "earliest")
+            self.end = self._offsets("endingOffsets", "latest")
+            if not is_stream and latest in self.start.values():
+                raise ValueError("starting offset can't be latest for batch queries")
+            if earliest in self.end.values():
+                raise ValueError("ending offset can't be earliest for batch queries")
+
+        def partitions(self):
+            folder, found = Path(self.options["kafka.bootstrap.servers"]), {}
+            sent = [message for file in sorted(folder.glob("*.sent")) for message in json.loads(file.read_text())]
+            for topic in self.options["subscribe"].split(","):
+                found[f"{topic}-0"] = []
+                found |= {file.stem: json.loads(file.read_text()) for file in folder.glob(f"{topic}-*.log")}
+                found[f"{topic}-0"] += [(key, json.dumps(value), time.time()) for to, key, value in sent if to == topic]
+            return found
+
+        def resolved(self, offsets):
+            special = {name: {earliest: 0, latest: len(log)} for name, log in self.partitions().items()}
+            return {name: special[name].get(offset, offset) for name, offset in offsets.items()}
+
+        def between(self, start, end):
+            for name, log in self.partitions().items():
+                topic, _, partition = name.rpartition("-")
+                for offset in range(start[name], end[name]):
+                    key, value, sent = log[offset]
+                    arrival = datetime.fromtimestamp(sent, UTC)
+                    yield key.encode(), value.encode(), topic, int(partition), offset, arrival, 0
+
+        def _offsets(self, option, default):
+            given = self.options.get(option, default)
+            if given in ("earliest", "latest"):
+                return dict.fromkeys(self.partitions(), earliest if given == "earliest" else latest)
+            named = {f"{topic}-{number}": at for topic, own in json.loads(given).items() for number, at in own.items()}
+            if named.keys() != self.partitions().keys():
+                raise ValueError(f"if {option} contains specific offsets, you must specify all partitions")
+            return named
 
     class Reader(datasource.DataSourceReader):
         def __init__(self, options):
-            self.options = options
+            self.log = Log(options, is_stream=False)
 
         def read(self, partition):
-            yield from records(self.options)
+            yield from self.log.between(self.log.resolved(self.log.start), self.log.resolved(self.log.end))
 
     class StreamReader(datasource.SimpleDataSourceStreamReader):
         def __init__(self, options):
-            self.options = options
+            self.log = Log(options, is_stream=True)
 
         def initialOffset(self):
-            return {"offset": 0}
+            return self.log.resolved(self.log.start)
 
         def read(self, start):
-            batch = records(self.options, start["offset"])[: int(self.options["maxOffsetsPerTrigger"])]
-            return iter(batch), {"offset": start["offset"] + len(batch)}
+            room, end = int(self.log.options.get("maxOffsetsPerTrigger", 2**31)), {}
+            for name, log in sorted(self.log.partitions().items()):
+                end[name] = min(len(log), start[name] + room)
+                room -= end[name] - start[name]
+            return self.readBetweenOffsets(start, end), {name: end[name] for name in start}
 
         def readBetweenOffsets(self, start, end):
-            return iter(records(self.options)[start["offset"] : end["offset"]])
+            return iter(list(self.log.between(start, end)))
 
     class Sender:
         def __init__(self, options):
@@ -47,7 +97,9 @@ def stand_in_connector() -> type[datasource.DataSource]:
 
         def write(self, rows):
             sent = [(row.topic, row.key.decode(), json.loads(row.value)) for row in rows]
-            Path(self.folder, f"{uuid.uuid4()}.sent").write_text(json.dumps(sent))
+            draft = Path(self.folder, f"{time.time_ns()}-{uuid.uuid4()}.draft")
+            draft.write_text(json.dumps(sent))
+            draft.rename(draft.with_suffix(".sent"))
             return datasource.WriterCommitMessage()
 
     class Writer(Sender, datasource.DataSourceWriter):
@@ -78,6 +130,13 @@ def stand_in_connector() -> type[datasource.DataSource]:
     return StandIn
 
 
+def write_log(folder: Path, partition: int, messages: Sequence[tuple], topic: str = "site_building_sensors") -> None:
+    """Let a partition hold these messages, in the archive's columns, from offset 0."""
+    entries = [(key.decode(), value.decode(), sent.timestamp()) for key, value, *_, sent, _ in messages]
+    (folder / f"{topic}-{partition}.log").write_text(json.dumps(entries))
+
+
 def sent_messages(folder: Path) -> list[list]:
-    messages = [message for file in folder.glob("*.sent") for message in json.loads(file.read_text())]
+    """Topic, key and value, by topic and then in the order of sending."""
+    messages = [message for file in sorted(folder.glob("*.sent")) for message in json.loads(file.read_text())]
     return sorted(messages, key=lambda message: message[0])

@@ -1,9 +1,5 @@
 """A rerun takes up whatever has arrived since, and results do not depend on where batches are cut."""
 
-import json
-import os
-import time
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,28 +11,22 @@ from airwarden.plans import alerting, climate, feeds, learning, rules, sensors,
 from airwarden.settings import TopicNames
 from airwarden.sources import rule_files, table
 from airwarden.sources.archive import SCHEMAS
-from airwarden.sources.channels import Broker, FolderChannel, KafkaChannel
 from airwarden.streaming.system import AlertSystem
 from airwarden.tables.adaptive_limits import AdaptiveLimits
-from tests.support import FOUR_RULES, START_SECONDS, arrow_table, assert_same_rows, at, frame, message, reading, rows_of
-
-HOUR, DAY = 3_600, 86_400
-
-
-def sent(offset, seconds, temperature=45, topic="site_building_sensors", arrival=None):
-    payload = {"id": 1, "timestamp": START_SECONDS + seconds, "temperature": temperature, "humidity": 50}
-    return message(offset, json.dumps(payload), topic=topic, sent=seconds if arrival is None else arrival)
-
-
-def add_files(folder, name, tables, age_days=0):
-    """Grow an archive of folders by one file per table."""
-    for table_name, schema in SCHEMAS.items():
-        path = folder / f"{table_name}.parquet" / f"{name}.parquet"
-        path.parent.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(tables.get(table_name, []), schema), path)
-        os.utime(path, (time.time() - age_days * DAY,) * 2)
-    return str(folder)
-
+from tests.support import (
+    DAY,
+    FOUR_RULES,
+    HOUR,
+    add_files,
+    arrow_table,
+    assert_same_rows,
+    at,
+    frame,
+    message,
+    reading,
+    rows_of,
+    sent,
+)
 
 FIRST = {
     "readings": [reading(1, 1, 0, 45), reading(2, 2, DAY, 45)],
@@ -71,6 +61,9 @@ SECOND = {
         (windows.window_alerts_console, ("batch_no",)),
         (windows.window_alerts_handover, ("backfilled", "streamed")),
         (alerting.fractional_alert_system, ()),
+        (alerting.publish_and_alert, ()),
+        (alerting.backlog_catchup_stream, ("last_batch",)),
+        (alerting.untimely_readings_guard, ()),
     ],
 )
 def test_a_rerun_after_an_old_file_was_added_equals_a_fresh_run(spark, tmp_path, query, varying):
@@ -82,17 +75,16 @@ def test_a_rerun_after_an_old_file_was_added_equals_a_fresh_run(spark, tmp_path,
     assert_same_rows(after, rows_of(query(spark, data_dir).drop(*varying)))
 
 
-def test_a_rewritten_single_file_is_taken_up_by_a_replay_and_refused_by_a_stream(spark, tmp_path):
+@pytest.mark.parametrize("query", [sensors.sensor_state_stream, sensors.approx_active_sensors])
+def test_a_rewritten_single_file_is_refused_by_a_replay_and_by_a_stream(spark, tmp_path, query):
     def write(rows):
         pq.write_table(arrow_table(rows, SCHEMAS["readings"]), tmp_path / "readings.parquet")
 
     write(FIRST["readings"])
-    sensors.sensor_state_stream(spark, str(tmp_path), str(tmp_path / "states"))
-    sensors.approx_active_sensors(spark, str(tmp_path), str(tmp_path / "activity"))
+    query(spark, str(tmp_path), str(tmp_path / "work"))
     write(FIRST["readings"] + SECOND["readings"])
-    assert sensors.sensor_state_stream(spark, str(tmp_path), str(tmp_path / "states")).count() == 3
     with pytest.raises(ValueError, match="was rewritten"):
-        sensors.approx_active_sensors(spark, str(tmp_path), str(tmp_path / "activity"))
+        query(spark, str(tmp_path), str(tmp_path / "work"))
 
 
 @pytest.mark.parametrize("cap", [1, None])
@@ -129,8 +121,8 @@ def test_one_tenants_fast_clock_leaves_the_others_alerts_alone(spark, tmp_path):
 def test_late_readings_are_counted_one_by_one(spark, tmp_path):
     rows = [reading(0, 1, 1_000), reading(1, 1, DAY), *(reading(2 + n, 1, 5, received=2 * DAY) for n in range(1_000))]
     windows.window_revisions_stream(spark, add_files(tmp_path / "archive", "all", {"readings": rows}), str(tmp_path))
-    late = table.Table(spark, str(tmp_path / "late"), "reading_count bigint, dropped_count bigint").read()
-    assert rows_of(late) == [(1, 0), (1, 0), (1_000, 1_000)]
+    counts = spark.read.parquet(str(tmp_path / "counts"))
+    assert rows_of(counts, "reading_count", "dropped_count") == [(1, 0), (1, 0), (1_000, 1_000)]
 
 
 def test_a_saved_fault_model_scores_without_training(spark, test_data, tmp_path, monkeypatch):
@@ -168,12 +160,9 @@ def test_a_table_opens_from_its_last_snapshot(spark, tmp_path, monkeypatch):
     assert rows_of(reopened.read()) == [(0,), (1,), (2,)] and reopened.holds(0)
 
 
-def test_source_settings_reach_the_broker_and_the_jobs(spark, tmp_path):
-    arguments = "live --rules r --prefix site --progress p --servers a:1 --fractional --min-partitions 16"
+def test_source_settings_reach_the_broker_and_the_jobs(spark):
+    arguments = "live --rules r --prefix site --progress p --servers a:1 --fractional --min-partitions 16 --max-ahead 5"
     system = cli._system(spark, cli._parser().parse_args([*arguments.split(), "--starting-offsets", "latest"]))
-    options = system.readings.read_options()
+    options = system.readings.stream_options()
     assert (options["minPartitions"], options["startingOffsets"], system.fractional) == ("16", "latest", True)
-    offsets = spark.sql("SELECT 'site' AS topic, 1 AS partition_id, 7L AS start_offset")
-    started = KafkaChannel(spark, Broker(["a:1"]), ["site"]).starting_at(offsets)
-    assert json.loads(started.read_options()["startingOffsets"]) == {"site": {"1": 7}}
-    assert FolderChannel(spark, str(tmp_path)).starting_at(offsets).path == str(tmp_path)
+    assert system.max_ahead == 5

@@ -15,18 +15,28 @@ from airwarden.sources.table import Table
 from airwarden.streaming import system
 from airwarden.streaming.escalation import joint_alerts
 from airwarden.streaming.jobs import to_console, to_folder, to_sink, to_table
-from airwarden.streaming.replay import Replay, by_arrival_day
+from airwarden.streaming.replay import LOAD, Cuts, Replay, by_arrival_day
 from airwarden.streaming.windows import running_means
 from airwarden.tables.alarms import Silences
-from tests.support import FOUR_RULES, START_SECONDS, at, frame, message, reading, rows_of, seconds_of
+from tests.support import FOUR_RULES, START_SECONDS, at, frame, message, reading, rows_of, seconds_of, write_archive
 
 # Seconds and temperature of the one reading in each batch.
 BATCHES = [(5, 45), (200, 42), (10, 25), (15, 45), (170, 44)]
 
 
+def by(column):
+    return Cuts(lambda rows: rows.withColumn(LOAD, F.col(column)))
+
+
+def replay_of(spark, folder, table, rows, cuts):
+    if not (folder / "archive").exists():
+        write_archive(folder / "archive", {table: rows})
+    return Replay(Archive(spark, str(folder / "archive")), table, str(folder), cuts)
+
+
 def batches_of(spark, folder, readings):
     rows = [reading(number, 1, seconds, temperature) for number, (seconds, temperature) in enumerate(readings)]
-    return Replay(str(folder / "replay"), frame(spark, "readings", rows), F.col("reading_id"))
+    return replay_of(spark, folder, "readings", rows, by("reading_id"))
 
 
 def send(spark, channel, *readings):
@@ -45,10 +55,10 @@ def rules(spark):
 
 
 def test_late_readings_revise_open_windows_and_miss_closed_ones(spark, tmp_path):
-    batches = batches_of(spark, tmp_path, [*BATCHES, (205, 46)])
-    means = running_means(batches.stream(), "reading_id")
-    revisions = Table(spark, str(tmp_path / "out"), means.schema)
-    queries = batches.run(to_table(means, revisions, str(tmp_path / "progress"), "update"))
+    with batches_of(spark, tmp_path, [*BATCHES, (205, 46)]) as readings:
+        means = running_means(readings, "reading_id")
+        revisions = Table(spark, str(tmp_path / "out"), means.schema)
+        query = to_table(means, revisions, str(tmp_path / "progress"), "update").drain()
     emitted = rows_of(revisions.read(), "reading_id", "window_start", "t_avg")
     assert [(batch, seconds_of(start), mean) for batch, start, mean in emitted] == [
         (0, -30, 45),
@@ -61,9 +71,9 @@ def test_late_readings_revise_open_windows_and_miss_closed_ones(spark, tmp_path)
         (5, 150, 44),
         (5, 180, 44),
     ]
-    states = ([state for batch in query.recentProgress for state in batch.stateOperators] for query in queries)
-    assert [sum(state.numRowsDroppedByWatermark for state in own) for own in states] == [0, 0, 0, 2, 1, 0]
-    assert queries[-1].lastProgress.stateOperators[0].numRowsTotal == 2
+    states = [batch.stateOperators[0] for batch in query.recentProgress if batch.numInputRows]
+    assert [state.numRowsDroppedByWatermark for state in states] == [0, 0, 0, 2, 1, 0]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
 def test_a_batch_that_fails_after_its_write_is_not_written_twice(spark, tmp_path):
@@ -75,9 +85,10 @@ def test_a_batch_that_fails_after_its_write_is_not_written_twice(spark, tmp_path
         table.append(batch, batch_no)
         raise OSError("lost before the batch was recorded")
 
-    with pytest.raises(StreamingQueryException):
-        batches.run(to_sink(means, write_then_fail, progress, "update"))
-    batches_of(spark, tmp_path, BATCHES[:1] * 2).run(to_table(means, table, progress, "update"))
+    with pytest.raises(StreamingQueryException), batches:
+        to_sink(means, write_then_fail, progress, "update").drain()
+    with batches_of(spark, tmp_path, BATCHES[:1] * 2):
+        to_table(means, table, progress, "update").drain()
     assert rows_of(table.read(), "reading_count") == [(1,), (1,), (2,), (2,)]
 
 
@@ -160,21 +171,21 @@ def test_alerts_pair_across_batches_and_old_ones_leave_the_state(spark, tmp_path
 
     rows = [alert(0, "temperature", 0), alert(1, "humidity", 60), alert(1, "humidity", 60)]
     rows += [alert(2, "humidity", 60.001), alert(3, "temperature", 9000), alert(3, "humidity", 9100)]
-    batches = Replay(str(tmp_path / "replay"), frame(spark, "alert_messages", rows), F.col("msg_offset"))
-    pairs = joint_alerts(batches.stream(), batches.stream())
-    queries = batches.run(to_folder(pairs, str(tmp_path / "pairs"), str(tmp_path / "progress")))
+    batches = replay_of(spark, tmp_path, "alert_messages", rows, by("msg_offset"))
+    with batches as messages:
+        pairs = joint_alerts(messages, batches.stream())
+        query = to_folder(pairs, str(tmp_path / "pairs"), str(tmp_path / "progress")).drain()
     written = spark.read.parquet(str(tmp_path / "pairs"))
     assert rows_of(written, "t_offset", "h_offset", "matched_at") == [(0, 1, at(60))]
-    assert [state.numRowsTotal for state in queries[-1].lastProgress.stateOperators] == [3, 1, 1]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [3, 1, 1]
 
 
 def test_a_silence_is_reported_before_the_sensor_resumes(spark, tmp_path):
     day = 86400
-    readings = frame(spark, "readings", [reading(0, 1, 0), reading(1, 2, day), reading(2, 1, 2 * day)])
-    days = by_arrival_day(str(tmp_path / "replay"), readings)
+    readings = [reading(0, 1, 0), reading(1, 2, day), reading(2, 1, 2 * day)]
     silences, reported = Silences(spark, str(tmp_path / "silences")), []
-    for _ in days.deliveries():
-        to_sink(days.stream(), silences.apply, str(tmp_path / "progress")).drain()
+    for so_far in replay_of(spark, tmp_path, "readings", readings, by_arrival_day()).load_by_load():
+        to_sink(so_far, silences.apply, str(tmp_path / "progress")).drain()
         reported.append(rows_of(silences.read(), "sensor_id", "last_seen", "resumed_at"))
     assert reported == [[], [(1, at(0), None)], [(1, at(0), at(2 * day)), (2, at(day), None)]]
 

@@ -1,8 +1,5 @@
 """Broker settings, the Kafka channel and the command line. Every login here is made up for the tests."""
 
-import json
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,8 +11,8 @@ from airwarden.settings import TopicNames
 from airwarden.sources.channels import Broker
 from airwarden.streaming.jobs import catch_up
 from airwarden.streaming.system import AlertSystem
-from tests.stand_in_broker import sent_messages, stand_in_connector
-from tests.support import FOUR_RULES, START_SECONDS, assert_matches_sql, frame, reading, write_archive
+from tests.stand_in_broker import sent_messages, stand_in_connector, write_log
+from tests.support import FOUR_RULES, START_SECONDS, assert_matches_sql, frame, reading, sent, write_archive
 
 BROKER = Broker(["one:9092", "two:9092"], "SASL_SSL", "PLAIN", "someone", 'pass"wo\\rd')
 
@@ -48,19 +45,16 @@ def test_the_system_subscribes_to_its_prefixs_topics_from_the_earliest_offset(sp
         "site_building_sensors", "site_temperature_alert", "site_humidity_alert", "site_window_alert"
     )
     wanted = {"subscribe": "site_building_sensors", "startingOffsets": "earliest", "maxOffsetsPerTrigger": "5"}
-    assert system.readings.read_options(max_per_batch=5) == {**BROKER.options(), **wanted}
+    assert system.readings.stream_options(max_per_batch=5) == {**BROKER.options(), **wanted}
 
 
 @pytest.fixture
 def on_stand_in(spark, tmp_path):
     """The system on a stand-in broker whose readings topic holds a hot reading and, later, a calm one."""
     spark.dataSource.register(stand_in_connector())
-    payloads = [{"timestamp": START_SECONDS + time, "temperature": value} for time, value in [(5, 45), (45, 35)]]
-    (tmp_path / "site_building_sensors.log").write_text("\n".join(map(json.dumps, payloads)))
-    broker = Broker([str(tmp_path)])
-    system = AlertSystem.on_broker(spark, broker, TopicNames.with_prefix("site"), str(tmp_path / "progress"))
-    channels = ("readings", "threshold_alerts", "window_alerts")
-    return replace(system, **{name: replace(getattr(system, name), connector="StandIn") for name in channels})
+    write_log(tmp_path, 0, [sent(0, 5, 45), sent(1, 45, 35)])
+    broker, topics = Broker([str(tmp_path)]), TopicNames.with_prefix("site")
+    return AlertSystem.on_broker(spark, broker, topics, str(tmp_path / "progress"), connector="StandIn")
 
 
 def test_a_table_goes_through_the_connectors_columns(on_stand_in, tmp_path):
@@ -75,7 +69,8 @@ def test_both_live_jobs_go_through_the_connector_in_capped_batches(spark, on_sta
     (breach_topic, _, breach), (window_topic, _, window) = sent_messages(tmp_path)
     assert (breach_topic, breach["incident_timestamp"]) == ("site_temperature_alert", START_SECONDS + 5)
     assert (window_topic, window["window"]["end"]) == ("site_window_alert", "2024-01-01T00:00:30.000Z")
-    assert max(batch.numInputRows for query in queries for batch in query.recentProgress) == 1
+    assert max(batch.numInputRows for batch in queries[0].recentProgress) == 1
+    assert max(row.reading_count for row in on_stand_in.guard("live").counts.read().collect()) == 1
 
 
 def test_running_the_system_again_adds_nothing(spark, tmp_path, capsys):

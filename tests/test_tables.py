@@ -7,20 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from airwarden.operators.windows import window_means
-from airwarden.plans import feeds
+from airwarden.plans import climate, feeds
 from airwarden.plans.catalog import sql_definition
 from airwarden.settings import Windowing
 from airwarden.sources import rule_files
 from airwarden.sources.archive import Archive
 from airwarden.sources.table import Table
-from airwarden.streaming.replay import by_arrival_day
 from airwarden.tables.alert_feeds import LatestWindowAlerts, ThresholdAlertLog
 from airwarden.tables.messages import DistinctMessages, IngestedReadings
 from airwarden.tables.readings import CorrectedReadings, HourlySummaries
 from airwarden.tables.retention import RetainedReadings
 from airwarden.tables.rules import LoadedRules
 from airwarden.tables.window_alerts import AlertHistory, CurrentAlerts
-from tests.support import FOUR_RULES, START_SECONDS, assert_matches_sql, at, frame, message, reading, rows_of
+from tests.support import FOUR_RULES, START_SECONDS, add_files, assert_matches_sql, at, frame, message, reading, rows_of
 
 DAY = 86400
 SCHEMA = "number int, day date"
@@ -159,22 +158,18 @@ def test_every_rule_line_is_loaded_or_quarantined(spark, tmp_path):
 
 def test_a_later_load_corrects_a_reading_and_a_rerun_continues(spark, tmp_path):
     rows = [reading(1, 1, 0, 35, 50), reading(2, None, 0), reading(3, 1, 0, 35, None, received=DAY)]
-    by_arrival_day(str(tmp_path / "replay"), frame(spark, "readings", rows[:2]), distinct=True).feed(
-        CorrectedReadings(spark, str(tmp_path)).apply
-    )
+    for name, own in [("first", rows[:2]), ("second", rows)]:
+        data_dir = add_files(tmp_path / "archive", name, {"readings": own})
+        climate.readings_corrections_merge(spark, data_dir, str(tmp_path))
     corrected = CorrectedReadings(spark, str(tmp_path))
-    by_arrival_day(str(tmp_path / "replay"), frame(spark, "readings", rows), distinct=True).feed(corrected.apply)
     assert rows_of(corrected.read()) == [(1, at(0), 3, at(DAY), 35, None, 2, True)]
     assert rows_of(corrected.quarantine.read(), "reading_id", "reason") == [(2, "no sensor")]
 
 
 def test_a_late_reading_that_corrects_nothing_is_only_added(spark, tmp_path):
     corrected = CorrectedReadings(spark, str(tmp_path))
-    by_arrival_day(
-        str(tmp_path / "replay"),
-        frame(spark, "readings", [reading(1, 1, 0), reading(2, 1, 5, received=DAY)]),
-        distinct=True,
-    ).feed(corrected.apply)
+    rows = {"readings": [reading(1, 1, 0), reading(2, 1, 5, received=DAY)]}
+    climate.readings_corrections_merge(spark, add_files(tmp_path / "archive", "all", rows), str(tmp_path))
     assert corrected.table.retired_folders() == []
     assert rows_of(corrected.read(), "reading_id", "version_count") == [(1, 1), (2, 1)]
 
