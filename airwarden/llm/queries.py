@@ -149,5 +149,5 @@ def run_report(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies once all are packed into sequences of 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    pieces = token_pieces(docs, "word_bpe_49k.json", max_tokens=CONTEXT_TOKENS, wordwise=True)
+    pieces = token_pieces(docs, "word_bpe_49k.json", max_tokens=CONTEXT_TOKENS)
     return pack_best_fit(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)

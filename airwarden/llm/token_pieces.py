@@ -1,9 +1,12 @@
 """Turning documents into pieces of token ids that fit a model's context."""
 
+import array
 import functools
-import itertools
+import json
 import os
-from collections.abc import Iterator
+import re
+import string
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,14 +18,30 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from airwarden.llm.rows import unpacked
-from airwarden.llm.texts import AS_WRITTEN, Words, chunks, expand, running_total
+from airwarden.llm.texts import AS_WRITTEN, SPACE, Words, chunks, expand, running_total, utf8
 
 _PIECE = "piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _CHUNK_BYTES = 1 << 22
-_ENCODED_AT_ONCE_BYTES = 1 << 16
-_CACHE_BYTES = 32 << 20
-_PROBE = "It's one\ttwo,  3\n\nfour ! é"
+_BYTES_AT_ONCE = 1 << 16
+_CACHE_BYTES = 64 << 20
+
+# The steps by which word-level BPE tokenizers lower-case a text, and cut it into runs of letters, single digits and
+# runs of other signs while dropping whitespace.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PRETOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_ENDS_A_WORD, _STARTS_ANEW = (
+    bytes(chr(byte) in members for byte in range(256))
+    for members in (string.ascii_letters + string.digits, string.digits + string.punctuation)
+)
 
 
 def token_pieces(
@@ -31,7 +50,6 @@ def token_pieces(
     *,
     max_tokens: int = 4096,
     end_id: int = 1,
-    wordwise: bool = False,
     text_col: str = "text",
 ) -> DataFrame:
     """Replace each text by rows of ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian uint32.
@@ -40,21 +58,19 @@ def token_pieces(
     into full pieces and a rest. A null or blank text is the end id alone, and repeated rows give repeated pieces.
 
     ``tokenizer_file`` is in the format of the ``tokenizers`` library. It is read on the driver, from the folder
-    ``TOKENIZER_DIR`` if it is relative. For a tokenizer that drops whitespace and never joins across it, ``wordwise``
-    gives the same ids much faster, by encoding each distinct word once; others are refused.
+    ``TOKENIZER_DIR`` if it is relative. If its definition shows that it works word by word, each distinct word is
+    encoded only once, which gives the same ids several times faster.
     """
     if max_tokens < 1:
         raise ValueError("a piece must hold at least one token")
     definition = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer_file).read_text(encoding="utf-8")
-    if wordwise and not _Encoder(definition).is_wordwise():
-        raise ValueError(f"{tokenizer_file} gives other ids to a text than to its words")
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shipped.value)
         for batch in batches:
             for rows, texts in chunks(batch["text"], _CHUNK_BYTES):
-                ids, bounds = encoder.by_words(texts) if wordwise else encoder.whole(texts)
+                ids, bounds = encoder.encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id).astype(_ID, copy=False)
                 owners, *columns = _cut(ended, bounds + np.arange(len(bounds)), max_tokens)
                 yield pa.record_batch([batch["row"][rows].take(owners), *columns], ["row", *results.names])
@@ -78,6 +94,14 @@ def _cut(ids: np.ndarray, bounds: np.ndarray, max_tokens: int) -> tuple[np.ndarr
     return owners, numbers.astype(np.int32), starts, lengths, packed_ids.cast(pa.binary())
 
 
+def _in_a_row(lists: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    ids, bounds = array.array("I"), [0]
+    for own in lists:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return np.array(ids, _ID), np.array(bounds)
+
+
 class _Encoder:
     """Gives the ids of several texts in a row, and each text's bounds in them."""
 
@@ -85,21 +109,37 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        steps = json.loads(definition)
+        added = [token["content"] for token in steps["added_tokens"]]
+        self._is_wordwise = (
+            steps["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALIZERS}
+            and steps["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_PRETOKENIZERS}
+            and not any(re.search(r"\s|^[a-z]+$", token) for token in added)
+        )
+        self._delicate = "|".join(["[\u0300-\u036f]", *map(re.escape, added)])
         self._forget()
 
-    def is_wordwise(self) -> bool:
-        probe = pa.array([_PROBE])
-        return np.array_equal(self.whole(probe)[0], self.by_words(probe)[0])
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return self._by_words(self._simplified(texts)) if self._is_wordwise else self._whole(texts)
+
+    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = functools.partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return _in_a_row(one.ids for _, some in chunks(texts, _BYTES_AT_ONCE) for one in encode(some.to_pylist()))
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids but fewer distinct words: in lower case, and with signs and digits set apart.
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [np.empty(0, _ID)], []
-        for _, some in chunks(texts, _ENCODED_AT_ONCE_BYTES):
-            encoded = [one.ids for one in self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)]
-            ids.append(np.fromiter(itertools.chain.from_iterable(encoded), _ID))
-            counts.extend(map(len, encoded))
-        return np.concatenate(ids), running_total(counts)
+        A text stays as it is if it holds a combining accent or an added token, whose meaning either step could change.
+        """
+        is_plain = pc.invert(pc.match_substring_regex(texts, self._delicate, ignore_case=True))
+        data, bounds = utf8(pc.if_else(is_plain, pc.ascii_lower(texts), texts))
+        ends, starts = (np.frombuffer(data.tobytes().translate(table), bool) for table in (_ENDS_A_WORD, _STARTS_ANEW))
+        cuts = np.flatnonzero(ends[:-1] & starts[1:]) + 1
+        cuts = cuts[is_plain.to_numpy(zero_copy_only=False)[np.searchsorted(bounds, cuts, "right") - 1]]
+        spaced = bounds + np.searchsorted(cuts, bounds), np.insert(data, cuts, SPACE)
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, *map(pa.py_buffer, spaced)])
 
-    def by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, AS_WRITTEN)
         coded = words.coded()
         entries = self._entries_of(coded.dictionary)
@@ -116,11 +156,16 @@ class _Encoder:
         entries, held = np.full(len(words), -1), np.flatnonzero(places >= 0)
         entries[places[held]] = held
         new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        ids, bounds = self.whole(words.take(new).cast(pa.large_string()))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
-        self._ids = np.concatenate([self._ids, ids])
+        unknown = pc.ascii_ltrim(words.take(new).cast(pa.large_string()), " ")
+        # A run of small ASCII letters comes through all steps before the model unchanged, so it can skip them.
+        is_run = pc.and_(pc.ascii_is_alpha(unknown), pc.ascii_is_lower(unknown)).to_numpy(zero_copy_only=False)
+        tokenize = self._tokenizer.model.tokenize
+        runs = _in_a_row([token.id for token in tokenize(run)] for run in unknown.filter(is_run).to_pylist())
+        for chosen, (ids, bounds) in [(new[is_run], runs), (new[~is_run], self._whole(unknown.filter(~is_run)))]:
+            entries[chosen] = len(self._words) + np.arange(len(chosen))
+            self._words = pa.concat_arrays([self._words, words.take(chosen)])
+            self._bounds = np.concatenate([self._bounds, len(self._ids) + bounds[1:]])
+            self._ids = np.concatenate([self._ids, ids])
         return entries
 
     def _forget(self) -> None:

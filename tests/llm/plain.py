@@ -1,9 +1,21 @@
 """Plain Python versions of operators, written from their definitions and without regard for speed."""
 
 import bisect
+import functools
 import hashlib
+import os
 import re
 from collections.abc import Sequence
+from pathlib import Path
+
+import numpy as np
+import pyarrow.parquet as pq
+import xxhash
+from tokenizers import Tokenizer
+
+
+def rows(data_dir: Path, table: str, *columns: str) -> list[tuple]:
+    return list(zip(*pq.read_table(data_dir / f"{table}.parquet").select(columns).to_pydict().values(), strict=True))
 
 
 def sha256(text: str) -> str:
@@ -70,6 +82,22 @@ def collapsed(words: list[str], found: list[tuple[int, int, int]]) -> str:
     return " ".join(word for index, word in enumerate(words) if index not in dropped)
 
 
+def fingerprint(text: str | None) -> int:
+    own = (text or "").encode().lower().split()
+    shingles = [own[start : start + 4] for start in range(max(len(own) - 3, 1))] if own else []
+    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles], np.uint64)
+    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
+
+
+@functools.cache
+def _tokenizer(file: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+
+
+def token_ids(file: str, text: str | None) -> list[int]:
+    return [*_tokenizer(file).encode(text or "", add_special_tokens=False).ids, 1]
+
+
 def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> int:
     """How many sequences it takes to put each piece, longest first, into the tightest gap."""
     gaps: list[int] = []
@@ -77,3 +105,21 @@ def best_fit_decreasing(lengths: Sequence[int], capacity: int) -> int:
         tightest = bisect.bisect_left(gaps, length)
         bisect.insort(gaps, (gaps.pop(tightest) if tightest < len(gaps) else capacity) - length)
     return len(gaps)
+
+
+def findings(text: str | None, items: Sequence[tuple]) -> tuple[int, int, list[str], bool]:
+    """A text's words, those inside a window of an item, the ids of such items, and whether there are any."""
+
+    def split(value: str | None) -> list[bytes]:
+        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").encode().lower())
+
+    own, hit, names = split(text), set(), set()
+    for item_id, item in items:
+        parts = split(item)
+        size = min(10, len(parts))
+        windows = {tuple(parts[start : start + size]) for start in range(len(parts) - size + 1)} - {()}
+        for start in range(len(own) - size + 1):
+            if tuple(own[start : start + size]) in windows:
+                hit.update(range(start, start + size))
+                names.add(item_id)
+    return len(own), len(hit), sorted(str(name) for name in names if name is not None), bool(hit)

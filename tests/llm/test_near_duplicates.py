@@ -7,7 +7,6 @@ import re
 
 import numpy as np
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from airwarden.llm.components import LINK_SCHEMA, with_components
@@ -15,18 +14,12 @@ from airwarden.llm.embedding_dedup import near_duplicate_vectors
 from airwarden.llm.rows import GROUP_ROWS, join_groups
 from airwarden.llm.simhash import drop_near_duplicates, fingerprint, lane_masks, near_duplicate_groups
 from airwarden.session import overridden
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, least_reachable, table, with_clashes, words
 
 VECTORS = "vec_id bigint, embedding array<double>"
 
 
-def plain_fingerprint(text):
-    own = (text or "").encode().lower().split()
-    shingles = [own[start : start + 4] for start in range(max(len(own) - 3, 1))] if own else []
-    hashes = np.array([xxhash.xxh64_intdigest(b" ".join(shingle), 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
-
-
 def edited_copies():
     """Families in which each text differs from the one before in a word or two."""
     chance = random.Random(3)
@@ -41,14 +34,14 @@ def edited_copies():
 def test_fingerprints_equal_the_definition(spark):
     texts = [*ODD_TEXTS, "One two", "A b\tc\n d", "a b c d e", "ÀB c d e f", " ".join(words(0, 70_000))]
     rows = documents(spark, enumerate(texts)).select("doc_id", fingerprint(F.col("text"))).orderBy("doc_id").collect()
-    assert [value % 2**64 for _, value in rows] == [plain_fingerprint(text) for text in texts]
+    assert [value % 2**64 for _, value in rows] == [plain.fingerprint(text) for text in texts]
 
 
 @pytest.mark.parametrize("max_distance, tile_size, lane_size", [(4, 3, 16_384), (9, 4_096, 16_384), (20, 64, 1)])
 def test_simhash_groups_equal_brute_force(spark, max_distance, tile_size, lane_size):
     texts = [*edited_copies(), None, "", " "]
     ids = random.Random(5).sample(range(-500, 500), len(texts))
-    prints = [plain_fingerprint(text) for text in texts]
+    prints = [plain.fingerprint(text) for text in texts]
     pairs = itertools.combinations(range(len(texts)), 2)
     expected = least_reachable(ids, ((a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance))
     docs = documents(spark, zip(ids, texts, strict=True))

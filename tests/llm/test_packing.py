@@ -1,12 +1,10 @@
 """Token pieces against the tokenizer itself, and their packing against sequential best fit. Texts are made up."""
 
-import os
 import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 from airwarden.llm.packing import assemble_sequences, pack_best_fit
 from airwarden.llm.token_pieces import token_pieces
@@ -14,7 +12,10 @@ from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, table, with_clashes
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+# Fragments whose ids depend on case, on composition with an accent, or on what stands beside them.
+FRAGMENTS = (*"aJSİéΣ07.,'<= \n\u00a0\u030c\u0338\u212a漢", "'ll", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>")
 TEXTS = (
+    *("".join(random.Random(seed).choices(FRAGMENTS, k=seed % 12)) for seed in range(1_500)),
     *ODD_TEXTS,
     *(prose(seed, 40 * seed) for seed in range(8)),
     "It's é ́x ΟΔΟΣ Σ a b c\x1cd\x85e <|endoftext|> x<|startoftext|>y 's ' s 12,5 漢字",
@@ -23,11 +24,6 @@ TEXTS = (
 )
 
 
-def encoded(file, text):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-
-
 def sequences_in(packed, capacity):
     """How many sequences there are, after checking that they are numbered and filled without holes."""
     ends = defaultdict(int)
@@ -38,22 +34,17 @@ def sequences_in(packed, capacity):
     return len(ends)
 
 
-@pytest.mark.parametrize("file, wordwise", [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
-def test_pieces_hold_the_tokenizers_ids_and_only_long_documents_are_cut(spark, file, wordwise):
-    pieces = token_pieces(documents(spark, enumerate(TEXTS)), file, max_tokens=64, wordwise=wordwise)
+@pytest.mark.parametrize("file", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_pieces_hold_the_tokenizers_ids_and_only_long_documents_are_cut(spark, file):
+    pieces = token_pieces(documents(spark, enumerate(TEXTS)), file, max_tokens=64)
     expected = [
         (doc_id, start // 64, start, len(ids[start : start + 64]), ids[start : start + 64])
-        for doc_id, ids in enumerate(encoded(file, text) for text in TEXTS)
+        for doc_id, ids in enumerate(plain.token_ids(file, text) for text in TEXTS)
         for start in range(0, len(ids), 64)
     ]
     assert sorted((*row[:4], np.frombuffer(row.ids, "<u4").tolist()) for row in pieces.collect()) == expected
 
 
-def test_a_tokenizer_that_keeps_whitespace_cannot_go_word_by_word(spark):
-    with pytest.raises(ValueError, match="other ids"):
-        token_pieces(documents(spark, []), BYTE_TOKENIZER, wordwise=True)
-
-
 @pytest.mark.parametrize(
     "length",
     [
@@ -78,11 +69,12 @@ def test_each_piece_takes_the_tightest_gap_and_the_longer_one_wins_a_conflict(sp
 
 def test_assembled_sequences_hold_every_piece_at_its_offset(spark):
     rows = [(None, None), (None, None), (1, prose(1, 30)), (1, prose(1, 30)), (2, "short")]
-    pieces = token_pieces(with_clashes(documents(spark, rows)), WORD_TOKENIZER, max_tokens=32, wordwise=True)
+    pieces = token_pieces(with_clashes(documents(spark, rows)), WORD_TOKENIZER, max_tokens=32)
     packed = pack_best_fit(pieces, 32)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     assert keeps_clashes(packed, "offset") and packed.where("piece = 0").count() == len(rows)
-    assert sum(row.length for row in sequences.values()) == sum(len(encoded(WORD_TOKENIZER, text)) for _, text in rows)
+    token_count = sum(len(plain.token_ids(WORD_TOKENIZER, text)) for _, text in rows)
+    assert sum(row.length for row in sequences.values()) == token_count
     for piece in packed.collect():
         sequence = sequences[piece.sequence_id]
         assert sequence.ids[4 * piece.offset :].startswith(piece.ids) and piece.offset in sequence.offsets
