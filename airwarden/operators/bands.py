@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import text
-from airwarden.functions.computed import with_computed
 from airwarden.functions.measures import per_metric
 from airwarden.operators.joins import KEYS_PER_TASK, can_broadcast, fits_broadcast, row_bytes
 from airwarden.session import parallelism, tunable
@@ -98,19 +97,19 @@ class BandIndex:
             each_salt = F.explode(F.sequence(F.lit(0), salts[F.col("_band_cell")] - 1))
             listed = self._listed.withColumn("_band_salt", each_salt).repartition(tasks, "_band_cell", "_band_salt")
             keys.append(F.col("_salt") == F.col("_band_salt"))
-        joined = placed.join(listed, [*keys, is_inside(value)], how)
+        joined = placed.join(listed, [*keys, F.col("metric").isin(*METRICS), is_inside(value)], how)
         return joined.drop("_cell", "_salt", "_band_cell", "_band_salt", "low", "high")
 
     def _placed(self, values: DataFrame, value: str) -> DataFrame:
-        """A cell is twice the number of cuts at or below a value, plus its metric's number. Bisection counts them."""
-        steps, passed = [], "0"
-        for bit in reversed(range(len(self._cuts).bit_length())):
-            midpoints = _doubles(self._cuts[2**bit - 1 :: 2 * 2**bit])
-            steps.append(f"2 * {passed} + if(`{value}` >= get({midpoints}, {passed}), 1, 0) AS _passed_{bit}")
-            passed = f"_passed_{bit}"
-        # The optimizer would trace a join key back through all steps, which takes time exponential in them.
-        placed = with_computed(values.selectExpr("*", *steps), _cell=F.expr(f"2 * {passed} + {_METRIC_NO}"))
-        return placed.select(*values.columns, "_cell")
+        """A cell is twice the number of cuts at or below a value, plus its metric's number.
+
+        The cuts are searched in blocks and then within one, which keeps the generated code small enough to compile.
+        """
+        size = math.isqrt(len(self._cuts)) + 1
+        blocks = _passed(value, [f"{cut!r}D" for cut in self._cuts[size - 1 :: size]])
+        rest = _passed(value, [f"get({_doubles(self._cuts[place::size])}, _blocks)" for place in range(size - 1)])
+        cell = f"2 * ({size} * _blocks + {rest}) + {_METRIC_NO} AS _cell"
+        return values.selectExpr("*", f"{blocks} AS _blocks", cell).drop("_blocks")
 
     def _salts(self, placed: DataFrame) -> Column:
         """For each cell, into how many join keys it is split. A stream cannot be weighed, so its cells count alike."""
@@ -125,6 +124,15 @@ class BandIndex:
         return F.expr(f"array({', '.join(map(str, salts))})")
 
 
+def _passed(value: str, cuts: list[str], earlier: int = 0) -> str:
+    """SQL that finds by bisection how many of the ascending cuts lie at or below a value. Null cuts come last."""
+    if not cuts:
+        return str(earlier)
+    half = len(cuts) // 2
+    above, below = _passed(value, cuts[half + 1 :], earlier + half + 1), _passed(value, cuts[:half], earlier)
+    return f"if(`{value}` >= {cuts[half]}, {above}, {below})"
+
+
 def _doubles(numbers: list[float]) -> str:
     return f"array({', '.join(f'{number!r}D' for number in numbers)})"
 

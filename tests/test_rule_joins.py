@@ -1,5 +1,6 @@
 """Joining values to bands and windows to rules: exact results, and even work when nothing can be broadcast."""
 
+import itertools
 import random
 
 import pytest
@@ -28,7 +29,7 @@ def test_the_band_join_equals_a_test_of_every_pair(spark, settings, how):
     numbers = [-infinity, -1e300, -0.0, 0.0, 5e-324, 1e9, infinity, *(n / 4 for n in range(140, 170))]
     bands = [(n, chance.choice(["temperature", "humidity"]), *sorted(chance.sample(numbers, 2))) for n in range(60)]
     bands = [band for band in bands if band[2] < band[3]]
-    values = [(metric, value) for metric in ("temperature", "humidity") for value in [None, 37.1, -5.0, *numbers]]
+    values = itertools.product(["temperature", "humidity", "other", None], [None, 37.1, -5.0, *numbers])
     values = [(n, *pair) for n, pair in enumerate(values)]
     pairs = [
         (n, rule)
