@@ -66,7 +66,7 @@ def message_dedup_stream(
     work = work or scratch_folder(spark, "dedup")
     distinct = DistinctMessages(spark, f"{work}/messages")
     with replay.messages_of(channel, Archive(spark, data_dir), work, replay.in_offset_order()) as messages:
-        to_sink(messages, distinct.apply, f"{work}/progress").drain()
+        distinct.job(messages, f"{work}/progress").drain()
     return distinct.read()
 
 
@@ -101,8 +101,7 @@ def threshold_alerts_ingest(spark: SparkSession, data_dir: str, work: str | None
     """Consume the temperature and humidity alert topics into one table, folding alerts that were raised again."""
     work = work or scratch_folder(spark, "threshold-alert-log")
     alerts = ThresholdAlertLog(spark, work)
-    messages = Archive(spark, data_dir).stream("alert_messages", work)
-    to_sink(messages, alerts.apply, f"{work}/progress").drain()
+    alerts.job(Archive(spark, data_dir).stream("alert_messages", work), f"{work}/progress").drain()
     return alerts.read()
 
 
@@ -124,5 +123,5 @@ def joint_alerts_stream(spark: SparkSession, data_dir: str, work: str | None = N
     """Match the temperature and humidity alert streams by key, to escalate readings that broke both limits."""
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "joint-alerts")
     pairs = joint_alerts(archive.stream("alert_messages", work), archive.stream("alert_messages", work))
-    to_folder(pairs, f"{work}/pairs", f"{work}/progress").drain()
+    to_folder(pairs, f"{work}/pairs", f"{work}/progress").with_large_state().drain()
     return read_folder(spark, f"{work}/pairs", pairs.schema)

@@ -37,7 +37,7 @@ def sensor_bursts_stream(spark: SparkSession, data_dir: str, work: str | None =
     """Each sensor's transmission bursts, with their means and breaches."""
     work = work or scratch_folder(spark, "bursts")
     closed = bursts(Archive(spark, data_dir).stream("readings", work))
-    to_folder(closed, f"{work}/bursts", f"{work}/progress").drain()
+    to_folder(closed, f"{work}/bursts", f"{work}/progress").with_large_state().drain()
     return read_folder(spark, f"{work}/bursts", closed.schema)
 
 

@@ -113,7 +113,7 @@ def building_windows_final_stream(
     columns = "sensor_id", "event_ts", *METRICS
     with replay.live_or_replayed(live, archive, "readings", work, replay.by_arrival_day(), *columns) as readings:
         means = final_building_means(readings, archive.read("sensors"), history=archive.read("readings"))
-        to_folder(means, f"{work}/means", f"{work}/progress").drain()
+        to_folder(means, f"{work}/means", f"{work}/progress").with_large_state().drain()
     return read_folder(spark, f"{work}/means", means.schema)
 
 

@@ -3,13 +3,13 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airwarden.session import is_local, overridden
+from airwarden.session import overridden
 from airwarden.sources.batches import Batch, Journal, claim
 from airwarden.sources.channels import Channel
 from airwarden.sources.files import Location, Scratch
@@ -26,8 +26,7 @@ _STREAM_SETTINGS = {
     # Spark's default, under which rows are late by the previous batch's watermark. ``late_before_millis`` relies on it.
     "spark.sql.streaming.statefulOperator.allowMultiple": "true",
 }
-_CLUSTER_SETTINGS = {
-    # State per sensor or building outgrows the executors' heaps, where the default store keeps it.
+_LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -44,6 +43,11 @@ class Job:
     progress: str
     file_sink: str | None = None
     """The folder of Spark's file sink, if that is used. Under new progress, it would skip batches by their numbers."""
+    has_large_state: bool = False
+
+    def with_large_state(self) -> "Job":
+        """For state per sensor or message, which outgrows the heap: RocksDB, unless the session names a store."""
+        return replace(self, has_large_state=True)
 
     def start(self, every: str = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run a batch at a fixed interval until the query is stopped."""
@@ -80,7 +84,7 @@ class Job:
             claim(Location(self.spark, self.file_sink), stream_id(self.spark, self.progress))
 
     def _state_settings(self) -> dict[str, str]:
-        defaults = {} if is_local(self.spark) else _CLUSTER_SETTINGS
+        defaults = _LARGE_STATE_SETTINGS if self.has_large_state else {}
         return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
 
 

@@ -1,13 +1,18 @@
 """Tables fed by the alert topics, which deliver at least once and repeat alerts after a restart."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
 from airwarden.functions.measures import known
 from airwarden.settings import WINDOW_ALERT_ENDING
+from airwarden.sources.batches import Batch
+from airwarden.sources.files import Scratch
 from airwarden.sources.table import Load, Table
-from airwarden.tables.loading import DeliveryLedger, shard_of
+from airwarden.streaming.jobs import Job, to_sink
+from airwarden.tables.loading import DeliveryLedger
 from airwarden.tables.messages import QUARANTINE_SCHEMA, with_reason
 
 
@@ -15,22 +20,37 @@ class ThresholdAlertLog:
     """One row per temperature or humidity alert, as it was first detected, with how often it was delivered.
 
     Messages of one topic under the same key are the same alert. A message without a key is an alert of its own.
-    Alerts are stored by their tenant's shard and the day they were sent. A batch looks for its keys only in its own
-    tenants' shards, and rewrites only the days there in which an alert was raised again.
+    Alerts are stored by the day they were sent, and only days in which an alert was raised again are rewritten.
     """
 
     _KEY = ("tenant", "metric", "msg_key")
     SCHEMA = (
         "tenant string, metric string, partition_id int, msg_offset bigint, detected_at double, "
-        "incident_timestamp double, measure int, deliveries bigint, msg_key binary, shard_day string"
+        "incident_timestamp double, measure int, deliveries bigint, msg_key binary, sent_date date"
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/alerts", self.SCHEMA, partition_by="shard_day")
+        self.table = Table(spark, f"{folder}/alerts", self.SCHEMA, partition_by="sent_date")
         self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self._ledger = DeliveryLedger(spark, f"{folder}/ledger")
 
-    def apply(self, messages: DataFrame, load: Load) -> None:
+    def job(self, messages: DataFrame, progress: str) -> Job:
+        """The stream's state indexes the days on which each key was sent, so that a batch reads no others."""
+        keyed = messages.where(known("msg_key") & ~F.col("topic").endswith(WINDOW_ALERT_ENDING))
+        sent_days = F.collect_set(clock.utc_date("broker_ts")).alias("days")
+        index = keyed.groupBy(F.xxhash64("topic", "msg_key")).agg(sent_days).select("days")
+
+        def upsert(rows: DataFrame, batch: Batch) -> None:
+            with Scratch() as scratch:
+                both = scratch.materialize(rows)
+                days = self.table.partitions_of(both.select(F.explode("days").alias("sent_date")))
+                self.apply(both.where("days IS NULL").drop("days"), batch, within=days)
+
+        indexed = index.unionByName(messages, allowMissingColumns=True)
+        return to_sink(indexed, upsert, progress, "update").with_large_state()
+
+    def apply(self, messages: DataFrame, load: Load, within: Collection[str] | None = None) -> None:
+        """Earlier deliveries are looked for ``within`` the given days, or else in the whole table."""
         if self._ledger.holds(load):
             return
         reason = (
@@ -40,29 +60,22 @@ class ThresholdAlertLog:
         )
         judged = with_reason(wire.decode_threshold_alerts(messages), reason, "msg_value")
         with self._ledger.first_deliveries(messages, judged, load) as fresh:
-            shard_day = F.concat_ws("_", shard_of("tenant"), "sent_date")
-            valid = fresh.where(F.col("reason").isNull()).withColumns({"deliveries": F.lit(1), "shard_day": shard_day})
-            valid = valid.select(*self.table.schema.names)
-            self.table.upsert(valid, self._KEY, self._first_detections, load, within=self._same_shards(valid))
+            valid = fresh.where(F.col("reason").isNull()).withColumn("deliveries", F.lit(1))
+            self.table.upsert(valid.select(*self.table.schema.names), self._KEY, self._first_detections, load, within)
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("msg_key", "shard_day")
-
-    def _same_shards(self, alerts: DataFrame) -> list[str]:
-        stored = self.table.partitions()
-        shards = {name.split("_")[0] for name in self.table.partitions_of(alerts)} if stored else set()
-        return [name for name in stored if name.split("_")[0] in shards]
+        return self.table.read().drop("msg_key", "sent_date")
 
     def _first_detections(self, deliveries: DataFrame) -> DataFrame:
         def if_keyless(name: str) -> Column:
             return F.when(F.col("msg_key").isNull(), F.col(name)).alias(f"keyless_{name}")
 
-        detection = F.struct("detected_at", "partition_id", "msg_offset", "incident_timestamp", "measure", "shard_day")
+        detection = F.struct("detected_at", "partition_id", "msg_offset", "incident_timestamp", "measure", "sent_date")
         folded = deliveries.groupBy(*self._KEY, if_keyless("partition_id"), if_keyless("msg_offset")).agg(
             F.min(detection).alias("first"), F.sum("deliveries").alias("deliveries")
         )
-        return folded.select("*", "first.*").hint("rebalance", "shard_day")
+        return folded.select("*", "first.*").hint("rebalance", "sent_date")
 
 
 class LatestWindowAlerts:

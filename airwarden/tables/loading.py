@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
@@ -12,13 +12,6 @@ from airwarden.sources.table import Load, Table
 
 POSITION_SCHEMA = "topic string, partition_id int, msg_offset bigint"
 
-_SHARDS = 16
-
-
-def shard_of(*columns: str) -> Column:
-    """A number under which rows that agree on the columns are stored together, and apart from most others."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_SHARDS)).cast("int")
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -33,11 +26,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 class DeliveryLedger:
     """The log positions of all messages seen so far.
 
-    Copies of a message share its broker time, so a batch is compared only with the ledger's days that it touches.
+    Copies of a message share its broker time, so a batch is compared only with the stretch of time that it covers.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, f"{POSITION_SCHEMA}, sent_date date", partition_by="sent_date")
+        schema = f"{POSITION_SCHEMA}, broker_micros bigint, sent_date date"
+        self._table = Table(spark, path, schema, partition_by="sent_date")
 
     def holds(self, load: Load) -> bool:
         return self._table.holds(load)
@@ -46,12 +40,18 @@ class DeliveryLedger:
     def first_deliveries(self, raw: DataFrame, decoded: DataFrame, load: Load) -> Iterator[DataFrame]:
         """The decoded messages not seen before, each once. They are recorded last, so a failed load can be repeated.
 
-        The batch's days are read from the ``raw`` messages, which spares parsing them a second time.
+        The batch's times are read from the ``raw`` messages, which spares parsing them a second time.
         """
-        sent_date = clock.utc_date("broker_ts")
-        dated, fresh = raw.select(sent_date.alias("sent_date")), decoded.withColumn("sent_date", sent_date).distinct()
+        times = {"sent_date": clock.utc_date("broker_ts"), "broker_micros": F.unix_micros("broker_ts")}
+        fresh = decoded.distinct().withColumns(times)
         if not self._table.is_empty():
-            fresh = fresh.join(self._table.read(self._table.partitions_of(dated)), list(POSITION), "left_anti")
+            fresh = fresh.join(self._around(raw.withColumns(times)), list(POSITION), "left_anti")
         with cached(fresh):
             yield fresh
             self._table.append(fresh, load)
+
+    def _around(self, messages: DataFrame) -> DataFrame:
+        """The ledger's days that the messages touch, less the row groups outside their range of times."""
+        days = F.collect_set(F.col("sent_date").cast("string"))
+        days, first, last = messages.agg(days, F.min("broker_micros"), F.max("broker_micros")).first()
+        return self._table.read(days).where(F.col("broker_micros").between(first, last))

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
-from airwarden.operators.joins import broadcast_if_small
 from airwarden.settings import METRICS
+from airwarden.sources.batches import Batch, Journal
 from airwarden.sources.table import Load, Table
-from airwarden.tables.loading import POSITION_SCHEMA, DeliveryLedger, cached, shard_of
+from airwarden.streaming.jobs import Job, compute_only, to_sink
+from airwarden.tables.loading import POSITION_SCHEMA, DeliveryLedger, cached
 
 QUARANTINE_SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, msg_key binary, msg_value binary, reason string"
 
@@ -81,44 +82,38 @@ class DistinctMessages:
     """Messages without producer retries and re-reads. Each partition must arrive in offset order.
 
     Copies have the same topic, partition, key and value, and the one with the least offset is kept. Without a key,
-    only the same offset makes a copy. Copies may be any time apart, so the SHA-256 fingerprints of all kept messages
-    are stored, sharded by topic and partition. A batch scans only its own shards, and sends its fingerprints to them
-    if they are measured as few, so that the history is not shuffled. Earlier payloads are never read again.
+    only the same offset makes a copy. Copies may be any time apart, so the stream's state counts the deliveries under
+    each SHA-256 fingerprint, and a message is new if all of them lie in the present batch. A batch looks up only its
+    own fingerprints, and payloads never enter the state.
     """
 
     SCHEMA = f"{POSITION_SCHEMA}, broker_ts timestamp, msg_key binary, msg_value binary"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, f"{path}/kept", self.SCHEMA)
-        self.seen = Table(spark, f"{path}/seen", "fingerprint binary, shard int", partition_by="shard")
+        self._kept = Journal(spark, path, self.SCHEMA)
 
-    def apply(self, messages: DataFrame, load: Load) -> None:
-        """Fingerprints are recorded last, so a failed load can be repeated."""
-        if self.seen.holds(load):
-            return
-        with cached(self._earliest_copies(messages)) as earliest, cached(self._unseen(earliest)) as fresh:
-            self.table.append(fresh, load)
-            self.seen.append(fresh.select("fingerprint", "shard").hint("rebalance", "shard"), load)
+    def job(self, messages: DataFrame, progress: str) -> Job:
+        content = F.struct("msg_offset", "topic", "partition_id", "broker_ts", "msg_key", "msg_value")
+        deliveries = messages.select(_fingerprint().alias("fingerprint"), content.alias("content"))
+        totals = deliveries.groupBy("fingerprint").agg(F.count("*").alias("so_far"))
+        both = totals.unionByName(deliveries, allowMissingColumns=True)
+        return to_sink(both, self._keep_new, progress, "update").with_large_state()
 
     def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _unseen(self, messages: DataFrame) -> DataFrame:
-        if self.seen.is_empty():
-            return messages
-        history = self.seen.read(self.seen.partitions_of(messages))
-        repeated = history.join(broadcast_if_small(messages.select("fingerprint")), "fingerprint", "left_semi")
-        return messages.join(repeated, "fingerprint", "left_anti")
-
-    @staticmethod
-    def _earliest_copies(messages: DataFrame) -> DataFrame:
-        keyless_offset = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
-        # The lengths keep the parts apart, and a missing part from an empty one.
-        lengths = F.length("msg_key"), F.length("msg_value")
-        header = F.to_json(F.struct("topic", "partition_id", keyless_offset, *lengths))
-        parts = [header.cast("binary"), *(F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value"))]
-        content = F.struct("msg_offset", "topic", "partition_id", "broker_ts", "msg_key", "msg_value")
-        earliest = messages.groupBy(F.unhex(F.sha2(F.concat(*parts), 256)).alias("fingerprint")).agg(
-            F.min(content).alias("earliest")
-        )
-        return earliest.select("earliest.*", "fingerprint").withColumn("shard", shard_of("topic", "partition_id"))
+        return self._kept.read().drop("batch_no")
+
+    def _keep_new(self, rows: DataFrame, batch: Batch) -> None:
+        if self._kept.holds(batch):
+            compute_only(rows)
+            return
+        is_new = (F.count("content") == F.max("so_far")).alias("is_new")
+        copies = rows.groupBy("fingerprint").agg(F.min("content").alias("earliest"), is_new)
+        self._kept.append(copies.where("is_new").select("earliest.*"), batch)
+
+
+def _fingerprint() -> Column:
+    keyless_offset = F.when(F.col("msg_key").isNull(), F.col("msg_offset"))
+    # The lengths keep the parts apart, and a missing part from an empty one.
+    header = F.to_json(F.struct("topic", "partition_id", keyless_offset, F.length("msg_key"), F.length("msg_value")))
+    parts = [header.cast("binary"), *(F.coalesce(name, F.lit(b"")) for name in ("msg_key", "msg_value"))]
+    return F.unhex(F.sha2(F.concat(*parts), 256))

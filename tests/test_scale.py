@@ -14,7 +14,6 @@ from airwarden.plans import alerting, breaches, sensors, tuning, windows
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources import files
-from airwarden.streaming import jobs
 from tests.support import assert_matches_sql, plan_of, rows_of
 
 
@@ -104,8 +103,7 @@ def test_a_scan_reads_only_the_columns_in_use(spark, awkward_archive):
 
 
 @pytest.mark.parametrize("query", [sensors.sensor_bursts_stream, windows.building_windows_final_stream])
-def test_on_a_cluster_stream_state_is_kept_off_the_heap(spark, awkward_archive, tmp_path, monkeypatch, query):
-    monkeypatch.setattr(jobs, "is_local", lambda _: False)
+def test_state_that_grows_with_the_estate_is_kept_off_the_heap(spark, awkward_archive, tmp_path, query):
     assert_matches_sql(query(spark, awkward_archive, str(tmp_path)), awkward_archive, sql_definition(query))
     assert list(tmp_path.rglob("*.changelog"))
 

@@ -4,6 +4,7 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from airwarden.operators.windows import window_means
@@ -12,6 +13,8 @@ from airwarden.plans.catalog import sql_definition
 from airwarden.settings import Windowing
 from airwarden.sources import rule_files
 from airwarden.sources.archive import Archive
+from airwarden.sources.batches import Journal
+from airwarden.sources.channels import FolderChannel
 from airwarden.sources.table import Table
 from airwarden.tables.alert_feeds import LatestWindowAlerts, ThresholdAlertLog
 from airwarden.tables.messages import DistinctMessages, IngestedReadings
@@ -19,9 +22,21 @@ from airwarden.tables.readings import CorrectedReadings, HourlySummaries
 from airwarden.tables.retention import RetainedReadings
 from airwarden.tables.rules import LoadedRules
 from airwarden.tables.window_alerts import AlertHistory, CurrentAlerts
-from tests.support import FOUR_RULES, START_SECONDS, add_files, assert_matches_sql, at, frame, message, reading, rows_of
+from tests.support import (
+    DAY,
+    FOUR_RULES,
+    START_SECONDS,
+    add_files,
+    add_to_topic,
+    assert_matches_sql,
+    at,
+    frame,
+    message,
+    reading,
+    rows_of,
+    stop_after,
+)
 
-DAY = 86400
 SCHEMA = "number int, day date"
 
 
@@ -83,22 +98,41 @@ def test_every_distinct_message_is_stored_or_quarantined(spark, tmp_path, awkwar
 
 
 def test_deduplicating_twice_removes_nothing_more(spark, tmp_path, awkward_archive):
-    once, twice = (DistinctMessages(spark, str(tmp_path / name)) for name in ("once", "twice"))
-    once.apply(Archive(spark, awkward_archive).read("sensor_messages"), 0)
-    twice.apply(once.read(), 0)
-    assert rows_of(twice.read()) == rows_of(once.read())
-
-
-def test_a_batch_is_compared_only_with_the_fingerprints_of_its_own_partitions(spark, tmp_path, monkeypatch):
-    distinct = DistinctMessages(spark, str(tmp_path))
-    distinct.apply(frame(spark, "sensor_messages", [message(0, "{}", partition=number) for number in range(8)]), 0)
-    asked, read = [], distinct.seen.read
-    monkeypatch.setattr(distinct.seen, "read", lambda shards: asked.extend(shards) or read(shards))
-    distinct.apply(frame(spark, "sensor_messages", [message(1, "{}"), message(2, "[]")]), 1)
-    assert len(asked) == 1 < len(distinct.seen.partitions())
+    once = feeds.message_dedup_stream(spark, awkward_archive, str(tmp_path))
+    twice = feeds.message_dedup_stream(spark, awkward_archive, channel=FolderChannel(spark, str(tmp_path / "messages")))
+    assert rows_of(twice) == rows_of(once)
+
+
+def test_a_batch_looks_up_only_its_own_fingerprints_and_survives_a_stop(spark, tmp_path):
+    history = [message(0, "{}", partition=number) for number in range(500)]
+    add_to_topic(tmp_path / "topic", history, [message(0, "{}"), message(1, "{}"), message(2, "[]")])
+    distinct = DistinctMessages(spark, str(tmp_path / "kept"))
+    job = distinct.job(FolderChannel(spark, str(tmp_path / "topic")).stream(1), str(tmp_path / "progress"))
+    with stop_after(Journal, "append"), pytest.raises(StreamingQueryException):
+        job.drain()
+    (state,) = job.drain().lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.numRowsTotal, distinct.read().count()) == (2, 501, 501)
     assert rows_of(distinct.read().where("partition_id = 0"), "msg_offset") == [(0,), (2,)]
 
 
+def test_an_alert_is_looked_for_only_in_the_days_on_which_its_key_was_sent(spark, tmp_path):
+    def alert(offset, key, day):
+        return message(offset, f'{{"timestamp": {day}, "humidity": 90}}', key, "site_humidity_alert", sent=day * DAY)
+
+    def ingest(*alerts):
+        add_to_topic(tmp_path / "alert_messages.parquet", alerts)
+        return feeds.threshold_alerts_ingest(spark, str(tmp_path), str(tmp_path / "work"))
+
+    ingest(alert(0, b"a", 0), alert(1, b"b", 1))
+    # Damaged on purpose for one run, so that reading it would fail.
+    (other_day,) = tmp_path.glob("work/alerts/sent_date=2024-01-02/*/*.parquet")
+    content = other_day.read_bytes()
+    other_day.write_text("not Parquet")
+    ingest(alert(2, b"a", 2), alert(3, b"c", 2))
+    other_day.write_bytes(content)
+    assert rows_of(ingest(), "msg_offset", "deliveries") == [(0, 2), (1, 1), (3, 1)]
+
+
 def stop(*arguments):
     raise InterruptedError
 
