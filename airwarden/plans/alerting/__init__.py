@@ -87,7 +87,7 @@ def alert_withdrawals_publish(
     with replay.messages_of(channel, archive, work, replay.by_quarter_day()) as messages:
         changes.job(messages, f"{work}/progress").drain()
     published = wire.decode_alert_changes(output.read())
-    return published.select("batch_no", "window_start", "metric", "code", "action", "mean_value").distinct()
+    return published.select("batch_no", "window_start", "metric", "code", "action", "mean_value")
 
 
 def untimely_readings_guard(

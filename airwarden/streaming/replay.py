@@ -58,6 +58,7 @@ class _Intake:
 class Replay:
     """A ``with`` block gets the stream, and must work it off.
 
+    Which files have been taken in is part of the job's progress, and is kept with it in ``progress`` under ``work``.
     If the block fails, the next replay in the same ``work`` folder continues with its loads. That one did not write
     them, so it leaves them to housekeeping: see ``leftovers``.
     """
@@ -65,7 +66,7 @@ class Replay:
     def __init__(self, archive: Archive, table: str, work: str, cuts: Cuts, *columns: str) -> None:
         """The stream has the named ``columns``, which may include ``LOAD`` and ``INTAKE``, or else the table's."""
         archive.require_same_file(table, work)
-        rows, root = archive.read(table), Location(archive.spark, work) / "replay"
+        rows, root = archive.read(table), Location(archive.spark, work) / "progress/replay"
         self._spark, self._waiting, self._inbox = archive.spark, root / "waiting", root / "inbox"
         numbered = rows.withColumns({name: F.lit(0).cast("bigint") for name in (LOAD, INTAKE)})
         self._schema = numbered.select(*(columns or rows.columns)).schema

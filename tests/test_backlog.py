@@ -98,4 +98,4 @@ def test_a_channels_own_cap_cuts_a_replay_which_continues_where_it_stopped(spark
     add_to_topic(tmp_path / "topic", *OUT_OF_ORDER[5:])
     delivered = rows_of(feeds.topic_replay_capped(spark, str(tmp_path), **settings), "msg_offset", "batch_no")
     assert delivered == list(enumerate([0, 0, 1, 1, 2, 3, 3]))
-    assert not (tmp_path / "work/replay").exists()
+    assert not (tmp_path / "work/progress/replay").exists()

@@ -76,7 +76,7 @@ def test_loads_of_unequally_many_files_are_the_batches_of_one_query_even_across_
     days = rows_of(journal.read().distinct(), "batch_no", "received_ts")
     assert days == [(number, at(day * DAY)) for number, day in enumerate([0, 1, 9, 10, 2, 3])]
     (leftover,) = replayed.leftovers()
-    assert all(str(file).startswith(leftover) for file in (tmp_path / "work/replay").rglob("*.parquet"))
+    assert all(str(file).startswith(leftover) for file in (tmp_path / "work/progress/replay").rglob("*.parquet"))
 
 
 def test_a_rerun_does_not_open_the_files_that_it_has_had(spark, tmp_path):
@@ -123,4 +123,4 @@ def test_a_query_takes_a_live_stream_and_then_copies_nothing(spark, tmp_path, qu
     data_dir = add_files(tmp_path / "archive", "all", tables)
     on_live = rows_of(query(spark, data_dir, str(tmp_path / "work"), live=Archive(spark, data_dir).stream(source)))
     assert on_live and on_live == rows_of(query(spark, data_dir))
-    assert not (tmp_path / "work/replay").exists()
+    assert not (tmp_path / "work/progress/replay").exists()
