@@ -1,22 +1,20 @@
 """What is normal for each sensor, and which of its values are not. All outlier tests use exact arithmetic."""
 
-import itertools
+import functools
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.functions.measures import known, per_metric
 from airwarden.functions.moments import Moments, exact
+from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import timed_readings, unique_readings
 from airwarden.operators.sequences import Sequences, before
 from airwarden.settings import METRICS
-from airwarden.sources.files import materialize
+from airwarden.sources.files import Scratch, materialize
 
 _SERIES = ["sensor_id", "metric"]
-_JUDGED = "sensor_id bigint, metric string, value int, times bigint, removed_in int"
 
 
 def rolling_anomalies(
@@ -62,79 +60,43 @@ def rolling_anomalies(
 def clipped_baselines(readings: DataFrame, deviations: int = 3) -> DataFrame:
     """Each sensor's mean and spread per metric, after removing outliers again and again until none is left.
 
-    The passes work on a histogram of the values. Nearly all histograms are short and are clipped inside a task; one
-    that is too long for that gets a distributed step per pass.
+    The passes work on a histogram of the values. Each is one aggregation and one join, and a series leaves as soon as
+    neither of its extremes is an outlier, so later passes see little.
     """
     values = per_metric(unique_readings(readings.where(known("sensor_id")), "sensor_id", *METRICS), value=METRICS)
-    histogram = materialize(values.where(known("value")).groupBy(*_SERIES, "value").agg(F.count("*").alias("times")))
-    series = Sequences.of(histogram, _SERIES, ["value"])
-
-    def clip(bundle: pd.DataFrame) -> pd.DataFrame:
-        return _clip_whole(bundle[[*_SERIES, "value", "times"]], deviations)
-
-    judged = series.rows.where(~series.has_cut_key()).groupBy(series.bundle()).applyInPandas(clip, _JUDGED)
-    if series.is_cut:
-        judged = judged.unionByName(_clip_in_steps(histogram.where(series.has_cut_key()), deviations))
-
-    is_kept = F.col("removed_in") == 0
-    kept = Moments(F.col("kept_count"), F.col("total"), F.col("squares"))
-    return (
-        judged.groupBy(*_SERIES)
-        .agg(
-            *_statistics(is_kept),
-            F.sum(F.when(is_kept, 0).otherwise(F.col("times"))).alias("removed_count"),
-            F.max("removed_in").alias("rounds"),
-        )
-        .select(
-            *_SERIES,
-            kept.mean.alias("baseline_mean"),
-            kept.deviation.alias("baseline_sd"),
-            "kept_min",
-            "kept_max",
-            "kept_count",
-            "removed_count",
-            "rounds",
-        )
+    histogram = values.where(known("value")).groupBy(*_SERIES, "value").agg(F.count("*").alias("times"))
+    kept, passes = Moments(F.col("kept_count"), F.col("total"), F.col("squares")), []
+    has_outliers = kept.is_outlier(F.col("kept_min"), deviations) | kept.is_outlier(F.col("kept_max"), deviations)
+    with Scratch() as histograms, Scratch() as summaries:
+        while True:
+            histogram = histograms.advance(histogram)
+            passes.append(summaries.materialize(_statistics(histogram).withColumn("rounds", F.lit(len(passes)))))
+            unsettled = passes[-1].where(has_outliers)
+            if unsettled.isEmpty():
+                break
+            compared = join_lookup(histogram, unsettled, _SERIES, skew_of=histogram)
+            histogram = compared.where(~kept.is_outlier(F.col("value"), deviations)).select(*histogram.columns)
+        last = F.max_by(F.struct(*passes[0].drop(*_SERIES).columns), "rounds").alias("last")
+        series = functools.reduce(DataFrame.union, passes).groupBy(*_SERIES).agg(last, F.max("kept_count").alias("all"))
+        settled = materialize(series.select(*_SERIES, "last.*", "all"))
+    return settled.select(
+        *_SERIES,
+        kept.mean.alias("baseline_mean"),
+        kept.deviation.alias("baseline_sd"),
+        "kept_min",
+        "kept_max",
+        "kept_count",
+        (F.col("all") - F.col("kept_count")).alias("removed_count"),
+        "rounds",
     )
 
 
-def _statistics(is_kept: Column) -> list[Column]:
-    value, times = F.when(is_kept, F.col("value")), F.when(is_kept, F.col("times"))
-    return [
+def _statistics(histogram: DataFrame) -> DataFrame:
+    value, times = F.col("value"), F.col("times")
+    return histogram.groupBy(*_SERIES).agg(
         F.sum(times).alias("kept_count"),
         F.sum(exact(times) * exact(value)).alias("total"),
         F.sum(exact(times) * exact(value.cast("bigint") * value)).alias("squares"),
         F.min(value).alias("kept_min"),
         F.max(value).alias("kept_max"),
-    ]
-
-
-def _clip_whole(histograms: pd.DataFrame, deviations: int) -> pd.DataFrame:
-    """Add ``removed_in``: the pass that removes each value, or 0. Python's integers cannot overflow."""
-    series = histograms.groupby(_SERIES).ngroup().to_numpy()
-    values, times = (histograms[name].to_numpy().astype(object) for name in ("value", "times"))
-    removed_in = np.zeros(len(histograms), dtype=np.int32)
-    active = np.argsort(series, kind="stable")
-    for number in itertools.count(1):
-        if not len(active):
-            return histograms.assign(removed_in=removed_in)
-        _, starts, group = np.unique(series[active], return_index=True, return_inverse=True)
-        value = values[active]
-        count, total, squares = (np.add.reduceat(times[active] * value**power, starts) for power in range(3))
-        limit = deviations**2 * (count * squares - total**2)
-        is_outlier = (count[group] * value - total[group]) ** 2 > limit[group]
-        removed_in[active[is_outlier]] = number
-        active = active[~is_outlier & np.isin(group, group[is_outlier])]
-
-
-def _clip_in_steps(histograms: DataFrame, deviations: int) -> DataFrame:
-    """The same as ``_clip_whole``, with an aggregation and a join for each pass."""
-    is_kept = F.col("removed_in") == 0
-    is_outlier = Moments(F.col("kept_count"), F.col("total"), F.col("squares")).is_outlier(F.col("value"), deviations)
-    judged = histograms.withColumn("removed_in", F.lit(0))
-    for number in itertools.count(1):
-        removed_in = F.when(is_kept & is_outlier, number).otherwise(F.col("removed_in"))
-        compared = judged.join(judged.groupBy(*_SERIES).agg(*_statistics(is_kept)), _SERIES)
-        judged = materialize(compared.withColumn("removed_in", removed_in).select(*judged.columns))
-        if judged.where(F.col("removed_in") == number).isEmpty():
-            return judged
+    )

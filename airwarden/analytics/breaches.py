@@ -17,8 +17,8 @@ from airwarden.sources.files import materialize
 def sustained_breaches(readings: DataFrame, least_readings: int = 3, limits: Limits = STANDARD_LIMITS) -> DataFrame:
     """Spells of consecutive ``hot``, ``dry`` or ``wet`` readings of one sensor, with their peak and recovery."""
     kinds = [breach_kind(metric, limits) for metric in METRICS]
-    values = per_metric(timed_readings(readings, *METRICS), value=METRICS, kind=kinds).drop(*METRICS)
-    series = Sequences.of(values.where(known("value")), ["sensor_id", "metric"], TIME_ORDER, distinct=True)
+    timelines = Sequences.of(timed_readings(readings, *METRICS), ["sensor_id"], TIME_ORDER, distinct=True)
+    series = timelines.split_by("metric", per_metric(timelines.rows, value=METRICS, kind=kinds).where(known("value")))
     is_breach = F.col("kind").isNotNull()
     return runs(series, ["kind"], least_readings, is_breach, lowest=(F.min, "value"), highest=(F.max, "value")).select(
         "kind",

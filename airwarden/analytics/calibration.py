@@ -5,8 +5,6 @@ means are fitted as ``level[hour] + offset[sensor]`` by least squares, with the
 makes the fit unique.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,29 +14,20 @@ from airwarden.operators.sequences import Sequences, overall
 from airwarden.sources.files import Scratch, materialize
 
 _TOLERANCE = 1e-7
-_LEVELS = "building_id bigint, hour bigint, level double"
 _BUILDING_HOUR = ["building_id", "hour"]
 
 
 def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """Offsets and calibrated means, over the hours in which a building has at least two sensors.
 
-    The fit is by conjugate gradients, which need only the rows themselves and no matrix. Buildings that fit a task
-    iterate there, many at once. For larger ones each step is a pass over the cluster.
+    The fit is by conjugate gradients, which need only the hourly means themselves and no matrix. Each step is one pass
+    over those of the buildings that have not converged yet, so no building has to fit a task.
     """
     hours = Sequences.of(materialize(hourly_temperatures(readings, sensors)), ["building_id", "hour"], ["sensor_id"])
     shared = hours.scan(sensors=overall(F.sum, F.lit(1))).where(F.col("sensors") >= 2)
     used = materialize(shared.rows.select("building_id", "hour", "sensor_id", "mean"))
-    buildings = Sequences.of(used, ["building_id"], ["sensor_id"])
-    is_large = buildings.has_cut_key()
-
-    levels = buildings.rows.where(~is_large).groupBy(buildings.bundle()).applyInPandas(_levels_of_whole, _LEVELS)
-    if buildings.is_cut:
-        large = buildings.rows.where(is_large).select(*used.columns)
-        levels = levels.unionByName(_levels_of_large(large))
-
     fitted = (
-        join_lookup(used, materialize(levels), ["building_id", "hour"], skew_of=used)
+        join_lookup(used, _levels(used), _BUILDING_HOUR, skew_of=used)
         .groupBy("sensor_id", "building_id")
         .agg(
             F.count("*").alias("hour_count"),
@@ -49,32 +38,7 @@ def sensor_offsets(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     return fitted.withColumn("calibrated_mean", F.col("raw_mean") - F.col("sensor_offset"))
 
 
-def _levels_of_whole(rows: pd.DataFrame) -> pd.DataFrame:
-    """Conjugate gradients on the offsets of whole buildings.
-
-    The penalty keeps every eigenvalue at 1 or more, so no offset is further from its optimum than the residual's norm.
-    """
-    sensor = rows.groupby("sensor_id").ngroup().to_numpy()
-    hour = rows.groupby(["building_id", "hour"]).ngroup().to_numpy()
-    mean, crowd = rows["mean"].to_numpy(), np.bincount(hour)
-
-    def unexplained(values: np.ndarray) -> np.ndarray:
-        return np.bincount(sensor, values - (np.bincount(hour, values) / crowd)[hour])
-
-    diagonal = 1 + np.bincount(sensor, 1 - 1 / crowd[hour])
-    offsets, residual = np.zeros(len(diagonal)), unexplained(mean)
-    direction = residual / diagonal
-    while np.linalg.norm(residual) > _TOLERANCE:
-        effect = direction + unexplained(direction[sensor])
-        energy = residual @ (residual / diagonal)
-        step = energy / (direction @ effect)
-        offsets, residual = offsets + step * direction, residual - step * effect
-        direction = residual / diagonal + residual @ (residual / diagonal) / energy * direction
-    levels = np.bincount(hour, mean - offsets[sensor]) / crowd
-    return rows[["building_id", "hour"]].assign(level=levels[hour]).drop_duplicates(["building_id", "hour"])
-
-
-def _levels_of_large(rows: DataFrame) -> DataFrame:
+def _levels(rows: DataFrame) -> DataFrame:
     """Conjugate gradients on the hourly levels, with the offsets eliminated. The state is one row per building hour.
 
     The system's matrix is no smaller than the diagonal one of the ``floor`` values, so ``residual^2 / floor`` sums to
@@ -89,8 +53,7 @@ def _levels_of_large(rows: DataFrame) -> DataFrame:
     def total(value: Column) -> Column:
         return F.sum(value).over(Window.partitionBy("building_id"))
 
-    with Scratch() as inputs, Scratch() as states:
-        rows = inputs.materialize(rows)
+    with Scratch() as states:
         sums = rows.withColumns({"load": unexplained("mean"), "damping": damping}).groupBy(*_BUILDING_HOUR)
         state = sums.agg(
             F.sum("load").alias("residual"),
@@ -103,7 +66,7 @@ def _levels_of_large(rows: DataFrame) -> DataFrame:
             if unsolved.isEmpty():
                 return materialize(state.select(*_BUILDING_HOUR, "level"))
             effects = (
-                join_lookup(rows, unsolved.select(*_BUILDING_HOUR, "direction"), _BUILDING_HOUR)
+                join_lookup(rows, unsolved.select(*_BUILDING_HOUR, "direction"), _BUILDING_HOUR, skew_of=rows)
                 .withColumn("effect", unexplained("direction"))
                 .groupBy(*_BUILDING_HOUR)
                 .agg(F.sum("effect").alias("effect"))

@@ -16,8 +16,8 @@ from airwarden.functions import clock
 from airwarden.functions.measures import breaching_measures, known
 from airwarden.operators.graphs import reachable
 from airwarden.operators.readings import timed_readings
-from airwarden.operators.recurrences import STATE, Recurrence, throttled, walk, with_state
-from airwarden.operators.sequences import SLICE, Sequences, after, fits_one_slice
+from airwarden.operators.recurrences import STATE, Recurrence, throttled, with_state
+from airwarden.operators.sequences import SLICE, Sequences, after
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.files import materialize
 
@@ -55,16 +55,11 @@ def _last_notified_before_slices(cut: Sequences, cooldown: int) -> DataFrame:
         return _outcomes(piece, cooldown)
 
     slices = cut.rows.select(*cut.partition, "at").groupBy(*cut.partition)
-    outcomes = materialize(slices.applyInPandas(summarise, _OUTCOMES))
-    if not fits_one_slice(outcomes):
-        return _chain_by_doubling(outcomes, cooldown)
-    last_notified = Recurrence(functools.partial(throttled, cooldown), ["at", "leads_to"], "bigint")
-    walked = walk(outcomes, _SERIES, [SLICE, "at"], last_notified)
-    return walked.groupBy(*cut.partition).agg(F.min_by(STATE, "at").alias(STATE))
+    return _chain_by_doubling(materialize(slices.applyInPandas(summarise, _OUTCOMES)), cooldown)
 
 
 def _chain_by_doubling(outcomes: DataFrame, cooldown: int) -> DataFrame:
-    """For breaches so dense that slices are shorter than a cooldown, and their summaries are no smaller than they are.
+    """Dense breaches make summaries no smaller than their slices, so even these are never walked in one task.
 
     A node is a notification that may be the last of its slice. It links to the one that would then be next.
     """

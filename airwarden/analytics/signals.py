@@ -110,25 +110,23 @@ def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Lim
         return linear(opens, levels, 1 - weight, weight * temperatures, temperatures)
 
     def pass_slice(opens: np.ndarray, levels: np.ndarray, *summary: np.ndarray) -> np.ndarray:
-        first, last, length = summary
+        first, added, length = summary
         remembered = (1 - weight) ** length
-        return linear(opens, levels, remembered, last - remembered * first, last)
+        return linear(opens, levels, remembered, added, remembered * first + added)
 
     previous, temperature = F.col(STATE), F.col("temperature").cast("double")
     smoothed = F.coalesce(previous + weight * (temperature - previous), temperature)
     recurrence = Recurrence(smooth, ["temperature"], "double")
 
     def entry_levels(cut: Sequences) -> DataFrame:
-        summaries = (
-            walk(cut.rows, cut.partition, cut.order, recurrence)
-            .groupBy(*cut.partition)
-            .agg(
-                F.min_by("temperature", cut.place).alias("first"),
-                F.max_by(smoothed, cut.place).alias("last"),
-                F.count("*").alias("length"),
-            )
+        later = F.row_number().over(Window.partitionBy(*cut.partition).orderBy(*map(F.desc, cut.order))) - 1
+        weighted = cut.rows.withColumn("share", weight * F.pow(1 - weight, later) * temperature)
+        summaries = weighted.groupBy(*cut.partition).agg(
+            F.min_by("temperature", cut.place).alias("first"),
+            F.sum("share").alias("added"),
+            F.count("*").alias("length"),
         )
-        across_slices = Recurrence(pass_slice, ["first", "last", "length"], "double")
+        across_slices = Recurrence(pass_slice, ["first", "added", "length"], "double")
         return walk(summaries, cut.keys, [SLICE], across_slices).select(*cut.partition, STATE)
 
     def is_above(level: Column) -> Column:

@@ -61,7 +61,7 @@ def symptoms(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     listed = sensors.select("sensor_id", "building_id")
     placed = materialize(join_lookup(hourly.withColumns(steps), listed, "sensor_id"))
     around = [F.avg(metric).alias(f"{metric}_around") for metric in METRICS]
-    buildings = placed.groupBy("building_id", "hour").agg(*around)
+    buildings = materialize(placed.groupBy("building_id", "hour").agg(*around))
 
     def gap(metric: str) -> Column:
         return F.col(metric) - F.col(f"{metric}_around")

@@ -76,15 +76,24 @@ class Sequences:
     order: tuple[str, ...]
     slice_count: int
     cut_key_hashes: tuple[int, ...]
+    hashed_keys: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> "Sequences":
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        distinct: bool = False,
+        least_slice_rows: int = _LEAST_SLICE_ROWS,
+    ) -> "Sequences":
         """Count and sample the rows to find the cuts, so pass a scan or a materialized frame.
 
         With ``distinct``, rows at the same place are copies, and are dropped in the shuffle that the windows need.
         """
         row_count = rows.count()
-        slice_rows = _slice_rows(rows, row_count)
+        slice_rows = _slice_rows(rows, row_count, least_slice_rows)
         if not keys:
             rows, keys = with_computed(rows, _whole=F.lit(0)), ["_whole"]
         cuts = _find_cuts(rows, keys, order, slice_rows) if row_count > slice_rows else []
@@ -93,7 +102,8 @@ class Sequences:
             # Two cuts at one place mean a slice's worth of copies of one row. Collapse them before any shuffle.
             rows, distinct = rows.dropDuplicates([*keys, *order]), False
         key_hashes = tuple(sorted({key_hash for key_hash, _ in cuts}))
-        sequences = cls(rows, tuple(keys), tuple(order), max(1, math.ceil(row_count / slice_rows)), key_hashes)
+        slice_count = max(1, math.ceil(row_count / slice_rows))
+        sequences = cls(rows, tuple(keys), tuple(order), slice_count, key_hashes, hashed_keys=tuple(keys))
         sequences = sequences.with_rows(_with_slice_number(sequences, places))
         if distinct:
             together = sequences.rows.repartition(*sequences.partition)
@@ -121,7 +131,7 @@ class Sequences:
         """True for the rows of keys that span several slices. Spark applies this filter before any shuffle."""
         if not self.is_cut:
             return F.lit(False)
-        return F.expr(f"{_key_hash(self.keys)} IN ({', '.join(map(str, self.cut_key_hashes))})")
+        return F.expr(f"{_key_hash(self.hashed_keys)} IN ({', '.join(map(str, self.cut_key_hashes))})")
 
     def bundle(self) -> Column:
         """Packs whole slices into groups of about a slice's length, for functions that take a group at a time."""
@@ -130,6 +140,10 @@ class Sequences:
     def with_rows(self, rows: DataFrame) -> "Sequences":
         return replace(self, rows=rows)
 
+    def split_by(self, key: str, rows: DataFrame) -> "Sequences":
+        """Rows derived from these, as separate sequences per further key. The cuts and any shuffle serve them too."""
+        return replace(self, rows=rows, keys=(*self.keys, key))
+
     def where(self, condition: Column) -> "Sequences":
         return self.with_rows(self.rows.where(condition))
 
@@ -172,16 +186,11 @@ def at_quantile(value: str, share: Fraction) -> Column:
     return F.when((scaled_rank >= scaled_target) & (scaled_rank - share.denominator < scaled_target), F.col(value))
 
 
-def fits_one_slice(rows: DataFrame) -> bool:
-    row_count = rows.count()
-    return row_count <= _slice_rows(rows, row_count)
-
-
-def _slice_rows(rows: DataFrame, row_count: int) -> int:
+def _slice_rows(rows: DataFrame, row_count: int, least: int) -> int:
     """Short enough to keep every core busy and to fit a task, long enough to keep the cuts few."""
     spark = rows.sparkSession
     fair_share = min(row_count // (_SLICES_PER_CORE * parallelism(spark)), _PREFERRED_SLICE_ROWS)
-    wanted = tunable(spark, "sliceRows", max(fair_share, _LEAST_SLICE_ROWS))
+    wanted = tunable(spark, "sliceRows", max(fair_share, least))
     return max(wanted, math.ceil(row_count / _MOST_SLICES))
 
 
