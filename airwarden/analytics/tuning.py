@@ -14,7 +14,7 @@ from airwarden.operators.bands import match_bands, match_windows, metric_means,
 from airwarden.operators.joins import join_rules
 from airwarden.operators.readings import unique_readings
 from airwarden.operators.sequences import at_quantile
-from airwarden.operators.windows import building_panes, building_window_means
+from airwarden.operators.windows import building_panes, building_timelines, building_window_means
 from airwarden.settings import BOUNDS, METRICS, STANDARD_WINDOWING, Windowing
 
 CANDIDATE_LIMITS = {"hot": range(35, 46), "dry": range(15, 26), "wet": range(75, 86)}
@@ -151,7 +151,7 @@ def suggest_bounds(
 
     A building has at most one window per slide, so the sort is bounded by the calendar and not by its volume.
     """
-    means = metric_means(building_window_means(readings, sensors, windowing)).where(known("mean_value"))
+    means = metric_means(building_timelines(readings, sensors, windowing)).where(known("mean_value"))
     group = Window.partitionBy("building_id", "metric")
     value = F.col("mean_value")
     ranked = means.select(

@@ -18,7 +18,7 @@ from airwarden.operators.bands import (
 )
 from airwarden.operators.joins import join_lookup, with_every_rule
 from airwarden.operators.readings import timed_readings
-from airwarden.operators.windows import building_window_means, last_window_ended_by, window_means
+from airwarden.operators.windows import building_timelines, building_window_means, last_window_ended_by, window_means
 from airwarden.settings import METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
 
@@ -84,7 +84,7 @@ def alert_episodes(
 ) -> DataFrame:
     """A building's alerting windows for one code, folded into episodes wherever they start at most the gap apart."""
     bands = rule_bands(rules.where(known("code")), "code")
-    alerts = match_windows(building_window_means(readings, sensors, windowing), bands)
+    alerts = match_windows(building_timelines(readings, sensors, windowing), bands)
     timeline = Window.partitionBy("building_id", "code").orderBy("window_start")
     step = clock.micros_between(F.lag("window_start").over(timeline), "window_start")
     opens_episode = F.when(F.col("step") <= gap_seconds * clock.SECOND, 0).otherwise(1)

@@ -64,27 +64,31 @@ def window_starts(windowing: Windowing) -> Column:
 
 
 def building_panes(readings: DataFrame, sensors: DataFrame, length: int) -> DataFrame:
-    """Sums per building and back-to-back period, counting copies once. ``event_ts`` is the period's start.
-
-    However busy a building is, it has one row per period at most. Its panes can therefore share a task, and whatever
-    is then computed per building needs no further shuffle.
-    """
+    """Sums per building and back-to-back period, counting copies once. ``event_ts`` is the period's start."""
     return (
         building_readings(readings, sensors, *METRICS)
         .groupBy("building_id", clock.period_start("event_ts", length).alias("event_ts"))
         .agg(*measure_sums())
-        .repartition("building_id")
     )
 
 
 def building_window_means(
     readings: DataFrame, sensors: DataFrame, windowing: Windowing = STANDARD_WINDOWING
 ) -> DataFrame:
-    """Window means per building, counting copies once."""
+    """Window means per building, counting copies once. A building's windows are spread over all tasks."""
+    return window_means(building_readings(readings, sensors, *METRICS), windowing, ["building_id"])
+
+
+def building_timelines(readings: DataFrame, sensors: DataFrame, windowing: Windowing = STANDARD_WINDOWING) -> DataFrame:
+    """The same means with each building in one task, for work that orders its windows and then needs no shuffle.
+
+    However busy a building is, it has one row per slide at most: about a million for each year.
+    """
     start = F.timestamp_micros(F.col("window_no") * (windowing.slide * clock.SECOND))
     bounds = {"window_start": start, "window_end": clock.shifted(start, windowing.size * clock.SECOND)}
     return (
         building_panes(readings, sensors, windowing.pane * clock.SECOND)
+        .repartition("building_id")
         # Unlike ``F.window``, an explode lets Spark remember that each building's rows are in one task.
         .withColumn("window_no", F.explode(F.sequence(*window_numbers(windowing))))
         .groupBy("building_id", "window_no")
