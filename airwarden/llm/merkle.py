@@ -22,6 +22,7 @@ DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _NO_STEPS = "CAST(array() AS array<struct<before: array<string>, after: array<string>>>)"
 _ROWS, _SOURCES = "rows", "sources"
+_LEAST_SLICE_ROWS = 2_000
 
 
 def leaf_digest(*fields: Column) -> Column:
@@ -212,7 +213,7 @@ def write_manifest(
 
 def _numbered(leaves: DataFrame, order: Sequence[str], payload: str) -> DataFrame:
     """The lowest level of each tree. A large tree is ranked in slices, so it never shares one task."""
-    ranked = Sequences.of(leaves, ["tree"], order).ranked().rows
+    ranked = Sequences.of(leaves, ["tree"], order, least_slice_rows=_LEAST_SLICE_ROWS).ranked().rows
     return ranked.selectExpr("tree", "rank - 1 AS position", "digest", "length AS width", payload)
 
 
