@@ -22,6 +22,7 @@ from airwarden.llm.texts import (
     all_characters,
     chunks,
     code_points,
+    distinct,
     grouped,
     lower_cased,
     per_text,
@@ -32,7 +33,9 @@ from airwarden.sources.files import Scratch, materialize
 Unit = Literal["sentence", "line", "paragraph"]
 
 _NEWLINES_BETWEEN = {"sentence": 1, "line": 1, "paragraph": 2}
-_SENTENCE_ENDS = [ord(mark) for mark in ".!?"]
+_SENTENCE_ENDS = [ord(mark) for mark in ".!?。！？"]
+# Code points of scripts without spaces: Thai and Lao; Chinese and Japanese with their signs; rarer Han; wide signs.
+_UNSPACED = ((0x0E00, 0x0EFF), (0x3001, 0x9FFF), (0x20000, 0x3FFFF), (0xFF01, 0xFF9F))
 _LONGEST_PIECE_WORDS = 15
 _GOLDEN_RATIO = np.uint32(0x9E37_79B1)
 _CUT = "text string, spans array<struct<start: bigint, end: bigint>>"
@@ -53,10 +56,12 @@ def remove_repeats(
     before it: by ``rank`` if given, then by id, nulls last, then by place in the text. A repeated whole line or
     paragraph goes however short it is. Consecutive repeats among the pieces of lines go if they hold ``min_words``
     together, so stock phrases inside a line stay; with 1, every repeat goes. A span gives the characters cut from the
-    original text, counted from 0 and without its end, including the whitespace after the last unit.
+    original text, counted from 0 and without its end. It includes the whitespace after the last unit, but a span that
+    starts inside a line leaves the break that ends the line.
 
     A sentence of over 15 words is cut into pieces at places that its own words decide. Any repeated passage of over 50
-    words is thus found wherever it starts and ends, and loses all but 15 words at either end at least.
+    words is thus found wherever it starts and ends, and loses all but 15 words at either end at least. In scripts
+    without spaces, such as Chinese, two characters count as a word.
 
     Null, empty and untouched texts stay as they are and have no spans. Rows with the same id and text are one document
     and get the same result. Different texts under one id are ranked by their hashes.
@@ -89,7 +94,7 @@ def remove_repeats(
 def _repeats(hashed: DataFrame) -> DataFrame:
     """For each document, the numbers of its digests that have an earlier occurrence.
 
-    ``hashed`` holds the columns that rank a document, ending in its ``id`` and the hash of its ``text``, then ``units``.
+    ``hashed`` has the columns that rank a document, ending in its ``id`` and the hash of its ``text``, then ``units``.
     """
     precedence = hashed.columns[:-1]
     units = hashed.select(*precedence, F.posexplode("units").alias("number", "digest"))
@@ -109,6 +114,25 @@ def _normal_forms() -> np.ndarray:
     return np.where(np.strings.isspace(all_characters()), SPACE, lower_cased())
 
 
+@functools.cache
+def _is_unspaced() -> np.ndarray:
+    table = np.zeros(len(all_characters()), bool)
+    for first, last in _UNSPACED:
+        table[first : last + 1] = True
+    return table
+
+
+def _word_edges(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end. Each character of a script without spaces stands by itself."""
+    in_word = characters != SPACE
+    starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+    beyond = np.flatnonzero(characters >= min(_UNSPACED)[0])
+    lone = beyond[_is_unspaced()[characters[beyond]]]
+    edges = np.append(lone, lone + 1)
+    inside = distinct(edges[in_word[edges - 1] & in_word[edges]])
+    return tuple(np.insert(own, np.searchsorted(own, inside), inside) for own in (starts, ends))
+
+
 def _anchors(characters: np.ndarray, starts: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
     """Of every 15 words in a row that open no unit, the one with the least hash (winnowing; Schleimer et al., 2003).
 
@@ -132,7 +156,7 @@ class _Units:
     text_starts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    word_counts: np.ndarray
+    half_words: np.ndarray
     opens_line: np.ndarray
     owners: np.ndarray
 
@@ -141,8 +165,7 @@ class _Units:
         original, bounds = code_points(texts)
         original, text_starts = np.insert(original, bounds, SPACE), bounds + np.arange(1, len(bounds) + 1)
         characters = _normal_forms()[original]
-        in_word = characters != SPACE
-        starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
+        starts, ends = _word_edges(characters)
 
         newlines = np.bincount(
             np.searchsorted(starts, np.flatnonzero(original == ord("\n"))), minlength=len(starts) + 1
@@ -154,9 +177,10 @@ class _Units:
             is_cut[1:] |= np.isin(characters[ends - 1], _SENTENCE_ENDS)
             is_cut[_anchors(characters, starts, is_cut[:-1])] = True
         cuts = np.flatnonzero(is_cut)
+        half_words = np.diff(running_total(2 - _is_unspaced()[characters[starts]])[cuts])
         starts, ends = starts[cuts[:-1]], ends[cuts[1:] - 1]
         owners = np.searchsorted(text_starts, starts, "right") - 1
-        return cls(characters, text_starts, starts, ends, np.diff(cuts), opens_line[cuts[:-1]], owners)
+        return cls(characters, text_starts, starts, ends, half_words, opens_line[cuts[:-1]], owners)
 
     def digest_lists(self, min_words: int) -> pa.Array:
         """The digests of lines are inverted, so that a line repeats only a line and never a piece of one."""
@@ -177,13 +201,15 @@ class _Units:
         chosen = np.sort(text_firsts[pc.list_parent_indices(repeats).to_numpy()] + repeats.flatten().to_numpy())
         lines = chosen[is_line[chosen]]
         first, last = self._runs(first_units[chosen[~is_line[chosen]]])
-        words = running_total(self.word_counts)
+        words = running_total(self.half_words) / 2
         is_long = words[last + 1] - words[first] >= min_words
         opened = np.bincount(np.append(first[is_long], first_units[lines]), minlength=len(words))
         closed = np.bincount(np.append(last[is_long], last_units[lines]) + 1, minlength=len(words))
         first, last = self._runs(np.flatnonzero(np.cumsum(opened - closed)))
         owners = self.owners[first]
         ends = np.minimum(np.append(self.starts, len(self.characters))[last + 1], self.text_starts[owners + 1] - 1)
+        leaves_break = ~self.opens_line[first] & np.append(self.opens_line, True)[last + 1]
+        ends = np.where(leaves_break, self.ends[last], ends)
         offsets = [self.starts[first] - self.text_starts[owners], ends - self.text_starts[owners]]
         return grouped(owners, pa.StructArray.from_arrays(offsets, ["start", "end"]), len(repeats))
 
@@ -193,7 +219,7 @@ class _Units:
         Beside the units, these are the lines of under ``min_words``. A longer repeated line goes as a run of its units.
         """
         units, bounds = np.arange(len(self.starts)), np.flatnonzero(np.append(self.opens_line, True))
-        is_short = np.diff(running_total(self.word_counts)[bounds]) < min_words
+        is_short = np.diff(running_total(self.half_words)[bounds]) < 2 * min_words
         first, last = np.append(units, bounds[:-1][is_short]), np.append(units, bounds[1:][is_short] - 1)
         order = np.argsort(first, kind="stable")
         return first[order], last[order], order >= len(units)
