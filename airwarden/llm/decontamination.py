@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,7 @@ def find_contamination(
     *,
     window_words: int = 10,
     shard_bytes: int = 8 << 20,
+    shards_per_pass: int = 8,
     id_col: str = "doc_id",
     text_col: str = "text",
     item_col: str = "item_id",
@@ -41,25 +43,36 @@ def find_contamination(
     Null texts have no words, on either side. A repeated item id is listed once. An item without an id hits words but
     is not listed. Rows are judged by their text alone.
 
-    The benchmark is measured and cut into shards of about ``shard_bytes``, which bounds what is broadcast. One shard
-    needs no shuffle; each further one costs a pass over the documents, and their findings are joined on.
+    The benchmark is measured and indexed in shards of about ``shard_bytes``, each of which takes some eight times that
+    in a Python worker. ``shards_per_pass`` of them are searched together, on words that are split once, so set it by
+    the executors' memory. One pass needs no shuffle. The findings of any further ones are joined on, and their shards
+    are released as each ends, which bounds what is broadcast.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("id"), F.col(item_text_col).alias("text"))
     items = items.where(F.col("text").isNotNull()).distinct()
     size = items.agg(F.sum(F.octet_length("text") + F.coalesce(F.octet_length("id"), F.lit(0)) + 1)).first()[0]
     shard_count = max(1, math.ceil((size or 0) / shard_bytes))
 
-    def findings(shard: int) -> Column:
-        table = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(shard_count)) == shard).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_WindowIndex.of(table, window_words))
-        return per_text(lambda texts: index.value.search(texts), _FINDINGS, _CHUNK_BYTES)(F.col(text_col))
+    def indexed(first: int) -> list[Broadcast]:
+        shard = F.pmod(F.xxhash64("id", "text"), F.lit(shard_count))
+        tables = (items.where(shard == number).toArrow() for number in range(shard_count)[first:][:shards_per_pass])
+        return [docs.sparkSession.sparkContext.broadcast(_WindowIndex.of(table, window_words)) for table in tables]
+
+    def findings(shards: list[Broadcast]) -> Column:
+        return per_text(functools.partial(_search, shards), _FINDINGS, _CHUNK_BYTES)(F.col(text_col))
+
+    def further_pass(shards: list[Broadcast]) -> DataFrame:
+        found = materialize(_distinct_hits(docs.select(key.alias("document"), findings(shards).alias("found"))))
+        for shard in shards:
+            shard.destroy()
+        return found
 
     key = document_key(id_col, text_col)
-    rows = packed(docs, document=key, found=findings(0))
+    passes = [further_pass(indexed(first)) for first in range(shards_per_pass, shard_count, shards_per_pass)]
+    rows = packed(docs, document=key, found=findings(indexed(0)))
     spans, names = F.col("found.spans"), F.col("found.items")
-    if shard_count > 1:
-        passes = (docs.select(key.alias("document"), findings(shard).alias("found")) for shard in range(1, shard_count))
-        hits = functools.reduce(DataFrame.union, (materialize(_distinct_hits(found)) for found in passes))
+    if passes:
+        hits = functools.reduce(DataFrame.union, passes)
         more = hits.groupBy("document").agg(
             *(F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "items"))
         )
@@ -72,7 +85,7 @@ def find_contamination(
         n_words=F.col("found.words"),
         n_hit=hit_words,
         hit_spans=spans,
-        item_ids=F.sort_array(names),
+        item_ids=F.sort_array(F.array_distinct(names)),
         contaminated=F.size(spans) > 0,
     )
 
@@ -126,28 +139,34 @@ class _WindowIndex:
         item_of = pc.fill_null(ids.indices, -1).to_numpy()[owners]
         owned, item_numbers = np.divmod(distinct((patterns << 32 | item_of)[item_of >= 0]), 1 << 32)
         item_bounds = running_total(np.bincount(owned, minlength=len(examples)))
-        matcher = Matcher(words.data, starts, ends - starts)
-        return cls(matcher, (end - first)[examples], item_bounds, item_numbers, ids.dictionary)
+        parts = starts, ends - starts, (end - first)[examples], item_bounds, item_numbers
+        starts, lengths, *tables = (part.astype(np.int32) for part in parts)
+        return cls(Matcher(words.data, starts, lengths), *tables, ids.dictionary)
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts, _BY_PUNCTUATION)
+    def search(self, words: Words) -> tuple[np.ndarray, pa.Table]:
+        """The text, first word and end word of each occurrence, and the ``item`` ids that each ``owner`` text holds."""
         positions, patterns = self.matcher.search(words.data)
         first = np.searchsorted(words.spaces, positions)
         owners = np.searchsorted(words.bounds, first, "right") - 1
         in_one_text = first + self.word_counts[patterns] <= words.bounds[owners + 1]
         owners, first, patterns = owners[in_one_text], first[in_one_text], patterns[in_one_text]
         start = first - words.bounds[owners]
-        spans = _covered(owners, start, start + self.word_counts[patterns], len(texts))
-        return pa.StructArray.from_arrays(
-            [words.counts, spans, self._items(owners, patterns, len(texts))], ["words", "spans", "items"]
-        )
+        return np.stack([owners, start, start + self.word_counts[patterns]]), self._items(owners, patterns)
 
-    def _items(self, owners: np.ndarray, patterns: np.ndarray, text_count: int) -> pa.Array:
+    def _items(self, owners: np.ndarray, patterns: np.ndarray) -> pa.Table:
         owners, patterns = np.divmod(distinct(owners << 32 | patterns), 1 << 32)
         counts = self.item_bounds[patterns + 1] - self.item_bounds[patterns]
         items = self.item_numbers[expand(self.item_bounds[patterns], counts)]
         owners, items = np.divmod(distinct(np.repeat(owners, counts) << 32 | items), 1 << 32)
-        return grouped(owners, self.item_ids.take(items), text_count)
+        return pa.table({"owner": owners, "item": self.item_ids.take(items)})
+
+
+def _search(shards: list[Broadcast], texts: pa.Array) -> pa.Array:
+    words = Words.of(texts, _BY_PUNCTUATION)
+    occurrences, held = zip(*(shard.value.search(words) for shard in shards), strict=True)
+    spans, items = _covered(*np.concatenate(occurrences, axis=1), len(texts)), pa.concat_tables(held).sort_by("owner")
+    names = grouped(items["owner"].to_numpy(), items["item"].combine_chunks(), len(texts))
+    return pa.StructArray.from_arrays([words.counts, spans, names], ["words", "spans", "items"])
 
 
 def _covered(owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, text_count: int) -> pa.Array:

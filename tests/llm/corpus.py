@@ -11,7 +11,8 @@ ODD_TEXTS = (None, "", " \t\r\n", "x", "İß 𝒜😀 \x00   end", "long " * 6
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = (
     "row", "document", "score", "salt", "key", "size", "node", "repeats", "cut", "found", "guess", "a.b c",
-    "tree", "position", "digest", "leaf", "proof", "runs", "id", "rank", "offset",
+    "tree", "position", "digest", "leaf", "proof", "runs", "id", "rank", "offset", "epoch", "taken",
+    "removed_spans", "contaminated", "lang_pred",
 )
 
 

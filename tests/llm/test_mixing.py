@@ -65,7 +65,7 @@ def test_mixing_odd_rows(spark):
     for row in mix.allocation().collect():
         taken[row.source, row.target] += row.taken
     assert taken == Counter({("odd", 1.5 * 60_007): 90_010, ("copies", 18): 18, ("mute", 0): 0})
-    assert keeps_clashes(mix.rows())
+    assert keeps_clashes(mix.rows(), "epoch", "taken")
     empty = standard_mix(table(spark, [], DOCUMENTS))
     assert empty.allocation().collect() == empty.rows().collect() == []
     with pytest.raises(ValueError, match="more than 2 sources"):

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from airwarden.llm.decontamination import drop_contaminated, find_contamination
 from airwarden.llm.line_dedup import remove_repeats
 from airwarden.llm.wu_manber import Matcher
+from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, table, with_clashes, words
+from tests.support import plan_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -72,6 +74,28 @@ def test_a_passage_without_any_punctuation_goes_from_the_middle_of_a_sentence(sp
         assert result[n].text.split() in remains
 
 
+def test_a_cut_that_starts_inside_a_line_leaves_the_break_after_it(spark):
+    passage = prose("shared", 30)
+    texts = [passage, f"Own start. {passage}\n\nHeading", f"Other start. {passage} \r\n"]
+    texts.append(f"Title\n{passage}\nLast line")
+    result = cleaned(spark, enumerate(texts))
+    assert [result[n].text for n in (1, 2, 3)] == ["Own start. \n\nHeading", "Other start.  \r\n", "Title\nLast line"]
+
+
+@pytest.mark.parametrize("stop", ["。", ""])
+def test_a_passage_in_a_script_without_spaces_goes_from_inside_a_line(spark, stop):
+    def han(seed, sentences):
+        # Made up from random characters.
+        chance = random.Random(seed)
+        return "".join("".join(chr(chance.randint(0x4E00, 0x5DFF)) for _ in range(20)) + stop for _ in range(sentences))
+
+    texts = [han(n, 3) + han("shared", 20) + han(n + 10, 3) for n in range(2)] + [han(5, 3) + han("shared", 1)]
+    result = cleaned(spark, enumerate(texts))
+    assert (result[0].text, result[2].text) == (texts[0], texts[2])
+    assert result[1].text.startswith(han(1, 3)) and result[1].text.endswith(han(11, 3))
+    assert result[1].removed_chars >= (420 if stop else 400 - 2 * 15)
+
+
 def test_paragraphs_and_a_rank_of_the_callers(spark):
     rows = [(1, "a\nb\n\nc"), (2, "a\n\nA b\n \nd")]
     result = cleaned(spark, rows, unit="paragraph", min_words=1, rank=-F.col("doc_id"))
@@ -83,7 +107,7 @@ def test_repeats_among_odd_rows(spark):
     shared = prose("shared", 30)
     rows = [*enumerate(ODD_TEXTS), (None, shared), (50, shared), (50, shared), (51, f"{shared}\n{shared}")]
     result = remove_repeats(with_clashes(documents(spark, rows)))
-    assert keeps_clashes(result)
+    assert keeps_clashes(result, "removed_spans")
     found = sorted(result.select("doc_id", "text").collect(), key=lambda row: (row.doc_id is None, row.doc_id))
     assert [row.text for row in found] == [*ODD_TEXTS[:5], "long " * 16, ODD_TEXTS[6], shared, shared, "", ""]
     assert remove_repeats(documents(spark, [])).collect() == []
@@ -104,24 +128,8 @@ def test_the_matcher_finds_what_plain_search_finds(letters):
     assert sorted(zip(*Matcher(data, starts, lengths).search(data), strict=True)) == sorted(expected)
 
 
-def plain_findings(text, items):
-    def split(value):
-        return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (value or "").encode().lower())
-
-    own, hit, names = split(text), set(), set()
-    for item_id, item in items:
-        parts = split(item)
-        size = min(10, len(parts))
-        windows = {tuple(parts[start : start + size]) for start in range(len(parts) - size + 1)} - {()}
-        for start in range(len(own) - size + 1):
-            if tuple(own[start : start + size]) in windows:
-                hit.update(range(start, start + size))
-                names.add(item_id)
-    return len(own), len(hit), sorted(str(name) for name in names if name is not None), bool(hit)
-
-
-@pytest.mark.parametrize("shard_bytes", [150, 1 << 20])
-def test_contamination_equals_brute_force(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, per_pass, is_joined", [(100, 2, True), (100, 8, False), (1 << 20, 8, False)])
+def test_contamination_equals_brute_force(spark, shard_bytes, per_pass, is_joined):
     long = words("item", 30)
     items = [(10, " ".join(long)), (9, " ".join(long[15:] + ["x"])), (9, "Short É item"), (2, "x"), (None, "no id")]
     items += [(3, None), (4, "?!"), (2, "x"), (5, "long long")]
@@ -130,11 +138,12 @@ def test_contamination_equals_brute_force(spark, shard_bytes):
     ]
     texts += [f"{prose(1, 400)} {' '.join(long)}", "pre" + " ".join(long[:10]), "short", "É item"]
     docs = with_clashes(documents(spark, [*enumerate(texts), (None, texts[9]), (9, texts[9])]))
-    result = find_contamination(docs, table(spark, items, ITEMS), shard_bytes=shard_bytes)
+    result = find_contamination(docs, table(spark, items, ITEMS), shard_bytes=shard_bytes, shards_per_pass=per_pass)
+    assert ("Join" in plan_of(result)) == is_joined
     rows = result.collect()
-    assert len(rows) == len(texts) + 2 and keeps_clashes(result)
+    assert len(rows) == len(texts) + 2 and keeps_clashes(result, "contaminated")
     for row in rows:
-        assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == plain_findings(row.text, items)
+        assert (row.n_words, row.n_hit, row.item_ids, row.contaminated) == plain.findings(row.text, items)
 
 
 def test_decontamination_with_empty_tables(spark):
