@@ -66,8 +66,8 @@ def near_duplicate_vectors(
         findings = vectors.sparkSession.createDataFrame([], _FINDINGS).limit(0)
         for length, count in classes.groupBy(F.size("vector")).count().where("count > 1").collect():
             alike = classes.where(F.size("vector") == length)
-            sample = alike.orderBy("digest").limit(max(2, sample_values // length)).select("vector").toArrow()
-            quantizer = Quantizer.fit(_units(_matrix(sample["vector"])), count, min_cosine, recall, seed)
+            sample = _sample(alike, count, max(2, sample_values // length))
+            quantizer = Quantizer.fit(_units(sample), count, min_cosine, recall, seed)
             findings = findings.union(_search(alike, quantizer, min_cosine, tile_size, scratch))
         findings = scratch.materialize(findings)
 
@@ -91,6 +91,13 @@ def _is_usable(vector: Column) -> Column:
     return is_finite & F.exists(vector, lambda value: value != 0)
 
 
+def _sample(classes: DataFrame, count: int, size: int) -> np.ndarray:
+    """The vectors with the least digests. Digests are uniform, so a threshold lets only about twice as many travel."""
+    threshold = min((2 * size + 100 << 128) // count, (1 << 128) - 1).to_bytes(16)
+    least = classes.where(F.col("digest") <= F.lit(threshold)).orderBy("digest").limit(size)
+    return _matrix(least.select("vector").toArrow()["vector"])
+
+
 def _search(classes: DataFrame, quantizer: Quantizer, min_cosine: float, tile_size: int, scratch: Scratch) -> DataFrame:
     """Bring each tile of a list's members together with each tile of the vectors that probe the list."""
     shared = classes.sparkSession.sparkContext.broadcast(quantizer)
