@@ -1,9 +1,11 @@
 """From raw documents to a training mix: filter by quality, deduplicate, decontaminate and mix.
 
-Each stage takes the session, what its predecessor kept, and the corpus folder for the tables that it needs besides.
+Each stage takes the session, what its predecessor kept, and the corpus folder for the tables that it needs besides. It
+needs ``doc_id`` and ``text``, and the last one ``source``. Other columns pass through whatever their names and nulls,
+and ``n_chars``, if there is one, follows the text. An empty table stays empty.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.llm.decontamination import drop_contaminated
@@ -11,37 +13,58 @@ from airwarden.llm.line_dedup import remove_repeats
 from airwarden.llm.queries import GOOD_FROM, read_table, standard_mix, standard_quality_model
 from airwarden.llm.rows import packed, unpacked
 from airwarden.llm.simhash import drop_near_duplicates
-from airwarden.sources.files import materialize
+from airwarden.sources.files import Scratch, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts."""
+    """Drop what the quality classifier rejects, which includes null and blank texts.
+
+    A row is judged by its whole text alone, so repeated rows fare alike and a null id does no harm. A score that equals
+    the threshold stays.
+    """
     model = standard_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return unpacked(model.score(packed(docs, text=F.col("text"))).where(F.col("score") >= GOOD_FROM))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates keep one row, with the smallest id. Repeated rows are such a group."""
+    """Of each group of near duplicates keep one row: that with the smallest id, a null id coming last.
+
+    Repeated rows are such a group, and so are all null and blank texts together.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that occurred earlier, and drop the documents of which that leaves nothing."""
+    """Cut out passages that occurred earlier, and drop the documents of which that leaves nothing.
+
+    Earlier means under a smaller id, nulls last, or before in the same text. Texts that were null or blank stay as they
+    are. Repeated rows are one document, so they do not cut each other.
+    """
     cut = remove_repeats(packed(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     is_changed = F.col("removed_chars") > 0
     kept = cut.where(~is_changed | F.col("text").rlike(r"\S"))
-    n_chars = F.when(is_changed, F.length("text")).otherwise(F.col("row.n_chars"))
-    return unpacked(kept, text=F.col("text"), n_chars=n_chars)
+    return unpacked(kept, text=F.col("text"), **_recounted(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop every document that holds ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    A row is judged by its whole text alone, so repeated rows fare alike. Null and blank texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each ``epoch`` in which the standard mix takes a document, with the words ``taken`` of it."""
-    return standard_mix(docs).rows().withColumn("n_chars", F.length("text").cast("long"))
+    """A row for each ``epoch`` in which the standard mix takes a document, with the words ``taken`` of it.
+
+    These two replace columns of their names. Null is a source like any other, repeated rows are taken alike, and null
+    and blank texts go.
+    """
+    return standard_mix(docs).rows().withColumns(_recounted(docs))
+
+
+def _recounted(docs: DataFrame) -> dict[str, Column]:
+    return {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
 
 
 STAGES = [
@@ -54,8 +77,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each one's result as Parquet for the next to read."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to ``documents``. Each result is written as Parquet for the next, and freed after it."""
+    docs, (*filters, (_, last)) = read_table(spark, sf_dir, "documents"), STAGES
+    with Scratch() as scratch:
+        for _, stage in filters:
+            docs = scratch.advance(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
