@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from airwarden.sources.files import materialize
@@ -43,6 +44,15 @@ def test_planted_cases_go_and_clean_documents_stay(spark, corpus_dir):
     )
 
 
+# Of the odd texts 0 to 6, two copies of a clean one without an id, and a clean one: the rows that each stage keeps.
+SURVIVORS = {
+    "near_duplicates": [0, 3, 4, 5, 6, 50, None],
+    "repeated_passages": [0, 1, 2, 3, 4, 5, 6, 50, None, None],
+    "decontamination": [0, 1, 2, 3, 4, 5, 6, 50, None, None],
+    "mixing": [3, 4, 5, 6, 50, None, None],
+}
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
 def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stage):
     rows = [
@@ -50,6 +60,12 @@ def test_a_stage_takes_odd_rows_and_an_empty_table(spark, corpus_dir, name, stag
     ]
     docs = with_clashes(table(spark, rows, DOCUMENTS))
     result = materialize(stage(spark, docs, corpus_dir))
-    assert result.columns == docs.columns + (["epoch", "taken"] if name == "mixing" else [])
-    assert keeps_clashes(result) and not result.where("doc_id = 50").isEmpty()
-    assert stage(spark, table(spark, [], DOCUMENTS), corpus_dir).collect() == []
+    assert result.columns == docs.columns
+    assert keeps_clashes(result, *(["epoch", "taken"] if name == "mixing" else []))
+    once = result.where("epoch = 0") if name == "mixing" else result
+    kept = [row.doc_id for row in once.select("doc_id").orderBy(F.asc_nulls_last("doc_id")).collect()]
+    if name == "quality":
+        assert kept[-3:] == [50, None, None] and not {0, 1, 2} & set(kept)
+    else:
+        assert kept == SURVIVORS[name]
+    assert stage(spark, table(spark, [], DOCUMENTS).drop("n_chars", "lang"), corpus_dir).collect() == []
