@@ -24,7 +24,7 @@ _HIGHEST_CELL_VALUE = 140
 
 _MOST_CUTS = 256
 _SALTS_ON_A_STREAM = 16
-_METRIC_NO = f"int(metric = '{METRICS[1]}')"
+_METRIC_NO = f"int(metric <=> '{METRICS[1]}')"
 
 
 def with_numeric_bounds(rules: DataFrame) -> DataFrame:
