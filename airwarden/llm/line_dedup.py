@@ -24,7 +24,7 @@ from airwarden.llm.texts import (
     code_points,
     distinct,
     grouped,
-    lower_cased,
+    lower_case_characters,
     per_text,
     running_total,
 )
@@ -109,11 +109,6 @@ def _repeats(hashed: DataFrame) -> DataFrame:
     )
 
 
-@functools.cache
-def _normal_forms() -> np.ndarray:
-    return np.where(np.strings.isspace(all_characters()), SPACE, lower_cased())
-
-
 @functools.cache
 def _is_unspaced() -> np.ndarray:
     table = np.zeros(len(all_characters()), bool)
@@ -164,7 +159,7 @@ class _Units:
     def of(cls, texts: pa.Array, unit: Unit) -> "_Units":
         original, bounds = code_points(texts)
         original, text_starts = np.insert(original, bounds, SPACE), bounds + np.arange(1, len(bounds) + 1)
-        characters = _normal_forms()[original]
+        characters = lower_case_characters()[original]
         starts, ends = _word_edges(characters)
 
         newlines = np.bincount(

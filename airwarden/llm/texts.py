@@ -157,15 +157,25 @@ def _lower_case_letters() -> np.ndarray:
     return np.where(np.strings.isalpha(all_characters()), lower_cased(), SPACE)
 
 
-def character_grams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+@functools.cache
+def lower_case_characters() -> np.ndarray:
+    """The lower case of every code point, with a plain space for all whitespace."""
+    return np.where(np.strings.isspace(all_characters()), SPACE, lower_cased())
+
+
+def character_grams(
+    texts: pa.Array, orders: Sequence[int], spanning: int = 0
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The n-grams inside a chunk's lower-cased runs of letters, each run padded with a space on both sides.
 
+    With ``spanning``, digits and signs count as letters, and n-grams up to that order also reach across spaces.
+
     Yields, for one order and a bounded stretch of characters at a time, three aligned arrays: the text that each
-    position belongs to, the hash of the n-gram that starts there, and whether that is an n-gram of one run.
+    position belongs to, the hash of the n-gram that starts there, and whether that n-gram counts.
     """
     characters, bounds = code_points(texts)
-    longest = max(orders)
-    padded = np.insert(_lower_case_letters()[characters], np.append(bounds, [bounds[-1]] * longest), SPACE)
+    longest, forms = max(orders), lower_case_characters() if spanning else _lower_case_letters()
+    padded = np.insert(forms[characters], np.append(bounds, [bounds[-1]] * longest), SPACE)
     text_starts = bounds + np.arange(len(bounds))
     for start in range(0, text_starts[-1], _WINDOW_CHARACTERS):
         size = min(_WINDOW_CHARACTERS, text_starts[-1] - start)
@@ -173,6 +183,7 @@ def character_grams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np
         window = padded[start : start + size + longest].astype(np.uint64)
         is_letter = window != SPACE
         hashes, is_inside = np.zeros(size, np.uint64), is_letter[1 : size + 1]
+        room = text_starts[owners + 1] + 1 - np.arange(start, start + size) if spanning else None
         for order in range(1, longest + 1):
             hashes += window[order - 1 : order - 1 + size]
             hashes *= GOLDEN_RATIO
@@ -181,15 +192,16 @@ def character_grams(texts: pa.Array, orders: Sequence[int]) -> Iterator[tuple[np
             else:
                 is_gram = is_inside = is_inside & is_letter[order - 2 : order - 2 + size]
             if order in orders:
-                yield owners, (hashes >> np.uint64(_OWNER_BITS)).view(np.int64), is_gram
+                grams = (hashes >> np.uint64(_OWNER_BITS)).view(np.int64)
+                yield owners, grams, room >= order if order <= spanning else is_gram
 
 
 def count_grams(
-    texts: pa.Array, orders: Sequence[int], groups: np.ndarray | None = None
+    texts: pa.Array, orders: Sequence[int], groups: np.ndarray | None = None, spanning: int = 0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, n-gram hash and count, sorted by the first two. ``groups`` pools texts under numbers below their count."""
     keys, counts = [], []
-    for owners, grams, is_gram in character_grams(texts, orders):
+    for owners, grams, is_gram in character_grams(texts, orders, spanning):
         labelled = (owners if groups is None else groups[owners]) << _GRAM_BITS | grams
         seen, repeats = np.unique(labelled[is_gram].view(np.uint64), return_counts=True)
         keys.append(seen)

@@ -1,7 +1,8 @@
 """Toxicity scores from a linear classifier on character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
 An n-gram counts as present or absent and texts are not normalised by length, so that one insult in a long text weighs
-as much as in a short one.
+as much as in a short one. Digits and signs are characters like any other, and the shorter n-grams reach across spaces,
+so disguised spellings and word order can be learned.
 """
 
 import functools
@@ -17,13 +18,14 @@ from airwarden.llm.rows import labelled_texts
 from airwarden.llm.texts import GramSet, character_grams, chunks, count_grams, distinct, grouped, owners_of, per_text
 from airwarden.sources.files import Scratch
 
-# The chi-squared value, with one degree of freedom, that chance exceeds once in a thousand times.
-_SIGNIFICANT = 10.83
+# The chi-squared value, with one degree of freedom, that chance exceeds once in ten thousand times.
+_SIGNIFICANT = 15.14
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     orders: Sequence[int]
+    spanning: int
     grams: np.ndarray
     """The sorted hashes of the n-grams that the model knows."""
     weights: np.ndarray
@@ -31,14 +33,15 @@ class ToxicityModel:
     bias: float
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the probability that the whole text is toxic, without a shuffle.
+        """Add ``score``, the probability that the whole text is toxic if both classes are equally likely beforehand.
 
         Null and empty texts have no n-grams and get the score of the bias alone. Equal texts get equal scores.
+        Needs no shuffle.
         """
         known = GramSet(self.grams)
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            owners, features = _present(texts, self.orders, known)
+            owners, features = _present(texts, self.orders, self.spanning, known)
             return pa.array(_sigmoid(self.bias + np.bincount(owners, self.weights[features], len(texts))))
 
         return docs.withColumn("score", per_text(probabilities, "double")(F.make_valid_utf8(text_col)))
@@ -50,8 +53,8 @@ def fit_toxicity(
     label_col: str = "toxic",
     *,
     orders: Sequence[int] = (4, 5, 6, 7, 8),
+    spanning: int = 5,
     max_documents: int = 20_000,
-    max_features: int = 8_192,
     smoothing: float = 8.0,
     penalty: float = 0.3,
     id_col: str = "doc_id",
@@ -59,34 +62,37 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_documents`` labelled documents; see ``labelled_texts``.
 
-    Spark counts every n-gram of these by class. The ``max_features`` whose counts differ most significantly become the
-    features of a logistic regression with the given L2 ``penalty``. With one class or none, every text gets the
-    smoothed share of toxic examples, and that is one half if there are no examples.
+    Spark counts every n-gram of these by class; those of up to ``spanning`` characters reach across spaces. All whose
+    counts differ significantly become the features of a logistic regression with the given L2 ``penalty``. How rare
+    toxic examples are among the labelled ones says little about a text, so the odds of the classes are taken out of the
+    bias. With one class or none, every text gets the smoothed share of toxic examples: one half without any.
     """
     with Scratch() as scratch:
         examples = scratch.materialize(labelled_texts(docs, labels, label_col, max_documents, id_col, text_col))
-        partial = examples.mapInArrow(functools.partial(_count, orders), "gram bigint, toxic bigint, clean bigint")
+        count = functools.partial(_count, orders, spanning)
+        partial = examples.mapInArrow(count, "gram bigint, toxic bigint, clean bigint")
         counts = partial.groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        grams, ratios = _log_count_ratios(scratch.materialize(counts), max_features, smoothing)
+        grams, ratios = _log_count_ratios(scratch.materialize(counts), smoothing)
         known = GramSet(grams)
 
         def feature_lists(texts: pa.Array) -> pa.Array:
-            owners, features = _present(texts, orders, known)
+            owners, features = _present(texts, orders, spanning, known)
             return grouped(owners, pa.array(features, pa.int32()), len(texts))
 
         table = examples.select("label", per_text(feature_lists, "array<int>")("text").alias("features")).toArrow()
     lists = table["features"].combine_chunks()
     rows, features = owners_of(lists.offsets.to_numpy()), lists.flatten().to_numpy()
     coefficients, bias = _logistic_regression(rows, features, ratios, table["label"].to_numpy(), penalty)
-    return ToxicityModel(tuple(orders), grams, coefficients * ratios, bias)
+    even_bias = bias - _log_odds(table["label"].to_numpy()) if len(grams) else bias
+    return ToxicityModel(tuple(orders), spanning, grams, coefficients * ratios, even_bias)
 
 
-def _count(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(orders: Sequence[int], spanning: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts of each chunk every n-gram occurs. Spark, which can spill, adds them up."""
     for batch in batches:
         labels = batch["label"].to_numpy().astype(np.int64)
         for rows, texts in chunks(batch["text"]):
-            owners, grams, _ = count_grams(texts, orders)
+            owners, grams, _ = count_grams(texts, orders, spanning=spanning)
             toxic = labels[rows][owners]
             yield from _summed(pa.table({"gram": grams, "toxic": toxic, "clean": 1 - toxic})).to_batches()
 
@@ -96,7 +102,7 @@ def _summed(counts: pa.Table) -> pa.Table:
     return sums.select(["gram", "toxic_sum", "clean_sum"]).rename_columns(counts.column_names)
 
 
-def _log_count_ratios(counts: DataFrame, max_features: int, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
+def _log_count_ratios(counts: DataFrame, smoothing: float) -> tuple[np.ndarray, np.ndarray]:
     """The sorted n-grams that pass a G-test, and how much likelier each is in toxic than in clean text."""
     toxic_total, clean_total = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic_total or not clean_total:
@@ -111,17 +117,16 @@ def _log_count_ratios(counts: DataFrame, max_features: int, smoothing: float) ->
     tested = counts.select(
         "gram", ratio.alias("ratio"), (surprise(toxic, share) + surprise(clean, 1 - share)).alias("g")
     )
-    chosen = tested.where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "gram").limit(max_features)
-    table = chosen.toArrow().sort_by("gram")
+    table = tested.where(F.col("g") >= _SIGNIFICANT).toArrow().sort_by("gram")
     return table["gram"].to_numpy(), table["ratio"].to_numpy()
 
 
-def _present(texts: pa.Array, orders: Sequence[int], known: GramSet) -> tuple[np.ndarray, np.ndarray]:
+def _present(texts: pa.Array, orders: Sequence[int], spanning: int, known: GramSet) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a text and a known n-gram in it."""
     pairs = []
-    for owners, grams, _ in character_grams(texts, orders):
+    for owners, grams, is_gram in character_grams(texts, orders, spanning):
         positions, features = known.find(grams)
-        pairs.append(distinct(owners[positions] << 32 | features))
+        pairs.append(distinct((owners[positions] << 32 | features)[is_gram[positions]]))
     return np.divmod(distinct(np.concatenate(pairs)), 1 << 32)
 
 
@@ -129,11 +134,15 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+def _log_odds(labels: np.ndarray) -> float:
+    return float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+
+
 def _logistic_regression(
     rows: np.ndarray, features: np.ndarray, scales: np.ndarray, labels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, float]:
     """Coefficients and bias for a sparse matrix that holds ``scales[feature]`` at each pair of a row and a feature."""
-    prior = np.append(np.zeros(len(scales)), np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    prior = np.append(np.zeros(len(scales)), _log_odds(labels))
     penalties = np.append(np.full(len(scales), penalty), 0.01)
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
