@@ -41,6 +41,11 @@ def frozen_bands(rules: DataFrame) -> BandIndex:
     return BandIndex(materialize(rule_bands(rules, "code", "message")))
 
 
+def timed_measures(messages: DataFrame, *columns: str) -> DataFrame:
+    """Only what window means need of raw messages, and the named columns. Spark prunes nothing for a batch sink."""
+    return wire.decode_readings(messages, "event_ts", *METRICS).select(*columns, "event_ts", *METRICS)
+
+
 def message_means(
     messages: DataFrame,
     windowing: Windowing = STANDARD_WINDOWING,

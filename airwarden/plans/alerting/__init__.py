@@ -50,18 +50,20 @@ def backlog_catchup_stream(
     channel: Channel | None = None,
     output: Channel | None = None,
     topic: str = _TOPICS.window_alerts,
-    rules: str | None = None,
+    rules: DataFrame | str | None = None,
     separator: str = ",",
 ) -> DataFrame:
     """Catch the main job up on a backlog in capped batches, losing no reading to a lagging partition or an older file.
 
-    The cap is by default an eighth of the backlog. ``rules`` is the path of a CSV or Parquet file to use in place of
-    the archive's. Each closed window's alerts go to ``output`` once; the result lists all windows.
+    The cap is by default an eighth of the backlog's messages; a folder given as ``channel`` counts it in files.
+    ``rules`` is a table, or the path of a CSV or Parquet file, to use in place of the archive's. Each closed window's
+    alerts go to ``output`` once; the result lists all windows.
     """
     archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "backlog")
-    rule_table = read_rules(spark, rules or archive.path("alert_rules"), separator)
+    if not isinstance(rules, DataFrame):
+        rules = read_rules(spark, rules or archive.path("alert_rules"), separator)
     output = output or FolderChannel(spark, f"{work}/topics")
-    windows = BacklogWindows(f"{work}/windows", rule_table, output, topic)
+    windows = BacklogWindows(f"{work}/windows", rules, output, topic)
     cap = cap or replay.eighth_of(channel.read() if channel else archive.read("sensor_messages"))
     with replay.messages_of(channel, archive, work, replay.at_most(cap), cap) as messages:
         windows.catch_up(messages, f"{work}/progress")

@@ -11,6 +11,7 @@ from airwarden import alerts
 from airwarden.functions import clock
 from airwarden.functions.measures import SUM_COLUMNS, added_up, known, means_of_sums
 from airwarden.operators.bands import match_windows
+from airwarden.operators.windows import window_means
 from airwarden.settings import STANDARD_WINDOWING, Windowing
 from airwarden.sources.channels import Channel, Offsets, offsets_from_json
 from airwarden.sources.files import Location
@@ -51,9 +52,9 @@ class HandedOverWindows:
             offsets = at if isinstance(at, Mapping) else _first_offsets(channel.read(), at)
             self._start_offsets.write_text(json.dumps(offsets))
         if not self.table.holds("backfill"):
-            self._add(channel.read(before=self.start_offsets()), "backfilled", "backfill")
-        live = channel.starting_at(self.start_offsets()).stream(max_per_batch)
-        return to_sink(live, lambda messages, batch: self._add(messages, "streamed", batch), self._progress)
+            self._add(alerts.timed_measures(channel.read(before=self.start_offsets())), "backfilled", "backfill")
+        live = alerts.timed_measures(channel.starting_at(self.start_offsets()).stream(max_per_batch))
+        return to_sink(live, lambda readings, batch: self._add(readings, "streamed", batch), self._progress)
 
     def start_offsets(self) -> Offsets:
         return offsets_from_json(self._start_offsets.read_text())
@@ -62,8 +63,8 @@ class HandedOverWindows:
         windows = self.table.read().withColumns(means_of_sums())
         return windows.select("window_start", *_SIDES, "t_avg", "h_avg", "alert_count")
 
-    def _add(self, messages: DataFrame, side: str, load: Load) -> None:
-        windows = alerts.message_means(messages, self._windowing)
+    def _add(self, readings: DataFrame, side: str, load: Load) -> None:
+        windows = window_means(readings, self._windowing)
         counts = {name: F.col("reading_count") if name == side else F.lit(0) for name in (*_SIDES, "alert_count")}
         dated = windows.withColumns({**counts, "window_date": clock.utc_date("window_start")})
         with cached(dated.select(*self.table.schema.names)) as sums:

@@ -78,7 +78,8 @@ def test_new_progress_cannot_write_to_an_old_output(tmp_path, run, windows):
 def test_replaying_the_changes_leaves_the_alerts_of_a_single_batch(spark, awkward_archive, tmp_path, output):
     archive = Archive(spark, awkward_archive)
     changes = AlertChanges(str(tmp_path / "windows"), archive.read("alert_rules"), output, "alerts", per_rule=True)
-    replay.feed(changes.apply, None, archive, "sensor_messages", str(tmp_path), replay.in_offset_order())
+    with replay.messages_of(None, archive, str(tmp_path), replay.in_offset_order()) as messages:
+        changes.job(messages, str(tmp_path / "progress")).drain()
     assert not wire.decode_alert_changes(output.read()).where("action = 'withdrawn'").isEmpty()
     at_once = alerts.window_alerts(*archive.tables("sensor_messages", "alert_rules")).drop("run_time")
     assert rows_of(standing_alerts(output.read()), *at_once.columns) == rows_of(at_once)
