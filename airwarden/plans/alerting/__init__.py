@@ -38,7 +38,7 @@ def window_alerts_stream(spark: SparkSession, data_dir: str, work: str | None =
     raised = alerts.window_alerts(archive.stream("sensor_messages", work), archive.read("alert_rules"))
     journal = Journal(spark, f"{work}/alerts", raised.schema)
     to_table(raised, journal, f"{work}/progress", "update").drain(flush=False)
-    return journal.read().drop("batch_no")
+    return journal.read()
 
 
 def backlog_catchup_stream(
@@ -120,7 +120,7 @@ def untimely_readings_guard(
 
         guard.job(store_and_publish, f"{work}/progress").drain(flush=False)
     last = F.max_by(F.struct(F.col("reading_count").alias("accepted_count"), "t_avg", "h_avg"), "batch_no")
-    accepted = revisions.read().groupBy("window_start").agg(last.alias("last")).select("window_start", "last.*")
+    accepted = revisions.by_batch().groupBy("window_start").agg(last.alias("last")).select("window_start", "last.*")
     judged = with_alert_count(accepted, rules, ["window_start"])
     windows = guard.missed_per_window().join(judged, "window_start", "full")
     return windows.fillna(0, ["ahead_count", "late_count", "accepted_count", "alert_count"])

@@ -37,7 +37,7 @@ def topic_replay_capped(
         delivered = messages.select(*wire.POSITION, "broker_ts", F.length("msg_value").alias("value_bytes"))
         journal = Journal(spark, f"{work}/delivered", delivered.schema)
         to_table(delivered, journal, f"{work}/progress").drain()
-    return journal.read()
+    return journal.by_batch()
 
 
 def readings_ingest(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:

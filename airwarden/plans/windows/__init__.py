@@ -73,7 +73,7 @@ def window_alerts_resume(
         runs = [live.withColumn("run_no", F.lit((last_run or 0) + 1))]
     for readings in runs:
         to_table(running_means(readings, "run_no"), revisions, f"{work}/progress", "update").drain()
-    counted = with_alert_count(revisions.read(), archive.read("alert_rules"), ["batch_no", "window_start"])
+    counted = with_alert_count(revisions.by_batch(), archive.read("alert_rules"), ["batch_no", "window_start"])
     return counted.select(*revisions.schema.names, "alert_count")
 
 
@@ -102,7 +102,7 @@ def window_revisions_stream(
     batch_date = F.max(clock.utc_date("received_ts")).alias("batch_date")
     with replay.live_or_replayed(live, archive, "readings", work, replay.by_arrival_day()) as readings:
         GuardedWindows(readings, work, also=[batch_date]).job(revisions.append, f"{work}/progress").drain(flush=False)
-    return revisions.read().drop("batch_no")
+    return revisions.read()
 
 
 def building_windows_final_stream(
@@ -140,7 +140,7 @@ def window_alerts_console(
         raised = alerts.window_alerts(messages, archive.read("alert_rules"))
         printed = Journal(spark, f"{work}/printed", raised.schema)
         to_console(raised, f"{work}/progress", "update", printed).drain(flush=False)
-    return printed.read().select("batch_no", "window_start", "t_avg", "h_avg", "code", "message")
+    return printed.by_batch().select("batch_no", "window_start", "t_avg", "h_avg", "code", "message")
 
 
 def window_alerts_handover(

@@ -9,12 +9,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from airwarden.sources.files import Location, read_folder
 
+_NO_STREAM = "named loads"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -23,6 +26,10 @@ class Batch:
     number: int
 
 
+Load = Batch | int | str
+"""What names a write: a stream's batch, or else a number or a name, such as a date, that the caller gives it."""
+
+
 class ProgressMismatch(ValueError):
     """An output and the progress of the stream that would write it do not belong together."""
 
@@ -52,32 +59,43 @@ def draft_in(output: Location) -> Iterator[Location]:
         draft.remove()
 
 
+def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{own.name}` AS {own.dataType.simpleString()}) AS `{own.name}`" for own in schema))
+
+
 class Journal:
-    """A Parquet folder that grows by one subfolder per batch. A rename makes each visible, so there is no log.
+    """A Parquet folder that grows by one subfolder per load. A rename makes each visible, so there is no log.
 
-    Unlike Spark's file sink it takes revisions, and a batch can write several.
+    Unlike Spark's file sink it takes revisions, and a batch can write several. It holds either one stream's batches or
+    named loads.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
 
-    def holds(self, batch: Batch) -> bool:
-        claim(self._root, batch.stream)
-        if self._folder(batch.number + 1).exists():
-            raise ProgressMismatch(self._root)
-        return self._folder(batch.number).exists()
-
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        if not self.holds(batch):
+    def holds(self, load: Load) -> bool:
+        if isinstance(load, Batch):
+            claim(self._root, load.stream)
+            if self._folder(Batch(load.stream, load.number + 1)).exists():
+                raise ProgressMismatch(self._root)
+        else:
+            claim(self._root, _NO_STREAM)
+        return self._folder(load).exists()
+
+    def append(self, rows: DataFrame, load: Load) -> None:
+        if not self.holds(load):
             with draft_in(self._root) as draft:
-                rows.select(*self.schema.names).write.parquet(draft.path)
-                draft.move_to(self._folder(batch.number))
+                conformed(rows, self.schema).write.parquet(draft.path)
+                draft.move_to(self._folder(load))
 
     def read(self) -> DataFrame:
-        """All rows, with their ``batch_no``."""
+        return read_folder(self._root.spark, self._root.path, self.schema).select(*self.schema.names)
+
+    def by_batch(self) -> DataFrame:
+        """A stream's rows, with their ``batch_no``."""
         numbered = StructType(self.schema.fields.copy()).add("batch_no", "long")
         return read_folder(self._root.spark, self._root.path, numbered)
 
-    def _folder(self, number: int) -> Location:
-        return self._root / f"batch_no={number}"
+    def _folder(self, load: Load) -> Location:
+        return self._root / (f"batch_no={load.number}" if isinstance(load, Batch) else f"load={quote(str(load), '')}")

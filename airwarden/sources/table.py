@@ -1,35 +1,34 @@
-"""A Parquet table that changes in atomic, repeatable steps.
+"""A Parquet table whose partitions are replaced in atomic, repeatable steps.
 
-Overwriting partitions in place is neither: a stop in mid-write leaves half a table, and a retry counts a load twice.
-Here every write goes to new folders, and one small commit file then says which folders it adds and which it retires.
-Writes delete nothing, so readers keep a consistent view. A table has one writer at a time.
-
-Rows that are only ever appended need none of this, and go to Spark's file sink or a ``Journal``.
+Overwriting them in place is neither: a stop in mid-write leaves half a table, and a retry counts a load twice. Here a
+write goes to new folders, and one small commit file then lists the folders that make up the table. Writes delete
+nothing, so readers keep a consistent view. A table has one writer at a time. Rows that are only ever appended need none
+of this, and go to Spark's file sink or a ``Journal``.
 """
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import astuple
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airwarden.operators.joins import broadcast_if_small
-from airwarden.sources.batches import Batch, ProgressMismatch
+from airwarden.sources.batches import Batch, Load, ProgressMismatch, conformed
 from airwarden.sources.files import Location
 
 _WRITE_ID = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_SNAPSHOT_EVERY = 100
+_MOST_FOLDERS = 16
 
-Load = Batch | int | str
 Combine = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """``load`` names a write: a stream's batch, or a name such as a date. A load that the table holds is skipped.
+    """A ``load`` that the table already holds is skipped.
 
     Of its stream the table remembers only the last batch. It refuses another stream's batches, and earlier ones.
     ``partitions`` are values of the partition column as text. It must hold dates, numbers or plain words.
@@ -40,23 +39,22 @@ class Table:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._root = Location(spark, path)
-        self._commit_count = 0
-        self._last_batch: Batch | None = None
-        self._named_loads: set[int | str] = set()
-        self._live: set[str] = set()
+        names = (self._root / "_commits").find("*.json")
+        self._next_commit = int(names[-1].removesuffix(".json")) if names else 0
+        self._state = {"folders": [], "last_batch": None, "named_loads": []}
         self._written: set[str] = set()
 
     def holds(self, load: Load | None) -> bool:
-        last = self.last_batch()
         if not isinstance(load, Batch):
-            return load in self._named_loads
+            return load in self._current()["named_loads"]
+        last = self.last_batch()
         if last and (load.stream != last.stream or load.number < last.number):
             raise ProgressMismatch(self._root)
         return load == last
 
     def last_batch(self) -> Batch | None:
-        self._catch_up()
-        return self._last_batch
+        last = self._current()["last_batch"]
+        return Batch(**last) if last else None
 
     def is_empty(self) -> bool:
         return not self._folders(None)
@@ -81,16 +79,14 @@ class Table:
             return
         write_id = uuid.uuid4().hex
         levels = [self.partition_by, _WRITE_ID] if self.partition_by else [_WRITE_ID]
-        typed = [f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`" for field in self.schema]
-        tagged = rows.selectExpr(*typed, f"'{write_id}' AS {_WRITE_ID}")
+        tagged = conformed(rows, self.schema).withColumn(_WRITE_ID, F.lit(write_id))
         tagged.write.mode("append").partitionBy(*levels).parquet(self._root.path)
         added = self._on_disk(write_id)
-        self._commit(load, added, self._folders(partitions))
+        self._commit(load, added, partitions)
         self._written.update(added)
 
-    def clear(self, partitions: Collection[str | None] | None = None) -> None:
-        """Retire the given partitions, or else all rows. The loads that brought them stay applied."""
-        self._commit(None, [], self._folders(partitions))
+    def clear(self, partitions: Collection[str | None]) -> None:
+        self._commit(None, [], partitions)
 
     def merge(self, rows: DataFrame, combine: Combine, load: Load) -> None:
         """Store ``combine`` of the rows and what the table holds. Partitions without new rows stay as they are."""
@@ -121,9 +117,16 @@ class Table:
             touched = self.partitions_of(self.read(within).join(keys, list(key), "left_semi"))
         self.replace(combine(self.read(touched).unionByName(rows)), load, touched)
 
+    def compact(self) -> None:
+        """Rewrite partitions that appends have left in many folders, once the latest write has passed them by."""
+        folders = self._folders(None)
+        growing = {_partition_of(folder) for folder in folders if folder.endswith(folders[-1].split("/")[-1])}
+        scattered = {name for name, count in Counter(map(_partition_of, folders)).items() if count > _MOST_FOLDERS}
+        if finished := scattered - growing:
+            self.replace(self.read(finished), partitions=finished)
+
     def partitions(self) -> set[str | None]:
-        values = {folder.split("/")[0].partition("=")[2] for folder in self._folders(None)}
-        return {None if value == _NULL_PARTITION else value for value in values}
+        return set(map(_partition_of, self._folders(None)))
 
     def partitions_of(self, rows: DataFrame) -> list[str | None]:
         values = rows.select(self.partition_by).distinct().select(F.col(self.partition_by).cast("string"))
@@ -135,49 +138,36 @@ class Table:
 
     def purge(self) -> None:
         """Remove the retired folders that this very object wrote. Those of earlier runs are left to housekeeping."""
-        for folder in self._written - self._live:
+        for folder in self._written.difference(self._folders(None)):
             (self._root / folder).remove()
-        self._written &= self._live
+            self._written.remove(folder)
 
     def _on_disk(self, write_id: str) -> list[str]:
         return self._root.find(f"{'*/' if self.partition_by else ''}{_WRITE_ID}={write_id}")
 
     def _folders(self, partitions: Collection[str | None] | None) -> list[str]:
-        self._catch_up()
-        if partitions is None:
-            return sorted(self._live)
-        wanted = {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-        return sorted(folder for folder in self._live if folder.split("/")[0] in wanted)
-
-    def _next_commit(self) -> Location:
-        return self._root / f"_commits/{self._commit_count:010d}.json"
-
-    def _commit(self, load: Load | None, added: list[str], retired: list[str]) -> None:
-        commit = json.dumps(_step([load], added, retired))
-        self._next_commit().write_text(commit)
-        self._apply(json.loads(commit))
-        if self._commit_count % _SNAPSHOT_EVERY == 0:
-            so_far = _step([self._last_batch, *self._named_loads], sorted(self._live), [])
-            (self._root / f"_snapshots/{self._commit_count:010d}.json").write_text(json.dumps(so_far))
-
-    def _catch_up(self) -> None:
-        """A table is opened from its last snapshot, so only the commits since then are read."""
-        if not self._commit_count and (snapshots := (self._root / "_snapshots").find("*.json")):
-            self._apply(json.loads((self._root / "_snapshots" / snapshots[-1]).read_text()))
-            self._commit_count = int(snapshots[-1].removesuffix(".json"))
-        while (commit := self._next_commit()).exists():
-            self._apply(json.loads(commit.read_text()))
-
-    def _apply(self, step: dict) -> None:
-        self._commit_count += 1
-        self._live = self._live.difference(step["retired"]).union(step["added"])
-        for load in step["loads"]:
-            if isinstance(load, list):
-                self._last_batch = Batch(*load)
-            else:
-                self._named_loads.add(load)
-
-
-def _step(loads: list[Load | None], added: list[str], retired: list[str]) -> dict:
-    plain = [astuple(load) if isinstance(load, Batch) else load for load in loads if load is not None]
-    return {"loads": plain, "added": added, "retired": retired}
+        """In the order in which they were written."""
+        wanted = None if partitions is None else set(partitions)
+        return [folder for folder in self._current()["folders"] if wanted is None or _partition_of(folder) in wanted]
+
+    def _commit_file(self) -> Location:
+        return self._root / f"_commits/{self._next_commit:010d}.json"
+
+    def _current(self) -> dict:
+        while (commit := self._commit_file()).exists():
+            self._state, self._next_commit = json.loads(commit.read_text()), self._next_commit + 1
+        return self._state
+
+    def _commit(self, load: Load | None, added: list[str], replaced: Collection[str | None] | None) -> None:
+        retired = set(self._folders(replaced))
+        state = {**self._state, "folders": [name for name in self._state["folders"] if name not in retired] + added}
+        if isinstance(load, Batch):
+            state["last_batch"] = asdict(load)
+        elif load is not None:
+            state["named_loads"] = [*state["named_loads"], load]
+        self._commit_file().write_text(json.dumps(state))
+
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.split("/")[0].partition("=")[2]
+    return None if value == _NULL_PARTITION else value

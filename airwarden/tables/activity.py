@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airwarden.functions import clock
 from airwarden.functions.measures import breaches_any, known
 from airwarden.settings import STANDARD_LIMITS, Limits
-from airwarden.sources.table import Load, Table
+from airwarden.sources.batches import Journal, Load
 
 # A sketch keeps the 2^14 least hashes: exact up to that many sensors, and within about 1% beyond.
 _SKETCH_BITS = 14
@@ -19,7 +19,7 @@ class SensorActivity:
     SCHEMA = "hour_start timestamp, row_count bigint, active binary, breaching binary"
 
     def __init__(self, spark: SparkSession, path: str, limits: Limits = STANDARD_LIMITS) -> None:
-        self.table = Table(spark, path, self.SCHEMA)
+        self.table = Journal(spark, path, self.SCHEMA)
         self.limits = limits
 
     def apply(self, readings: DataFrame, load: Load) -> None:

@@ -10,8 +10,9 @@ from airwarden.functions.measures import added_up, known, per_metric
 from airwarden.models.features import plausible
 from airwarden.operators.joins import join_lookup
 from airwarden.settings import METRICS
+from airwarden.sources.batches import Journal, Load
 from airwarden.sources.files import Scratch
-from airwarden.sources.table import Load, Table
+from airwarden.sources.table import Table
 from airwarden.tables.loading import POSITION_SCHEMA
 
 _SERIES = ("sensor_id", "metric")
@@ -48,7 +49,7 @@ class AdaptiveLimits:
         half_life_hours: float = 72,
         warm_up_hours: float = 16,
     ) -> None:
-        self.table = Table(spark, f"{folder}/alerts", self.SCHEMA)
+        self.table = Journal(spark, f"{folder}/alerts", self.SCHEMA)
         sums = ", ".join(f"{name} double" for name in _SUMS)
         keys = "sensor_id bigint, metric string, hour bigint, is_open boolean"
         self._learned = Table(spark, f"{folder}/sums", f"{keys}, n bigint, {sums}")

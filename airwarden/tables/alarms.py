@@ -12,7 +12,8 @@ from airwarden.functions.measures import known
 from airwarden.operators.readings import measured_readings
 from airwarden.operators.sequences import Sequences, before
 from airwarden.settings import STANDARD_LIMITS
-from airwarden.sources.table import Load, Table
+from airwarden.sources.batches import Journal, Load
+from airwarden.sources.table import Table
 from airwarden.tables.loading import cached
 
 
@@ -29,7 +30,7 @@ class OverheatingAlarms:
     ) -> None:
         if clear_at > raise_above:
             raise ValueError("an alarm cannot clear above the temperature that raises it")
-        self.table = Table(spark, f"{folder}/transitions", self.SCHEMA)
+        self.table = Journal(spark, f"{folder}/transitions", self.SCHEMA)
         self._state = Table(spark, f"{folder}/state", "sensor_id bigint, event_ts timestamp, transitions bigint")
         self.raise_above = raise_above
         self.clear_at = clear_at

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from airwarden.functions import clock, wire
 from airwarden.functions.measures import known
 from airwarden.settings import WINDOW_ALERT_ENDING
-from airwarden.sources.batches import Batch
+from airwarden.sources.batches import Batch, Journal, Load
 from airwarden.sources.files import Scratch
-from airwarden.sources.table import Load, Table
+from airwarden.sources.table import Table
 from airwarden.streaming.jobs import Job, to_sink
 from airwarden.tables.loading import DeliveryLedger
 from airwarden.tables.messages import QUARANTINE_SCHEMA, with_reason
@@ -31,7 +31,7 @@ class ThresholdAlertLog:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, f"{folder}/alerts", self.SCHEMA, partition_by="sent_date")
-        self.quarantine = Table(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = Journal(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
         self._ledger = DeliveryLedger(spark, f"{folder}/ledger")
 
     def job(self, messages: DataFrame, progress: str) -> Job:

@@ -13,9 +13,10 @@ from airwarden.functions.measures import SUM_COLUMNS, added_up, known, means_of_
 from airwarden.operators.bands import match_windows
 from airwarden.operators.windows import window_means
 from airwarden.settings import STANDARD_WINDOWING, Windowing
+from airwarden.sources.batches import Load
 from airwarden.sources.channels import Channel, Offsets, offsets_from_json
 from airwarden.sources.files import Location
-from airwarden.sources.table import Load, Table
+from airwarden.sources.table import Table
 from airwarden.streaming.jobs import Job, to_sink
 from airwarden.tables.loading import cached
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from airwarden.functions import clock
 from airwarden.functions.wire import POSITION
-from airwarden.sources.table import Load, Table
+from airwarden.sources.batches import Load
+from airwarden.sources.table import Table
 
 POSITION_SCHEMA = "topic string, partition_id int, msg_offset bigint"
 
@@ -49,6 +50,7 @@ class DeliveryLedger:
         with cached(fresh):
             yield fresh
             self._table.append(fresh, load)
+        self._table.compact()
 
     def _around(self, messages: DataFrame) -> DataFrame:
         """The ledger's days that the messages touch, less the row groups outside their range of times."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airwarden.functions import clock, wire
 from airwarden.settings import METRICS
-from airwarden.sources.batches import Batch, Journal
-from airwarden.sources.table import Load, Table
+from airwarden.sources.batches import Batch, Journal, Load
+from airwarden.sources.table import Table
 from airwarden.streaming.jobs import Job, compute_only, to_sink
 from airwarden.tables.loading import POSITION_SCHEMA, DeliveryLedger, cached
 
@@ -49,6 +49,7 @@ class IngestedReadings:
             usable = fresh.where(F.col("reason").isNull()).withColumn("time_source", F.lit("seconds"))
             self.table.append(self._as_stored(usable, recovered=False), load)
             self.quarantine.append(fresh.where(F.col("reason").isNotNull()), load)
+        self.table.compact()
 
     def redrive(self) -> None:
         """Move quarantined messages that still hold a measure into the table; the others keep their reason.
@@ -100,7 +101,7 @@ class DistinctMessages:
         return to_sink(both, self._keep_new, progress, "update").with_large_state()
 
     def read(self) -> DataFrame:
-        return self._kept.read().drop("batch_no")
+        return self._kept.read()
 
     def _keep_new(self, rows: DataFrame, batch: Batch) -> None:
         if self._kept.holds(batch):

@@ -8,7 +8,8 @@ from airwarden.functions.measures import SUM_COLUMNS, added_up, breaches_any, me
 from airwarden.operators.readings import timed_readings
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.archive import SCHEMAS
-from airwarden.sources.table import Load, Table
+from airwarden.sources.batches import Journal, Load
+from airwarden.sources.table import Table
 
 
 class CorrectedReadings:
@@ -22,7 +23,7 @@ class CorrectedReadings:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = Table(spark, f"{folder}/readings", self.SCHEMA, partition_by="event_date")
-        self.quarantine = Table(spark, f"{folder}/quarantine", f"{SCHEMAS['readings']}, reason string")
+        self.quarantine = Journal(spark, f"{folder}/quarantine", f"{SCHEMAS['readings']}, reason string")
 
     def apply(self, readings: DataFrame, load: Load) -> None:
         """Copies of a reading must come in the same load, as they do when loads are cut by arrival time."""

@@ -9,7 +9,8 @@ from airwarden.functions import clock
 from airwarden.functions.measures import SUM_COLUMNS, added_up, breaches_any, means_of_sums
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.archive import SCHEMAS
-from airwarden.sources.table import Load, Table
+from airwarden.sources.batches import Load
+from airwarden.sources.table import Table
 from airwarden.tables.loading import cached
 
 

@@ -13,9 +13,10 @@ from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import in_buildings, unique_readings
 from airwarden.settings import BOUNDS, METRICS
 from airwarden.sources.archive import SCHEMAS
+from airwarden.sources.batches import Journal, Load
 from airwarden.sources.files import Scratch
 from airwarden.sources.rule_files import check_rule_lines
-from airwarden.sources.table import Load, Table
+from airwarden.sources.table import Table
 from airwarden.tables.loading import cached
 
 
@@ -28,8 +29,8 @@ class LoadedRules:
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = Table(spark, f"{folder}/rules", self.SCHEMA)
-        self.quarantine = Table(spark, f"{folder}/quarantine", "file_name string, line string, reason string")
+        self.table = Journal(spark, f"{folder}/rules", self.SCHEMA)
+        self.quarantine = Journal(spark, f"{folder}/quarantine", "file_name string, line string, reason string")
 
     def apply(self, lines: DataFrame, load: Load) -> None:
         with cached(check_rule_lines(lines)) as checked:
@@ -66,7 +67,7 @@ class RuleMatches:
     )
 
     def __init__(self, path: str, sensors: DataFrame, read_changes: Callable[[], DataFrame]) -> None:
-        self.table = Table(sensors.sparkSession, path, self.SCHEMA, partition_by="batch_date")
+        self.table = Journal(sensors.sparkSession, path, self.SCHEMA)
         self._sensors = sensors
         self._read_changes = read_changes
 
@@ -76,7 +77,7 @@ class RuleMatches:
             return
         dated = readings.withColumn("batch_date", clock.utc_date("received_ts"))
         changes = self._read_changes()
-        matches = self.table.read(partitions=[])
+        matches = readings.sparkSession.createDataFrame([], self.table.schema).limit(0)
         with Scratch() as scratch:
             for (day,) in dated.select("batch_date").distinct().collect():
                 bands = scratch.materialize(_bands_at_midnight(changes, day))

@@ -10,8 +10,9 @@ from airwarden.functions.measures import known
 from airwarden.operators.bands import BandIndex, match_windows, rule_bands
 from airwarden.operators.windows import window_means
 from airwarden.settings import STANDARD_WINDOWING, Windowing
+from airwarden.sources.batches import Load
 from airwarden.sources.files import materialize
-from airwarden.sources.table import Load, Table
+from airwarden.sources.table import Table
 from airwarden.streaming.jobs import Job, compute_only, to_sink
 from airwarden.tables.loading import cached
 

@@ -63,10 +63,10 @@ def test_a_thousand_late_readings_are_stored_as_a_thousand_and_state_stays_small
     _, windows = queries = start(system, spark)
     catch_up(*queries)
     guard = system.guard("live")
-    stored = rows_of(guard.set_aside.read(), "msg_offset", "reason", "batch_no")
+    stored = rows_of(guard.set_aside.by_batch(), "msg_offset", "reason", "batch_no")
     assert stored == [(2 + n, "late", 2) for n in range(1_000)]
     assert rows_of(guard.missed_per_window()) == [(at(-30), 0, 1_000), (at(0), 0, 1_000)]
-    assert rows_of(guard.counts.read().where("batch_no = 2")) == [(1_000, 0, 1_000, 1_000, 2)]
+    assert rows_of(guard.counts.by_batch().where("batch_no = 2")) == [(1_000, 0, 1_000, 1_000, 2)]
     assert [state.numRowsTotal for state in windows.lastProgress.stateOperators] == [2]
 
 

@@ -1,7 +1,5 @@
 """Outputs belong to one stream's progress, and a replay reads only new files and keeps no copy."""
 
-import json
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,8 +12,9 @@ from airwarden.sources.batches import Batch, Journal, ProgressMismatch
 from airwarden.sources.channels import FolderChannel
 from airwarden.streaming import replay
 from airwarden.streaming.jobs import to_channel, to_folder, to_table
+from airwarden.tables.messages import IngestedReadings
 from airwarden.tables.retention import RetainedReadings
-from tests.support import DAY, FOUR_RULES, add_files, add_to_topic, at, reading, rows_of, sent, stop_after
+from tests.support import DAY, FOUR_RULES, add_files, add_to_topic, at, frame, reading, rows_of, sent, stop_after
 
 SINKS = {
     "table": lambda rows, path, progress: to_table(rows, table.Table(rows.sparkSession, path, rows.schema), progress),
@@ -49,12 +48,29 @@ def test_only_the_last_batch_may_come_again(spark, tmp_path, kind):
         output.append(spark.range(1), Batch("stream", 0))
 
 
-def test_what_a_table_remembers_does_not_grow_with_its_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "_SNAPSHOT_EVERY", 2)
+def test_what_a_table_remembers_does_not_grow_with_its_batches(spark, tmp_path):
     for number in range(4):
         table.Table(spark, str(tmp_path), "id bigint").replace(spark.range(1), Batch("stream", number))
-    snapshot = json.loads(max(tmp_path.glob("_snapshots/*.json")).read_text())
-    assert (snapshot["loads"], len(snapshot["added"]), snapshot["retired"]) == ([["stream", 3]], 1, [])
+    first, *later = (commit.stat().st_size for commit in tmp_path.glob("_commits/*.json"))
+    assert later == [first] * 3
+
+
+def test_a_journal_takes_named_loads_once_and_then_no_stream(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path), "id int")
+    for load in (0, "2024/01/01 10:00", 0):
+        journal.append(spark.range(1), load)
+    assert rows_of(journal.read()) == [(0,), (0,)]
+    with pytest.raises(ProgressMismatch):
+        journal.append(spark.range(1), Batch("stream", 0))
+
+
+def test_a_day_that_appends_have_scattered_is_compacted_once_they_have_moved_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table, "_MOST_FOLDERS", 1)
+    ingested, retired = IngestedReadings(spark, str(tmp_path)), []
+    for number, seconds in enumerate([0, 1, DAY, 1]):
+        ingested.apply(frame(spark, "sensor_messages", [sent(seconds, seconds)]), Batch("stream", number))
+        retired.append(len(ingested.table.retired_folders()))
+    assert retired == [0, 0, 2, 2] and rows_of(ingested.read(), "msg_offset") == [(0,), (1,), (DAY,)]
 
 
 def test_loads_of_unequally_many_files_are_the_batches_of_one_query_even_across_a_stop(spark, tmp_path):
@@ -73,7 +89,7 @@ def test_loads_of_unequally_many_files_are_the_batches_of_one_query_even_across_
     with replayed as readings:
         query = to_table(readings, journal, f"{work}/progress").drain()
     assert [batch.numInputRows for batch in query.recentProgress] == [1, 3, 1, 2, 4, 4]
-    days = rows_of(journal.read().distinct(), "batch_no", "received_ts")
+    days = rows_of(journal.by_batch().distinct(), "batch_no", "received_ts")
     assert days == [(number, at(day * DAY)) for number, day in enumerate([0, 1, 9, 10, 2, 3])]
     (leftover,) = replayed.leftovers()
     assert all(str(file).startswith(leftover) for file in (tmp_path / "work/progress/replay").rglob("*.parquet"))

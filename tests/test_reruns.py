@@ -150,12 +150,12 @@ def test_a_line_of_spaces_is_quarantined_and_a_forged_end_mark_is_rejected(spark
     ) == [(None,)]
 
 
-def test_a_table_opens_from_its_last_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(table, "_SNAPSHOT_EVERY", 2)
+def test_a_table_opens_from_its_last_commit(spark, tmp_path):
     for load in range(3):
         table.Table(spark, str(tmp_path), "id bigint").append(spark.range(load, load + 1), load)
-    # Damaged on purpose: only the commit after the snapshot may be read.
-    (tmp_path / "_commits" / "0000000000.json").write_text("")
+    # Damaged on purpose: only the last commit may be read.
+    for commit in sorted(tmp_path.glob("_commits/*.json"))[:-1]:
+        commit.write_text("")
     reopened = table.Table(spark, str(tmp_path), "id bigint")
     assert rows_of(reopened.read()) == [(0,), (1,), (2,)] and reopened.holds(0)
 
