@@ -21,7 +21,7 @@ from airwarden.llm.quality import QualityModel, fit_quality
 from airwarden.llm.simhash import near_duplicate_groups
 from airwarden.llm.token_pieces import token_pieces
 from airwarden.llm.toxicity import fit_toxicity
-from airwarden.sources.files import scratch_folder
+from airwarden.sources.files import Location, scratch_folder
 
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
@@ -114,6 +114,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     damaged = warc.normalise(manifest, archive, warc.find_revisits(manifest)).dropna(subset="error").first()
     if damaged:
         raise OSError(f"{damaged.path} is damaged: {damaged.error}")
+    Location(spark, streams).remove()
     records = warc.read_records(warc.read_index(spark, archive), payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
 
