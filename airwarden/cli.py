@@ -17,7 +17,9 @@ from airwarden.plans.catalog import all_queries, is_resumable
 from airwarden.session import build_session
 from airwarden.settings import STANDARD_LIMITS, STANDARD_WINDOWING, Limits, TopicNames, Windowing
 from airwarden.sources.archive import SCHEMAS, stream_parquet
+from airwarden.sources.batches import ProgressMismatch
 from airwarden.sources.channels import Broker, Offsets, offsets_from_json
+from airwarden.sources.files import Location
 from airwarden.sources.rule_files import read_rules
 from airwarden.streaming.jobs import DEFAULT_INTERVAL, print_rows, stopping
 from airwarden.streaming.system import AlertSystem
@@ -35,8 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command is None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
-    else:
+        return
+    try:
         options.command(SparkSession.getActiveSession() or build_session(), options)
+    except ProgressMismatch as mismatch:
+        raise SystemExit(str(mismatch)) from mismatch
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -141,6 +146,8 @@ def _in_folder(spark: SparkSession, topics: TopicNames, options: argparse.Namesp
         refused.append("these --starting-offsets")
     if refused:
         raise SystemExit(f"a folder cannot honour {', '.join(refused)}")
+    if options.captured and not Location(spark, options.captured).exists():
+        raise SystemExit(f"{options.captured} does not exist")
     system = AlertSystem.in_folder(spark, options.output, topics, options.progress)
     return system.reading(path=options.captured, start=start) if options.captured else system
 
@@ -152,12 +159,21 @@ def _given(options: argparse.Namespace, *names: str) -> dict[str, str | int]:
 def _start(text: str) -> str | Offsets:
     if text in ("earliest", "latest"):
         return text
-    offsets = offsets_from_json(text)
+    try:
+        offsets = offsets_from_json(text)
+    except (AttributeError, TypeError, ValueError) as error:
+        raise argparse.ArgumentTypeError('expected earliest, latest or {"topic": {"0": 120}}') from error
     if any(offset < 0 for own in offsets.values() for offset in own.values()):
         raise argparse.ArgumentTypeError("offsets cannot be negative; leave a partition out to read all of it")
     return offsets
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("expected a whole number from 1")
+    return int(text)
+
+
 def _instant(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time.replace(tzinfo=time.tzinfo or UTC)
@@ -220,7 +236,7 @@ def _system_options() -> argparse.ArgumentParser:
     options.add_argument("--prefix", required=True, help="the start of all four topic names")
     options.add_argument("--window-topic", help="another name for the topic of window alerts")
     options.add_argument("--progress", required=True, help="a shared folder in which the jobs save their progress")
-    options.add_argument("--max-per-batch", type=int, help="at most this many offsets, or files, in one batch")
+    options.add_argument("--max-per-batch", type=_count, help="at most this many offsets, or files, in one batch")
 
     topics = options.add_mutually_exclusive_group(required=True)
     topics.add_argument("--servers", help="Kafka servers, separated by commas")
@@ -231,8 +247,8 @@ def _system_options() -> argparse.ArgumentParser:
     options.add_argument("--username", help=f"the password is read from {PASSWORD_VARIABLE}")
     options.add_argument("--connector", help="the name of Spark's data source for the broker (default: kafka)")
     options.add_argument("--starting-offsets", type=_start, help="for a first run: earliest, latest or JSON offsets")
-    options.add_argument("--partitions", type=int, help="how many the readings topic has; needed to seek to offsets")
-    options.add_argument("--min-partitions", type=int, help="read the broker's partitions in at least this many tasks")
+    options.add_argument("--partitions", type=_count, help="how many the readings topic has; needed to seek to offsets")
+    options.add_argument("--min-partitions", type=_count, help="read the topic in at least this many tasks")
 
     options.add_argument("--fractional", action="store_true", help="let measures such as 40.5 raise threshold alerts")
     options.add_argument("--hot", type=float, default=STANDARD_LIMITS.hot, help="alert above this temperature")

@@ -47,6 +47,8 @@ def claim(output: Location, stream: str | None) -> None:
             raise ProgressMismatch(output)
     elif stream:
         mark.write_text(stream)
+    elif output.find("_spark_metadata/*"):
+        raise ProgressMismatch(output)
 
 
 @contextmanager

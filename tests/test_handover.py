@@ -91,6 +91,13 @@ def test_a_folder_refuses_the_flags_that_it_cannot_honour(options, tmp_path, fla
         cli.main(["run", *options, "--output", f"{tmp_path}/topics", *flag.split()])
 
 
+@pytest.mark.parametrize("flag", ["--starting-offsets [1]", "--max-per-batch 0", "--captured {folder}/misspelt"])
+def test_a_malformed_flag_ends_the_command_before_anything_is_written(options, tmp_path, flag):
+    with pytest.raises(SystemExit):
+        cli.main(["run", *options, "--output", f"{tmp_path}/topics", *flag.format(folder=tmp_path).split()])
+    assert not any(path.is_dir() for path in tmp_path.iterdir())
+
+
 def test_messages_without_offsets_cannot_be_cut(spark, tmp_path):
     channel = FolderChannel(spark, str(tmp_path))
     channel.write(frame(spark, "sensor_messages", PARTITIONS[0]))
