@@ -43,7 +43,7 @@ def find_contamination(
     Null texts have no words, on either side. A repeated item id is listed once. An item without an id hits words but
     is not listed. Rows are judged by their text alone.
 
-    The benchmark is measured and indexed in shards of about ``shard_bytes``, each of which takes some eight times that
+    The benchmark is measured and indexed in shards of about ``shard_bytes``, each of which takes about four times that
     in a Python worker. ``shards_per_pass`` of them are searched together, on words that are split once, so set it by
     the executors' memory. One pass needs no shuffle. The findings of any further ones are joined on, and their shards
     are released as each ends, which bounds what is broadcast.

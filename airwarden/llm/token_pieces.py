@@ -54,8 +54,9 @@ def token_pieces(
 ) -> DataFrame:
     """Replace each text by rows of ``piece`` (from 0), ``start``, ``length`` and ``ids``, as little-endian uint32.
 
-    A document is its text's ids, without special tokens, and then ``end_id``. Only one of over ``max_tokens`` is cut,
-    into full pieces and a rest. A null or blank text is the end id alone, and repeated rows give repeated pieces.
+    A document is its text's ids and then ``end_id``. No special token is added, but one that the text spells out gets
+    its id. Only a document of over ``max_tokens`` is cut, into full pieces and a rest. A null or blank text is the end
+    id alone, and repeated rows give repeated pieces.
 
     ``tokenizer_file`` is in the format of the ``tokenizers`` library. It is read on the driver, from the folder
     ``TOKENIZER_DIR`` if it is relative. If its definition shows that it works word by word, each distinct word is
