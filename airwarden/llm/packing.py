@@ -5,11 +5,13 @@ a bracket and a piece closes one, and matching the brackets gives each piece its
 piece of an earlier rank has taken. A bracket's depth is a prefix sum, which ranges of the order compute side by side,
 and partners are neighbours at one depth. Then the gaps shrink and the next step begins.
 
-A gap that would hold the longest waiting piece several times takes that many pieces in one step, which keeps the steps
-few. A sequence is opened only when counting proves that the present gaps cannot do.
+Only pieces over half as long as the longest take part in a step, so that short ones do not spoil gaps that longer ones
+will need. A gap that would hold the longest several times takes that many at once. The steps thus grow with the
+logarithm of the capacity. A sequence is opened only when counting proves that the present gaps cannot do.
 """
 
 import functools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,14 +43,14 @@ def pack_best_fit(pieces: DataFrame, capacity: int = 4096, *, length_col: str =
     state = rows.where("size > 0").select("id", "size", F.lit(False).alias("is_gap"))
     placed, opened = [spark.range(0).selectExpr("id", "id AS sequence_id", "id AS offset")], 0
     with Scratch() as scratch:
-        while (census := _Census.of(state, capacity)).pieces.any():
+        while (waiting := _Census.of(state, capacity)).pieces.any():
+            census = waiting.upper_half()
             needed = census.sequences_needed()
             empty = spark.range(opened, opened + needed).selectExpr("id", f"{capacity}L AS size", "true AS is_gap")
-            brackets = _with_depths(_in_ranges(state.union(empty), census.with_empty(needed)))
-            outcome = scratch.materialize(_filled(_matched(brackets), capacity))
+            useful = state.where(F.col("size") >= int(waiting.lengths[0])).union(empty)
+            outcome = scratch.materialize(_step(useful, census.with_empty(needed), capacity))
             placed.append(outcome.where("offset IS NOT NULL").select("id", "sequence_id", "offset"))
-            state = outcome.where("offset IS NULL AND size > 0").select("id", "size", "is_gap")
-            opened += needed
+            state, opened = outcome.where("offset IS NULL").select(*state.columns), opened + needed
         places = materialize(functools.reduce(DataFrame.union, placed))
     return unpacked(rows.join(places, "id", "left"), sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
@@ -78,6 +80,13 @@ class _Census:
             raise ValueError(f"{counts[0, -1]} pieces are longer than the capacity of {capacity}")
         return cls(*counts[:, :-1])
 
+    @property
+    def lengths(self) -> np.ndarray:
+        return np.flatnonzero(self.pieces)
+
+    def upper_half(self) -> "_Census":
+        return _Census(self.pieces * (2 * np.arange(len(self.pieces)) > self.lengths[-1]), self.gaps)
+
     def with_empty(self, count: int) -> "_Census":
         return _Census(self.pieces, np.append(self.gaps[:-1], self.gaps[-1] + count))
 
@@ -87,7 +96,7 @@ class _Census:
         def from_size_up(values: np.ndarray) -> np.ndarray:
             return np.cumsum(values[::-1])[::-1]
 
-        sizes, lengths = np.arange(len(self.gaps)), np.flatnonzero(self.pieces)
+        sizes, lengths = np.arange(len(self.gaps)), self.lengths
         capacity, gaps_holding = sizes[-1], from_size_up(self.gaps)
         volume_over = from_size_up((self.pieces - self.gaps) * sizes)[lengths]
         number_over = from_size_up(self.pieces)[lengths] - [gaps_holding[length::length].sum() for length in lengths]
@@ -95,30 +104,38 @@ class _Census:
 
     def slots(self) -> np.ndarray:
         """How many pieces a gap of each size may take in this step. All slots are no more than pieces and gaps."""
-        sizes, lengths = np.arange(len(self.gaps)), np.flatnonzero(self.pieces)
+        sizes, lengths = np.arange(len(self.gaps)), self.lengths
         certain = sizes // lengths[-1]
         left_by_tighter = np.maximum(self.pieces.sum() - running_total(certain * self.gaps)[:-1], 0)
         of_use = -(-left_by_tighter // np.maximum(self.gaps, 1))
         return np.minimum(np.maximum(certain, sizes >= lengths[0]), of_use)
 
+    def classes(self) -> pa.Table:
+        """The sizes that take part, longest first and gaps before pieces, with their ``slots`` and their ranks."""
+        slots = np.stack([np.ones_like(self.pieces), self.slots()], axis=1).ravel()[::-1]
+        ranks = np.stack([self.pieces, self.gaps], axis=1).ravel()[::-1] * slots
+        sizes, is_gap = np.divmod(np.arange(len(ranks))[::-1], 2)
+        columns = [sizes, is_gap == 1, slots, running_total(ranks)[:-1], ranks]
+        return pa.table(columns, names=["size", "is_gap", "slots", "first", "ranks"]).filter(ranks > 0)
+
 
-def _in_ranges(state: DataFrame, census: _Census) -> DataFrame:
-    """A row per piece and per slot of a gap, with a ``rank`` that falls with size and the ``range`` that it lies in.
+def _step(state: DataFrame, census: _Census, capacity: int) -> DataFrame:
+    """All rows after one sweep over those that take part, with a bracket for each piece and each slot of a gap.
 
-    The census tells which ranks belong to each size, and a hash scatters its rows over them. The ranges are therefore
-    equally full even if all pieces have one length. Gaps that no piece will need drop out here.
+    A hash scatters the rows of one size over that size's ranks, so the ranges are equally full even if all pieces have
+    one length.
     """
-    spark, slots = state.sparkSession, np.stack([np.ones_like(census.gaps), census.slots()], axis=1).ravel()[::-1]
-    ranks = np.stack([census.pieces, census.gaps], axis=1).ravel()[::-1] * slots
-    sizes, is_gap = np.divmod(np.arange(len(ranks))[::-1], 2)
-    classes = {"size": sizes, "is_gap": is_gap == 1, "slots": slots, "first": running_total(ranks)[:-1], "ranks": ranks}
-    total = int(ranks.sum())
+    spark, classes = state.sparkSession, census.classes()
+    total = int(classes["ranks"].to_numpy().sum())
     fair_share = min(total // (_RANGES_PER_CORE * parallelism(spark)), _PREFERRED_RANGE_ROWS)
     range_rows = max(tunable(spark, "sliceRows", max(fair_share, _LEAST_RANGE_ROWS)), total // _MOST_RANGES)
-    ranked = state.join(F.broadcast(spark.createDataFrame(pa.table(classes).filter(ranks > 0))), ["size", "is_gap"])
-    return ranked.selectExpr(
-        "id", "size", "is_gap", "first + pmod(xxhash64(id), ranks) AS rank", "explode(sequence(1, slots)) AS slot"
-    ).withColumn("range", F.expr(f"rank DIV {range_rows}"))
+    classified = state.join(F.broadcast(spark.createDataFrame(classes)), ["size", "is_gap"], "left")
+    brackets = classified.where("slots IS NOT NULL").selectExpr(
+        *state.columns, "first + pmod(xxhash64(id), ranks) AS rank", "explode(sequence(1, slots)) AS slot"
+    )
+    swept = _filled(_matched(_with_depths(brackets.withColumn("range", F.expr(f"rank DIV {range_rows}")))), capacity)
+    resting = classified.where("slots IS NULL").select(*state.columns)
+    return swept.coalesce(math.ceil(total / range_rows)).unionByName(resting, allowMissingColumns=True)
 
 
 def _with_depths(brackets: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from airwarden.llm.packing import assemble_sequences, pack_best_fit
 from airwarden.llm.token_pieces import token_pieces
+from airwarden.session import overridden
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashes, prose, table, with_clashes
 
@@ -54,12 +55,13 @@ def test_pieces_hold_the_tokenizers_ids_and_only_long_documents_are_cut(spark, f
         pytest.param(lambda chance: 171, id="just over a third"),
     ],
 )
-def test_packing_is_within_a_percent_of_sequential_best_fit(spark, as_if_huge, length):
+def test_packing_takes_no_more_sequences_than_sequential_best_fit(spark, length):
     chance = random.Random(0)
     lengths = [length(chance) for _ in range(3_000)]
-    packed = pack_best_fit(table(spark, zip(lengths), "length bigint"), 512)
+    with overridden(spark, {"spark.airwarden.sliceRows": "50"}):
+        packed = pack_best_fit(table(spark, zip(lengths), "length bigint"), 512)
     assert sorted(row.length for row in packed.collect()) == sorted(lengths)
-    assert sequences_in(packed, 512) <= 1.01 * plain.best_fit_decreasing(lengths, 512)
+    assert sequences_in(packed, 512) <= plain.best_fit_decreasing(lengths, 512)
 
 
 def test_each_piece_takes_the_tightest_gap_and_the_longer_one_wins_a_conflict(spark):

@@ -93,4 +93,4 @@ def test_packed_documents(spark, data_dir, texts):
         for start in range(0, len(ids), 4096)
     ]
     assert sorted(row[:5] for row in packed) == expected
-    assert len({row.sequence_id for row in packed}) <= plain.best_fit_decreasing([row[3] for row in expected], 4096) + 1
+    assert len({row.sequence_id for row in packed}) <= plain.best_fit_decreasing([row[3] for row in expected], 4096)
