@@ -24,7 +24,7 @@ from airwarden.llm.texts import running_total
 from airwarden.session import parallelism, tunable
 from airwarden.sources.files import Scratch, materialize
 
-_LEAST_RANGE_ROWS = 20_000
+_LEAST_RANGE_ROWS = 2_000
 _PREFERRED_RANGE_ROWS = 2_000_000
 _MOST_RANGES = 100_000
 _RANGES_PER_CORE = 4
