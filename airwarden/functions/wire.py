@@ -240,26 +240,37 @@ def decode_window_alerts(messages: DataFrame) -> DataFrame:
 
 
 def encode_alert_changes(changes: DataFrame, topic: str) -> DataFrame:
-    """Window alerts with the ``metric`` that matched, the ``action`` and the ``batch`` in which it was taken.
+    """Window alerts with the ``metric`` that matched, the ``action``, its ``batch`` and the rules' ``edition``.
 
     The key has the form of a UUID, but is a digest of what identifies the alert. All its changes therefore stay in
     order in one partition, and a compacted topic keeps the last.
     """
+    value = _window_alert_value("metric", "action", F.col("batch_no").alias("batch"), "edition")
+    return changes.select(*_message(F.lit(topic), _alert_key("metric", "code", "rule_no"), value))
+
+
+def encode_alert_corrections(corrections: DataFrame, topic: str) -> DataFrame:
+    """Like ``encode_alert_changes``, for alerts that are known by their window and code alone."""
+    value = _window_alert_value("action", F.col("batch_no").alias("batch"))
+    return corrections.select(*_message(F.lit(topic), _alert_key("code"), value))
+
+
+def _alert_key(*identity: str) -> Column:
     times = (F.unix_micros(name).alias(name) for name in ("window_start", "window_end"))
-    digest = F.sha2(F.to_json(F.struct(*times, "metric", "code", "rule_no"), _OMIT_NULLS), 256)
-    key = F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
-    value = _window_alert_value("metric", "action", F.col("batch_no").alias("batch"))
-    return changes.select(*_message(F.lit(topic), key, value))
+    digest = F.sha2(F.to_json(F.struct(*times, *identity), _OMIT_NULLS), 256)
+    return F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12}).*", "$1-$2-$3-$4-$5")
 
 
 def decode_alert_changes(messages: DataFrame) -> DataFrame:
-    """Like ``decode_window_alerts``, and add ``metric``, ``action``, ``batch_no`` and that metric's ``mean_value``."""
+    """Like ``decode_window_alerts``, with ``action``, ``batch_no``, ``edition``, ``metric`` and its ``mean_value``."""
+    payload = f"{WINDOW_ALERT_PAYLOAD}, metric variant, action variant, batch variant, edition variant"
     decoded = with_computed(
-        with_payload(messages, f"{WINDOW_ALERT_PAYLOAD}, metric variant, action variant, batch variant"),
+        with_payload(messages, payload),
         **_window_alert_fields(),
         metric=json_string(_field("metric")),
         action=json_string(_field("action")),
         batch_no=json_integer(_field("batch"), "bigint"),
+        edition=json_integer(_field("edition")),
     )
     mean = F.expr("CASE metric WHEN 'temperature' THEN t_avg WHEN 'humidity' THEN h_avg END")
     return decoded.drop("payload").withColumn("mean_value", mean)

@@ -51,8 +51,11 @@ class Channel(Protocol):
     def write(self, messages: DataFrame) -> None:
         """Send a table of messages."""
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
-        """Send one batch's messages. If the batch is repeated, a folder skips them and a broker gets them again."""
+    def publish(self, messages: DataFrame, batch: Batch, amendment: int = 0) -> None:
+        """Send one batch's messages. If the batch is repeated, a folder skips them and a broker gets them again.
+
+        Messages that are sent between this batch and the next are told from it by the number of their ``amendment``.
+        """
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of messages in append mode."""
@@ -165,7 +168,7 @@ class KafkaChannel:
     def write(self, messages: DataFrame) -> None:
         to_kafka_columns(messages).write.format(self.connector).options(**self.broker.options()).mode("append").save()
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
+    def publish(self, messages: DataFrame, batch: Batch, amendment: int = 0) -> None:
         self.write(messages)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -214,15 +217,16 @@ class FolderChannel:
         self._require_no_file_sink()
         self._stored(messages).write.mode("append").partitionBy("sent_to").parquet(self.path)
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
+    def publish(self, messages: DataFrame, batch: Batch, amendment: int = 0) -> None:
         """Each topic's share appears in one step. A repeated batch adds the shares that a stop has kept back."""
         self._require_no_file_sink()
         root = Location(self.spark, self.path)
         claim(root, batch.stream)
+        name = f"batch-{batch.number}-amendment-{amendment}" if amendment else f"batch-{batch.number}"
         with draft_in(root) as draft:
             self._stored(messages).write.partitionBy("sent_to").parquet(draft.path)
             for topic in draft.find("sent_to=*"):
-                share = root / f"{topic}/batch-{batch.number}"
+                share = root / f"{topic}/{name}"
                 if not share.exists():
                     (root / topic).make_folder()
                     (draft / topic).move_to(share)
