@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden.analytics.rules import preview, probe
-from airwarden.functions import clock
+from airwarden.functions import clock, wire
 from airwarden.functions.measures import added_up
 from airwarden.plans.catalog import all_queries, is_resumable
 from airwarden.session import build_session
@@ -80,6 +80,16 @@ def _live(spark: SparkSession, options: argparse.Namespace) -> None:
         query.awaitTermination()
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    system = _system(spark, options)
+    if system.guard("live").counts.is_empty():
+        raise SystemExit(f"{options.progress} holds no progress of the live command")
+    system.repair_job(_rule_table(spark, options)).drain()
+    corrections = wire.decode_alert_changes(system.correction_channel().read())
+    counts = (F.count_if(F.col("action") == action).alias(action) for action in ("raised", "revised", "withdrawn"))
+    _show(corrections.groupBy(clock.utc_date("window_start").alias("window_date")).agg(*counts).orderBy("window_date"))
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     _system(spark, options).watch(_rule_table(spark, options), options.max_per_batch)
 
@@ -124,6 +134,7 @@ def _system(spark: SparkSession, options: argparse.Namespace) -> AlertSystem:
         windowing=Windowing(options.window, options.slide, options.delay),
         fractional=options.fractional,
         max_ahead=vars(options).get("max_ahead"),
+        correction_topic=vars(options).get("corrections"),
     )
 
 
@@ -200,6 +211,11 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--every", default=DEFAULT_INTERVAL, help="time between batches (default: %(default)s)")
     live.set_defaults(command=_live)
 
+    repair = commands.add_parser("repair", parents=system, help="correct the alerts of live for its late readings")
+    repair.set_defaults(command=_repair)
+    for command in (catch_up, live, repair):
+        command.add_argument("--corrections", required=command is repair, help="a topic for what late readings change")
+
     watch = commands.add_parser("watch", parents=guarded, help="print the backlog's window alerts, batch by batch")
     watch.set_defaults(command=_watch)
 

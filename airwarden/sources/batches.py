@@ -12,8 +12,10 @@ from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airwarden.sources.archive import stream_parquet
 from airwarden.sources.files import Location, read_folder
 
 _NO_STREAM = "named loads"
@@ -99,5 +101,18 @@ class Journal:
         numbered = StructType(self.schema.fields.copy()).add("batch_no", "long")
         return read_folder(self._root.spark, self._root.path, numbered)
 
+    def latest(self, key: str, wanted: DataFrame) -> DataFrame:
+        """For each key that occurs in ``wanted``, its row from the last batch that had one."""
+        rows = self.by_batch().join(wanted.select(key), key, "left_semi").groupBy(key)
+        return rows.agg(F.max_by(F.struct(*self.schema.names), "batch_no").alias("last")).select("last.*")
+
+    def stream(self) -> DataFrame:
+        """The rows of every load, as it appears."""
+        self._root.make_folder()
+        return stream_parquet(self._root.spark, self._root.path, self.schema, recursiveFileLookup="true")
+
+    def is_empty(self) -> bool:
+        return not self._root.find("*=*")
+
     def _folder(self, load: Load) -> Location:
         return self._root / (f"batch_no={load.number}" if isinstance(load, Batch) else f"load={quote(str(load), '')}")

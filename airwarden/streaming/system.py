@@ -17,6 +17,7 @@ from airwarden.streaming.guard import GuardedWindows
 from airwarden.streaming.jobs import BatchSink, Job, drain_together, print_batch, to_channel
 from airwarden.tables.alert_changes import AlertChanges, standing_alerts
 from airwarden.tables.backlog import BacklogWindows
+from airwarden.tables.corrections import CorrectionTopic, LateRepairs, corrected_alerts
 
 _TOTALS = ("published", "temperature_alerts", "humidity_alerts", "window_alerts")
 
@@ -90,6 +91,8 @@ class AlertSystem:
     """Whether single readings alert on any JSON number, and not only on integers."""
     max_ahead: float | None = None
     """A reading that is dated over this many seconds after its arrival closes no window."""
+    correction_topic: str | None = None
+    """Where to say what late readings change in alerts that are published only once."""
 
     @classmethod
     def on_broker(
@@ -115,17 +118,19 @@ class AlertSystem:
         """Run both jobs side by side over what the topic holds now. Windows that are still open alert too.
 
         No reading is late. Alerts are revised and withdrawn as readings come, so those that stand at the end are the
-        same under any cap, and however the readings were spread over runs.
+        same under any cap, however the readings were spread over runs, and whatever rules the earlier runs had.
         """
         output = self.window_alerts, self.topics.window_alerts
         changes = AlertChanges(self._progress_of("windows"), rules, *output, self.windowing, per_rule=True)
         window_job = changes.job(self.readings.stream(max_per_batch), self._progress_of("window_changes"))
         drain_together(self._threshold_job(max_per_batch), window_job)
+        changes.adopt_rules()
 
     def catch_up(self, rules: DataFrame, max_per_batch: int | None = None) -> BacklogWindows:
         """Like ``alert_on_backlog``, but a window alerts only once: when a backlog ends with that window closed."""
         output = self.window_alerts, self.topics.window_alerts
-        windows = BacklogWindows(self._progress_of("backlog_windows"), rules, *output, self.windowing, self.max_ahead)
+        settings = self.windowing, self.max_ahead, self._corrections(rules) if self.correction_topic else None
+        windows = BacklogWindows(self._progress_of("backlog_windows"), rules, *output, *settings)
         window_job = windows.job(self.readings.stream(max_per_batch), self._progress_of("backlog"))
         drain_together(self._threshold_job(max_per_batch), window_job)
         windows.deliver()
@@ -137,18 +142,40 @@ class AlertSystem:
         """Run both jobs as independent streams until they are stopped. A window alerts once, after it has closed.
 
         Readings that are ahead or late are stored by ``guard("live")``. With ``backlog_first``, the window job starts
-        by reading what the topic holds now without closing any window, so that none of that is late.
+        by reading what the topic holds now without closing any window, so that none of that is late. With a
+        ``correction_topic``, a third stream corrects the alerts for the readings that are late nonetheless.
         """
         guard, progress = self.guard("live", max_per_batch), self._progress_of("final_window_alerts")
-        publish = alert_publisher(rules, self.window_alerts, self.topics.window_alerts)
-        thresholds = self._threshold_job(max_per_batch).start(every)
+        publish = guard.recording(alert_publisher(rules, self.window_alerts, self.topics.window_alerts))
+        queries = [self._threshold_job(max_per_batch).start(every)]
         try:
             if backlog_first:
                 guard.job(publish, progress, "append", hold_windows=True).drain(flush=False)
-            return [thresholds, guard.job(publish, progress, "append").start(every)]
+            queries.append(guard.job(publish, progress, "append").start(every))
+            if self.correction_topic:
+                queries.append(self.repair_job(rules).start(every))
         except BaseException:
-            thresholds.stop()
+            for query in queries:
+                query.stop()
             raise
+        return queries
+
+    def repair_job(self, rules: DataFrame) -> Job:
+        """Corrects the alerts of ``start_alerting`` for the late readings that it has stored, in this run or before."""
+        repairs = LateRepairs(self._progress_of("repaired_windows"), self.guard("live"), self._corrections(rules))
+        return repairs.job(self._progress_of("repairs"))
+
+    def correction_channel(self) -> Channel:
+        """Beside the window alerts: another topic of their broker, or another folder."""
+        if self.correction_topic is None:
+            raise ValueError("corrections need a topic")
+        if self.window_alerts.path:
+            return replace(self.window_alerts, path=f"{self.window_alerts.path}_corrections")
+        return replace(self.window_alerts, topics=[self.correction_topic])
+
+    def corrected_alerts(self) -> DataFrame:
+        """The alerts of ``catch_up`` or ``start_alerting`` that stand after their corrections."""
+        return corrected_alerts(self.window_alerts.read(), self.correction_channel().read())
 
     def watch(self, rules: DataFrame, max_per_batch: int | None = None) -> None:
         """Print the alerts that each batch of the backlog revises. ``guard("console")`` stores what they leave out."""
@@ -189,6 +216,9 @@ class AlertSystem:
             *(F.sum(F.when(F.col("total") == name, F.col("count")).otherwise(0)).alias(name) for name in _TOTALS)
         )
 
+    def _corrections(self, rules: DataFrame) -> CorrectionTopic:
+        return CorrectionTopic(rules, self.correction_channel(), self.correction_topic)
+
     def _threshold_job(self, max_per_batch: int | None) -> Job:
         raised = alerts.threshold_alerts(self.readings.stream(max_per_batch), self.limits, fractional=self.fractional)
         return to_channel(raised, self.threshold_alerts, self._progress_of("threshold_alerts"))
