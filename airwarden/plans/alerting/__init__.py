@@ -1,27 +1,31 @@
 """The alerting system itself: publishing readings, and both alert paths from raw messages."""
 
 from dataclasses import replace
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airwarden import alerts
 from airwarden.functions import wire
+from airwarden.operators.order_statistics import exact_quantiles
 from airwarden.settings import METRICS, TopicNames
 from airwarden.sources.archive import Archive
 from airwarden.sources.batches import Batch, Journal
 from airwarden.sources.channels import Broker, Channel, FolderChannel
 from airwarden.sources.files import scratch_folder
-from airwarden.sources.rule_files import read_rules
+from airwarden.sources.rule_files import check_rule_lines, read_rule_lines, read_rules, restore_drop_folder
 from airwarden.streaming import replay, system
 from airwarden.streaming.guard import GuardedWindows
 from airwarden.streaming.jobs import catch_up, to_channel, to_table
 from airwarden.streaming.windows import with_alert_count
 from airwarden.tables.alert_changes import AlertChanges
 from airwarden.tables.backlog import BacklogWindows
+from airwarden.tables.corrections import CorrectionTopic, LateRepairs, corrected_alerts
 
 _PREFIX = "archive"
 _TOPICS = TopicNames.with_prefix(_PREFIX)
+_CORRECTIONS = f"{_PREFIX}_window_corrections"
 # A timed job fires once a minute by default. An archive has nothing more to wait for, so here it fires at once.
 _BACKLOG_INTERVAL = "100 milliseconds"
 
@@ -70,6 +74,31 @@ def backlog_catchup_stream(
     return windows.read()
 
 
+def corrected_alerts_stream(
+    spark: SparkSession,
+    data_dir: str,
+    work: str | None = None,
+    *,
+    cap: int | None = None,
+    max_ahead: float = 5,
+    channel: Channel | None = None,
+) -> DataFrame:
+    """Alert after every capped batch, correct closed windows as their readings follow, and list the alerts that stand.
+
+    The result has one row per closed window and code, whatever the cap. That is by default a quarter of the backlog's
+    messages; a folder given as ``channel`` counts it in files.
+    """
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "corrected-alerts")
+    rules, output = archive.read("alert_rules"), FolderChannel(spark, f"{work}/topics")
+    topic = CorrectionTopic(rules, FolderChannel(spark, f"{work}/corrections"), _CORRECTIONS)
+    settings = {"max_ahead": max_ahead, "corrections": topic}
+    windows = BacklogWindows(f"{work}/windows", rules, output, _TOPICS.window_alerts, **settings)
+    cap = cap or 2 * replay.eighth_of(channel.read() if channel else archive.read("sensor_messages"))
+    with replay.messages_of(channel, archive, work, replay.at_most(cap), cap) as messages:
+        windows.prompt_job(messages, f"{work}/progress").drain()
+    return corrected_alerts(output.read(), topic.channel.read()).select("window_start", "code", "t_avg", "h_avg")
+
+
 def alert_withdrawals_publish(
     spark: SparkSession,
     data_dir: str,
@@ -87,11 +116,53 @@ def alert_withdrawals_publish(
     output = output or FolderChannel(spark, f"{work}/topics")
     changes = AlertChanges(f"{work}/windows", archive.read("alert_rules"), output, topic)
     with replay.messages_of(channel, archive, work, replay.by_quarter_day()) as messages:
-        changes.job(messages, f"{work}/progress").drain()
+        changes.catch_up(messages, f"{work}/progress")
     published = wire.decode_alert_changes(output.read())
     return published.select("batch_no", "window_start", "metric", "code", "action", "mean_value")
 
 
+def rule_swap_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the rules of a published alert topic by the valid lines of the rule files, and read back what changes.
+
+    The windows are judged again from their stored sums. An alert that holds on is revised only if its wording changes.
+    """
+    archive, work = Archive(spark, data_dir), scratch_folder(spark, "rule-swap")
+    output = FolderChannel(spark, f"{work}/topics")
+
+    def under(rules: DataFrame) -> AlertChanges:
+        return AlertChanges(f"{work}/windows", rules, output, _TOPICS.window_alerts)
+
+    under(archive.read("alert_rules")).catch_up(archive.stream("sensor_messages", work), f"{work}/progress")
+    restore_drop_folder(archive.read("rule_files"), f"{work}/drop")
+    under(check_rule_lines(read_rule_lines(spark, f"{work}/drop")).where(F.isnull("reason"))).adopt_rules()
+    amendments = wire.decode_alert_changes(output.read()).where(F.col("edition") > 0)
+    return amendments.select("window_start", "metric", "code", "action", "mean_value")
+
+
+def late_readings_repair(
+    spark: SparkSession, data_dir: str, work: str | None = None, *, max_ahead: float = 5, channel: Channel | None = None
+) -> DataFrame:
+    """Publish alerts as the watermark closes their windows, then correct them for the readings that came too late.
+
+    Returns the corrections. Without a ``channel``, the archive's messages come in one batch per quartile of arrival.
+    """
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "late-repair")
+    rules = archive.read("alert_rules")
+    publish = system.alert_publisher(rules, FolderChannel(spark, f"{work}/topics"), _TOPICS.window_alerts)
+    with replay.messages_of(channel, archive, work, replay.Cuts(_by_arrival_quartile)) as messages:
+        guard = GuardedWindows.of_messages(messages, work, max_ahead=max_ahead)
+        guard.job(guard.recording(publish), f"{work}/progress", "append").drain()
+    topic = CorrectionTopic(rules, FolderChannel(spark, f"{work}/corrections"), _CORRECTIONS)
+    LateRepairs(f"{work}/repaired", guard, topic).job(f"{work}/repair_progress").drain()
+    return wire.decode_alert_changes(topic.channel.read()).select("window_start", "code", "action", "t_avg", "h_avg")
+
+
+def _by_arrival_quartile(messages: DataFrame) -> DataFrame:
+    arrival = F.unix_micros("broker_ts")
+    cuts = exact_quantiles(messages, arrival, [Fraction(quarters, 4) for quarters in (1, 2, 3)])
+    return messages.withColumn(replay.LOAD, replay.count_passed(arrival, cuts))
+
+
 def untimely_readings_guard(
     spark: SparkSession,
     data_dir: str,
