@@ -6,6 +6,8 @@ regenerate its missing levels, hand out the siblings and forget them. Proofs tra
 those of the leaves, which outweigh the texts, are never shuffled.
 """
 
+import functools
+import itertools
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -152,6 +154,43 @@ class Manifest:
         results = {"leaf": F.col("digest"), "subroot": F.col("subroot"), "root": F.lit(self.root).cast("string")}
         return unpacked(proven.where("is_wanted"), **results, proof=F.col("proof"))
 
+    def damaged_nodes(self) -> DataFrame:
+        """The stored nodes that do not follow from those below them: their ``level``, ``position`` and ``source``.
+
+        ``forest`` is ``rows`` within a source's tree and ``sources`` above. If there are none, the stored leaves lead
+        to ``root``, so that a root which was kept elsewhere vouches for all of them.
+        """
+        spark, rows, sources = self.folder.spark, self._stored(_ROWS), self._stored(_SOURCES)
+        root = spark.range(int(self.root is not None)).select(
+            F.lit("").alias("tree"), F.col("id").alias("position"), F.lit(self.root).alias("digest")
+        )
+        subroots = sources[0].selectExpr("source AS tree", "0L AS position", "digest")
+        signed = []
+        for forest, levels, above in ((_ROWS, rows, subroots), (_SOURCES, sources, root)):
+            checks = [(self.shape.next_stored(lower), upper) for lower, upper in itertools.pairwise(levels)]
+            for number, pair in enumerate([*checks, (levels[-1], above)], 1):
+                level = min(number, len(checks)) * self.shape.stride
+                place = f"'{forest}' AS forest", f"{level} AS level", "tree", "position", f"{number} AS step", "digest"
+                signed += [nodes.selectExpr(*place, f"{sign} AS sign") for nodes, sign in zip(pair, (1, -1), strict=True)]
+        damaged = _unbalanced(functools.reduce(DataFrame.union, signed))
+        return damaged.select("forest", _source_of("tree"), "level", "position").distinct()
+
+    def differences(self, rows: DataFrame, *, source_col: str = "source") -> DataFrame:
+        """Where a dataset departs from the manifest: per ``source`` and id, whether it is missing, added or changed.
+
+        ``missing_rows`` counts the leaves that no row matches, and ``added_rows`` the rows that no leaf does, so a lost
+        or a further copy shows too. Null is an id and a source like any other. Only digests are shuffled.
+        """
+        leaves = self._stored(_ROWS)[0]
+        id_col = leaves.schema["row"].dataType.names[0]
+        digest = leaf_digest(*map(_column, json.loads((self.folder / "manifest.json").read_text())["fields"]))
+        committed = leaves.select("tree", F.col("row")[id_col].alias("id"), "digest", F.lit(-1).alias("sign"))
+        found = rows.select(_tree_of(source_col), _column(id_col), digest, F.lit(1))
+        missing, added = (F.sum(F.greatest(sign * F.col("surplus"), F.lit(0))) for sign in (-1, 1))
+        status = F.when(added == 0, "missing").when(missing == 0, "added").otherwise("changed")
+        groups = _unbalanced(committed.union(found)).groupBy(_source_of("tree"), F.col("id").alias(id_col))
+        return groups.agg(status.alias("status"), missing.alias("missing_rows"), added.alias("added_rows"))
+
     def _around(self, leaves: DataFrame, ids: DataFrame | None) -> DataFrame:
         """The leaves of the subtrees that hold one of the ids."""
         if ids is None:
@@ -187,19 +226,14 @@ def write_manifest(
     each a leaf. An empty text differs from a null one. An empty table has no root and no proofs.
     """
     folder = Location(rows.sparkSession, path or scratch_folder(rows.sparkSession, "manifest"))
-
-    def column(name: str) -> Column:
-        return F.col(f"`{name}`")
-
-    row_id = column(id_col).cast("bigint")
+    row_id = _column(id_col).cast("bigint")
     leaves = rows.select(
-        # Hex digits sort as their bytes do, and the marker parts an empty source from a null one.
-        F.coalesce(F.concat(F.lit("x"), F.hex(column(source_col).cast("string"))), F.lit("")).alias("tree"),
+        _tree_of(source_col),
         row_id.isNotNull().alias("has_id"),
         F.coalesce(row_id, F.lit(0)).alias("id"),
-        leaf_digest(*map(column, fields)).alias("digest"),
+        leaf_digest(*map(_column, fields)).alias("digest"),
         F.monotonically_increasing_id().alias("copy"),
-        F.struct(*map(column, (id_col, *keep))).alias("row"),
+        F.struct(*map(_column, (id_col, *keep))).alias("row"),
     )
     with Scratch() as scratch:
         numbered = _numbered(scratch.materialize(leaves), ["has_id", "id", "digest", "copy"], "row")
@@ -211,6 +245,24 @@ def write_manifest(
     return Manifest(folder, shape, root)
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
+def _tree_of(source_col: str) -> Column:
+    """Hex digits sort as their bytes do, and the marker parts an empty source from a null one."""
+    return F.coalesce(F.concat(F.lit("x"), F.hex(_column(source_col).cast("string"))), F.lit("")).alias("tree")
+
+
+def _source_of(tree: str) -> Column:
+    return F.expr(f"string(unhex(substr(nullif({tree}, ''), 2))) AS source")
+
+
+def _unbalanced(signed: DataFrame) -> DataFrame:
+    """The distinct rows whose ``sign`` does not add up to nothing, with that ``surplus``."""
+    return signed.groupBy(signed.drop("sign").columns).agg(F.sum("sign").alias("surplus")).where("surplus <> 0")
+
+
 def _numbered(leaves: DataFrame, order: Sequence[str], payload: str) -> DataFrame:
     """The lowest level of each tree. A large tree is ranked in slices, so it never shares one task."""
     ranked = Sequences.of(leaves, ["tree"], order, least_slice_rows=_LEAST_SLICE_ROWS).ranked().rows

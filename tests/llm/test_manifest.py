@@ -1,5 +1,7 @@
 """Merkle manifests against trees built in plain Python. All documents are made up."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +60,36 @@ def test_a_lone_row_is_its_own_root_and_keeps_the_columns_asked_for(spark):
 def test_an_empty_table_has_no_root(spark):
     manifest = write_manifest(table(spark, [], SCHEMA))
     assert (manifest.root, proven(manifest.proofs())) == (None, [])
+
+
+def test_differences_name_each_lost_added_changed_and_moved_row(spark):
+    manifest = write_manifest(table(spark, ROWS, SCHEMA))
+    assert manifest.differences(with_clashes(table(spark, ROWS[::-1], SCHEMA))).collect() == []
+    later = [*ROWS, (9, "new", None, None, None), (-50, "😀", "en", 0, "Edited"), (-50, None, "en", 0, "Text 0")]
+    for row in [(-50, "😀", "en", 0, "Text 0"), (-50, "", "en", 0, "Text 0"), (None, "odd", None, None, None)]:
+        later.remove(row)
+    assert set(map(tuple, manifest.differences(table(spark, later, SCHEMA)).collect())) == {
+        ("new", 9, "added", 0, 1),
+        ("😀", -50, "changed", 1, 1),
+        ("", -50, "missing", 1, 0),
+        (None, -50, "added", 0, 1),
+        ("odd", None, "missing", 1, 0),
+    }
+    assert manifest.differences(table(spark, [], SCHEMA)).agg(F.sum("missing_rows")).first()[0] == len(ROWS)
+
+
+def test_a_forged_leaf_and_a_wrong_root_show_as_damage(spark, tmp_path):
+    manifest = write_manifest(table(spark, ROWS, SCHEMA), str(tmp_path / "manifest"))
+    assert manifest.damaged_nodes().collect() == []
+    path = str(tmp_path / "manifest/rows/level-000")
+    forged = F.expr("if(position = 256, sha2('forged', 256), digest)")
+    leaves = spark.read.parquet(path).withColumn("digest", forged)
+    spark.createDataFrame(leaves.toArrow()).write.mode("overwrite").parquet(path)
+    damaged = replace(manifest, root="0" * 64).damaged_nodes()
+    assert set(map(tuple, damaged.collect())) == {("rows", "hot", 2, 1), ("sources", None, 2, 0)}
+
+
+def test_an_empty_manifest_is_undamaged_and_finds_every_row_added(spark):
+    manifest = write_manifest(table(spark, [], SCHEMA))
+    assert manifest.damaged_nodes().collect() == []
+    assert [row.status for row in manifest.differences(table(spark, ROWS[:2], SCHEMA)).collect()] == ["added"] * 2
