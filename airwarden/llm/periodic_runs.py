@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airwarden.llm.recompression import Grammar
 from airwarden.llm.rows import packed, unpacked
-from airwarden.llm.texts import AS_WRITTEN, Words, expand, grouped, per_text, running_total
+from airwarden.llm.texts import AS_WRITTEN, SPACE, Words, expand, grouped, per_text, running_total, utf8
 
 _RESULT = "n_words long, runs array<struct<start: long, length: long, period: long>>, collapsed binary"
 _CHUNK_BYTES = 1 << 20
@@ -33,14 +33,24 @@ def find_runs(docs: DataFrame, *, min_words: int = 24, min_repeats: int = 3, tex
     A null or blank text has no words, no runs and an empty collapsed text. Every row is treated by itself and whole,
     so repeated rows stay and nothing is shuffled. A task needs about 150 bytes for each word of its longest text.
     """
-    if min_repeats < 2:
-        raise ValueError("a run must hold its period at least twice")
     search = per_text(_Search(min_words, min_repeats).describe, _RESULT, _CHUNK_BYTES)
     rows = packed(docs, found=search(F.col(text_col)))
     found = F.col("found")
     return unpacked(rows, n_words=found.n_words, runs=found.runs, collapsed=found.collapsed.cast("string"))
 
 
+def cut_runs(docs: DataFrame, *, min_words: int = 24, min_repeats: int = 3, text_col: str = "text") -> DataFrame:
+    """Cut each run of ``find_runs`` down to one period in the text itself, and count the ``dropped_words``.
+
+    A word goes with the whitespace before it, and every other byte stays. Lines and paragraphs therefore survive, and
+    a text without runs, null and blank ones included, is unchanged. No row is dropped or shuffled.
+    """
+    cut = per_text(_Search(min_words, min_repeats).cut, "text binary, dropped_words long", _CHUNK_BYTES)
+    rows, found = packed(docs, found=cut(F.col(text_col)), has_text=F.col(text_col).isNotNull()), F.col("found")
+    text = F.when(F.col("has_text"), found.text.cast("string"))
+    return unpacked(rows, **{text_col: text}, dropped_words=found.dropped_words)
+
+
 def strongest_run(runs: Column) -> Column:
     """The run with the most periods, compared exactly, and of several the first; null if there is none."""
 
@@ -55,6 +65,17 @@ class _Search:
     min_words: int
     min_repeats: int
 
+    def __post_init__(self) -> None:
+        if self.min_repeats < 2:
+            raise ValueError("a run must hold its period at least twice")
+
+    def cut(self, texts: pa.Array) -> pa.StructArray:
+        words = Words.of(texts, AS_WRITTEN)
+        starts, ends, periods = self._runs(words)
+        is_kept = _outside(words, starts + periods, ends)
+        columns = [_as_laid_out(texts, is_kept), np.diff(running_total(~is_kept)[words.bounds])]
+        return pa.StructArray.from_arrays(columns, ["text", "dropped_words"])
+
     def describe(self, texts: pa.Array) -> pa.StructArray:
         words = Words.of(texts, AS_WRITTEN)
         starts, ends, periods = self._runs(words)
@@ -100,11 +121,29 @@ def _primitive(stretches: np.ndarray) -> np.ndarray:
     return ordered[:, np.diff(ordered[:2], prepend=-1).any(axis=0)]
 
 
-def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """Each text's words outside the given ranges, which may overlap, joined by spaces."""
+def _outside(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each word lies in none of the given ranges, which may overlap."""
     slots = len(words.spaces)
-    is_kept = np.cumsum(np.bincount(starts, minlength=slots) - np.bincount(ends, minlength=slots))[:-1] == 0
-    sizes = np.diff(words.spaces)
+    return np.cumsum(np.bincount(starts, minlength=slots) - np.bincount(ends, minlength=slots))[:-1] == 0
+
+
+def _as_laid_out(texts: pa.Array, is_kept: np.ndarray) -> pa.Array:
+    """The texts without the bytes from the end of a kept word to the end of the dropped words that follow it."""
+    data, bounds = utf8(texts)
+    in_word = np.frombuffer(AS_WRITTEN, np.uint8)[data] != SPACE
+    continues = np.append(in_word, False)
+    continues[bounds] = False
+    word_ends = np.flatnonzero(in_word & ~continues[1:]) + 1
+    cuts = word_ends[np.flatnonzero(np.diff(is_kept, append=True))]
+    stays = np.repeat(np.arange(len(cuts) + 1) % 2 == 0, np.diff(cuts, prepend=0, append=len(data)))
+    removed = running_total(cuts[1::2] - cuts[::2])[np.searchsorted(cuts[1::2], bounds, "right")]
+    buffers = [None, pa.py_buffer((bounds - removed).astype(np.int32)), pa.py_buffer(data[stays])]
+    return pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+def _without(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Each text's words outside the given ranges, joined by spaces."""
+    is_kept, sizes = _outside(words, starts, ends), np.diff(words.spaces)
     # Each word brings the space before it, except the first of a text, which no run drops.
     bytes_kept, openers = np.repeat(is_kept, sizes), words.bounds[:-1][words.counts > 0]
     bytes_kept[words.spaces[openers]] = False

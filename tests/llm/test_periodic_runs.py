@@ -3,11 +3,12 @@
 import itertools
 import os
 import random
+import re
 
 import numpy as np
 import pytest
 
-from airwarden.llm.periodic_runs import find_runs
+from airwarden.llm.periodic_runs import cut_runs, find_runs
 from airwarden.llm.queries import run_report
 from airwarden.llm.recompression import Grammar
 from tests.llm import plain
@@ -80,3 +81,28 @@ def test_repeated_rows_null_ids_other_columns_and_an_empty_table(spark):
     assert [row.collapsed for row in found.collect()] == ["x", "x"] and keeps_clashes(found, "runs")
     assert find_runs(documents(spark, [])).collect() == []
     assert [row.collapsed for row in find_runs(documents(spark, [(1, None)])).collect()] == [""]
+
+
+def test_cutting_takes_the_dropped_words_with_the_space_before_them_and_nothing_else(spark):
+    chance = random.Random(1)
+    texts = [
+        "".join(chance.choice([" ", "\n\n", "\t"]) + word * 2 + "é" for word in nested_repeats(chance, 3)[:200])[n % 3 :]
+        for n in range(120)
+    ]
+    texts += ODD_TEXTS[1:5]
+    found = cut_runs(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert sum(row.dropped_words > 0 for row in found) > 30
+    for row, text in zip(found, texts, strict=True):
+        runs = plain.runs(plain.words_of(text))
+        dropped = {index for start, length, period in runs for index in range(start + period, start + length)}
+        pieces = re.findall(r"\s*\S+|\s+", text, re.ASCII)
+        assert row.text == "".join(piece for index, piece in enumerate(pieces) if index not in dropped)
+        assert row.dropped_words == len(dropped)
+
+
+def test_cutting_keeps_paragraphs_nulls_repeated_rows_and_other_columns(spark):
+    rows = [(1, "Title\n\nand so on" + " and so on" * 40_000 + "\n\nEnd\n"), (2, None), (2, None)]
+    cut = cut_runs(with_clashes(documents(spark, rows))).orderBy("doc_id")
+    expected = [("Title\n\nand so on\n\nEnd\n", 120_000), (None, 0), (None, 0)]
+    assert [(row.text, row.dropped_words) for row in cut.collect()] == expected and keeps_clashes(cut)
+    assert cut_runs(documents(spark, [])).collect() == []
