@@ -12,6 +12,7 @@ logarithm of the capacity. A sequence is opened only when counting proves that t
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airwarden.llm.rows import packed, unpacked
-from airwarden.llm.texts import running_total
+from airwarden.llm.texts import as_lists, owners_of, running_total, utf8
 from airwarden.session import parallelism, tunable
 from airwarden.sources.files import Scratch, materialize
 
@@ -28,6 +29,8 @@ _LEAST_RANGE_ROWS = 2_000
 _PREFERRED_RANGE_ROWS = 2_000_000
 _MOST_RANGES = 100_000
 _RANGES_PER_CORE = 4
+_TOKENS_AT_ONCE = 1 << 20
+_MODEL_INPUTS = ("input_ids", "position_ids", "segment_ids")
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int = 4096, *, length_col: str = "length") -> DataFrame:
@@ -63,6 +66,48 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), "length", F.col("parts.offset").alias("offsets"))
 
 
+def model_inputs(pieces: DataFrame, capacity: int = 4096, *, pad_id: int = 0) -> DataFrame:
+    """From packed token pieces, one row per sequence with the three arrays of length ``capacity`` that a trainer takes.
+
+    ``segment_ids`` numbers a sequence's pieces from 1, so that attention can be kept within each, and ``position_ids``
+    starts again at 0 with each. After the last piece both are 0 and ``input_ids`` is ``pad_id``. Rows that were given
+    no sequence are left out, and a sequence that is longer than the capacity fails the job.
+    """
+
+    def pad(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _TOKENS_AT_ONCE // capacity)
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                yield _padded(batch.slice(start, step), capacity, pad_id)
+
+    schema = ", ".join(["sequence_id bigint", *(f"{name} array<int>" for name in _MODEL_INPUTS)])
+    return assemble_sequences(pieces.where("sequence_id IS NOT NULL")).mapInArrow(pad, schema)
+
+
+def least_sequences(pieces: DataFrame, capacity: int = 4096, *, length_col: str = "length") -> int:
+    """A number of sequences below which no packing of the pieces exists, to tell how much a packing could still gain."""
+    state = pieces.select(F.col(length_col).cast("long").alias("size"), F.lit(False).alias("is_gap"))
+    counts = _Census.of(state.where("size > 0"), capacity).pieces
+    # No two pieces of over half the capacity share a sequence, so the others must do with the gaps that these leave.
+    long = counts * (2 * np.arange(capacity + 1) > capacity)
+    others = _Census(counts - long, long[::-1])
+    return int(long.sum()) + (others.sequences_needed() if others.pieces.any() else 0)
+
+
+def _padded(sequences: pa.RecordBatch, capacity: int, pad_id: int) -> pa.RecordBatch:
+    lengths, offsets = sequences["length"].to_numpy(), sequences["offsets"]
+    if lengths.max() > capacity:
+        raise ValueError(f"a sequence of {lengths.max()} tokens does not fit a capacity of {capacity}")
+    places = np.arange(capacity, dtype=np.int32)
+    is_token = places < lengths[:, None]
+    ids, opens_piece = np.full(is_token.shape, pad_id, np.int32), np.zeros_like(is_token)
+    ids[is_token] = utf8(sequences["ids"])[0].view("<u4")
+    opens_piece[owners_of(running_total(offsets.value_lengths().to_numpy())), offsets.flatten().to_numpy()] = True
+    positions = places - np.maximum.accumulate(places * opens_piece, axis=1)
+    arrays = ids, positions * is_token, opens_piece.cumsum(axis=1, dtype=np.int32) * is_token
+    return pa.record_batch([sequences["sequence_id"], *map(as_lists, arrays)], names=["sequence_id", *_MODEL_INPUTS])
+
+
 @dataclass(frozen=True)
 class _Census:
     """How many waiting pieces and how many gaps there are of each size up to the capacity."""

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from airwarden.llm.packing import assemble_sequences, pack_best_fit
+from airwarden.llm.packing import assemble_sequences, least_sequences, model_inputs, pack_best_fit
 from airwarden.llm.token_pieces import token_pieces
 from airwarden.session import overridden
 from tests.llm import plain
@@ -88,3 +88,22 @@ def test_rows_without_length_overlong_rows_and_an_empty_table(spark):
     with pytest.raises(ValueError, match="longer than the capacity"):
         pack_best_fit(table(spark, [(5,)], "length bigint"), 4)
     assert pack_best_fit(token_pieces(documents(spark, []), WORD_TOKENIZER)).collect() == []
+
+
+def test_model_inputs_are_padded_and_keep_the_pieces_apart(spark):
+    placed = [(0, 3, [8, 1]), (0, 0, [5, 70_000, 1]), (1, 0, [4] * 6), (None, None, [])]
+    rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in placed]
+    pieces = table(spark, rows, "sequence_id bigint, offset bigint, length bigint, ids binary")
+    assert sorted(map(tuple, model_inputs(pieces, 6, pad_id=9).collect())) == [
+        (0, [5, 70_000, 1, 8, 1, 9], [0, 1, 2, 0, 1, 0], [1, 1, 1, 2, 2, 0]),
+        (1, [4] * 6, [0, 1, 2, 3, 4, 5], [1] * 6),
+    ]
+    assert model_inputs(pieces.limit(0), 6).collect() == []
+
+
+@pytest.mark.parametrize(
+    "lengths, fewest",
+    [([], 0), ([None, 0], 0), ([51] * 3, 3), ([34] * 6, 3), ([60] * 3 + [45] * 2, 4), ([50, 50, 100, 99, 1], 3)],
+)
+def test_the_lower_bound_meets_packings_that_are_known_to_be_best(spark, lengths, fewest):
+    assert least_sequences(table(spark, zip(lengths), "length bigint"), 100) == fewest
