@@ -168,10 +168,10 @@ class Manifest:
         signed = []
         for forest, levels, above in ((_ROWS, rows, subroots), (_SOURCES, sources, root)):
             checks = [(self.shape.next_stored(lower), upper) for lower, upper in itertools.pairwise(levels)]
-            for number, pair in enumerate([*checks, (levels[-1], above)], 1):
+            for number, (derived, stored) in enumerate([*checks, (levels[-1], above)], 1):
                 level = min(number, len(checks)) * self.shape.stride
                 place = f"'{forest}' AS forest", f"{level} AS level", "tree", "position", f"{number} AS step", "digest"
-                signed += [nodes.selectExpr(*place, f"{sign} AS sign") for nodes, sign in zip(pair, (1, -1), strict=True)]
+                signed += [derived.selectExpr(*place, "1 AS sign"), stored.selectExpr(*place, "-1 AS sign")]
         damaged = _unbalanced(functools.reduce(DataFrame.union, signed))
         return damaged.select("forest", _source_of("tree"), "level", "position").distinct()
 

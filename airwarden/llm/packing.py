@@ -85,7 +85,7 @@ def model_inputs(pieces: DataFrame, capacity: int = 4096, *, pad_id: int = 0) ->
 
 
 def least_sequences(pieces: DataFrame, capacity: int = 4096, *, length_col: str = "length") -> int:
-    """A number of sequences below which no packing of the pieces exists, to tell how much a packing could still gain."""
+    """A number of sequences below which no packing of the pieces exists, to tell how much one could still gain."""
     state = pieces.select(F.col(length_col).cast("long").alias("size"), F.lit(False).alias("is_gap"))
     counts = _Census.of(state.where("size > 0"), capacity).pieces
     # No two pieces of over half the capacity share a sequence, so the others must do with the gaps that these leave.

@@ -85,8 +85,9 @@ def test_repeated_rows_null_ids_other_columns_and_an_empty_table(spark):
 
 def test_cutting_takes_the_dropped_words_with_the_space_before_them_and_nothing_else(spark):
     chance = random.Random(1)
+    gaps = " ", "\n\n", "\t"
     texts = [
-        "".join(chance.choice([" ", "\n\n", "\t"]) + word * 2 + "é" for word in nested_repeats(chance, 3)[:200])[n % 3 :]
+        "".join(chance.choice(gaps) + word * 2 + "é" for word in nested_repeats(chance, 3)[:200])[n % 3 :]
         for n in range(120)
     ]
     texts += ODD_TEXTS[1:5]
