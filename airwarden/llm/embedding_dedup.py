@@ -2,12 +2,13 @@
 
 Every vector is coded into its nearest list and probes its nearest few. Table-lookup distances pick the candidates, with
 a margin of each member's own coding error, so a link is missed only if neither of its ends probes the other's list.
-Pairs never leave a task: it returns link counts and a spanning forest.
+A vector travels to its lists as a sketch of an eighth of its size, whose error widens that margin. It is sent whole
+only to lists in which it has a candidate. Pairs never leave a task: it returns link counts and a spanning forest.
 """
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airwarden.llm.components import Forest, with_components
-from airwarden.llm.quantizer import Quantizer
+from airwarden.llm.quantizer import Quantizer, sketched, unsketched
 from airwarden.llm.rows import GROUP_ROWS, join_groups
-from airwarden.llm.texts import as_lists
+from airwarden.llm.texts import as_lists, utf8
 from airwarden.sources.files import Scratch, materialize
 
 _FINDINGS = "node bigint, links bigint, root bigint"
@@ -55,13 +56,14 @@ def near_duplicate_vectors(
         vector.alias("vector"),
         F.when(_is_usable(vector), F.unhex(F.md5(vector.cast("string")))).alias("digest"),
     )
-    rows = materialize(rows)
     with Scratch() as scratch:
+        rows = scratch.materialize(rows)
+        ids = materialize(rows.select("id", "digest"))
         classes = rows.dropna(subset="digest").groupBy("digest")
         classes = classes.agg(
             F.first("vector").alias("vector"), F.min("id").alias("least_id"), F.count("*").alias(GROUP_ROWS)
         )
-        classes = scratch.materialize(classes.withColumn("node", F.monotonically_increasing_id()))
+        classes = scratch.advance(classes.withColumn("node", F.monotonically_increasing_id()))
 
         findings = vectors.sparkSession.createDataFrame([], _FINDINGS).limit(0)
         for length, count in classes.groupBy(F.size("vector")).count().where("count > 1").collect():
@@ -77,7 +79,6 @@ def near_duplicate_vectors(
         links = findings.where("root < node").select(F.col("node").alias("high"), F.col("root").alias("low")).distinct()
         components = with_components(counted, links)
 
-    ids = rows.select("id", "digest")
     linked = join_groups(ids.dropna(subset="digest"), components, "digest", F.col("id")).select(
         "id", (F.col(GROUP_ROWS) - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
     )
@@ -99,24 +100,49 @@ def _sample(classes: DataFrame, count: int, size: int) -> np.ndarray:
 
 
 def _search(classes: DataFrame, quantizer: Quantizer, min_cosine: float, tile_size: int, scratch: Scratch) -> DataFrame:
-    """Bring each tile of a list's members together with each tile of the vectors that probe the list."""
+    """Screen all probes by codes and sketches, then compare exactly the vectors that are part of a candidate pair."""
     shared = classes.sparkSession.sparkContext.broadcast(quantizer)
 
-    @F.arrow_udf("lists array<int>, codes array<tinyint>, error float")
+    @F.arrow_udf("lists array<int>, codes array<tinyint>, error float, sketch binary")
     def encode(vectors: pa.Array) -> pa.Array:
         starts = range(0, len(vectors), _VECTORS_AT_ONCE)
         return pa.concat_arrays([_encode(shared.value, vectors[start : start + _VECTORS_AT_ONCE]) for start in starts])
 
-    coded = classes.select("node", "vector", GROUP_ROWS, encode("vector").alias("code"))
-    coded = scratch.materialize(coded.select("node", "vector", GROUP_ROWS, "code.*"))
+    def screen(members: pa.Table, probing: pa.Table) -> pa.Table:
+        return _screen(members, probing, shared.value, min_cosine)
+
+    def compare(members: pa.Table, probing: pa.Table) -> pa.Table:
+        return _compare(members, probing, shared, min_cosine)
+
     own_list = F.col("lists")[0]
-    queries = coded.select("node", "vector", GROUP_ROWS, own_list.alias("own_list"), F.explode("lists").alias("list"))
+    coded = scratch.materialize(classes.select("node", encode("vector").alias("code")).select("node", "code.*"))
+    members = coded.select("node", "codes", "error", own_list.alias("list"))
+    probes = coded.select("node", "sketch", F.explode("lists").alias("list"))
+    near = _in_tiles(members, probes, screen, "node bigint, list int", tile_size, scratch)
+    shortlist = scratch.materialize(near.groupBy("node").agg(F.collect_set("list").alias("near_lists")))
+
+    whole = shortlist.join(coded.drop("sketch"), "node").join(classes.select("node", "vector", GROUP_ROWS), "node")
+    whole = scratch.materialize(whole.withColumn("own_list", own_list))
+    queries = whole.select("node", "vector", GROUP_ROWS, "own_list", F.explode("near_lists").alias("list"))
+    return _in_tiles(whole.withColumnRenamed("own_list", "list"), queries, compare, _FINDINGS, tile_size, scratch)
+
+
+def _in_tiles(
+    members: DataFrame,
+    queries: DataFrame,
+    meet: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    tile_size: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """Bring each tile of a ``list``'s members together with each tile of the queries that probe the list."""
+    both = members.selectExpr("list", "true AS is_member").union(queries.selectExpr("list", "false"))
     # One row per list, and the sample bounds the number of lists.
-    tiling = queries.groupBy("list").agg(
-        F.ceil(F.count_if(F.col("list") == F.col("own_list")) / tile_size).alias("member_tiles"),
-        F.ceil(F.count("*") / (_QUERY_TILES * tile_size)).alias("query_tiles"),
+    tiling = both.groupBy("list").agg(
+        F.ceil(F.count_if("is_member") / tile_size).alias("member_tiles"),
+        F.ceil(F.count_if(~F.col("is_member")) / (_QUERY_TILES * tile_size)).alias("query_tiles"),
     )
-    tiling = F.broadcast(scratch.materialize(tiling.where("member_tiles > 0")))
+    tiling = F.broadcast(scratch.materialize(tiling.where("member_tiles > 0 AND query_tiles > 0")))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
         dealt = rows.join(tiling, "list").withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"{own}s")))
@@ -124,13 +150,10 @@ def _search(classes: DataFrame, quantizer: Quantizer, min_cosine: float, tile_si
             other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
         ).drop(f"{own}s", f"{other}s")
 
-    def compare(members: pa.Table, probing: pa.Table) -> pa.Table:
-        return _compare(members, probing, shared, min_cosine)
-
     keys = ["list", "member_tile", "query_tile"]
-    members = tiled(coded.withColumn("list", own_list), "member_tile", "query_tile").groupBy(*keys)
+    listed = tiled(members, "member_tile", "query_tile").groupBy(*keys)
     probing = tiled(queries.toDF(*queries.columns), "query_tile", "member_tile").groupBy(*keys)
-    return members.cogroup(probing).applyInArrow(compare, _FINDINGS)
+    return listed.cogroup(probing).applyInArrow(meet, schema)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -149,10 +172,34 @@ def _units(vectors: np.ndarray) -> np.ndarray:
 
 
 def _encode(quantizer: Quantizer, vectors: pa.Array) -> pa.Array:
-    lists, codes, errors = quantizer.encode(_units(_matrix(vectors)))
-    return pa.StructArray.from_arrays(
-        [as_lists(lists), as_lists(codes.view(np.int8)), errors], ["lists", "codes", "error"]
-    )
+    units = _units(_matrix(vectors))
+    (lists, codes, errors), sketches = quantizer.encode(units), sketched(units)
+    fixed = pa.Array.from_buffers(pa.binary(sketches.shape[1]), len(units), [None, pa.py_buffer(sketches.tobytes())])
+    columns = [as_lists(lists), as_lists(codes.view(np.int8)), errors, fixed.cast(pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["lists", "codes", "error", "sketch"])
+
+
+def _reach(members: pa.Table, min_cosine: float) -> np.ndarray:
+    """As a column, how far from what each member's codes stand for a vector can lie that links with the member."""
+    return (math.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _ROUNDING_MARGIN)[:, None]
+
+
+def _screen(members: pa.Table, queries: pa.Table, quantizer: Quantizer, min_cosine: float) -> pa.Table:
+    """The queries of one pair of tiles that have a candidate, with this ``list``, and those candidates, with none."""
+    is_found, has_candidate = np.zeros(members.num_rows, bool), np.zeros(queries.num_rows, bool)
+    if members.num_rows and queries.num_rows:
+        codes, reach = _matrix(members["codes"]).view(np.uint8), _reach(members, min_cosine)
+        member_nodes, query_nodes = members["node"].to_numpy(), queries["node"].to_numpy()
+        sketches = utf8(queries["sketch"].combine_chunks())[0].reshape(queries.num_rows, -1)
+        for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            units, errors = unsketched(sketches[part], quantizer.centroids.shape[1])
+            is_near = quantizer.squared_distances(codes, members["list"][0].as_py(), units) <= (reach + errors) ** 2
+            is_near &= member_nodes[:, None] != query_nodes[part]
+            is_found |= is_near.any(axis=1)
+            has_candidate[part] = is_near.any(axis=0)
+    near = queries.select(["node", "list"]).filter(has_candidate), members.select(["node"]).filter(is_found)
+    return pa.concat_tables(near, promote_options="default")
 
 
 def _compare(members: pa.Table, queries: pa.Table, quantizer: Broadcast, min_cosine: float) -> pa.Table:
@@ -184,7 +231,7 @@ def _links(
     codes, probed, own_lists = _matrix(members["codes"]).view(np.uint8), _matrix(
         members["lists"]
     ), queries["own_list"].to_numpy()
-    reach = (math.sqrt(2 - 2 * min_cosine) + members["error"].to_numpy() + _ROUNDING_MARGIN)[:, None] ** 2
+    reach = _reach(members, min_cosine) ** 2
 
     for start in range(0, len(query_nodes), _QUERIES_AT_ONCE):
         part = slice(start, start + _QUERIES_AT_ONCE)

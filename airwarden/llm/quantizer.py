@@ -12,6 +12,8 @@ _HELD_OUT_SHARE = 0.25
 _CODEBOOK_ROWS = 8_192
 _TRIAL_PAIRS = 4_096
 _ROWS_AT_ONCE = 1_024
+_SKETCH_STEPS = 7
+_SKETCH_ERROR_UNIT = 0.01
 
 
 @dataclass(frozen=True)
@@ -57,6 +59,22 @@ class Quantizer:
         return total
 
 
+def sketched(units: np.ndarray) -> np.ndarray:
+    """Each vector as bytes: four bits a coordinate, then its distance from what they stand for, rounded up."""
+    steps = np.rint(units * (_SKETCH_STEPS / np.abs(units).max(axis=1, keepdims=True)))
+    errors = np.linalg.norm(units - steps / np.linalg.norm(steps, axis=1, keepdims=True), axis=1)
+    nibbles = np.pad(steps + _SKETCH_STEPS, ((0, 0), (0, units.shape[1] % 2))).astype(np.uint8)
+    rounded = np.ceil(errors / _SKETCH_ERROR_UNIT).astype(np.uint8)
+    return np.column_stack([nibbles[:, ::2] << 4 | nibbles[:, 1::2], rounded])
+
+
+def unsketched(sketches: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The unit vectors that sketches stand for, and how far at most each lies from its original."""
+    nibbles = np.stack([sketches[:, :-1] >> 4, sketches[:, :-1] & 15], axis=2).reshape(len(sketches), -1)
+    steps = nibbles[:, :length].astype(np.float32) - _SKETCH_STEPS
+    return steps / np.linalg.norm(steps, axis=1, keepdims=True), sketches[:, -1] * np.float32(_SKETCH_ERROR_UNIT)
+
+
 def _subspaces(points: np.ndarray) -> np.ndarray:
     padded = np.pad(points, ((0, 0), (0, -points.shape[1] % _SUBSPACE_WIDTH)))
     return np.ascontiguousarray(padded.reshape(len(points), -1, _SUBSPACE_WIDTH).transpose(1, 0, 2))

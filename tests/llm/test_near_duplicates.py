@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airwarden.llm.components import LINK_SCHEMA, with_components
 from airwarden.llm.embedding_dedup import near_duplicate_vectors
+from airwarden.llm.quantizer import sketched, unsketched
 from airwarden.llm.rows import GROUP_ROWS, join_groups
 from airwarden.llm.simhash import drop_near_duplicates, fingerprint, lane_masks, near_duplicate_groups
 from airwarden.session import overridden
@@ -151,6 +152,17 @@ def test_recall_of_wide_vectors_with_eight_sample_rows_a_list(spark, sample_rows
     assert (found <= expected).all() and found.sum() >= share * expected.sum() > 3_000
 
 
+@pytest.mark.parametrize("length", [1, 7, 64, 768])
+def test_a_sketch_takes_four_bits_a_coordinate_and_never_understates_its_error(length):
+    chance = np.random.default_rng(length)
+    points = np.vstack([chance.standard_normal((200, length)), chance.standard_cauchy((200, length)), -np.eye(length)])
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    sketches = sketched(units)
+    restored, errors = unsketched(sketches, length)
+    assert sketches.nbytes == len(units) * (math.ceil(length / 2) + 1)
+    assert (np.linalg.norm(units - restored, axis=1) <= errors + 1e-6).all() and errors[:200].max() < 0.25
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
     usable = [
