@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import Sequences
-from airwarden.sources.files import materialize
+from airwarden.operators.tasks import materialize_in_small_tasks
 
 Extreme = tuple[Callable[[str], Column], str]
 
@@ -25,7 +25,7 @@ def runs(
     only = F.lit(True) if only is None else only
     value, window = F.struct(*same), sequences.window
     previous, following = F.col("_previous"), F.col("_following")
-    neighbours = sequences.rows.withColumns(
+    neighbours = sequences.together().rows.withColumns(
         {
             "_previous": F.lag(value).over(window),
             "_following": F.lead(value).over(window),
@@ -45,7 +45,7 @@ def runs(
     if not sequences.is_cut:
         return pieces.where(is_wanted).select(*columns)
 
-    pieces = materialize(pieces)
+    pieces = materialize_in_small_tasks(pieces, sequences.row_count)
     opens_slice = F.col("_run") == 1
     at_edge = sequences.has_cut_key() & (opens_slice | F.col("next").isNull())
     across = Window.partitionBy(*sequences.keys).orderBy("first")

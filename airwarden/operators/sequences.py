@@ -3,7 +3,8 @@
 ``Window.partitionBy("sensor_id")`` sorts all of a sensor's readings in a single task. Here a long sequence is first
 cut into slices of bounded length. Windows run per slice, and what a slice needs from the others (a running total, the
 last value, an unfinished run) is worked out from a summary of each slice. The cuts come from a sample, but any cuts
-give the same, exact result. When no key is long enough to be cut, the plan is the plain window.
+give the same, exact result. When no key is long enough to be cut, the plan is the plain window. The slices are dealt
+to as many tasks as the rows need, so that none of them grows with the input.
 """
 
 import math
@@ -16,15 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from airwarden.functions.computed import with_computed
+from airwarden.operators.tasks import task_count, task_rows
 from airwarden.session import parallelism, tunable
 from airwarden.sources.files import materialize
 
 SLICE = "_slice"
 
 _LEAST_SLICE_ROWS = 20_000
-_PREFERRED_SLICE_ROWS = 2_000_000
 _MOST_SLICES = 100_000
 _SLICES_PER_CORE = 4
+_SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -77,6 +79,8 @@ class Sequences:
     slice_count: int
     cut_key_hashes: tuple[int, ...]
     hashed_keys: tuple[str, ...]
+    row_count: int
+    is_together: bool = False
 
     @classmethod
     def of(
@@ -103,11 +107,11 @@ class Sequences:
             rows, distinct = rows.dropDuplicates([*keys, *order]), False
         key_hashes = tuple(sorted({key_hash for key_hash, _ in cuts}))
         slice_count = max(1, math.ceil(row_count / slice_rows))
-        sequences = cls(rows, tuple(keys), tuple(order), slice_count, key_hashes, hashed_keys=tuple(keys))
+        sequences = cls(rows, tuple(keys), tuple(order), slice_count, key_hashes, tuple(keys), row_count)
         sequences = sequences.with_rows(_with_slice_number(sequences, places))
         if distinct:
-            together = sequences.rows.repartition(*sequences.partition)
-            return sequences.with_rows(together.dropDuplicates([*sequences.partition, *order]))
+            together = sequences._shuffled()
+            return together.with_rows(together.rows.dropDuplicates([*sequences.partition, *order]))
         return sequences
 
     @property
@@ -147,9 +151,18 @@ class Sequences:
     def where(self, condition: Column) -> "Sequences":
         return self.with_rows(self.rows.where(condition))
 
+    def together(self) -> "Sequences":
+        """Ready for windows per slice. Few rows are left to the shuffle that those would make anyway."""
+        return self if self.is_together or not task_count(self.rows.sparkSession, self.row_count) else self._shuffled()
+
+    def _shuffled(self) -> "Sequences":
+        tasks = task_count(self.rows.sparkSession, self.row_count)
+        rows = self.rows.repartition(tasks, *self.partition) if tasks else self.rows.repartition(*self.partition)
+        return replace(self, rows=rows, is_together=True)
+
     def settled(self) -> "Sequences":
         """Write cut rows down, where further scans would otherwise each repeat the work so far."""
-        return self.with_rows(materialize(self.rows)) if self.is_cut else self
+        return replace(self, rows=materialize(self.rows), is_together=False) if self.is_cut else self
 
     def with_slice_values(self, values: DataFrame) -> "Sequences":
         """Attach a frame of one row per slice of the cut keys. The number of cuts is capped, so it is small."""
@@ -189,7 +202,7 @@ def at_quantile(value: str, share: Fraction) -> Column:
 def _slice_rows(rows: DataFrame, row_count: int, least: int) -> int:
     """Short enough to keep every core busy and to fit a task, long enough to keep the cuts few."""
     spark = rows.sparkSession
-    fair_share = min(row_count // (_SLICES_PER_CORE * parallelism(spark)), _PREFERRED_SLICE_ROWS)
+    fair_share = min(row_count // (_SLICES_PER_CORE * parallelism(spark)), task_rows(spark) // _SLICES_PER_TASK)
     wanted = tunable(spark, "sliceRows", max(fair_share, least))
     return max(wanted, math.ceil(row_count / _MOST_SLICES))
 
