@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airwarden.models.features import clamped, plausible
 from airwarden.operators.readings import timed_readings
 from airwarden.operators.sequences import Sequences, after, before, overall
-from airwarden.sources.files import materialize
+from airwarden.operators.tasks import materialize_in_small_tasks
 
 _DEFAULT_HUMIDITY = 50.0
 
@@ -36,7 +36,8 @@ def impute_humidity(readings: DataFrame, hide_every: int | None = None) -> DataF
     )
     # One row per sensor is kept besides the gaps, so that the estate's mean needs no second pass over the readings.
     speaks_for_sensor = F.col("reading_id") == F.col("least_id")
-    needed = materialize(surrounded.rows.where(humidity.isNull() | speaks_for_sensor))
+    needed = surrounded.rows.where(humidity.isNull() | speaks_for_sensor)
+    needed = materialize_in_small_tasks(needed, surrounded.row_count)
     estate_mean = needed.where(speaks_for_sensor).agg(F.try_divide(F.sum("total"), F.sum("values"))).scalar()
     baseline = F.coalesce(F.try_divide("total", "values"), estate_mean, F.lit(_DEFAULT_HUMIDITY))
 

@@ -171,7 +171,8 @@ class Sequences:
     def scan(self, **folds: Fold) -> "Sequences":
         """Add one column per fold."""
         local = {name: fold.over(fold.value, self.partition, self.order) for name, fold in folds.items()}
-        scanned = self.with_rows(self.rows.withColumns(local))
+        together = self.together()
+        scanned = together.with_rows(together.rows.withColumns(local))
         if not self.is_cut:
             return scanned
         totals = (
@@ -184,7 +185,7 @@ class Sequences:
             *self.partition, *(fold.over(name, self.keys, [SLICE]).alias(carried[name]) for name, fold in folds.items())
         )
         combined = {name: fold.combine(F.col(name), F.col(carried[name])) for name, fold in folds.items()}
-        return self.with_rows(scanned.with_slice_values(carries).rows.withColumns(combined).drop(*carried.values()))
+        return scanned.with_rows(scanned.with_slice_values(carries).rows.withColumns(combined).drop(*carried.values()))
 
     def ranked(self) -> "Sequences":
         """Add each row's ``rank`` in its sequence, from 1, and the sequence's ``length``."""

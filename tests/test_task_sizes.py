@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import SLICE, Sequences
-from airwarden.plans import breaches
+from airwarden.plans import breaches, learning
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources.archive import Archive
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 # Twice the session's shuffle partitions. The tasks are sized for more, since some readings are not used.
 LEAST_TASKS = 8
@@ -69,3 +69,19 @@ def test_a_task_gets_no_more_of_the_sequences_as_they_grow(spark, count):
         sequences = Sequences.of(rows, ["key"], ["id"], distinct=True, least_slice_rows=1)
         assert sequences.rows.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 4000
         assert largest_task(sequences.rows) < 20_000
+
+
+def test_folds_are_spread_over_small_tasks_when_there_are_no_copies_to_drop(spark):
+    rows = spark.range(100_000).selectExpr("id div 100 AS key", "id")
+    with overridden(spark, {"spark.airwarden.taskRows": "8000"}):
+        ranked = Sequences.of(rows, ["key"], ["id"]).ranked().rows
+        assert largest_task(ranked.where("rank = id % 100 + 1")) < 20_000
+        assert len(shuffle_widths(plan_of(ranked))) == 1
+
+
+def test_humidity_is_estimated_alike_in_many_tasks(spark, awkward_archive, request):
+    expected = rows_of(learning.humidity_imputation(spark, awkward_archive))
+    request.getfixturevalue("tiny_tasks")
+    result, plan = with_first_plan(lambda: learning.humidity_imputation(spark, awkward_archive))
+    assert min(shuffle_widths(plan)) >= LEAST_TASKS
+    assert_same_rows(rows_of(result), expected)
