@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import SLICE, Sequences
-from airwarden.plans import breaches, learning
+from airwarden.plans import breaches, learning, sensors
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources.archive import Archive
@@ -48,6 +48,7 @@ def shuffle_widths(plan: str, origin: str = "") -> list[int]:
     "query",
     [
         breaches.sustained_breaches,
+        sensors.stuck_sensors,
     ],
 )
 def test_shuffles_widen_with_the_readings(spark, awkward_archive, tiny_tasks, query):
