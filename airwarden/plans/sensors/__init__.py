@@ -35,9 +35,10 @@ def sensor_silence_stream(
 
 def sensor_bursts_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Each sensor's transmission bursts, with their means and breaches."""
-    work = work or scratch_folder(spark, "bursts")
-    closed = bursts(Archive(spark, data_dir).stream("readings", work))
-    to_folder(closed, f"{work}/bursts", f"{work}/progress").with_large_state().drain()
+    archive, work = Archive(spark, data_dir), work or scratch_folder(spark, "bursts")
+    closed = bursts(archive.stream("readings", work))
+    job = to_folder(closed, f"{work}/bursts", f"{work}/progress").with_large_state()
+    job.drain_in_small_tasks(archive.read("readings").count())
     return read_folder(spark, f"{work}/bursts", closed.schema)
 
 

@@ -86,3 +86,10 @@ def test_humidity_is_estimated_alike_in_many_tasks(spark, awkward_archive, reque
     result, plan = with_first_plan(lambda: learning.humidity_imputation(spark, awkward_archive))
     assert min(shuffle_widths(plan)) >= LEAST_TASKS
     assert_same_rows(rows_of(result), expected)
+
+
+def test_the_state_of_bursts_is_partitioned_by_the_size_of_the_backlog(spark, awkward_archive, tiny_tasks, tmp_path):
+    query = sensors.sensor_bursts_stream
+    for _ in range(2):
+        assert_matches_sql(query(spark, awkward_archive, str(tmp_path)), awkward_archive, sql_definition(query))
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) >= LEAST_TASKS
