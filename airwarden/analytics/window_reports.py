@@ -18,6 +18,7 @@ from airwarden.operators.bands import (
 )
 from airwarden.operators.joins import join_lookup, with_every_rule
 from airwarden.operators.readings import timed_readings
+from airwarden.operators.tasks import in_small_tasks
 from airwarden.operators.windows import building_timelines, building_window_means, last_window_ended_by, window_means
 from airwarden.settings import METRICS, STANDARD_LIMITS, STANDARD_WINDOWING, Limits, Windowing
 from airwarden.sources.files import materialize
@@ -94,11 +95,12 @@ def alert_episodes(
         .withColumn("episode_no", F.sum(opens_episode).over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy("building_id", "code", "episode_no")
     )
-    return episodes.agg(
+    extents = episodes.agg(
         F.min("window_start").alias("episode_start"),
         F.max("window_end").alias("episode_end"),
         F.count("*").alias("window_count"),
-    ).drop("episode_no")
+    )
+    return in_small_tasks(extents.drop("episode_no"), readings.count())
 
 
 def masked_breaches(
