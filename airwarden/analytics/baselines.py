@@ -11,6 +11,7 @@ from airwarden.functions.moments import Moments, exact
 from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import timed_readings, unique_readings
 from airwarden.operators.sequences import Sequences, before
+from airwarden.operators.tasks import in_small_tasks
 from airwarden.settings import METRICS
 from airwarden.sources.files import Scratch, materialize
 
@@ -44,7 +45,7 @@ def rolling_anomalies(
     judged = per_metric(timeline.rows.where(sign == 0), measure=METRICS, **parts)
     baseline, measure = Moments(*map(F.col, parts)), F.col("measure")
     is_anomaly = (baseline.count >= least_values) & baseline.is_outlier(measure, deviations) & baseline.varies
-    return judged.where(is_anomaly).select(
+    anomalies = judged.where(is_anomaly).select(
         "reading_id",
         "metric",
         "sensor_id",
@@ -55,6 +56,7 @@ def rolling_anomalies(
         baseline.deviation.alias("baseline_sd"),
         baseline.z_score(measure).alias("z_score"),
     )
+    return in_small_tasks(anomalies, timeline.row_count)
 
 
 def clipped_baselines(readings: DataFrame, deviations: int = 3) -> DataFrame:
