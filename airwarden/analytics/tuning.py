@@ -14,6 +14,7 @@ from airwarden.operators.bands import match_bands, match_windows, metric_means,
 from airwarden.operators.joins import join_rules
 from airwarden.operators.readings import unique_readings
 from airwarden.operators.sequences import at_quantile
+from airwarden.operators.tasks import in_small_tasks
 from airwarden.operators.windows import building_panes, building_timelines, building_window_means
 from airwarden.settings import BOUNDS, METRICS, STANDARD_WINDOWING, Windowing
 
@@ -165,8 +166,9 @@ def suggest_bounds(
     bounded = ranked.withColumns(
         {name: F.max(at_quantile("mean_value", share)).over(group) for name, share in shares.items()}
     )
-    return bounded.groupBy("building_id", "metric").agg(
+    bands = bounded.groupBy("building_id", "metric").agg(
         F.count("*").alias("window_count"),
         *(F.max(name).alias(name) for name in shares),
         F.count_if((value < F.col("low_bound")) | (value > F.col("high_bound"))).alias("windows_outside"),
     )
+    return in_small_tasks(bands, readings.count())

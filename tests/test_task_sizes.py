@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import SLICE, Sequences
-from airwarden.plans import breaches, learning, sensors, windows
+from airwarden.plans import breaches, learning, sensors, tuning, windows
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources.archive import Archive
@@ -51,6 +51,7 @@ def shuffle_widths(plan: str, origin: str = "") -> list[int]:
         sensors.stuck_sensors,
         windows.alert_episodes,
         breaches.rolling_anomalies,
+        tuning.suggest_rule_bounds,
     ],
 )
 def test_shuffles_widen_with_the_readings(spark, awkward_archive, tiny_tasks, query):
