@@ -9,6 +9,7 @@ from airwarden.operators.readings import TIME_ORDER, measured_readings
 from airwarden.operators.recurrences import STATE, Recurrence, linear, walk, with_state
 from airwarden.operators.runs import runs
 from airwarden.operators.sequences import SLICE, Sequences, after, before
+from airwarden.operators.tasks import in_small_tasks
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 
 
@@ -97,7 +98,7 @@ def rapid_rises(readings: DataFrame, least_rise: int = 5, look_back_seconds: int
         F.timestamp_micros(-lowest["minus_at"]).alias("low_ts"),
         (temperature - lowest["temperature"]).alias("rise"),
     )
-    return rises.where(F.col("rise") >= least_rise)
+    return in_small_tasks(rises.where(F.col("rise") >= least_rise), blocks.row_count)
 
 
 def smoothed_temperatures(readings: DataFrame, weight: float = 0.25, limits: Limits = STANDARD_LIMITS) -> DataFrame:

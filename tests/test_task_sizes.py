@@ -52,6 +52,7 @@ def shuffle_widths(plan: str, origin: str = "") -> list[int]:
         windows.alert_episodes,
         breaches.rolling_anomalies,
         tuning.suggest_rule_bounds,
+        breaches.rapid_temperature_rise,
     ],
 )
 def test_shuffles_widen_with_the_readings(spark, awkward_archive, tiny_tasks, query):
