@@ -141,7 +141,7 @@ def alert_sources(readings: DataFrame, rules: DataFrame, windowing: Windowing =
         .withColumns(means_of_sums())
     )
     metrics = per_metric(
-        pooled,
+        in_small_tasks(pooled, readings.count()),
         mean_value=["t_avg", "h_avg"],
         sensor_count=["t_sensors", "h_sensors"],
         highest=["t_high", "h_high"],

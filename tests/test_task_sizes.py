@@ -53,6 +53,7 @@ def shuffle_widths(plan: str, origin: str = "") -> list[int]:
         breaches.rolling_anomalies,
         tuning.suggest_rule_bounds,
         breaches.rapid_temperature_rise,
+        windows.window_alert_sources,
     ],
 )
 def test_shuffles_widen_with_the_readings(spark, awkward_archive, tiny_tasks, query):
