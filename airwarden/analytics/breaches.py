@@ -10,6 +10,7 @@ from airwarden.operators.joins import join_lookup
 from airwarden.operators.readings import TIME_ORDER, in_buildings, timed_readings
 from airwarden.operators.runs import runs
 from airwarden.operators.sequences import Sequences, after
+from airwarden.operators.tasks import in_small_tasks
 from airwarden.settings import METRICS, STANDARD_LIMITS, Limits
 from airwarden.sources.files import materialize
 
@@ -75,7 +76,7 @@ def time_beyond_limits(
     days = F.sequence(clock.floor_divide(F.col("at"), clock.DAY), clock.floor_divide(until - 1, clock.DAY))
     midnight = F.col("day") * clock.DAY
     held = F.least(until, midnight + clock.DAY) - F.greatest("at", midnight)
-    return (
+    totals = (
         holds.withColumn("day", F.explode(days))
         .groupBy("sensor_id", "metric", F.date_from_unix_date(F.col("day").cast("int")).alias("event_date"))
         .agg(
@@ -84,6 +85,7 @@ def time_beyond_limits(
             (F.sum(held * F.col("value").cast("double")) / F.sum(held)).alias("weighted_mean"),
         )
     )
+    return in_small_tasks(totals, until_next.row_count)
 
 
 def incidents(

@@ -54,6 +54,7 @@ def shuffle_widths(plan: str, origin: str = "") -> list[int]:
         tuning.suggest_rule_bounds,
         breaches.rapid_temperature_rise,
         windows.window_alert_sources,
+        breaches.time_beyond_limits,
     ],
 )
 def test_shuffles_widen_with_the_readings(spark, awkward_archive, tiny_tasks, query):
