@@ -32,9 +32,8 @@ class CorrectedReadings:
             .when(F.col("event_ts").isNull(), "no event time")
             .when(F.coalesce(*METRICS).isNull(), "no measure")
         )
-        unique = readings.distinct()
-        self.quarantine.append(unique.withColumn("reason", reason).where(reason.isNotNull()), load)
-        versions = unique.where(reason.isNull()).withColumns(
+        self.quarantine.append(readings.where(reason.isNotNull()).distinct().withColumn("reason", reason), load)
+        versions = readings.where(reason.isNull()).withColumns(
             {"version_count": F.lit(1), "corrected": F.lit(False), "event_date": clock.utc_date("event_ts")}
         )
         self.table.upsert(versions, self._KEY, self._latest_versions, load)
@@ -47,7 +46,9 @@ class CorrectedReadings:
             return (F.min(metric) < F.max(metric)) | F.count(metric).between(1, F.count("*") - 1)
 
         is_corrected = F.max("corrected") | varies("temperature") | varies("humidity")
-        merged = versions.groupBy(*self._KEY).agg(
+        # Copies are dropped only here, so that looking up a load's keys does not shuffle the load each time.
+        unique = versions.distinct()
+        merged = unique.groupBy(*self._KEY).agg(
             F.max(F.struct("received_ts", "reading_id", *METRICS)).alias("winner"),
             F.sum("version_count").alias("version_count"),
             F.coalesce(is_corrected, F.lit(False)).alias("corrected"),

@@ -13,6 +13,7 @@ from airwarden.plans import breaches, learning, sensors, tuning, windows
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources.archive import Archive
+from airwarden.sources.table import Table
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
 
 # Twice the session's shuffle partitions. The tasks are sized for more, since some readings are not used.
@@ -99,3 +100,25 @@ def test_the_state_of_bursts_is_partitioned_by_the_size_of_the_backlog(spark, aw
     for _ in range(2):
         assert_matches_sql(query(spark, awkward_archive, str(tmp_path)), awkward_archive, sql_definition(query))
     assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) >= LEAST_TASKS
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 10, 1000])
+def test_an_upsert_combines_only_the_stored_rows_that_it_changes(spark, tmp_path, broadcast_rows):
+    schema, combined = "day int, key long, value long", []
+    stored = [(day, key, 1) for day in (1, 2, 3) for key in range(100)] + [(4, 0, 1), (1, None, 1)]
+    load = [(1, 7, 1), (1, None, 1), (2, 100, 1), *((4, key, 1) for key in range(50))]
+    table = Table(spark, str(tmp_path), schema, partition_by="day")
+    table.append(spark.createDataFrame(stored, schema))
+
+    def added_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "key").agg(F.sum("value").alias("value"))
+
+    def counting(rows: DataFrame) -> DataFrame:
+        combined.append(rows.count())
+        return added_up(rows)
+
+    with overridden(spark, {"spark.airwarden.broadcastRows": str(broadcast_rows)}):
+        table.upsert(spark.createDataFrame(load, schema), ["day", "key"], counting, "load")
+    assert combined == [len(load) + 3]
+    assert rows_of(table.read()) == rows_of(added_up(spark.createDataFrame(stored + load, schema)))
+    assert [folder.split("/")[-2] for folder in table.retired_folders()] == ["day=1", "day=4"]
