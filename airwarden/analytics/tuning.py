@@ -137,6 +137,7 @@ def sweep_window_sizes(
         .groupBy("window_seconds", "code")
         .agg(*added_up("alert_windows"), F.count("building_id").alias("building_count"))
     )
+    totals = in_small_tasks(totals, readings.count())
     window_count = F.max("alert_windows").over(Window.partitionBy("window_seconds")).alias("window_count")
     return totals.select("window_seconds", "code", window_count, "alert_windows", "building_count").where(known("code"))
 
