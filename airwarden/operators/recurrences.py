@@ -73,8 +73,8 @@ def with_state(
     which each of their slices is entered, from summaries of the slices.
     """
     if not sequences.is_cut:
-        return walk(sequences.rows, sequences.partition, sequences.order, recurrence)
-    seeded = sequences.with_slice_values(entry_states(sequences.where(sequences.has_cut_key())))
+        return walk(sequences.together().rows, sequences.partition, sequences.order, recurrence)
+    seeded = sequences.together().with_slice_values(entry_states(sequences.where(sequences.has_cut_key())))
     return _walk_seeded(seeded.rows, sequences.partition, sequences.order, recurrence)
 
 

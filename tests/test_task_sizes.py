@@ -123,3 +123,10 @@ def test_an_upsert_combines_only_the_stored_rows_that_it_changes(spark, tmp_path
     assert combined == [len(load) + 3]
     assert rows_of(table.read()) == rows_of(added_up(spark.createDataFrame(stored + load, schema)))
     assert [folder.split("/")[-2] for folder in table.retired_folders()] == ["day=1", "day=4"]
+
+
+def test_temperatures_are_smoothed_in_as_many_tasks_as_they_need(spark, awkward_archive, tiny_tasks):
+    """Only the summaries of slices, one row each, are left to the session's own shuffles."""
+    result = breaches.smoothed_temperature(spark, awkward_archive)
+    assert min(shuffle_widths(plan_of(result), "REPARTITION")) >= LEAST_TASKS
+    assert_matches_sql(result, awkward_archive, sql_definition(breaches.smoothed_temperature))
