@@ -7,9 +7,10 @@ from unittest import mock
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from airwarden.operators.sequences import SLICE, Sequences
-from airwarden.plans import breaches, learning, sensors, tuning, windows
+from airwarden.plans import alerting, breaches, learning, sensors, tuning, windows
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources.archive import Archive
@@ -130,3 +131,18 @@ def test_temperatures_are_smoothed_in_as_many_tasks_as_they_need(spark, awkward_
     result = breaches.smoothed_temperature(spark, awkward_archive)
     assert min(shuffle_widths(plan_of(result), "REPARTITION")) >= LEAST_TASKS
     assert_matches_sql(result, awkward_archive, sql_definition(breaches.smoothed_temperature))
+
+
+def test_a_backlog_is_published_without_sorting_it_by_topic(spark, awkward_archive):
+    setting, open_files, wait = "spark.sql.maxConcurrentOutputFileWriters", [], StreamingQuery.awaitTermination
+
+    def recording(query: StreamingQuery) -> None:
+        wait(query)
+        open_files.append(int(spark.conf.get(setting)))
+
+    with mock.patch.object(StreamingQuery, "awaitTermination", recording):
+        totals = alerting.publish_and_alert(spark, awkward_archive)
+    # Spark falls back to sorting once that many files are open, and the threshold job writes two topics.
+    assert len(open_files) == 3 and min(open_files) > 2
+    assert spark.conf.get(setting) == "0"
+    assert_matches_sql(totals, awkward_archive, sql_definition(alerting.publish_and_alert))
