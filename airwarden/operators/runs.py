@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airwarden.operators.sequences import Sequences
-from airwarden.operators.tasks import materialize_in_small_tasks
+from airwarden.operators.tasks import in_small_tasks, materialize_in_small_tasks
 
 Extreme = tuple[Callable[[str], Column], str]
 
@@ -21,6 +21,7 @@ def runs(
     ``(F.min, name)`` or ``(F.max, name)``. ``only`` is a condition on the ``same`` columns.
 
     Runs are found per slice. Only those at the edge of a slice, two per slice at most, are then brought together.
+    Many rows are searched at the call, cut or not, so that their scan is split as finely as their shuffle.
     """
     only = F.lit(True) if only is None else only
     value, window = F.struct(*same), sequences.window
@@ -43,7 +44,7 @@ def runs(
     columns = [*sequences.keys, *same, "first", "last", "next", "length", *extremes]
     is_wanted = only & (F.col("length") >= least_length)
     if not sequences.is_cut:
-        return pieces.where(is_wanted).select(*columns)
+        return in_small_tasks(pieces.where(is_wanted).select(*columns), sequences.row_count)
 
     pieces = materialize_in_small_tasks(pieces, sequences.row_count)
     opens_slice = F.col("_run") == 1

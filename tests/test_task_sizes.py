@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from airwarden.analytics.breaches import sustained_breaches
+from airwarden.analytics.signals import stuck_spells
 from airwarden.operators.sequences import SLICE, Sequences
 from airwarden.plans import alerting, breaches, learning, sensors, tuning, windows
 from airwarden.plans.catalog import sql_definition
 from airwarden.session import overridden
 from airwarden.sources.archive import Archive
 from airwarden.sources.table import Table
-from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.support import HOUR, add_files, assert_matches_sql, assert_same_rows, plan_of, reading, rows_of
 
 # Twice the session's shuffle partitions. The tasks are sized for more, since some readings are not used.
 LEAST_TASKS = 8
@@ -68,6 +70,25 @@ def test_shuffles_widen_with_the_readings(spark, awkward_archive, tiny_tasks, qu
     assert_matches_sql(result, awkward_archive, sql_definition(query))
 
 
+@pytest.mark.parametrize("sensor_count", [8, 24])
+@pytest.mark.parametrize(("spells_of", "level"), [(stuck_spells, "temperature"), (sustained_breaches, "peak")])
+def test_runs_are_scanned_in_small_tasks_when_no_sensor_is_busy(spark, tmp_path, spells_of, level, sensor_count):
+    """Each sensor has a file with a task's worth of readings, and its temperature tells which task scanned it."""
+    for sensor in range(sensor_count):
+        rows = [reading(10 * sensor + hour, sensor, hour * HOUR) for hour in range(10)]
+        archive = add_files(tmp_path, str(sensor), {"readings": rows})
+    readings = Archive(spark, archive).read("readings").withColumn("temperature", 50 + F.spark_partition_id())
+    with overridden(spark, {"spark.airwarden.taskRows": "10", "spark.sql.files.minPartitionNum": "2"}):
+        spells = rows_of(spells_of(readings), level, "reading_count")
+    assert spells == [(50 + task, 10) for task in range(sensor_count)]
+
+
+@pytest.mark.parametrize("query", [sensors.stuck_sensors, breaches.sustained_breaches])
+def test_runs_are_the_same_in_small_tasks_when_no_sensor_is_busy(spark, awkward_archive, tiny_tasks, query):
+    with overridden(spark, {"spark.airwarden.sliceRows": "1000000"}):
+        assert_matches_sql(query(spark, awkward_archive), awkward_archive, sql_definition(query))
+
+
 def largest_task(rows: DataFrame) -> int:
     return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
