@@ -215,7 +215,8 @@ def _key_hash(keys: Sequence[str]) -> str:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> list[tuple[int, str]]:
     """The key hash and the place, as JSON, of the rows at which further slices start, in ascending order."""
     step = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(*keys, *order).sample(step / slice_rows, seed=0)
+    # PySpark ignores the seed if the fraction is passed by position.
+    sample = rows.select(*keys, *order).sample(fraction=step / slice_rows, seed=0)
     numbered = sample.withColumn("_number", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
     cuts = numbered.where((F.col("_number") > 0) & (F.col("_number") % step == 0))
     place = F.struct(*keys, *order)

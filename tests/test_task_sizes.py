@@ -102,6 +102,13 @@ def test_a_task_gets_no_more_of_the_sequences_as_they_grow(spark, count):
         assert largest_task(sequences.rows) < 20_000
 
 
+def test_the_same_rows_are_cut_into_the_same_slices_each_time(spark):
+    rows = spark.range(20_000).selectExpr("0 AS key", "id")
+    with overridden(spark, {"spark.airwarden.sliceRows": "2000"}):
+        first, second = (rows_of(Sequences.of(rows, ["key"], ["id"]).rows.groupBy(SLICE).count()) for _ in range(2))
+    assert len(first) > 1 and first == second
+
+
 def test_folds_are_spread_over_small_tasks_when_there_are_no_copies_to_drop(spark):
     rows = spark.range(100_000).selectExpr("id div 100 AS key", "id")
     with overridden(spark, {"spark.airwarden.taskRows": "8000"}):
